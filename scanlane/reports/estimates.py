@@ -86,7 +86,8 @@ def hot_event_ids(deliveries: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(event_id, {tracked})").alias("sketch"),
         )
     )
-    merged = parts.agg(
+    # A constant key gives no row on empty input, where a global merge of no sketches would fail.
+    merged = parts.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

@@ -52,6 +52,9 @@ class Folder:
         """
         draft = self.new_child("_draft")
         df.write.parquet(draft.path, partitionBy=list(partition_by) or None)
+        if not draft.children():
+            # Without rows there are no partitions, but readers still need the schema.
+            self.spark.createDataFrame([], df.schema).write.mode("append").parquet(draft.path)
         target = OwnFolder(self.spark, f"{self.path}/{name}")
         draft.move_to(target)
         return target
