@@ -2,12 +2,13 @@
 
 Validation has to tell `7` from `"7"`, null from absent, and one object from an object followed
 by junk. `from_json` with string fields does none of that, and variant fields are slower and
-still ignore junk. Two plain text edits before parsing close the gap:
+still ignore junk. Three text edits before a single parse close the gap:
 
 * A space is put after every quote that delimits a string. After a closing quote it is mere
   whitespace; after an opening quote it becomes the string's first character.
+* A null value is then replaced by the string `"null"`, which lacks that space.
 * A last member, `"end"`, is spliced in before the final brace. No sender can forge that key,
-  because theirs now all start with a space, and it is only reached if nothing trails the object.
+  because theirs all start with the space, and it is only reached if nothing trails the object.
 
 Values come back as *tokens*: a space and the text for a JSON string, compact JSON for any other
 value, and SQL null for an absent key. The functions at the end turn tokens into typed columns.
@@ -21,8 +22,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRING_MARK = " "
+from scanlane.session import spread
+
+_MARK = " "
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_UP_TO_NULL_VALUE = r'\G((?:"[^"]*+"|[^":]++|:(?!\s*+null))*+:\s*+)null'
+_MARKED_OR_QUOTED = r'(?:(") |")((?:[^"\\]++|\\.)*+)"'
 _NUMERIC_STRING = r"(?i)\A [+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]++)?|inf|infinity|nan)\z"
 
 
@@ -32,137 +37,129 @@ def utf8_text(data: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_fields(
-    df: DataFrame, text: Column, required: Sequence[str], optional: Sequence[str] = ()
-) -> DataFrame:
-    """Add `doc`, a struct with one token per key; null unless `text` is exactly one JSON object.
-
-    A JSON null gives the token `null` under a `required` key, and counts as absent under an
-    `optional` one. Telling the two apart takes a second parse, which only the rows that lack a
-    required value pay for.
-    """
-    keys = [*required, *optional]
-    schema = ", ".join(f"`{_STRING_MARK}{key}` string" for key in keys)
-    parsed = _evaluate_once(
-        df.withColumn("_text", _plain_quotes(text)),
-        "_parsed",
-        F.from_json(_marked(F.col("_text")), f"{schema}, end string, corrupt string", _OPTIONS),
+def parse_fields(df: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
+    """Add `is_object`, whether `text` is exactly one JSON object, and the `token` of each key."""
+    schema = ", ".join(f"`{_MARK}{key}` string" for key in keys)
+    parsed = F.from_json("_marked", f"{schema}, end boolean, corrupt string", _OPTIONS)
+    whole = F.filter(F.array(parsed), lambda doc: doc["end"] & doc["corrupt"].isNull())
+    names = [f"{key}_token" for key in keys]
+    # Later filters are not pushed through a generator, so they cannot multiply the parse.
+    fields = F.inline_outer(whole).alias(*names, "_end", "_corrupt")
+    return (
+        _with_marked(df, text)
+        .select(*df.columns, fields)
+        .select(*df.columns, *names, F.col("_end").isNotNull().alias("is_object"))
     )
-    tokens = {key: F.col("_parsed")[_STRING_MARK + key] for key in keys}
-    for key in required:
-        sent = F.map_contains_key(F.from_json("_text", "map<string,string>"), key)
-        tokens[key] = F.coalesce(tokens[key], F.when(F.col("_text").contains("null") & sent, "null"))
-    whole = F.col("_parsed.end").isNotNull() & _well_formed()
-    doc = F.when(whole, F.struct(*(token.alias(key) for key, token in tokens.items())))
-    return _evaluate_once(parsed, "doc", doc).drop("_text", "_parsed")
 
 
-def parse_members(df: DataFrame, text: Column) -> DataFrame:
-    """Add the arrays `keys` and `tokens` with every top-level member, in the order written.
+def parse_members(df: DataFrame, text: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Like `parse_fields`, but slower, as it also lists all top-level members.
 
-    Repeated keys stay repeated. Both are null unless `text` is exactly one JSON object.
+    They are in the arrays `key_tokens` and `value_tokens`, last member first, repeats included.
     """
-    wrapped = F.concat(F.lit('{"members":'), _marked(F.col("_text")), F.lit("}"))
-    parsed = _evaluate_once(
-        df.withColumn("_text", _plain_quotes(text)),
-        "_parsed",
-        F.from_json(wrapped, "members map<string,string>, corrupt string", _OPTIONS),
+    wrapped = F.concat(F.lit('{"members":'), "_marked", F.lit("}"))
+    parsed = F.from_json(wrapped, "members map<string,string>, corrupt string", _OPTIONS)
+    whole = F.filter(
+        F.array(parsed), lambda doc: doc["members"]["end"].isNotNull() & doc["corrupt"].isNull()
     )
-    keys, values = F.map_keys("_parsed.members"), F.map_values("_parsed.members")
-    whole = (F.try_element_at(keys, F.lit(-1)) == "end") & _well_formed()
-    sent = F.size(keys) - 1
-    members = F.struct(
-        F.transform(F.slice(keys, 1, sent), as_string).alias("keys"),
-        F.transform(F.slice(values, 1, sent), lambda v: F.coalesce(v, F.lit("null"))).alias("tokens"),
+    members = F.col("_members")
+    lists = (
+        F.reverse(F.slice(part(members), 1, F.array_size(part(members)) - 1))
+        for part in (F.map_keys, F.map_values)
     )
-    return _evaluate_once(parsed, "_members", F.when(whole, members)).select(
-        *df.columns, "_members.*"
+    tokens = {
+        f"{key}_token": F.get("value_tokens", F.array_position("key_tokens", _MARK + key).cast("int") - 1)
+        for key in keys
+    }
+    return (
+        _with_marked(df, text)
+        .select(*df.columns, F.inline_outer(whole).alias("_members", "_corrupt"))
+        .select(*df.columns, F.inline(F.array(F.struct(*lists))).alias("key_tokens", "value_tokens"))
+        .withColumns({**tokens, "is_object": F.col("key_tokens").isNotNull()})
     )
 
 
-def member(key: str) -> Column:
-    """The token under `key` in the output of `parse_members`."""
-    from_end = F.array_position(F.reverse("keys"), key).cast("int")
-    return F.when(from_end > 0, F.try_element_at("tokens", -from_end))
+def token(key: str) -> Column:
+    """The column in which a parse leaves the token of `key`."""
+    return F.col(f"{key}_token")
 
 
-def _evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters reuse it instead of inlining it."""
-    return df.withColumn(name, F.explode(F.array(value)))
+def _with_marked(df: DataFrame, text: Column) -> DataFrame:
+    """Add `_marked`, the edited text; null where it plainly is no object."""
+    raw, plain, marked = F.col("_raw"), F.col("_plain"), F.col("_marked")
 
-
-def _plain_quotes(text: Column) -> Column:
-    """The same JSON without trailing whitespace, and with no quote other than delimiters."""
-    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    respelled = F.replace(trimmed, F.lit("\\\\"), F.lit("\\u005c"))
+    # With these two escapes spelled another way, every remaining quote delimits a string.
+    respelled = F.replace(F.rtrim(raw, F.lit(" \t\r\n")), F.lit("\\\\"), F.lit("\\u005c"))
     respelled = F.replace(respelled, F.lit('\\"'), F.lit("\\u0022"))
-    return F.when(text.endswith("}") & ~text.contains("\\"), text).otherwise(respelled)
-
-
-def _marked(text: Column) -> Column:
-    """Mark the strings and splice in the end member; null if no brace closes the text."""
-    opened = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
-    end = F.when(text.contains('"'), ',"end":""}').otherwise('"end":""}')
-    marked = F.replace(opened, F.lit('"'), F.lit('"' + _STRING_MARK))
-    return F.when(text.endswith("}"), F.concat(marked, end))
+    is_plain = raw.endswith("}") & ~raw.contains("\\")
 
+    # Spark would also take +INF, -INF and +Infinity for numbers.
+    suspect = plain.contains("INF") | plain.contains("+I")
+    misspelled = suspect & F.regexp_replace(plain, '"[^"]*+"', "").rlike(r"INF|\+I")
+    unclosed = F.substr(plain.cast("binary"), F.lit(1), F.octet_length(plain) - 1).cast("string")
+    spaced = F.replace(unclosed, F.lit('"'), F.lit('"' + _MARK))
 
-def _well_formed() -> Column:
-    """The parse was clean and used no `+INF`, `-INF` or `+Infinity`, which only Spark accepts."""
-    text = F.col("_text")
-    suspect = text.contains("INF") | text.contains("+I")
-    misspelled = suspect & F.regexp_replace(text, '"[^"]*+"', "").rlike(r"INF|\+I")
-    return F.col("_parsed.corrupt").isNull() & ~misspelled
+    nulls_quoted = F.regexp_replace(marked, _UP_TO_NULL_VALUE, '$1"null"')
+    members = F.when(marked.contains("null"), nulls_quoted).otherwise(marked)
+    end = F.when(marked.contains('"'), ',"end":true}').otherwise('"end":true}')
+    return (
+        spread(df)
+        .withColumn("_raw", text)
+        .withColumn("_plain", F.when(is_plain, raw).otherwise(respelled))
+        .withColumn("_marked", F.when(plain.endswith("}") & ~misspelled, spaced))
+        .withColumn("_marked", F.concat(members, end))
+    )
 
 
-def is_string(token: Column) -> Column:
-    """Whether the value is a JSON string."""
-    return token.startswith(_STRING_MARK)
+def is_string(value: Column) -> Column:
+    """Whether a token is a JSON string."""
+    return value.startswith(_MARK)
 
 
-def json_type(token: Column) -> Column:
+def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, array and object."""
     return (
-        F.when(is_string(token), "string")
-        .when(token.isin("true", "false"), "boolean")
-        .when(token == "null", "null")
-        .when(token.startswith("["), "array")
-        .when(token.startswith("{"), "object")
-        .when(token.isNotNull(), "number")
+        F.when(is_string(value), "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value == "null", "null")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isNotNull(), "number")
     )
 
 
-def as_string(token: Column) -> Column:
+def as_string(value: Column) -> Column:
     """A JSON string's text; null for any other value."""
-    return F.when(is_string(token), F.substr(token, F.lit(2)))
+    return F.when(is_string(value), F.substr(value, F.lit(2)))
 
 
-def as_text(token: Column) -> Column:
+def as_text(value: Column) -> Column:
     """A JSON string's text or an integer's digits; null for any other value."""
-    return F.coalesce(as_string(token), F.when(token.rlike(r"\A-?[0-9]+\z"), token))
+    return as_string(value).when(value.rlike(r"\A-?[0-9]+\z"), value)
 
 
-def as_literal(token: Column) -> Column:
-    """The JSON text of a value other than a string. Spark quotes NaN and the infinities."""
-    return F.when(token.startswith('"'), F.btrim(token, F.lit('"'))).when(~is_string(token), token)
+def as_literal(value: Column) -> Column:
+    """The text of a value other than a string, without the quotes that Spark puts around NaN."""
+    return F.when(value.startswith('"'), F.btrim(value, F.lit('"'))).when(~is_string(value), value)
 
 
-def as_json(token: Column) -> Column:
-    """The JSON text of any value."""
-    quoted = F.btrim(F.to_json(F.array(as_string(token))), F.lit("[]"))
-    return F.when(is_string(token), quoted).otherwise(as_literal(token))
+def as_json(value: Column) -> Column:
+    """The JSON text of any value, with the edits undone inside arrays and objects too."""
+    quoted = F.btrim(F.to_json(F.array(as_string(value))), F.lit("[]"))
+    restored = F.regexp_replace(value, _MARKED_OR_QUOTED, "$1$2$1")
+    return F.when(is_string(value), quoted).otherwise(restored)
 
 
-def as_number(token: Column) -> Column:
+def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other value."""
-    return as_literal(token).try_cast("double")
+    return as_literal(value).try_cast("double")
 
 
-def as_numeric(token: Column) -> Column:
+def as_numeric(value: Column) -> Column:
     """A JSON number or a numeric string as a double; null for any other value.
 
     The pattern keeps out what a bare cast would also take, such as padding, `1.5d` and `0x1p3`.
     The only match that the cast refuses is a signed `nan`.
     """
-    spelled = F.coalesce(token.try_cast("double"), F.lit(float("nan")))
-    return F.coalesce(as_number(token), F.when(token.rlike(_NUMERIC_STRING), spelled))
+    spelled = F.coalesce(value.try_cast("double"), F.lit(float("nan")))
+    return F.coalesce(as_number(value), F.when(value.rlike(_NUMERIC_STRING), spelled))

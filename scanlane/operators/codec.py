@@ -14,15 +14,16 @@ from scanlane.functions.json_fields import (
     as_string,
     as_text,
     is_string,
-    member,
     parse_fields,
     parse_members,
+    token,
     utf8_text,
 )
 from scanlane.schemas import RECORD_FIELDS
 
 # The keys without which the worker cannot process a payload.
 WORKER_FIELDS = ("patient_id", "modality")
+PAYLOAD_KEYS = ("event_id", *RECORD_FIELDS)
 
 DEFAULT_SOURCE = "intake"
 
@@ -74,26 +75,35 @@ def encode_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.concat(F.lit("replay:"), identity).alias("message_id"),
         F.col("processed_at").alias("published_at"),
-        _json_object(["event_id", *RECORD_FIELDS]).cast("binary").alias("data"),
+        _json_object(PAYLOAD_KEYS).cast("binary").alias("data"),
     )
 
 
-def payload_value(field: str, token: Column) -> Column:
-    """A field as the worker reads it, unvalidated: whatever fits the column's type, else null."""
-    return as_numeric(token) if field == "slice_thickness" else as_text(token)
+def parse_payloads(messages: DataFrame, keys: Sequence[str] = PAYLOAD_KEYS) -> DataFrame:
+    """Add `is_object` and the tokens of some keys, read from the bytes in `data`."""
+    return parse_fields(messages, utf8_text(F.col("data")), keys)
 
 
-def sender_id(token: Column) -> Column:
-    """An `event_id` as text if it is a non-empty string or a non-zero number, else null."""
-    text = F.when(F.octet_length(token) > 1, as_string(token))
-    return F.when(is_string(token), text).when(as_number(token) != 0, as_literal(token))
+def payload_fields() -> list[Column]:
+    """The parsed record as the worker reads it, unvalidated: what fits a column's type, else null."""
+    return [
+        (as_numeric if field == "slice_thickness" else as_text)(token(field)).alias(field)
+        for field in RECORD_FIELDS
+    ]
 
 
-def require_fields(doc: Column) -> Column:
-    """Whether a parsed payload has the keys that the worker needs. Their values may be null."""
+def sender_id() -> Column:
+    """The parsed `event_id` as text if it is a non-empty string or a non-zero number, else null."""
+    value = token("event_id")
+    text = F.when(F.octet_length(value) > 1, as_string(value))
+    return F.when(is_string(value), text).when(as_number(value) != 0, as_literal(value))
+
+
+def require_fields() -> Column:
+    """Whether the parsed payload has the keys that the worker needs. Their values may be null."""
     present = F.lit(True)
     for field in WORKER_FIELDS:
-        present &= doc[field].isNotNull()
+        present &= token(field).isNotNull()
     return present
 
 
@@ -104,34 +114,29 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     sender supplied a usable id, which is then `event_id`; `bad` if the id is true or a non-empty
     array or object; and otherwise `generated`, meaning that the worker has to make one up.
     """
-    others = [field for field in ("event_id", *RECORD_FIELDS) if field not in WORKER_FIELDS]
-    parsed = parse_fields(messages, utf8_text(F.col("data")), WORKER_FIELDS, others)
-    doc, token = F.col("doc"), F.col("doc.event_id")
     id_kind = (
-        F.when(doc.isNull(), "undecodable")
+        F.when(~F.col("is_object"), "undecodable")
         .when(F.col("event_id").isNotNull(), "given")
-        .when(token.rlike(r"\A(true|[\[{]\s*+[^\]}])"), "bad")
+        .when(token("event_id").rlike(r"\A(true|[\[{]\s*+[^\]}])"), "bad")
         .otherwise("generated")
     )
-    fields = {field: payload_value(field, doc[field]) for field in RECORD_FIELDS}
-    return (
-        parsed.withColumn("event_id", sender_id(token))
-        .withColumns({"id_kind": id_kind, "complete": require_fields(doc), **fields})
-        .drop("doc")
-    )
+    flags = [id_kind.alias("id_kind"), "event_id", require_fields().alias("complete")]
+    parsed = parse_payloads(messages).withColumn("event_id", sender_id())
+    return parsed.select(*messages.columns, *flags, *payload_fields())
 
 
 def decode_sender_ids(messages: DataFrame) -> DataFrame:
     """Replace `data` by the sender's `event_id`, or null. The rest of the payload is skipped."""
-    parsed = parse_fields(messages, utf8_text(F.col("data")), (), ["event_id"])
-    return parsed.withColumn("event_id", sender_id(F.col("doc.event_id"))).drop("doc", "data")
+    parsed = parse_payloads(messages, ["event_id"])
+    return parsed.select(*messages.columns, sender_id().alias("event_id")).drop("data")
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Add `payload_keys`, all keys joined by commas, with `event_id` and the record's fields."""
-    parsed = parse_members(messages, utf8_text(F.col("data")))
-    tokens = parsed.withColumns({key: member(key) for key in ("event_id", *RECORD_FIELDS)})
-    columns = {field: payload_value(field, F.col(field)) for field in RECORD_FIELDS}
-    columns["event_id"] = as_text(F.col("event_id"))
-    columns["payload_keys"] = F.array_join("keys", ",")
-    return tokens.withColumns(columns).drop("keys", "tokens")
+    keys = F.array_join(F.transform(F.reverse("key_tokens"), as_string), ",")
+    return parse_members(messages, utf8_text(F.col("data")), PAYLOAD_KEYS).select(
+        *messages.columns,
+        keys.alias("payload_keys"),
+        as_text(token("event_id")).alias("event_id"),
+        *payload_fields(),
+    )

@@ -62,13 +62,14 @@ def _simplify(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     """Label each node with the first of itself and its neighbours, in this pass's order.
 
-    The first pass uses the natural order, which collapses the star around an anchor at once.
+    The first order is the natural one, which collapses the star around an anchor at once. Each
+    order serves two passes, which is enough to collapse any other star.
     """
     ends = F.array("node", "other")
     candidates = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).select(
         "node", F.explode("ends").alias("label")
     )
-    rank = F.xxhash64(F.lit(pass_no), "label") if pass_no else F.lit(0)
+    rank = F.xxhash64(F.lit(pass_no // 2), "label") if pass_no > 1 else F.lit(0)
     return candidates.groupBy("node").agg(
         F.min(F.struct(rank, "label"))["label"].alias("label"), F.count("*").alias("degree")
     )

@@ -51,8 +51,8 @@ def dedup_ttl(
         ttl_seconds: How long a mark lasts. Given a column name, the rows of each value in that
             column are judged on their own.
         ledger: Marks set elsewhere, which also make a delivery a duplicate.
-        holder_columns: Columns to add to `holder`, the struct that names the delivery whose mark
-            covers this one. A winner holds itself, and the ledger's marks have no holder.
+        holder_columns: Columns to copy, as `holder_<name>`, from the delivery whose mark covers
+            this one. A winner holds itself, and the ledger's marks have no holder.
     """
     keys = ["event_id"]
     if isinstance(ttl_seconds, str):
@@ -81,8 +81,9 @@ def dedup_ttl(
     covers = [F.col(key) == F.col(f"_{key}") for key in (*keys, "cell")]
     covers += [holder <= turn, F.col("at") < holder["at"] + ttl]
     duplicate = F.col("seen") | F.coalesce(holder != turn, F.lit(False))
+    copied = (F.col("holder")[name].alias(f"holder_{name}") for name in holder_columns)
     judged = keyed.join(marks, covers, "left").select(
-        *deliveries.columns, duplicate.alias("duplicate"), "holder"
+        *deliveries.columns, duplicate.alias("duplicate"), *copied
     )
     unkeyed = deliveries.where("event_id is null").withColumn("duplicate", F.lit(False))
     return judged.unionByName(unkeyed, allowMissingColumns=True)

@@ -64,7 +64,10 @@ def sender_event_id() -> Column:
 
 
 def route_outcomes(deliveries: DataFrame) -> DataFrame:
-    """Add `outcome` and `ack`. The id is checked first, so an incomplete duplicate is acknowledged."""
+    """Replace the flags by `outcome` and `ack`.
+
+    The id is checked before the fields, so an incomplete duplicate is acknowledged.
+    """
     outcome = (
         F.when(F.col("id_kind") == "undecodable", "undecodable")
         .when(F.col("id_kind") == "bad", "bad_id")
@@ -73,7 +76,7 @@ def route_outcomes(deliveries: DataFrame) -> DataFrame:
         .when(~F.col("eligible"), "step_failed")
         .otherwise("processed")
     )
-    routed = deliveries.withColumn("outcome", outcome)
+    routed = deliveries.withColumn("outcome", outcome).drop("id_kind", "complete", "eligible", "duplicate")
     return routed.withColumn("ack", F.col("outcome").isin(*ACKNOWLEDGED))
 
 

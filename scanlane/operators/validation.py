@@ -9,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.functions.json_fields import as_json, as_numeric, as_string, parse_fields
+from scanlane.functions.json_fields import as_json, as_numeric, as_string, parse_fields, token
 from scanlane.functions.rules import error_list, known_modality, study_day
 from scanlane.schemas import RECORD_FIELDS
 
 _FAULTS = {field: f"{field}_fault" for field in ("body", *RECORD_FIELDS)}
 
 
-def request_value(field: str, token: Column) -> Column:
-    """A field as intake reads it: text must be a string, thickness is coerced to a number."""
+def request_value(field: str) -> Column:
+    """A parsed field as intake reads it: text must be a string, thickness is coerced to a number."""
+    value = token(field)
     if field != "slice_thickness":
-        return as_string(token)
-    return F.when(token == "true", 1.0).when(token == "false", 0.0).otherwise(as_numeric(token))
+        return as_string(value)
+    return F.when(value == "true", 1.0).when(value == "false", 0.0).otherwise(as_numeric(value))
 
 
 def parse_events(requests: DataFrame) -> DataFrame:
@@ -30,17 +31,17 @@ def parse_events(requests: DataFrame) -> DataFrame:
     `missing` if its key is absent and has the `wrong_type` if it cannot be read. The type of the
     modality is left to `check_modality`.
     """
-    doc = F.col("doc")
-    parsed = parse_fields(requests, F.col("body"), RECORD_FIELDS, optional=["event_id"])
-    values = {field: request_value(field, doc[field]) for field in RECORD_FIELDS}
-    faults = {_FAULTS["body"]: F.when(doc.isNull(), "malformed")}
+    keys, malformed = [*RECORD_FIELDS, "event_id"], ~F.col("is_object")
+    values = {field: request_value(field) for field in RECORD_FIELDS}
+    values["caller_id"] = as_json(token("event_id"))
+    faults = [F.when(malformed, "malformed").alias(_FAULTS["body"])]
     for field in RECORD_FIELDS:
-        fault = F.when(doc.isNull(), None).when(doc[field].isNull(), "missing")
+        fault = F.when(malformed, None).when(token(field).isNull(), "missing")
         if field != "modality":
             fault = fault.when(F.col(field).isNull(), "wrong_type")
-        faults[_FAULTS[field]] = fault
-    values["caller_id"] = as_json(doc["event_id"])
-    return parsed.withColumns(values).withColumns(faults).drop("doc")
+        faults.append(fault.alias(_FAULTS[field]))
+    parsed = parse_fields(requests, F.col("body"), keys).withColumns(values)
+    return parsed.select(*requests.columns, *values, *faults)
 
 
 def check_modality(events: DataFrame) -> DataFrame:

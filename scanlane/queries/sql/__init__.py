@@ -27,3 +27,9 @@ def expand(sql: str) -> str:
 
 def _read(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def names() -> list[str]:
+    """The queries that have SQL."""
+    entries = (entry.name for entry in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in entries if name.endswith(".sql"))

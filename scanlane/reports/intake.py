@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlane.functions.json_fields import json_type, parse_members
+from scanlane.functions.json_fields import as_string, json_type, parse_members
 from scanlane.functions.times import micros_between, utc_day, utc_hour
 from scanlane.operators.skew import join_groups, running, time_slice
 from scanlane.operators.validation import split_valid, validate_requests
@@ -107,17 +107,16 @@ def key_census(requests: DataFrame) -> DataFrame:
 
     A key that a body repeats counts once, with its last value.
     """
-    keys = F.col("keys")
-    repeats = F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.reverse(keys))
-    members = (
-        parse_members(requests, F.col("body"))
-        .select("received_at", "keys", "tokens", repeats.alias("backwards"))
-        .select("received_at", "tokens", "backwards", F.posexplode(keys).alias("index", "key_name"))
-    )
-    last_index = F.size("backwards") - F.array_position("backwards", F.col("key_name"))
+    keys, key, index = F.col("key_tokens"), F.col("key"), F.col("index")
     return (
-        members.where(F.col("backwards").isNull() | (F.col("index") == last_index))
-        .groupBy("key_name", json_type(F.get("tokens", "index")).alias("json_type"))
+        parse_members(requests, F.col("body"))
+        .withColumn("all_differ", F.size(F.array_distinct(keys)) == F.size(keys))
+        .select("*", F.posexplode(keys).alias("index", "key"))
+        .where(F.col("all_differ") | (F.array_position(keys, key) == index + 1))
+        .groupBy(
+            as_string(key).alias("key_name"),
+            json_type(F.get("value_tokens", index)).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("requests"),
             F.min("received_at").alias("first_seen"),

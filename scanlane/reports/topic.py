@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlane.functions.json_fields import as_number, as_string, member, parse_fields, parse_members, utf8_text
+from scanlane.functions.json_fields import as_number, as_string, parse_members, token, utf8_text
 from scanlane.functions.times import (
     HOUR_US,
     SECOND_US,
@@ -14,7 +14,7 @@ from scanlane.functions.times import (
     period_start,
     whole_hours,
 )
-from scanlane.operators.codec import sender_id
+from scanlane.operators.codec import parse_payloads, sender_id
 from scanlane.operators.components import linked_groups
 from scanlane.operators.percentiles import exact_percentiles
 from scanlane.operators.skew import running, time_slice
@@ -33,17 +33,15 @@ def discrepancies(requests: DataFrame, messages: DataFrame) -> DataFrame:
     * `repeated`: the request has several messages.
     """
     named = messages.where("request_id is not null").select("request_id", "message_id", "data")
-    payloads = parse_members(named.distinct(), utf8_text(F.col("data"))).withColumns(
-        {field: member(field) for field in RECORD_FIELDS}
-    )
-    content = F.struct(*(request_value(field, F.col(field)).alias(field) for field in RECORD_FIELDS))
+    payloads = parse_members(named.distinct(), utf8_text(F.col("data")), RECORD_FIELDS)
+    content = F.struct(*(request_value(field).alias(field) for field in RECORD_FIELDS))
     # All of a request's payloads equal its record if the least and the greatest of them do.
     published = (
-        payloads.select("request_id", content.alias("content"), F.array_distinct("keys").alias("keys"))
+        payloads.withColumns({"content": content, "keys": F.size(F.array_distinct("key_tokens"))})
         .groupBy("request_id")
         .agg(
             F.count("*").alias("messages"),
-            F.max(F.array_size("keys")).alias("most_keys"),
+            F.max("keys").alias("most_keys"),
             F.min("content").alias("least"),
             F.max("content").alias("greatest"),
         )
@@ -214,18 +212,17 @@ def attempt_gaps(deliveries: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataF
 
 def message_clusters(messages: DataFrame) -> DataFrame:
     """Cluster the decodable messages that are chained by a shared id or an equal record."""
-    parsed = parse_fields(messages, utf8_text(F.col("data")), (), ["event_id", *RECORD_FIELDS])
-    doc = F.col("doc")
-    values = {field: as_string(doc[field]) for field in RECORD_FIELDS}
+    values = {field: as_string(token(field)) for field in RECORD_FIELDS}
     # Adding zero turns -0.0 into 0.0, which is the same number.
-    values["slice_thickness"] = (as_number(doc["slice_thickness"]) + 0.0).cast("string")
-    values["event_id"] = sender_id(doc["event_id"])
+    values["slice_thickness"] = (as_number(token("slice_thickness")) + 0.0).cast("string")
+    values["event_id"] = sender_id()
     # Length prefixes keep fields apart, and one null field makes the whole link null.
     record = F.concat(
         *(F.concat(F.octet_length(field), F.lit(":"), field) for field in RECORD_FIELDS)
     )
     decoded = stage(
-        parsed.where(doc.isNotNull())
+        parse_payloads(messages)
+        .where("is_object")
         .withColumns(values)
         .select(
             F.col("message_id").alias("member"),

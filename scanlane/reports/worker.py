@@ -48,9 +48,10 @@ def hourly_outcomes(deliveries: DataFrame, ttl_seconds: int = TTL_SECONDS) -> Da
 def id_conflicts(deliveries: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """The duplicates whose record differs from the one that was processed under their id."""
     identified = prepare_deliveries(deliveries, RECORD_FIELDS).where("event_id is not null")
-    judged = dedup_ttl(stage(identified.distinct()), ttl_seconds, holder_columns=RECORD_FIELDS)
+    compared = ["message_id", "attempt", *RECORD_FIELDS]
+    judged = dedup_ttl(stage(identified.distinct()), ttl_seconds, holder_columns=compared)
     changed = (
-        F.when(~F.col(field).eqNullSafe(F.col("holder")[field]), field) for field in RECORD_FIELDS
+        F.when(~F.col(field).eqNullSafe(F.col(f"holder_{field}")), field) for field in RECORD_FIELDS
     )
     return (
         judged.where("duplicate")
@@ -58,8 +59,8 @@ def id_conflicts(deliveries: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataF
             "message_id",
             "attempt",
             "event_id",
-            F.col("holder.turn.message_id").alias("winner_message_id"),
-            F.col("holder.turn.attempt").alias("winner_attempt"),
+            F.col("holder_message_id").alias("winner_message_id"),
+            F.col("holder_attempt").alias("winner_attempt"),
             F.concat_ws(",", *changed).alias("changed_fields"),
         )
         .where("changed_fields != ''")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_SMALL_BYTES = 12 * 2**20
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,11 +35,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a small input out to all cores, ahead of costly per-row work.
+
+    Spark gives a few megabytes of Parquet to a single task, however long they take to parse. A
+    larger input has enough tasks of its own and is returned as it is, without a shuffle.
+    """
+    if df.isStreaming or df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _SMALL_BYTES:
+        return df
+    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, 16))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` cached while several sinks are written from it, then free the memory."""
-    df.persist()
+    """Keep `df` cached while several sinks are written from it, then free the memory.
+
+    The cache is filled first, or concurrent readers would each compute the same partitions.
+    """
     try:
+        df.persist().select().write.format("noop").mode("append").save()
         yield df
     finally:
         df.unpersist()

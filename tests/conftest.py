@@ -5,6 +5,7 @@ import os
 import pytest
 
 from scanlane.session import build_session
+from scanlane.sources.tables import Table
 from tests import awkward_data
 
 
@@ -33,6 +34,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
@@ -53,3 +59,19 @@ def setting(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Make the next append to the named table fail, as if the job were killed there."""
+    append, doomed = Table.append, set()
+
+    def flaky_append(table: Table, *args, **options) -> None:
+        name = os.path.basename(table.path)
+        if name in doomed:
+            doomed.remove(name)
+            raise OSError("disk full")
+        append(table, *args, **options)
+
+    monkeypatch.setattr(Table, "append", flaky_append)
+    return doomed.add

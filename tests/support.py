@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scanlane.queries.dataset import INPUT_TABLES, locate
 from scanlane.schemas import Layout
@@ -51,11 +51,21 @@ def payload(**changes: object) -> bytes:
     return body(**changes).encode()
 
 
-def write_table(path: Path, layout: Layout, rows: Iterable[tuple]) -> str:
+def _arrow_table(layout: Layout, rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in layout.columns.items()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, layout: Layout, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(layout, rows))
+
+
+def write_table(path: Path, layout: Layout, rows: Iterable[tuple]) -> str:
+    """Write a Parquet file that appears all at once, as a stream's source needs."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
-    return str(path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(_arrow_table(layout, rows), hidden)
+    return str(hidden.rename(path))
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:
