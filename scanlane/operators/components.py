@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.operators.skew import hot_keys, join_groups, salted_join
+from scanlane.operators.skew import HotKeys, join_groups, largest_groups, salted_join
 from scanlane.sources.scratch import stage
 
 
@@ -37,10 +37,10 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
 
 def _component_labels(edges: DataFrame) -> DataFrame:
     """Each `node` of the (node, other) edges with a `label` that is unique to its component."""
-    passes: list[tuple[DataFrame, list[int]]] = []
+    passes: list[tuple[DataFrame, HotKeys]] = []
     while not (edges := stage(_simplify(edges))).isEmpty():
         leaders = stage(_leaders(edges, len(passes)))
-        hubs = hot_keys(leaders, ["node"], "degree")
+        hubs = largest_groups(leaders, ["node"], F.col("degree"))
         passes.append((leaders.drop("degree"), hubs))
         for _end in range(2):
             moved = salted_join(edges, leaders, ["node"], hubs)

@@ -1,19 +1,19 @@
 """Expiring deduplication: a success marks its id, and the id is free again when the mark expires.
 
 Duplicates do not extend a mark, so each winner depends on the one before it. Deliveries at hours
-0, 20, 30, 50 and 55 give winners at 0, 30 and 55, which no window or session can express. Yet one
-id may carry a third of the traffic, so its deliveries cannot simply be scanned by one task.
+0, 20, 30, 50 and 55 give winners at 0, 30 and 55, which no window or session can express. Ordinary
+ids are therefore shuffled once, sorted and scanned.
 
-The scan is therefore split without changing its result:
+A hot id may carry a third of the traffic, so its scan is split, without changing the result:
 
 1. Each TTL-long period is cut into *cells*. The cells at the same offset in every period form a
    *band*, so a mark always expires in the band in which it was set.
-2. A winner is thus either the first claim of its cell, or the first claim after the expiry of a
-   winner of the same band. Each band, on its own, keeps only the claims that can be reached that
-   way. In the n-th period that is at most n claims per cell, however many deliveries it has.
-3. The real scan runs over these few contenders and lists, for each cell, the one or two marks
+2. A winner is thus either the first eligible delivery of its cell, or the first one after the
+   expiry of a winner of the same band. Each band, on its own, keeps only the deliveries that can
+   be reached that way. In the n-th period that is at most n per cell, however busy the cell is.
+3. The real scan runs over these few contenders and finds, for each cell, the one or two marks
    that reach into it.
-4. Deliveries join those marks by id and cell, which spreads a hot id over all of its cells.
+4. The deliveries join those marks by id and cell, which spreads the id over all of its cells.
 """
 
 from __future__ import annotations
@@ -24,83 +24,135 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from scanlane.functions.times import SECOND_US, floor_div
 from scanlane.operators import expiry_scans
-from scanlane.operators.ledger import flag_seen
-from scanlane.operators.skew import fan_out, running
+from scanlane.operators.ledger import with_live_mark
+from scanlane.operators.records import drop_copies
+from scanlane.operators.skew import HotKeys, fan_out, frequent_keys, running
 from scanlane.schemas import TTL_SECONDS
 from scanlane.sources.scratch import stage
 
 # The scans travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(expiry_scans)
 
+_TIMELINE = ("event_id", "ttl_seconds")
+_TURN = ("at", "message_id", "attempt")
+
 
 def dedup_ttl(
     deliveries: DataFrame,
-    ttl_seconds: int | str = TTL_SECONDS,
+    ttl_seconds: int | Sequence[int] = TTL_SECONDS,
     ledger: DataFrame | None = None,
     holder_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `duplicate` to distinct deliveries, taken in (delivered_at, message_id, attempt) order.
+    """Each distinct delivery with `duplicate`, taken in (delivered_at, message_id, attempt) order.
 
     Args:
         deliveries: Rows with those three columns, `event_id` and `eligible`. Only an eligible
             delivery sets a mark; one without an id is never a duplicate. The rows are read more
             than once, so stage them first if they are costly.
-        ttl_seconds: How long a mark lasts. Given a column name, the rows of each value in that
-            column are judged on their own.
+        ttl_seconds: How long a mark lasts. Given several times, the deliveries are judged once
+            for each, and the column `ttl_seconds` tells the results apart.
         ledger: Marks set elsewhere, which also make a delivery a duplicate.
         holder_columns: Columns to copy, as `holder_<name>`, from the delivery whose mark covers
             this one. A winner holds itself, and the ledger's marks have no holder.
     """
-    keys = ["event_id"]
-    if isinstance(ttl_seconds, str):
-        keys.append(ttl_seconds)
-        ttl = F.col(ttl_seconds).cast("bigint") * SECOND_US
-    elif ttl_seconds > 0:
-        ttl = F.lit(ttl_seconds * SECOND_US).cast("bigint")
-    else:
+    several = not isinstance(ttl_seconds, int)
+    ttls = sorted(set(ttl_seconds)) if several else [ttl_seconds]
+    if ttls[0] <= 0:
         raise ValueError("ttl_seconds must be positive")
 
     keyed = deliveries.where("event_id is not null")
+    ids = keyed if ledger is None else keyed.unionByName(ledger, allowMissingColumns=True)
+    hot = frequent_keys(ids, ["event_id"])
+    is_hot = hot.contain("event_id")
+
+    # The ledger's window, the removal of copies and the scan all share one shuffle by id.
+    ordinary = _with_seen(keyed, ledger, ~is_hot, HotKeys()).repartition("event_id")
+    judged = _scan(_on_timelines(drop_copies(ordinary), ttls), _TURN, holder_columns)
+    if hot:
+        # A hot id may be made of copies, so here they are removed before anything else.
+        marks = None if ledger is None else ledger.distinct()
+        crowded = stage(_with_seen(drop_copies(keyed), marks, is_hot, hot))
+        judged = judged.unionByName(_split_scan(_on_timelines(crowded, ttls), holder_columns))
+
+    unkeyed = drop_copies(deliveries.where("event_id is null"))
+    return (
+        judged.withColumn("duplicate", F.col("duplicate") | F.col("seen"))
+        .drop("seen", "at", "until")
+        .unionByName(
+            unkeyed.select("*", _each_ttl(ttls), F.lit(False).alias("duplicate")),
+            allowMissingColumns=True,
+        )
+        .drop(*([] if several else ["ttl_seconds"]))
+    )
+
+
+def _with_seen(keyed: DataFrame, ledger: DataFrame | None, ids: Column, hot: HotKeys) -> DataFrame:
+    """The deliveries of some ids, with `seen`: whether a mark of the ledger covers them."""
     if ledger is None:
-        keyed = keyed.withColumn("seen", F.lit(False))
-    else:
-        keyed = stage(flag_seen(keyed, ledger).drop("expires_at"))
+        return keyed.where(ids).withColumn("seen", F.lit(False))
+    return with_live_mark(keyed.where(ids), ledger.where(ids), hot).drop("expires_at")
+
+
+def _each_ttl(ttls: Sequence[int]) -> Column:
+    return (F.explode(F.lit(ttls)) if len(ttls) > 1 else F.lit(ttls[0])).alias("ttl_seconds")
+
 
+def _on_timelines(rows: DataFrame, ttls: Sequence[int]) -> DataFrame:
+    """Add the columns that the scans read. A delivery that the ledger covers cannot win."""
     at = F.unix_micros("delivered_at")
-    width = F.greatest(floor_div(ttl, fan_out(deliveries)), F.lit(SECOND_US))
-    keyed = keyed.withColumns({"at": at, "cell": at - F.pmod(at, ttl) % width})
-    turn = F.struct("at", "message_id", "attempt")
-    claim = F.when(F.col("eligible") & ~F.col("seen"), F.struct(turn.alias("turn"), *holder_columns))
-    instants = keyed.groupBy(*keys, "cell", "at").agg(F.min(claim).alias("claim"))
-    marks = _marks_by_cell(instants, keys, ttl).toDF(*(f"_{key}" for key in keys), "_cell", "holder")
-
-    holder = F.col("holder.turn")
-    covers = [F.col(key) == F.col(f"_{key}") for key in (*keys, "cell")]
-    covers += [holder <= turn, F.col("at") < holder["at"] + ttl]
-    duplicate = F.col("seen") | F.coalesce(holder != turn, F.lit(False))
-    copied = (F.col("holder")[name].alias(f"holder_{name}") for name in holder_columns)
-    judged = keyed.join(marks, covers, "left").select(
-        *deliveries.columns, duplicate.alias("duplicate"), *copied
+    until = at + F.col("ttl_seconds").cast("bigint") * SECOND_US
+    return rows.select("*", _each_ttl(ttls)).withColumns(
+        {"at": at, "until": until, "eligible": F.col("eligible") & ~F.col("seen")}
     )
-    unkeyed = deliveries.where("event_id is null").withColumn("duplicate", F.lit(False))
-    return judged.unionByName(unkeyed, allowMissingColumns=True)
 
 
-def _marks_by_cell(instants: DataFrame, keys: list[str], ttl: Column) -> DataFrame:
-    banded = instants.withColumns({"band": F.pmod("cell", ttl), "until": F.col("at") + ttl})
+def _scan(rows: DataFrame, order: Sequence[str], copied: Sequence[str]) -> DataFrame:
+    """Add `duplicate` and the holder's `copied` columns to rows that are partitioned by timeline."""
+    added = [StructField("duplicate", BooleanType())]
+    added += [StructField(f"holder_{name}", rows.schema[name].dataType) for name in copied]
+    scan = partial(expiry_scans.mark_duplicates, group=_TIMELINE, copied=copied)
+    in_order = rows.sortWithinPartitions(*_TIMELINE, *order)
+    return in_order.mapInArrow(scan, StructType([*rows.schema, *added]))
+
+
+def _split_scan(rows: DataFrame, copied: Sequence[str]) -> DataFrame:
+    """The same result as `_scan`, by the four steps above."""
+    at, ttl, turn = F.col("at"), F.col("until") - F.col("at"), F.struct(*_TURN)
+    width = F.greatest(floor_div(ttl, fan_out(rows)), F.lit(SECOND_US))
+    cell = at - F.pmod(at, ttl) % width
+
+    # Of the deliveries of one instant, only the first eligible one matters.
+    claim = F.when(F.col("eligible"), F.struct(turn.alias("turn"), "until", *copied))
+    instants = (
+        rows.groupBy(*_TIMELINE, "at", "until")
+        .agg(F.min(claim).alias("claim"))
+        .withColumns({"cell": cell, "band": F.pmod(cell, ttl), "eligible": F.isnotnull("claim")})
+    )
+    band = [*_TIMELINE, "band"]
     contenders = (
-        banded.repartition(*keys, "band")
-        .sortWithinPartitions(*keys, "band", "at")
-        .mapInArrow(partial(expiry_scans.keep_contenders, group=[*keys, "band"]), banded.schema)
+        instants.repartition(*band)
+        .sortWithinPartitions(*band, "at")
+        .mapInArrow(partial(expiry_scans.keep_contenders, group=band), instants.schema)
     )
-    schema = banded.select(*keys, "cell", "claim").schema
-    return (
-        contenders.repartition(*keys)
-        .sortWithinPartitions(*keys, "at")
-        .mapInArrow(partial(expiry_scans.pick_holders, group=keys), schema)
+    marks = (
+        _scan(contenders.repartition(*_TIMELINE), ["at"], ["claim"])
+        .where("holder_claim is not null")
+        .select(*(F.col(key).alias(f"_{key}") for key in (*_TIMELINE, "cell")), "holder_claim")
+        .distinct()
+    )
+
+    holder = F.col("holder_claim")
+    covers = [F.col(key) == F.col(f"_{key}") for key in _TIMELINE]
+    covers += [cell == F.col("_cell"), holder["turn"] <= turn, at < holder["until"]]
+    # Staged marks have a known size, so they are broadcast unless there are too many.
+    return rows.join(stage(marks), covers, "left").select(
+        *rows.columns,
+        F.coalesce(holder["turn"] != turn, F.lit(False)).alias("duplicate"),
+        *(holder[name].alias(f"holder_{name}") for name in copied),
     )
 
 
@@ -108,29 +160,23 @@ def dedup_at(deliveries: DataFrame, now: Column, ledger: DataFrame | None = None
     """Add `duplicate` to deliveries that all arrive at one instant, such as a live micro-batch.
 
     Nothing expires within an instant, so a delivery is a duplicate if the ledger holds its id or
-    an eligible delivery goes before it. Simultaneous deliveries have no order of their own; they
-    are taken in a repeatable one that follows from their unique `position`.
+    an eligible delivery goes before it. They are taken in the order of their unique `position`.
     """
-    turn = F.pmod(F.hash("position"), fan_out(deliveries))
-    keyed = deliveries.where("event_id is not null").withColumn("_turn", turn)
+    keyed = deliveries.where("event_id is not null")
+    hot = frequent_keys(keyed, ["event_id"])
     if ledger is not None:
-        held = (
-            ledger.where(F.col("expires_at") > now)
-            .join(keyed.select("event_id").distinct(), "event_id", "left_semi")
-            .selectExpr("event_id", "true as eligible", "-1 as _turn")
-        )
+        held = ledger.where(F.col("expires_at") > now).selectExpr("event_id", "true as eligible")
         keyed = keyed.unionByName(held, allowMissingColumns=True)
     swept = running(
         keyed,
         ["event_id"],
-        F.col("_turn"),
-        ["position"],
+        [F.asc_nulls_first("position")],
         inclusive=False,
-        duplicate=(F.max, F.when(F.col("eligible"), True)),
+        hot=hot,
+        duplicate=(F.max, F.col("eligible")),
     )
     return (
-        swept.where("_turn >= 0")
-        .drop("_turn")
+        swept.where("position is not null")
         .unionByName(deliveries.where("event_id is null"), allowMissingColumns=True)
         .fillna({"duplicate": False})
     )

@@ -1,12 +1,8 @@
 """The two sequential scans of expiring deduplication, for `mapInArrow`. See `dedup` for the method.
 
-Both read a sorted partition with one row per id and instant:
-
-* `at`, the instant, and `until`, when a mark set at that instant would expire;
-* `cell`, the stretch of time that holds `at`;
-* `claim`, the first delivery of that instant that can be processed, or null.
-
-They stream through it and keep only a few values between Arrow batches.
+Both stream through a partition that is sorted by group and time, and keep only a few values from
+one Arrow batch to the next. They read three columns: `eligible`, whether the row could set a mark;
+`at`, its time; and `until`, when that mark would expire.
 """
 
 from collections import deque
@@ -18,68 +14,56 @@ import pyarrow as pa
 Batches = Iterator[pa.RecordBatch]
 
 
+def mark_duplicates(batches: Batches, group: Sequence[str], copied: Sequence[str]) -> Batches:
+    """Append `duplicate`, and as `holder_<name>` the `copied` columns of the covering winner."""
+    free_at, carried = 0, {}
+    for batch, rows in _rows(batches, group):
+        # Holders are numbered from 1 in each batch; 0 is the last winner of the batches before.
+        duplicates, holders, holder = [], [], 0
+        for row, (eligible, at, until, new_group) in enumerate(rows, start=1):
+            duplicate = at < free_at and not new_group
+            if not duplicate:
+                holder, free_at = (row, until) if eligible else (None, at)
+            duplicates.append(duplicate)
+            holders.append(holder)
+        result = batch.append_column("duplicate", pa.array(duplicates))
+        for name in copied:
+            known = pa.concat_arrays([carried.get(name, batch[name][:1]), batch[name]])
+            held = known.take(pa.array(holders, pa.int64()))
+            result, carried[name] = result.append_column(f"holder_{name}", held), held[-1:]
+        yield result
+
+
 def keep_contenders(batches: Batches, group: Sequence[str]) -> Batches:
-    """Within one band of an id, keep each cell's first row and the claims that could win."""
+    """Within one band of an id, keep the first row of each `cell` and the rows that could win."""
     expiries: deque[int] = deque()
     vacant = True
-    for batch, rows in _rows(batches, group):
+    for batch, rows in _rows(batches, group, [*group, "cell"]):
         kept = []
-        for row, (new_group, new_cell, claims, at, until) in enumerate(rows):
+        for eligible, at, until, new_group, new_cell in rows:
             if new_group:
                 expiries.clear()
             vacant = vacant or new_cell
             while expiries and expiries[0] <= at:
                 expiries.popleft()
                 vacant = True
-            if vacant and claims:
+            contends = vacant and eligible
+            if contends:
                 vacant = False
                 expiries.append(until)
-                kept.append(row)
-            elif new_cell:
-                kept.append(row)
-        yield batch.take(pa.array(kept, pa.int64()))
-
-
-def pick_holders(batches: Batches, group: Sequence[str]) -> Batches:
-    """Along one id, pick the winning claims and list each under the cells that its mark reaches."""
-    free_at = 0
-    carried = None
-    for batch, rows in _rows(batches, group):
-        cells, holders, holder = [], [], 0
-        for row, (new_group, new_cell, claims, at, until) in enumerate(rows):
-            if new_group:
-                free_at = at
-            wins = claims and at >= free_at
-            if wins:
-                holder, free_at = row + 1, until
-            if wins or (new_cell and at < free_at):
-                cells.append(row)
-                holders.append(holder)
-        # Position 0 holds the last winner of the batches before this one.
-        claim = batch["claim"]
-        known = pa.concat_arrays([claim[:1] if carried is None else carried, claim])
-        carried = known[holder : holder + 1]
-        reached = batch.select([*group, "cell"]).take(pa.array(cells, pa.int64()))
-        yield reached.append_column("claim", known.take(pa.array(holders, pa.int64())))
-
-
-def _rows(batches: Batches, group: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, Iterator]]:
-    """Each batch with its rows as (starts a group, starts a cell, has a claim, at, until)."""
-    last = {}
+            kept.append(contends or new_cell)
+        yield batch.filter(pa.array(kept))
 
-    def changes(batch: pa.RecordBatch, name: str) -> np.ndarray:
-        values = batch[name].to_numpy(zero_copy_only=False)
-        changed = np.append(values[0] != last.get(name), values[1:] != values[:-1])
-        last[name] = values[-1]
-        return changed
 
+def _rows(batches: Batches, *groupings: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, Iterator]]:
+    """Each batch with its rows as (eligible, at, until) and, per grouping, whether a group starts."""
+    previous = {}
     for batch in filter(len, batches):
-        new_group = np.logical_or.reduce([changes(batch, name) for name in group])
-        columns = (
-            new_group,
-            new_group | changes(batch, "cell"),
-            batch["claim"].is_valid().to_numpy(zero_copy_only=False),
-            batch["at"].to_numpy(),
-            batch["until"].to_numpy(),
-        )
+        changed = {}
+        for name in set().union(*groupings):
+            values = batch[name].to_numpy(zero_copy_only=False)
+            changed[name] = np.append(values[0] != previous.get(name), values[1:] != values[:-1])
+            previous[name] = values[-1]
+        columns = [batch[name].to_numpy(zero_copy_only=False) for name in ("eligible", "at", "until")]
+        columns += [np.any([changed[name] for name in names], axis=0) for names in groupings]
         yield batch, zip(*(column.tolist() for column in columns))

@@ -6,34 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.functions.times import latest, plus_seconds
-from scanlane.operators.skew import running, time_slice
+from scanlane.operators.skew import HotKeys, running
 from scanlane.schemas import TTL_SECONDS
 
 
 def flag_seen(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add `seen`, whether a mark for `event_id` is live at `delivered_at`, and its `expires_at`.
 
-    Of overlapping marks, the one that lasts longest counts. Joining would pair every delivery of
-    a hot id with each of its marks. Instead both go on one timeline per id: a delivery is covered
-    if the latest expiry among the marks set so far is still ahead.
+    Of overlapping marks, the one that lasts longest counts.
     """
-    marks = ledger.select(
-        "event_id", F.col("processed_at").alias("delivered_at"), F.col("expires_at").alias("_until")
-    )
-    timeline = deliveries.where("event_id is not null").unionByName(marks, allowMissingColumns=True)
+    unkeyed = deliveries.where("event_id is null").withColumn("seen", F.lit(False))
+    flagged = with_live_mark(deliveries.where("event_id is not null"), ledger.distinct())
+    return flagged.unionByName(unkeyed, allowMissingColumns=True)
+
+
+def with_live_mark(keyed: DataFrame, ledger: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """`flag_seen` for deliveries that all have an id.
+
+    Joining would pair every delivery of an id with each of its marks. Instead both go on one
+    timeline: a delivery is covered if the latest expiry of the marks set so far is still ahead.
+    """
+    marks = ledger.selectExpr("event_id", "processed_at as delivered_at", "expires_at")
     swept = running(
-        timeline,
+        keyed.unionByName(marks, allowMissingColumns=True),
         ["event_id"],
-        time_slice(deliveries, "delivered_at"),
-        ["delivered_at", F.asc_nulls_last("_until")],
-        expires_at=(F.max, F.col("_until")),
+        ["delivered_at", F.asc_nulls_first("message_id"), "attempt"],
+        hot=hot,
+        expires_at=(F.max, F.col("expires_at")),
     )
     live = F.when(F.col("expires_at") > F.col("delivered_at"), F.col("expires_at"))
-    return (
-        swept.where("_until is null")
-        .select(*deliveries.columns, live.alias("expires_at"))
-        .unionByName(deliveries.where("event_id is null"), allowMissingColumns=True)
-        .withColumn("seen", F.col("expires_at").isNotNull())
+    return swept.where("message_id is not null").withColumns(
+        {"expires_at": live, "seen": live.isNotNull()}
     )
 
 

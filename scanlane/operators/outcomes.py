@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.operators.codec import decode_messages
 from scanlane.operators.dedup import dedup_ttl
-from scanlane.operators.records import drop_copies
 from scanlane.schemas import TTL_SECONDS
 from scanlane.sources.scratch import stage
 
@@ -92,5 +91,5 @@ def judge_deliveries(
     Payloads are parsed once, and only the input, record or step columns named in `keep` travel
     on. A delivery on which `step` fails is rejected as `step_failed` and sets no mark.
     """
-    prepared = stage(drop_copies(prepare_deliveries(deliveries, keep, step)))
+    prepared = stage(prepare_deliveries(deliveries, keep, step))
     return route_outcomes(assign_event_id(dedup_ttl(prepared, ttl_seconds, ledger)))

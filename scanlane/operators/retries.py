@@ -15,7 +15,6 @@ from scanlane.operators.outcomes import (
     prepare_deliveries,
     route_outcomes,
 )
-from scanlane.operators.records import drop_copies
 from scanlane.schemas import TTL_SECONDS
 from scanlane.sources.scratch import stage
 
@@ -54,31 +53,35 @@ def pending_retries(failing: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def judge_with_retries(
+def judge_possible_attempts(
     messages: DataFrame,
     max_attempts: int = MAX_ATTEMPTS,
     delay_seconds: int = RETRY_DELAY_SECONDS,
     ttl_seconds: int = TTL_SECONDS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The outcome of every attempt when each rejected message is offered again after a delay.
+    """The outcome of every attempt that could be made if rejected messages come again after a delay.
 
-    No loop is needed. An eligible message is acknowledged at once, and any other can never set a
-    mark, so its attempts affect nothing else. All of them are judged in one pass, and those after
-    the first acknowledged one are then discarded.
+    No loop is needed. An eligible message is acknowledged at once, and any other (`may_fail`) can
+    never set a mark, so its attempts affect nothing else. All of them are judged in one pass, and
+    `until_acknowledged` then picks those that are really made.
     """
     if max_attempts < 1 or delay_seconds < 0:
         raise ValueError("max_attempts must be at least 1 and delay_seconds at least 0")
-    first = drop_copies(prepare_deliveries(first_deliveries(messages), keep))
     attempts = F.sequence(F.lit(1), F.when(F.col("eligible"), 1).otherwise(max_attempts))
     waited = (F.col("attempt") - 1).cast("bigint") * delay_seconds
-    offered = first.withColumn("attempt", F.explode(attempts)).withColumn(
-        "delivered_at", plus_seconds("delivered_at", waited)
-    )
-    outcomes = route_outcomes(assign_event_id(dedup_ttl(stage(offered), ttl_seconds)))
-    settled_on = F.min(F.when(F.col("ack"), F.col("attempt"))).over(Window.partitionBy("message_id"))
-    return (
-        outcomes.withColumn("last_attempt", F.coalesce(settled_on, F.lit(max_attempts)))
-        .where("attempt <= last_attempt")
-        .drop("last_attempt")
+    offered = (
+        prepare_deliveries(first_deliveries(messages), keep)
+        .withColumn("attempt", F.explode(attempts))
+        .withColumn("delivered_at", plus_seconds("delivered_at", waited))
+        .withColumn("may_fail", ~F.col("eligible"))
     )
+    return route_outcomes(assign_event_id(dedup_ttl(stage(offered), ttl_seconds)))
+
+
+def until_acknowledged(possible: DataFrame) -> DataFrame:
+    """Of each message's possible attempts, those up to the first one that is acknowledged."""
+    in_order = Window.partitionBy("message_id").orderBy("attempt")
+    settled = F.max("ack").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    retried = possible.where("may_fail").withColumn("settled", settled).where("settled is not true")
+    return possible.where("not may_fail").unionByName(retried.drop("settled"))

@@ -1,90 +1,139 @@
-"""Windows and joins that stay balanced when one key holds a large share of the rows."""
+"""Windows and joins that stay balanced when one key holds a large share of the rows.
+
+The few hot keys are found first. All other keys take the plain route, with its single shuffle,
+and only the rows of hot keys pay for being split. Which keys count as hot never affects a result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import DAY_US, period_no
 from scanlane.sources.scratch import stage
 
+# A key with fewer rows than this setting is never split.
+HOT_KEY_SETTING = "spark.scanlane.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 10_000
+
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
 Measure = tuple[Callable[[str], Column], Column]
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of at most `fan_out` keys."""
+
+    hashes: tuple[int, ...] = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def contain(self, *keys: str) -> Column:
+        """Whether a row's key is one of them."""
+        if not self.hashes:
+            return F.lit(False)
+        listed = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
+        return F.expr(f"xxhash64({', '.join(keys)}) in ({listed})")
+
+
 def fan_out(df: DataFrame) -> int:
     """Into how many parts a hot key is split. It grows with the cluster's shuffle width."""
     partitions = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     return min(max(int(partitions), 32), 4096)
 
 
-def time_slice(df: DataFrame, ts: Column | str) -> Column:
-    """A bucket number that rises with `ts` and cuts each day into `fan_out` parts."""
-    return period_no(ts, DAY_US // fan_out(df))
+def _hot_key_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def largest_groups(groups: DataFrame, keys: Sequence[str], size: Column) -> HotKeys:
+    """The hot keys of a table with one row per key.
+
+    They are the `fan_out` largest, so no other key holds more than one part in that many.
+    """
+    large = groups.where(size >= _hot_key_rows(groups)).orderBy(size.desc()).limit(fan_out(groups))
+    return HotKeys(tuple(row[0] for row in large.select(F.xxhash64(*keys)).collect()))
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of any table, estimated from a sample that has about 100 rows of each."""
+    share = min(100 / _hot_key_rows(rows), 1.0)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return largest_groups(counts, keys, F.col("count") / share)
 
 
 def running(
     df: DataFrame,
     keys: Sequence[str],
-    bucket: Column,
     order: Sequence[Column | str],
     *,
     inclusive: bool = True,
+    hot: HotKeys | None = None,
     **measures: Measure,
 ) -> DataFrame:
-    """Add running aggregates per key, without bringing a key's rows together in one task.
+    """Add running aggregates per key, or over the whole table if there are no keys.
 
-    `bucket` must never fall along `order`. Each bucket is reduced to one row, only those rows
-    are accumulated per key, and the result seeds a window that spans a single bucket. With
-    `inclusive=False` a row sees only the rows before it.
+    The rows of hot keys are cut into equally large ranges of `order`, which should therefore have
+    no ties. Each range is reduced to one row, those few rows are accumulated, and the result seeds
+    a window that spans a single range.
 
-    `df` is read twice, so stage it first if it is costly.
+    Args:
+        df: The rows. They are read more than once, so stage them first if they are costly.
+        inclusive: Whether a row's own value counts, or only those before it.
+        hot: The hot keys, if they are known already.
+        measures: The columns to add.
     """
-    rows = df.withColumns(
-        {"_bucket": bucket, **{name: value for name, (_, value) in measures.items()}}
+    rows = df.withColumns({name: value for name, (_, value) in measures.items()})
+    last_row = 0 if inclusive else -1
+    if not keys:
+        return _running_by_range(rows, keys, order, last_row, measures)
+    hot = frequent_keys(df, keys) if hot is None else hot
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    plain = _accumulate(rows.where(~hot.contain(*keys)), in_order, last_row, measures)
+    if not hot:
+        return plain
+    split = _running_by_range(rows.where(hot.contain(*keys)), keys, order, last_row, measures)
+    return plain.unionByName(split)
+
+
+def _running_by_range(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    last_row: int,
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    # Spark draws range bounds anew for each job; staging makes both readers see the same ranges.
+    ranges = rows.repartitionByRange(fan_out(rows), *keys, *order)
+    ranges = stage(ranges.withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy(*keys, "_range").agg(
+        *(aggregate(name).alias(name) for name, (aggregate, _) in measures.items())
     )
+    seeds = _accumulate(totals, Window.partitionBy(*keys).orderBy("_range"), -1, measures)
+    seeded = ranges.withColumn("_own", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    in_range = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_first("_own"), *order)
+    return _accumulate(seeded, in_range, last_row, measures).where("_own").drop("_own", "_range")
 
-    def accumulate(frame: DataFrame, window: WindowSpec) -> DataFrame:
-        return frame.withColumns({name: fn(name).over(window) for name, (fn, _) in measures.items()})
 
-    totals = rows.groupBy(*keys, "_bucket").agg(
-        *(fn(name).alias(name) for name, (fn, _) in measures.items())
-    )
-    earlier_buckets = (
-        Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seeds = accumulate(totals, earlier_buckets).dropna(how="all", subset=list(measures))
-    seeded = rows.withColumn("_own", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
-    within_bucket = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(F.asc_nulls_first("_own"), *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+def _accumulate(
+    rows: DataFrame, window: WindowSpec, last_row: int, measures: Mapping[str, Measure]
+) -> DataFrame:
+    frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+    return rows.withColumns(
+        {name: aggregate(name).over(frame) for name, (aggregate, _) in measures.items()}
     )
-    return accumulate(seeded, within_bucket).where("_own").drop("_own", "_bucket")
-
-
-def hot_keys(groups: DataFrame, keys: Sequence[str], size: str) -> list[int]:
-    """The hashes of the `fan_out` largest groups' keys, by the `size` column.
-
-    No other key can hold more than one part in `fan_out` of the rows.
-    """
-    largest = groups.orderBy(F.desc(size)).limit(fan_out(groups))
-    return [row[0] for row in largest.select(F.xxhash64(*keys)).collect()]
 
 
 def salted_join(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    hot: Sequence[int],
-    how: str = "inner",
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key, spreading the rows of the `hot_keys`."""
-    hashes = ", ".join(f"{key_hash}L" for key_hash in hot) or "null"
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) in ({hashes})")
-    parts = F.when(is_hot, fan_out(rows)).otherwise(1)
+    """Join rows to a table with one row per key, spreading the rows of the hot keys."""
+    if not hot:
+        return rows.join(groups, list(keys), how)
+    parts = F.when(hot.contain(*keys), fan_out(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -98,4 +147,4 @@ def join_groups(
     The groups are staged, so Spark broadcasts them only if their measured size allows it.
     """
     groups = stage(groups)
-    return salted_join(rows, groups, keys, hot_keys(groups, keys, size), how)
+    return salted_join(rows, groups, keys, largest_groups(groups, keys, F.col(size)), how)

@@ -32,11 +32,12 @@ class Sinks:
     store: bool = False
     audit: bool = False
 
-    @property
-    def columns(self) -> list[str]:
-        """What those tables need from a delivery besides its outcome."""
+    def columns(self, deliveries: DataFrame) -> list[str]:
+        """What those tables need from the deliveries besides their outcomes."""
+        origin = [name for name in ("request_id", "position") if name in deliveries.columns]
         fields = RECORD_FIELDS if self.store else WORKER_FIELDS if self.audit else ()
-        return [*fields, "data"] if self.outcomes or self.store else list(fields)
+        payload = ["data"] if self.outcomes or self.store else []
+        return [*origin, *fields, *payload]
 
     def writes(
         self, outcomes: DataFrame, warehouse: Warehouse, known_new: bool = False
@@ -95,7 +96,7 @@ def consume(
     marks: DataFrame | None = None,
 ) -> None:
     """Judge deliveries, append to the chosen tables and add a snapshot to `ledger`."""
-    keep = sinks.columns + [name for name in deliveries.columns if name not in DELIVERIES.columns]
+    keep = sinks.columns(deliveries)
     with cached(judge_deliveries(deliveries, ttl_seconds, marks, keep)) as judged:
         live = update_ledger(marks, judged, latest(deliveries, "delivered_at"), ttl_seconds)
         snapshot = partial(warehouse.versioned("ledger").write, live)
@@ -137,7 +138,7 @@ def run_increment(
         marks = snapshots.read(before=end)
     else:
         marks = read_ledger(spark, ledger)
-    with cached(judge_deliveries(rows, ttl_seconds, marks, sinks.columns)) as judged:
+    with cached(judge_deliveries(rows, ttl_seconds, marks, sinks.columns(rows))) as judged:
         concurrently(spark, *sinks.writes(judged, warehouse))
         snapshots.write(carry_marks(marks, judged, instant(end), ttl_seconds).distinct(), end)
     return warehouse
@@ -167,11 +168,14 @@ def drain_topic(
         audit: Also write the steps to `audit`.
     """
     warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
-    messages, keep = read_table(spark, topic, MESSAGES), [*sinks.columns, "request_id"]
-    judged = retries.judge_with_retries(messages, max_attempts, delay_seconds, ttl_seconds, keep)
-    with cached(judged):
-        set_aside = partial(warehouse.dead_letters.append, retries.unacknowledged(judged))
-        concurrently(spark, set_aside, *sinks.writes(judged, warehouse))
+    messages = read_table(spark, topic, MESSAGES)
+    possible = retries.judge_possible_attempts(
+        messages, max_attempts, delay_seconds, ttl_seconds, sinks.columns(messages)
+    )
+    with cached(possible):
+        hopeless = retries.unacknowledged(possible.where("may_fail"))
+        writes = sinks.writes(retries.until_acknowledged(possible), warehouse)
+        concurrently(spark, partial(warehouse.dead_letters.append, hopeless), *writes)
     return warehouse
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import DAY_US, floor_div, instant, time_span
+from scanlane.functions.times import DAY_US, instant, time_span
 from scanlane.operators.log_entries import STAMP, split_heads
 from scanlane.operators.records import distinct_records
-from scanlane.operators.skew import Measure, fan_out, running
+from scanlane.operators.skew import Measure, running
 from scanlane.sources.scratch import stage
 
 _RUN_COUNTS = {
@@ -19,9 +19,7 @@ _RUN_COUNTS = {
 
 
 def _down_each_file(lines: DataFrame, **measures: Measure) -> DataFrame:
-    """Running aggregates in line order, with long files split into blocks of lines."""
-    block = floor_div(F.col("line_no"), 32 * fan_out(lines))
-    return running(stage(lines), ["log_file"], block, ["line_no"], **measures)
+    return running(stage(lines), ["log_file"], ["line_no"], **measures)
 
 
 def error_traces(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from scanlane.functions.joins import join_with_nulls
 from scanlane.functions.rules import has_value, month_of, study_day
 from scanlane.operators.records import distinct_records, drop_copies
 from scanlane.schemas import RECORDS
+from scanlane.sources.scratch import stage
 
 TEXT_COLUMNS = [name for name, kind in RECORDS.columns.items() if kind == "string"]
 
@@ -66,18 +67,17 @@ def stratified_sample(records: DataFrame, per_group: int = 5, seed: int = 0) ->
     """Draw records evenly at random from each device and modality, with their sampling weights.
 
     A record's lot is a hash of its identity and the seed, so the draw does not depend on the
-    order of the rows. Spark keeps each task's best lots before the shuffle.
+    order of the rows. Spark keeps only each task's best lots for the window, and the other fields
+    are fetched just for the records that were drawn.
     """
     group = ["device_id", "modality"]
-    distinct = drop_copies(records.select(*RECORDS.columns))
+    candidates = distinct_records(records, *group)
     by_lot = Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(seed), *RECORDS.key), *RECORDS.key)
-    drawn = distinct.withColumn("draw_no", F.row_number().over(by_lot)).where(
-        F.col("draw_no") <= per_group
-    )
+    numbered = candidates.withColumn("draw_no", F.row_number().over(by_lot))
     size = F.count("*")
-    sizes = (
-        distinct_records(records, *group)
-        .groupBy(*group)
-        .agg(size.alias("group_size"), (size / F.least(size, F.lit(per_group))).alias("weight"))
+    sizes = candidates.groupBy(*group).agg(
+        size.alias("group_size"), (size / F.least(size, F.lit(per_group))).alias("weight")
     )
-    return join_with_nulls(drawn, sizes, group)
+    drawn = join_with_nulls(numbered.where(F.col("draw_no") <= per_group), sizes, group)
+    whole = records.select(*RECORDS.columns).join(stage(drawn.drop(*group)), list(RECORDS.key))
+    return drop_copies(whole)

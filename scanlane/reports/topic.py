@@ -17,7 +17,7 @@ from scanlane.functions.times import (
 from scanlane.operators.codec import parse_payloads, sender_id
 from scanlane.operators.components import linked_groups
 from scanlane.operators.percentiles import exact_percentiles
-from scanlane.operators.skew import running, time_slice
+from scanlane.operators.skew import running
 from scanlane.operators.validation import request_value, split_valid, validate_requests
 from scanlane.schemas import RECORD_FIELDS, TTL_SECONDS
 from scanlane.sources.scratch import stage
@@ -77,7 +77,6 @@ def outages(requests: DataFrame, messages: DataFrame) -> DataFrame:
     looking_ahead = running(
         attempts,
         [],
-        -time_slice(attempts, "received_at"),
         [F.desc("received_at"), F.desc("request_id")],
         recovery=(F.min, F.when(F.col("published"), turn)),
     )

@@ -49,7 +49,7 @@ def id_conflicts(deliveries: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataF
     """The duplicates whose record differs from the one that was processed under their id."""
     identified = prepare_deliveries(deliveries, RECORD_FIELDS).where("event_id is not null")
     compared = ["message_id", "attempt", *RECORD_FIELDS]
-    judged = dedup_ttl(stage(identified.distinct()), ttl_seconds, holder_columns=compared)
+    judged = dedup_ttl(stage(identified), ttl_seconds, holder_columns=compared)
     changed = (
         F.when(~F.col(field).eqNullSafe(F.col(f"holder_{field}")), field) for field in RECORD_FIELDS
     )
@@ -88,10 +88,9 @@ def compare_ttls(deliveries: DataFrame, choices: Sequence[int] = TTL_CHOICES) ->
 
     Payloads are parsed once, and all retention times are judged in the same pass.
     """
-    each_ttl = F.explode(F.lit(sorted(set(choices)))).alias("ttl_seconds")
-    trials = stage(prepare_deliveries(deliveries).distinct()).select("*", each_ttl)
-    judged = route_outcomes(dedup_ttl(trials, "ttl_seconds"))
-    untried = deliveries.sparkSession.range(1).select(each_ttl)
+    judged = route_outcomes(dedup_ttl(stage(prepare_deliveries(deliveries)), choices))
+    every_choice = F.explode(F.lit(list(choices))).alias("ttl_seconds")
+    untried = deliveries.sparkSession.range(1).select(every_choice)
     return (
         judged.unionByName(untried, allowMissingColumns=True)
         .groupBy("ttl_seconds")

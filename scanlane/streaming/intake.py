@@ -41,8 +41,8 @@ def start_intake(
     warehouse = Warehouse(spark, output)
     options = {"source": source, "keep_event_id": keep_event_id, "audit": audit}
 
-    def write(checked: DataFrame, _batch_id: int, known_new: bool) -> None:
-        admit(checked, warehouse, known_new=known_new, **options)
+    def write(batch: DataFrame, _batch_id: int, known_new: bool) -> None:
+        admit(validate_requests(batch, strict_dates), warehouse, known_new=known_new, **options)
 
-    checked = validate_requests(stream_table(spark, requests, REQUESTS, max_files), strict_dates)
-    return start(each_batch(checked, write), warehouse, "intake", drain)
+    stream = stream_table(spark, requests, REQUESTS, max_files)
+    return start(each_batch(stream, write), warehouse, "intake", drain)

@@ -17,14 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlane.functions.times import instant, time_span, to_micros
-from scanlane.operators.dedup import dedup_at
+from scanlane.operators.dedup import dedup_at, dedup_ttl
 from scanlane.operators.ledger import carry_marks
-from scanlane.operators.outcomes import (
-    assign_event_id,
-    judge_deliveries,
-    prepare_deliveries,
-    route_outcomes,
-)
+from scanlane.operators.outcomes import assign_event_id, prepare_deliveries, route_outcomes
 from scanlane.plans.worker import Sinks, read_ledger
 from scanlane.schemas import DELIVERIES, MESSAGES, TTL_SECONDS
 from scanlane.session import cached, concurrently
@@ -33,6 +28,9 @@ from scanlane.sources.tables import stream_table
 from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming.runner import each_batch, start
 
+# Flags the duplicates among a batch's deliveries, given the time and the marks set so far.
+_Dedup = Callable[[DataFrame, Column, DataFrame | None], DataFrame]
+
 
 def start_live_worker(
     spark: SparkSession,
@@ -70,18 +68,13 @@ def start_live_worker(
             "position": F.concat_ws("-", file_hash, "_metadata.row_index"),
         }
     )
-    prepared = prepare_deliveries(deliveries, [*worker.sinks.columns, "request_id", "position"])
 
     def judge(batch: DataFrame, batch_id: int, known_new: bool) -> None:
         if clock:
             batch = batch.withColumn("delivered_at", instant(to_micros(clock(batch_id))))
-        batch = stage(batch)
-        if span := time_span(batch, "delivered_at"):
-            now, marks = instant(span[1]), worker.marks_before(batch_id)
-            judged = route_outcomes(assign_event_id(dedup_at(batch, now, marks)))
-            worker.settle(judged, marks, now, batch_id, known_new)
+        worker.consume(batch, batch_id, known_new, dedup_at)
 
-    return start(each_batch(prepared, judge), worker.warehouse, "worker", drain)
+    return start(each_batch(deliveries, judge), worker.warehouse, "worker", drain)
 
 
 def start_replay_worker(
@@ -113,14 +106,15 @@ def start_replay_worker(
     """
     worker = _Worker(Warehouse(spark, output), Sinks(store=store, audit=audit), ledger, ttl_seconds)
 
+    def dedup(prepared: DataFrame, _now: Column, marks: DataFrame | None) -> DataFrame:
+        return dedup_ttl(prepared, ttl_seconds, marks)
+
     def judge(batch: DataFrame, batch_id: int, known_new: bool) -> None:
         if span := time_span(batch, "delivered_at"):
             written = worker.warehouse.outcomes.read_between(*span)
             answered = written.where(~F.col("batch_id").eqNullSafe(batch_id))
             unanswered = batch.join(answered, list(DELIVERIES.key), "left_anti")
-            marks = worker.marks_before(batch_id)
-            judged = judge_deliveries(unanswered, ttl_seconds, marks, worker.sinks.columns)
-            worker.settle(judged, marks, instant(span[1]), batch_id, known_new)
+            worker.consume(unanswered, batch_id, known_new, dedup)
 
     stream = stream_table(spark, deliveries, DELIVERIES, max_files)
     return start(each_batch(stream, judge), worker.warehouse, "worker", drain)
@@ -136,19 +130,20 @@ class _Worker:
         self.ttl_seconds = ttl_seconds
         self.snapshots = warehouse.versioned("stream_ledger")
 
-    def marks_before(self, batch_id: int) -> DataFrame | None:
-        paths = self.snapshots.paths(before=batch_id)
-        return read_ledger(self.warehouse.spark, paths[0] if paths else self.first_ledger)
-
-    def settle(
-        self, judged: DataFrame, marks: DataFrame | None, now: Column, batch_id: int, known_new: bool
-    ) -> None:
-        """Write a batch's outcomes, and a snapshot without the marks that have expired by `now`."""
+    def consume(self, deliveries: DataFrame, batch_id: int, known_new: bool, dedup: _Dedup) -> None:
+        """Write a batch's outcomes, and a snapshot of the marks that outlast its latest delivery."""
+        spark, paths = self.warehouse.spark, self.snapshots.paths(before=batch_id)
+        prepared = stage(prepare_deliveries(deliveries, self.sinks.columns(deliveries)))
+        span = time_span(prepared, "delivered_at")
+        if span is None:
+            return
+        now, marks = instant(span[1]), read_ledger(spark, paths[0] if paths else self.first_ledger)
+        # The ledger is far larger than a batch, so only the marks of the batch's ids are shuffled.
+        batch_ids = prepared.select("event_id").distinct()
+        relevant = None if marks is None else marks.join(batch_ids, "event_id", "left_semi")
+        judged = route_outcomes(assign_event_id(dedup(prepared, now, relevant)))
         with cached(judged.withColumn("batch_id", F.lit(batch_id))) as outcomes:
-            live = carry_marks(marks, outcomes, now, self.ttl_seconds).hint("rebalance")
-            concurrently(
-                self.warehouse.spark,
-                partial(self.snapshots.write, live, batch_id),
-                *self.sinks.writes(outcomes, self.warehouse, known_new),
-            )
+            live = carry_marks(marks, outcomes, now, self.ttl_seconds)
+            snapshot = partial(self.snapshots.write, live, batch_id)
+            concurrently(spark, snapshot, *self.sinks.writes(outcomes, self.warehouse, known_new))
         self.snapshots.retire()

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from scanlane.operators.skew import HOT_KEY_SETTING
 from scanlane.session import build_session
 from scanlane.sources.tables import Table
 from tests import awkward_data
@@ -34,8 +35,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
-def data_dir(request) -> str:
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, setting) -> str:
+    """The sample tables as they are, and the awkward ones with their frequent keys split."""
+    if request.param == "awkward":
+        setting(HOT_KEY_SETTING, 15)
     return request.getfixturevalue(f"{request.param}_dir")
 
 

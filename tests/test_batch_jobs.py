@@ -135,7 +135,7 @@ def test_increments_equal_one_run_even_if_interrupted_or_repeated(spark, tmp_pat
     warehouse = run(36)
     outcomes = rows_of(warehouse.outcomes.read(), "message_id", "attempt", "outcome")
     assert outcomes == brute_force.outcomes(rows, 86_400, marks)
-    assert rows_of(warehouse.store.read(), "message_id") == [("M30",), ("M6",), ("M96",)]
+    assert rows_of(warehouse.store.read(), "message_id") == [("M30",), ("M54",), ("M6",), ("M96",)]
     assert rows_of(warehouse.versioned("increment_ledger").read()) == [("E", at(hours=96), at(hours=120))]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scanlane.operators.components import linked_groups
 from scanlane.operators.membership import IDS_PER_BLOCK, build_filter, probe_filter
 from scanlane.operators.percentiles import exact_percentiles
-from scanlane.operators.skew import join_groups, running
+from scanlane.operators.skew import HOT_KEY_SETTING, join_groups, running
 from tests import brute_force
 from tests.support import rows_of
 
@@ -19,6 +19,7 @@ from tests.support import rows_of
 @pytest.fixture
 def skewed(spark, setting):
     """Half of the rows have the key 0. Shuffles are left as wide as they are planned."""
+    setting(HOT_KEY_SETTING, 1_000)
     setting("spark.sql.adaptive.enabled", False)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     return spark.range(8_000).selectExpr(
@@ -32,10 +33,11 @@ def largest_task_share(df):
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_running_equals_a_plain_window(skewed, inclusive):
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_equals_a_plain_window(skewed, keys, inclusive):
     measures = {name: (getattr(F, name), F.col("value")) for name in ("sum", "min", "max")}
-    split = running(skewed, ["key"], F.floor(F.col("id") / 50), ["id"], inclusive=inclusive, **measures)
-    window = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, inclusive - 1)
+    split = running(skewed, keys, ["id"], inclusive=inclusive, **measures)
+    window = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, inclusive - 1)
     plain = skewed.withColumns({name: fn(value).over(window) for name, (fn, value) in measures.items()})
     assert rows_of(split) == rows_of(plain)
     assert largest_task_share(split) < 0.25 < largest_task_share(plain)
