@@ -79,7 +79,7 @@ def _updated_shares() -> dict[str, Column]:
 
 def _likeliest(weights: dict[str, Column]) -> Column:
     """The name with the greatest weight, ties alphabetically."""
-    ranked = (F.struct((-weight).alias("rank"), F.lit(name).alias("name")) for name, weight in weights.items())
+    ranked = (F.struct((-weights[name]).alias("rank"), F.lit(name).alias("name")) for name in weights)
     return F.least(*ranked)["name"]
 
 

@@ -1,16 +1,16 @@
 """Groups of members that are connected by chains of shared links.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
+The graph is shrunk by randomised contraction (after Bögeholz, Brand and Todor, "In-database connected
 component analysis", ICDE 2020). Every pass removes a constant share of the nodes in expectation,
 so a chain of any length takes a logarithmic number of passes, each cheaper than the last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.operators.skew import HotKeys, join_groups, largest_groups, salted_join
+from scanlane.operators.skew import HotKeys, frequent_keys, join_groups, largest_groups, salted_join
 from scanlane.sources.scratch import stage
 
 
@@ -37,19 +37,18 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
 
 def _component_labels(edges: DataFrame) -> DataFrame:
     """Each `node` of the (node, other) edges with a `label` that is unique to its component."""
-    passes: list[tuple[DataFrame, HotKeys]] = []
+    passes: list[DataFrame] = []
     while not (edges := stage(_simplify(edges))).isEmpty():
-        leaders = stage(_leaders(edges, len(passes)))
-        hubs = largest_groups(leaders, ["node"], F.col("degree"))
-        passes.append((leaders.drop("degree"), hubs))
+        merges, hubs = _merges(edges, seed=len(passes))
+        passes.append(merges)
         for _end in range(2):
-            moved = salted_join(edges, leaders, ["node"], hubs)
+            moved = salted_join(edges, merges, ["node"], hubs)
             edges = moved.selectExpr("other as node", "label as other")
 
-    labels = passes.pop()[0] if passes else edges.withColumnRenamed("other", "label")
-    for leaders, hubs in reversed(passes):
+    labels = passes.pop() if passes else edges.withColumnRenamed("other", "label")
+    for merges in reversed(passes):
         later = labels.selectExpr("node as label", "label as final")
-        followed = salted_join(leaders, later, ["label"], hubs, "left")
+        followed = salted_join(merges, later, ["label"], frequent_keys(merges, ["label"]), "left")
         labels = followed.selectExpr("node", "coalesce(final, label) as label")
     return stage(labels)
 
@@ -59,17 +58,22 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return proper.selectExpr("least(node, other) as node", "greatest(node, other) as other").distinct()
 
 
-def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
-    """Label each node with the first of itself and its neighbours, in this pass's order.
+def _merges(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
+    """The node (`label`) into which each `node` merges in one pass, and the graph's hubs.
 
-    The first order is the natural one, which collapses the star around an anchor at once. Each
-    order serves two passes, which is enough to collapse any other star.
+    Every node points at its first neighbour in a random order, and merges into that neighbour or
+    the one it points at in turn, whichever comes first. A star thus collapses in a single pass.
     """
-    ends = F.array("node", "other")
-    candidates = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).select(
-        "node", F.explode("ends").alias("label")
-    )
-    rank = F.xxhash64(F.lit(pass_no // 2), "label") if pass_no > 1 else F.lit(0)
-    return candidates.groupBy("node").agg(
-        F.min(F.struct(rank, "label"))["label"].alias("label"), F.count("*").alias("degree")
+
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("node"))
+
+    pointers = stage(
+        edges.selectExpr("stack(2, node, other, other, node) as (node, other)")
+        .groupBy("node")
+        .agg(F.min(ranked("other"))["node"].alias("near"), F.count("*").alias("degree"))
     )
+    hubs = largest_groups(pointers, ["node"], F.col("degree"))
+    onwards = salted_join(pointers, pointers.selectExpr("node as near", "near as far"), ["near"], hubs)
+    label = F.least(ranked("near"), ranked("far"))["node"]
+    return stage(onwards.select("node", label.alias("label"))), hubs

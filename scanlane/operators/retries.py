@@ -43,14 +43,9 @@ def unacknowledged(outcomes: DataFrame) -> DataFrame:
 
 
 def pending_retries(failing: DataFrame, as_of: Column) -> DataFrame:
-    """The next delivery of each `unacknowledged` message, with its `last_outcome`."""
-    return failing.select(
-        "message_id",
-        (F.col("last_attempt") + 1).alias("attempt"),
-        as_of.alias("delivered_at"),
-        "data",
-        F.col("reason").alias("last_outcome"),
-    )
+    """The next delivery of each `unacknowledged` message."""
+    next_attempt = (F.col("last_attempt") + 1).alias("attempt")
+    return failing.select("message_id", next_attempt, as_of.alias("delivered_at"), "data")
 
 
 def judge_possible_attempts(

@@ -114,6 +114,7 @@ def _running_by_range(
     )
     seeds = _accumulate(totals, Window.partitionBy(*keys).orderBy("_range"), -1, measures)
     seeded = ranges.withColumn("_own", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    seeded = seeded.repartition(fan_out(rows), *keys, "_range")
     in_range = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_first("_own"), *order)
     return _accumulate(seeded, in_range, last_row, measures).where("_own").drop("_own", "_range")
 

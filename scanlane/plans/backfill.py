@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from scanlane.operators.log_entries import parse_entries
 from scanlane.operators.receipts import publish_receipts
 from scanlane.operators.validation import split_valid, validate_requests
 from scanlane.schemas import LOG_LINES, MESSAGES, REQUESTS
-from scanlane.session import cached, concurrently
+from scanlane.session import write_each
 from scanlane.sources.tables import read_table
 from scanlane.sources.warehouse import Warehouse
 
@@ -28,7 +26,7 @@ def backfill_intake(spark: SparkSession, requests: str, topic: str, output: str)
     warehouse = Warehouse(spark, output)
     accepted, _ = split_valid(validate_requests(read_table(spark, requests, REQUESTS)))
     receipts = publish_receipts(accepted, read_table(spark, topic, MESSAGES))
-    warehouse.audit.append(audit_intake(receipts))
+    warehouse.audit.written_by("intake").append(audit_intake(receipts))
     return warehouse
 
 
@@ -41,10 +39,9 @@ def backfill_logs(spark: SparkSession, log_lines: str, output: str) -> Warehouse
     """
     warehouse = Warehouse(spark, output)
     parsed = parse_entries(read_table(spark, log_lines, LOG_LINES).distinct())
-    with cached(parsed.withColumn("line", F.when(~F.col("is_entry"), F.col("line")))) as lines:
-        concurrently(
-            spark,
-            partial(warehouse.audit.append, lines.where("is_entry")),
-            partial(warehouse.unparsed_lines.append, lines.where("not is_entry")),
-        )
+    write_each(
+        parsed.withColumn("line", F.when(~F.col("is_entry"), F.col("line"))),
+        lambda lines: warehouse.audit.written_by("logs").append(lines.where("is_entry")),
+        lambda lines: warehouse.unparsed_lines.append(lines.where("not is_entry")),
+    )
     return warehouse

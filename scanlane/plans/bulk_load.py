@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlane.functions.json_fields import utf8_text
 from scanlane.operators.validation import validate_requests
 from scanlane.schemas import ERRORS, RECORD, Layout
-from scanlane.session import cached, concurrently
+from scanlane.session import write_each
 from scanlane.sources.folders import Folder
 from scanlane.sources.json_lines import read_json_lines
 from scanlane.sources.tables import Table, conform
@@ -36,12 +34,11 @@ def load_json_lines(spark: SparkSession, folder: str, output: str) -> Warehouse:
     kept_text = F.when(~F.col("valid"), F.make_valid_utf8("line"))
     checked = validate_requests(lines).withColumn("line", kept_text).drop("body", "caller_id")
     loaded, rejected = _tables(warehouse)
-    with cached(checked):
-        concurrently(
-            spark,
-            partial(_add_new_files, loaded, checked.where("valid")),
-            partial(_add_new_files, rejected, checked.where("not valid")),
-        )
+    write_each(
+        checked,
+        lambda rows: _add_new_files(loaded, rows.where("valid")),
+        lambda rows: _add_new_files(rejected, rows.where("not valid")),
+    )
     return warehouse
 
 

@@ -37,5 +37,6 @@ def run_flow(
         spark, requests, output, strict_dates=strict_dates, keep_event_id=keep_event_id, audit=audit
     )
     sinks = Sinks(outcomes=outcomes, store=True, audit=audit)
-    consume(first_deliveries(warehouse.topic.read()), warehouse, sinks, ttl_seconds)
+    deliveries = first_deliveries(warehouse.topic.read())
+    consume(deliveries, warehouse, sinks, ttl_seconds, save_marks=keep_event_id)
     return warehouse

@@ -72,7 +72,7 @@ def admit(
         receipts = _receipts_of_published(accepted, source)
         writes = [(warehouse.quarantine, rejected), (warehouse.receipts, receipts)]
         if audit:
-            writes.append((warehouse.audit, audit_intake(receipts)))
+            writes.append((warehouse.audit.written_by("intake"), audit_intake(receipts)))
         concurrently(
             warehouse.spark, *(partial(table.append, df, known_new=known_new) for table, df in writes)
         )
@@ -162,14 +162,12 @@ def preview_date_rule(spark: SparkSession, requests: str, output: str) -> Wareho
     """
     warehouse = Warehouse(spark, output)
     checked = validate_requests(read_table(spark, requests, REQUESTS), strict_dates=True)
-    with cached(_without_valid_bodies(checked).select(*QUARANTINE.columns, "study_date", "study_day")) as rows:
-        codes = F.col("errors.code")
-        dates = rows.where(F.size(F.array_remove(codes, "bad_date")) == 0).select(
-            "request_id", "study_date", "study_day", F.get(codes, 0).alias("code")
-        )
-        concurrently(
-            spark,
-            partial(warehouse.quarantine.append, rows.where(F.size(codes) > 0)),
-            partial(warehouse.save, "study_dates", dates),
-        )
+    codes = F.col("errors.code")
+    dates = ["request_id", "study_date", "study_day", F.get(codes, 0).alias("code")]
+    otherwise_valid = F.size(F.array_remove(codes, "bad_date")) == 0
+    write_each(
+        _without_valid_bodies(checked).select(*QUARANTINE.columns, "study_date", "study_day"),
+        lambda rows: warehouse.quarantine.append(rows.where(F.size(codes) > 0)),
+        lambda rows: warehouse.save("study_dates", rows.where(otherwise_valid).select(*dates)),
+    )
     return warehouse

@@ -49,7 +49,7 @@ def merge_deliveries(
 
     Args:
         deliveries: Parquet table of deliveries.
-        records: Parquet store that the first merge starts from.
+        records: Parquet store. The first merge copies it as the table's first snapshot.
         output: Root folder of the tables to write.
         ttl_seconds: How long a processed id blocks further deliveries.
     """
@@ -57,7 +57,7 @@ def merge_deliveries(
     table = warehouse.versioned("merged_store")
     stored = table.read()
     if stored is None:
-        stored = read_table(spark, records, MERGED_STORE)
+        stored = warehouse.save("merged_store", read_table(spark, records, MERGED_STORE))
     rows = read_table(spark, deliveries, DELIVERIES)
     incoming = processed_records(judge_deliveries(rows, ttl_seconds, keep=RECORD_FIELDS))
     table.write(conform(merge_latest(stored, conform(incoming, MERGED_STORE)), MERGED_STORE))

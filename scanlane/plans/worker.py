@@ -18,9 +18,9 @@ from scanlane.operators.ledger import carry_marks, update_ledger
 from scanlane.operators.outcomes import judge_deliveries
 from scanlane.operators.records import processed_records
 from scanlane.schemas import DELIVERIES, LEDGER, MESSAGES, RECORD_FIELDS, TTL_SECONDS
-from scanlane.session import cached, concurrently
+from scanlane.session import cached, write_each
 from scanlane.sources.scratch import staging_scope
-from scanlane.sources.tables import read_table
+from scanlane.sources.tables import Table, read_table
 from scanlane.sources.warehouse import Warehouse
 
 
@@ -39,20 +39,18 @@ class Sinks:
         payload = ["data"] if self.outcomes or self.store else []
         return [*origin, *fields, *payload]
 
-    def writes(
-        self, outcomes: DataFrame, warehouse: Warehouse, known_new: bool = False
-    ) -> list[Callable[[], None]]:
-        """The appends, ready to be run in any order."""
-        wanted = (
-            (self.outcomes, warehouse.outcomes, lambda rows: rows),
+    def writers(self, warehouse: Warehouse, known_new: bool = False) -> list[Callable[[DataFrame], None]]:
+        """For each of those tables, a function that appends to it from the outcomes."""
+
+        def append(table: Table, derive: Callable[[DataFrame], DataFrame], outcomes: DataFrame) -> None:
+            table.append(derive(outcomes), known_new=known_new)
+
+        tables = (
+            (self.outcomes, warehouse.outcomes, lambda outcomes: outcomes),
             (self.store, warehouse.store, processed_records),
-            (self.audit, warehouse.audit, audit_worker),
+            (self.audit, warehouse.audit.written_by("worker"), audit_worker),
         )
-        return [
-            partial(table.append, derive(outcomes), known_new=known_new)
-            for enabled, table, derive in wanted
-            if enabled
-        ]
+        return [partial(append, table, derive) for wanted, table, derive in tables if wanted]
 
 
 def read_ledger(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -66,24 +64,27 @@ def run_worker(
     *,
     ledger: str | None = None,
     ttl_seconds: int = TTL_SECONDS,
+    save_marks: bool = True,
     outcomes: bool = True,
     store: bool = False,
     audit: bool = False,
 ) -> Warehouse:
-    """Judge a table of deliveries and leave the marks that are live at its end in `ledger`.
+    """Judge a table of deliveries, and write their `outcomes` and the `ledger` of live marks.
 
     Args:
         deliveries: Parquet table of deliveries.
         output: Root folder of the tables to write.
         ledger: Parquet table of marks to start from. It is only read.
         ttl_seconds: How long a processed id blocks further deliveries.
+        save_marks: Write the marks that are live at the last delivery as a snapshot of `ledger`.
         outcomes: Write every delivery with its payload and outcome to `outcomes`.
         store: Write the processed records to `store`.
         audit: Write the steps to `audit`.
     """
     warehouse = Warehouse(spark, output)
     rows = read_table(spark, deliveries, DELIVERIES)
-    consume(rows, warehouse, Sinks(outcomes, store, audit), ttl_seconds, read_ledger(spark, ledger))
+    sinks, marks = Sinks(outcomes, store, audit), read_ledger(spark, ledger)
+    consume(rows, warehouse, sinks, ttl_seconds, marks, save_marks)
     return warehouse
 
 
@@ -94,13 +95,16 @@ def consume(
     sinks: Sinks,
     ttl_seconds: int,
     marks: DataFrame | None = None,
+    save_marks: bool = True,
 ) -> None:
     """Judge deliveries, append to the chosen tables and add a snapshot to `ledger`."""
-    keep = sinks.columns(deliveries)
-    with cached(judge_deliveries(deliveries, ttl_seconds, marks, keep)) as judged:
-        live = update_ledger(marks, judged, latest(deliveries, "delivered_at"), ttl_seconds)
-        snapshot = partial(warehouse.versioned("ledger").write, live)
-        concurrently(warehouse.spark, snapshot, *sinks.writes(judged, warehouse))
+
+    def write_ledger(outcomes: DataFrame) -> None:
+        as_of = latest(deliveries, "delivered_at")
+        warehouse.save("ledger", update_ledger(marks, outcomes, as_of, ttl_seconds))
+
+    judged = judge_deliveries(deliveries, ttl_seconds, marks, sinks.columns(deliveries))
+    write_each(judged, *sinks.writers(warehouse), *([write_ledger] if save_marks else []))
 
 
 @staging_scope()
@@ -139,7 +143,8 @@ def run_increment(
     else:
         marks = read_ledger(spark, ledger)
     with cached(judge_deliveries(rows, ttl_seconds, marks, sinks.columns(rows))) as judged:
-        concurrently(spark, *sinks.writes(judged, warehouse))
+        for write in sinks.writers(warehouse):
+            write(judged)
         snapshots.write(carry_marks(marks, judged, instant(end), ttl_seconds).distinct(), end)
     return warehouse
 
@@ -173,9 +178,8 @@ def drain_topic(
         messages, max_attempts, delay_seconds, ttl_seconds, sinks.columns(messages)
     )
     with cached(possible):
-        hopeless = retries.unacknowledged(possible.where("may_fail"))
-        writes = sinks.writes(retries.until_acknowledged(possible), warehouse)
-        concurrently(spark, partial(warehouse.dead_letters.append, hopeless), *writes)
+        write_each(retries.until_acknowledged(possible), *sinks.writers(warehouse))
+        warehouse.dead_letters.append(retries.unacknowledged(possible.where("may_fail")))
     return warehouse
 
 
@@ -190,6 +194,8 @@ def triage_rejections(
 ) -> Warehouse:
     """Queue the next delivery of each unacknowledged message in `retries`, or give up on it.
 
+    A new snapshot of `failing_messages` says how often and why each of them has failed so far.
+
     Args:
         deliveries: Parquet table of all deliveries so far. Retries are timed at its latest.
         output: Root folder of the tables to write.
@@ -199,9 +205,12 @@ def triage_rejections(
     warehouse = Warehouse(spark, output)
     rows = read_table(spark, deliveries, DELIVERIES)
     judged = judge_deliveries(rows, ttl_seconds, keep=["unfit_data"])
-    with cached(retries.unacknowledged(judged.withColumnRenamed("unfit_data", "data"))) as failing:
-        if max_attempts is not None:
-            warehouse.dead_letters.append(failing.where(F.col("last_attempt") >= max_attempts))
-            failing = failing.where(F.col("last_attempt") < max_attempts)
-        warehouse.retries.append(retries.pending_retries(failing, latest(rows, "delivered_at")))
+    as_of = latest(rows, "delivered_at")
+    exhausted = F.lit(False) if max_attempts is None else F.col("last_attempt") >= max_attempts
+    write_each(
+        retries.unacknowledged(judged.withColumnRenamed("unfit_data", "data")),
+        lambda failing: warehouse.retries.append(retries.pending_retries(failing.where(~exhausted), as_of)),
+        lambda failing: warehouse.dead_letters.append(failing.where(exhausted)),
+        lambda failing: warehouse.save("failing_messages", failing.drop("data")),
+    )
     return warehouse

@@ -47,9 +47,8 @@ def consume_topic_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what the worker processes into the day-partitioned store, and return that store."""
-    warehouse = run_worker(
-        spark, locate(data_dir, "deliveries"), trial_output(spark), outcomes=False, store=True
-    )
+    deliveries, output = locate(data_dir, "deliveries"), trial_output(spark)
+    warehouse = run_worker(spark, deliveries, output, save_marks=False, outcomes=False, store=True)
     return warehouse.store.read().select(
         "message_id", "attempt", sender_event_id(), "processed_at", "processed_day", *RECORD_FIELDS
     )
@@ -57,9 +56,8 @@ def store_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_worker_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worker's step for each delivery, as written to the audit table."""
-    warehouse = run_worker(
-        spark, locate(data_dir, "deliveries"), trial_output(spark), outcomes=False, audit=True
-    )
+    deliveries, output = locate(data_dir, "deliveries"), trial_output(spark)
+    warehouse = run_worker(spark, deliveries, output, save_marks=False, outcomes=False, audit=True)
     step = ["action", "level", "ts", sender_event_id(), "patient_id", "modality", "error"]
     return warehouse.audit.read().select("message_id", "attempt", *step)
 
@@ -81,8 +79,14 @@ def flag_seen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next delivery of every message that was never acknowledged, as queued for the worker."""
     warehouse = triage_rejections(spark, locate(data_dir, "deliveries"), trial_output(spark))
-    size = F.octet_length("data").cast("bigint")
-    return warehouse.retries.read().withColumn("data_bytes", size).drop("data")
+    reasons = warehouse.versioned("failing_messages").read()
+    return warehouse.retries.read().join(reasons, "message_id").selectExpr(
+        "message_id",
+        "attempt",
+        "delivered_at",
+        "reason as last_outcome",
+        "bigint(octet_length(data)) as data_bytes",
+    )
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +120,14 @@ def ttl_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_marks_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many marks an id store must hold at each hour, for senders' and for generated ids."""
     return reports.hourly_live_marks(load(spark, data_dir, "deliveries"))
+
+
+def overlapping_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marks set while their id was still marked: the trace of two workers racing for one event."""
+    return reports.mark_overlaps(load(spark, data_dir, "ledger"))
+
+
+def audit_actions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps of intake and worker in one trail, counted per day, to see where records drop out."""
+    tables = ("request_history", "messages", "deliveries")
+    return reports.daily_steps(*(load(spark, data_dir, table) for table in tables))

@@ -13,9 +13,12 @@ from scanlane.functions.times import (
     next_period_no,
     period_start,
     plus_seconds,
+    utc_day,
     utc_hour,
     whole_hours,
 )
+from scanlane.operators.audit import audit_events
+from scanlane.operators.codec import WORKER_FIELDS
 from scanlane.operators.dedup import dedup_ttl
 from scanlane.operators.outcomes import (
     ACKNOWLEDGED,
@@ -24,6 +27,9 @@ from scanlane.operators.outcomes import (
     prepare_deliveries,
     route_outcomes,
 )
+from scanlane.operators.receipts import publish_receipts
+from scanlane.operators.skew import frequent_keys, running
+from scanlane.operators.validation import split_valid, validate_requests
 from scanlane.schemas import RECORD_FIELDS, TTL_SECONDS
 from scanlane.sources.scratch import stage
 
@@ -151,3 +157,30 @@ def batch_summary(outcomes: DataFrame, ledger_history: DataFrame | None) -> Data
         .withColumns({"marks_released": released, "elapsed_hours": elapsed})
         .drop("at")
     )
+
+
+def mark_overlaps(ledger: DataFrame) -> DataFrame:
+    """The marks that were set before an earlier mark of their id had expired (`held_until`)."""
+    history = running(
+        ledger.distinct(),
+        ["event_id"],
+        ["processed_at"],
+        inclusive=False,
+        hot=frequent_keys(ledger, ["event_id"]),
+        previous_at=(F.max, F.col("processed_at")),
+        held_until=(F.max, F.col("expires_at")),
+    )
+    return history.where("processed_at < held_until").select(
+        "event_id",
+        "processed_at",
+        "held_until",
+        micros_between("previous_at", "processed_at").alias("since_previous_us"),
+    )
+
+
+def daily_steps(requests: DataFrame, messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per UTC day: how often intake and worker took each step of the audit trail."""
+    accepted, _ = split_valid(validate_requests(requests))
+    outcomes = judge_deliveries(deliveries, keep=WORKER_FIELDS)
+    trail = audit_events(publish_receipts(accepted, messages), outcomes)
+    return trail.groupBy(utc_day("ts").alias("audit_day"), "action", "level").agg(F.count("*").alias("steps"))

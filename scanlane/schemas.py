@@ -74,8 +74,6 @@ DELIVERIES = Layout(
     key=("message_id", "attempt"),
 )
 
-RETRIES = Layout({**DELIVERIES.columns, "last_outcome": "string"}, key=DELIVERIES.key)
-
 # `position` tells apart repeated rows of a live topic; `batch_id` is the micro-batch that
 # wrote the row. Both are null where they do not apply.
 OUTCOMES = Layout(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-_SMALL_BYTES = 12 * 2**20
+# The least that Spark gives a scan task by default, and the least that is worth a task of parsing.
+_SCAN_TASK_BYTES = 4 * 2**20
+_WORTHWHILE_TASK_BYTES = 256 * 2**10
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +25,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # These rows compress so well that a megabyte of shuffle is already a long task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every micro-batch runs the same plans again; these two let them reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression slows down each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,12 +46,15 @@ def build_session(
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows of a small input out to all cores, ahead of costly per-row work.
 
-    Spark gives a few megabytes of Parquet to a single task, however long they take to parse. A
-    larger input has enough tasks of its own and is returned as it is, without a shuffle.
+    Spark gives megabytes of Parquet to a single task, however long they take to parse. An input
+    that keeps over half of the cores busy anyway is returned as it is, without a shuffle.
     """
-    if df.isStreaming or df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _SMALL_BYTES:
+    if df.isStreaming:
         return df
-    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, 16))
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    wanted = min(df.sparkSession.sparkContext.defaultParallelism, size // _WORTHWHILE_TASK_BYTES)
+    scan_tasks = size // _SCAN_TASK_BYTES + 1
+    return df.repartition(wanted) if wanted >= 2 * scan_tasks else df
 
 
 @contextmanager
@@ -67,3 +78,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def write_each(df: DataFrame, *writers: Callable[[DataFrame], object]) -> None:
+    """Pass the rows to independent writers, computing them only once."""
+    with cached(df) if len(writers) > 1 else nullcontext():
+        concurrently(df.sparkSession, *(partial(write, df) for write in writers))

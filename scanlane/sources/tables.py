@@ -23,7 +23,8 @@ def stream_table(
 ) -> DataFrame:
     """Follow the Parquet files that appear under a folder, at most `max_files` per micro-batch."""
     Folder(spark, path).create()
-    reader = spark.readStream.schema(layout.ddl).option("recursiveFileLookup", "true")
+    # By default Spark would skip a file whose time stamp is a week older than the newest one's.
+    reader = spark.readStream.schema(layout.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -58,6 +59,10 @@ class Table:
         self.path = path
         self.layout = layout
 
+    def written_by(self, origin: str) -> Table:
+        """One writer's own partition of a table that several jobs fill at the same time."""
+        return Table(self.spark, f"{self.path}/origin={origin}", self.layout)
+
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
 

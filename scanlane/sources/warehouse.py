@@ -20,7 +20,7 @@ class Warehouse:
         self.quarantine = self.table("quarantine", schemas.QUARANTINE)
         self.receipts = self.table("receipts", schemas.RECEIPTS)
         self.outcomes = self.table("outcomes", schemas.OUTCOMES)
-        self.retries = self.table("retries", schemas.RETRIES)
+        self.retries = self.table("retries", schemas.DELIVERIES)
         self.dead_letters = self.table("dead_letters", schemas.DEAD_LETTERS)
         self.store = self.table("store", schemas.STORE)
         self.store_quarantine = self.table("store_quarantine", schemas.STORE_QUARANTINE)

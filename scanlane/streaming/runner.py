@@ -20,6 +20,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How long a continuous job waits between two micro-batches, such as "1 minute".
+INTERVAL_SETTING = "spark.scanlane.triggerInterval"
+
 # Takes a micro-batch, its number, and whether nothing of it can have been written before.
 BatchHandler = Callable[[DataFrame, int, bool], None]
 
@@ -27,8 +30,10 @@ BatchHandler = Callable[[DataFrame, int, bool], None]
 def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, drain: bool) -> StreamingQuery:
     """Start a query under the job's checkpoint. With `drain`, it ends once it has caught up."""
     writer = writer.option("checkpointLocation", warehouse.checkpoint(job))
+    interval = warehouse.spark.conf.get(INTERVAL_SETTING, "0 seconds")
+    writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=interval)
     with _defaults(warehouse.spark):
-        return (writer.trigger(availableNow=True) if drain else writer).start()
+        return writer.start()
 
 
 def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
@@ -63,9 +68,10 @@ def each_version(stream: DataFrame, table: VersionedTable) -> DataStreamWriter:
 @contextmanager
 def _defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults while a query takes its copy of the session's settings."""
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    local = spark.sparkContext.master.startswith("local")
-    defaults = {**STATE_DEFAULTS, **(cores if local else {})}
+    defaults = dict(STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine has no use for 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

@@ -6,6 +6,7 @@ The broken bodies and the secrets are made up for the test.
 import hashlib
 import hmac
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def test_a_rerun_completes_an_interrupted_flow(spark, requests, tmp_path, fail_o
         (intake.republish_missing, ["request_history"]),
         (worker.run_worker, ["deliveries"]),
         (worker.drain_topic, ["messages"]),
-        (worker.triage_rejections, ["deliveries"]),
+        (partial(worker.triage_rejections, max_attempts=5), ["deliveries"]),
         (store.publish_store, ["imaging_records"]),
         (store.quarantine_records, ["imaging_records"]),
         (backfill.backfill_intake, ["request_history", "messages"]),
@@ -207,8 +208,9 @@ def test_the_worker_starts_from_a_restored_ledger(spark, tmp_path, output):
     deliveries = write_table(tmp_path / "deliveries.parquet", DELIVERIES, rows)
     [ledger] = store.restore_ledger(spark, records, output).versioned("ledger").paths()
     warehouse = worker.run_worker(spark, deliveries, output, ledger=ledger)
-    assert rows_of(warehouse.outcomes.read(), "event_id", "outcome") == [("a", "processed"), ("b", "duplicate")]
-    assert rows_of(warehouse.versioned("ledger").history(), "version", "event_id") == [(0, "b"), (1, "a"), (1, "b")]
+    outcomes, marks = warehouse.outcomes.read(), warehouse.versioned("ledger").history()
+    assert rows_of(outcomes, "event_id", "outcome") == [("a", "processed"), ("b", "duplicate")]
+    assert rows_of(marks, "version", "event_id") == [(0, "b"), (1, "a"), (1, "b")]
 
 
 @pytest.mark.parametrize("secret", [b"made-up secret", b"long" * 40])

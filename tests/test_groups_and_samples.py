@@ -47,7 +47,7 @@ def test_the_sample_has_five_unchanged_records_of_every_group(spark, data_dir):
 
 
 def test_the_draw_is_even_and_follows_only_from_the_seed(spark):
-    rows = [(f"{device}-{n}", at(hours=n), "P", "CT", "", n, str(device)) for device in range(400) for n in range(10)]
+    rows = [(f"E{n}", at(hours=n % 10), "P", "CT", "", n % 10, f"D{n // 10}") for n in range(4_000)]
     records = frame(spark, RECORDS, rows + rows[::10] * 5)
     sample = rows_of(stratified_sample(records, seed=1))
     assert all(160 < drawn < 240 for drawn in Counter(row[5] for row in sample).values())

@@ -104,7 +104,8 @@ def test_two_linked_streams_store_each_valid_request_once(spark, awkward_dir):
     stored, columns = ingest_to_store_stream(spark, awkward_dir), ["request_id", *RECORD_FIELDS]
     valid = duckdb_over(awkward_dir).sql(sql.statement("ingest_to_store")).to_arrow_table()
     assert_same_rows(stored.select(*columns), valid.select(columns))
-    assert stored.dropna(subset=["event_id", "processed_at"]).select("event_id").distinct().count() == valid.num_rows
+    identified = stored.dropna(subset=["event_id", "processed_at"])
+    assert identified.select("event_id").distinct().count() == valid.num_rows
 
 
 def test_a_late_record_joins_two_sessions_and_nothing_counts_twice(feed, warehouse):
