@@ -16,7 +16,7 @@ from scanlane.operators.validation import (
     validate_with_repaired_modality,
 )
 from scanlane.schemas import QUARANTINE, REQUESTS, Layout
-from scanlane.session import cached, concurrently
+from scanlane.session import cached, concurrently, write_each
 from scanlane.sources.tables import conform, read_table
 from scanlane.sources.warehouse import Warehouse
 

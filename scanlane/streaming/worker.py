@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from scanlane.operators.ledger import carry_marks
 from scanlane.operators.outcomes import assign_event_id, prepare_deliveries, route_outcomes
 from scanlane.plans.worker import Sinks, read_ledger
 from scanlane.schemas import DELIVERIES, MESSAGES, TTL_SECONDS
-from scanlane.session import cached, concurrently
+from scanlane.session import write_each
 from scanlane.sources.scratch import stage
 from scanlane.sources.tables import stream_table
 from scanlane.sources.warehouse import Warehouse
@@ -142,8 +141,10 @@ class _Worker:
         batch_ids = prepared.select("event_id").distinct()
         relevant = None if marks is None else marks.join(batch_ids, "event_id", "left_semi")
         judged = route_outcomes(assign_event_id(dedup(prepared, now, relevant)))
-        with cached(judged.withColumn("batch_id", F.lit(batch_id))) as outcomes:
-            live = carry_marks(marks, outcomes, now, self.ttl_seconds)
-            snapshot = partial(self.snapshots.write, live, batch_id)
-            concurrently(spark, snapshot, *self.sinks.writes(outcomes, self.warehouse, known_new))
+
+        def write_ledger(outcomes: DataFrame) -> None:
+            self.snapshots.write(carry_marks(marks, outcomes, now, self.ttl_seconds), batch_id)
+
+        writers = self.sinks.writers(self.warehouse, known_new)
+        write_each(judged.withColumn("batch_id", F.lit(batch_id)), write_ledger, *writers)
         self.snapshots.retire()

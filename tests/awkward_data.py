@@ -13,6 +13,9 @@ from pathlib import Path
 from scanlane.queries.dataset import INPUT_TABLES
 from tests.support import START, write_table
 
+# With this threshold, the frequent keys of these tables count as hot and the others do not.
+HOT_KEY_ROWS = 15
+
 PATIENTS = ["P1", "P2", "p1", "P1 ", "", "É1", "E\u03011", "𠀋", "\uffee", 'a"b\\', "x modality=y"]
 DEVICES = ["D1", "D1", "D1", "D2", "d1", ""]
 DATES = [

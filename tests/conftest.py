@@ -39,7 +39,7 @@ def awkward_dir(tmp_path_factory) -> str:
 def data_dir(request, setting) -> str:
     """The sample tables as they are, and the awkward ones with their frequent keys split."""
     if request.param == "awkward":
-        setting(HOT_KEY_SETTING, 15)
+        setting(HOT_KEY_SETTING, awkward_data.HOT_KEY_ROWS)
     return request.getfixturevalue(f"{request.param}_dir")
 
 

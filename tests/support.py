@@ -97,9 +97,10 @@ def _comparable(value: object) -> object:
     return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns and rows. Doubles may differ in their last digits, as sums depend on order."""
-    assert actual.columns == expected.column_names
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert actual.column_names == expected.column_names
     ours, theirs = Counter(rows_of(actual)), Counter(rows_of(expected))
     extra, missing = list((ours - theirs).elements()), list((theirs - ours).elements())
     assert len(extra) == len(missing), f"extra: {extra[:3]}, missing: {missing[:3]}"

@@ -169,7 +169,9 @@ def test_triage_queues_or_gives_up_on_messages_that_were_never_acknowledged(spar
     ]
     deliveries = write_table(tmp_path / "deliveries.parquet", DELIVERIES, rows)
     warehouse = worker.triage_rejections(spark, deliveries, output, max_attempts=3)
-    assert rows_of(warehouse.retries.read()) == [("young", 3, at(hours=4), b"[", "undecodable")]
+    assert rows_of(warehouse.retries.read()) == [("young", 3, at(hours=4), b"[")]
+    failing = rows_of(warehouse.versioned("failing_messages").read(), "message_id", "reason")
+    assert failing == [("old", "undecodable"), ("young", "undecodable")]
     assert rows_of(warehouse.dead_letters.read(), "message_id", "data") == [("old", b"]")]
 
 

@@ -1,14 +1,40 @@
 """Every query that has SQL gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from scanlane.operators.skew import HOT_KEY_SETTING
 from scanlane.queries import sql
 from scanlane.queries.catalog import all_queries
+from tests.awkward_data import HOT_KEY_ROWS
 from tests.support import assert_same_rows, duckdb_over
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def results(request, spark):
+    """A data folder and the future result of each selected query on it.
+
+    On small tables a query mostly waits for Spark's scheduling, so several run side by side.
+    """
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    if request.param == "awkward":
+        spark.conf.set(HOT_KEY_SETTING, HOT_KEY_ROWS)
+
+    def run(name):
+        return all_queries()[name](spark, folder).toArrow()
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        names = sorted({test.callspec.params["name"] for test in tests})
+        yield folder, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+    spark.conf.unset(HOT_KEY_SETTING)
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = duckdb_over(data_dir).sql(sql.statement(name)).to_arrow_table()
+def test_query_matches_its_sql(results, name):
+    folder, futures = results
+    expected = duckdb_over(folder).sql(sql.statement(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(all_queries()[name](spark, data_dir), expected)
+    assert_same_rows(futures[name].result(), expected)
