@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from scanlane.plans import analytics, backfill, bulk_load, flow, intake, store, worker
+from scanlane.plans import analytics, backfill, bulk_load, flow, increments, intake, store, worker
 from scanlane.queries.catalog import all_queries
 from scanlane.session import build_session
 from scanlane.streaming import deadlines, monitors, subscriptions
@@ -45,7 +45,7 @@ JOBS: dict[str, Callable] = {
     "repair-quarantine": intake.repair_quarantine,
     "load-json-lines": bulk_load.load_json_lines,
     "worker": worker.run_worker,
-    "increment": worker.run_increment,
+    "increment": increments.run_increment,
     "drain-topic": worker.drain_topic,
     "triage": worker.triage_rejections,
     "flow": flow.run_flow,

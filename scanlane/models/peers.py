@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scanlane.functions.rules import has_value, known_modality, usable_thickness
 from scanlane.operators.records import distinct_records
 from scanlane.schemas import MODALITIES
-from scanlane.session import cached, concurrently
+from scanlane.session import concurrently
 
 CLUSTERS = 4
 
@@ -40,11 +40,11 @@ def _point() -> Column:
 def fit_centres(features: DataFrame, clusters: int = CLUSTERS, starts: int = 3) -> DataFrame:
     """The centres of the best of several k-means runs, since one can end in a poor optimum."""
     spark = features.sparkSession
-    with cached(features.select(array_to_vector(_point()).alias("features"))) as points:
-        if points.isEmpty():
-            return spark.createDataFrame([], _CENTRES)
-        runs = (KMeans(k=clusters, seed=seed, initSteps=4, maxIter=200) for seed in range(starts))
-        models = concurrently(spark, *(partial(run.fit, points) for run in runs))
+    points = features.select(array_to_vector(_point()).alias("features"))
+    if points.isEmpty():
+        return spark.createDataFrame([], _CENTRES)
+    runs = (KMeans(k=clusters, seed=seed, initSteps=4, maxIter=200) for seed in range(starts))
+    models = concurrently(spark, *(partial(run.fit, points) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = sorted(centre.tolist() for centre in best.clusterCenters())
     return spark.createDataFrame(list(enumerate(centres)), _CENTRES)

@@ -49,22 +49,15 @@ def new_marks(outcomes: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     )
 
 
-def carry_marks(
+def update_ledger(
     ledger: DataFrame | None, outcomes: DataFrame, as_of: Column, ttl_seconds: int = TTL_SECONDS
 ) -> DataFrame:
-    """Every old or new mark that outlasts `as_of`: all that a later run needs to carry on."""
+    """One mark per id that outlasts `as_of`: the longest-lasting, then the most recent."""
     marks = new_marks(outcomes, ttl_seconds)
     if ledger is not None:
         marks = marks.unionByName(ledger)
-    return marks.where(as_of.isNull() | (F.col("expires_at") > as_of))
-
-
-def update_ledger(
-    ledger: DataFrame | None, outcomes: DataFrame, as_of: Column, ttl_seconds: int = TTL_SECONDS
-) -> DataFrame:
-    """One mark per id that outlasts `as_of`: the longest-lasting, then the most recent."""
     return (
-        carry_marks(ledger, outcomes, as_of, ttl_seconds)
+        marks.where(as_of.isNull() | (F.col("expires_at") > as_of))
         .groupBy("event_id")
         .agg(F.max(F.struct("expires_at", "processed_at")).alias("mark"))
         .select("event_id", "mark.processed_at", "mark.expires_at")

@@ -106,15 +106,16 @@ def _running_by_range(
     last_row: int,
     measures: Mapping[str, Measure],
 ) -> DataFrame:
+    parts = min(4 * rows.count() // _hot_key_rows(rows) + 1, fan_out(rows))
     # Spark draws range bounds anew for each job; staging makes both readers see the same ranges.
-    ranges = rows.repartitionByRange(fan_out(rows), *keys, *order)
+    ranges = rows.repartitionByRange(parts, *keys, *order)
     ranges = stage(ranges.withColumn("_range", F.spark_partition_id()))
     totals = ranges.groupBy(*keys, "_range").agg(
         *(aggregate(name).alias(name) for name, (aggregate, _) in measures.items())
     )
     seeds = _accumulate(totals, Window.partitionBy(*keys).orderBy("_range"), -1, measures)
     seeded = ranges.withColumn("_own", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
-    seeded = seeded.repartition(fan_out(rows), *keys, "_range")
+    seeded = seeded.repartition(parts, *keys, "_range")
     in_range = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_first("_own"), *order)
     return _accumulate(seeded, in_range, last_row, measures).where("_own").drop("_own", "_range")
 

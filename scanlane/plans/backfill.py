@@ -10,7 +10,7 @@ from scanlane.operators.log_entries import parse_entries
 from scanlane.operators.receipts import publish_receipts
 from scanlane.operators.validation import split_valid, validate_requests
 from scanlane.schemas import LOG_LINES, MESSAGES, REQUESTS
-from scanlane.session import write_each
+from scanlane.sources.scratch import write_each
 from scanlane.sources.tables import read_table
 from scanlane.sources.warehouse import Warehouse
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from scanlane.functions.json_fields import utf8_text
 from scanlane.operators.validation import validate_requests
 from scanlane.schemas import ERRORS, RECORD, Layout
-from scanlane.session import write_each
 from scanlane.sources.folders import Folder
 from scanlane.sources.json_lines import read_json_lines
+from scanlane.sources.scratch import write_each
 from scanlane.sources.tables import Table, conform
 from scanlane.sources.warehouse import Warehouse
 

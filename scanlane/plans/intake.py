@@ -16,7 +16,8 @@ from scanlane.operators.validation import (
     validate_with_repaired_modality,
 )
 from scanlane.schemas import QUARANTINE, REQUESTS, Layout
-from scanlane.session import cached, concurrently, write_each
+from scanlane.session import concurrently
+from scanlane.sources.scratch import stage, staging_scope, write_each
 from scanlane.sources.tables import conform, read_table
 from scanlane.sources.warehouse import Warehouse
 
@@ -53,6 +54,7 @@ def run_intake(
     return warehouse
 
 
+@staging_scope()
 def admit(
     checked: DataFrame,
     warehouse: Warehouse,
@@ -64,22 +66,22 @@ def admit(
 ) -> None:
     """Write a batch of validated requests, parsing each body once for all of the tables."""
     slim = _without_valid_bodies(checked)
-    with cached(slim if keep_event_id else slim.drop("caller_id")) as rows:
-        accepted, rejected = split_valid(rows)
-        messages = encode_messages(accepted, source, keep_event_id)
-        warehouse.topic.append(messages, known_new=known_new)
-        # Only now that the topic has committed may anything say that a record was published.
-        receipts = _receipts_of_published(accepted, source)
-        writes = [(warehouse.quarantine, rejected), (warehouse.receipts, receipts)]
-        if audit:
-            writes.append((warehouse.audit.written_by("intake"), audit_intake(receipts)))
-        concurrently(
-            warehouse.spark, *(partial(table.append, df, known_new=known_new) for table, df in writes)
-        )
+    rows = stage(slim if keep_event_id else slim.drop("caller_id"))
+    accepted, rejected = split_valid(rows)
+    messages = encode_messages(accepted, source, keep_event_id)
+    warehouse.topic.append(messages, known_new=known_new)
+    # Only now that the topic has committed may anything say that a record was published.
+    receipts = _receipts_of_published(accepted, source)
+    writes = [(warehouse.quarantine, rejected), (warehouse.receipts, receipts)]
+    if audit:
+        writes.append((warehouse.audit.written_by("intake"), audit_intake(receipts)))
+    concurrently(
+        warehouse.spark, *(partial(table.append, df, known_new=known_new) for table, df in writes)
+    )
 
 
 def _without_valid_bodies(checked: DataFrame) -> DataFrame:
-    """Only the quarantine needs bodies, so the others are kept out of the cache."""
+    """Only the quarantine needs bodies, so the others are not staged."""
     return checked.withColumn("body", F.when(~F.col("valid"), F.col("body")))
 
 
@@ -117,6 +119,7 @@ def republish_missing(
     return warehouse
 
 
+@staging_scope()
 def repair_quarantine(
     spark: SparkSession,
     output: str,
@@ -138,15 +141,15 @@ def repair_quarantine(
     """
     warehouse = Warehouse(spark, output)
     quarantined = warehouse.quarantine.read().drop("errors")
-    with cached(validate_with_repaired_modality(quarantined, strict_dates)) as checked:
-        accepted, rejected = split_valid(checked)
-        warehouse.topic.append(encode_messages(accepted, source, keep_event_id))
-        concurrently(
-            spark,
-            partial(warehouse.receipts.append, _receipts_of_published(accepted, source)),
-            partial(warehouse.table("repairs", REPAIRS).append, accepted),
-            partial(warehouse.versioned("open_quarantine").write, conform(rejected, QUARANTINE)),
-        )
+    checked = stage(validate_with_repaired_modality(quarantined, strict_dates))
+    accepted, rejected = split_valid(checked)
+    warehouse.topic.append(encode_messages(accepted, source, keep_event_id))
+    concurrently(
+        spark,
+        partial(warehouse.receipts.append, _receipts_of_published(accepted, source)),
+        partial(warehouse.table("repairs", REPAIRS).append, accepted),
+        partial(warehouse.versioned("open_quarantine").write, conform(rejected, QUARANTINE)),
+    )
     return warehouse
 
 

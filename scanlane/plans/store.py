@@ -15,8 +15,7 @@ from scanlane.operators.outcomes import judge_deliveries
 from scanlane.operators.records import drop_copies, merge_latest, processed_records
 from scanlane.operators.validation import validate_records
 from scanlane.schemas import DELIVERIES, MERGED_STORE, RECORD_FIELDS, RECORDS, TTL_SECONDS
-from scanlane.session import cached
-from scanlane.sources.scratch import staging_scope
+from scanlane.sources.scratch import stage, staging_scope
 from scanlane.sources.tables import by_day, conform, read_table
 from scanlane.sources.warehouse import Warehouse
 
@@ -31,8 +30,8 @@ def reload_day(spark: SparkSession, output: str, day: date) -> Warehouse:
     warehouse = Warehouse(spark, output)
     outcomes = warehouse.outcomes.read().where(F.col("delivered_day") == day)
     processed = processed_records(outcomes).withColumnRenamed("event_id", "assigned_id")
-    with cached(decode_messages(processed).withColumn("event_id", F.col("assigned_id"))) as records:
-        warehouse.store.append(records)
+    records = stage(decode_messages(processed).withColumn("event_id", F.col("assigned_id")))
+    warehouse.store.append(records)
     return warehouse
 
 

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import instant, latest, to_micros
+from scanlane.functions.times import latest
 from scanlane.operators import retries
 from scanlane.operators.audit import audit_worker
 from scanlane.operators.codec import WORKER_FIELDS
-from scanlane.operators.ledger import carry_marks, update_ledger
+from scanlane.operators.ledger import update_ledger
 from scanlane.operators.outcomes import judge_deliveries
 from scanlane.operators.records import processed_records
 from scanlane.schemas import DELIVERIES, LEDGER, MESSAGES, RECORD_FIELDS, TTL_SECONDS
-from scanlane.session import cached, write_each
-from scanlane.sources.scratch import staging_scope
+from scanlane.session import concurrently
+from scanlane.sources.scratch import stage, staging_scope, write_each
 from scanlane.sources.tables import Table, read_table
 from scanlane.sources.warehouse import Warehouse
 
@@ -54,6 +53,7 @@ class Sinks:
 
 
 def read_ledger(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The marks at `path`, or None if no ledger is given."""
     return read_table(spark, path, LEDGER) if path else None
 
 
@@ -107,48 +107,6 @@ def consume(
     write_each(judged, *sinks.writers(warehouse), *([write_ledger] if save_marks else []))
 
 
-@staging_scope()
-def run_increment(
-    spark: SparkSession,
-    deliveries: str,
-    output: str,
-    until: datetime,
-    *,
-    ledger: str | None = None,
-    ttl_seconds: int = TTL_SECONDS,
-    store: bool = False,
-    audit: bool = False,
-) -> Warehouse:
-    """Judge the deliveries from where the previous increment ended up to a given time.
-
-    Each increment ends by writing a snapshot of `increment_ledger`, numbered by its end time. That
-    is its commit: until then, running it again starts from the same marks and fills in what is
-    missing. Schedule the end far enough back for all earlier deliveries to have landed.
-
-    Args:
-        deliveries: Parquet table of deliveries.
-        output: Root folder of the tables to write.
-        until: End of the increment, exclusive; UTC unless it names a zone.
-        ledger: Parquet table of marks for the first increment to start from. It is only read.
-        ttl_seconds: How long a processed id blocks further deliveries.
-        store: Also write the processed records to `store`.
-        audit: Also write the steps to `audit`.
-    """
-    warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
-    snapshots, end = warehouse.versioned("increment_ledger"), to_micros(until)
-    rows = read_table(spark, deliveries, DELIVERIES).where(F.col("delivered_at") < instant(end))
-    if earlier := snapshots.versions(before=end):
-        rows = rows.where(F.col("delivered_at") >= instant(max(earlier)))
-        marks = snapshots.read(before=end)
-    else:
-        marks = read_ledger(spark, ledger)
-    with cached(judge_deliveries(rows, ttl_seconds, marks, sinks.columns(rows))) as judged:
-        for write in sinks.writers(warehouse):
-            write(judged)
-        snapshots.write(carry_marks(marks, judged, instant(end), ttl_seconds).distinct(), end)
-    return warehouse
-
-
 @staging_scope()
 def drain_topic(
     spark: SparkSession,
@@ -174,12 +132,13 @@ def drain_topic(
     """
     warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
     messages = read_table(spark, topic, MESSAGES)
-    possible = retries.judge_possible_attempts(
-        messages, max_attempts, delay_seconds, ttl_seconds, sinks.columns(messages)
+    keep = sinks.columns(messages)
+    possible = stage(
+        retries.judge_possible_attempts(messages, max_attempts, delay_seconds, ttl_seconds, keep)
     )
-    with cached(possible):
-        write_each(retries.until_acknowledged(possible), *sinks.writers(warehouse))
-        warehouse.dead_letters.append(retries.unacknowledged(possible.where("may_fail")))
+    made, hopeless = retries.until_acknowledged(possible), retries.unacknowledged(possible.where("may_fail"))
+    writes = (partial(write, made) for write in sinks.writers(warehouse))
+    concurrently(spark, partial(warehouse.dead_letters.append, hopeless), *writes)
     return warehouse
 
 

@@ -10,7 +10,8 @@ from scanlane.operators.codec import decode_sender_ids
 from scanlane.operators.ledger import flag_seen
 from scanlane.operators.outcomes import sender_event_id
 from scanlane.operators.retries import MAX_ATTEMPTS
-from scanlane.plans.worker import drain_topic, run_increment, run_worker, triage_rejections
+from scanlane.plans.increments import run_increment
+from scanlane.plans.worker import drain_topic, run_worker, triage_rejections
 from scanlane.queries.dataset import load, locate, trial_output
 from scanlane.reports import worker as reports
 from scanlane.schemas import RECORD_FIELDS

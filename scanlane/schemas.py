@@ -74,8 +74,8 @@ DELIVERIES = Layout(
     key=("message_id", "attempt"),
 )
 
-# `position` tells apart repeated rows of a live topic; `batch_id` is the micro-batch that
-# wrote the row. Both are null where they do not apply.
+# `position` tells apart repeated rows of a live topic; `batch_id` is the micro-batch or
+# increment that wrote the row. Both are null where they do not apply.
 OUTCOMES = Layout(
     {
         **DELIVERIES.columns,

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
-from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,19 +55,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(wanted) if wanted >= 2 * scan_tasks else df
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` cached while several sinks are written from it, then free the memory.
-
-    The cache is filled first, or concurrent readers would each compute the same partitions.
-    """
-    try:
-        df.persist().select().write.format("noop").mode("append").save()
-        yield df
-    finally:
-        df.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's stragglers idle no executors.
 
@@ -78,9 +63,3 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def write_each(df: DataFrame, *writers: Callable[[DataFrame], object]) -> None:
-    """Pass the rows to independent writers, computing them only once."""
-    with cached(df) if len(writers) > 1 else nullcontext():
-        concurrently(df.sparkSession, *(partial(write, df) for write in writers))

@@ -36,6 +36,9 @@ class Folder:
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._handle).getLength()
 
+    def file_count(self) -> int:
+        return self._fs.getContentSummary(self._handle).getFileCount()
+
     def move_to(self, target: Folder) -> None:
         if target.exists() or not self._fs.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
@@ -52,7 +55,7 @@ class Folder:
         """
         draft = self.new_child("_draft")
         df.write.parquet(draft.path, partitionBy=list(partition_by) or None)
-        if not draft.children():
+        if partition_by and not draft.children():
             # Without rows there are no partitions, but readers still need the schema.
             self.spark.createDataFrame([], df.schema).write.mode("append").parquet(draft.path)
         target = OwnFolder(self.spark, f"{self.path}/{name}")

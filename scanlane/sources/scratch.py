@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanlane.session import concurrently
 from scanlane.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -64,3 +66,10 @@ def staging_scope() -> Iterator[None]:
         _staged_in_scope.reset(token)
         for folder in staged:
             folder.remove()
+
+
+@staging_scope()
+def write_each(df: DataFrame, *writers: Callable[[DataFrame], object]) -> None:
+    """Pass the rows to independent writers, side by side, computing them only once."""
+    rows = stage(df) if len(writers) > 1 else df
+    concurrently(df.sparkSession, *(partial(write, rows) for write in writers))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlane.functions.joins import join_with_nulls
-from scanlane.functions.times import instant, time_span, utc_day
+from scanlane.functions.times import from_micros, instant, time_span, utc_day
 from scanlane.schemas import Layout
 from scanlane.sources.folders import Folder
 
@@ -76,12 +76,16 @@ class Table:
         return read_table(self.spark, self.path, layout)
 
     def read_between(self, first_us: int, last_us: int) -> DataFrame:
-        """The rows of a time range, both ends included. Other days and row groups are skipped."""
-        stored, layout = self.read(), self.layout
-        first, last = instant(first_us), instant(last_us)
+        """The rows of a time range, both ends included. The files of other days are not even listed."""
+        layout, paths = self.layout, [self.path] if self.exists() else []
         if layout.day:
-            stored = stored.where(F.col(layout.day).between(utc_day(first), utc_day(last)))
-        return stored.where(F.col(layout.time).between(first, last))
+            first, last = (f"{layout.day}={from_micros(us).date()}" for us in (first_us, last_us))
+            days = Folder(self.spark, self.path).children()
+            paths = [f"{self.path}/{day}" for day in days if first <= day <= last]
+        if not paths:
+            return empty_table(self.spark, layout)
+        stored = self.spark.read.schema(layout.ddl).parquet(*paths)
+        return stored.where(F.col(layout.time).between(instant(first_us), instant(last_us)))
 
     def append(self, rows: DataFrame, *, known_new: bool = False) -> None:
         """Add the rows whose key is not stored yet, so that a rerun completes an interrupted one.

@@ -13,6 +13,9 @@ from scanlane.sources.folders import Folder, OwnFolder
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
+REWRITE_BYTES = 256 * 2**20
+MAX_CHANGES = 32
+
 
 class VersionedTable:
     """A folder of immutable Parquet snapshots, `snapshot-N`. The highest number is current."""
@@ -89,8 +92,8 @@ class UpsertTable(VersionedTable):
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame],
-        rewrite_bytes: int = 256 * 2**20,
-        max_changes: int = 32,
+        rewrite_bytes: int = REWRITE_BYTES,
+        max_changes: int = MAX_CHANGES,
     ):
         super().__init__(spark, path)
         self.merge = merge

@@ -25,7 +25,7 @@ class Replay:
         if not self._held.children():
             self._held.publish("batch=0", rows)
         self.pending = sorted(self._held.children(), key=lambda name: int(name.partition("=")[2]))
-        self.files_per_batch = len((self._held / self.pending[0]).children())
+        self.files_per_batch = (self._held / self.pending[0]).file_count()
         self.path = self._landing.path
 
     @classmethod

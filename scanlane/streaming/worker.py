@@ -1,9 +1,8 @@
 """The worker as a continuous job, on the wall clock or on the clock of recorded deliveries.
 
-Its marks are kept in `stream_ledger`, one snapshot per micro-batch, rather than in Spark's keyed
-state. Keyed state would send all deliveries of a hot id to one task, and could not be handed to a
-batch run. A batch reads the snapshot before its own, so a repeated batch decides the same again.
-There is no watermark, and so no row is ever dropped for being late.
+Its marks are kept in the table `stream_ledger`, one version per micro-batch, rather than in Spark's
+keyed state. Keyed state would send all deliveries of a hot id to one task, and could not be handed
+to a batch run. There is no watermark, and so no row is ever dropped for being late.
 """
 
 from __future__ import annotations
@@ -11,25 +10,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlane.functions.times import instant, time_span, to_micros
 from scanlane.operators.dedup import dedup_at, dedup_ttl
-from scanlane.operators.ledger import carry_marks
-from scanlane.operators.outcomes import assign_event_id, prepare_deliveries, route_outcomes
-from scanlane.plans.worker import Sinks, read_ledger
+from scanlane.plans.increments import StepwiseWorker
+from scanlane.plans.worker import Sinks
 from scanlane.schemas import DELIVERIES, MESSAGES, TTL_SECONDS
-from scanlane.session import write_each
-from scanlane.sources.scratch import stage
 from scanlane.sources.tables import stream_table
+from scanlane.sources.versions import MAX_CHANGES
 from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming.runner import each_batch, start
 
-# Flags the duplicates among a batch's deliveries, given the time and the marks set so far.
-_Dedup = Callable[[DataFrame, Column, DataFrame | None], DataFrame]
-
 
 def start_live_worker(
     spark: SparkSession,
@@ -57,7 +51,8 @@ def start_live_worker(
         max_files: The most files to take into one micro-batch.
         clock: Gives the time of each batch number, in place of the wall clock.
     """
-    worker = _Worker(Warehouse(spark, output), Sinks(store=store, audit=audit), ledger, ttl_seconds)
+    warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
+    worker = StepwiseWorker(warehouse, "stream_ledger", sinks, ledger, ttl_seconds, MAX_CHANGES)
     file_hash = F.hex(F.xxhash64("_metadata.file_path"))
     # Spark records a batch's time in the checkpoint, so a repeated batch gets the same one.
     deliveries = stream_table(spark, topic, MESSAGES, max_files).withColumns(
@@ -71,9 +66,12 @@ def start_live_worker(
     def judge(batch: DataFrame, batch_id: int, known_new: bool) -> None:
         if clock:
             batch = batch.withColumn("delivered_at", instant(to_micros(clock(batch_id))))
-        worker.consume(batch, batch_id, known_new, dedup_at)
+        prepared, marks = worker.prepare(batch, batch_id)
+        if span := time_span(prepared, "delivered_at"):
+            _, now = span
+            worker.commit(dedup_at(prepared, instant(now), marks), batch_id, now, known_new)
 
-    return start(each_batch(deliveries, judge), worker.warehouse, "worker", drain)
+    return start(each_batch(deliveries, judge), warehouse, "worker", drain)
 
 
 def start_replay_worker(
@@ -103,48 +101,14 @@ def start_replay_worker(
         drain: Stop once everything that has landed is done.
         max_files: The most files to take into one micro-batch.
     """
-    worker = _Worker(Warehouse(spark, output), Sinks(store=store, audit=audit), ledger, ttl_seconds)
-
-    def dedup(prepared: DataFrame, _now: Column, marks: DataFrame | None) -> DataFrame:
-        return dedup_ttl(prepared, ttl_seconds, marks)
+    warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
+    worker = StepwiseWorker(warehouse, "stream_ledger", sinks, ledger, ttl_seconds, MAX_CHANGES)
 
     def judge(batch: DataFrame, batch_id: int, known_new: bool) -> None:
         if span := time_span(batch, "delivered_at"):
-            written = worker.warehouse.outcomes.read_between(*span)
-            answered = written.where(~F.col("batch_id").eqNullSafe(batch_id))
-            unanswered = batch.join(answered, list(DELIVERIES.key), "left_anti")
-            worker.consume(unanswered, batch_id, known_new, dedup)
+            first, last = span
+            prepared, marks = worker.prepare(worker.unanswered(batch, batch_id, first, last), batch_id)
+            worker.commit(dedup_ttl(prepared, ttl_seconds, marks), batch_id, last, known_new)
 
     stream = stream_table(spark, deliveries, DELIVERIES, max_files)
-    return start(each_batch(stream, judge), worker.warehouse, "worker", drain)
-
-
-class _Worker:
-    """The marks and tables of one continuous worker."""
-
-    def __init__(self, warehouse: Warehouse, sinks: Sinks, ledger: str | None, ttl_seconds: int):
-        self.warehouse = warehouse
-        self.sinks = sinks
-        self.first_ledger = ledger
-        self.ttl_seconds = ttl_seconds
-        self.snapshots = warehouse.versioned("stream_ledger")
-
-    def consume(self, deliveries: DataFrame, batch_id: int, known_new: bool, dedup: _Dedup) -> None:
-        """Write a batch's outcomes, and a snapshot of the marks that outlast its latest delivery."""
-        spark, paths = self.warehouse.spark, self.snapshots.paths(before=batch_id)
-        prepared = stage(prepare_deliveries(deliveries, self.sinks.columns(deliveries)))
-        span = time_span(prepared, "delivered_at")
-        if span is None:
-            return
-        now, marks = instant(span[1]), read_ledger(spark, paths[0] if paths else self.first_ledger)
-        # The ledger is far larger than a batch, so only the marks of the batch's ids are shuffled.
-        batch_ids = prepared.select("event_id").distinct()
-        relevant = None if marks is None else marks.join(batch_ids, "event_id", "left_semi")
-        judged = route_outcomes(assign_event_id(dedup(prepared, now, relevant)))
-
-        def write_ledger(outcomes: DataFrame) -> None:
-            self.snapshots.write(carry_marks(marks, outcomes, now, self.ttl_seconds), batch_id)
-
-        writers = self.sinks.writers(self.warehouse, known_new)
-        write_each(judged.withColumn("batch_id", F.lit(batch_id)), write_ledger, *writers)
-        self.snapshots.retire()
+    return start(each_batch(stream, judge), warehouse, "worker", drain)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scanlane.functions.hashing import hmac_sha256
 from scanlane.plans import backfill, bulk_load, intake, store, worker
 from scanlane.plans.flow import run_flow
+from scanlane.plans.increments import run_increment
 from scanlane.queries.dataset import locate
 from scanlane.queries.store import pseudonymize_records
 from scanlane.schemas import DELIVERIES, LEDGER, MESSAGES, RECORDS, REQUESTS
@@ -126,7 +127,8 @@ def test_increments_equal_one_run_even_if_interrupted_or_repeated(spark, tmp_pat
     ledger = write_table(tmp_path / "ledger.parquet", LEDGER, marks)
 
     def run(hours):
-        return worker.run_increment(spark, deliveries, output, at(hours=hours), ledger=ledger, store=True)
+        options = {"ledger": ledger, "store": True, "late_seconds": 3_600}
+        return run_increment(spark, deliveries, output, at(hours=hours), **options)
 
     run(36)
     fail_once("store")
@@ -140,6 +142,23 @@ def test_increments_equal_one_run_even_if_interrupted_or_repeated(spark, tmp_pat
     assert rows_of(warehouse.versioned("increment_ledger").read()) == [("E", at(hours=96), at(hours=120))]
 
 
+def test_the_next_increment_judges_deliveries_that_landed_late(spark, tmp_path, output):
+    def land(name, hour, event_id):
+        row = (name, 1, at(hours=hour), payload(event_id=event_id))
+        write_table(tmp_path / "deliveries" / f"{name}.parquet", DELIVERIES, [row])
+
+    land("in time", 0, "A")
+    run_increment(spark, str(tmp_path / "deliveries"), output, at(hours=48))
+    land("late", 2, "B")
+    land("late repeat", 1, "A")
+    warehouse = run_increment(spark, str(tmp_path / "deliveries"), output, at(hours=72))
+    assert rows_of(warehouse.outcomes.read(), "message_id", "outcome") == [
+        ("in time", "processed"),
+        ("late", "processed"),
+        ("late repeat", "duplicate"),
+    ]
+
+
 def test_retries_end_with_an_acknowledgement_or_a_dead_letter(spark, tmp_path, output):
     messages = [
         ("early", None, at(seconds=0), payload(event_id="E", modality=ABSENT)),

@@ -2,6 +2,7 @@
 
 import time
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -108,6 +109,16 @@ def test_two_linked_streams_store_each_valid_request_once(spark, awkward_dir):
     assert identified.select("event_id").distinct().count() == valid.num_rows
 
 
+def test_intake_and_worker_write_the_audit_table_at_the_same_time(spark, tmp_path, warehouse):
+    for number in range(3):
+        write_table(tmp_path / "landing" / f"{number}.parquet", REQUESTS, [(number, at(), body())])
+    with running(start_live_worker(spark, warehouse.topic.path, warehouse.root, audit=True)) as worker:
+        with running(start_intake(spark, str(tmp_path / "landing"), warehouse.root, audit=True, max_files=1)):
+            worker.processAllAvailable()
+    steps = ("processing_event", "published_event", "received_event")
+    assert rows_of(warehouse.audit.read(), "request_id", "action") == list(product(range(3), steps))
+
+
 def test_a_late_record_joins_two_sessions_and_nothing_counts_twice(feed, warehouse):
     def record(seconds):
         return (f"E{seconds}", at(seconds=seconds), "P", "CT", "", 1.0, "D")
