@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 import re
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -48,6 +51,7 @@ JOBS: dict[str, Callable] = {
     "increment": increments.run_increment,
     "drain-topic": worker.drain_topic,
     "triage": worker.triage_rejections,
+    "score": worker.score_deliveries,
     "flow": flow.run_flow,
     "reload-day": store.reload_day,
     "merge": store.merge_deliveries,
@@ -85,6 +89,7 @@ _READERS: dict[str, Callable[[str], object]] = {
     "date": date.fromisoformat,
     "datetime": datetime.fromisoformat,
     "bytes": lambda path: Path(path).read_bytes().rstrip(b"\r\n"),
+    "Model": pkgutil.resolve_name,
 }
 
 
@@ -129,7 +134,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     result = JOBS[command](SparkSession.getActiveSession() or build_session(master), **arguments)
     if isinstance(result, StreamingQuery):
-        try:
-            result.awaitTermination()
-        except KeyboardInterrupt:
-            result.stop()
+        _run_until_stopped(result)
+
+
+def _run_until_stopped(query: StreamingQuery) -> None:
+    """Wait for a continuous job, and stop it cleanly on Ctrl-C or a termination request."""
+    stopping = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in signals}
+    try:
+        while not query.awaitTermination(1):
+            if stopping.is_set():
+                query.stop()
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

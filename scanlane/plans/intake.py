@@ -15,18 +15,12 @@ from scanlane.operators.validation import (
     validate_requests,
     validate_with_repaired_modality,
 )
-from scanlane.schemas import QUARANTINE, REQUESTS, Layout
+from scanlane.schemas import QUARANTINE, REQUESTS
 from scanlane.session import concurrently
 from scanlane.sources.scratch import stage, staging_scope, write_each
 from scanlane.sources.tables import conform, read_table
 from scanlane.sources.warehouse import Warehouse
 
-REPAIRS = Layout(
-    {"request_id": "bigint", "received_at": "timestamp", "sent_modality": "string"},
-    key=("request_id",),
-    time="received_at",
-)
-
 
 def run_intake(
     spark: SparkSession,
@@ -147,7 +141,7 @@ def repair_quarantine(
     concurrently(
         spark,
         partial(warehouse.receipts.append, _receipts_of_published(accepted, source)),
-        partial(warehouse.table("repairs", REPAIRS).append, accepted),
+        partial(warehouse.repairs.append, accepted),
         partial(warehouse.versioned("open_quarantine").write, conform(rejected, QUARANTINE)),
     )
     return warehouse

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlane.functions.times import latest
+from scanlane.models.scoring import Model, scoring_step
 from scanlane.operators import retries
 from scanlane.operators.audit import audit_worker
 from scanlane.operators.codec import WORKER_FIELDS
@@ -98,13 +99,43 @@ def consume(
     save_marks: bool = True,
 ) -> None:
     """Judge deliveries, append to the chosen tables and add a snapshot to `ledger`."""
+    writers = sinks.writers(warehouse)
+    if save_marks:
+        writers.append(partial(_save_ledger, warehouse, marks, deliveries, ttl_seconds))
+    write_each(judge_deliveries(deliveries, ttl_seconds, marks, sinks.columns(deliveries)), *writers)
 
-    def write_ledger(outcomes: DataFrame) -> None:
-        as_of = latest(deliveries, "delivered_at")
-        warehouse.save("ledger", update_ledger(marks, outcomes, as_of, ttl_seconds))
 
-    judged = judge_deliveries(deliveries, ttl_seconds, marks, sinks.columns(deliveries))
-    write_each(judged, *sinks.writers(warehouse), *([write_ledger] if save_marks else []))
+def _save_ledger(
+    warehouse: Warehouse, marks: DataFrame | None, deliveries: DataFrame, ttl_seconds: int, judged: DataFrame
+) -> None:
+    warehouse.save("ledger", update_ledger(marks, judged, latest(deliveries, "delivered_at"), ttl_seconds))
+
+
+@staging_scope()
+def score_deliveries(
+    spark: SparkSession, deliveries: str, output: str, model: Model, *, ttl_seconds: int = TTL_SECONDS
+) -> Warehouse:
+    """Run the worker with a model as its processing step, writing `scores`, `outcomes` and `ledger`.
+
+    A record on which the model raises is rejected and sets no mark; `scores` has its error.
+
+    Args:
+        deliveries: Parquet table of deliveries.
+        output: Root folder of the tables to write.
+        model: Maps a pandas frame of records to their scores; on the command line, `module:function`.
+        ttl_seconds: How long a processed id blocks further deliveries.
+    """
+    warehouse, rows = Warehouse(spark, output), read_table(spark, deliveries, DELIVERIES)
+    keep = ["data", *RECORD_FIELDS, "score", "step_error"]
+    judged = stage(judge_deliveries(rows, ttl_seconds, keep=keep, step=scoring_step(model)))
+    # A record is marked and acknowledged only once its score is safe.
+    warehouse.scores.append(judged.where("outcome in ('processed', 'step_failed')"))
+    concurrently(
+        spark,
+        partial(warehouse.outcomes.append, judged),
+        partial(_save_ledger, warehouse, None, rows, ttl_seconds, judged),
+    )
+    return warehouse
 
 
 @staging_scope()

@@ -10,7 +10,7 @@ from scanlane.operators.codec import decode_messages, inspect_messages
 from scanlane.operators.outcomes import sender_event_id
 from scanlane.operators.validation import validate_requests
 from scanlane.plans.flow import run_flow
-from scanlane.plans.intake import REPAIRS, preview_date_rule, repair_quarantine, run_intake
+from scanlane.plans.intake import preview_date_rule, repair_quarantine, run_intake
 from scanlane.queries.dataset import load, locate, trial_output
 from scanlane.reports import intake as reports
 from scanlane.schemas import RECORD_FIELDS
@@ -64,8 +64,7 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     output = trial_output(spark)
     run_intake(spark, locate(data_dir, "requests"), output)
     warehouse = repair_quarantine(spark, output)
-    repairs = warehouse.table("repairs", REPAIRS).read()
-    recovered = decode_messages(warehouse.topic.read().join(repairs, "request_id"))
+    recovered = decode_messages(warehouse.topic.read().join(warehouse.repairs.read(), "request_id"))
     return recovered.select("request_id", "sent_modality", *RECORD_FIELDS)
 
 

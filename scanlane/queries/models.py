@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlane.models.scoring import Model, scoring_step, thickness_surprise
-from scanlane.operators.outcomes import judge_deliveries, sender_event_id
+from scanlane.models.scoring import Model, thickness_surprise
 from scanlane.plans.analytics import forecast_traffic, group_devices, train_modality_model
+from scanlane.plans.worker import score_deliveries
 from scanlane.queries.dataset import load, locate, trial_output
 
 
@@ -36,8 +36,4 @@ def score_processed_records(spark: SparkSession, data_dir: str, model: Model | N
     By default the score says how unusual the record's thickness is among the stored records.
     """
     model = model or thickness_surprise(load(spark, data_dir, "imaging_records"))
-    results = ["modality", "slice_thickness", "score", "step_error"]
-    judged = judge_deliveries(load(spark, data_dir, "deliveries"), keep=results, step=scoring_step(model))
-    return judged.where("outcome in ('processed', 'step_failed')").select(
-        "message_id", "attempt", "delivered_at", sender_event_id(), *results, "outcome", "ack"
-    )
+    return score_deliveries(spark, locate(data_dir, "deliveries"), trial_output(spark), model).scores.read()

@@ -69,6 +69,12 @@ RECEIPTS = Layout(
     time="received_at",
 )
 
+REPAIRS = Layout(
+    {"request_id": "bigint", "received_at": "timestamp", "sent_modality": "string"},
+    key=("request_id",),
+    time="received_at",
+)
+
 DELIVERIES = Layout(
     {"message_id": "string", "attempt": "int", "delivered_at": "timestamp", "data": "binary"},
     key=("message_id", "attempt"),
@@ -92,6 +98,21 @@ OUTCOMES = Layout(
     day="delivered_day",
 )
 
+SCORES = Layout(
+    {
+        "message_id": "string",
+        "attempt": "int",
+        "delivered_at": "timestamp",
+        "event_id": "string",
+        **RECORD,
+        "score": "double",
+        "step_error": "string",
+        "outcome": "string",
+    },
+    key=DELIVERIES.key,
+    time="delivered_at",
+)
+
 DEAD_LETTERS = Layout(
     {
         "message_id": "string",

@@ -15,16 +15,9 @@ T = TypeVar("T")
 _SCAN_TASK_BYTES = 4 * 2**20
 _WORTHWHILE_TASK_BYTES = 256 * 2**10
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # These rows compress so well that a megabyte of shuffle is already a long task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Every micro-batch runs the same plans again; these two let them reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -32,13 +25,31 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These rows compress so well that a megabyte of shuffle is already a long task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("scanlane").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("scanlane").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those settings for which the session has no choice of its own, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def spread(df: DataFrame) -> DataFrame:

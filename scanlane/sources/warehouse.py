@@ -19,7 +19,9 @@ class Warehouse:
         self.topic = self.table("topic", schemas.MESSAGES)
         self.quarantine = self.table("quarantine", schemas.QUARANTINE)
         self.receipts = self.table("receipts", schemas.RECEIPTS)
+        self.repairs = self.table("repairs", schemas.REPAIRS)
         self.outcomes = self.table("outcomes", schemas.OUTCOMES)
+        self.scores = self.table("scores", schemas.SCORES)
         self.retries = self.table("retries", schemas.DELIVERIES)
         self.dead_letters = self.table("dead_letters", schemas.DEAD_LETTERS)
         self.store = self.table("store", schemas.STORE)

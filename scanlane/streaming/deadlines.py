@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scanlane.functions.times import instant, plus_seconds, to_micros
+from scanlane.functions.times import SECOND_US, instant, to_micros
 from scanlane.schemas import DELIVERIES, MESSAGES, Layout
 from scanlane.sources.tables import Table, stream_table
 from scanlane.sources.warehouse import Warehouse
@@ -85,30 +85,31 @@ def start_deadline_watch(
 
 
 def _overdue(events: DataFrame, seconds: int) -> DataFrame:
-    """Judge each message in the three-deadline window that has its publishing in the middle third.
+    """Judge each message in the sliding window whose centre is within a deadline of its publishing.
 
-    Only two deliveries matter there: the last one before the final third and the first one in it.
+    Only two deliveries matter there: the last one before the centre and the first one after it.
     Unlike a stream-stream join, this aggregation absorbs repeated rows and retry storms before
-    the shuffle and keeps a fixed amount of state per message and window.
+    the shuffle and keeps a fixed amount of state per message and window. An alert is written when
+    its window closes, at most two deadlines after it fell due.
     """
-    at, is_delivery = F.col("at"), F.col("is_delivery")
-    window = F.window("at", f"{3 * seconds} seconds", f"{seconds} seconds")
-    past_first_third = at >= plus_seconds("window.start", seconds)
-    in_final_third = at >= plus_seconds("window.end", -seconds)
-    deadline = plus_seconds("published_at", seconds)
-    on_time = (F.col("last_early") >= plus_seconds("published_at", -seconds)) | (
-        F.col("first_late") <= deadline
-    )
+    at, is_delivery, published = F.col("at_us"), F.col("is_delivery"), F.col("published_us")
+    window = F.window("at", f"{4 * seconds} seconds", f"{2 * seconds} seconds")
+    reach = seconds * SECOND_US
+    centre = F.unix_micros("window.start") + 2 * reach
+    on_time = (F.col("last_early") >= published - reach) | (F.col("first_late") <= published + reach)
     return (
-        events.select("message_id", "is_delivery", F.unix_micros(at).alias("micros"), window)
-        .withColumn("at", F.timestamp_micros("micros"))
-        .where(is_delivery | (past_first_third & ~in_final_third))
+        events.select("message_id", "is_delivery", F.unix_micros("at").alias("at_us"), window)
+        .where(is_delivery | at.between(centre - reach, centre + reach - 1))
         .groupBy("message_id", "window")
         .agg(
-            F.max(F.when(~is_delivery, at)).alias("published_at"),
-            F.max(F.when(is_delivery & ~in_final_third, at)).alias("last_early"),
-            F.min(F.when(is_delivery & in_final_third, at)).alias("first_late"),
+            F.max(F.when(~is_delivery, at)).alias("published_us"),
+            F.max(F.when(is_delivery & (at < centre), at)).alias("last_early"),
+            F.min(F.when(is_delivery & (at >= centre), at)).alias("first_late"),
+        )
+        .where(published.isNotNull() & ~on_time.eqNullSafe(True))
+        .select(
+            "message_id",
+            F.timestamp_micros(published).alias("published_at"),
+            F.timestamp_micros(published + reach).alias("deadline"),
         )
-        .where(F.col("published_at").isNotNull() & ~on_time.eqNullSafe(True))
-        .select("message_id", "published_at", deadline.alias("deadline"))
     )

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scanlane.session import apply_defaults
 from scanlane.sources.scratch import staging_scope
 from scanlane.sources.versions import VersionedTable
 from scanlane.sources.warehouse import Warehouse
@@ -72,9 +73,7 @@ def _defaults(spark: SparkSession) -> Iterator[None]:
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never coalesced, and one machine has no use for 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    unset = apply_defaults(spark, defaults)
     try:
         yield
     finally:

@@ -1,5 +1,9 @@
 """The command line."""
 
+import signal
+import threading
+import time
+
 import pytest
 
 from scanlane import cli
@@ -24,6 +28,19 @@ def test_options_reach_the_job(spark, tmp_path, output, command):
     assert rows_of(Warehouse(spark, output).topic.read(), "message_id") == [("ward-8000000000000001",)]
 
 
+def test_a_continuous_job_stops_cleanly_on_an_interrupt(spark, tmp_path, output):
+    usual_handler = signal.getsignal(signal.SIGINT)
+
+    def interrupt_once_waiting():
+        while signal.getsignal(signal.SIGINT) is usual_handler:
+            time.sleep(0.05)
+        signal.raise_signal(signal.SIGINT)
+
+    threading.Thread(target=interrupt_once_waiting, daemon=True).start()
+    cli.main(["stream-consumer", str(tmp_path / "topic"), output, "archive"])
+    assert spark.streams.active == []
+
+
 def test_a_secret_is_read_from_its_file(tmp_path):
     # The secret is made up for the test.
     (tmp_path / "key").write_bytes(b"made up\n")
