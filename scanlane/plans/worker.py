@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import latest
+from scanlane.functions.times import SECOND_US, latest, time_span
 from scanlane.models.scoring import Model, scoring_step
 from scanlane.operators import retries
 from scanlane.operators.audit import audit_worker
@@ -99,10 +99,16 @@ def consume(
     save_marks: bool = True,
 ) -> None:
     """Judge deliveries, append to the chosen tables and add a snapshot to `ledger`."""
+    judged = judge_deliveries(deliveries, ttl_seconds, marks, sinks.columns(deliveries))
     writers = sinks.writers(warehouse)
-    if save_marks:
-        writers.append(partial(_save_ledger, warehouse, marks, deliveries, ttl_seconds))
-    write_each(judge_deliveries(deliveries, ttl_seconds, marks, sinks.columns(deliveries)), *writers)
+    save_ledger = partial(_save_ledger, warehouse, marks, deliveries, ttl_seconds)
+    if save_marks and not sinks.outcomes:
+        writers.append(save_ledger)
+    write_each(judged, *writers)
+    if save_marks and sinks.outcomes:
+        # Reading back the last outcomes is far cheaper than staging all of them for a second writer.
+        _, last = time_span(deliveries, "delivered_at") or (0, 0)
+        save_ledger(warehouse.outcomes.read_between(last - ttl_seconds * SECOND_US, last))
 
 
 def _save_ledger(

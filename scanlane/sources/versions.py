@@ -49,13 +49,12 @@ class VersionedTable:
         return self.spark.read.parquet(*paths) if paths else None
 
     def history(self) -> DataFrame | None:
-        """The rows of all snapshots that are still kept, each with its `version`."""
-        snapshots = [
+        """The table as of each version that is still kept, with that `version`."""
+        states = [
             self.read(before=version + 1).withColumn("version", F.lit(version).cast("bigint"))
-            for version, kind in self.versions().items()
-            if kind == SNAPSHOT
+            for version in self.versions()
         ]
-        return reduce(DataFrame.unionByName, snapshots) if snapshots else None
+        return reduce(DataFrame.unionByName, states) if states else None
 
     def write(self, df: DataFrame, version: int | None = None, *partition_by: str) -> bool:
         """Add a snapshot, by default under the next number. False if that version exists."""

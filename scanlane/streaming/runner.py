@@ -37,19 +37,26 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, drain: bool)
         return writer.start()
 
 
-def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, handle: BatchHandler, numbered: VersionedTable | None = None
+) -> DataStreamWriter:
     """A writer that passes each micro-batch to `handle`.
 
     Only the first batch after a start can repeat an interrupted one. The handler is told so, and
     can append all later ones without looking at what is stored.
+
+    `numbered` is a table whose versions the handler numbers by batch. If it is ahead of the
+    checkpoint, new batches would pass for repeats and be lost, so the job fails instead.
     """
-    resumed = False
+    known_new = False
 
     @staging_scope()
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal resumed
-        handle(batch, batch_id, resumed)
-        resumed = True
+        nonlocal known_new
+        if numbered and not known_new and max(numbered.versions(), default=0) > batch_id:
+            raise RuntimeError(f"{numbered.folder.path} is ahead of the job's checkpoint")
+        handle(batch, batch_id, known_new)
+        known_new = True
 
     return stream.writeStream.foreachBatch(on_batch)
 
@@ -63,7 +70,7 @@ def each_version(stream: DataFrame, table: VersionedTable) -> DataStreamWriter:
             batch.write.format("noop").mode("append").save()
         table.retire()
 
-    return each_batch(stream, commit)
+    return each_batch(stream, commit, table)
 
 
 @contextmanager

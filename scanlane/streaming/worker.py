@@ -71,7 +71,7 @@ def start_live_worker(
             _, now = span
             worker.commit(dedup_at(prepared, instant(now), marks), batch_id, now, known_new)
 
-    return start(each_batch(deliveries, judge), warehouse, "worker", drain)
+    return start(each_batch(deliveries, judge, worker.ledger), warehouse, "worker", drain)
 
 
 def start_replay_worker(
@@ -111,4 +111,4 @@ def start_replay_worker(
             worker.commit(dedup_ttl(prepared, ttl_seconds, marks), batch_id, last, known_new)
 
     stream = stream_table(spark, deliveries, DELIVERIES, max_files)
-    return start(each_batch(stream, judge), warehouse, "worker", drain)
+    return start(each_batch(stream, judge, worker.ledger), warehouse, "worker", drain)

@@ -142,6 +142,12 @@ def test_a_late_record_moves_only_a_patients_first_time(feed, warehouse):
     assert rows_of(monitors.patient_table(warehouse).read()) == [expected]
 
 
+def test_a_job_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, feed, warehouse):
+    warehouse.versioned("patients").write(spark.range(1), version=7)
+    with pytest.raises(StreamingQueryException, match="ahead of the job's checkpoint"):
+        feed(monitors.start_patient_latest, RECORDS, [("E", at(), "P", "CT", "", 1.0, "D")])
+
+
 def test_hourly_rates_take_late_rows_and_count_a_repeated_batch_once(feed, warehouse):
     feed(monitors.start_intake_rates, REQUESTS, [(1, at(), body()), (2, at(days=400), None)])
     forget_commit(warehouse, "intake_rates", 0)
