@@ -89,7 +89,8 @@ def _with_marked(df: DataFrame, text: Column) -> DataFrame:
     raw, plain, marked = F.col("_raw"), F.col("_plain"), F.col("_marked")
 
     # With these two escapes spelled another way, every remaining quote delimits a string.
-    respelled = F.replace(F.rtrim(raw, F.lit(" \t\r\n")), F.lit("\\\\"), F.lit("\\u005c"))
+    trimmed = F.expr("trim(trailing ' \t\r\n' from _raw)")
+    respelled = F.replace(trimmed, F.lit("\\\\"), F.lit("\\u005c"))
     respelled = F.replace(respelled, F.lit('\\"'), F.lit("\\u0022"))
     is_plain = raw.endswith("}") & ~raw.contains("\\")
 

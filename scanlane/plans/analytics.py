@@ -16,6 +16,8 @@ from scanlane.sources.warehouse import Warehouse
 def save_patient_sketches(spark: SparkSession, records: str, output: str) -> Warehouse:
     """Save `patient_sketches`, from which the patients of any range of days can be estimated.
 
+    `scanlane.reports.estimates.patients_between` does that without reading the store again.
+
     Args:
         records: Parquet store.
         output: Root folder of the tables to write.

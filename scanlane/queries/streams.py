@@ -16,7 +16,7 @@ from scanlane.schemas import RECORD_FIELDS
 from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming import deadlines, monitors
 from scanlane.streaming.intake import start_intake
-from scanlane.streaming.replay import Replay, play_rest, play_with_restart, running
+from scanlane.streaming.replay import Replay, caught_up, play_rest, play_with_restart
 from scanlane.streaming.subscriptions import inbox, start_consumer
 from scanlane.streaming.worker import start_live_worker, start_replay_worker
 
@@ -38,8 +38,8 @@ def ingest_to_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, output)
     for restarted in (False, True):
         feed.release()
-        with running(start_intake(spark, feed.path, output)) as intake:
-            with running(start_live_worker(spark, warehouse.topic.path, output, store=True)) as worker:
+        with caught_up(start_intake(spark, feed.path, output)) as intake:
+            with caught_up(start_live_worker(spark, warehouse.topic.path, output, store=True)) as worker:
                 if restarted:
                     play_rest(intake, feed)
                     worker.processAllAvailable()

@@ -23,6 +23,7 @@ class Replay:
         self._held, self._landing = root / "held", (root / "landing").create()
         rows.withColumn("batch", batch_no).write.partitionBy("batch").parquet(self._held.path)
         if not self._held.children():
+            # An empty table is played as one empty batch, so that the job still writes its tables.
             self._held.publish("batch=0", rows)
         self.pending = sorted(self._held.children(), key=lambda name: int(name.partition("=")[2]))
         self.files_per_batch = (self._held / self.pending[0]).file_count()
@@ -47,7 +48,7 @@ class Replay:
 
 
 @contextmanager
-def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+def caught_up(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Let a query catch up, hand it to the block, and stop it afterwards."""
     try:
         query.processAllAvailable()
@@ -74,7 +75,7 @@ def play_with_restart(
     for restarted in (False, True):
         for feed in feeds:
             feed.release()
-        with running(start()) as query:
+        with caught_up(start()) as query:
             if restarted:
                 play_rest(query, *feeds)
             if restarted and finish:

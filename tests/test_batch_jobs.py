@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanlane.functions.hashing import hmac_sha256
+from scanlane.functions.times import to_micros
+from scanlane.operators.dedup import dedup_ttl
 from scanlane.plans import backfill, bulk_load, intake, store, worker
 from scanlane.plans.flow import run_flow
-from scanlane.plans.increments import run_increment
+from scanlane.plans.increments import StepwiseWorker, run_increment
 from scanlane.queries.dataset import locate
 from scanlane.queries.store import pseudonymize_records
 from scanlane.schemas import DELIVERIES, LEDGER, MESSAGES, RECORDS, REQUESTS
@@ -159,6 +161,22 @@ def test_the_next_increment_judges_deliveries_that_landed_late(spark, tmp_path,
     ]
 
 
+def test_a_large_ledger_is_kept_as_changes_between_rewrites(spark, output):
+    warehouse = Warehouse(spark, output)
+    stepper = StepwiseWorker(warehouse, "marks", worker.Sinks(), None, 86_400, max_changes=2)
+    stepper.ledger.rewrite_bytes = 0
+    arrivals = [(0, "A"), (10, "B"), (20, "B"), (30, "A")]
+    rows = [(f"M{hour}", 1, at(hours=hour), payload(event_id=name)) for hour, name in arrivals]
+    for step, row in enumerate(rows):
+        prepared, marks = stepper.prepare(frame(spark, DELIVERIES, [row]), step)
+        stepper.commit(dedup_ttl(prepared, ledger=marks), step, release_us=to_micros(row[2]))
+    outcomes = rows_of(warehouse.outcomes.read(), "message_id", "attempt", "outcome")
+    assert outcomes == brute_force.outcomes(rows, 86_400)
+    assert list(stepper.ledger.versions().values()) == ["snapshot", "changes", "changes", "snapshot"]
+    kept = rows_of(stepper.ledger.read(), "event_id", "processed_at")
+    assert kept == [("A", at(hours=30)), ("B", at(hours=10))]
+
+
 def test_retries_end_with_an_acknowledgement_or_a_dead_letter(spark, tmp_path, output):
     messages = [
         ("early", None, at(seconds=0), payload(event_id="E", modality=ABSENT)),
@@ -222,6 +240,12 @@ def test_compaction_changes_no_value_and_is_complete_after_one_run(spark, tmp_pa
     )
 
 
+def test_an_empty_store_compacts_to_a_readable_table(spark, tmp_path, output):
+    records = write_table(tmp_path / "records.parquet", RECORDS, [])
+    compacted = store.compact_records(spark, records, output).versioned("compacted_store").read()
+    assert compacted.columns == [*RECORDS.columns, "processed_day"] and compacted.isEmpty()
+
+
 def test_the_worker_starts_from_a_restored_ledger(spark, tmp_path, output):
     stored = [(name, at(hours=hour), "P", "CT", "", 1.0, "D") for name, hour in (("a", 0), ("b", 24))]
     rows = [(name, 1, at(hours=25), payload(event_id=name)) for name in "ab"]

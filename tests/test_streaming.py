@@ -14,7 +14,7 @@ from scanlane.schemas import DELIVERIES, MESSAGES, RECORD_FIELDS, RECORDS, REQUE
 from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming import deadlines, monitors
 from scanlane.streaming.intake import start_intake
-from scanlane.streaming.replay import running
+from scanlane.streaming.replay import caught_up
 from scanlane.streaming.worker import start_live_worker, start_replay_worker
 from tests import brute_force
 from tests.support import assert_same_rows, at, body, duckdb_over, payload, rows_of, write_table
@@ -110,10 +110,11 @@ def test_two_linked_streams_store_each_valid_request_once(spark, awkward_dir):
 
 
 def test_intake_and_worker_write_the_audit_table_at_the_same_time(spark, tmp_path, warehouse):
+    landing = tmp_path / "landing"
     for number in range(3):
-        write_table(tmp_path / "landing" / f"{number}.parquet", REQUESTS, [(number, at(), body())])
-    with running(start_live_worker(spark, warehouse.topic.path, warehouse.root, audit=True)) as worker:
-        with running(start_intake(spark, str(tmp_path / "landing"), warehouse.root, audit=True, max_files=1)):
+        write_table(landing / f"{number}.parquet", REQUESTS, [(number, at(), body())])
+    with caught_up(start_live_worker(spark, warehouse.topic.path, warehouse.root, audit=True)) as worker:
+        with caught_up(start_intake(spark, str(landing), warehouse.root, audit=True, max_files=1)):
             worker.processAllAvailable()
     steps = ("processing_event", "published_event", "received_event")
     assert rows_of(warehouse.audit.read(), "request_id", "action") == list(product(range(3), steps))
@@ -176,11 +177,11 @@ def test_deadline_alerts_wait_for_the_slower_feed_and_for_a_heartbeat(spark, tmp
     messages = [(name, None, at(seconds=seconds), b"") for name, seconds in published.items()]
     deliveries = [(name, 1, at(seconds=seconds), b"") for name, seconds in delivered.items()]
     write_table(topic / "0.parquet", MESSAGES, messages * 2)
-    with running(watch()) as query:
+    with caught_up(watch()) as query:
         assert alerts() == []
         write_table(handed_over / "0.parquet", DELIVERIES, deliveries)
         query.processAllAvailable()
         assert alerts() == ["too late"]
     deadlines.send_heartbeat(spark, warehouse.root, at(days=2))
-    with running(watch()):
+    with caught_up(watch()):
         assert alerts() == ["last", "too late"]
