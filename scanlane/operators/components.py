@@ -22,12 +22,21 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     """
     shared = (
         memberships.groupBy("link")
-        .agg(F.min("member").alias("anchor"), F.max("member").alias("last"), F.count("*").alias("n"))
+        .agg(F.min("member").alias("anchor"), F.max("member").alias("last"))
         .where("anchor != last")
     )
     # Tying members to their link's anchor takes one edge each, not one per pair.
-    tied = join_groups(memberships, shared.drop("last"), ["link"], "n")
-    labels = _component_labels(tied.selectExpr("member as node", "anchor as other"))
+    anchors = stage(shared.select("link", "anchor"))
+    tied = salted_join(memberships, anchors, ["link"], frequent_keys(memberships, ["link"]))
+    return connected_components(tied.selectExpr("member as node", "anchor as other"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From (node, other) edges: `member`, `group_id` (its component's least node) and `group_size`.
+
+    Nodes that are tied only to themselves are left out.
+    """
+    labels = _component_labels(edges)
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with its scheme, for tasks that open files themselves."""
+        return self._fs.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
@@ -47,19 +54,29 @@ class Folder:
         """Reserve a subfolder with a name that nothing else uses."""
         return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid4().hex}")
 
-    def publish(self, name: str, df: DataFrame, *partition_by: str) -> OwnFolder:
-        """Write `df` as a new subfolder that appears complete or not at all.
+    @contextmanager
+    def drafted(self) -> Iterator[OwnFolder]:
+        """A hidden folder to fill, which becomes this one if the block succeeds and is removed if not.
 
-        This needs an atomic folder rename, as streaming checkpoints do. What an interrupted
-        write leaves behind is hidden from readers.
+        This needs an atomic folder rename, as streaming checkpoints do.
         """
-        draft = self.new_child("_draft")
-        df.write.parquet(draft.path, partitionBy=list(partition_by) or None)
-        if partition_by and not draft.children():
-            # Without rows there are no partitions, but readers still need the schema.
-            self.spark.createDataFrame([], df.schema).write.mode("append").parquet(draft.path)
+        parent = Folder(self.spark, self._fs.makeQualified(self._handle).getParent().toString())
+        draft = parent.new_child("_draft")
+        try:
+            yield draft
+            draft.move_to(self)
+        except Exception:
+            draft.remove()
+            raise
+
+    def publish(self, name: str, df: DataFrame, *partition_by: str) -> OwnFolder:
+        """Write `df` as a new subfolder that appears complete or not at all."""
         target = OwnFolder(self.spark, f"{self.path}/{name}")
-        draft.move_to(target)
+        with target.drafted() as draft:
+            df.write.parquet(draft.path, partitionBy=list(partition_by) or None)
+            if partition_by and not draft.children():
+                # Without rows there are no partitions, but readers still need the schema.
+                self.spark.createDataFrame([], df.schema).write.mode("append").parquet(draft.path)
         return target
 
 

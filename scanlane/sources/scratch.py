@@ -6,15 +6,18 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlane.session import concurrently
+from scanlane.session import apply_defaults, concurrently
 from scanlane.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a finished query's shuffle files stay on disk until its plan is garbage-collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[str, str] = {}
 _staged_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("staged", default=None)
 
@@ -48,9 +51,39 @@ def stage(df: DataFrame) -> DataFrame:
     For costly rows, such as parsed JSON, that several branches of a plan need. Each branch then
     reads only its own columns and rows, and the planner knows their real size.
     """
-    folder = scratch_folder(df.sparkSession, "stage")
+    return _write(df, _stage_folder(df.sparkSession))
+
+
+def staged_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step of many jobs so that only its result, staged, is left on disk when it returns.
+
+    The shuffle files of each job go as soon as that job ends, and the tables that the step staged
+    go at its end. The step's first argument is a DataFrame.
+    """
+
+    @wraps(step)
+    def run(df: DataFrame, *args, **options) -> DataFrame:
+        spark = df.sparkSession
+        folder = _stage_folder(spark)
+        applied = apply_defaults(spark, _FREE_SHUFFLES)
+        try:
+            with staging_scope():
+                return _write(step(df, *args, **options), folder)
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
+
+    return run
+
+
+def _stage_folder(spark: SparkSession) -> OwnFolder:
+    folder = scratch_folder(spark, "stage")
     if (staged := _staged_in_scope.get()) is not None:
         staged.append(folder)
+    return folder
+
+
+def _write(df: DataFrame, folder: Folder) -> DataFrame:
     df.write.parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
