@@ -41,7 +41,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     sets = []
     for start, end in pairwise(bounds.tolist()):
         if end - start < width:
-            sets.append(window_hashes(hashes[start:end], end - start).view(np.int64))
+            # Window hashes tell apart only runs of one length, so the length is mixed in.
+            sets.append(window_hashes(hashes[start:end], end - start).view(np.int64) ^ (end - start))
         else:
             own = np.sort(windows[start : end - width + 1])
             sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
