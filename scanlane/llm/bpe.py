@@ -1,6 +1,6 @@
 """Encoding documents as BPE token ids and decoding them, without a shuffle.
 
-A task reduces its text to distinct words, encodes those that it has not met yet along one trie (see
+A task reduces its text to distinct words, encodes those that are new to it along one trie (see
 `bpe_trie`), and gathers the ids back into documents. The `tokenizers` library only normalises and
 splits the distinct words, so that its Unicode tables apply; the results equal its own.
 """
@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -24,9 +25,9 @@ from scanlane.llm.bpe_trie import TrieEncoder
 
 # The largest tokenizer file that is broadcast.
 _MOST_DEFINITION_BYTES = 64 * 2**20
-# A task remembers the ids of this many words, if they are short enough to be likely to recur.
-_REMEMBERED_WORDS = 2**18
-_REMEMBERED_WORD_BYTES = 32
+# How much a worker keeps of the words that it has met and their ids.
+_MEMORY_BYTES = 24 * 2**20
+_IDS = pa.list_(pa.int32())
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False) -> DataFrame:
@@ -43,10 +44,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool
     definition = _share(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Batches) -> Iterator[dict]:
-        encoder, vocabulary = _TextEncoder(definition.value), _vocabulary(definition.value)
+        # A worker keeps a broadcast value between its tasks, and with it the encoder that it built.
+        if "encoder" not in definition.value:
+            definition.value["encoder"] = _TextEncoder(definition.value)
+        encoder = definition.value["encoder"]
         for batch in slices(batches):
             ids = encoder.encode(batch["text"])
-            decoded = {"decoded": _decode(ids, vocabulary)} if with_decoded else {}
+            decoded = {"decoded": _decode(ids, encoder.vocabulary)} if with_decoded else {}
             yield {"token_ids": ids, "n_tokens": ids.value_lengths(), **decoded}
 
     fields = "token_ids array<int>, n_tokens bigint" + (", decoded string" if with_decoded else "")
@@ -103,7 +107,7 @@ def _decode(ids: pa.Array, vocabulary: pa.Array) -> pa.Array:
 
 
 class _TextEncoder:
-    """One task's encoder, with its memory of words."""
+    """An encoder with a bounded memory of the words that it has met."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
@@ -113,37 +117,36 @@ class _TextEncoder:
         splitter = Tokenizer.from_str(json.dumps(bare))
         self._normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
-        self._special_ids = _special_ids(definition)
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._specials = {f" {token}": [number] for token, number in _special_ids(definition).items()}
+        longest_first = sorted(_special_ids(definition), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._known: dict[bytes, tuple[int, ...]] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self.vocabulary = _vocabulary(definition)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words, bounds = split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = as_bytes(coded.dictionary)
-        new = self._encode_words([word for word in distinct if word not in self._known])
-        table = [new[word] if word in new else self._known[word] for word in distinct]
-        short = (entry for entry in new.items() if len(entry[0]) <= _REMEMBERED_WORD_BYTES)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        by_word = pa.array(table, pa.list_(pa.int32())).take(coded.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, tuple[int, ...]]:
+        # The known words go first, so that they keep their numbers and the new ones come after them.
+        known = len(self._known_words)
+        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(as_bytes(coded.dictionary[known:]))])
+        if coded.dictionary.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._known_words, self._known_ids = coded.dictionary, ids
+        return _regrouped(ids.take(coded.indices[known:]), bounds)
+
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
         split = [self._pieces(word.decode(errors="replace")) for word in words]
-        ids: dict = self._trie.encode({piece for pieces in split for piece in pieces if isinstance(piece, str)})
-        ids.update({number: [number] for number in self._special_ids.values()})
-        return {
-            word: tuple([number for piece in pieces for number in ids[piece]])
-            for word, pieces in zip(words, split)
-        }
-
-    def _pieces(self, word: str) -> list[str | int]:
-        """What a word falls into: strings to merge within, and the ids of special tokens."""
-        pieces: list[str | int] = []
-        for part in self._special.split(word):
-            if part in self._special_ids:
-                pieces.append(self._special_ids[part])
-            else:
-                pieces += [piece for piece, _ in self._split(self._normalise(part))]
-        return pieces
+        pieces = list(chain.from_iterable(split))
+        ids = self._trie.encode(set(pieces) - self._specials.keys()) | self._specials
+        return _regrouped(pa.array([ids[piece] for piece in pieces], _IDS), offsets_of(list(map(len, split))))
+
+    def _pieces(self, word: str) -> list[str]:
+        """What a word falls into: strings to merge within, and special tokens, marked by a space."""
+        if not self._special.search(word):
+            return [piece for piece, _ in self._split(self._normalise(word))]
+        parts = enumerate(self._special.split(word))
+        return [piece for at, part in parts for piece in ([f" {part}"] if at % 2 else self._pieces(part))]
+
+
+def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Join the lists between each two bounds into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
