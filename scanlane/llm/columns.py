@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+BLANKS = " \t\n\v\f\r"
 
 
 def words(text: Column) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanlane.llm.columns import WORD, indexes, let, words
+from scanlane.llm.columns import BLANKS, WORD, indexes, let, words
 
 # Common English terms of abuse, in lower case.
 INSULTS = (
@@ -13,6 +15,8 @@ INSULTS = (
     "moron", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
 )
 
+_START_BITS = 31
+
 
 def word_count(text: Column) -> Column:
     return F.size(words(text))
@@ -20,7 +24,7 @@ def word_count(text: Column) -> Column:
 
 def word_characters(text: Column) -> Column:
     """The characters that are not white space."""
-    for blank in " \t\n\v\f\r":
+    for blank in BLANKS:
         text = F.replace(text, F.lit(blank))
     return F.length(text)
 
@@ -40,9 +44,9 @@ def non_letter_count(text: Column) -> Column:
 
 def insult_count(text: Column) -> Column:
     """The runs of letters that are one of `INSULTS`, in any case."""
-    lengths = f"{{{min(map(len, INSULTS))},{max(map(len, INSULTS))}}}+"
-    candidates = F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}})[A-Za-z]{lengths}(?!\p{{L}})"), 0)
-    return F.size(F.filter(candidates, lambda word: F.lower(word).isin(*INSULTS)))
+    # Matching the character before a word is far cheaper than looking behind at every position.
+    pattern = rf"\P{{L}}(?i:{'|'.join(INSULTS)})(?!\p{{L}})"
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
 
 
 def line_count(text: Column) -> Column:
@@ -58,26 +62,40 @@ def duplicate_line_count(text: Column) -> Column:
 def repeated_word_count(text: Column, width: int = 3) -> Column:
     """The words inside any window of `width` words that the text has twice or more.
 
-    Sorting the windows puts equal ones side by side, so a long text takes n log n steps.
+    Sorting puts equal windows side by side, so a long text takes n log n steps. All are first sorted
+    as plain numbers, a hash above the start; only those whose hash recurs are then compared as text.
     """
 
-    def sorted_windows(all_words: Column) -> Column:
-        def window(start: Column) -> Column:
-            phrase = F.concat_ws(" ", *(all_words[start + step] for step in range(width)))
-            return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def covered(all_words: Column) -> Column:
+        def window(start: Column) -> list[Column]:
+            return [all_words[start], *(all_words[start + step] for step in range(1, width))]
 
-        return F.sort_array(F.transform(indexes(F.size(all_words) - (width - 1)), window))
+        def hashed(start: Column) -> Column:
+            return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            phrase = window["phrase"]
-            return (phrase == F.get(windows, at - 1)["phrase"]) | (phrase == F.get(windows, at + 1)["phrase"])
+        def spelled(number: Column) -> Column:
+            start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+            return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-        starts = F.filter(windows, has_twin)["start"]
+        numbers = F.transform(indexes(F.size(all_words) - (width - 1)), hashed)
+        suspects = _recurring(numbers, lambda number: F.shiftright(number, _START_BITS))
+        starts = _recurring(F.transform(suspects, spelled), lambda suspect: suspect["phrase"])["start"]
         places = F.transform(starts, lambda start: F.array(*(start + step for step in range(width))))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return let(let(words(text), sorted_windows), covered)
+    return let(words(text), covered)
+
+
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. Items must sort by their key first."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), with_twin)
 
 
 def _filled_lines(text: Column) -> Column:
