@@ -63,7 +63,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = trial_output(spark)
     write_archive(read(spark, data_dir, "pages"), path)
     records = read_archive(spark, path, with_payload=False)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the documents that share 10 words in a row with a benchmark item, and where."""
+    """Find the documents that share 10 words in a row with a benchmark item, and with which."""
     found = find_contamination(_documents(spark, data_dir), read(spark, data_dir, "benchmark"), window=10)
     return found.select(
         "doc_id",
@@ -103,7 +103,6 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         _digest(F.col("item_ids"), ",").alias("items_sha256"),
         "contaminated",
-        F.to_json("hit_spans").alias("hit_spans"),
     )
 
 
