@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scanlane.functions.rules import known_modality, usable_thickness
 from scanlane.functions.times import latest, plus_seconds
 from scanlane.operators.records import distinct_records
-from scanlane.operators.skew import join_groups
+from scanlane.operators.skew import lookup
 from scanlane.schemas import MODALITIES
 
 HOLDOUT_DAYS = 14
@@ -53,10 +53,8 @@ def predict(records: DataFrame, model: DataFrame) -> DataFrame:
     by_bin = F.map_from_entries(F.collect_list(F.struct("bin", F.struct(*MODALITIES))))
     profile = F.struct(F.struct(*sums).alias("counts"), by_bin.alias("bins"))
     fleet = model.groupBy("bin").agg(*sums).agg(profile).scalar()
-    devices = model.groupBy("device_id").agg(
-        profile.alias("device"), F.sum(sum(map(F.col, MODALITIES))).alias("trained_on")
-    )
-    rows = join_groups(records, devices, ["device_id"], "trained_on", "left").withColumns(
+    devices = model.groupBy("device_id").agg(profile.alias("device"))
+    rows = lookup(records, devices, ["device_id"], "left").withColumns(
         {"fleet": fleet, "bin": _thickness_bin(), **dict.fromkeys(MODALITIES, F.lit(1 / 3))}
     )
     for level in ("fleet.counts", "fleet.bins[bin]", "device.counts", "device.bins[bin]"):

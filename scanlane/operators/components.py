@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.operators.skew import HotKeys, frequent_keys, join_groups, largest_groups, salted_join
+from scanlane.operators.skew import HotKeys, frequent_keys, join_groups, largest_groups, lookup, salted_join
 from scanlane.sources.scratch import stage
 
 
@@ -26,8 +26,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
         .where("anchor != last")
     )
     # Tying members to their link's anchor takes one edge each, not one per pair.
-    anchors = stage(shared.select("link", "anchor"))
-    tied = salted_join(memberships, anchors, ["link"], frequent_keys(memberships, ["link"]))
+    tied = lookup(memberships, shared.drop("last"), ["link"])
     return connected_components(tied.selectExpr("member as node", "anchor as other"))
 
 

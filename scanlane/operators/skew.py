@@ -141,12 +141,20 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key, which may lack some of their keys, even hot ones.
+
+    The table is staged, so Spark broadcasts it only if its measured size allows it.
+    """
+    return salted_join(rows, stage(table), keys, frequent_keys(rows, keys), how)
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:
     """Give each row the columns of its group, whose `size` column counts the group's rows.
 
-    The groups are staged, so Spark broadcasts them only if their measured size allows it.
+    Unlike `lookup`, this reads the rows only once, but no large group may be missing from `groups`.
     """
     groups = stage(groups)
     return salted_join(rows, groups, keys, largest_groups(groups, keys, F.col(size)), how)

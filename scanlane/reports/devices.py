@@ -21,7 +21,7 @@ from scanlane.functions.times import (
 )
 from scanlane.operators.percentiles import exact_percentiles
 from scanlane.operators.records import distinct_records
-from scanlane.operators.skew import join_groups
+from scanlane.operators.skew import join_groups, lookup
 from scanlane.schemas import RECORDS
 
 PROTOCOL = ["device_id", "modality"]
@@ -68,10 +68,10 @@ def modality_mismatches(records: DataFrame) -> DataFrame:
         .count()
         .withColumn("total", F.sum("count").over(Window.partitionBy("device_id")))
         .where("count * 2 > total and count < total")
-        .selectExpr("device_id", "modality as usual_modality", "count / total as usual_share", "total")
+        .selectExpr("device_id", "modality as usual_modality", "count / total as usual_share")
     )
     return (
-        join_groups(usable, usual, ["device_id"], "total")
+        lookup(usable, usual, ["device_id"])
         .where("modality != usual_modality")
         .select(*usable.columns, "usual_modality", "usual_share")
         .distinct()
