@@ -12,7 +12,8 @@ still ignore junk. Three text edits before a single parse close the gap:
 
 Values come back as *tokens*: a space and the text for a JSON string, compact JSON for any other
 value, and SQL null for an absent key. The functions at the end turn tokens into typed columns.
-Bare `NaN`, `Infinity` and `-Infinity` are numbers, and the last of a repeated key wins.
+Bare `NaN`, `Infinity` and `-Infinity` are numbers, and the last of a repeated key wins. The escape
+of a lone surrogate, which UTF-8 cannot hold, becomes U+FFFD and its four digits, so texts stay distinct.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ _MARK = " "
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 _UP_TO_NULL_VALUE = r'\G((?:"[^"]*+"|[^":]++|:(?!\s*+null))*+:\s*+)null'
 _MARKED_OR_QUOTED = r'(?:(") |")((?:[^"\\]++|\\.)*+)"'
+_HIGH, _LOW = "d[89ab][0-9a-f]{2}", "d[c-f][0-9a-f]{2}"
+_BEFORE_LONE_SURROGATE = rf"\\u(?i:(?={_HIGH}(?!\\u{_LOW}))|(?={_LOW})(?<!\\u{_HIGH}\\u))"
 _NUMERIC_STRING = r"(?i)\A [+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]++)?|inf|infinity|nan)\z"
 
 
@@ -92,6 +95,7 @@ def _with_marked(df: DataFrame, text: Column) -> DataFrame:
     trimmed = F.expr("trim(trailing ' \t\r\n' from _raw)")
     respelled = F.replace(trimmed, F.lit("\\\\"), F.lit("\\u005c"))
     respelled = F.replace(respelled, F.lit('\\"'), F.lit("\\u0022"))
+    respelled = F.regexp_replace(respelled, _BEFORE_LONE_SURROGATE, "�")
     is_plain = raw.endswith("}") & ~raw.contains("\\")
 
     # Spark would also take +INF, -INF and +Infinity for numbers.
