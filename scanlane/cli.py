@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from scanlane.plans import analytics, backfill, bulk_load, flow, increments, intake, store, worker
+from scanlane.plans import analytics, backfill, bulk_load, erasure, flow, increments, intake, store, upkeep, worker
 from scanlane.queries.catalog import all_queries
 from scanlane.session import build_session
 from scanlane.streaming import deadlines, monitors, subscriptions
@@ -52,14 +52,20 @@ JOBS: dict[str, Callable] = {
     "drain-topic": worker.drain_topic,
     "triage": worker.triage_rejections,
     "score": worker.score_deliveries,
+    "score-by-table": worker.score_by_table,
     "flow": flow.run_flow,
     "reload-day": store.reload_day,
     "merge": store.merge_deliveries,
+    "compact-merged": store.compact_merged_store,
     "compact": store.compact_records,
     "revalidate": store.quarantine_records,
     "export": store.export_pseudonymized,
     "publish-store": store.publish_store,
+    "erase": erasure.erase_patients,
+    "create-ledger": upkeep.create_ledger,
+    "snapshot-ledger": upkeep.snapshot_ledger,
     "restore-ledger": store.restore_ledger,
+    "list-superseded": upkeep.list_superseded,
     "backfill-intake": backfill.backfill_intake,
     "backfill-logs": backfill.backfill_logs,
     "sketch-patients": analytics.save_patient_sketches,
@@ -135,6 +141,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = JOBS[command](SparkSession.getActiveSession() or build_session(master), **arguments)
     if isinstance(result, StreamingQuery):
         _run_until_stopped(result)
+    elif isinstance(result, list):
+        for line in result:
+            print(line)
 
 
 def _run_until_stopped(query: StreamingQuery) -> None:

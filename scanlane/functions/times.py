@@ -13,6 +13,9 @@ DAY_US = 24 * HOUR_US
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+# A time in the first century, before any that a table holds.
+EARLIEST_US = -700_000 * DAY_US
+
 
 def floor_div(value: Column, divisor: Column | int) -> Column:
     """Exact integer division towards minus infinity."""

@@ -11,37 +11,56 @@ from pyspark.sql import functions as F
 
 from scanlane.functions.rules import known_modality, usable_thickness
 from scanlane.operators.outcomes import Step
-from scanlane.schemas import RECORD_FIELDS
+from scanlane.operators.skew import lookup
+from scanlane.schemas import RECORD_FIELDS, THICKNESS_MODEL
 
 # Takes a frame with the record's fields and returns one number per row, NaN for no opinion.
 Model = Callable[[pd.DataFrame], "pd.Series | np.ndarray"]
 
+# Into how many parts a batch is cut to find the records on which a model fails.
+_PARTS = 16
+
 
 def scoring_step(model: Model) -> Step:
-    """A step for `judge_deliveries` that adds the model's `score`.
+    """A processing step that adds the model's `score`.
 
-    The model sees Arrow-sized batches of the complete records. If it raises, the batch is halved
-    until the offending records are found; only they get a `step_error` and are rejected. It must
-    be free of side effects, as it also sees records that turn out to be duplicates.
+    The model sees Arrow-sized batches of records. If it raises, or returns another number of scores,
+    the batch is cut up until the offending records are found; only they get a `step_error` and are
+    rejected. It should be free of side effects, as it may thus see a record more than once.
     """
 
     def score(records: pd.DataFrame) -> pd.DataFrame:
         try:
-            scores, error = np.asarray(model(records), dtype="float64"), None
+            scores, error = np.asarray(model(records), dtype="float64").reshape(len(records)), None
         except Exception as failure:
             if len(records) > 1:
-                half = len(records) // 2
-                return pd.concat([score(records.iloc[:half]), score(records.iloc[half:])])
+                size = 1
+                while size * _PARTS < len(records):
+                    size *= _PARTS
+                return pd.concat(score(records.iloc[at : at + size]) for at in range(0, len(records), size))
             scores, error = np.nan, f"{type(failure).__name__}: {failure}"
         return pd.DataFrame({"score": scores, "step_error": error}, index=records.index)
 
-    @F.pandas_udf("score double, step_error string")
-    def score_complete(records: pd.DataFrame, complete: pd.Series) -> pd.DataFrame:
-        return score(records[complete]).reindex(records.index)
+    def step(due: DataFrame) -> DataFrame:
+        result = F.pandas_udf(score, "score double, step_error string")(F.struct(*RECORD_FIELDS))
+        return due.withColumn("result", result).select(*due.columns, "result.*")
+
+    return step
+
+
+def stored_model_step(model: DataFrame) -> Step:
+    """A processing step that scores a thickness by its distance, in spreads, from its device's centre.
+
+    The model grows with the fleet, so it is joined rather than collected. The score is null where it
+    has no usable parameters for a record's device and modality; the step never fails.
+    """
+    centre, spread = F.col("center_mm"), F.col("spread_mm")
+    usable = model.where(~F.isnan(centre) & ~F.isnan(spread) & (spread > 0)).distinct()
 
-    def step(decoded: DataFrame) -> DataFrame:
-        result = score_complete(F.struct(*RECORD_FIELDS), "complete")
-        return decoded.withColumn("result", result).select(*decoded.columns, "result.*")
+    def step(due: DataFrame) -> DataFrame:
+        score = F.when(usable_thickness(), F.abs(F.col("slice_thickness") - centre) / spread)
+        matched = lookup(due, usable, THICKNESS_MODEL.key, "left")
+        return matched.select(*due.columns, score.alias("score"), F.lit(None).cast("string").alias("step_error"))
 
     return step
 

@@ -2,7 +2,8 @@
 
 Duplicates do not extend a mark, so each winner depends on the one before it. Deliveries at hours
 0, 20, 30, 50 and 55 give winners at 0, 30 and 55, which no window or session can express. Ordinary
-ids are therefore shuffled once, sorted and scanned.
+ids are shuffled once. Most are gone before their first mark expires, which a window settles; only
+the others are sorted and scanned.
 
 A hot id may carry a third of the traffic, so its scan is split, without changing the result:
 
@@ -11,9 +12,14 @@ A hot id may carry a third of the traffic, so its scan is split, without changin
 2. A winner is thus either the first eligible delivery of its cell, or the first one after the
    expiry of a winner of the same band. Each band, on its own, keeps only the deliveries that can
    be reached that way. In the n-th period that is at most n per cell, however busy the cell is.
-3. The real scan runs over these few contenders and finds, for each cell, the one or two marks
-   that reach into it.
-4. The deliveries join those marks by id and cell, which spreads the id over all of its cells.
+3. The periods are grouped into *blocks*, about as many as each has periods. A block's first winner
+   is one of its earliest contenders, and for each of those the block, on its own, finds which last
+   winner would follow. One short scan over these few *routes* picks the true last winner of each.
+4. Each block is scanned from the last winner of the block before. That finds, for each cell, the
+   one or two marks that reach into it.
+5. The deliveries join those marks by id and cell, which spreads the id over all of its cells.
+
+Bands do the most where periods are few, and blocks where they are many.
 """
 
 from __future__ import annotations
@@ -22,11 +28,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from scanlane.functions.times import SECOND_US, floor_div
+from scanlane.functions.times import SECOND_US, floor_div, time_span
 from scanlane.operators import expiry_scans
 from scanlane.operators.ledger import with_live_mark
 from scanlane.operators.records import drop_copies
@@ -38,6 +44,7 @@ from scanlane.sources.scratch import stage
 cloudpickle.register_pickle_by_value(expiry_scans)
 
 _TIMELINE = ("event_id", "ttl_seconds")
+_BLOCK = (*_TIMELINE, "block")
 _TURN = ("at", "message_id", "attempt")
 
 
@@ -71,7 +78,7 @@ def dedup_ttl(
 
     # The ledger's window, the removal of copies and the scan all share one shuffle by id.
     ordinary = _with_seen(keyed, ledger, ~is_hot, HotKeys()).repartition("event_id")
-    judged = _scan(_on_timelines(drop_copies(ordinary), ttls), _TURN, holder_columns)
+    judged = _settle(_on_timelines(drop_copies(ordinary), ttls), holder_columns)
     if hot:
         # A hot id may be made of copies, so here they are removed before anything else.
         marks = None if ledger is None else ledger.distinct()
@@ -110,37 +117,62 @@ def _on_timelines(rows: DataFrame, ttls: Sequence[int]) -> DataFrame:
     )
 
 
-def _scan(rows: DataFrame, order: Sequence[str], copied: Sequence[str]) -> DataFrame:
-    """Add `duplicate` and the holder's `copied` columns to rows that are partitioned by timeline."""
+def _claim(copied: Sequence[str]) -> Column:
+    """The mark that a delivery would set, ordered by its turn; null unless it is eligible."""
+    return F.when(F.col("eligible"), F.struct(F.struct(*_TURN).alias("turn"), "until", *copied))
+
+
+def _verdict(holder: Column, copied: Sequence[str]) -> list[Column]:
+    """`duplicate` and the holder's columns, given the claim that covers a delivery, if one does."""
+    duplicate = F.coalesce(holder["turn"] != F.struct(*_TURN), F.lit(False)).alias("duplicate")
+    return [duplicate, *(holder[name].alias(f"holder_{name}") for name in copied)]
+
+
+def _settle(rows: DataFrame, copied: Sequence[str]) -> DataFrame:
+    """Add `duplicate` and the holder's `copied` columns. Only ids that outlast a mark reach Python."""
+    timeline, first = Window.partitionBy(*_TIMELINE), F.col("first_claim")
+    opened = rows.withColumns(
+        {"first_claim": F.min(_claim(copied)).over(timeline), "last_at": F.max("at").over(timeline)}
+    )
+    outlasts = F.coalesce(F.col("last_at") >= first["until"], F.lit(False))
+    holder = F.when(first["turn"] <= F.struct(*_TURN), first)
+    brief = opened.where(~outlasts).select(*rows.columns, *_verdict(holder, copied))
+    return brief.unionByName(_scan(opened.where(outlasts).select(*rows.columns), _TIMELINE, _TURN, copied))
+
+
+def _scan(rows: DataFrame, group: Sequence[str], order: Sequence[str], copied: Sequence[str]) -> DataFrame:
+    """Add `duplicate` and the holder's `copied` columns to rows that are partitioned by `group`."""
     added = [StructField("duplicate", BooleanType())]
     added += [StructField(f"holder_{name}", rows.schema[name].dataType) for name in copied]
-    scan = partial(expiry_scans.mark_duplicates, group=_TIMELINE, copied=copied)
-    in_order = rows.sortWithinPartitions(*_TIMELINE, *order)
-    return in_order.mapInArrow(scan, StructType([*rows.schema, *added]))
+    scan = partial(expiry_scans.mark_duplicates, group=group, copied=copied)
+    return rows.sortWithinPartitions(*group, *order).mapInArrow(scan, StructType([*rows.schema, *added]))
 
 
 def _split_scan(rows: DataFrame, copied: Sequence[str]) -> DataFrame:
-    """The same result as `_scan`, by the four steps above."""
+    """The same result as `_settle`, by the five steps above."""
     at, ttl, turn = F.col("at"), F.col("until") - F.col("at"), F.struct(*_TURN)
     width = F.greatest(floor_div(ttl, fan_out(rows)), F.lit(SECOND_US))
     cell = at - F.pmod(at, ttl) % width
+    first, last = time_span(rows, "delivered_at") or (0, 0)
+    block_no = floor_div(at, ttl * F.ceil(F.sqrt((last - first + 1) / ttl)))
 
     # Of the deliveries of one instant, only the first eligible one matters.
-    claim = F.when(F.col("eligible"), F.struct(turn.alias("turn"), "until", *copied))
     instants = (
         rows.groupBy(*_TIMELINE, "at", "until")
-        .agg(F.min(claim).alias("claim"))
-        .withColumns({"cell": cell, "band": F.pmod(cell, ttl), "eligible": F.isnotnull("claim")})
+        .agg(F.min(_claim(copied)).alias("claim"))
+        .withColumns({"cell": cell, "band": F.pmod(cell, ttl), "block": block_no})
+        .withColumn("eligible", F.isnotnull("claim"))
     )
     band = [*_TIMELINE, "band"]
-    contenders = (
+    contenders = stage(
         instants.repartition(*band)
         .sortWithinPartitions(*band, "at")
         .mapInArrow(partial(expiry_scans.keep_contenders, group=band), instants.schema)
     )
+    seeds = _last_winners(contenders).withColumns({"block": F.col("block") + 1, "cell": F.lit(None)})
     marks = (
-        _scan(contenders.repartition(*_TIMELINE), ["at"], ["claim"])
-        .where("holder_claim is not null")
+        _scan(contenders.unionByName(seeds).repartition(*_BLOCK), _BLOCK, ["at"], ["claim"])
+        .where("holder_claim is not null and cell is not null")
         .select(*(F.col(key).alias(f"_{key}") for key in (*_TIMELINE, "cell")), "holder_claim")
         .distinct()
     )
@@ -149,34 +181,31 @@ def _split_scan(rows: DataFrame, copied: Sequence[str]) -> DataFrame:
     covers = [F.col(key) == F.col(f"_{key}") for key in _TIMELINE]
     covers += [cell == F.col("_cell"), holder["turn"] <= turn, at < holder["until"]]
     # Staged marks have a known size, so they are broadcast unless there are too many.
-    return rows.join(stage(marks), covers, "left").select(
-        *rows.columns,
-        F.coalesce(holder["turn"] != turn, F.lit(False)).alias("duplicate"),
-        *(holder[name].alias(f"holder_{name}") for name in copied),
+    return rows.join(stage(marks), covers, "left").select(*rows.columns, *_verdict(holder, copied))
+
+
+def _last_winners(contenders: DataFrame) -> DataFrame:
+    """The contenders that are the last winner of their block."""
+    claims = contenders.where("eligible").select(*_BLOCK, "eligible", "at", "until")
+    routes = (
+        claims.repartition(*_BLOCK)
+        .sortWithinPartitions(*_BLOCK, "at")
+        .mapInArrow(partial(expiry_scans.trace_routes, group=_BLOCK), claims.schema)
     )
+    taken = _scan(routes.repartition(*_TIMELINE), _TIMELINE, ["at"], ()).where("not duplicate")
+    return contenders.join(taken.select(*_TIMELINE, "until"), [*_TIMELINE, "until"], "left_semi")
 
 
-def dedup_at(deliveries: DataFrame, now: Column, ledger: DataFrame | None = None) -> DataFrame:
-    """Add `duplicate` to deliveries that all arrive at one instant, such as a live micro-batch.
+def dedup_at(deliveries: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Add `duplicate` to deliveries with ids that all arrive at one instant, such as a live micro-batch.
 
-    Nothing expires within an instant, so a delivery is a duplicate if the ledger holds its id or
-    an eligible delivery goes before it. They are taken in the order of their unique `position`.
+    Nothing expires within an instant, so a delivery is a duplicate if its id is `held` by a live mark
+    or an eligible delivery goes before it, in the order of publishing.
     """
-    keyed = deliveries.where("event_id is not null")
-    hot = frequent_keys(keyed, ["event_id"])
-    if ledger is not None:
-        held = ledger.where(F.col("expires_at") > now).selectExpr("event_id", "true as eligible")
-        keyed = keyed.unionByName(held, allowMissingColumns=True)
-    swept = running(
-        keyed,
-        ["event_id"],
-        [F.asc_nulls_first("position")],
-        inclusive=False,
-        hot=hot,
-        duplicate=(F.max, F.col("eligible")),
-    )
-    return (
-        swept.where("position is not null")
-        .unionByName(deliveries.where("event_id is null"), allowMissingColumns=True)
-        .fillna({"duplicate": False})
-    )
+    hot = frequent_keys(deliveries, ["event_id"])
+    if held is not None:
+        marks = held.selectExpr("event_id", "true as eligible")
+        deliveries = deliveries.unionByName(marks, allowMissingColumns=True)
+    order = ["published_at", "message_id", "position"]
+    swept = running(deliveries, ["event_id"], order, inclusive=False, hot=hot, duplicate=(F.max, F.col("eligible")))
+    return swept.where("position is not null").fillna({"duplicate": False})

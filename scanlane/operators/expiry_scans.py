@@ -1,8 +1,8 @@
-"""The two sequential scans of expiring deduplication, for `mapInArrow`. See `dedup` for the method.
+"""The sequential scans of expiring deduplication, for `mapInArrow`. See `dedup` for the method.
 
-Both stream through a partition that is sorted by group and time, and keep only a few values from
-one Arrow batch to the next. They read three columns: `eligible`, whether the row could set a mark;
-`at`, its time; and `until`, when that mark would expire.
+Each streams through a partition that is sorted by group and time, and remembers no more than one
+mark's duration of it. They read three columns: `eligible`, whether the row could set a mark; `at`,
+its time; and `until`, when that mark would expire.
 """
 
 from collections import deque
@@ -55,6 +55,42 @@ def keep_contenders(batches: Batches, group: Sequence[str]) -> Batches:
         yield batch.filter(pa.array(kept))
 
 
+def trace_routes(batches: Batches, group: Sequence[str]) -> Batches:
+    """For a block's eligible rows that could be its first winner: as `until`, the last winner's expiry.
+
+    Any mark from before has expired one mark's duration after the block's first row, so only rows up
+    to there can be first. Routes that meet go on as one, and of neighbours that end alike only the
+    last is kept: a scan that would have taken another of them takes that one instead.
+    """
+    routes: deque[tuple[int, list[int]]] = deque()
+    opening, last_start = None, 0
+    for batch, rows in _rows(batches, group):
+        for row, (_, at, until, new_group) in enumerate(rows):
+            if new_group:
+                if routes:
+                    yield _route_rows(opening, routes)
+                routes, opening, last_start = deque(), batch.slice(row, 1), until
+            starts = [at] if last_start is not None else []
+            if starts and at >= last_start:
+                last_start = None
+            while routes and routes[0][0] <= at:
+                shorter, starts = sorted((starts, routes.popleft()[1]), key=len)
+                starts += shorter
+            if starts:
+                routes.append((until, starts))
+    if routes:
+        yield _route_rows(opening, routes)
+
+
+def _route_rows(opening: pa.RecordBatch, routes: Sequence[tuple[int, list[int]]]) -> pa.RecordBatch:
+    """Copies of a block's first row, with the start and end of each route as `at` and `until`."""
+    starts, ends = np.array(sorted((start, end) for end, starts in routes for start in starts)).T
+    kept = np.append(ends[:-1] != ends[1:], True)
+    copies = opening.take(np.zeros(kept.sum(), int))
+    columns = {**dict(zip(copies.column_names, copies.columns)), "at": starts[kept], "until": ends[kept]}
+    return pa.RecordBatch.from_pydict(columns, copies.schema)
+
+
 def _rows(batches: Batches, *groupings: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, Iterator]]:
     """Each batch with its rows as (eligible, at, until) and, per grouping, whether a group starts."""
     previous = {}

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import latest, plus_seconds
+from scanlane.functions.times import latest, micros_between, plus_seconds
 from scanlane.operators.skew import HotKeys, running
 from scanlane.schemas import TTL_SECONDS
+from scanlane.sources.scratch import stage
 
 
 def flag_seen(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -40,24 +41,46 @@ def with_live_mark(keyed: DataFrame, ledger: DataFrame, hot: HotKeys | None = No
     )
 
 
+def delivery_key(deliveries: DataFrame) -> list[str]:
+    """The columns that identify a delivery. Only those of a live topic have a `position`."""
+    return [name for name in ("message_id", "attempt", "position") if name in deliveries.columns]
+
+
 def new_marks(outcomes: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """The marks that processed deliveries set. Generated ids never recur, so they get none."""
     return outcomes.where("outcome = 'processed' and not id_generated").select(
         "event_id",
         F.col("delivered_at").alias("processed_at"),
         plus_seconds("delivered_at", ttl_seconds).alias("expires_at"),
+        _holder(outcomes),
     )
 
 
-def update_ledger(
-    ledger: DataFrame | None, outcomes: DataFrame, as_of: Column, ttl_seconds: int = TTL_SECONDS
-) -> DataFrame:
+def marks_against(deliveries: DataFrame, marks: DataFrame | None) -> DataFrame | None:
+    """The periods in which marks block the ids of these deliveries, as plain marks.
+
+    A mark that has a `holder` also reaches back as far as it lasts, so that a late delivery cannot
+    succeed just before it. It does not count if its holder is among the deliveries: those are being
+    judged again. The ledger can be far larger than they are, so its other ids are left out first.
+    """
+    if marks is None or "holder" not in marks.columns:
+        return marks
+    keyed = deliveries.where("event_id is not null")
+    others = marks.join(keyed.select("event_id").distinct(), "event_id", "left_semi")
+    others = others.join(keyed.select("event_id", _holder(keyed)), ["event_id", "holder"], "left_anti")
+    lead = F.when(F.col("holder").isNull(), 0).otherwise(micros_between("processed_at", "expires_at") - 1)
+    start = F.timestamp_micros(F.unix_micros("processed_at") - lead)
+    return stage(others.select("event_id", start.alias("processed_at"), "expires_at"))
+
+
+def _holder(deliveries: DataFrame) -> Column:
+    return F.concat_ws(":", *delivery_key(deliveries)).alias("holder")
+
+
+def live_marks(marks: DataFrame, as_of: Column) -> DataFrame:
     """One mark per id that outlasts `as_of`: the longest-lasting, then the most recent."""
-    marks = new_marks(outcomes, ttl_seconds)
-    if ledger is not None:
-        marks = marks.unionByName(ledger)
     return (
-        marks.where(as_of.isNull() | (F.col("expires_at") > as_of))
+        marks.where(F.col("expires_at") > as_of)
         .groupBy("event_id")
         .agg(F.max(F.struct("expires_at", "processed_at")).alias("mark"))
         .select("event_id", "mark.processed_at", "mark.expires_at")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.operators.codec import decode_messages
 from scanlane.operators.dedup import dedup_ttl
-from scanlane.schemas import TTL_SECONDS
+from scanlane.operators.ledger import delivery_key, marks_against
+from scanlane.schemas import RECORD_FIELDS, TTL_SECONDS
 from scanlane.sources.scratch import stage
 
 ACKNOWLEDGED = ("processed", "duplicate")
@@ -17,42 +19,43 @@ REJECTED = ("missing_field", "bad_id", "undecodable")
 
 _JUDGED_BY = ("message_id", "attempt", "delivered_at", "id_kind", "event_id", "complete", "eligible")
 
-# A user's processing step. It gets decoded deliveries and returns each of them with its own
-# result columns and `step_error`, which is null unless the step failed for that row.
+_DEDUPLICATED_BY = ("message_id", "attempt", "position", "delivered_at", "published_at", "event_id", "eligible")
+
+# A user's processing step. It gets decoded deliveries and returns each of them with `step_error`,
+# which is null unless the step failed for that row, and with a `score` if it has one.
 Step = Callable[[DataFrame], DataFrame]
 
+# How often in one run the step may fail on an id before all of its other deliveries are tried at once.
+_ORDERLY_TRIES = 3
+
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Hand each message to the worker as attempt 1, at the moment it was published."""
     return messages.withColumnRenamed("published_at", "delivered_at").withColumn("attempt", F.lit(1))
 
 
-def prepare_deliveries(
-    deliveries: DataFrame, keep: Sequence[str] = (), step: Step | None = None
-) -> DataFrame:
+def prepare_deliveries(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode deliveries and narrow them to what judging needs, plus the columns in `keep`.
 
     A delivery is `eligible` if it would be processed unless its id is marked. Only the others can
     be rejected, so where only their payloads matter, keep `unfit_data` instead of `data`.
     """
-    decoded = decode_messages(deliveries)
-    decoded = step(decoded) if step else decoded.withColumn("step_error", F.lit(None).cast("string"))
-    eligible = F.col("complete") & (F.col("id_kind") != "bad") & F.col("step_error").isNull()
-    flagged = decoded.withColumns(
+    eligible = F.col("complete") & (F.col("id_kind") != "bad")
+    flagged = decode_messages(deliveries).withColumns(
         {"eligible": eligible, "unfit_data": F.when(~eligible, F.col("data"))}
     )
-    return flagged.select(*_JUDGED_BY, *keep)
+    return flagged.select(*dict.fromkeys([*_JUDGED_BY, *keep]))
 
 
 def assign_event_id(deliveries: DataFrame) -> DataFrame:
     """Give each delivery without a sender's id one of its own, and flag it as `id_generated`.
 
     The id is derived from the delivery's identity, so a recomputed task or a rerun gives the
-    same one, while a redelivery gets another.
+    same one, while a redelivery gets another. It ends in a hash, so no sender hits it by chance.
     """
-    identity = [name for name in ("message_id", "attempt", "position") if name in deliveries.columns]
+    identity = F.concat_ws(":", *delivery_key(deliveries))
     generated = F.col("id_kind") == "generated"
-    made_up = F.concat_ws(":", F.lit("generated"), *identity)
+    made_up = F.concat_ws(":", F.lit("generated"), identity, F.left(F.md5(identity), F.lit(16)))
     event_id = F.when(generated, made_up).otherwise(F.col("event_id"))
     return deliveries.withColumns({"event_id": event_id, "id_generated": generated})
 
@@ -88,8 +91,79 @@ def judge_deliveries(
 ) -> DataFrame:
     """One row per distinct delivery with its `event_id`, `id_generated`, `outcome` and `ack`.
 
-    Payloads are parsed once, and only the input, record or step columns named in `keep` travel
-    on. A delivery on which `step` fails is rejected as `step_failed` and sets no mark.
+    Payloads are parsed once, and only the input or record columns named in `keep` travel on.
+    See `judge_prepared` for `step`, and `marks_against` for how the marks of `ledger` count.
+    """
+    prepared = stage(prepare_deliveries(deliveries, [*keep, *(RECORD_FIELDS if step else ())]))
+    dedup = partial(dedup_ttl, ttl_seconds=ttl_seconds, ledger=marks_against(prepared, ledger))
+    if keep or step:
+        return judge_prepared(prepared, dedup, step)
+    return route_outcomes(assign_event_id(dedup(prepared)))
+
+
+def judge_prepared(
+    prepared: DataFrame, dedup: Callable[[DataFrame], DataFrame], step: Step | None = None
+) -> DataFrame:
+    """Judge staged deliveries. `dedup` sees only ids and times, and its verdicts are staged in turn.
+
+    The result is thus cheap to read again, and each reader moves only the columns that it needs.
+    `step` runs on the deliveries that pass the duplicate check. One on which it fails is rejected as
+    `step_failed` and sets no mark, so the next delivery of that id gets its turn.
+    """
+    key = delivery_key(prepared)
+
+    def duplicates(rows: DataFrame) -> DataFrame:
+        keyed = rows.where("event_id is not null").select(*(c for c in _DEDUPLICATED_BY if c in rows.columns))
+        return stage(dedup(keyed).where("duplicate").select(*key, "event_id", "duplicate"))
+
+    rows, found = _once_each(prepared), duplicates(prepared)
+    if step:
+        results, found = _run_step(prepared, found, duplicates, step)
+        rows = _with_results(rows, results.join(found, key, "left_anti"))
+    return route_outcomes(assign_event_id(rows.join(found.drop("event_id"), key, "left")))
+
+
+def _once_each(deliveries: DataFrame) -> DataFrame:
+    key = delivery_key(deliveries)
+    return deliveries if "position" in key else deliveries.dropDuplicates(key)
+
+
+def _with_results(deliveries: DataFrame, results: DataFrame) -> DataFrame:
+    tried = deliveries.join(results.drop("event_id"), delivery_key(deliveries), "left")
+    return tried.withColumn("eligible", F.col("eligible") & F.col("step_error").isNull())
+
+
+def _run_step(
+    prepared: DataFrame, found: DataFrame, duplicates: Callable[[DataFrame], DataFrame], step: Step
+) -> tuple[DataFrame, DataFrame]:
+    """The step's results, and the duplicates as they are once its failures are known.
+
+    Only the ids whose winner failed are judged again. One that keeps failing would take a pass for
+    each of its deliveries, so the last pass tries them all; the outcomes are the same.
     """
-    prepared = stage(prepare_deliveries(deliveries, keep, step))
-    return route_outcomes(assign_event_id(dedup_ttl(prepared, ttl_seconds, ledger)))
+    key = delivery_key(prepared)
+
+    def run(due: DataFrame) -> DataFrame:
+        done = step(_once_each(due.where("eligible")))
+        return stage(done.select(*key, "event_id", *(c for c in done.columns if c not in due.columns)))
+
+    def failed_ids(tried: DataFrame) -> DataFrame:
+        return tried.where("step_error is not null and event_id is not null").select("event_id")
+
+    results = latest = run(prepared.join(found, key, "left_anti"))
+    troubled_ids = failed_ids(results)
+    if troubled_ids.isEmpty():
+        return results, found
+    troubled = stage(prepared.join(troubled_ids, "event_id", "left_semi"))
+    for failures in range(1, _ORDERLY_TRIES + 1):
+        due, revised = troubled.join(results, key, "left_anti"), None
+        if failures < _ORDERLY_TRIES:
+            revised = duplicates(_with_results(troubled, results))
+            latest = run(due.join(revised, key, "left_anti"))
+        else:
+            latest = run(due.join(failed_ids(latest), "event_id", "left_semi"))
+        results = results.unionByName(latest)
+        if failed_ids(latest).isEmpty():
+            break
+    revised = duplicates(_with_results(troubled, results)) if revised is None else revised
+    return results, found.join(troubled_ids, "event_id", "left_anti").unionByName(revised)

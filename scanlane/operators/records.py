@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scanlane.schemas import RECORD_FIELDS, RECORDS
 
+_PRECEDENCE = ("processed_at", "message_id", "attempt")
+
 
 def drop_copies(df: DataFrame) -> DataFrame:
     """Keep one of the rows that are equal in every column.
@@ -31,29 +33,24 @@ def processed_records(outcomes: DataFrame) -> DataFrame:
     return processed.withColumnRenamed("delivered_at", "processed_at")
 
 
-def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per `event_id`, the whole version that was processed last.
+def latest_versions(records: DataFrame) -> DataFrame:
+    """Per `event_id`, the whole version that was processed last; on equal times, that of a delivery."""
+    others = [name for name in records.columns if name not in ("event_id", *_PRECEDENCE)]
+    newest = F.max(F.struct(*_PRECEDENCE, *others)).alias("version")
+    return records.groupBy("event_id").agg(newest).select("event_id", "version.*")
+
+
+def merge_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Those of the incoming records, one per id, that are newer than every stored version of their id.
 
-    `merge_action` says how that version got there: `inserted` under a new id, `updated` over an
-    older version, or `kept` from the original store. On equal times a version that came from a
-    delivery beats one that did not, and a delivery that is merged again changes nothing.
+    `merge_action` is `inserted` for a new id and `updated` otherwise. Of the store, only the times of
+    the incoming ids go any further than its scan. Stage `incoming`, so that Spark knows its size.
     """
-    versions = stored.withColumn("stored", F.lit(True)).unionByName(
-        incoming.withColumn("stored", F.lit(False)), allowMissingColumns=True
-    )
-    precedence = ("processed_at", "message_id", "attempt", "stored")
-    version = F.struct(*precedence, "id_generated", "merge_action", *RECORD_FIELDS)
-    winners = (
-        versions.groupBy("event_id")
-        .agg(F.max(version).alias("version"), F.max("stored").alias("known"))
-        .select("event_id", "known", "version.*")
-    )
-    action = (
-        F.when(F.col("stored"), F.coalesce("merge_action", F.lit("kept")))
-        .when(F.col("known"), "updated")
-        .otherwise("inserted")
-    )
-    return winners.withColumn("merge_action", action).drop("known", "stored")
+    touched = stored.select("event_id", *_PRECEDENCE).join(incoming.select("event_id"), "event_id", "left_semi")
+    known = touched.groupBy("event_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("known"))
+    is_new = F.col("known").isNull()
+    newer = incoming.join(known, "event_id", "left").where(is_new | (F.struct(*_PRECEDENCE) > F.col("known")))
+    return newer.withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated")).drop("known")
 
 
 def latest_per_patient(records: DataFrame) -> DataFrame:

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlane.functions.times import plus_seconds
 from scanlane.operators.dedup import dedup_ttl
-from scanlane.operators.outcomes import (
-    assign_event_id,
-    first_deliveries,
-    prepare_deliveries,
-    route_outcomes,
-)
+from scanlane.operators.ledger import marks_against
+from scanlane.operators.outcomes import first_deliveries, judge_prepared, prepare_deliveries
 from scanlane.schemas import TTL_SECONDS
 from scanlane.sources.scratch import stage
 
@@ -48,35 +45,33 @@ def pending_retries(failing: DataFrame, as_of: Column) -> DataFrame:
     return failing.select("message_id", next_attempt, as_of.alias("delivered_at"), "data")
 
 
-def judge_possible_attempts(
+def judge_attempts(
     messages: DataFrame,
     max_attempts: int = MAX_ATTEMPTS,
     delay_seconds: int = RETRY_DELAY_SECONDS,
     ttl_seconds: int = TTL_SECONDS,
+    ledger: DataFrame | None = None,
     keep: Sequence[str] = (),
-) -> DataFrame:
-    """The outcome of every attempt that could be made if rejected messages come again after a delay.
+) -> tuple[DataFrame, DataFrame]:
+    """The outcome of every attempt that is made if rejected messages come again after a delay.
 
-    No loop is needed. An eligible message is acknowledged at once, and any other (`may_fail`) can
-    never set a mark, so its attempts affect nothing else. All of them are judged in one pass, and
-    `until_acknowledged` then picks those that are really made.
+    Returns those of the eligible messages, which are acknowledged at once, and those of the others.
+    No loop is needed: the others can never set a mark, so their attempts affect nothing else. All
+    that could be made are judged in one pass, and those after an acknowledgement are then dropped.
     """
     if max_attempts < 1 or delay_seconds < 0:
         raise ValueError("max_attempts must be at least 1 and delay_seconds at least 0")
     attempts = F.sequence(F.lit(1), F.when(F.col("eligible"), 1).otherwise(max_attempts))
     waited = (F.col("attempt") - 1).cast("bigint") * delay_seconds
-    offered = (
+    offered = stage(
         prepare_deliveries(first_deliveries(messages), keep)
         .withColumn("attempt", F.explode(attempts))
         .withColumn("delivered_at", plus_seconds("delivered_at", waited))
         .withColumn("may_fail", ~F.col("eligible"))
     )
-    return route_outcomes(assign_event_id(dedup_ttl(stage(offered), ttl_seconds)))
-
-
-def until_acknowledged(possible: DataFrame) -> DataFrame:
-    """Of each message's possible attempts, those up to the first one that is acknowledged."""
+    dedup = partial(dedup_ttl, ttl_seconds=ttl_seconds, ledger=marks_against(offered, ledger))
+    possible = judge_prepared(offered, dedup)
     in_order = Window.partitionBy("message_id").orderBy("attempt")
     settled = F.max("ack").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     retried = possible.where("may_fail").withColumn("settled", settled).where("settled is not true")
-    return possible.where("not may_fail").unionByName(retried.drop("settled"))
+    return possible.where("not may_fail"), retried.drop("settled")

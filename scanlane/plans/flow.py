@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from scanlane.operators.outcomes import first_deliveries
+from scanlane.operators.audit import audit_worker
+from scanlane.operators.codec import decode_messages
+from scanlane.operators.outcomes import assign_event_id, first_deliveries
 from scanlane.plans.intake import run_intake
-from scanlane.plans.worker import Sinks, consume
+from scanlane.plans.worker import Sinks, Worker
 from scanlane.schemas import TTL_SECONDS
+from scanlane.sources.folders import Folder
 from scanlane.sources.warehouse import Warehouse
 
 
@@ -18,25 +21,57 @@ def run_flow(
     *,
     strict_dates: bool = False,
     keep_event_id: bool = False,
+    ledger: str | None = None,
     ttl_seconds: int = TTL_SECONDS,
     outcomes: bool = True,
     audit: bool = True,
 ) -> Warehouse:
     """Run intake, then deliver each message of the written topic once and fill `store`.
 
+    The worker reads only those commits of the topic that no earlier run has finished.
+
     Args:
         requests: Parquet table of raw requests.
         output: Root folder of the tables to write.
         strict_dates: Also reject study dates that are not real YYYY-MM-DD days.
         keep_event_id: Publish the caller's event id. Without it no record is ever a duplicate.
+        ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
         ttl_seconds: How long a processed id blocks further deliveries.
         outcomes: Write every delivery with its payload and outcome to `outcomes`.
         audit: Write the steps of intake and worker to `audit`.
     """
-    warehouse = run_intake(
-        spark, requests, output, strict_dates=strict_dates, keep_event_id=keep_event_id, audit=audit
-    )
-    sinks = Sinks(outcomes=outcomes, store=True, audit=audit)
-    deliveries = first_deliveries(warehouse.topic.read())
-    consume(deliveries, warehouse, sinks, ttl_seconds, save_marks=keep_event_id)
+    warehouse = Warehouse(spark, output)
+    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(outcomes, store=True, audit=audit), ttl_seconds)
+    topic, progress = warehouse.topic, Folder(spark, warehouse.checkpoint("flow"))
+    finished = set(progress.children())
+    caught_up = finished >= topic.commits().keys()
+    run_intake(spark, requests, output, strict_dates=strict_dates, keep_event_id=keep_event_id, audit=audit)
+    pending = {name: place for name, place in topic.commits().items() if name not in finished}
+    deliveries = first_deliveries(topic.read_commits(list(pending.values())))
+    if caught_up and not keep_event_id:
+        _process_all(deliveries, worker)
+    else:
+        worker.consume(deliveries)
+    for name, place in pending.items():
+        progress.write_note(name, place)
     return warehouse
+
+
+def _process_all(deliveries: DataFrame, worker: Worker) -> None:
+    """Store messages that intake has just published without ids: all are new, distinct and sound.
+
+    With nothing to judge, nothing is staged or deduplicated. The other tables follow from the store.
+    """
+    warehouse, had_records = worker.warehouse, worker.warehouse.store.exists()
+    records = assign_event_id(decode_messages(deliveries)).withColumnRenamed("delivered_at", "processed_at")
+    warehouse.store.append(records, known_new=True)
+    stored = warehouse.store.around(deliveries, "delivered_at") if had_records else warehouse.store.read()
+    if stored is None:
+        return
+    if had_records:
+        stored = stored.join(deliveries.select("message_id"), "message_id", "left_semi")
+    judged = stored.selectExpr("*", "processed_at as delivered_at", "'processed' as outcome", "true as ack")
+    if worker.sinks.audit:
+        warehouse.audit.written_by("worker").append(audit_worker(judged), known_new=True)
+    if worker.sinks.outcomes:
+        warehouse.outcomes.append(judged, known_new=True)

@@ -1,89 +1,20 @@
-"""The worker in numbered steps, each of which starts from the marks that the one before left."""
+"""The worker as scheduled increments, each of which takes in whatever the ones before have not."""
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import SECOND_US, instant, to_micros
-from scanlane.operators.dedup import dedup_ttl
-from scanlane.operators.ledger import new_marks
-from scanlane.operators.outcomes import assign_event_id, prepare_deliveries, route_outcomes
-from scanlane.plans.worker import Sinks, read_ledger
-from scanlane.schemas import DELIVERIES, LEDGER, TTL_SECONDS
-from scanlane.session import concurrently
+from scanlane.functions.times import instant, to_micros
+from scanlane.plans.worker import Sinks, Worker
+from scanlane.schemas import DELIVERIES, TTL_SECONDS
 from scanlane.sources.scratch import stage, staging_scope
 from scanlane.sources.tables import read_table
-from scanlane.sources.versions import UpsertTable
 from scanlane.sources.warehouse import Warehouse
 
 
-class StepwiseWorker:
-    """The marks and tables of a worker that runs as increments or as micro-batches.
-
-    A step reads only what earlier steps wrote and commits by adding its version of the ledger
-    table, so repeating an interrupted step decides the same again and fills in what is missing.
-    With `max_changes`, a large ledger is rewritten only every that many steps.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        ledger_table: str,
-        sinks: Sinks,
-        first_ledger: str | None,
-        ttl_seconds: int,
-        max_changes: int = 0,
-    ):
-        self.warehouse = warehouse
-        self.sinks = sinks
-        self.first_ledger = first_ledger
-        self.ttl_seconds = ttl_seconds
-        self.ledger = UpsertTable(
-            warehouse.spark, warehouse.path(ledger_table), self._unreleased, max_changes=max_changes
-        )
-        self._release_us = 0
-
-    def unanswered(self, deliveries: DataFrame, step: int, first_us: int, last_us: int) -> DataFrame:
-        """Leave out the deliveries of a time range that have an outcome from another step."""
-        written = self.warehouse.outcomes.read_between(first_us, last_us)
-        answered = written.where(~F.col("batch_id").eqNullSafe(step))
-        return deliveries.join(answered, list(DELIVERIES.key), "left_anti")
-
-    def prepare(self, deliveries: DataFrame, step: int) -> tuple[DataFrame, DataFrame | None]:
-        """The decoded deliveries of a step, and the marks set so far for their ids.
-
-        The ledger can be far larger than a step, so its other marks stay out of the shuffle.
-        """
-        prepared = stage(prepare_deliveries(deliveries, self.sinks.columns(deliveries)))
-        spark, paths = self.warehouse.spark, self.ledger.paths(before=step)
-        marks = spark.read.schema(LEDGER.ddl).parquet(*paths) if paths else self._first_marks()
-        if marks is not None:
-            marks = marks.join(prepared.select("event_id").distinct(), "event_id", "left_semi")
-        return prepared, marks
-
-    def commit(self, deduplicated: DataFrame, step: int, release_us: int, known_new: bool = False) -> None:
-        """Write a step's outcomes, then its marks. Those that expire by `release_us` are let go."""
-        outcomes = stage(route_outcomes(assign_event_id(deduplicated)).withColumn("batch_id", F.lit(step)))
-        writers = self.sinks.writers(self.warehouse, known_new)
-        concurrently(self.warehouse.spark, *(partial(write, outcomes) for write in writers))
-        marks = new_marks(outcomes, self.ttl_seconds)
-        if self.first_ledger and not self.ledger.versions(before=step):
-            marks = marks.unionByName(self._first_marks().distinct())
-        self._release_us = release_us
-        self.ledger.write(marks, step)
-        self.ledger.retire()
-
-    def _first_marks(self) -> DataFrame | None:
-        return read_ledger(self.warehouse.spark, self.first_ledger)
-
-    def _unreleased(self, marks: DataFrame) -> DataFrame:
-        return marks.where(F.col("expires_at") > instant(self._release_us))
-
-
 @staging_scope()
 def run_increment(
     spark: SparkSession,
@@ -93,35 +24,43 @@ def run_increment(
     *,
     ledger: str | None = None,
     ttl_seconds: int = TTL_SECONDS,
-    late_seconds: int = 3 * 86_400,
     store: bool = False,
     audit: bool = False,
 ) -> Warehouse:
-    """Judge the deliveries from where the previous increment ended up to a given time.
+    """Judge all deliveries before a given time that no earlier increment has judged, however late.
 
-    Each increment appends to `outcomes` and ends with a snapshot of `increment_ledger`, numbered
-    by its end time. A delivery that landed too late for its own increment is judged by the next.
+    Each increment appends to `outcomes` and commits a version of the ledger. It ends with a snapshot
+    of `consumed_files`, numbered by its end time. Of the files listed there, the next increment reads
+    only the rows from that time on; any other file it reads whole.
 
     Args:
         deliveries: Parquet table of deliveries.
         output: Root folder of the tables to write.
         until: End of the increment, exclusive; UTC unless it names a zone.
-        ledger: Parquet table of marks for the first increment to start from. It is only read.
+        ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
         ttl_seconds: How long a processed id blocks further deliveries.
-        late_seconds: How far before its start an increment looks for deliveries that landed late.
         store: Also write the processed records to `store`.
         audit: Also write the steps to `audit`.
     """
-    warehouse, end = Warehouse(spark, output), to_micros(until)
-    sinks, late_us = Sinks(store=store, audit=audit), late_seconds * SECOND_US
-    worker = StepwiseWorker(warehouse, "increment_ledger", sinks, ledger, ttl_seconds)
-    at = F.col("delivered_at")
+    warehouse = Warehouse(spark, output)
+    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(store=store, audit=audit), ttl_seconds)
+    progress = warehouse.versioned("consumed_files")
+    earlier_ends = progress.versions()
+    end, at = max([to_micros(until), *earlier_ends]), F.col("delivered_at")
+    # Listed before they are read: a file that lands in between is then read again, rather than never.
+    files = stage(_files(spark, deliveries))
     rows = read_table(spark, deliveries, DELIVERIES).where(at < instant(end))
-    if earlier := worker.ledger.versions(before=end):
-        start = max(earlier)
-        recent = rows.where((at >= instant(start - late_us)) & (at < instant(start)))
-        late = worker.unanswered(recent, end, start - late_us, start)
-        rows = rows.where(at >= instant(start)).unionByName(late)
-    prepared, marks = worker.prepare(rows, end)
-    worker.commit(dedup_ttl(prepared, ttl_seconds, marks), end, release_us=end - late_us)
+    if earlier_ends:
+        start = instant(max(earlier_ends))
+        rows = rows.where(at >= start)
+        if landed := [file.path for file in files.join(progress.read(), files.columns, "left_anti").collect()]:
+            rows = rows.unionByName(spark.read.schema(DELIVERIES.ddl).parquet(*landed).where(at < start))
+    worker.consume(rows)
+    progress.write(files, end)
     return warehouse
+
+
+def _files(spark: SparkSession, table: str) -> DataFrame:
+    """What tells each file of a table from any other, and from an earlier one at the same path."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
+    return listing.select("path", "length", F.col("modificationTime").alias("modified_at"))

@@ -9,32 +9,59 @@ from pyspark.sql import functions as F
 
 from scanlane.functions.hashing import hmac_sha256
 from scanlane.functions.rules import has_value
+from scanlane.functions.times import time_span, utc_day
 from scanlane.operators.codec import decode_messages, encode_records
 from scanlane.operators.ledger import marks_from_store
 from scanlane.operators.outcomes import judge_deliveries
-from scanlane.operators.records import drop_copies, merge_latest, processed_records
+from scanlane.operators.records import drop_copies, latest_versions, merge_changes, processed_records
 from scanlane.operators.validation import validate_records
+from scanlane.plans.worker import Sinks, Worker
 from scanlane.schemas import DELIVERIES, MERGED_STORE, RECORD_FIELDS, RECORDS, TTL_SECONDS
 from scanlane.sources.scratch import stage, staging_scope
 from scanlane.sources.tables import by_day, conform, read_table
+from scanlane.sources.versions import KeyedTable
 from scanlane.sources.warehouse import Warehouse
 
 
-def reload_day(spark: SparkSession, output: str, day: date) -> Warehouse:
-    """Add to `store` the records of one day that `outcomes` has and the store lacks.
+@staging_scope()
+def reload_day(
+    spark: SparkSession,
+    output: str,
+    day: date,
+    *,
+    deliveries: str | None = None,
+    ledger: str | None = None,
+    ttl_seconds: int = TTL_SECONDS,
+) -> Warehouse:
+    """Add to `store` the processed records of one day that it lacks. No other partition is written.
 
     Args:
-        output: Root folder that holds both tables.
-        day: The UTC day of processing. No other partition is read or written.
+        output: Root folder of the store.
+        day: The UTC day of processing.
+        deliveries: Parquet table of deliveries to judge again. Without it, the output must have `outcomes`.
+        ledger: The marks to judge those deliveries by, which are only read. By default `ledger` in the output.
+        ttl_seconds: How long a processed id blocks further deliveries.
     """
-    warehouse = Warehouse(spark, output)
-    outcomes = warehouse.outcomes.read().where(F.col("delivered_day") == day)
-    processed = processed_records(outcomes).withColumnRenamed("event_id", "assigned_id")
-    records = stage(decode_messages(processed).withColumn("event_id", F.col("assigned_id")))
-    warehouse.store.append(records)
+    warehouse, delivered_day = Warehouse(spark, output), utc_day("delivered_at")
+    if deliveries:
+        rows = read_table(spark, deliveries, DELIVERIES).where(delivered_day <= day)
+        judged = judge_deliveries(rows, ttl_seconds, warehouse.ledger(ledger).read(), ["data", *RECORD_FIELDS])
+        records = processed_records(judged.where(delivered_day == day))
+    elif warehouse.outcomes.exists():
+        outcomes = warehouse.outcomes.read().where(F.col("delivered_day") == day)
+        processed = processed_records(outcomes).withColumnRenamed("event_id", "assigned_id")
+        records = decode_messages(processed).withColumn("event_id", F.col("assigned_id"))
+    else:
+        raise ValueError(f"{output} has no outcomes to reload from; name the deliveries")
+    warehouse.store.append(stage(records))
     return warehouse
 
 
+def merged_store(warehouse: Warehouse) -> KeyedTable:
+    """Each event's latest version."""
+    return KeyedTable(warehouse.spark, warehouse.path("merged_store"), "event_id")
+
+
 @staging_scope()
 def merge_deliveries(
     spark: SparkSession,
@@ -42,24 +69,41 @@ def merge_deliveries(
     records: str,
     output: str,
     *,
+    ledger: str | None = None,
     ttl_seconds: int = TTL_SECONDS,
 ) -> Warehouse:
-    """Merge processed deliveries into `merged_store`, which has each event's latest version.
+    """Merge processed deliveries into `merged_store`, writing only the records that change.
 
     Args:
         deliveries: Parquet table of deliveries.
-        records: Parquet store. The first merge copies it as the table's first snapshot.
+        records: Parquet store. The first merge copies each event's latest version from it.
         output: Root folder of the tables to write.
+        ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
         ttl_seconds: How long a processed id blocks further deliveries.
     """
     warehouse = Warehouse(spark, output)
-    table = warehouse.versioned("merged_store")
-    stored = table.read()
-    if stored is None:
-        stored = warehouse.save("merged_store", read_table(spark, records, MERGED_STORE))
-    rows = read_table(spark, deliveries, DELIVERIES)
-    incoming = processed_records(judge_deliveries(rows, ttl_seconds, keep=RECORD_FIELDS))
-    table.write(conform(merge_latest(stored, conform(incoming, MERGED_STORE)), MERGED_STORE))
+    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(outcomes=False), ttl_seconds)
+    table, rows = merged_store(warehouse), read_table(spark, deliveries, DELIVERIES)
+    if not table.versions():
+        original = latest_versions(read_table(spark, records, MERGED_STORE))
+        table.write(conform(original.withColumn("merge_action", F.lit("kept")), MERGED_STORE))
+    span = time_span(rows, "delivered_at") or (0, 0)
+    judged = judge_deliveries(rows, ttl_seconds, worker.ledger.outlasting(span[0]), RECORD_FIELDS)
+    incoming = stage(latest_versions(conform(processed_records(judged), MERGED_STORE)))
+    every_version = spark.read.schema(MERGED_STORE.ddl).parquet(*table.paths())
+    table.amend(conform(merge_changes(every_version, incoming), MERGED_STORE))
+    worker.commit(judged, span)
+    return warehouse
+
+
+def compact_merged_store(spark: SparkSession, output: str) -> Warehouse:
+    """Fold the merges so far into one snapshot of `merged_store`, which makes it cheaper to read.
+
+    Args:
+        output: Root folder that holds the table.
+    """
+    warehouse = Warehouse(spark, output)
+    merged_store(warehouse).compact()
     return warehouse
 
 
@@ -123,6 +167,7 @@ def publish_store(spark: SparkSession, records: str, output: str) -> Warehouse:
     return warehouse
 
 
+@staging_scope()
 def restore_ledger(
     spark: SparkSession, records: str, output: str, *, ttl_seconds: int = TTL_SECONDS
 ) -> Warehouse:
@@ -134,6 +179,6 @@ def restore_ledger(
         ttl_seconds: How long a processed id blocks further deliveries.
     """
     warehouse = Warehouse(spark, output)
-    marks = marks_from_store(read_table(spark, records, RECORDS), ttl_seconds)
-    warehouse.versioned("ledger").write(marks)
+    marks = stage(marks_from_store(read_table(spark, records, RECORDS), ttl_seconds))
+    warehouse.ledger().add(marks.withColumn("holder", F.lit("store")), time_span(marks, "expires_at") or (0, 0))
     return warehouse

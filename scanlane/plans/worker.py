@@ -1,34 +1,35 @@
-"""The worker as a batch job: judge deliveries and write what follows from their outcomes."""
+"""The worker: judge deliveries against the ledger and write what follows from their outcomes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import SECOND_US, latest, time_span
-from scanlane.models.scoring import Model, scoring_step
+from scanlane.functions.times import SECOND_US, instant, time_span
+from scanlane.models.scoring import Model, scoring_step, stored_model_step
 from scanlane.operators import retries
 from scanlane.operators.audit import audit_worker
 from scanlane.operators.codec import WORKER_FIELDS
-from scanlane.operators.ledger import update_ledger
-from scanlane.operators.outcomes import judge_deliveries
+from scanlane.operators.ledger import new_marks
+from scanlane.operators.outcomes import Step, judge_deliveries
 from scanlane.operators.records import processed_records
-from scanlane.schemas import DELIVERIES, LEDGER, MESSAGES, RECORD_FIELDS, TTL_SECONDS
+from scanlane.schemas import DELIVERIES, MESSAGES, RECORD_FIELDS, THICKNESS_MODEL, TTL_SECONDS
 from scanlane.session import concurrently
-from scanlane.sources.scratch import stage, staging_scope, write_each
-from scanlane.sources.tables import Table, read_table
+from scanlane.sources.ledger import Ledger
+from scanlane.sources.scratch import staging_scope, write_each
+from scanlane.sources.tables import read_table
 from scanlane.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Sinks:
-    """Which of the worker's append-only tables a job writes."""
+    """Which of the worker's tables a job writes."""
 
     outcomes: bool = True
+    marks: bool = True
     store: bool = False
     audit: bool = False
 
@@ -39,23 +40,60 @@ class Sinks:
         payload = ["data"] if self.outcomes or self.store else []
         return [*origin, *fields, *payload]
 
-    def writers(self, warehouse: Warehouse, known_new: bool = False) -> list[Callable[[DataFrame], None]]:
-        """For each of those tables, a function that appends to it from the outcomes."""
 
-        def append(table: Table, derive: Callable[[DataFrame], DataFrame], outcomes: DataFrame) -> None:
-            table.append(derive(outcomes), known_new=known_new)
+@dataclass(frozen=True)
+class Worker:
+    """What the batch, scheduled and streaming workers have in common.
+
+    A record is stored before its id is marked, and marked before it is acknowledged in `outcomes`.
+    A delivery ignores its own mark, so after a failure at any point, judging the unanswered
+    deliveries again decides the same and fills in what is missing.
+    """
 
-        tables = (
-            (self.outcomes, warehouse.outcomes, lambda outcomes: outcomes),
-            (self.store, warehouse.store, processed_records),
-            (self.audit, warehouse.audit.written_by("worker"), audit_worker),
+    warehouse: Warehouse
+    ledger: Ledger
+    sinks: Sinks = Sinks()
+    ttl_seconds: int = TTL_SECONDS
+    step: Step | None = None
+
+    @staging_scope()
+    def consume(self, deliveries: DataFrame, known_new: bool = False) -> None:
+        """Judge recorded deliveries, however late, with `delivered_at` as the clock, and commit them."""
+        span = time_span(deliveries, "delivered_at") or (0, 0)
+        judged = judge_deliveries(
+            self._unanswered(deliveries),
+            self.ttl_seconds,
+            self.ledger.outlasting(span[0]),
+            self.sinks.columns(deliveries),
+            self.step,
         )
-        return [partial(append, table, derive) for wanted, table, derive in tables if wanted]
+        self.commit(judged, span, known_new)
 
+    def commit(self, judged: DataFrame, span: tuple[int, int], known_new: bool = False, **release) -> None:
+        """Write the tables for deliveries that lie within `span`; `release` is passed to `Ledger.add`."""
+        warehouse, records = self.warehouse, processed_records(judged)
+        results = []
+        if self.step:
+            results.append((warehouse.scores, records))
+        if self.sinks.store:
+            results.append((warehouse.store, records))
+        if self.sinks.audit:
+            results.append((warehouse.audit.written_by("worker"), audit_worker(judged)))
+        concurrently(
+            warehouse.spark, *(partial(table.append, rows, known_new=known_new) for table, rows in results)
+        )
+        if self.sinks.marks:
+            first, last = (moment + self.ttl_seconds * SECOND_US for moment in span)
+            self.ledger.add(new_marks(judged, self.ttl_seconds), (first, last), known_new=known_new, **release)
+        if self.sinks.outcomes:
+            warehouse.outcomes.append(judged, known_new=known_new)
 
-def read_ledger(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """The marks at `path`, or None if no ledger is given."""
-    return read_table(spark, path, LEDGER) if path else None
+    def _unanswered(self, deliveries: DataFrame) -> DataFrame:
+        """Leave out those that have an outcome, unless the step failed on them: it may have been repaired."""
+        written = self.warehouse.outcomes.around(deliveries) if self.sinks.outcomes else None
+        if written is None:
+            return deliveries
+        return deliveries.join(written.where("outcome != 'step_failed'"), list(DELIVERIES.key), "left_anti")
 
 
 def run_worker(
@@ -70,77 +108,74 @@ def run_worker(
     store: bool = False,
     audit: bool = False,
 ) -> Warehouse:
-    """Judge a table of deliveries, and write their `outcomes` and the `ledger` of live marks.
+    """Judge a table of deliveries, write their `outcomes` and add their marks to the ledger.
 
     Args:
         deliveries: Parquet table of deliveries.
         output: Root folder of the tables to write.
-        ledger: Parquet table of marks to start from. It is only read.
+        ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
         ttl_seconds: How long a processed id blocks further deliveries.
-        save_marks: Write the marks that are live at the last delivery as a snapshot of `ledger`.
+        save_marks: Add the new marks to the ledger, rather than only reading it.
         outcomes: Write every delivery with its payload and outcome to `outcomes`.
         store: Write the processed records to `store`.
         audit: Write the steps to `audit`.
     """
     warehouse = Warehouse(spark, output)
-    rows = read_table(spark, deliveries, DELIVERIES)
-    sinks, marks = Sinks(outcomes, store, audit), read_ledger(spark, ledger)
-    consume(rows, warehouse, sinks, ttl_seconds, marks, save_marks)
+    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(outcomes, save_marks, store, audit), ttl_seconds)
+    worker.consume(read_table(spark, deliveries, DELIVERIES))
     return warehouse
 
 
-@staging_scope()
-def consume(
-    deliveries: DataFrame,
-    warehouse: Warehouse,
-    sinks: Sinks,
-    ttl_seconds: int,
-    marks: DataFrame | None = None,
-    save_marks: bool = True,
-) -> None:
-    """Judge deliveries, append to the chosen tables and add a snapshot to `ledger`."""
-    judged = judge_deliveries(deliveries, ttl_seconds, marks, sinks.columns(deliveries))
-    writers = sinks.writers(warehouse)
-    save_ledger = partial(_save_ledger, warehouse, marks, deliveries, ttl_seconds)
-    if save_marks and not sinks.outcomes:
-        writers.append(save_ledger)
-    write_each(judged, *writers)
-    if save_marks and sinks.outcomes:
-        # Reading back the last outcomes is far cheaper than staging all of them for a second writer.
-        _, last = time_span(deliveries, "delivered_at") or (0, 0)
-        save_ledger(warehouse.outcomes.read_between(last - ttl_seconds * SECOND_US, last))
-
-
-def _save_ledger(
-    warehouse: Warehouse, marks: DataFrame | None, deliveries: DataFrame, ttl_seconds: int, judged: DataFrame
-) -> None:
-    warehouse.save("ledger", update_ledger(marks, judged, latest(deliveries, "delivered_at"), ttl_seconds))
-
-
-@staging_scope()
 def score_deliveries(
-    spark: SparkSession, deliveries: str, output: str, model: Model, *, ttl_seconds: int = TTL_SECONDS
+    spark: SparkSession,
+    deliveries: str,
+    output: str,
+    model: Model,
+    *,
+    ledger: str | None = None,
+    ttl_seconds: int = TTL_SECONDS,
 ) -> Warehouse:
-    """Run the worker with a model as its processing step, writing `scores`, `outcomes` and `ledger`.
+    """Run the worker with a model as its processing step, writing `scores`, marks and `outcomes`.
 
-    A record on which the model raises is rejected and sets no mark; `scores` has its error.
+    A record on which the model raises gets no score and no mark, and `outcomes` has its error. A later
+    run tries it again, and if the model then succeeds, acknowledges it in a further outcome.
 
     Args:
         deliveries: Parquet table of deliveries.
         output: Root folder of the tables to write.
         model: Maps a pandas frame of records to their scores; on the command line, `module:function`.
+        ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
         ttl_seconds: How long a processed id blocks further deliveries.
     """
-    warehouse, rows = Warehouse(spark, output), read_table(spark, deliveries, DELIVERIES)
-    keep = ["data", *RECORD_FIELDS, "score", "step_error"]
-    judged = stage(judge_deliveries(rows, ttl_seconds, keep=keep, step=scoring_step(model)))
-    # A record is marked and acknowledged only once its score is safe.
-    warehouse.scores.append(judged.where("outcome in ('processed', 'step_failed')"))
-    concurrently(
-        spark,
-        partial(warehouse.outcomes.append, judged),
-        partial(_save_ledger, warehouse, None, rows, ttl_seconds, judged),
-    )
+    warehouse = Warehouse(spark, output)
+    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(), ttl_seconds, scoring_step(model))
+    worker.consume(read_table(spark, deliveries, DELIVERIES))
+    return warehouse
+
+
+@staging_scope()
+def score_by_table(
+    spark: SparkSession,
+    deliveries: str,
+    thickness_model: str,
+    output: str,
+    *,
+    ledger: str | None = None,
+    ttl_seconds: int = TTL_SECONDS,
+) -> Warehouse:
+    """Run the worker and score each record's thickness against a stored model of its device.
+
+    Args:
+        deliveries: Parquet table of deliveries.
+        thickness_model: Parquet table of `center_mm` and `spread_mm` by device and modality.
+        output: Root folder of the tables to write.
+        ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
+        ttl_seconds: How long a processed id blocks further deliveries.
+    """
+    warehouse = Warehouse(spark, output)
+    step = stored_model_step(read_table(spark, thickness_model, THICKNESS_MODEL))
+    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(), ttl_seconds, step)
+    worker.consume(read_table(spark, deliveries, DELIVERIES))
     return warehouse
 
 
@@ -150,6 +185,7 @@ def drain_topic(
     topic: str,
     output: str,
     *,
+    ledger: str | None = None,
     max_attempts: int = retries.MAX_ATTEMPTS,
     delay_seconds: int = retries.RETRY_DELAY_SECONDS,
     ttl_seconds: int = TTL_SECONDS,
@@ -161,6 +197,7 @@ def drain_topic(
     Args:
         topic: Parquet table of messages.
         output: Root folder of the tables to write.
+        ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
         max_attempts: How often a message is delivered at most.
         delay_seconds: The wait between two attempts.
         ttl_seconds: How long a processed id blocks further deliveries.
@@ -168,14 +205,18 @@ def drain_topic(
         audit: Also write the steps to `audit`.
     """
     warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
+    worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds)
     messages = read_table(spark, topic, MESSAGES)
-    keep = sinks.columns(messages)
-    possible = stage(
-        retries.judge_possible_attempts(messages, max_attempts, delay_seconds, ttl_seconds, keep)
+    first, last = time_span(messages, "published_at") or (0, 0)
+    sure, retried = retries.judge_attempts(
+        messages, max_attempts, delay_seconds, ttl_seconds, worker.ledger.outlasting(first), sinks.columns(messages)
+    )
+    span = first, last + max_attempts * delay_seconds * SECOND_US
+    concurrently(
+        spark,
+        partial(warehouse.dead_letters.append, retries.unacknowledged(retried)),
+        partial(worker.commit, sure.unionByName(retried), span),
     )
-    made, hopeless = retries.until_acknowledged(possible), retries.unacknowledged(possible.where("may_fail"))
-    writes = (partial(write, made) for write in sinks.writers(warehouse))
-    concurrently(spark, partial(warehouse.dead_letters.append, hopeless), *writes)
     return warehouse
 
 
@@ -185,6 +226,7 @@ def triage_rejections(
     deliveries: str,
     output: str,
     *,
+    ledger: str | None = None,
     max_attempts: int | None = None,
     ttl_seconds: int = TTL_SECONDS,
 ) -> Warehouse:
@@ -193,19 +235,21 @@ def triage_rejections(
     A new snapshot of `failing_messages` says how often and why each of them has failed so far.
 
     Args:
-        deliveries: Parquet table of all deliveries so far. Retries are timed at its latest.
+        deliveries: Parquet table of all deliveries of these messages. Retries are timed at its latest.
         output: Root folder of the tables to write.
+        ledger: A ledger or a table of marks, which is only read. By default `ledger` in the output.
         max_attempts: Messages that reached this attempt go to `dead_letters`; no limit if unset.
         ttl_seconds: How long a processed id blocks further deliveries.
     """
     warehouse = Warehouse(spark, output)
     rows = read_table(spark, deliveries, DELIVERIES)
-    judged = judge_deliveries(rows, ttl_seconds, keep=["unfit_data"])
-    as_of = latest(rows, "delivered_at")
+    first, last = time_span(rows, "delivered_at") or (0, 0)
+    judged = judge_deliveries(rows, ttl_seconds, warehouse.ledger(ledger).outlasting(first), ["unfit_data"])
     exhausted = F.lit(False) if max_attempts is None else F.col("last_attempt") >= max_attempts
+    queue = partial(retries.pending_retries, as_of=instant(last))
     write_each(
         retries.unacknowledged(judged.withColumnRenamed("unfit_data", "data")),
-        lambda failing: warehouse.retries.append(retries.pending_retries(failing.where(~exhausted), as_of)),
+        lambda failing: warehouse.retries.append(queue(failing.where(~exhausted))),
         lambda failing: warehouse.dead_letters.append(failing.where(exhausted)),
         lambda failing: warehouse.save("failing_messages", failing.drop("data")),
     )

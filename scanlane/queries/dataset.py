@@ -16,6 +16,7 @@ INPUT_TABLES = {
     "ledger": schemas.LEDGER,
     "imaging_records": schemas.RECORDS,
     "log_lines": schemas.LOG_LINES,
+    "thickness_model": schemas.THICKNESS_MODEL,
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanlane.models.scoring import Model, thickness_surprise
 from scanlane.plans.analytics import forecast_traffic, group_devices, train_modality_model
-from scanlane.plans.worker import score_deliveries
+from scanlane.plans.worker import score_by_table, score_deliveries
 from scanlane.queries.dataset import load, locate, trial_output
 
 
@@ -31,9 +31,16 @@ def cluster_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_processed_records(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
-    """Each delivery that reaches the worker's processing step, with a model's score or its error.
+    """Each processed record with the score that a model gave it before it was marked and acknowledged.
 
     By default the score says how unusual the record's thickness is among the stored records.
     """
     model = model or thickness_surprise(load(spark, data_dir, "imaging_records"))
     return score_deliveries(spark, locate(data_dir, "deliveries"), trial_output(spark), model).scores.read()
+
+
+def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each processed record with how far its thickness is from what the stored model expects of its device."""
+    inputs = (locate(data_dir, table) for table in ("deliveries", "thickness_model"))
+    scores = score_by_table(spark, *inputs, trial_output(spark)).scores.read()
+    return scores.select("message_id", "attempt", "device_id", "modality", "slice_thickness", "score")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.rules import error_text
+from scanlane.functions.rules import error_text, has_value
 from scanlane.functions.times import latest, utc_day
 from scanlane.operators.codec import inspect_messages
 from scanlane.operators.ledger import live_ids
 from scanlane.operators.outcomes import sender_event_id
+from scanlane.plans import erasure
 from scanlane.plans import store as jobs
 from scanlane.queries.dataset import load, locate, trial_output
 from scanlane.reports import store as reports
@@ -24,7 +25,7 @@ def upsert_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = jobs.merge_deliveries(
         spark, locate(data_dir, "deliveries"), locate(data_dir, "imaging_records"), trial_output(spark)
     )
-    return warehouse.versioned("merged_store").read().select(
+    return jobs.merged_store(warehouse).read().select(
         sender_event_id(), "message_id", "attempt", "merge_action", "processed_at", *RECORD_FIELDS
     )
 
@@ -62,6 +63,15 @@ def pseudonymize_records(spark: SparkSession, data_dir: str, secret: bytes = SAM
     return warehouse.versioned("pseudonymized_store").read()
 
 
+def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the patients of the store's first day from copies of all tables, and account for the rows."""
+    records, patients = load(spark, data_dir, "imaging_records"), trial_output(spark)
+    day = utc_day("processed_at")
+    listed = records.where(has_value("patient_id") & (day == records.agg(F.min(day)).scalar()))
+    listed.select("patient_id").write.parquet(patients)
+    return erasure.erasure_report(erasure.erase_patients(spark, data_dir, patients, trial_output(spark)))
+
+
 def encode_store_for_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the store to a new topic, and return each payload with the fields parsed back from it."""
     warehouse = jobs.publish_store(spark, locate(data_dir, "imaging_records"), trial_output(spark))
@@ -75,7 +85,7 @@ def rebuild_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = jobs.restore_ledger(spark, locate(data_dir, "imaging_records"), trial_output(spark))
     restored_at = latest(load(spark, data_dir, "imaging_records"), "processed_at")
     saved = live_ids(load(spark, data_dir, "ledger"), restored_at).withColumn("in_ledger", F.lit(True))
-    return warehouse.versioned("ledger").read().join(saved, "event_id", "left").fillna(False)
+    return warehouse.ledger().read().drop("holder").join(saved, "event_id", "left").fillna(False)
 
 
 def profile_store_columns(spark: SparkSession, data_dir: str) -> DataFrame:

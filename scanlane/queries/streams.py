@@ -8,15 +8,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanlane.functions.times import HOUR_US, period_no, utc_monday
 from scanlane.operators.codec import decode_messages
 from scanlane.operators.outcomes import sender_event_id
+from scanlane.operators.retries import MAX_ATTEMPTS
+from scanlane.plans.increments import run_increment
+from scanlane.plans.upkeep import create_ledger
+from scanlane.plans.worker import run_worker
 from scanlane.queries.dataset import load, trial_output
 from scanlane.reports.worker import batch_summary
 from scanlane.schemas import RECORD_FIELDS
+from scanlane.sources.scratch import scratch_folder
 from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming import deadlines, monitors
 from scanlane.streaming.intake import start_intake
-from scanlane.streaming.replay import Replay, caught_up, play_rest, play_with_restart
+from scanlane.streaming.replay import Replay, caught_up, play_rest, play_with_restart, stop_after_first_batch
 from scanlane.streaming.subscriptions import inbox, start_consumer
 from scanlane.streaming.worker import start_live_worker, start_replay_worker
 
@@ -36,10 +42,11 @@ def ingest_to_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed, output = Replay.scattered(load(spark, data_dir, "requests")), trial_output(spark)
     warehouse = Warehouse(spark, output)
+    start_worker = partial(start_live_worker, spark, warehouse.topic.path, output, store=True)
     for restarted in (False, True):
         feed.release()
         with caught_up(start_intake(spark, feed.path, output)) as intake:
-            with caught_up(start_live_worker(spark, warehouse.topic.path, output, store=True)) as worker:
+            with caught_up(start_worker(follow_commits=True)) as worker:
                 if restarted:
                     play_rest(intake, feed)
                     worker.processAllAvailable()
@@ -76,9 +83,51 @@ def expire_marks_live(spark: SparkSession, data_dir: str) -> DataFrame:
     def clock(batch_id: int) -> datetime:
         return started_at + timedelta(hours=16 * batch_id)
 
-    play_with_restart(partial(start_live_worker, spark, feed.path, output, clock=clock), feed)
-    warehouse = Warehouse(spark, output)
-    return batch_summary(warehouse.outcomes.read(), warehouse.versioned("stream_ledger").history())
+    warehouse, sizes = Warehouse(spark, output), []
+    worker = partial(start_live_worker, spark, feed.path, output, clock=clock)
+    play_with_restart(worker, feed, after_batch=lambda: sizes.append(warehouse.ledger().read().count()))
+    return batch_summary(warehouse.outcomes.read(), sizes)
+
+
+def consume_live_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live worker with a step and retries, a week of messages at a time, and say how each ended.
+
+    The step passes CT and US at once and MRI from the second attempt, and fails on anything else. The
+    worker is stopped after the first week, while that week's retries are waiting.
+    """
+
+    def step(due: DataFrame) -> DataFrame:
+        passes = F.expr("modality in ('CT', 'US') or (modality = 'MRI' and attempt >= 2)")
+        return due.withColumn("step_error", F.when(passes, None).otherwise("modality not handled"))
+
+    weeks = Replay(load(spark, data_dir, "messages").distinct(), F.unix_date(utc_monday("published_at")))
+    warehouse = Warehouse(spark, trial_output(spark))
+    options = {"step": step, "max_attempts": MAX_ATTEMPTS, "follow_commits": True, "max_files": 1}
+    start_worker = partial(start_live_worker, spark, warehouse.topic.path, warehouse.root, **options)
+    weeks.publish(warehouse.topic)
+    stop_after_first_batch(start_worker(interval="3650 days"))
+    while weeks.pending:
+        weeks.publish(warehouse.topic)
+    start_worker(drain=True).awaitTermination()
+    last_attempts = warehouse.outcomes.read().where(F.col("ack") | (F.col("attempt") == MAX_ATTEMPTS))
+    return last_attempts.selectExpr("message_id", "attempt as attempts", "outcome", "not ack as dead_letter")
+
+
+def consume_shared_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the batch, scheduled and streaming workers take turns on one ledger, and return the outcomes.
+
+    The hours of the day are dealt to them in turn, so each gets deliveries that are weeks late.
+    """
+    run_no = (1 + F.pmod(period_no("delivered_at", HOUR_US), 3)).cast("int").alias("run_no")
+    shares, output = scratch_folder(spark, "shares"), trial_output(spark)
+    load(spark, data_dir, "deliveries").select("*", run_no).write.partitionBy("run_no").parquet(shares.path)
+    first, second, third = ((shares / f"run_no={number}").create().path for number in (1, 2, 3))
+    ledger = create_ledger(spark, trial_output(spark)).folder.path
+    run_worker(spark, first, output, ledger=ledger)
+    run_increment(spark, second, output, datetime(9999, 1, 1), ledger=ledger)
+    start_replay_worker(spark, third, output, ledger=ledger, drain=True).awaitTermination()
+    outcomes = Warehouse(spark, output).outcomes.read()
+    return outcomes.select("message_id", "attempt", run_no, sender_event_id(), "outcome", "ack")
 
 
 def fan_out_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +185,4 @@ def stream_delivery_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     watch = partial(deadlines.start_deadline_watch, spark, topic.path, deliveries.path, output)
     close = partial(deadlines.send_heartbeat, spark, output, datetime(9999, 1, 1))
     play_with_restart(watch, topic, deliveries, finish=close)
-    return deadlines.alert_table(Warehouse(spark, output)).read()
+    return deadlines.standing_alerts(Warehouse(spark, output))

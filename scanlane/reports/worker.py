@@ -134,26 +134,25 @@ def hourly_live_marks(deliveries: DataFrame, ttl_seconds: int = TTL_SECONDS) ->
     )
 
 
-def batch_summary(outcomes: DataFrame, ledger_history: DataFrame | None) -> DataFrame:
-    """Per micro-batch of a continuous worker: its outcomes, and the marks it set, released and kept."""
+def batch_summary(outcomes: DataFrame, ledger_sizes: Sequence[int]) -> DataFrame:
+    """Per micro-batch of the live worker: its outcomes, and the marks it set, released and kept.
+
+    `ledger_sizes` has the number of marks that the ledger held after each batch.
+    """
     processed = F.col("outcome") == "processed"
-    rows = outcomes.withColumn("version", F.lit(None).cast("bigint"))
-    if ledger_history is not None:
-        marks = ledger_history.selectExpr("version", "version as batch_id")
-        rows = rows.unionByName(marks, allowMissingColumns=True)
     in_order = Window.orderBy("batch_id")
     elapsed = micros_between(F.first("at").over(in_order), "at") / HOUR_US
     released = F.lag("live_marks", 1, 0).over(in_order) + F.col("marks_set") - F.col("live_marks")
     return (
-        rows.groupBy("batch_id")
+        outcomes.groupBy("batch_id")
         .agg(
             F.max("delivered_at").alias("at"),
             F.count("outcome").alias("deliveries"),
             F.count_if(processed).alias("processed"),
             F.count_if(F.col("outcome") == "duplicate").alias("duplicates"),
             F.count_if(processed & ~F.col("id_generated")).alias("marks_set"),
-            F.count("version").alias("live_marks"),
         )
+        .withColumn("live_marks", F.lit(list(ledger_sizes))[F.col("batch_id")].cast("bigint"))
         .withColumns({"marks_released": released, "elapsed_hours": elapsed})
         .drop("at")
     )

@@ -30,7 +30,8 @@ class Layout:
         key: The columns that identify a row.
         time: A timestamp that the key determines. A rerun looks for the rows it already
             wrote only within the time range that it is about to write.
-        day: The partition column, which holds the UTC day of `time`.
+        day: The partition column, which holds the UTC day of `time`. Without one, files are
+            grouped by the day on which they were written.
     """
 
     columns: dict[str, str]
@@ -80,8 +81,9 @@ DELIVERIES = Layout(
     key=("message_id", "attempt"),
 )
 
-# `position` tells apart repeated rows of a live topic; `batch_id` is the micro-batch or
-# increment that wrote the row. Both are null where they do not apply.
+# `position` tells apart repeated rows of a live topic, and `batch_id` is the live worker's
+# micro-batch; both are null elsewhere. A delivery has a second outcome only if the processing
+# step failed on it and a later run answered it otherwise.
 OUTCOMES = Layout(
     {
         **DELIVERIES.columns,
@@ -92,8 +94,9 @@ OUTCOMES = Layout(
         "id_generated": "boolean",
         "outcome": "string",
         "ack": "boolean",
+        "step_error": "string",
     },
-    key=("message_id", "attempt", "position"),
+    key=("message_id", "attempt", "position", "outcome"),
     time="delivered_at",
     day="delivered_day",
 )
@@ -102,15 +105,19 @@ SCORES = Layout(
     {
         "message_id": "string",
         "attempt": "int",
-        "delivered_at": "timestamp",
         "event_id": "string",
+        "processed_at": "timestamp",
         **RECORD,
         "score": "double",
-        "step_error": "string",
-        "outcome": "string",
     },
-    key=DELIVERIES.key,
-    time="delivered_at",
+    key=("event_id", "processed_at"),
+    time="processed_at",
+    day="processed_day",
+)
+
+THICKNESS_MODEL = Layout(
+    {"device_id": "string", "modality": "string", "center_mm": "double", "spread_mm": "double"},
+    key=("device_id", "modality"),
 )
 
 DEAD_LETTERS = Layout(
@@ -132,6 +139,9 @@ LEDGER = Layout(
     key=("event_id", "processed_at"),
 )
 
+# The marks as the ledger stores them. `holder` names the delivery that set one, if a worker here did.
+MARKS = Layout({**LEDGER.columns, "holder": "string"}, key=LEDGER.key, time="expires_at", day="expires_day")
+
 RECORDS = Layout(
     {"event_id": "string", "processed_at": "timestamp", **RECORD},
     key=("event_id", "processed_at"),

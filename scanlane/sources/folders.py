@@ -50,6 +50,16 @@ class Folder:
         if target.exists() or not self._fs.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def write_note(self, name: str, text: str) -> None:
+        """Add a small text file that appears complete or not at all. One of that name is left as it is."""
+        if not (self / name).exists():
+            with (self / name).drafted() as draft:
+                stream = self._fs.create(draft._handle)
+                try:
+                    stream.write(bytearray(text.encode()))
+                finally:
+                    stream.close()
+
     def new_child(self, prefix: str) -> OwnFolder:
         """Reserve a subfolder with a name that nothing else uses."""
         return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid4().hex}")

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlane.functions.joins import join_with_nulls
-from scanlane.functions.times import from_micros, instant, time_span, utc_day
+from scanlane.functions.times import SECOND_US, from_micros, instant, utc_day
 from scanlane.schemas import Layout
 from scanlane.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Scan a Parquet file or folder with its declared schema."""
-    return spark.read.schema(layout.ddl).parquet(path).select(*layout.columns)
+    reader = spark.read.schema(layout.ddl).option("recursiveFileLookup", layout.day is None)
+    return reader.parquet(path).select(*layout.columns)
 
 
 def stream_table(
@@ -30,6 +33,19 @@ def stream_table(
     return reader.parquet(path)
 
 
+def stream_notes(folder: Folder, column: str, max_notes: int | None = None) -> DataFrame:
+    """Follow the notes that appear in a folder, oldest first. Spark forgets each after a week."""
+    reader = folder.spark.readStream
+    if max_notes:
+        reader = reader.option("maxFilesPerTrigger", max_notes)
+    return reader.text(folder.create().path).toDF(column)
+
+
+def arrival_partition() -> str:
+    """The subfolder for what is written today."""
+    return f"arrived={datetime.now(timezone.utc).date()}"
+
+
 def conform(df: DataFrame, layout: Layout) -> DataFrame:
     """Exactly the layout's columns; those that `df` lacks are null."""
     present = set(df.columns)
@@ -70,22 +86,26 @@ class Table:
         """All rows, with the partition column if there is one. An unwritten table is empty."""
         layout = self.layout
         if layout.day:
-            layout = Layout({**layout.columns, layout.day: "date"}, layout.key)
+            layout = Layout({**layout.columns, layout.day: "date"}, layout.key, day=layout.day)
         if not self.exists():
             return empty_table(self.spark, layout)
         return read_table(self.spark, self.path, layout)
 
     def read_between(self, first_us: int, last_us: int) -> DataFrame:
         """The rows of a time range, both ends included. The files of other days are not even listed."""
-        layout, paths = self.layout, [self.path] if self.exists() else []
-        if layout.day:
-            first, last = (f"{layout.day}={from_micros(us).date()}" for us in (first_us, last_us))
-            days = Folder(self.spark, self.path).children()
-            paths = [f"{self.path}/{day}" for day in days if first <= day <= last]
-        if not paths:
-            return empty_table(self.spark, layout)
-        stored = self.spark.read.schema(layout.ddl).parquet(*paths)
-        return stored.where(F.col(layout.time).between(instant(first_us), instant(last_us)))
+        stored = self._within([(first_us, last_us)])
+        return empty_table(self.spark, self.layout) if stored is None else stored
+
+    def around(self, rows: DataFrame, time: str | None = None, seconds: int = 0) -> DataFrame | None:
+        """At least the stored rows within `seconds` of a `time` of the given ones; None if there are none.
+
+        Only those days are read, so one row that is months late does not bring in the months between.
+        """
+        if not self.exists():
+            return None
+        time, reach = time or self.layout.time, seconds * SECOND_US
+        days = rows.groupBy(utc_day(time)).agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time)))
+        return self._within([(first - reach, last + reach) for day, first, last in days.collect() if day])
 
     def append(self, rows: DataFrame, *, known_new: bool = False) -> None:
         """Add the rows whose key is not stored yet, so that a rerun completes an interrupted one.
@@ -95,10 +115,26 @@ class Table:
         layout = self.layout
         rows = conform(rows, layout)
         if not known_new and self.exists():
-            span = time_span(rows, layout.time) if layout.time else None
-            stored = self.read_between(*span) if span else self.read()
-            rows = join_with_nulls(rows, stored.select(*layout.key), layout.key, "left_anti")
-        writer = by_day(rows, layout).write.partitionBy(layout.day) if layout.day else rows.write
+            stored = self.around(rows) if layout.time else self.read()
+            if stored is not None:
+                rows = join_with_nulls(rows, stored.select(*layout.key), layout.key, "left_anti")
+        self._write(rows)
+
+    def _within(self, spans: Sequence[tuple[int, int]]) -> DataFrame | None:
+        layout, paths = self.layout, [self.path] if spans and self.exists() else []
+        if layout.day:
+            ranges = [[f"{layout.day}={from_micros(us).date()}" for us in span] for span in spans]
+            days = Folder(self.spark, self.path).children()
+            paths = [f"{self.path}/{day}" for day in days if any(first <= day <= last for first, last in ranges)]
+        if not paths:
+            return None
+        stored = self.spark.read.schema(layout.ddl).option("recursiveFileLookup", True).parquet(*paths)
+        firsts, lasts = zip(*spans)
+        return stored.where(F.col(layout.time).between(instant(min(firsts)), instant(max(lasts))))
+
+    def _write(self, rows: DataFrame) -> None:
+        day = self.layout.day
+        writer = by_day(rows, self.layout).write.partitionBy(day) if day else rows.write
         # Under its own attempt number, this write cannot commit what a killed one left pending.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").parquet(self.path)
+        writer.mode("append").parquet(self.path if day else f"{self.path}/{arrival_partition()}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,12 +61,21 @@ class VersionedTable:
         """Add a snapshot, by default under the next number. False if that version exists."""
         return self._add(SNAPSHOT, df, version, *partition_by)
 
+    def drafted(self) -> AbstractContextManager[OwnFolder]:
+        """A folder to fill, which becomes the next snapshot if the block succeeds."""
+        return (self.folder / f"{SNAPSHOT}-{max(self.versions(), default=-1) + 1}").drafted()
+
+    def superseded(self, keep: int = 3) -> dict[int, str]:
+        """The folder of each version that goes before the last `keep` snapshots, one at least."""
+        versions = self.versions()
+        kept = [version for version, kind in versions.items() if kind == SNAPSHOT][-max(keep, 1) :]
+        older = (version for version in versions if kept and version < kept[0])
+        return {version: f"{self.folder.path}/{versions[version]}-{version}" for version in older}
+
     def retire(self, keep: int = 3) -> None:
-        """Remove the versions that this object wrote before its last `keep` snapshots."""
-        snapshots = [version for version, kind in self.versions().items() if kind == SNAPSHOT]
-        if len(snapshots) > keep:
-            for version in [version for version in self._written if version < snapshots[-keep]]:
-                self._written.pop(version).remove()
+        """Remove those of the superseded versions that this object wrote."""
+        for version in self.superseded(keep).keys() & self._written.keys():
+            self._written.pop(version).remove()
 
     def _add(self, kind: str, df: DataFrame, version: int | None, *partition_by: str) -> bool:
         versions = self.versions()
@@ -77,6 +87,40 @@ class VersionedTable:
         return True
 
 
+class KeyedTable(VersionedTable):
+    """A versioned table with one row per `key`, in which the rows of `changes-N` replace earlier ones.
+
+    A change costs only its own rows. Reading gets slower as changes pile up, until `compact` is run.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path)
+        self.key = key
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        paths = self.paths(before)
+        if not paths:
+            return None
+        base = self.spark.read.parquet(paths[0])
+        if len(paths) == 1:
+            return base
+        changes = latest = self.spark.read.schema(base.schema).parquet(*paths[1:])
+        if len(paths) > 2:
+            version = F.regexp_extract("_metadata.file_path", rf".*/{CHANGES}-(\d+)/", 1).cast("bigint")
+            newest = F.max_by(F.struct("*"), version).alias("row")
+            latest = changes.groupBy(self.key).agg(newest).select("row.*")
+        return base.join(changes.select(self.key), self.key, "left_anti").unionByName(latest)
+
+    def amend(self, rows: DataFrame) -> None:
+        """Add or replace rows, one for each key, as the next version."""
+        self._add(CHANGES, rows, None)
+
+    def compact(self) -> None:
+        """Fold the changes, if there are any, into a new snapshot."""
+        if len(self.paths()) > 1:
+            self.write(self.read())
+
+
 class UpsertTable(VersionedTable):
     """A versioned table that takes batches of changes.
 

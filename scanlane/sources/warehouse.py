@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanlane import schemas
 from scanlane.schemas import Layout
+from scanlane.sources.ledger import Ledger
 from scanlane.sources.tables import Table
+from scanlane.sources.topic import Topic
 from scanlane.sources.versions import VersionedTable
 
 
@@ -16,7 +18,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.topic = self.table("topic", schemas.MESSAGES)
+        self.topic = Topic(spark, self.path("topic"))
         self.quarantine = self.table("quarantine", schemas.QUARANTINE)
         self.receipts = self.table("receipts", schemas.RECEIPTS)
         self.repairs = self.table("repairs", schemas.REPAIRS)
@@ -38,6 +40,10 @@ class Warehouse:
     def versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name))
 
+    def ledger(self, location: str | None = None) -> Ledger:
+        """A shared ledger, or this warehouse's own; see `Ledger.open`."""
+        return Ledger.open(self.spark, location, self.path("ledger"))
+
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Add `df` as the next snapshot of a versioned table, and return it as written."""
         table = self.versioned(name)

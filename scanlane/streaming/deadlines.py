@@ -1,42 +1,74 @@
-"""Alerts for messages that no worker got in time, from the topic and its deliveries as two streams."""
+"""Alerts for messages that no worker got in time, from the topic and its deliveries as two streams.
+
+There is no watermark. The times of both feeds are kept in tables by day, and a message is judged once
+the deliveries have passed its deadline, or on arrival if they already have. Each micro-batch reads
+only the days that it concerns.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scanlane.functions.times import SECOND_US, instant, to_micros
+from scanlane.functions.times import EARLIEST_US, SECOND_US, instant, micros_between, plus_seconds, to_micros
 from scanlane.schemas import DELIVERIES, MESSAGES, Layout
-from scanlane.sources.tables import Table, stream_table
+from scanlane.session import concurrently
+from scanlane.sources.scratch import stage
+from scanlane.sources.tables import Table, read_table, stream_table
+from scanlane.sources.versions import VersionedTable
 from scanlane.sources.warehouse import Warehouse
-from scanlane.streaming.runner import start
+from scanlane.streaming.runner import each_batch, start
 
 DEADLINE_SECONDS = 600
 
 HEARTBEATS = Layout({"at": "timestamp"}, key=("at",))
+PUBLISHING_TIMES = Layout(
+    {"message_id": "string", "published_at": "timestamp"}, ("message_id",), "published_at", "published_day"
+)
+DELIVERY_TIMES = Layout(
+    {"message_id": "string", "delivered_at": "timestamp"},
+    ("message_id", "delivered_at"),
+    "delivered_at",
+    "delivered_day",
+)
 DEADLINE_ALERTS = Layout(
-    {"message_id": "string", "published_at": "timestamp", "deadline": "timestamp"},
-    key=("message_id",),
+    {**PUBLISHING_TIMES.columns, "deadline": "timestamp"}, ("message_id",), "published_at", "published_day"
+)
+WITHDRAWALS = Layout(
+    {**PUBLISHING_TIMES.columns, "delivered_at": "timestamp"}, ("message_id",), "published_at", "published_day"
 )
 
 
 def alert_table(warehouse: Warehouse) -> Table:
-    """The messages that missed their deadline."""
+    """The messages that had no timely delivery when they were judged."""
     return warehouse.table("deadline_alerts", DEADLINE_ALERTS)
 
 
+def withdrawal_table(warehouse: Warehouse) -> Table:
+    """The alerts whose timely delivery landed only afterwards, each with the time of that delivery."""
+    return warehouse.table("withdrawn_alerts", WITHDRAWALS)
+
+
+def standing_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts that were not withdrawn. These do not depend on the order in which anything landed."""
+    alerts = alert_table(warehouse).read().select(*DEADLINE_ALERTS.columns)
+    return alerts.join(withdrawal_table(warehouse).read(), "message_id", "left_anti")
+
+
 def send_heartbeat(spark: SparkSession, output: str, until: datetime) -> Warehouse:
-    """Tell the deadline watch that both feeds are complete up to a time.
+    """Tell the deadline watch that all deliveries up to a time have landed.
 
-    The watch only moves on as far as the slower feed has come. A heartbeat releases the alerts
-    that an idle or finished feed would otherwise hold back.
+    The watch only moves on as far as the deliveries have come. A heartbeat releases the alerts that
+    an idle or finished feed would otherwise hold back.
 
     Args:
         output: Root folder of the watch.
-        until: No earlier message or delivery is still unread; UTC unless it names a zone.
+        until: No earlier delivery is still to land; UTC unless it names a zone.
     """
     warehouse = Warehouse(spark, output)
     beat = spark.range(1).select(instant(to_micros(until)).alias("at")).coalesce(1)
@@ -57,59 +89,83 @@ def start_deadline_watch(
 ) -> StreamingQuery:
     """Write each message without a delivery within its deadline to `deadline_alerts`, once.
 
+    If a timely delivery lands after its message's alert, it is recorded in `withdrawn_alerts`.
+
     Args:
-        topic: Folder of Parquet files with messages, landing in time order.
-        deliveries: Folder of Parquet files with deliveries, landing in time order.
+        topic: Folder of Parquet files with messages.
+        deliveries: Folder of Parquet files with deliveries.
         output: Root folder of the tables to write.
         deadline_seconds: How far from its publishing a delivery counts, on either side.
-        disorder_seconds: How far a row may lag behind earlier batches of its feed and still count.
+        disorder_seconds: How far past a deadline the deliveries must be. More means fewer withdrawals.
         drain: Stop once everything that has landed is done.
         max_files: The most files to take from each feed into one micro-batch.
     """
     warehouse = Warehouse(spark, output)
-    heartbeats = stream_table(spark, warehouse.path("heartbeats"), HEARTBEATS)
-
-    def feed(path: str, layout: Layout, time: str, is_delivery: bool) -> DataFrame:
-        return (
-            stream_table(spark, path, layout, max_files)
-            .select("message_id", F.col(time).alias("at"), F.lit(is_delivery).alias("is_delivery"))
-            .unionByName(heartbeats, allowMissingColumns=True)
-            .withWatermark("at", f"{disorder_seconds} seconds")
-        )
-
-    events = feed(topic, MESSAGES, "published_at", False).unionByName(
-        feed(deliveries, DELIVERIES, "delivered_at", True)
+    feeds = (
+        stream_table(spark, topic, MESSAGES, max_files).select(*PUBLISHING_TIMES.columns),
+        stream_table(spark, deliveries, DELIVERIES, max_files).select(*DELIVERY_TIMES.columns),
+        stream_table(spark, warehouse.path("heartbeats"), HEARTBEATS),
     )
-    alerts = _overdue(events, deadline_seconds).writeStream.format("parquet")
-    return start(alerts.option("path", alert_table(warehouse).path), warehouse, "deadlines", drain)
-
-
-def _overdue(events: DataFrame, seconds: int) -> DataFrame:
-    """Judge each message in the sliding window whose centre is within a deadline of its publishing.
-
-    Only two deliveries matter there: the last one before the centre and the first one after it.
-    Unlike a stream-stream join, this aggregation absorbs repeated rows and retry storms before
-    the shuffle and keeps a fixed amount of state per message and window. An alert is written when
-    its window closes, at most two deadlines after it fell due.
-    """
-    at, is_delivery, published = F.col("at_us"), F.col("is_delivery"), F.col("published_us")
-    window = F.window("at", f"{4 * seconds} seconds", f"{2 * seconds} seconds")
-    reach = seconds * SECOND_US
-    centre = F.unix_micros("window.start") + 2 * reach
-    on_time = (F.col("last_early") >= published - reach) | (F.col("first_late") <= published + reach)
-    return (
-        events.select("message_id", "is_delivery", F.unix_micros("at").alias("at_us"), window)
-        .where(is_delivery | at.between(centre - reach, centre + reach - 1))
-        .groupBy("message_id", "window")
-        .agg(
-            F.max(F.when(~is_delivery, at)).alias("published_us"),
-            F.max(F.when(is_delivery & (at < centre), at)).alias("last_early"),
-            F.min(F.when(is_delivery & (at >= centre), at)).alias("first_late"),
-        )
-        .where(published.isNotNull() & ~on_time.eqNullSafe(True))
-        .select(
-            "message_id",
-            F.timestamp_micros(published).alias("published_at"),
-            F.timestamp_micros(published + reach).alias("deadline"),
+    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+    horizons = warehouse.versioned("deadline_horizon")
+    watch = _Watch(warehouse, horizons, deliveries, deadline_seconds, disorder_seconds)
+    return start(each_batch(events, watch.take_in, horizons), warehouse, "deadlines", drain)
+
+
+@dataclass(frozen=True)
+class _Watch:
+    """`horizons` has, for each micro-batch, the time before which all deadlines were judged."""
+
+    warehouse: Warehouse
+    horizons: VersionedTable
+    delivery_feed: str
+    deadline_seconds: int
+    disorder_seconds: int
+
+    def take_in(self, batch: DataFrame, batch_id: int, _known_new: bool) -> None:
+        warehouse, spark, reach = self.warehouse, self.warehouse.spark, self.deadline_seconds * SECOND_US
+        events, previous = stage(batch.distinct()), self.horizons.read(before=batch_id)
+        judged_until = EARLIEST_US if previous is None else previous.first().until_us
+        passed = F.max(F.unix_micros("delivered_at")) - self.disorder_seconds * SECOND_US
+        passed, heartbeat = events.agg(passed, F.max(F.unix_micros("at"))).first()
+        until = max(moment for moment in (judged_until, passed, heartbeat) if moment is not None)
+
+        messages = events.select(*PUBLISHING_TIMES.columns).dropna()
+        handed_over = events.select(*DELIVERY_TIMES.columns).dropna()
+        if heartbeat is not None:
+            # A heartbeat vouches for all that has landed, so it fetches what the stream has not reached.
+            landed = read_table(spark, self.delivery_feed, DELIVERIES).select(*DELIVERY_TIMES.columns)
+            backlog = landed.where(F.col("delivered_at") >= instant(judged_until - 2 * reach))
+            handed_over = stage(handed_over.unionByName(backlog).distinct())
+        published = warehouse.table("publishing_times", PUBLISHING_TIMES)
+        delivered = warehouse.table("delivery_times", DELIVERY_TIMES)
+        concurrently(
+            spark,
+            partial(published.append, messages),
+            partial(delivered.append, handed_over),
+            partial(self._withdraw, handed_over.where(F.col("delivered_at") < instant(judged_until))),
         )
-    )
+
+        fell_due = published.read_between(judged_until - reach, until - reach - 1)
+        came_late = messages.where(F.col("published_at") < instant(judged_until - reach))
+        self._alert(fell_due.unionByName(came_late), delivered)
+        self.horizons.write(spark.range(1, numPartitions=1).selectExpr(f"{until}L as until_us"), batch_id)
+        self.horizons.retire()
+
+    def _alert(self, due: DataFrame, delivered: Table) -> None:
+        nearby = delivered.around(due, "published_at", self.deadline_seconds)
+        if nearby is not None:
+            due = due.join(self._on_time(due, nearby), "message_id", "left_anti")
+        deadline = plus_seconds("published_at", self.deadline_seconds)
+        alert_table(self.warehouse).append(stage(due.withColumn("deadline", deadline)))
+
+    def _withdraw(self, late: DataFrame) -> None:
+        alerts = alert_table(self.warehouse).around(late, "delivered_at", self.deadline_seconds)
+        if alerts is not None:
+            withdrawal_table(self.warehouse).append(self._on_time(alerts, late))
+
+    def _on_time(self, messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """The messages that have a timely delivery, each with the first of those."""
+        timely = F.abs(micros_between("published_at", "delivered_at")) <= self.deadline_seconds * SECOND_US
+        pairs = deliveries.join(messages, "message_id").where(timely)
+        return pairs.groupBy("message_id", "published_at").agg(F.min("delivered_at").alias("delivered_at"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,11 +12,24 @@ from scanlane.functions.rules import has_value
 from scanlane.operators.records import latest_per_patient
 from scanlane.operators.sessions import SESSION_GAP_SECONDS, merge_sessions
 from scanlane.reports.intake import hourly_rates
-from scanlane.schemas import DELIVERIES, RECORDS, REQUESTS
+from scanlane.schemas import DELIVERIES, RECORDS, REQUESTS, Layout
 from scanlane.sources.tables import stream_table
 from scanlane.sources.versions import UpsertTable
 from scanlane.sources.warehouse import Warehouse
-from scanlane.streaming.runner import each_version, start
+from scanlane.streaming.runner import each_new_row, each_version, start
+
+_SEEN_DELIVERIES = Layout(
+    {"message_id": "string", "attempt": "int", "delivered_at": "timestamp", "batch_id": "bigint"},
+    key=DELIVERIES.key,
+    time="delivered_at",
+    day="delivered_day",
+)
+_SEEN_RECORDS = Layout(
+    {"event_id": "string", "processed_at": "timestamp", "batch_id": "bigint"},
+    key=RECORDS.key,
+    time=RECORDS.time,
+    day=RECORDS.day,
+)
 
 
 def start_intake_rates(
@@ -55,25 +68,32 @@ def start_redelivery_alerts(
         max_files: The most files to take into one micro-batch.
     """
     warehouse = Warehouse(spark, output)
-    alerts = (
-        stream_table(spark, deliveries, DELIVERIES, max_files)
-        .drop("data")
-        .dropDuplicates(list(DELIVERIES.key))
-        .groupBy(F.window("delivered_at", "60 minutes", "15 minutes"))
-        .agg(F.count("*").alias("deliveries"), F.count_if(F.col("attempt") > 1).alias("redeliveries"))
-        .where(F.col("redeliveries") > threshold * F.col("deliveries"))
-        .selectExpr(
+    counts = UpsertTable(spark, warehouse.path("redelivery_counts"), _add_up_windows)
+    alerts = warehouse.versioned("redelivery_alerts")
+
+    def count(rows: DataFrame, batch_id: int) -> None:
+        windows = rows.select(F.window("delivered_at", "60 minutes", "15 minutes"), "attempt").selectExpr(
             "window.start as window_start",
             "window.end as window_end",
-            "deliveries",
-            "redeliveries",
-            "redeliveries / deliveries as redelivery_rate",
+            "1L as deliveries",
+            "bigint(attempt > 1) as redeliveries",
         )
-    )
-    writer = each_version(alerts, warehouse.versioned("redelivery_alerts")).outputMode("complete")
+        counts.write(windows, batch_id)
+        storms = counts.read().where(F.col("redeliveries") > threshold * F.col("deliveries"))
+        alerts.write(storms.withColumn("redelivery_rate", F.expr("redeliveries / deliveries")), batch_id)
+        counts.retire()
+        alerts.retire()
+
+    stream = stream_table(spark, deliveries, DELIVERIES, max_files).drop("data")
+    writer = each_new_row(stream, warehouse.table("counted_deliveries", _SEEN_DELIVERIES), count, counts)
     return start(writer, warehouse, "redelivery_alerts", drain)
 
 
+def _add_up_windows(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("deliveries", "redeliveries"))
+    return counts.groupBy("window_start", "window_end").agg(*sums)
+
+
 def patient_table(warehouse: Warehouse) -> UpsertTable:
     """Each patient's most recently processed record."""
     return UpsertTable(warehouse.spark, warehouse.path("patients"), latest_per_patient)
@@ -124,12 +144,14 @@ def start_device_sessions(
         max_files: The most files to take into one micro-batch.
     """
     warehouse = Warehouse(spark, output)
-    single_record_sessions = (
-        stream_table(spark, records, RECORDS, max_files)
-        .where(has_value("device_id"))
-        .select(*RECORDS.key, "device_id")
-        .dropDuplicates(list(RECORDS.key))
-        .selectExpr("device_id", "processed_at as started_at", "processed_at as ended_at", "1L as records")
-    )
-    writer = each_version(single_record_sessions, session_table(warehouse, gap_seconds))
+    sessions = session_table(warehouse, gap_seconds)
+
+    def extend(rows: DataFrame, batch_id: int) -> None:
+        singles = ("device_id", "processed_at as started_at", "processed_at as ended_at", "1L as records")
+        sessions.write(rows.selectExpr(*singles), batch_id)
+        sessions.retire()
+
+    stream = stream_table(spark, records, RECORDS, max_files).where(has_value("device_id"))
+    seen = warehouse.table("session_records", _SEEN_RECORDS)
+    writer = each_new_row(stream.select(*RECORDS.key, "device_id"), seen, extend, sessions)
     return start(writer, warehouse, "device_sessions", drain)

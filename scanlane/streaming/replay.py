@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanlane.functions.times import floor_div, time_span
 from scanlane.sources.scratch import scratch_folder
+from scanlane.sources.tables import read_table
+from scanlane.sources.topic import Topic
 
 BATCHES = 3
 
@@ -46,6 +48,11 @@ class Replay:
             name = self.pending.pop(0)
             (self._held / name).move_to(self._landing / name)
 
+    def publish(self, topic: Topic) -> None:
+        """Publish the next batch as one commit of a topic, instead of landing it."""
+        batch = self._held / self.pending.pop(0)
+        topic.append(read_table(topic.spark, batch.path, topic.layout), known_new=True)
+
 
 @contextmanager
 def caught_up(query: StreamingQuery) -> Iterator[StreamingQuery]:
@@ -57,27 +64,42 @@ def caught_up(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def play_rest(query: StreamingQuery, *feeds: Replay) -> None:
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a query that has work to do and a long interval, once its first batch is done."""
+    try:
+        while not query.lastProgress and not query.awaitTermination(0.05):
+            pass
+    finally:
+        query.stop()
+
+
+def play_rest(query: StreamingQuery, *feeds: Replay, after_batch: Callable[[], object] = lambda: None) -> None:
     """Land the remaining batches of the feeds, waiting for the query after each."""
     while any(feed.pending for feed in feeds):
         for feed in feeds:
             feed.release()
         query.processAllAvailable()
+        after_batch()
 
 
 def play_with_restart(
-    start: Callable[[], StreamingQuery], *feeds: Replay, finish: Callable[[], object] | None = None
+    start: Callable[[], StreamingQuery],
+    *feeds: Replay,
+    after_batch: Callable[[], object] = lambda: None,
+    finish: Callable[[], object] | None = None,
 ) -> None:
     """Play all batches to a job that is down while the second one lands.
 
-    `finish` is called after the last batch, and the job then catches up once more.
+    `after_batch` is called whenever the job has taken one in. `finish` is called after the last, and
+    the job then catches up once more.
     """
     for restarted in (False, True):
         for feed in feeds:
             feed.release()
         with caught_up(start()) as query:
+            after_batch()
             if restarted:
-                play_rest(query, *feeds)
+                play_rest(query, *feeds, after_batch=after_batch)
             if restarted and finish:
                 finish()
                 query.processAllAvailable()

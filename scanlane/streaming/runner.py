@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scanlane.session import apply_defaults
-from scanlane.sources.scratch import staging_scope
+from scanlane.sources.scratch import stage, staging_scope
+from scanlane.sources.tables import Table
 from scanlane.sources.versions import VersionedTable
 from scanlane.sources.warehouse import Warehouse
 
@@ -28,15 +32,30 @@ INTERVAL_SETTING = "spark.scanlane.triggerInterval"
 BatchHandler = Callable[[DataFrame, int, bool], None]
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, drain: bool) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, warehouse: Warehouse, job: str, drain: bool, interval: str | None = None
+) -> StreamingQuery:
     """Start a query under the job's checkpoint. With `drain`, it ends once it has caught up."""
     writer = writer.option("checkpointLocation", warehouse.checkpoint(job))
-    interval = warehouse.spark.conf.get(INTERVAL_SETTING, "0 seconds")
+    interval = interval or warehouse.spark.conf.get(INTERVAL_SETTING, "0 seconds")
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=interval)
     with _defaults(warehouse.spark):
         return writer.start()
 
 
+def stop_when_idle(query: StreamingQuery) -> StreamingQuery:
+    """Drain a query that feeds itself: end it once a look at its sources finds nothing new."""
+
+    def watch() -> None:
+        # A failure reaches the caller through `awaitTermination`.
+        with suppress(StreamingQueryException):
+            query.processAllAvailable()
+        query.stop()
+
+    Thread(target=watch, daemon=True).start()
+    return query
+
+
 def each_batch(
     stream: DataFrame, handle: BatchHandler, numbered: VersionedTable | None = None
 ) -> DataStreamWriter:
@@ -73,6 +92,27 @@ def each_version(stream: DataFrame, table: VersionedTable) -> DataStreamWriter:
     return each_batch(stream, commit, table)
 
 
+def each_new_row(
+    stream: DataFrame, seen: Table, handle: Callable[[DataFrame, int], None], numbered: VersionedTable
+) -> DataStreamWriter:
+    """A writer that passes to `handle` only the rows whose key no earlier batch had, each once.
+
+    The keys are kept in `seen`, a table by day with a column `batch_id`, and a batch reads only its
+    own days of it. So a copy counts once however late it comes, and Spark holds no state for it.
+    """
+    key = list(seen.layout.key)
+
+    def on_batch(batch: DataFrame, batch_id: int, known_new: bool) -> None:
+        rows = batch.distinct()
+        if (earlier := seen.around(batch)) is not None:
+            rows = rows.join(earlier.where(F.col("batch_id") != batch_id), key, "left_anti")
+        rows = stage(rows)
+        handle(rows, batch_id)
+        seen.append(rows.withColumn("batch_id", F.lit(batch_id)), known_new=known_new)
+
+    return each_batch(stream, on_batch, numbered)
+
+
 @contextmanager
 def _defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults while a query takes its copy of the session's settings."""

@@ -1,28 +1,33 @@
 """The worker as a continuous job, on the wall clock or on the clock of recorded deliveries.
 
-Its marks are kept in the table `stream_ledger`, one version per micro-batch, rather than in Spark's
-keyed state. Keyed state would send all deliveries of a hot id to one task, and could not be handed
-to a batch run. There is no watermark, and so no row is ever dropped for being late.
+Its marks are kept in the ledger rather than in Spark's keyed state. Keyed state would send all
+deliveries of a hot id to one task, and could not be shared with a batch run. There is no watermark,
+and so no row is ever dropped for being late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scanlane.functions.times import instant, time_span, to_micros
-from scanlane.operators.dedup import dedup_at, dedup_ttl
-from scanlane.plans.increments import StepwiseWorker
-from scanlane.plans.worker import Sinks
-from scanlane.schemas import DELIVERIES, MESSAGES, TTL_SECONDS
-from scanlane.sources.tables import stream_table
-from scanlane.sources.versions import MAX_CHANGES
+from scanlane.functions.times import instant, to_micros
+from scanlane.models.scoring import Model, scoring_step
+from scanlane.operators.dedup import dedup_at
+from scanlane.operators.ledger import marks_against
+from scanlane.operators.outcomes import Step, judge_prepared, prepare_deliveries
+from scanlane.plans.worker import Sinks, Worker
+from scanlane.schemas import DELIVERIES, MESSAGES, RECORD_FIELDS, TTL_SECONDS
+from scanlane.sources.scratch import stage
+from scanlane.sources.tables import stream_notes, stream_table
+from scanlane.sources.topic import Topic
 from scanlane.sources.warehouse import Warehouse
-from scanlane.streaming.runner import each_batch, start
+from scanlane.streaming.retries import RetryQueue
+from scanlane.streaming.runner import each_batch, start, stop_when_idle
 
 
 def start_live_worker(
@@ -32,46 +37,89 @@ def start_live_worker(
     *,
     ledger: str | None = None,
     ttl_seconds: int = TTL_SECONDS,
+    model: Model | None = None,
+    step: Step | None = None,
+    max_attempts: int | None = None,
     store: bool = False,
     audit: bool = False,
+    follow_commits: bool = False,
     drain: bool = False,
     max_files: int | None = None,
+    interval: str | None = None,
     clock: Callable[[int], datetime] | None = None,
 ) -> StreamingQuery:
-    """Consume a topic on the wall clock. Every row is a delivery and gets one row in `outcomes`.
+    """Consume a topic on the wall clock. Every row is a delivery, and each attempt gets a row in `outcomes`.
+
+    A micro-batch is judged in the order of publishing, and releases the marks that have expired by its
+    time. Keep `follow_commits`, and whether there is an attempt limit, the same across restarts.
 
     Args:
         topic: Folder of Parquet files with messages.
         output: Root folder of the tables to write.
-        ledger: Parquet table of marks to start from. It is only read.
+        ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
         ttl_seconds: How long a processed id blocks further deliveries.
+        model: Scores each record into `scores` before it is marked; on the command line, `module:function`.
+        step: Any other processing step, in place of a model.
+        max_attempts: Offer a rejected row again in the next batch, up to this attempt; then it is a dead letter.
         store: Also write the processed records to `store`.
         audit: Also write the steps to `audit`.
-        drain: Stop once everything that has landed is done.
-        max_files: The most files to take into one micro-batch.
+        follow_commits: Follow the manifest of a topic that intake writes, instead of listing its files.
+        drain: Stop once everything that has landed is done and no retry waits.
+        max_files: The most files, or commits if those are followed, to take into one micro-batch.
+        interval: The time from one micro-batch to the next, and so between attempts, such as "1 minute".
         clock: Gives the time of each batch number, in place of the wall clock.
     """
+    if model and step:
+        raise ValueError("give a model or a step, not both")
     warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
-    worker = StepwiseWorker(warehouse, "stream_ledger", sinks, ledger, ttl_seconds, MAX_CHANGES)
-    file_hash = F.hex(F.xxhash64("_metadata.file_path"))
-    # Spark records a batch's time in the checkpoint, so a repeated batch gets the same one.
-    deliveries = stream_table(spark, topic, MESSAGES, max_files).withColumns(
-        {
-            "attempt": F.lit(1),
-            "delivered_at": F.current_timestamp(),
-            "position": F.concat_ws("-", file_hash, "_metadata.row_index"),
-        }
-    )
+    worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, scoring_step(model) if model else step)
+    queue = None if max_attempts is None else RetryQueue(warehouse, max_attempts)
+    if follow_commits:
+        stream = stream_notes(Topic(spark, topic).manifest, "commit", max_files)
+    else:
+        stream = _as_deliveries(stream_table(spark, topic, MESSAGES, max_files))
+    if queue:
+        stream = stream.unionByName(queue.calls(), allowMissingColumns=True)
+
+    def arrivals(batch: DataFrame) -> DataFrame:
+        if not follow_commits:
+            return batch.where("position is not null").drop("call", "now_us")
+        places = [row.commit for row in batch.where("commit is not null").collect()]
+        return _as_deliveries(Topic(spark, topic).read_commits(places), placed=bool(places))
 
     def judge(batch: DataFrame, batch_id: int, known_new: bool) -> None:
-        if clock:
-            batch = batch.withColumn("delivered_at", instant(to_micros(clock(batch_id))))
-        prepared, marks = worker.prepare(batch, batch_id)
-        if span := time_span(prepared, "delivered_at"):
-            _, now = span
-            worker.commit(dedup_at(prepared, instant(now), marks), batch_id, now, known_new)
+        if not (first := batch.select("now_us").first()):
+            return
+        now = to_micros(clock(batch_id)) if clock else first.now_us
+        offered = queue.with_waiting(arrivals(batch), batch_id) if queue else arrivals(batch)
+        offered = offered.withColumn("delivered_at", instant(now))
+        # A step may decide otherwise the second time, so what a repeated batch has answered stands.
+        fresh = offered
+        if not known_new and not (answered := warehouse.outcomes.read_between(now, now)).isEmpty():
+            fresh = offered.join(answered, ["position", "attempt"], "left_anti")
+        judged = _judge_at(worker, fresh, now).withColumn("batch_id", F.lit(batch_id))
+        worker.commit(judged, (now, now), known_new, release_us=now)
+        if queue:
+            queue.settle(offered, batch_id, now)
+
+    # Spark records a batch's time in the checkpoint, so a repeated batch gets the same one.
+    timed = stream.withColumn("now_us", F.unix_micros(F.current_timestamp()))
+    writer = each_batch(timed, judge, queue.waiting if queue else None)
+    query = start(writer, warehouse, "worker", drain and not queue, interval)
+    return stop_when_idle(query) if drain and queue else query
 
-    return start(each_batch(deliveries, judge, worker.ledger), warehouse, "worker", drain)
+
+def _as_deliveries(messages: DataFrame, placed: bool = True) -> DataFrame:
+    """First attempts, with the `position` in the topic's files that tells repeated rows apart."""
+    position = F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index")
+    return messages.withColumns({"attempt": F.lit(1), "position": position if placed else F.lit("")})
+
+
+def _judge_at(worker: Worker, offered: DataFrame, now: int) -> DataFrame:
+    keep = [*worker.sinks.columns(offered), "published_at", *(RECORD_FIELDS if worker.step else ())]
+    prepared = stage(prepare_deliveries(offered, keep))
+    marks = marks_against(prepared, worker.ledger.outlasting(now))
+    return judge_prepared(prepared, partial(dedup_at, held=marks), worker.step)
 
 
 def start_replay_worker(
@@ -88,27 +136,24 @@ def start_replay_worker(
 ) -> StreamingQuery:
     """Consume recorded deliveries with `delivered_at` as the clock, one outcome for each.
 
-    If the files land in time order, the outcomes are those of the batch worker. A delivery that
-    lands out of order is still judged, against the marks that have not been released yet.
+    If the files land in time order, the outcomes are those of the batch worker. A delivery that lands
+    out of order is a duplicate if its id was processed less than the retention time before or after it.
 
     Args:
         deliveries: Landing folder of Parquet files with deliveries.
         output: Root folder of the tables to write.
-        ledger: Parquet table of marks to start from. It is only read.
+        ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
         ttl_seconds: How long a processed id blocks further deliveries.
         store: Also write the processed records to `store`.
         audit: Also write the steps to `audit`.
         drain: Stop once everything that has landed is done.
         max_files: The most files to take into one micro-batch.
     """
-    warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
-    worker = StepwiseWorker(warehouse, "stream_ledger", sinks, ledger, ttl_seconds, MAX_CHANGES)
+    warehouse = Warehouse(spark, output)
+    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(store=store, audit=audit), ttl_seconds)
 
-    def judge(batch: DataFrame, batch_id: int, known_new: bool) -> None:
-        if span := time_span(batch, "delivered_at"):
-            first, last = span
-            prepared, marks = worker.prepare(worker.unanswered(batch, batch_id, first, last), batch_id)
-            worker.commit(dedup_ttl(prepared, ttl_seconds, marks), batch_id, last, known_new)
+    def judge(batch: DataFrame, _batch_id: int, known_new: bool) -> None:
+        worker.consume(batch, known_new)
 
     stream = stream_table(spark, deliveries, DELIVERIES, max_files)
-    return start(each_batch(stream, judge, worker.ledger), warehouse, "worker", drain)
+    return start(each_batch(stream, judge), warehouse, "replay_worker", drain)

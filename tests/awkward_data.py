@@ -151,6 +151,12 @@ def _log_lines(rng: random.Random) -> list[tuple]:
     return [(name, n, line()) for name, size in sizes.items() for n in rng.sample(range(1, 40_000), size)]
 
 
+def _thickness_model(rng: random.Random) -> list[tuple]:
+    centres, spreads = [1.0, 1.0, 2.5, None, float("nan")], [0.5, 0.5, 2.0, 0.0, None]
+    keys = [(device, modality) for device in ("D2", "d1", "") for modality in ("CT", "MRI", "US")]
+    return [("D1", "CT", 1.5, 0.25), *((*key, rng.choice(centres), rng.choice(spreads)) for key in keys)]
+
+
 def write_all(folder: Path, seed: int = 0) -> None:
     """Write every input table into a folder."""
     rng = random.Random(seed)
@@ -164,6 +170,7 @@ def write_all(folder: Path, seed: int = 0) -> None:
         "ledger": _with_copies(rng, _ledger(rng)),
         "imaging_records": _with_copies(rng, _records(rng)),
         "log_lines": _with_copies(rng, _log_lines(rng)),
+        "thickness_model": _with_copies(rng, _thickness_model(rng)),
     }
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", INPUT_TABLES[name], rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from datetime import timedelta
 
 from scanlane.schemas import MODALITIES, RECORD_FIELDS
@@ -57,22 +57,57 @@ def outcomes(deliveries: Iterable[tuple], ttl_seconds: int, ledger: Iterable[tup
         marks[event_id].append((start, end))
     judged = []
     for message_id, attempt, now, data in sorted(set(deliveries), key=lambda d: (d[2], d[0], d[1])):
-        record, event_id = json_object(data), sender_id(data)
-        if record is None:
-            outcome = "undecodable"
-        elif record.get("event_id") and event_id is None:
-            outcome = "bad_id"
-        elif event_id and any(start <= now < end for start, end in marks[event_id]):
-            outcome = "duplicate"
-        elif not {"patient_id", "modality"} <= record.keys():
-            outcome = "missing_field"
-        else:
-            outcome = "processed"
+        event_id = sender_id(data)
+        outcome = _outcome(data, any(start <= now < end for start, end in marks[event_id]))
+        if outcome == "processed" and event_id:
             marks[event_id].append((now, now + timedelta(seconds=ttl_seconds)))
         judged.append((message_id, attempt, outcome))
     return sorted(judged)
 
 
+def outcomes_of_runs(
+    runs: Iterable[Iterable[tuple]], ttl_seconds: int, passes: Callable[[dict], bool] = bool
+) -> list[tuple]:
+    """The same for runs that share their marks, which block an id on both sides, and a step."""
+    successes, judged, ttl = defaultdict(list), [], timedelta(seconds=ttl_seconds)
+    for run in runs:
+        for message_id, attempt, now, data in sorted(set(run), key=lambda d: (d[2], d[0], d[1])):
+            event_id = sender_id(data)
+            outcome = _outcome(data, any(abs(now - then) < ttl for then in successes[event_id]), passes)
+            if outcome == "processed" and event_id:
+                successes[event_id].append(now)
+            judged.append((message_id, attempt, outcome))
+    return sorted(judged)
+
+
+def live_attempts(batches: list[list[tuple]], max_attempts: int, passes: Callable) -> list[tuple]:
+    """The same for batches of (published_at, message_id, data), whose rejected ones return in the next."""
+    marked, judged, waiting, batches = set(), [], [], list(batches)
+    while batches or waiting:
+        offered, waiting = waiting + [(*message, 1) for message in (batches.pop(0) if batches else [])], []
+        for published_at, message_id, data, attempt in sorted(offered):
+            outcome = _outcome(data, sender_id(data) in marked, lambda record: passes(record, attempt))
+            if outcome == "processed":
+                marked.add(sender_id(data))
+            elif outcome != "duplicate" and attempt < max_attempts:
+                waiting.append((published_at, message_id, data, attempt + 1))
+            judged.append((message_id, attempt, outcome))
+    return sorted(judged)
+
+
+def _outcome(data: bytes, marked: bool, passes: Callable[[dict], bool] = bool) -> str:
+    record, event_id = json_object(data), sender_id(data)
+    if record is None:
+        return "undecodable"
+    if record.get("event_id") and event_id is None:
+        return "bad_id"
+    if event_id and marked:
+        return "duplicate"
+    if not {"patient_id", "modality"} <= record.keys():
+        return "missing_field"
+    return "processed" if passes(record) else "step_failed"
+
+
 def groups(memberships: Iterable[tuple[str, Hashable]]) -> list[tuple[str, str, int]]:
     """(member, least member of its group, group size) for members chained by shared links."""
     neighbours = defaultdict(set)

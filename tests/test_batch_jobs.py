@@ -7,22 +7,20 @@ import hashlib
 import hmac
 import math
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from scanlane.functions.hashing import hmac_sha256
-from scanlane.functions.times import to_micros
-from scanlane.operators.dedup import dedup_ttl
-from scanlane.plans import backfill, bulk_load, intake, store, worker
+from scanlane.plans import backfill, bulk_load, erasure, intake, store, worker
 from scanlane.plans.flow import run_flow
-from scanlane.plans.increments import StepwiseWorker, run_increment
 from scanlane.queries.dataset import locate
 from scanlane.queries.store import pseudonymize_records
-from scanlane.schemas import DELIVERIES, LEDGER, MESSAGES, RECORDS, REQUESTS
+from scanlane.schemas import DELIVERIES, LOG_LINES, MESSAGES, RECORDS, REQUESTS
 from scanlane.sources.tables import Table
+from scanlane.sources.versions import KeyedTable
 from scanlane.sources.warehouse import Warehouse
-from tests import brute_force
 from tests.support import ABSENT, at, body, frame, payload, read_rows, rows_of, write_table
 
 
@@ -122,59 +120,36 @@ def test_bulk_loading_counts_every_line_and_each_file_once(spark, tmp_path, outp
     assert rows_of(bulk_load.line_counts(warehouse)) == [(at().date(), 6, 3, 2, 1)]
 
 
-def test_increments_equal_one_run_even_if_interrupted_or_repeated(spark, tmp_path, output, fail_once):
-    rows = [(f"M{hour}", 1, at(hours=hour), payload(event_id="E")) for hour in range(0, 120, 6)]
-    marks = [("E", at(hours=-20), at(hours=4)), ("E", at(hours=70), at(hours=94))]
-    deliveries = write_table(tmp_path / "deliveries.parquet", DELIVERIES, rows)
-    ledger = write_table(tmp_path / "ledger.parquet", LEDGER, marks)
-
-    def run(hours):
-        options = {"ledger": ledger, "store": True, "late_seconds": 3_600}
-        return run_increment(spark, deliveries, output, at(hours=hours), **options)
-
-    run(36)
-    fail_once("store")
-    with pytest.raises(OSError, match="disk full"):
-        run(115)
-    run(115)
-    warehouse = run(36)
-    outcomes = rows_of(warehouse.outcomes.read(), "message_id", "attempt", "outcome")
-    assert outcomes == brute_force.outcomes(rows, 86_400, marks)
-    assert rows_of(warehouse.store.read(), "message_id") == [("M30",), ("M54",), ("M6",), ("M96",)]
-    assert rows_of(warehouse.versioned("increment_ledger").read()) == [("E", at(hours=96), at(hours=120))]
-
-
-def test_the_next_increment_judges_deliveries_that_landed_late(spark, tmp_path, output):
-    def land(name, hour, event_id):
-        row = (name, 1, at(hours=hour), payload(event_id=event_id))
-        write_table(tmp_path / "deliveries" / f"{name}.parquet", DELIVERIES, [row])
-
-    land("in time", 0, "A")
-    run_increment(spark, str(tmp_path / "deliveries"), output, at(hours=48))
-    land("late", 2, "B")
-    land("late repeat", 1, "A")
-    warehouse = run_increment(spark, str(tmp_path / "deliveries"), output, at(hours=72))
-    assert rows_of(warehouse.outcomes.read(), "message_id", "outcome") == [
-        ("in time", "processed"),
-        ("late", "processed"),
-        ("late repeat", "duplicate"),
+def test_a_second_flow_reads_only_its_own_messages(spark, requests, tmp_path, output, monkeypatch):
+    run_flow(spark, requests, output, keep_event_id=True)
+    consume, offered = worker.Worker.consume, []
+    monkeypatch.setattr(worker.Worker, "consume", lambda self, rows: offered.append(rows) or consume(self, rows))
+    later = write_table(tmp_path / "later.parquet", REQUESTS, [(6, at(hours=6), body(event_id="E1"))])
+    run_flow(spark, later, output, keep_event_id=True)
+    last = write_table(tmp_path / "last.parquet", REQUESTS, [(7, at(), body()), (8, at(hours=9), body())])
+    warehouse = run_flow(spark, last, output)
+    assert [rows_of(rows, "request_id") for rows in offered] == [[(6,)]]
+    outcomes = ["processed", "duplicate", "duplicate", "processed", "processed"]
+    assert rows_of(warehouse.outcomes.read(), "request_id", "outcome") == list(zip((1, 2, 6, 7, 8), outcomes))
+
+
+def test_the_date_rule_preview_quarantines_all_faults_and_publishes_nothing(spark, requests, output):
+    warehouse = intake.preview_date_rule(spark, requests, output)
+    assert rows_of(warehouse.quarantine.read(), "request_id", "errors") == [
+        (2, (("study_date", "bad_date"),)),
+        (3, (("modality", "not_allowed"),)),
+        (4, (("modality", "not_allowed"), ("slice_thickness", "not_positive"))),
+        (5, (("body", "malformed"),)),
     ]
+    assert rows_of(warehouse.quarantine.read(), "request_id", "body")[1] == (3, body(modality=" ct"))
+    assert not warehouse.topic.exists()
 
 
-def test_a_large_ledger_is_kept_as_changes_between_rewrites(spark, output):
-    warehouse = Warehouse(spark, output)
-    stepper = StepwiseWorker(warehouse, "marks", worker.Sinks(), None, 86_400, max_changes=2)
-    stepper.ledger.rewrite_bytes = 0
-    arrivals = [(0, "A"), (10, "B"), (20, "B"), (30, "A")]
-    rows = [(f"M{hour}", 1, at(hours=hour), payload(event_id=name)) for hour, name in arrivals]
-    for step, row in enumerate(rows):
-        prepared, marks = stepper.prepare(frame(spark, DELIVERIES, [row]), step)
-        stepper.commit(dedup_ttl(prepared, ledger=marks), step, release_us=to_micros(row[2]))
-    outcomes = rows_of(warehouse.outcomes.read(), "message_id", "attempt", "outcome")
-    assert outcomes == brute_force.outcomes(rows, 86_400)
-    assert list(stepper.ledger.versions().values()) == ["snapshot", "changes", "changes", "snapshot"]
-    kept = rows_of(stepper.ledger.read(), "event_id", "processed_at")
-    assert kept == [("A", at(hours=30)), ("B", at(hours=10))]
+def test_log_lines_that_are_no_entries_are_kept_as_they_are(spark, tmp_path, output):
+    entry = "2024-01-01 00:00:00,000 INFO received_event patient_id=P1 modality=CT"
+    rows = [("a.log", number, line) for number, line in enumerate([entry, "", "  File x.py", entry[:12]])]
+    warehouse = backfill.backfill_logs(spark, write_table(tmp_path / "logs.parquet", LOG_LINES, rows * 2), output)
+    assert rows_of(warehouse.unparsed_lines.read()) == rows[1:]
 
 
 def test_retries_end_with_an_acknowledgement_or_a_dead_letter(spark, tmp_path, output):
@@ -221,15 +196,72 @@ def test_one_day_of_the_store_is_reloaded_from_the_outcomes(spark, awkward_dir,
         assert rows_of(reloaded) == rows_of(whole.where(F.col("processed_day") == day)) != []
 
 
+def test_without_outcomes_a_day_is_reloaded_from_the_deliveries(spark, awkward_dir, tmp_path, output):
+    deliveries, day = locate(awkward_dir, "deliveries"), at(days=2).date()
+    whole = worker.run_worker(spark, deliveries, str(tmp_path / "whole"), outcomes=False, store=True)
+    with pytest.raises(ValueError, match="no outcomes"):
+        store.reload_day(spark, whole.root, day)
+    reloaded = store.reload_day(spark, output, day, deliveries=deliveries, ledger=whole.path("ledger"))
+    assert rows_of(reloaded.store.read()) == rows_of(whole.store.read().where(F.col("processed_day") == day)) != []
+
+
 def test_merging_again_changes_no_record(spark, awkward_dir, output):
     inputs = (locate(awkward_dir, "deliveries"), locate(awkward_dir, "imaging_records"))
     first, second = (
-        rows_of(store.merge_deliveries(spark, *inputs, output).versioned("merged_store").read())
-        for _ in range(2)
+        rows_of(store.merged_store(store.merge_deliveries(spark, *inputs, output)).read()) for _ in range(2)
     )
     assert first == second
 
 
+def test_a_merge_writes_only_what_changes_and_survives_an_interruption(spark, tmp_path, output, monkeypatch):
+    stored = [(f"E{n}", at(days=n), "old", "CT", "", 1.0, "D") for n in range(50)]
+    records = write_table(tmp_path / "records.parquet", RECORDS, stored)
+    table = store.merged_store(Warehouse(spark, output))
+
+    def merge(day, *ids):
+        rows = [(f"{day} {name}", 1, at(days=day), payload(event_id=name, patient_id=day)) for name in ids]
+        store.merge_deliveries(spark, write_table(tmp_path / f"{day}.parquet", DELIVERIES, rows), records, output)
+        return rows_of(spark.read.parquet(table.paths()[-1]), "event_id", "patient_id", "merge_action")
+
+    assert merge(10, "E1", "E20", "new") == [("E1", "10", "updated"), ("new", "10", "inserted")]
+    before, amend = rows_of(table.read()), KeyedTable.amend
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        failing = "if(event_id = 'E2', raise_error('disk full'), true)"
+        patch.setattr(KeyedTable, "amend", lambda self, rows: amend(self, rows.where(failing)))
+        merge(12, "E1", "E2")
+    assert rows_of(table.read()) == before
+    assert merge(12, "E1", "E2") == [("E1", "12", "updated"), ("E2", "12", "updated")]
+    merged = rows_of(table.read())
+    assert len(merged) == 51 and merged[1][:3] == ("E1", at(days=12), "12") and len(table.paths()) == 3
+    store.compact_merged_store(spark, output)
+    assert rows_of(table.read()) == merged and len(table.paths()) == 1
+
+
+def test_a_sender_id_that_looks_generated_replaces_no_other_record(spark, tmp_path, output):
+    rows = [("m", 1, at(), payload()), ("n", 1, at(hours=1), payload(event_id="generated:m:1", patient_id="P2"))]
+    inputs = write_table(tmp_path / "d.parquet", DELIVERIES, rows), write_table(tmp_path / "r.parquet", RECORDS, [])
+    merged = store.merged_store(store.merge_deliveries(spark, *inputs, output)).read()
+    assert rows_of(merged, "patient_id") == [("P1",), ("P2",)]
+
+
+def test_erasure_keeps_schemas_lists_unreadable_rows_and_finds_nothing_twice(spark, awkward_dir, tmp_path, output):
+    patients = str(tmp_path / "patients")
+    spark.createDataFrame([("P1",), ("É1",), ("P1",), (None,)], "patient_id string").write.parquet(patients)
+    warehouse = erasure.erase_patients(spark, awkward_dir, patients, output)
+    [copies], first = warehouse.versioned("erased").paths(), rows_of(erasure.erasure_report(warehouse))
+    for name, _, erased, _, _, unreadable in first:
+        assert spark.read.parquet(locate(copies, name)).schema == spark.read.parquet(locate(awkward_dir, name)).schema
+        assert erased > 0 and spark.read.parquet(f"{copies}/review/{name}").count() == unreadable
+    left = {row["patient_id"] for row in read_rows(copies, "imaging_records")}
+    assert {"p1", "P1 ", "E\u03011"} <= left and not {"P1", "É1"} & left
+
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        erasure.erase_patients(spark, str(tmp_path), patients, output)
+    assert [path.name for path in Path(copies).parent.iterdir()] == ["snapshot-0"]
+    second = rows_of(erasure.erasure_report(erasure.erase_patients(spark, copies, patients, output)))
+    assert second == [(name, after, 0, 0, after, unreadable) for name, *_, after, unreadable in first]
+
+
 def test_compaction_changes_no_value_and_is_complete_after_one_run(spark, tmp_path, output):
     rows = [(name, at(), None, "CT", "", mm, "D") for name, mm in (("a", -0.0), ("b", math.nan))]
     records = write_table(tmp_path / "records.parquet", RECORDS, rows * 3)
@@ -246,18 +278,6 @@ def test_an_empty_store_compacts_to_a_readable_table(spark, tmp_path, output):
     assert compacted.columns == [*RECORDS.columns, "processed_day"] and compacted.isEmpty()
 
 
-def test_the_worker_starts_from_a_restored_ledger(spark, tmp_path, output):
-    stored = [(name, at(hours=hour), "P", "CT", "", 1.0, "D") for name, hour in (("a", 0), ("b", 24))]
-    rows = [(name, 1, at(hours=25), payload(event_id=name)) for name in "ab"]
-    records = write_table(tmp_path / "records.parquet", RECORDS, stored)
-    deliveries = write_table(tmp_path / "deliveries.parquet", DELIVERIES, rows)
-    [ledger] = store.restore_ledger(spark, records, output).versioned("ledger").paths()
-    warehouse = worker.run_worker(spark, deliveries, output, ledger=ledger)
-    outcomes, marks = warehouse.outcomes.read(), warehouse.versioned("ledger").history()
-    assert rows_of(outcomes, "event_id", "outcome") == [("a", "processed"), ("b", "duplicate")]
-    assert rows_of(marks, "version", "event_id") == [(0, "b"), (1, "a"), (1, "b")]
-
-
 @pytest.mark.parametrize("secret", [b"made-up secret", b"long" * 40])
 def test_the_export_replaces_patient_ids_by_their_hmac(spark, awkward_dir, secret):
     def token(patient_id):

@@ -1,6 +1,8 @@
 """The models on held-out data, and a user's model as the worker's processing step."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from statistics import geometric_mean
 
 import numpy as np
 import pytest
@@ -10,11 +12,12 @@ from scanlane.models import modality, peers, traffic
 from scanlane.models.scoring import scoring_step
 from scanlane.operators.outcomes import judge_deliveries
 from scanlane.plans import analytics
+from scanlane.plans.worker import score_deliveries
 from scanlane.queries import models as queries
-from scanlane.queries.dataset import locate
+from scanlane.queries.dataset import load, locate
 from scanlane.schemas import DELIVERIES, MODALITIES, RECORDS, REQUESTS
 from tests import brute_force
-from tests.support import ABSENT, at, duckdb_over, frame, payload, read_rows, rows_of
+from tests.support import ABSENT, at, duckdb_over, frame, payload, read_rows, rows_of, write_table
 
 
 def test_every_unlabelled_or_recent_record_gets_a_modality(spark, data_dir):
@@ -82,6 +85,19 @@ def test_device_clusters_are_tight_and_stable(spark, sample_dir):
     assert distances.min(axis=1).sum() < ((points - points.mean(axis=0)) ** 2).sum() / 4
 
 
+def test_device_features_are_those_of_plain_python(spark, data_dir):
+    by_device = defaultdict(dict)
+    for row in read_rows(data_dir, "imaging_records"):
+        if row["device_id"] and row["modality"] in MODALITIES and 0 < (row["slice_thickness"] or 0) < np.inf:
+            by_device[row["device_id"]][row["event_id"], row["processed_at"]] = row
+    features = {row[0]: row[1:5] for row in rows_of(peers.device_features(load(spark, data_dir, "imaging_records")))}
+    assert features.keys() == by_device.keys()
+    for device, records in by_device.items():
+        shares = [np.mean([row["modality"] == name for row in records.values()]) for name in MODALITIES]
+        typical = geometric_mean(row["slice_thickness"] for row in records.values())
+        assert features[device] == pytest.approx((*shares, typical))
+
+
 @pytest.mark.parametrize("thicknesses", [[], [1.0] * 9, [1.0] * 500 + [1.001, 2.0, 1000.0]])
 def test_there_are_as_many_clusters_as_the_points_allow(spark, thicknesses):
     rows = [(f"E{n}", at(), "P", "CT", "", mm, f"D{n}") for n, mm in enumerate(thicknesses)]
@@ -104,11 +120,11 @@ def test_a_record_on_which_the_model_fails_is_rejected_and_sets_no_mark(spark):
         b"",
     ]
     deliveries = frame(spark, DELIVERIES, [("M", n, at(hours=n), data) for n, data in enumerate(payloads)])
-    judged = judge_deliveries(deliveries, keep=["score", "step_error"], step=scoring_step(model))
+    judged = judge_deliveries(deliveries, step=scoring_step(model))
     assert rows_of(judged, "attempt", "outcome", "ack", "score", "step_error") == [
         (0, "step_failed", False, None, "ValueError: cannot score"),
         (1, "processed", True, 2.5, None),
-        (2, "duplicate", True, None, "ValueError: cannot score"),
+        (2, "duplicate", True, None, None),
         (3, "missing_field", False, None, None),
         (4, "undecodable", False, None, None),
     ]
@@ -117,8 +133,57 @@ def test_a_record_on_which_the_model_fails_is_rejected_and_sets_no_mark(spark):
 def test_every_processed_record_is_scored_where_the_model_has_an_opinion(spark, data_dir):
     deliveries = [tuple(row.values()) for row in read_rows(data_dir, "deliveries")]
     processed = [row for row in brute_force.outcomes(deliveries, 86_400) if row[2] == "processed"]
-    columns = ("message_id", "attempt", "outcome", "modality", "slice_thickness", "score")
+    columns = ("message_id", "attempt", "modality", "slice_thickness", "score")
     result = rows_of(queries.score_processed_records(spark, data_dir), *columns)
-    assert [row[:3] for row in result] == processed
+    assert [(*row[:2], "processed") for row in result] == processed
     for *_, name, mm, score in result:
         assert (score is not None) == (name in MODALITIES and isinstance(mm, float) and 0 < mm < np.inf)
+
+
+def logging_model(log, fails=None):
+    """A model that notes the patient of each record that it is shown, one line for each call."""
+
+    def model(records):
+        with open(log, "a") as file:
+            file.write(" ".join(records["patient_id"]) + "\n")
+        if (records["device_id"] == fails).any():
+            raise ValueError("cannot score")
+        return records["slice_thickness"]
+
+    return model
+
+
+def test_the_model_sees_no_duplicate_and_a_repaired_one_stores_the_score(spark, tmp_path, output):
+    rows = [(f"M{n}", 1, at(hours=n), payload(event_id="A", patient_id=f"P{n}")) for n in range(3)]
+    rows += [("B", 1, at(), payload(event_id="B", patient_id="PB", device_id="faulty"))]
+    deliveries, log = write_table(tmp_path / "deliveries.parquet", DELIVERIES, rows), tmp_path / "calls"
+    warehouse = score_deliveries(spark, deliveries, output, logging_model(log, fails="faulty"))
+    assert rows_of(warehouse.ledger().read(), "event_id") == rows_of(warehouse.scores.read(), "event_id") == [("A",)]
+    score_deliveries(spark, deliveries, output, logging_model(log))
+    assert set(log.read_text().split()) == {"P0", "PB"}
+    assert rows_of(warehouse.scores.read(), "event_id", "score") == [("A", 1.25), ("B", 1.25)]
+    assert rows_of(warehouse.ledger().read(), "event_id") == [("A",), ("B",)]
+    answers = rows_of(warehouse.outcomes.read().where("message_id = 'B'"), "outcome", "step_error")
+    assert answers == [("processed", None), ("step_failed", "ValueError: cannot score")]
+
+
+def test_ids_that_keep_failing_are_judged_as_one_delivery_at_a_time(spark):
+    rng = random.Random(0)
+    rows = [
+        (f"M{n}", 1, at(hours=rng.randrange(200)), payload(event_id=n % 9, device_id=rng.choice(["D1", "x", "x"])))
+        for n in range(400)
+    ]
+
+    def step(due):
+        return due.withColumn("step_error", F.expr("nullif(device_id, 'D1')"))
+
+    judged = judge_deliveries(frame(spark, DELIVERIES, rows + rows[:50]), step=step)
+    expected = brute_force.outcomes_of_runs([rows], 86_400, lambda record: record["device_id"] == "D1")
+    assert rows_of(judged, "message_id", "attempt", "outcome") == expected
+
+
+def test_a_hopeless_model_costs_about_one_call_per_record_and_kills_no_job(spark, tmp_path):
+    records = frame(spark, RECORDS, [(f"E{n}", at(), "P", "CT", "", 1.0, "D") for n in range(300)]).coalesce(1)
+    for model in (logging_model(tmp_path / "calls", fails="D"), lambda batch: batch["slice_thickness"][1:]):
+        assert all(error for (error,) in rows_of(scoring_step(model)(records), "step_error"))
+    assert len((tmp_path / "calls").read_text().splitlines()) < 330

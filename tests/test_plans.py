@@ -3,13 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scanlane.operators.codec import decode_messages, encode_messages
 from scanlane.operators.outcomes import judge_deliveries
+from scanlane.operators.records import merge_changes
+from scanlane.operators.skew import HOT_KEY_SETTING
 from scanlane.operators.validation import split_valid, validate_requests
+from scanlane.plans.flow import run_flow
+from scanlane.plans.worker import run_worker
 from scanlane.queries.catalog import all_queries
-from scanlane.queries.dataset import load
+from scanlane.queries.dataset import load, locate
+from scanlane.schemas import MERGED_STORE
 from scanlane.session import spread
+from scanlane.sources import scratch
+from scanlane.sources.tables import Table, conform
 
 
 @pytest.fixture
@@ -38,13 +46,53 @@ def test_the_generated_code_is_small_enough_for_the_jit_compiler(spark, awkward_
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(df, "codegen")))) < 8_000
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that a job stages, and those that it appends to tables."""
+    staged, appended, stage, append = [], [], scratch._write, Table.append
+    monkeypatch.setattr(scratch, "_write", lambda df, folder: staged.append(df) or stage(df, folder))
+    monkeypatch.setattr(Table, "append", lambda to, df, **how: appended.append(df) or append(to, df, **how))
+    return staged, appended
+
+
 def test_an_ordinary_delivery_is_shuffled_once_even_with_a_ledger(spark, awkward_dir, plan):
     deliveries, ledger = (load(spark, awkward_dir, table) for table in ("deliveries", "ledger"))
-    shuffles = re.findall("Exchange .*", plan(judge_deliveries(deliveries, ledger=ledger)))
+    shuffles = re.findall("- Exchange .*", plan(judge_deliveries(deliveries, ledger=ledger)))
     with_id, without_id = shuffles
     assert re.search(r"\(event_id#\d+, \d+\)", with_id) and "message_id" in without_id
 
 
+def test_payloads_are_staged_once_and_never_reach_python(spark, awkward_dir, output, plan, written):
+    run_worker(spark, locate(awkward_dir, "deliveries"), output, store=True, audit=True)
+    staged, appended = written
+    scans = [line for df in staged + appended for line in re.findall("MapInArrow .*", plan(df))]
+    assert scans and not re.search("data#|patient_id#", " ".join(scans))
+    assert sum("data" in df.columns for df in staged) == 1
+
+
+def test_the_flow_without_caller_ids_stages_once_and_deduplicates_nothing(spark, awkward_dir, output, plan, written):
+    run_flow(spark, locate(awkward_dir, "requests"), output)
+    staged, appended = written
+    assert len(staged) == 1 and len(appended) == 7
+    assert not any(re.search("hashpartitioning|Arrow", plan(df)) for df in staged + appended)
+
+
+def test_a_small_merge_shuffles_no_untouched_record(spark, awkward_dir, plan, setting):
+    stored = conform(load(spark, awkward_dir, "imaging_records"), MERGED_STORE)
+    text = plan(merge_changes(stored, scratch.stage(stored.limit(1))))
+    above_scan = text[: text.index("imaging_records")].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin .*LeftSemi", above_scan) and "patient_id" not in above_scan
+
+
+def test_a_hot_device_without_a_usual_modality_is_salted(spark, sample_dir, plan, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(HOT_KEY_SETTING, 500)
+    gateway = spark.range(1).select(F.xxhash64(F.lit("GATEWAY-A"))).first()[0]
+    mismatches = all_queries()["device_modality_mismatches"](spark, sample_dir)
+    assert mismatches.where("device_id = 'GATEWAY-A'").isEmpty()
+    assert re.search(r"SortMergeJoin \[device_id#\d+, _salt", text := plan(mismatches)) and str(gateway) in text
+
+
 def test_only_inputs_too_small_to_fill_the_cores_are_spread(spark):
     small, large = spark.range(100_000, numPartitions=1), spark.range(10**12)
     assert spread(small).rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)

@@ -8,9 +8,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from scanlane.schemas import LOG_LINES, RECORDS
-from scanlane.sources.scratch import shared_folder, stage, staging_scope
-from scanlane.sources.tables import Table
+from scanlane.schemas import LOG_LINES, MESSAGES, RECORDS
+from scanlane.sources.folders import Folder
+from scanlane.sources.scratch import shared_folder, stage, staged_result, staging_scope
+from scanlane.sources.tables import Table, arrival_partition
+from scanlane.sources.topic import Topic
 from scanlane.sources.versions import UpsertTable, VersionedTable
 from tests.support import at, frame, rows_of
 
@@ -36,12 +38,30 @@ def test_append_adds_only_new_keys_and_leaves_other_days_alone(spark, tmp_path):
 def test_append_does_not_commit_what_a_killed_write_left_pending(spark, tmp_path):
     lines = frame(spark, LOG_LINES, [("a.log", 1, "text")])
     lines.write.parquet(str(tmp_path / "done"))
-    shutil.copytree(tmp_path / "done", tmp_path / "lines" / "_temporary" / "0" / "task_1_0001_m_000000")
+    pending = tmp_path / "lines" / arrival_partition() / "_temporary" / "0" / "task_1_0001_m_000000"
+    shutil.copytree(tmp_path / "done", pending)
     table = Table(spark, str(tmp_path / "lines"), LOG_LINES)
     table.append(lines)
     assert rows_of(table.read()) == [("a.log", 1, "text")]
 
 
+def test_one_late_row_does_not_bring_in_the_days_between(spark, output):
+    table = Table(spark, output, RECORDS)
+    table.append(frame(spark, RECORDS, [record("a", days=day) for day in range(9)]))
+    nearby = table.around(frame(spark, RECORDS, [record("b", days=0), record("b", days=8)]))
+    assert len(nearby.inputFiles()) == 2
+
+
+def test_a_commit_that_was_left_without_its_note_is_announced_by_the_next_run(spark, output, monkeypatch):
+    topic, messages = Topic(spark, output), frame(spark, MESSAGES, [("M", 1, at(), b"{}")])
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "write_note", lambda *_: None)
+        topic.append(messages)
+    topic.append(messages)
+    places = [row.value for row in spark.read.text(topic.manifest.path).collect()]
+    assert rows_of(topic.read_commits(places)) == rows_of(topic.read()) == rows_of(messages)
+
+
 def test_a_failed_snapshot_leaves_the_previous_one_current(spark, output):
     table = VersionedTable(spark, output)
     assert table.read() is None
@@ -84,6 +104,19 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outside.count() == 1
 
 
+def test_a_step_leaves_only_its_staged_result(spark):
+    files = []
+
+    @staged_result
+    def step(df):
+        staged = stage(df)
+        files.extend(Path(urlparse(file).path) for file in staged.inputFiles())
+        return staged.where("id > 0")
+
+    assert rows_of(step(spark.range(2))) == [(1,)]
+    assert files and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1,15 +1,17 @@
 """Continuous jobs across stops, crashes, late rows and expiry."""
 
 import time
+from collections import defaultdict
 from functools import partial
 from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from scanlane.queries import sql
-from scanlane.queries.streams import expire_marks_live, ingest_to_store_stream
+from scanlane.queries.streams import consume_live_with_retries, expire_marks_live, ingest_to_store_stream
 from scanlane.schemas import DELIVERIES, MESSAGES, RECORD_FIELDS, RECORDS, REQUESTS
 from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming import deadlines, monitors
@@ -17,7 +19,7 @@ from scanlane.streaming.intake import start_intake
 from scanlane.streaming.replay import caught_up
 from scanlane.streaming.worker import start_live_worker, start_replay_worker
 from tests import brute_force
-from tests.support import assert_same_rows, at, body, duckdb_over, payload, rows_of, write_table
+from tests.support import assert_same_rows, at, body, duckdb_over, frame, payload, read_rows, rows_of, write_table
 
 
 @pytest.fixture
@@ -90,7 +92,7 @@ def test_the_live_worker_frees_ids_by_the_wall_clock(feed, warehouse):
     time.sleep(1)
     feed(start_live_worker, MESSAGES, [first], ttl_seconds=1)
     assert rows_of(warehouse.outcomes.read(), "outcome") == [("processed",)] * 3
-    assert rows_of(warehouse.versioned("stream_ledger").read(), "event_id") == [("A",)]
+    assert rows_of(warehouse.ledger().read(), "event_id") == [("A",)]
 
 
 def test_marks_are_released_by_the_first_batch_after_their_day(spark, sample_dir):
@@ -101,6 +103,64 @@ def test_marks_are_released_by_the_first_batch_after_their_day(spark, sample_dir
     assert live[-1] == sum(marks_set[-2:])
 
 
+def test_no_batch_rewrites_the_ledger_and_expired_versions_are_removed(spark, tmp_path, warehouse):
+    for number in range(4):
+        write_table(tmp_path / "topic" / f"{number}.parquet", MESSAGES, [("M", None, at(), payload(event_id=number + 1))])
+    options = {"drain": True, "max_files": 1, "clock": lambda batch_id: at(hours=16 * batch_id)}
+    start_live_worker(spark, str(tmp_path / "topic"), warehouse.root, **options).awaitTermination()
+    ledger = warehouse.ledger()
+    assert [version.number for version in ledger.versions()] == [2, 3]
+    assert spark.read.parquet(ledger.folder.path).count() == ledger.read().count() == 2
+
+
+def test_retries_survive_a_crash_and_run_on_without_new_messages(feed, warehouse, fail_once):
+    def step(due):
+        return due.withColumn("step_error", F.expr("if(modality = 'MRI' and attempt = 1, 'not yet', null)"))
+
+    rows = [("slow", None, at(), payload(event_id="A", modality="MRI")), ("poison", None, at(), b"\xff")]
+    options = {"step": step, "max_attempts": 3, "store": True}
+    for table, landing in (("outcomes", rows), ("dead_letters", None)):
+        fail_once(table)
+        with pytest.raises(StreamingQueryException, match="disk full"):
+            feed(start_live_worker, MESSAGES, landing, **options)
+    feed(start_live_worker, MESSAGES, **options)
+    assert rows_of(warehouse.outcomes.read(), "message_id", "attempt", "outcome", "step_error") == [
+        *(("poison", attempt, "undecodable", None) for attempt in (1, 2, 3)),
+        ("slow", 1, "step_failed", "not yet"),
+        ("slow", 2, "processed", None),
+    ]
+    letters = rows_of(warehouse.dead_letters.read(), "message_id", "last_attempt", "reason", "data")
+    assert letters == [("poison", 3, "undecodable", b"\xff")]
+    assert rows_of(warehouse.store.read(), "event_id") == rows_of(warehouse.ledger().read(), "event_id") == [("A",)]
+
+
+def test_live_retries_end_as_they_do_one_message_at_a_time(spark, data_dir):
+    def passes(record, attempt):
+        return record["modality"] in ("CT", "US") or (record["modality"] == "MRI" and attempt >= 2)
+
+    weeks = defaultdict(set)
+    for row in read_rows(data_dir, "messages"):
+        weeks[row["published_at"].isocalendar()[:2]].add((row["published_at"], row["message_id"], row["data"]))
+    attempts = brute_force.live_attempts([weeks[week] for week in sorted(weeks)], 5, passes)
+    last = {name: (name, n, outcome, outcome not in ("processed", "duplicate")) for name, n, outcome in attempts}
+    assert rows_of(consume_live_with_retries(spark, data_dir)) == sorted(last.values())
+
+
+def test_following_commits_neither_lists_nor_reads_the_old_ones(spark, feed, warehouse):
+    def work():
+        query = start_live_worker(spark, warehouse.topic.path, warehouse.root, follow_commits=True, drain=True)
+        query.awaitTermination()
+        return [source.description for source in query.lastProgress.sources]
+
+    feed(start_intake, REQUESTS, [(1, at(), body())])
+    work()
+    for file in Path(warehouse.topic.path).rglob("*.parquet"):
+        file.with_name("unreadable.parquet").write_text("made up for the test")
+    warehouse.topic.append(frame(spark, MESSAGES, [("M", 2, at(days=-300), payload())]), known_new=True)
+    assert all(source.endswith("topic.commits]") for source in work())
+    assert rows_of(warehouse.outcomes.read(), "request_id") == [(1,), (2,)]
+
+
 def test_two_linked_streams_store_each_valid_request_once(spark, awkward_dir):
     stored, columns = ingest_to_store_stream(spark, awkward_dir), ["request_id", *RECORD_FIELDS]
     valid = duckdb_over(awkward_dir).sql(sql.statement("ingest_to_store")).to_arrow_table()
@@ -134,6 +194,15 @@ def test_a_late_record_joins_two_sessions_and_nothing_counts_twice(feed, warehou
     ]
 
 
+def test_a_copy_that_is_months_late_counts_once_without_state(spark, tmp_path, warehouse):
+    for number, days in enumerate((0, 200, 0)):
+        write_table(tmp_path / "landing" / f"{number}.parquet", DELIVERIES, [(f"M{days}", 2, at(days=days), b"")])
+        query = monitors.start_redelivery_alerts(spark, str(tmp_path / "landing"), warehouse.root, drain=True)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+    assert rows_of(warehouse.versioned("redelivery_alerts").read(), "deliveries") == [(1,)] * 8
+
+
 def test_a_late_record_moves_only_a_patients_first_time(feed, warehouse):
     feed(monitors.start_patient_latest, RECORDS, [("new", at(days=5), "P", None, None, None, None)])
     feed(monitors.start_patient_latest, RECORDS, [("old", at(), "P", "CT", "", 1.0, "D")])
@@ -185,3 +254,31 @@ def test_deadline_alerts_wait_for_the_slower_feed_and_for_a_heartbeat(spark, tmp
     deadlines.send_heartbeat(spark, warehouse.root, at(days=2))
     with caught_up(watch()):
         assert alerts() == ["last", "too late"]
+
+
+def test_a_heartbeat_does_not_overtake_the_backlog(spark, tmp_path, warehouse):
+    topic, handed_over = tmp_path / "topic", tmp_path / "deliveries"
+    for day in range(5):
+        names = (f"lost {day}", f"on time {day}")
+        write_table(topic / f"{day}.parquet", MESSAGES, [(name, None, at(days=day), b"") for name in names])
+        write_table(handed_over / f"{day}.parquet", DELIVERIES, [(f"on time {4 - day}", 1, at(days=4 - day), b"")])
+    deadlines.send_heartbeat(spark, warehouse.root, at(days=9))
+    watch = deadlines.start_deadline_watch(spark, str(topic), str(handed_over), warehouse.root, max_files=1, drain=True)
+    watch.awaitTermination()
+    assert rows_of(deadlines.alert_table(warehouse).read(), "message_id") == [(f"lost {day}",) for day in range(5)]
+
+
+def test_a_late_message_alerts_once_and_a_late_delivery_withdraws_its_alert(spark, tmp_path, warehouse):
+    def land(number, names, deliveries):
+        write_table(tmp_path / "topic" / f"{number}.parquet", MESSAGES, [(name, None, at(), b"") for name in names])
+        write_table(tmp_path / "deliveries" / f"{number}.parquet", DELIVERIES, deliveries)
+        feeds = (str(tmp_path / name) for name in ("topic", "deliveries"))
+        deadlines.start_deadline_watch(spark, *feeds, warehouse.root, drain=True).awaitTermination()
+
+    land(0, ["slow log"], [("late but delivered", 1, at(seconds=-5), b""), ("other", 1, at(days=30), b"")])
+    land(1, ["late", "late but delivered"], [("slow log", 1, at(seconds=600), b""), ("late", 1, at(hours=1), b"")])
+    land(2, ["late", "slow log"], [("slow log", 2, at(seconds=600), b"")])
+    assert rows_of(deadlines.alert_table(warehouse).read(), "message_id") == [("late",), ("slow log",)]
+    withdrawn = rows_of(deadlines.withdrawal_table(warehouse).read(), "message_id", "delivered_at")
+    assert withdrawn == [("slow log", at(seconds=600))]
+    assert rows_of(deadlines.standing_alerts(warehouse), "message_id") == [("late",)]
