@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -27,6 +27,8 @@ from scanlane.llm.bpe_trie import TrieEncoder
 _MOST_DEFINITION_BYTES = 64 * 2**20
 # How much a worker keeps of the words that it has met and their ids.
 _MEMORY_BYTES = 24 * 2**20
+# The first code point after the Latin letters, none of which combines with the one before it.
+_LATIN_END = 0x250
 _IDS = pa.list_(pa.int32())
 
 
@@ -113,13 +115,8 @@ class _TextEncoder:
         model = definition["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._trie = TrieEncoder(model["vocab"], merges, model["end_of_word_suffix"])
-        bare = {**definition, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
-        splitter = Tokenizer.from_str(json.dumps(bare))
-        self._normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
+        self._pieces = _word_splitter(definition)
         self._specials = {f" {token}": [number] for token, number in _special_ids(definition).items()}
-        longest_first = sorted(_special_ids(definition), key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
         self.vocabulary = _vocabulary(definition)
 
@@ -139,12 +136,34 @@ class _TextEncoder:
         ids = self._trie.encode(set(pieces) - self._specials.keys()) | self._specials
         return _regrouped(pa.array([ids[piece] for piece in pieces], _IDS), offsets_of(list(map(len, split))))
 
-    def _pieces(self, word: str) -> list[str]:
-        """What a word falls into: strings to merge within, and special tokens, marked by a space."""
-        if not self._special.search(word):
-            return [piece for piece, _ in self._split(self._normalise(word))]
-        parts = enumerate(self._special.split(word))
-        return [piece for at, part in parts for piece in ([f" {part}"] if at % 2 else self._pieces(part))]
+
+def _word_splitter(definition: dict) -> Callable[[str], list[str]]:
+    """A function from a word to its pieces: strings to merge within, and special tokens after a space."""
+    bare = {**definition, "added_tokens": [], "model": {**definition["model"], "vocab": {}, "merges": []}}
+    library = Tokenizer.from_str(json.dumps(bare))
+    normalise = library.normalizer.normalize_str if library.normalizer else str
+    longest_first = sorted(_special_ids(definition), key=len, reverse=True)
+    special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+    def ask_library(text: str) -> list[str]:
+        return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normalise(text))]
+
+    # Most words are Latin letters and perhaps a stop. For those, the library is asked once per character.
+    probes = {letter: ask_library(f"a{letter}a") for letter in filter(str.isalpha, map(chr, range(_LATIN_END)))}
+    spelling = {ord(letter): pieces[0][1:-1] for letter, pieces in probes.items() if len(pieces) == 1}
+    stops = "".join(rf"\{stop}|" for stop in ".,;:!?" if ask_library(f"a{stop}") == ["a", stop])
+    plain = re.compile(f"([{''.join(map(chr, spelling))}]+)({stops})").fullmatch
+
+    def split(word: str) -> list[str]:
+        if special.search(word):
+            parts = enumerate(special.split(word))
+            return [piece for at, part in parts for piece in ([f" {part}"] if at % 2 else ask_library(part))]
+        if match := plain(word):
+            letters, stop = match.groups()
+            return [letters.translate(spelling), *stop]
+        return ask_library(word)
+
+    return split
 
 
 def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

@@ -1,9 +1,9 @@
 """Byte-pair encoding of many words at once, sharing the work on their common prefixes.
 
-A sequence of tokens is what BPE makes of its text exactly if each two neighbours in it would stay
-apart by themselves (van Antwerpen and Neubeck, "So many tokens, so little time", 2024). Dropping
-its last token therefore leaves the encoding of a shorter prefix, and one state per prefix, the last
-token, describes them all. The states are found once for each node of a trie of the words.
+Dropping the last token of a BPE encoding leaves the encoding of a shorter prefix (van Antwerpen and
+Neubeck, "So many tokens, so little time", 2024). One state per prefix, its last token, therefore
+describes them all. A depth-first walk over a trie of the words finds each node's state once, from
+the states on the path above it.
 """
 
 from __future__ import annotations
@@ -11,90 +11,81 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache
 from math import inf
+from os.path import commonprefix
 
-# The state of the empty prefix, and the rank of a token that is a single symbol.
-_NONE = -1
-# The key under which a trie node lists the words that end one symbol further on.
-_ENDINGS = ""
+import numpy as np
+
+# The state of the empty prefix.
+_START = -1
 _REMEMBERED_PAIRS = 2**18
+# So many leading symbols of all words are compared at once.
+_HEAD_SYMBOLS = 24
+
+
+def build_trie(words: Iterable[str]) -> list[tuple[int, str]]:
+    """A trie as its branches in depth-first order: each word, and the depth at which it forks off.
+
+    Inserted in sorted order, a word always forks from the path of the one before, so the nodes need
+    no pointers. A word's last symbol carries the end mark and is a leaf of its own.
+    """
+    ordered = sorted(words)
+    heads = np.array(ordered, f"U{_HEAD_SYMBOLS}").view(np.uint32).reshape(-1, _HEAD_SYMBOLS)
+    shared = np.logical_and.accumulate(heads[1:] == heads[:-1], axis=1).sum(axis=1)
+    for at in np.flatnonzero(shared == _HEAD_SYMBOLS):
+        shared[at] = len(commonprefix(ordered[at : at + 2]))
+    inner = np.fromiter(map(len, ordered), np.int64) - 1
+    return list(zip([0, *np.minimum.reduce([shared, inner[:-1], inner[1:]]).tolist()], ordered))
 
 
 class TrieEncoder:
     """Encodes words with a vocabulary and its merges, in which `suffix` marks a word's last token."""
 
     def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], suffix: str):
-        self._suffix = suffix
-        self._merge_ranks: dict[tuple[int, int], int] = {}
-        merged = {left + right for left, right in merges}
-        self._ids = {token: number for token, number in ids.items() if token not in merged}
-        self._origins = dict.fromkeys([_NONE, *self._ids.values()], (_NONE, _NONE, _NONE))
+        self._ids, self._suffix = ids, suffix
+        self._lengths = dict.fromkeys(ids.values(), 1)
+        # The rank and result of each merge, and for each result, that rank and its right half.
+        self._merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self._origins: dict[int, tuple[int, int]] = {}
+        unmade = {left + right for left, right in merges}
         for rank, (left, right) in enumerate(merges):
-            if left in merged or right in merged:
-                raise ValueError(f"merge {rank} uses a token that only a later merge makes")
-            merged.discard(left + right)
-            pair = ids[left], ids[right]
-            # A merge never applies if earlier ones always take the symbols between its halves.
-            if left in self._ids and right in self._ids and self._stay_apart(*pair):
-                self._merge_ranks[pair] = rank
-                self._ids[left + right] = ids[left + right]
-                self._origins[ids[left + right]] = (rank, *pair)
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+            if left in unmade or right in unmade or left + right not in unmade:
+                raise ValueError(f"merge {rank} must make a new token from earlier ones")
+            unmade.remove(left + right)
+            token = ids[left + right]
+            self._merges[ids[left], ids[right]] = rank, token
+            self._origins[token] = rank, ids[right]
+            self._lengths[token] = self._lengths[ids[left]] + self._lengths[ids[right]]
+        self._grown = lru_cache(_REMEMBERED_PAIRS)(self._grow)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The token ids of each of the distinct, non-empty words."""
-        encoded = {}
-        # For each prefix on the current path: its last token, and the length of the rest.
-        states = [(_NONE, 0)]
-        pending = [(0, "", _trie(words))]
-        while pending:
-            depth, word, node = pending.pop()
-            if depth:
-                states[depth:] = [self._last_token(word, depth, "", states)]
-            for symbol, below in node.items():
-                if symbol != _ENDINGS:
-                    pending.append((depth + 1, *below))
-                    continue
-                for word in below:
-                    token, rest = self._last_token(word, depth + 1, self._suffix, states)
-                    tokens = [token]
-                    while rest:
-                        token, rest = states[rest]
-                        tokens.append(token)
-                    encoded[word] = tokens[::-1]
+        ids, lengths, grown, encoded = self._ids, self._lengths, self._grown, {}
+        # The state of each node on the path from the root.
+        last = [_START]
+        for depth, word in build_trie(words):
+            del last[depth + 1 :]
+            for symbol in (*word[depth:-1], word[-1] + self._suffix):
+                token = ids[symbol]
+                while (longer := grown(last[-lengths[token]], token)) is not None:
+                    token = longer
+                last.append(token)
+            tokens, end = [], len(word)
+            while end:
+                tokens.append(last[end])
+                end -= lengths[last[end]]
+            encoded[word] = tokens[::-1]
         return encoded
 
-    def _last_token(self, word: str, end: int, suffix: str, states: list) -> tuple[int, int]:
-        """The one token that ends `word[:end]` and may follow the encoding of what precedes it."""
-        for start in range(end - 1, -1, -1):
-            suffix = word[start] + suffix
-            token = self._ids.get(suffix)
-            if token is not None and self._may_follow(states[start][0], token):
-                return token, start
-        raise ValueError(f"the vocabulary lacks the symbol {word[end - 1]!r}")
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the merges of two tokens, latest first, looking for one across them that came sooner."""
-        limit = inf
-        while self._merge_ranks.get((left, right), inf) >= limit:
-            (left_rank, _, left_half), (right_rank, right_half, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, limit = left_half, left_rank
-            elif right_rank != _NONE:
-                # Of two equal merges the left one is made first, so here a tie goes to the crossing one.
-                right, limit = right_half, right_rank + 1
-            else:
-                return True
-        return False
-
+    def _grow(self, left: int, token: int) -> int | None:
+        """What a text's last token merges into if the text before it, alone, would end in `left`.
 
-def _trie(words: Iterable[str]) -> dict:
-    """Nested dicts from a symbol to a word that passes that way and the node below."""
-    root: dict = {}
-    for word in words:
-        node = root
-        for symbol in word[:-1]:
-            if symbol not in node:
-                node[symbol] = word, {}
-            node = node[symbol][1]
-        node.setdefault(_ENDINGS, []).append(word)
-    return root
+        That text ended in each right half of `left` in turn. The token takes the first of those with
+        which it merges before that one is used up; of equal merges the one further left goes first.
+        """
+        longer, used_up = None, inf
+        while left != _START:
+            rank, merged = self._merges.get((left, token), (inf, None))
+            if rank < used_up:
+                longer = merged
+            used_up, left = self._origins.get(left, (0, _START))
+        return longer

@@ -29,6 +29,8 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, setting, sample_d
     # Every script, with unassigned code points, and random strings of them.
     points = [chr(code) for code in range(0, 0x20000, 3) if not 0xD800 <= code < 0xE000]
     texts += [" a".join(points), *("".join(rng.choices(points[:3_000] + [" "] * 300, k=200)) for _ in range(50))]
+    latin = [letter for letter in map(chr, range(0x260)) if letter.isalpha()]
+    texts += [" ".join("".join(rng.choices(latin, k=3)) + rng.choice(["", ".", "?", "'s", ".."]) for _ in range(5_000))]
     rows = with_odd_rows(texts)
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     expected = in_order(
@@ -84,7 +86,6 @@ def test_any_merge_list_encodes_as_when_merging_one_pair_at_a_time(seed, words):
 
 def test_a_shared_prefix_is_encoded_once(monkeypatch):
     encoder, calls = TrieEncoder({"a": 0, "b": 1, "a$": 2, "b$": 3}, [], "$"), []
-    last_token = encoder._last_token
-    monkeypatch.setattr(encoder, "_last_token", lambda *state: calls.append(state) or last_token(*state))
+    monkeypatch.setattr(encoder, "_grown", lambda *state: calls.append(state))
     encoder.encode(["a" * 100 + ending for ending in ("aa", "ab", "ba", "bb")])
     assert len(calls) == 100 + 2 + 4
