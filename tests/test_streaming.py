@@ -105,7 +105,8 @@ def test_marks_are_released_by_the_first_batch_after_their_day(spark, sample_dir
 
 def test_no_batch_rewrites_the_ledger_and_expired_versions_are_removed(spark, tmp_path, warehouse):
     for number in range(4):
-        write_table(tmp_path / "topic" / f"{number}.parquet", MESSAGES, [("M", None, at(), payload(event_id=number + 1))])
+        message = ("M", None, at(), payload(event_id=number + 1))
+        write_table(tmp_path / "topic" / f"{number}.parquet", MESSAGES, [message])
     options = {"drain": True, "max_files": 1, "clock": lambda batch_id: at(hours=16 * batch_id)}
     start_live_worker(spark, str(tmp_path / "topic"), warehouse.root, **options).awaitTermination()
     ledger = warehouse.ledger()
