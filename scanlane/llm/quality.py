@@ -9,21 +9,31 @@ The default thresholds loosely follow Rae et al., "Scaling Language Models" (202
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.llm.columns import let
+from scanlane.llm.columns import let, preserving_columns
 from scanlane.llm.text_measures import MEASURES
 from scanlane.sources.scratch import stage, staging_scope
 
 SAMPLE_ROWS = 1000
 
-# The names of `MEASURES`, and "text", with the column of each.
-Measures = Mapping[str, Column]
+
+class Measures(dict[str, Column]):
+    """The column of "text" and of each of `MEASURES`, built when a rule first asks for it.
+
+    Those in `present` are columns of the rows already.
+    """
+
+    def __init__(self, present: Sequence[str] = ()):
+        super().__init__({name: F.col(name) for name in present}, text=F.coalesce("text", F.lit("")))
+
+    def __missing__(self, name: str) -> Column:
+        return self.setdefault(name, MEASURES[name](self["text"]).cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -73,23 +83,21 @@ def judge_quality(
     A null text counts as empty. Rules read the reported measures instead of computing them again.
     `sample_rows` bounds the sample that orders the rules; it never affects a verdict.
     """
-    measures = _measures(())
-    measured = docs.withColumns({name: measures[name] for name in report})
     profiles = profile_rules(docs, rules, report=report, sample_rows=sample_rows)
-    return measured.withColumn("kept", cascade([profile.rule for profile in profiles], report))
+    return _measured(docs, report).withColumn("kept", cascade([profile.rule for profile in profiles], report))
 
 
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, *, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged."""
-    profiles = profile_rules(docs, rules, sample_rows=sample_rows)
-    return docs.where(cascade([profile.rule for profile in profiles]))
+    """The rows that `judge_quality` keeps, unchanged. The two counts that most rules need are taken once."""
+    options = {"report": ("n_words", "word_chars"), "sample_rows": sample_rows}
+    return preserving_columns(docs, lambda rows: judge_quality(rows, rules, **options).where("kept"))
 
 
 def cascade(rules: Sequence[Rule], report: Sequence[str] = ()) -> Column:
     """Whether a row passes all rules, which are tried in the given order until one rejects it."""
-    measures = _measures(report)
+    measures = Measures(report)
     rejection = F.when(F.lit(False), None)
     for rule in rules:
         rejection = rejection.when(rule.rejects(measures), rule.name)
@@ -104,14 +112,13 @@ def profile_rules(
     total = docs.count()
     if not rules:
         return []
-    unreported = _measures(())
     sample = docs.select("text").sample(min(sample_rows / max(total, 1), 1.0), seed=0)
-    sample = stage(sample.hint("rebalance").withColumns({name: unreported[name] for name in report}))
+    sample, measures = stage(_measured(sample.hint("rebalance"), report)), Measures(report)
 
     def trial(number: int, rule: Rule) -> DataFrame:
         # Reading the clock around the rule leaves out planning and scheduling, which would swamp it.
         clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
-        rejected = F.when(rule.rejects(_measures(report)), 1).otherwise(0)
+        rejected = F.when(rule.rejects(measures), 1).otherwise(0)
         readings = sample.select(F.array(clock, rejected, clock).alias("at"))
         return readings.selectExpr(f"{number} as rule", "at[1] as rejected", "at[2] - at[0] as took")
 
@@ -121,7 +128,8 @@ def profile_rules(
     return sorted(profiles, key=lambda p: (-p.rejected_share / max(p.nanoseconds, 1), p.nanoseconds))
 
 
-def _measures(report: Sequence[str]) -> Measures:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    computed = {name: measure(text).cast("bigint") for name, measure in MEASURES.items() if name not in report}
-    return {"text": text, **computed, **{name: F.col(name) for name in report}}
+def _measured(docs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add measures. Later filters are not pushed through a generator, so they cannot multiply the work."""
+    measures = Measures()
+    values = F.struct(*(measures[name].alias(name) for name in names))
+    return docs.drop(*names).select("*", F.inline(F.array(values))) if names else docs
