@@ -11,15 +11,17 @@ import math
 import random
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.llm.batches import Batches, as_bytes, slices, with_computed
 from scanlane.llm.linear_svm import Features, features, fit, letter_runs
+from scanlane.sources.scratch import stage, staging_scope
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 500
@@ -114,12 +116,20 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+@staging_scope()
 def _last_draws(rows: DataFrame, sample_size: int) -> dict[str, int]:
-    """For each language, the highest hash that is still in its sample."""
-    # Spark applies the limit on the rank before the shuffle, so no task gets a whole language.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_size)
-    return dict(drawn.groupBy("lang").max("draw").orderBy("lang").limit(_MOST_MACHINES + 2).collect())
+    """For each language, the highest hash that is still in its sample.
+
+    Hashes are uniform, so a language's count says how low its lowest ones must be. Only those, about
+    twice the sample, are collected, and no task has to sort a whole language.
+    """
+    draws = stage(rows.select("lang", "draw").distinct())
+    counts = draws.groupBy("lang").count().limit(_MOST_MACHINES + 2).collect()
+    if len(counts) > _MOST_MACHINES + 1:
+        raise ValueError("too many languages")
+    shares = F.create_map(*(F.lit(each) for lang, count in counts for each in (lang, (2 * sample_size + 50) / count)))
+    lowest = draws.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")]).collect() if counts else []
+    return {lang: [row.draw for row in own][:sample_size][-1] for lang, own in groupby(sorted(lowest), itemgetter(0))}
 
 
 def _fit_machine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
