@@ -45,7 +45,8 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, setting, sample_d
 
 def test_decoding_skips_ids_that_are_null_or_unknown(spark, library):
     lists = [[3306, 49407, 320], [], None, [None, 320, -1, 10**6, 64]]
-    result = decode_documents(spark.createDataFrame(enumerate(lists), "n int, token_ids array<int>"), default_tokenizer())
+    encoded = spark.createDataFrame(enumerate(lists), "n int, token_ids array<int>")
+    result = decode_documents(encoded, default_tokenizer())
     known = [lists[0], [], [], [320, 64]]
     assert rows_of(result, "n", "decoded") == [(n, library.decode(ids, False)) for n, ids in enumerate(known)]
 
