@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,8 @@ Batches = Iterator[pa.RecordBatch]
 # How much text a task works on at a time. Its arrays take some twenty times as much memory.
 SLICE_BYTES = 4 * 2**20
 
+_MOST_BUCKET_TASKS = 2**17
+
 # Odd 64-bit constants: the golden ratio, and a multiplier of the SplitMix64 finaliser.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -32,9 +34,15 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def bucket_count(df: DataFrame, total: int, per_bucket: int) -> int:
-    """Enough buckets for each to hold about `per_bucket` at most, and several for every partition."""
+    """Enough buckets for each to hold about `per_bucket` at most, and for all executors to have some."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * partitions, -(-total // per_bucket))
+    return max(partitions, -(-total // per_bucket))
+
+
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group packed rows with a task for each bucket, so that more data means more tasks, not larger ones."""
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(min(buckets, _MOST_BUCKET_TASKS), "bucket").groupBy("bucket")
 
 
 def with_computed(

@@ -24,6 +24,7 @@ from scanlane.llm.batches import (
     Batches,
     as_bytes,
     bucket_count,
+    by_bucket,
     id_and_text,
     pack,
     scramble,
@@ -106,7 +107,7 @@ def repeated_spans(
         yield _rows(repeated_windows(*_in_order(pa.concat_batches(held)), window))
 
     parcels = texts.mapInArrow(send, _PARCELS)
-    spans = parcels.groupBy("bucket").applyInArrow(count, "doc_id bigint, start bigint, end bigint")
+    spans = by_bucket(parcels, buckets).applyInArrow(count, "doc_id bigint, start bigint, end bigint")
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
