@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from scanlane.llm.batches import (
     Batches,
     bucket_count,
+    by_bucket,
     hash_words,
     offsets_of,
     pack,
@@ -106,7 +107,7 @@ def lone_shingle_counts(texts: DataFrame, width: int, total_shingles: int) -> Da
     sent = texts.where("doc_id is not null").mapInArrow(
         send, "bucket bigint, keys array<int>, owners array<bigint>, lone array<boolean>"
     )
-    replies = sent.groupBy("bucket").applyInArrow(
+    replies = by_bucket(sent, buckets).applyInArrow(
         reply, "bucket bigint, owners array<bigint>, counts array<int>"
     )
     return replies.groupBy("bucket").applyInArrow(add_up, "doc_id bigint, n_lone bigint")
