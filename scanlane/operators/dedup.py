@@ -196,13 +196,12 @@ def _last_winners(contenders: DataFrame) -> DataFrame:
     return contenders.join(taken.select(*_TIMELINE, "until"), [*_TIMELINE, "until"], "left_semi")
 
 
-def dedup_at(deliveries: DataFrame, held: DataFrame | None = None) -> DataFrame:
+def dedup_at(deliveries: DataFrame, hot: HotKeys, held: DataFrame | None = None) -> DataFrame:
     """Add `duplicate` to deliveries with ids that all arrive at one instant, such as a live micro-batch.
 
     Nothing expires within an instant, so a delivery is a duplicate if its id is `held` by a live mark
     or an eligible delivery goes before it, in the order of publishing.
     """
-    hot = frequent_keys(deliveries, ["event_id"])
     if held is not None:
         marks = held.selectExpr("event_id", "true as eligible")
         deliveries = deliveries.unionByName(marks, allowMissingColumns=True)

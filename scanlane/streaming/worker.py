@@ -20,6 +20,7 @@ from scanlane.models.scoring import Model, scoring_step
 from scanlane.operators.dedup import dedup_at
 from scanlane.operators.ledger import marks_against
 from scanlane.operators.outcomes import Step, judge_prepared, prepare_deliveries
+from scanlane.operators.skew import frequent_keys
 from scanlane.plans.worker import Sinks, Worker
 from scanlane.schemas import DELIVERIES, MESSAGES, RECORD_FIELDS, TTL_SECONDS
 from scanlane.sources.scratch import stage
@@ -119,7 +120,8 @@ def _judge_at(worker: Worker, offered: DataFrame, now: int) -> DataFrame:
     keep = [*worker.sinks.columns(offered), "published_at", *(RECORD_FIELDS if worker.step else ())]
     prepared = stage(prepare_deliveries(offered, keep))
     marks = marks_against(prepared, worker.ledger.outlasting(now))
-    return judge_prepared(prepared, partial(dedup_at, held=marks), worker.step)
+    hot = frequent_keys(prepared.where("event_id is not null"), ["event_id"])
+    return judge_prepared(prepared, partial(dedup_at, hot=hot, held=marks), worker.step)
 
 
 def start_replay_worker(
