@@ -4,6 +4,7 @@ A rolling hash runs over the hashes of a text's lines, and a chunk begins wherev
 minimum. Boundaries thus depend only on the few lines around them: a shared block is cut the same
 way wherever it stands and whatever is inserted above it. Chunks have three lines on average and
 never fewer than two, so a short line that recurs by itself, such as a heading, is left alone.
+Blank lines count as part of the line above them, so spaced paragraphs are chunked like dense ones.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from scanlane.llm.columns import WORD, indexes, let, spare_name
 from scanlane.operators.skew import join_groups
 from scanlane.sources.scratch import stage, staged_result
 
+_FEED_BEFORE_WORDS = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\n])"
+
 
 def remove_repeated_chunks(docs: DataFrame, *, hash_window: int = 2) -> DataFrame:
     """Cut from `text` each chunk that is equal, byte for byte, to an earlier chunk of the corpus.
@@ -68,10 +71,12 @@ def line_chunks(text: Column, hash_window: int = 2) -> Column:
 
         return F.transform(hashes, window_hash)
 
-    def bounds(rolled: Column) -> Column:
+    def bounds(lines: Column, rolled: Column) -> Column:
         def begins_chunk(line: Column) -> Column:
             before, here, after = (F.get(rolled, line + step) for step in (-1, 0, 1))
-            return (line == 0) | ((line >= 2) & (here < before) & (here <= after))
+            # Only the first line can be blank, as it has none above it.
+            two_above = (line > 2) | ((line == 2) & lines[0].rlike(WORD))
+            return (line == 0) | (two_above & (here < before) & (here <= after))
 
         return F.array_append(F.filter(indexes(F.size(rolled)), begins_chunk), F.size(rolled))
 
@@ -85,9 +90,9 @@ def line_chunks(text: Column, hash_window: int = 2) -> Column:
             )
 
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(let(hashes, rolling), bounds), between)
+        return let(let(let(hashes, rolling), lambda rolled: bounds(lines, rolled)), between)
 
-    return F.when(text.isNotNull(), let(F.split(text, "\n"), chunks))
+    return F.when(text.isNotNull(), let(F.split(text, _FEED_BEFORE_WORDS), chunks))
 
 
 @staged_result

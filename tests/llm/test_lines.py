@@ -23,13 +23,22 @@ def some_lines(rng, count):
     return [" ".join(prose(rng, rng.randrange(1, 9))) for _ in range(count)]
 
 
+def spaced_lines(text):
+    """Each line that has a word, together with the blank lines below it."""
+    found = []
+    for line in text.split("\n"):
+        found.append(line if words(line) or not found else f"{found.pop()}\n{line}")
+    return found
+
+
 def plain_chunks(text, hash_of):
     """Cut before each line at which the two-line rolling hash has a local minimum."""
-    found = text.split("\n")
+    found = spaced_lines(text)
     bits = [0, *(hash_of[line] % 2**64 for line in found)]
     rolled = [here ^ (before << 1 | before >> 63) % 2**64 for before, here in zip(bits, bits[1:])]
     rolled = [value - 2**64 * (value >> 63) for value in rolled]
-    cuts = [0, *(n for n in range(2, len(found) - 1) if rolled[n - 1] > rolled[n] <= rolled[n + 1]), len(found)]
+    inner = range(2 if words(found[0]) else 3, len(found) - 1)
+    cuts = [0, *(n for n in inner if rolled[n - 1] > rolled[n] <= rolled[n + 1]), len(found)]
     return ["\n".join(found[start:end]) for start, end in zip(cuts, cuts[1:])]
 
 
@@ -39,9 +48,11 @@ def test_exactly_the_later_copies_of_chunks_go(spark, setting):
     block, whole, long = some_lines(rng, 14), some_lines(rng, 9), some_lines(rng, 5_000)
     texts = [some_lines(rng, rng.randrange(6)) + block + some_lines(rng, rng.randrange(6)) for _ in range(40)]
     texts += [whole] * 5 + [long + long[100:140], ["same"] * 30, ["alone"], ["alone"], ["", "alone", " ", ""] * 2]
+    texts += [rng.choices(["", " \r", "a", "b", "\tc"], k=rng.randrange(1, 20)) for _ in range(60)]
     rows = with_odd_rows(map("\n".join, texts))
     docs = documents(spark, rows)
-    hash_of = dict(rows_of(docs.selectExpr("explode(split(text, '\n')) as line").select("*", F.xxhash64("line"))))
+    all_lines = documents(spark, {(0, line) for _, text in rows for line in spaced_lines(text or "")})
+    hash_of = dict(rows_of(all_lines.select("text", F.xxhash64("text"))))
 
     seen, cleaned = set(), {}
     for doc_id, text in sorted({row for row in rows if None not in row}):
@@ -72,6 +83,14 @@ def test_inserted_lines_change_only_the_chunks_around_them(spark):
     assert all(set(cut[0][1][2:]) <= set(chunks) for _, chunks in cut) and len(cut[0][1]) > 12
 
 
+def test_a_copy_goes_whole_however_its_paragraphs_are_spaced(spark):
+    rng = random.Random(15)
+    spacings = [(lead, gap, tail) for lead in ("", "\n \n") for gap in ("\n\n", "\r\n\r\n") for tail in ("", "\n\n")]
+    texts = [lead + gap.join(some_lines(rng, 30)) + tail for lead, gap, tail in spacings * 3]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts * 2)))
+    assert rows_of(result, "doc_id", "text") == list(enumerate(texts + [""] * len(texts)))
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     hash_of = F.xxhash64
     monkeypatch.setattr(lines.F, "xxhash64", lambda *of: F.lit(7) if str(of[0]) == "chunk" else hash_of(*of))
