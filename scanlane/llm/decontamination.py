@@ -121,15 +121,16 @@ def _search(
     if not matches and not spans:
         return len(words), 0, [], []
 
-    hit, items = np.zeros(len(words), bool), set(item_ids)
+    hit = np.zeros(len(words), bool)
     for span in spans:
         hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
     # A match ends on the space after its last word, and the n-th space follows the n-th word.
     spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == ord(" "))
     ends = np.searchsorted(spaces, [end for end, _ in matches])
-    for end, (_, (width, holders)) in zip(ends.tolist(), matches):
+    for end, (_, (width, _)) in zip(ends.tolist(), matches):
         hit[end - width : end] = True
-        items |= holders
+    # A stock phrase may be in most items, so those of a window are added once however often it occurs.
+    items = set(item_ids).union(*{id(holders): holders for _, (_, holders) in matches}.values())
 
     places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
     runs = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2).tolist()
