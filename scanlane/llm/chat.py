@@ -13,6 +13,7 @@ empty, and a row without `conv_id` belongs to no conversation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,15 +38,27 @@ class Template:
     def render(self, turn: Column) -> Column:
         return F.concat(F.lit(self.before), turn["role"], F.lit(self.between), turn["text"], F.lit(self.after))
 
+    def has_marker(self, text: Column) -> Column:
+        """Whether a text holds what opens or closes a turn, white space around that aside."""
+        markers = [F.lit(marker.strip()) for marker in (self.before, self.after) if marker.strip()]
+        return F.exists(F.array(*markers), lambda marker: text.contains(marker)) if markers else F.lit(False)
+
 
 def format_chats(
-    conversations: DataFrame, template: Template = Template(), *, part_turns: int = PART_TURNS
+    conversations: DataFrame,
+    template: Template = Template(),
+    *,
+    reply_roles: Sequence[str] = ("assistant",),
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Render the conversations that are no prefix of a longer one; of equal ones, that with the least id.
 
     Returns `conv_id`, `part`, `n_turns` and `text`. A conversation is one row, part 0, unless it has
     more than `part_turns` turns: then it goes on in parts 1, 2 and so on, so that no row is unbounded.
-    Roles and texts are inserted as they are.
+
+    Two more columns serve the trainer. `reply_spans` says where to take the loss: the character offsets
+    in `text`, the end excluded, of what each turn of the `reply_roles` says and of its closing marker.
+    Roles and texts are inserted as they are, so `has_markers` warns if one of them could forge a turn.
     """
     if part_turns < 1:
         raise ValueError("part_turns must be positive")
@@ -63,11 +76,15 @@ def format_chats(
     keyed = F.transform(
         "turns", lambda turn: F.struct(_turn_key(turn).alias("key"), template.render(turn).alias("text"))
     )
-    return parts.join(wanted, ["conv_id", "part"], "left_semi").select(
+    marked = F.exists("turns", lambda turn: template.has_marker(turn["role"]) | template.has_marker(turn["text"]))
+    rendered = parts.join(wanted, ["conv_id", "part"], "left_semi").withColumn("ordered", F.sort_array(keyed))
+    return rendered.select(
         "conv_id",
         "part",
         F.size("turns").cast("bigint").alias("n_turns"),
-        F.array_join(F.sort_array(keyed)["text"], "").alias("text"),
+        F.array_join(F.col("ordered.text"), "").alias("text"),
+        _reply_spans(F.col("ordered"), template, reply_roles).alias("reply_spans"),
+        marked.alias("has_markers"),
     )
 
 
@@ -76,6 +93,18 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     return _maximal(_prefixes(_turns(conversations)))
 
 
+def _reply_spans(ordered: Column, template: Template, roles: Sequence[str]) -> Column:
+    def advance(so_far: Column, turn: Column) -> Column:
+        role, end = turn["key"]["role"], so_far["end"] + F.length(turn["text"])
+        start = so_far["end"] + len(template.before) + F.length(role) + len(template.between)
+        extended = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        spans = F.when(role.isin(list(roles)), extended).otherwise(so_far["spans"])
+        return F.struct(end.alias("end"), spans.alias("spans"))
+
+    nothing = F.expr("struct(0L as end, cast(array() as array<struct<start: bigint, end: bigint>>) as spans)")
+    return F.aggregate(ordered, nothing, advance)["spans"]
+
+
 def _turns(conversations: DataFrame) -> DataFrame:
     turns = conversations.where("conv_id is not null").selectExpr(
         "conv_id", "turn", "coalesce(role, 'unknown') as role", "coalesce(text, '') as text"

@@ -90,10 +90,19 @@ WITH turns AS (
 ), superseded AS (
     SELECT a.conv_id FROM wholes a JOIN wholes b ON a.said[1] = b.said[1]
     WHERE a.said = b.said[1 : len(a.said)] AND (len(a.said) < len(b.said) OR a.conv_id > b.conv_id)
+), rendered AS (
+    SELECT *, ((place - 1) // 1000)::INTEGER AS part,
+        '<|im_start|>' || role || chr(10) AS head, text || '<|im_end|>' || chr(10) AS body
+    FROM turns ANTI JOIN superseded USING (conv_id)
+), placed AS (
+    SELECT *, (sum(length(head || body)) OVER (PARTITION BY conv_id, part ORDER BY place))::BIGINT AS reach
+    FROM rendered
 )
-SELECT conv_id, ((place - 1) // 1000)::INTEGER AS part, count(*) AS n_turns,
-    string_agg('<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10), '' ORDER BY place) AS text
-FROM turns ANTI JOIN superseded USING (conv_id)
+SELECT conv_id, part, count(*) AS n_turns, string_agg(head || body, '' ORDER BY place) AS text,
+    coalesce(list({'start': reach - length(body), 'end': reach} ORDER BY place) FILTER (role = 'assistant'), [])
+        AS reply_spans,
+    bool_or(regexp_matches(role || chr(10) || placed.text, '<[|]im_(start|end)[|]>')) AS has_markers
+FROM placed
 GROUP BY conv_id, part
 """
 
