@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.llm.columns import let, preserving_columns
+from scanlane.llm.insults import INSULTS, insult_count
 from scanlane.llm.text_measures import MEASURES
 from scanlane.sources.scratch import stage, staging_scope
 
@@ -57,9 +58,19 @@ def _per_word(measure: str, fails: Callable[[Column], Column]) -> Callable[[Meas
     return lambda of: let(F.try_divide(of[measure], of["n_words"]), fails)
 
 
+def abuse_rule(insults: Sequence[str] = INSULTS) -> Rule:
+    """Reject a text that has two of these words or more, and at least one in every thousand words."""
+
+    def rejects(of: Measures) -> Column:
+        count = insult_count(of["text"], insults).cast("bigint")
+        return let(count, lambda n: (n >= 2) & (1000 * n >= of["n_words"]))
+
+    return Rule("abusive", rejects)
+
+
 TOO_SHORT = Rule("too_short", lambda of: of["n_words"] < 50)
 REPETITIVE = Rule("repetitive", lambda of: 2 * of["n_repeat_words"] > of["n_words"])
-DEFAULT_RULES = (
+FORM_RULES = (
     TOO_SHORT,
     REPETITIVE,
     Rule("odd_word_length", _per_word("word_chars", lambda mean: ~mean.between(2, 12))),
@@ -67,8 +78,8 @@ DEFAULT_RULES = (
     Rule("repeated_lines", lambda of: 2 * of["n_dup_lines"] > of["n_lines"]),
     Rule("few_letters", lambda of: 2 * of["n_non_letters"] > of["word_chars"]),
     Rule("shouting", lambda of: 2 * of["n_capitals"] > of["word_chars"]),
-    Rule("abusive", lambda of: let(of["n_insults"], lambda n: (n >= 2) & (1000 * n >= of["n_words"]))),
 )
+DEFAULT_RULES = (*FORM_RULES, abuse_rule())
 
 
 def judge_quality(

@@ -11,15 +11,17 @@ from scanlane.llm.bpe import encode_documents
 from scanlane.llm.chat import format_chats
 from scanlane.llm.columns import words
 from scanlane.llm.decontamination import find_contamination
+from scanlane.llm.insults import INSULTS, learn_insults
 from scanlane.llm.jaccard import similarity_components
 from scanlane.llm.language import identify_languages, train_language_model
 from scanlane.llm.lines import remove_repeated_chunks
-from scanlane.llm.quality import REPETITIVE, TOO_SHORT, cascade, judge_quality
+from scanlane.llm.quality import FORM_RULES, REPETITIVE, TOO_SHORT, Rule, abuse_rule, cascade, judge_quality
 from scanlane.llm.sharding import assign_shards
 from scanlane.llm.substrings import remove_repeated_passages
 from scanlane.llm.warc import read_archive, write_archive
 from scanlane.queries.dataset import locate, trial_output
 from scanlane.session import spread
+from scanlane.sources.folders import Folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -34,6 +36,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def corpus_rules(docs: DataFrame, data_dir: str) -> list[Rule]:
+    """The default quality rules. If the folder has a table `labels`, the insults that it teaches count too."""
+    spark = docs.sparkSession
+    labelled = Folder(spark, locate(data_dir, "labels")).exists()
+    learnt = learn_insults(docs, read(spark, data_dir, "labels")) if labelled else []
+    return [*FORM_RULES, abuse_rule([*INSULTS, *learnt])]
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose 3-word shingles are at least 90% alike, directly or through others."""
     return similarity_components(_documents(spark, data_dir), width=3, threshold=0.9)
@@ -69,7 +79,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it is too short or repetitive and whether it passes all rules."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(_documents(spark, data_dir), report=report)
+    rules = corpus_rules(read(spark, data_dir, "documents"), data_dir)
+    judged = judge_quality(_documents(spark, data_dir), rules, report=report)
     base_failed = ~cascade([TOO_SHORT, REPETITIVE], report)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 

@@ -56,6 +56,27 @@ WITH texts AS (
     SELECT doc_id, count(DISTINCT start + step) AS n
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1), range(3) AS steps(step)
     GROUP BY doc_id
+), drawn AS (
+    SELECT doc_id, max(toxic::BOOLEAN) AS toxic FROM labels WHERE doc_id IS NOT NULL AND toxic IS NOT NULL
+    GROUP BY doc_id ORDER BY md5(doc_id::VARCHAR) LIMIT 10000
+), uses AS (
+    SELECT doc_id, toxic, unnest(list_distinct(regexp_extract_all(lower(text), '\p{L}+'))) AS word
+    FROM (SELECT text, min(doc_id) AS doc_id, max(toxic) AS toxic FROM documents JOIN drawn USING (doc_id) GROUP BY 1)
+), telling AS (
+    SELECT word, count_if(toxic) AS n_toxic FROM uses WHERE length(word) <= 40
+    GROUP BY word HAVING n_toxic >= greatest(5, 9 * count_if(NOT toxic))
+), insults AS (
+    SELECT word FROM (
+        SELECT word FROM uses JOIN telling USING (word) WHERE toxic
+        QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY n_toxic DESC, word) <= 4
+    ) GROUP BY word HAVING count(*) >= 5
+    UNION SELECT unnest([
+        'bastard', 'clown', 'cretin', 'disgusting', 'dumbass', 'idiot', 'imbecile', 'jerk', 'loser',
+        'moron', 'pathetic', 'scum', 'scumbag', 'stupid', 'trash', 'worthless'])
+), abuse AS (
+    SELECT doc_id, count(*) AS hits
+    FROM (SELECT doc_id, unnest(regexp_extract_all(lower(body), '\p{L}+')) AS word FROM texts)
+    JOIN insults USING (word) GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -65,10 +86,8 @@ WITH texts AS (
         len(lines) AS n_lines,
         len(regexp_extract_all(body, '[^\p{L}\p{M}\x20\x09-\x0D]')) AS n_non_letters,
         len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
-        len(list_filter(regexp_extract_all(lower(body), '\p{L}+'), lambda word: word IN (
-            'bastard', 'clown', 'cretin', 'disgusting', 'dumbass', 'idiot', 'imbecile', 'jerk', 'loser',
-            'moron', 'pathetic', 'scum', 'scumbag', 'stupid', 'trash', 'worthless'))) AS n_insults
-    FROM texts LEFT JOIN repeats USING (doc_id)
+        coalesce(hits, 0) AS n_insults
+    FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN abuse USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,

@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 
 from scanlane.llm.columns import BLANKS, WORD, indexes, let, words
 
-# Common English terms of abuse, in lower case.
-INSULTS = (
-    "bastard", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jerk", "loser",
-    "moron", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
-)
-
 _START_BITS = 31
 
 
@@ -42,13 +36,6 @@ def non_letter_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]"))
 
 
-def insult_count(text: Column) -> Column:
-    """The runs of letters that are one of `INSULTS`, in any case."""
-    # Matching the character before a word is far cheaper than looking behind at every position.
-    pattern = rf"\P{{L}}(?i:{'|'.join(INSULTS)})(?!\p{{L}})"
-    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
-
-
 def line_count(text: Column) -> Column:
     """The lines that have a word. A line ends at a line feed."""
     return F.size(_filled_lines(text))
@@ -108,7 +95,6 @@ MEASURES = {
     "n_symbols": symbol_count,
     "n_capitals": capital_count,
     "n_non_letters": non_letter_count,
-    "n_insults": insult_count,
     "n_lines": line_count,
     "n_dup_lines": duplicate_line_count,
     "n_repeat_words": repeated_word_count,

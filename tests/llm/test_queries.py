@@ -22,7 +22,7 @@ STATEMENTS = {
 
 def stated(query, data_dir):
     connection = duckdb.connect()
-    for table in ("documents", "pages", "conversations", "benchmark"):
+    for table in ("documents", "pages", "conversations", "benchmark", "labels"):
         connection.read_parquet(locate(data_dir, table)).create_view(table)
     return connection.sql(STATEMENTS[query]).to_arrow_table()
 
