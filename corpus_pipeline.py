@@ -17,14 +17,14 @@ from scanlane.llm.decontamination import drop_contaminated
 from scanlane.llm.jaccard import drop_near_duplicates
 from scanlane.llm.lines import remove_repeated_chunks
 from scanlane.llm.quality import drop_low_quality
-from scanlane.llm.queries import default_tokenizer, read
+from scanlane.llm.queries import corpus_rules, default_tokenizer, read
 from scanlane.session import spread
 from scanlane.sources.scratch import staged_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
-    return drop_low_quality(docs)
+    """Drop the documents that a quality rule rejects, null and empty texts among them; see `corpus_rules`."""
+    return drop_low_quality(docs, corpus_rules(docs, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
