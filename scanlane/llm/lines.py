@@ -18,8 +18,6 @@ from scanlane.llm.columns import WORD, indexes, let, spare_name
 from scanlane.operators.skew import join_groups
 from scanlane.sources.scratch import stage, staged_result
 
-_FEED_BEFORE_WORDS = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\n])"
-
 
 def remove_repeated_chunks(docs: DataFrame, *, hash_window: int = 2) -> DataFrame:
     """Cut from `text` each chunk that is equal, byte for byte, to an earlier chunk of the corpus.
@@ -40,72 +38,89 @@ def remove_repeated_chunks(docs: DataFrame, *, hash_window: int = 2) -> DataFram
     repeats = _repeated_chunks(docs, hash_window).withColumnRenamed("chunk_nos", found)
     text, gone = F.col("text"), F.col(found)
 
-    def line_count(lines: Column) -> Column:
-        return F.coalesce(F.array_size(F.split(lines, "\n")), F.lit(0)).cast("bigint")
-
     def survivors(chunks: Column) -> Column:
         return F.transform(F.array_except(indexes(F.size(chunks)), gone), lambda no: chunks[no])
 
-    kept = F.when(gone.isNotNull(), let(line_chunks(text, hash_window), survivors)).otherwise(F.array(text))
-    cleaned = docs.join(repeats, "doc_id", "left").withColumn(found, kept)
-    kept_lines = F.aggregate(found, F.lit(0).cast("bigint"), lambda total, chunk: total + line_count(chunk))
+    # From here on the column holds the chunks that stay, and is null for a text that loses none.
+    kept = F.when(gone.isNotNull() & text.isNotNull(), let(line_chunks(text, hash_window), survivors))
+    cleaned = docs.join(repeats, "doc_id", "left").withColumns({found: kept, "n_lines": _line_count(text)})
+    removed = F.aggregate(found, F.col("n_lines"), lambda rest, chunk: rest - _line_count(chunk))
     return cleaned.withColumns(
-        {
-            "text": F.when(text.isNotNull(), F.array_join(found, "\n")),
-            "n_lines": line_count(text),
-            "n_removed_lines": line_count(text) - kept_lines,
-        }
+        {"text": F.coalesce(F.array_join(found, "\n"), text), "n_removed_lines": F.coalesce(removed, F.lit(0))}
     ).drop(found)
 
 
 def line_chunks(text: Column, hash_window: int = 2) -> Column:
     """The chunks of a text. Joined by line feeds, they give the text back."""
+    return F.when(text.isNotNull(), F.coalesce(_multi_line_chunks(text, hash_window), F.array(text)))
+
+
+def _multi_line_chunks(text: Column, hash_window: int) -> Column:
+    """The chunks of a text, each with words on two lines or more; null if the text has fewer such lines."""
 
     def rolling(hashes: Column) -> Column:
         def rotated(line: Column, age: int) -> Column:
             value = F.coalesce(F.get(hashes, line - age), F.lit(0))
             return F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, 64 - age))
 
-        def window_hash(_: Column, line: Column) -> Column:
-            return reduce(lambda a, b: a.bitwiseXOR(b), (rotated(line, age) for age in range(hash_window)))
+        def window_hash(own: Column, line: Column) -> Column:
+            return reduce(lambda a, b: a.bitwiseXOR(b), (rotated(line, age) for age in range(1, hash_window)), own)
 
         return F.transform(hashes, window_hash)
 
-    def bounds(lines: Column, rolled: Column) -> Column:
-        def begins_chunk(line: Column) -> Column:
-            before, here, after = (F.get(rolled, line + step) for step in (-1, 0, 1))
+    def chunks(lines: Column) -> Column:
+        def two_above(line: Column) -> Column:
             # Only the first line can be blank, as it has none above it.
-            two_above = (line > 2) | ((line == 2) & lines[0].rlike(WORD))
-            return (line == 0) | (two_above & (here < before) & (here <= after))
+            return (line > 2) | ((line == 2) & _has_word(lines[0]))
 
-        return F.array_append(F.filter(indexes(F.size(rolled)), begins_chunk), F.size(rolled))
+        def starts(rolled: Column) -> Column:
+            def begins_chunk(line: Column) -> Column:
+                before, here, after = (F.get(rolled, line + step) for step in (-1, 0, 1))
+                return (line == 0) | ((here < before) & (here <= after) & two_above(line))
 
-    def chunks(lines: Column) -> Column:
-        def between(cuts: Column) -> Column:
-            return F.transform(
-                indexes(F.size(cuts) - 1),
-                lambda no: F.array_join(
-                    F.transform(F.sequence(cuts[no], cuts[no + 1] - 1), lambda line: lines[line]), "\n"
-                ),
-            )
+            return F.filter(indexes(F.size(rolled)), begins_chunk)
+
+        rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
+        return F.when(two_above(F.size(lines)), _joined(lines, let(rolled, starts)))
+
+    return let(let(F.split(text, "\n"), _spaced), chunks)
+
+
+def _spaced(lines: Column) -> Column:
+    """The first line and each that has a word, together with the blank lines below it."""
+    starts = F.filter(indexes(F.size(lines)), lambda line: (line == 0) | _has_word(lines[line]))
+    return F.when(F.forall(lines, _has_word), lines).otherwise(_joined(lines, starts))
+
+
+def _joined(lines: Column, starts: Column) -> Column:
+    """The lines from each start up to the next as one text."""
+
+    def between(cuts: Column) -> Column:
+        def piece(no: Column) -> Column:
+            return F.array_join(F.transform(F.sequence(cuts[no], cuts[no + 1] - 1), lambda line: lines[line]), "\n")
+
+        return F.transform(indexes(F.size(cuts) - 1), piece)
+
+    return let(F.array_append(starts, F.size(lines)), between)
+
+
+def _has_word(line: Column) -> Column:
+    """White space sorts before "!", so most lines are settled by their first byte, without a search."""
+    return (line >= "!") | line.rlike(WORD)
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(let(hashes, rolling), lambda rolled: bounds(lines, rolled)), between)
 
-    return F.when(text.isNotNull(), let(F.split(text, _FEED_BEFORE_WORDS), chunks))
+def _line_count(text: Column) -> Column:
+    feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    return F.coalesce(feeds + 1, F.lit(0)).cast("bigint")
 
 
 @staged_result
 def _repeated_chunks(docs: DataFrame, hash_window: int) -> DataFrame:
     """`doc_id` and the `chunk_nos` that it repeats. Only chunks whose hash recurs are compared."""
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    chunks = line_chunks(F.col("text"), hash_window)
-    filled_lines = F.size(F.filter(F.split("chunk", "\n"), lambda line: line.rlike(WORD)))
-    hashed = stage(
-        texts.select("doc_id", F.posexplode(chunks).alias("chunk_no", "chunk"))
-        .where(filled_lines >= 2)
-        .select("doc_id", "chunk_no", F.xxhash64("chunk").alias("hash"))
-    )
+    chunks = _multi_line_chunks(F.col("text"), hash_window)
+    numbered = texts.select("doc_id", F.posexplode(chunks).alias("chunk_no", "chunk"))
+    hashed = stage(numbered.select("doc_id", "chunk_no", F.xxhash64("chunk").alias("hash")))
     recurring = hashed.groupBy("hash").count().where("count > 1")
     suspects = _by_document(join_groups(hashed, recurring, ["hash"], "count"))
 
