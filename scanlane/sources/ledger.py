@@ -114,6 +114,12 @@ class Ledger:
             self._written.pop(spent).remove()
         self._written[version] = target
 
+    def release(self, moment_us: int) -> None:
+        """Release the marks that expire by a moment. Nothing is committed unless that frees a whole version."""
+        versions = self.versions()
+        if any(versions[-1].release_us < each.last_expiry_us <= moment_us for each in versions):
+            self.add(empty_table(self.spark, MARKS), (moment_us, moment_us), moment_us, known_new=True)
+
     def superseded(self, before_us: int = EARLIEST_US) -> list[str]:
         """The folders whose marks are all released, or expire by `before_us`. The last is never one."""
         versions = self.versions()

@@ -44,6 +44,7 @@ def start_live_worker(
     store: bool = False,
     audit: bool = False,
     follow_commits: bool = False,
+    release_when_idle: bool = False,
     drain: bool = False,
     max_files: int | None = None,
     interval: str | None = None,
@@ -52,7 +53,7 @@ def start_live_worker(
     """Consume a topic on the wall clock. Every row is a delivery, and each attempt gets a row in `outcomes`.
 
     A micro-batch is judged in the order of publishing, and releases the marks that have expired by its
-    time. Keep `follow_commits`, and whether there is an attempt limit, the same across restarts.
+    time. Keep `follow_commits`, `release_when_idle` and whether there is an attempt limit the same across restarts.
 
     Args:
         topic: Folder of Parquet files with messages.
@@ -65,6 +66,7 @@ def start_live_worker(
         store: Also write the processed records to `store`.
         audit: Also write the steps to `audit`.
         follow_commits: Follow the manifest of a topic that intake writes, instead of listing its files.
+        release_when_idle: Release expired marks even while no message comes. Such a job cannot drain.
         drain: Stop once everything that has landed is done and no retry waits.
         max_files: The most files, or commits if those are followed, to take into one micro-batch.
         interval: The time from one micro-batch to the next, and so between attempts, such as "1 minute".
@@ -72,6 +74,8 @@ def start_live_worker(
     """
     if model and step:
         raise ValueError("give a model or a step, not both")
+    if release_when_idle and drain:
+        raise ValueError("a job that releases marks while idle cannot drain")
     warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
     worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, scoring_step(model) if model else step)
     queue = None if max_attempts is None else RetryQueue(warehouse, max_attempts)
@@ -81,6 +85,8 @@ def start_live_worker(
         stream = _as_deliveries(stream_table(spark, topic, MESSAGES, max_files))
     if queue:
         stream = stream.unionByName(queue.calls(), allowMissingColumns=True)
+    if release_when_idle:
+        stream = stream.unionByName(_ticks(spark), allowMissingColumns=True)
 
     def arrivals(batch: DataFrame) -> DataFrame:
         if not follow_commits:
@@ -92,6 +98,11 @@ def start_live_worker(
         if not (first := batch.select("now_us").first()):
             return
         now = to_micros(clock(batch_id)) if clock else first.now_us
+        if release_when_idle:
+            batch = batch.where("tick is null").drop("tick")
+            if batch.isEmpty():
+                worker.ledger.release(now)
+                return
         offered = queue.with_waiting(arrivals(batch), batch_id) if queue else arrivals(batch)
         offered = offered.withColumn("delivered_at", instant(now))
         # A step may decide otherwise the second time, so what a repeated batch has answered stands.
@@ -110,6 +121,11 @@ def start_live_worker(
     return stop_when_idle(query) if drain and queue else query
 
 
+def _ticks(spark: SparkSession) -> DataFrame:
+    """A row every second, because Spark runs no micro-batch without input."""
+    return spark.readStream.format("rate").option("numPartitions", 1).load().selectExpr("value as tick")
+
+
 def _as_deliveries(messages: DataFrame, placed: bool = True) -> DataFrame:
     """First attempts, with the `position` in the topic's files that tells repeated rows apart."""
     position = F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index")

@@ -114,6 +114,21 @@ def test_no_batch_rewrites_the_ledger_and_expired_versions_are_removed(spark, tm
     assert spark.read.parquet(ledger.folder.path).count() == ledger.read().count() == 2
 
 
+def test_an_idle_worker_releases_expired_marks_once(spark, tmp_path, warehouse):
+    write_table(tmp_path / "topic" / "0.parquet", MESSAGES, [("M", None, at(), payload(event_id="A"))])
+    options = {"release_when_idle": True, "max_attempts": 2, "clock": lambda batch_id: at(hours=16 * batch_id)}
+    query = start_live_worker(spark, str(tmp_path / "topic"), warehouse.root, **options)
+    try:
+        deadline = time.monotonic() + 300
+        while len(query.recentProgress) < 4 and time.monotonic() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    ledger = warehouse.ledger()
+    assert [version.number for version in ledger.versions()] == [1] and ledger.read().isEmpty()
+    assert rows_of(warehouse.outcomes.read(), "event_id", "outcome") == [("A", "processed")]
+
+
 def test_retries_survive_a_crash_and_run_on_without_new_messages(feed, warehouse, fail_once):
     def step(due):
         return due.withColumn("step_error", F.expr("if(modality = 'MRI' and attempt = 1, 'not yet', null)"))
