@@ -1,14 +1,18 @@
-"""Removal of repeated blocks of lines, by content-defined chunking.
+"""Removal of repeated blocks of lines, by content-defined chunks and pairs of neighbouring lines.
 
 A rolling hash runs over the hashes of a text's lines, and a chunk begins wherever it has a local
-minimum. Boundaries thus depend only on the few lines around them: a shared block is cut the same
+minimum. Boundaries thus depend only on the few lines around them: a long shared block is cut the same
 way wherever it stands and whatever is inserted above it. Chunks have three lines on average and
 never fewer than two, so a short line that recurs by itself, such as a heading, is left alone.
 Blank lines count as part of the line above them, so spaced paragraphs are chunked like dense ones.
+
+A short block, and the edges of a long one, share their chunks with the lines around them. So every
+two neighbouring lines are compared as well: these pairs cover any repeated block, wherever the cuts fall.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +22,16 @@ from scanlane.llm.columns import WORD, indexes, let, spare_name
 from scanlane.operators.skew import join_groups
 from scanlane.sources.scratch import stage, staged_result
 
+# A block is compared by its lines from `start` up to `end`, and takes the blank ones up to `stop` with it.
+_SPAN = ("start", "end", "stop")
+
 
 def remove_repeated_chunks(docs: DataFrame, *, hash_window: int = 2) -> DataFrame:
-    """Cut from `text` each chunk that is equal, byte for byte, to an earlier chunk of the corpus.
+    """Cut from `text` each block of lines that is equal, byte for byte, to an earlier block of the corpus.
 
-    Earlier means in a document with a lesser `doc_id`, or further up in the same one. Only chunks
-    with words on two lines or more can go. Lines end at a line feed, and those that stay are kept
-    as they were; if none stays, the text is empty.
+    Earlier means in a document with a lesser `doc_id`, or wholly further up in the same one. Only blocks
+    with words on two lines or more can go, and the blank lines below them go too. Lines end at a line
+    feed, and those that stay are kept as they were; if none stays, the text is empty.
 
     Adds `n_lines` (before the cut; 0 for a null text) and `n_removed_lines`. Null texts and rows
     without `doc_id` are unchanged.
@@ -35,16 +42,16 @@ def remove_repeated_chunks(docs: DataFrame, *, hash_window: int = 2) -> DataFram
     if not 1 <= hash_window <= 64:
         raise ValueError("hash_window must be from 1 to 64")
     found = spare_name(docs, "_repeats")
-    repeats = _repeated_chunks(docs, hash_window).withColumnRenamed("chunk_nos", found)
+    repeats = _repeated_lines(docs, hash_window).withColumnRenamed("line_nos", found)
     text, gone = F.col("text"), F.col(found)
 
-    def survivors(chunks: Column) -> Column:
-        return F.transform(F.array_except(indexes(F.size(chunks)), gone), lambda no: chunks[no])
+    def survivors(lines: Column) -> Column:
+        return F.transform(F.array_except(indexes(F.size(lines)), gone), lambda no: lines[no])
 
-    # From here on the column holds the chunks that stay, and is null for a text that loses none.
-    kept = F.when(gone.isNotNull() & text.isNotNull(), let(line_chunks(text, hash_window), survivors))
+    # From here on the column holds the lines that stay, and is null for a text that loses none.
+    kept = F.when(gone.isNotNull() & text.isNotNull(), let(F.split(text, "\n"), survivors))
     cleaned = docs.join(repeats, "doc_id", "left").withColumns({found: kept, "n_lines": _line_count(text)})
-    removed = F.aggregate(found, F.col("n_lines"), lambda rest, chunk: rest - _line_count(chunk))
+    removed = F.col("n_lines") - F.array_size(found)
     return cleaned.withColumns(
         {"text": F.coalesce(F.array_join(found, "\n"), text), "n_removed_lines": F.coalesce(removed, F.lit(0))}
     ).drop(found)
@@ -52,11 +59,15 @@ def remove_repeated_chunks(docs: DataFrame, *, hash_window: int = 2) -> DataFram
 
 def line_chunks(text: Column, hash_window: int = 2) -> Column:
     """The chunks of a text. Joined by line feeds, they give the text back."""
-    return F.when(text.isNotNull(), F.coalesce(_multi_line_chunks(text, hash_window), F.array(text)))
+
+    def chunks(lines: Column) -> Column:
+        return _joined(lines, _chunk_starts(lines, hash_window))
+
+    return F.when(text.isNotNull(), let(let(F.split(text, "\n"), _spaced), chunks))
 
 
-def _multi_line_chunks(text: Column, hash_window: int) -> Column:
-    """The chunks of a text, each with words on two lines or more; null if the text has fewer such lines."""
+def _chunk_starts(lines: Column, hash_window: int) -> Column:
+    """Which of the spaced lines begin a chunk. Unless it is the only one, each chunk has words on two lines or more."""
 
     def rolling(hashes: Column) -> Column:
         def rotated(line: Column, age: int) -> Column:
@@ -68,42 +79,61 @@ def _multi_line_chunks(text: Column, hash_window: int) -> Column:
 
         return F.transform(hashes, window_hash)
 
-    def chunks(lines: Column) -> Column:
-        def two_above(line: Column) -> Column:
-            # Only the first line can be blank, as it has none above it.
-            return (line > 2) | ((line == 2) & _has_word(lines[0]))
+    def two_above(line: Column) -> Column:
+        # Only the first line can be blank, as it has none above it.
+        return (line > 2) | ((line == 2) & _has_word(lines[0]))
+
+    def starts(rolled: Column) -> Column:
+        def begins_chunk(line: Column) -> Column:
+            before, here, after = (F.get(rolled, line + step) for step in (-1, 0, 1))
+            return (line == 0) | ((here < before) & (here <= after) & two_above(line))
+
+        return F.filter(indexes(F.size(rolled)), begins_chunk)
+
+    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), starts)
 
-        def starts(rolled: Column) -> Column:
-            def begins_chunk(line: Column) -> Column:
-                before, here, after = (F.get(rolled, line + step) for step in (-1, 0, 1))
-                return (line == 0) | ((here < before) & (here <= after) & two_above(line))
 
-            return F.filter(indexes(F.size(rolled)), begins_chunk)
+def _spans(lines: Column, hash_window: int) -> Column:
+    """Where each chunk lies, and each pair of neighbouring lines with words. A chunk of two lines counts as a pair."""
 
-        rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
-        return F.when(two_above(F.size(lines)), _joined(lines, let(rolled, starts)))
+    def span(*line_nos: Column) -> Column:
+        return F.struct(*(no.alias(name) for no, name in zip(line_nos, _SPAN)))
 
-    return let(let(F.split(text, "\n"), _spaced), chunks)
+    def within(heads: Column) -> Column:
+        def chunks(cuts: Column) -> Column:
+            long = F.filter(indexes(F.size(cuts) - 1), lambda no: cuts[no + 1] - cuts[no] > 2)
+            return F.transform(long, lambda no: span(heads[cuts[no]], heads[cuts[no + 1]], heads[cuts[no + 1]]))
+
+        uppers = F.filter(indexes(F.size(heads) - 2), lambda no: (no > 0) | _has_word(lines[0]))
+        pairs = F.transform(uppers, lambda no: span(heads[no], heads[no + 1] + 1, heads[no + 2]))
+        starts = let(_spaced(lines), lambda spaced: _chunk_starts(spaced, hash_window))
+        return F.concat(let(F.array_append(starts, F.size(heads) - 1), chunks), pairs)
+
+    return let(F.array_append(_heads(lines), F.size(lines)), within)
 
 
 def _spaced(lines: Column) -> Column:
     """The first line and each that has a word, together with the blank lines below it."""
-    starts = F.filter(indexes(F.size(lines)), lambda line: (line == 0) | _has_word(lines[line]))
-    return F.when(F.forall(lines, _has_word), lines).otherwise(_joined(lines, starts))
+    return F.when(F.forall(lines, _has_word), lines).otherwise(_joined(lines, _heads(lines)))
+
+
+def _heads(lines: Column) -> Column:
+    return F.filter(indexes(F.size(lines)), lambda line: (line == 0) | _has_word(lines[line]))
 
 
 def _joined(lines: Column, starts: Column) -> Column:
     """The lines from each start up to the next as one text."""
 
     def between(cuts: Column) -> Column:
-        def piece(no: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(cuts[no], cuts[no + 1] - 1), lambda line: lines[line]), "\n")
-
-        return F.transform(indexes(F.size(cuts) - 1), piece)
+        return F.transform(indexes(F.size(cuts) - 1), lambda no: _piece(lines, cuts[no], cuts[no + 1]))
 
     return let(F.array_append(starts, F.size(lines)), between)
 
 
+def _piece(lines: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.transform(F.sequence(start, end - 1), lambda line: F.get(lines, line)), "\n")
+
+
 def _has_word(line: Column) -> Column:
     """White space sorts before "!", so most lines are settled by their first byte, without a search."""
     return (line >= "!") | line.rlike(WORD)
@@ -115,24 +145,29 @@ def _line_count(text: Column) -> Column:
 
 
 @staged_result
-def _repeated_chunks(docs: DataFrame, hash_window: int) -> DataFrame:
-    """`doc_id` and the `chunk_nos` that it repeats. Only chunks whose hash recurs are compared."""
+def _repeated_lines(docs: DataFrame, hash_window: int) -> DataFrame:
+    """`doc_id` and the `line_nos` of the blocks that it repeats. Only blocks whose hash recurs are compared."""
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    chunks = _multi_line_chunks(F.col("text"), hash_window)
-    numbered = texts.select("doc_id", F.posexplode(chunks).alias("chunk_no", "chunk"))
-    hashed = stage(numbered.select("doc_id", "chunk_no", F.xxhash64("chunk").alias("hash")))
+    blocks = _blocks(texts, lambda lines: _spans(lines, hash_window))
+    hashed = stage(blocks.select("doc_id", *_SPAN, F.xxhash64("chunk").alias("hash")))
     recurring = hashed.groupBy("hash").count().where("count > 1")
-    suspects = _by_document(join_groups(hashed, recurring, ["hash"], "count"))
+    suspects = join_groups(hashed, recurring, ["hash"], "count")
+    suspects = suspects.groupBy("doc_id").agg(F.collect_set(F.struct(*_SPAN)).alias("spans"))
+
+    bodies = _blocks(texts.join(suspects, "doc_id"), lambda _: F.col("spans"))
+    bodies = stage(bodies.withColumn("digest", F.unhex(F.sha2("chunk", 256))))
+    firsts = bodies.groupBy("chunk").agg(F.min(F.struct("doc_id", "end", "digest")).alias("first")).select("first")
+    # The first copy stays, and so does one that overlaps it. The digest spares this join the texts.
+    stays = F.expr("doc_id = first.doc_id and digest = first.digest and start < first.end")
+    later = bodies.join(firsts, stays, "left_anti")
+    gone = later.select("doc_id", F.explode(F.sequence("start", F.col("stop") - 1)).alias("line_no"))
+    return gone.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
 
-    def suspected(all_chunks: Column) -> Column:
-        return F.transform(
-            "chunk_nos", lambda no: F.struct(no.alias("chunk_no"), F.get(all_chunks, no).alias("chunk"))
-        )
 
-    bodies = stage(texts.join(suspects, "doc_id").select("doc_id", F.inline(let(chunks, suspected))))
-    firsts = bodies.groupBy("chunk").agg(F.min(F.struct("doc_id", "chunk_no")).alias("first"))
-    return _by_document(bodies.join(firsts.select("first.*"), ["doc_id", "chunk_no"], "left_anti"))
+def _blocks(texts: DataFrame, spans: Callable[[Column], Column]) -> DataFrame:
+    """A row for each of the spans that are chosen from a text's lines, with its text as `chunk`."""
 
+    def cut(lines: Column) -> Column:
+        return F.transform(spans(lines), lambda span: span.withField("chunk", _piece(lines, span.start, span.end)))
 
-def _by_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("doc_id").agg(F.collect_set("chunk_no").alias("chunk_nos"))
+    return texts.select("doc_id", F.inline(let(F.split("text", "\n"), cut)))

@@ -118,7 +118,7 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every chunk of lines that the corpus had before, and return what stays of each document."""
+    """Remove every block of lines that the corpus had before, and return what stays of each document."""
     cleaned = remove_repeated_chunks(_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 

@@ -1,6 +1,7 @@
-"""Content-defined chunks of lines, and the removal of those that repeat."""
+"""Content-defined chunks of lines, and the removal of the blocks that repeat. All text is made up for the test."""
 
 import random
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -42,7 +43,25 @@ def plain_chunks(text, hash_of):
     return ["\n".join(found[start:end]) for start, end in zip(cuts, cuts[1:])]
 
 
-def test_exactly_the_later_copies_of_chunks_go(spark, setting):
+def plain_repeats(texts, hash_of):
+    """The (doc_id, line number) of each line in a later copy of a chunk or of two neighbouring lines."""
+    first_end, gone = {}, set()
+    for doc_id, text in sorted(texts):
+        found, blocks, start = text.split("\n"), [], 0
+        for chunk in plain_chunks(text, hash_of):
+            end = start + chunk.count("\n") + 1
+            if sum(bool(words(line)) for line in found[start:end]) >= 2:
+                blocks.append((start, end, end))
+            start = end
+        worded = [no for no, line in enumerate(found) if words(line)] + [len(found)]
+        blocks += [(upper, lower + 1, below) for upper, lower, below in zip(worded, worded[1:], worded[2:])]
+        for start, end, stop in blocks:
+            if first_end.setdefault("\n".join(found[start:end]), (doc_id, end)) <= (doc_id, start):
+                gone |= {(doc_id, no) for no in range(start, stop)}
+    return gone
+
+
+def test_exactly_the_later_copies_of_chunks_and_pairs_go(spark, setting):
     setting(HOT_KEY_SETTING, 20)
     rng = random.Random(4)
     block, whole, long = some_lines(rng, 14), some_lines(rng, 9), some_lines(rng, 5_000)
@@ -54,13 +73,10 @@ def test_exactly_the_later_copies_of_chunks_go(spark, setting):
     all_lines = documents(spark, {(0, line) for _, text in rows for line in spaced_lines(text or "")})
     hash_of = dict(rows_of(all_lines.select("text", F.xxhash64("text"))))
 
-    seen, cleaned = set(), {}
-    for doc_id, text in sorted({row for row in rows if None not in row}):
-        cleaned[doc_id] = []
-        for chunk in plain_chunks(text, hash_of):
-            if chunk not in seen or sum(bool(words(line)) for line in chunk.split("\n")) < 2:
-                cleaned[doc_id] += chunk.split("\n")
-            seen.add(chunk)
+    usable = {row for row in rows if None not in row}
+    gone, cleaned = plain_repeats(usable, hash_of), {}
+    for doc_id, text in usable:
+        cleaned[doc_id] = [line for no, line in enumerate(text.split("\n")) if (doc_id, no) not in gone]
     expected = []
     for doc_id, text in rows:
         before = [] if text is None else text.split("\n")
@@ -73,6 +89,30 @@ def test_exactly_the_later_copies_of_chunks_go(spark, setting):
     assert_clashing_columns_kept(result)
 
 
+def test_short_shared_blocks_go_whole_wherever_they_stand(spark):
+    rng = random.Random(18)
+    texts, expected = [], []
+    for size, gap, _ in product(range(2, 7), ("\n", "\n\n", "\r\n \n"), range(4)):
+        block = [" ".join(prose(rng, 5)) for _ in range(size)]
+        for copy, (n_above, n_below) in enumerate([(2, 2), (3, 3), (0, 2), (1, 1), (2, 0)]):
+            above, below = some_lines(rng, n_above), some_lines(rng, n_below)
+            texts.append("\n".join([*above, gap.join(block) + "\n" * (copy % 2), *below]))
+            expected.append("\n".join(above + below) if copy else texts[-1])
+    result = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_within_a_text_the_first_copy_and_lone_repeated_lines_stay(spark):
+    cleaned = {
+        "a\nb\nc\na\nb\nd": "a\nb\nc\nd",
+        "la\nla\nla\nla\nla": "la\nla",
+        "ho\nho\nho": "ho\nho\nho",
+        "title\ne\ntitle\nf\na": "title\ne\ntitle\nf\na",
+    }
+    result = remove_repeated_chunks(documents(spark, enumerate(cleaned)))
+    assert rows_of(result, "doc_id", "text") == list(enumerate(cleaned.values()))
+
+
 def test_inserted_lines_change_only_the_chunks_around_them(spark):
     rng = random.Random(5)
     block = some_lines(rng, 60)
