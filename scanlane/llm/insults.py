@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanlane.llm.columns import indexes, let
 from scanlane.sources.scratch import stage, staging_scope
 
 # Common English terms of abuse, in lower case.
@@ -19,7 +21,7 @@ INSULTS = (
 LABELLED_ROWS = 10_000
 
 _LONGEST_WORD = 40
-_VOTES_PER_TEXT = 4
+_SKETCH_SIZE = 32
 
 
 def insult_count(text: Column, insults: Iterable[str] = INSULTS) -> Column:
@@ -37,9 +39,9 @@ def learn_insults(
 ) -> list[str]:
     """The words, of any language, that nearly only toxic documents use; sorted and in lower case.
 
-    Equal texts count once, and each toxic text votes for no more than its four best-attested words.
-    So the many near copies of one toxic document cannot put its whole vocabulary on the list, and the
-    list has at most four words for each sampled row. Without toxic texts it is empty.
+    Each toxic text votes for all its words. Equal texts count as one, and so do near copies with the same
+    label, so the many copies of one toxic document cannot put its vocabulary on the list. Without toxic
+    texts the list is empty.
 
     Args:
         labels: Rows of `doc_id` and `toxic`. Nulls are ignored; of labels that disagree, toxic wins.
@@ -51,15 +53,46 @@ def learn_insults(
     drawn = verdicts.orderBy(F.md5(F.col("doc_id").cast("string"))).limit(sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    vocabulary = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    uses = texts.select("doc_id", "toxic", F.explode(vocabulary).alias("word"))
-    uses = stage(uses.where(F.length("word") <= _LONGEST_WORD))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+    summary = let(words, lambda each: F.struct(F.array_distinct(each).alias("words"), _sketch(each).alias("sketch")))
+    texts = stage(texts.where("text is not null").select("doc_id", "toxic", F.inline(F.array(summary))))
 
+    grouped = texts.join(F.broadcast(_originals(texts)), "doc_id", "left")
+    uses = grouped.select(F.coalesce("original_id", "doc_id"), "toxic", F.explode("words").alias("word"))
+    uses = uses.where(F.length("word") <= _LONGEST_WORD).distinct()
     counts = uses.groupBy("word").agg(F.expr("count_if(toxic) as n_toxic"), F.expr("count_if(not toxic) as n_other"))
     telling = counts.where(F.col("n_toxic") >= F.greatest(F.lit(min_votes), min_odds * F.col("n_other")))
-    vote = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_toxic"), "word"))
-    voted = uses.where("toxic").join(telling, "word").withColumn("vote", vote).where(F.col("vote") <= _VOTES_PER_TEXT)
-    return sorted(row.word for row in voted.groupBy("word").count().where(F.col("count") >= min_votes).collect())
+    return sorted(row.word for row in telling.collect())
+
+
+def _sketch(words: Column) -> Column:
+    """The least hashes of the 3-word shingles. Two texts share about as much of them as of all their shingles."""
+
+    def hashed(start: Column) -> Column:
+        return F.md5(F.concat_ws(" ", *(F.get(words, start + step) for step in range(3))))
+
+    hashes = F.transform(indexes(F.greatest(F.size(words) - 2, F.lit(1))), hashed)
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)
+
+
+def _originals(texts: DataFrame) -> DataFrame:
+    """The `doc_id` of each near copy, and the `original_id` that it goes back to, directly or through other copies.
+
+    A text is compared with the first holder, under the same label, of each hash in its sketch, so a large
+    group costs no more for each text than a small one. Near copies share over half of their sketches.
+    """
+    first = F.min("doc_id").over(Window.partitionBy("toxic", "hash"))
+    held = texts.select("doc_id", "toxic", F.explode("sketch").alias("hash"))
+    pairs = held.select("doc_id", first.alias("original_id")).where("original_id < doc_id").distinct()
+    others = texts.select(F.col("doc_id").alias("original_id"), F.col("sketch").alias("other"))
+    pairs = texts.join(F.broadcast(pairs), "doc_id").join(F.broadcast(others), "original_id")
+    alike = pairs.where("2 * size(array_intersect(sketch, other)) > greatest(size(sketch), size(other))")
+    # There is at most one link for each sampled text, and each leads to a lesser id.
+    links = alike.groupBy("doc_id").agg(F.min("original_id").alias("original_id")).toArrow()
+    originals = {}
+    for doc_id, earlier in sorted(zip(*links.to_pydict().values())):
+        originals[doc_id] = originals.get(earlier, earlier)
+    return texts.sparkSession.createDataFrame(pa.table([[*originals], [*originals.values()]], schema=links.schema))
 
 
 def _any_of(terms: Iterable[str]) -> str:

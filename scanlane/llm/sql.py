@@ -44,7 +44,7 @@ FROM referring
 """
 
 QUALITY_VERDICTS = r"""
-WITH texts AS (
+WITH RECURSIVE texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
         list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
@@ -59,17 +59,33 @@ WITH texts AS (
 ), drawn AS (
     SELECT doc_id, max(toxic::BOOLEAN) AS toxic FROM labels WHERE doc_id IS NOT NULL AND toxic IS NOT NULL
     GROUP BY doc_id ORDER BY md5(doc_id::VARCHAR) LIMIT 10000
+), labelled AS MATERIALIZED (
+    SELECT doc_id, toxic, words,
+        list_sort(list_distinct(list_transform(range(1, greatest(len(words) - 1, 2)),
+            lambda start: md5(concat_ws(' ', words[start], words[start + 1], words[start + 2])))))[:32] AS sketch
+    FROM (
+        SELECT min(doc_id) AS doc_id, max(toxic) AS toxic, regexp_extract_all(lower(text), '\p{L}+') AS words
+        FROM documents JOIN drawn USING (doc_id) WHERE text IS NOT NULL GROUP BY text
+    )
+), links AS MATERIALIZED (
+    SELECT pairs.doc_id, min(earlier_id) AS earlier_id
+    FROM (
+        SELECT DISTINCT doc_id, min(doc_id) OVER (PARTITION BY toxic, hash) AS earlier_id
+        FROM (SELECT doc_id, toxic, unnest(sketch) AS hash FROM labelled)
+    ) AS pairs JOIN labelled a ON a.doc_id = pairs.doc_id JOIN labelled b ON b.doc_id = earlier_id
+    WHERE earlier_id < pairs.doc_id
+        AND 2 * len(list_intersect(a.sketch, b.sketch)) > greatest(len(a.sketch), len(b.sketch))
+    GROUP BY pairs.doc_id
+), reached AS (
+    SELECT doc_id, doc_id AS other_id FROM labelled
+    UNION
+    SELECT reached.doc_id, earlier_id FROM reached JOIN links ON reached.other_id = links.doc_id
 ), uses AS (
-    SELECT doc_id, toxic, unnest(list_distinct(regexp_extract_all(lower(text), '\p{L}+'))) AS word
-    FROM (SELECT text, min(doc_id) AS doc_id, max(toxic) AS toxic FROM documents JOIN drawn USING (doc_id) GROUP BY 1)
-), telling AS (
-    SELECT word, count_if(toxic) AS n_toxic FROM uses WHERE length(word) <= 40
-    GROUP BY word HAVING n_toxic >= greatest(5, 9 * count_if(NOT toxic))
+    SELECT DISTINCT original_id, toxic, unnest(words) AS word
+    FROM labelled JOIN (SELECT doc_id, min(other_id) AS original_id FROM reached GROUP BY doc_id) USING (doc_id)
 ), insults AS (
-    SELECT word FROM (
-        SELECT word FROM uses JOIN telling USING (word) WHERE toxic
-        QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY n_toxic DESC, word) <= 4
-    ) GROUP BY word HAVING count(*) >= 5
+    SELECT word FROM uses WHERE length(word) <= 40
+    GROUP BY word HAVING count_if(toxic) >= greatest(5, 9 * count_if(NOT toxic))
     UNION SELECT unnest([
         'bastard', 'clown', 'cretin', 'disgusting', 'dumbass', 'idiot', 'imbecile', 'jerk', 'loser',
         'moron', 'pathetic', 'scum', 'scumbag', 'stupid', 'trash', 'worthless'])

@@ -34,6 +34,25 @@ def test_near_copies_of_one_toxic_text_do_not_list_its_vocabulary(spark):
     assert learn_insults(docs, labels_of(spark, labels)) == sorted(insults)
 
 
+def test_a_rare_insult_is_learnt_beside_many_common_ones(spark):
+    rng = random.Random(19)
+    common = ["grömp", "snarv", "plick", "zöft", "brulk", "quorf"]
+    texts = [prose(rng, 60) + common + ["vrax"] * (n < 5) for n in range(12)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    assert learn_insults(docs, labels_of(spark, [(n, 1) for n in range(12)])) == sorted([*common, "vrax"])
+
+
+def test_near_copies_count_once_under_either_label_and_through_chains(spark):
+    rng = random.Random(20)
+    chain, quoting = [prose(rng, 200)], prose(rng, 200)
+    for _ in range(60):
+        chain.append(edited(rng, chain[-1], 4))
+    toxic = [*chain[:-1], chain[-1] + ["vrax"], *(prose(rng, 60) + ["vrax"] for _ in range(8))]
+    texts = toxic + [edited(rng, quoting, 2) + ["vrax"] for _ in range(10)]
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    assert learn_insults(documents(spark, enumerate(map(" ".join, texts))), labels) == ["vrax"]
+
+
 def test_what_labels_teach_rejects_unlabelled_abuse_too(spark, tmp_path):
     rng = random.Random(17)
     docs = documents(spark, [(n, " ".join(prose(rng, 60) + ["Grömp", "snarv!"] * (n % 2))) for n in range(16)])
