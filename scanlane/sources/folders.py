@@ -26,6 +26,11 @@ class Folder:
         """The absolute address, with its scheme, for tasks that open files themselves."""
         return self._fs.makeQualified(self._handle).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's catalog needs it."""
+        return self._fs.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 

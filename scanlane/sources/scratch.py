@@ -11,6 +11,7 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlane.session import apply_defaults, concurrently
+from scanlane.sources.buckets import MOST_BUCKETS, read_bucketed, write_bucketed
 from scanlane.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -54,6 +55,17 @@ def stage(df: DataFrame) -> DataFrame:
     return _write(df, _stage_folder(df.sparkSession))
 
 
+def stage_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Like `stage`, for wide rows that several joins on `key` need. They are shuffled here and in none of those."""
+    spark = df.sparkSession
+    folder, buckets = _stage_folder(spark), min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS)
+    # A catalog does not take every name that a column can have.
+    plain = df.toDF(*(name if name == key else f"_{number}" for number, name in enumerate(df.columns)))
+    with _freeing_shuffles(spark):
+        write_bucketed(plain, folder, key, buckets)
+    return read_bucketed(folder, plain.schema.toNullable().toDDL(), key, buckets).toDF(*df.columns)
+
+
 def staged_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a step of many jobs so that only its result, staged, is left on disk when it returns.
 
@@ -63,19 +75,23 @@ def staged_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(step)
     def run(df: DataFrame, *args, **options) -> DataFrame:
-        spark = df.sparkSession
-        folder = _stage_folder(spark)
-        applied = apply_defaults(spark, _FREE_SHUFFLES)
-        try:
-            with staging_scope():
-                return _write(step(df, *args, **options), folder)
-        finally:
-            for key in applied:
-                spark.conf.unset(key)
+        folder = _stage_folder(df.sparkSession)
+        with _freeing_shuffles(df.sparkSession), staging_scope():
+            return _write(step(df, *args, **options), folder)
 
     return run
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    applied = apply_defaults(spark, _FREE_SHUFFLES)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def _stage_folder(spark: SparkSession) -> OwnFolder:
     folder = scratch_folder(spark, "stage")
     if (staged := _staged_in_scope.get()) is not None:
