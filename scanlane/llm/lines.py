@@ -6,8 +6,11 @@ way wherever it stands and whatever is inserted above it. Chunks have three line
 never fewer than two, so a short line that recurs by itself, such as a heading, is left alone.
 Blank lines count as part of the line above them, so spaced paragraphs are chunked like dense ones.
 
-A short block, and the edges of a long one, share their chunks with the lines around them. So every
-two neighbouring lines are compared as well: these pairs cover any repeated block, wherever the cuts fall.
+Repeated chunks go first. A short block, and the edges of a long one, share their chunks with the lines
+around them, so pairs of neighbouring lines are compared next, except those inside a chunk that went.
+
+Only blocks whose hash recurs are compared. The documents that have one are shuffled once, into buckets
+that both comparisons and the final cut then join in place; the others pass by.
 """
 
 from __future__ import annotations
@@ -20,10 +23,12 @@ from pyspark.sql import functions as F
 
 from scanlane.llm.columns import WORD, indexes, let, spare_name
 from scanlane.operators.skew import join_groups
-from scanlane.sources.scratch import stage, staged_result
+from scanlane.sources.scratch import stage, stage_bucketed, staged_result
 
 # A block is compared by its lines from `start` up to `end`, and takes the blank ones up to `stop` with it.
 _SPAN = ("start", "end", "stop")
+# The screen for documents without suspects takes 8 MB at most. Once it fills up, it only lets more through.
+_MOST_SCREEN_WORDS = 2**20
 
 
 def remove_repeated_chunks(docs: DataFrame, *, hash_window: int = 2) -> DataFrame:
@@ -33,28 +38,35 @@ def remove_repeated_chunks(docs: DataFrame, *, hash_window: int = 2) -> DataFram
     with words on two lines or more can go, and the blank lines below them go too. Lines end at a line
     feed, and those that stay are kept as they were; if none stays, the text is empty.
 
-    Adds `n_lines` (before the cut; 0 for a null text) and `n_removed_lines`. Null texts and rows
-    without `doc_id` are unchanged.
+    Adds `n_lines` (before the cut; 0 for a null text), `n_removed_lines`, and `n_chunk_lines`: how many
+    of those went as whole chunks. Null texts and rows without `doc_id` are unchanged. A very long text is
+    held whole, at a few times its size.
 
     Args:
         hash_window: How many lines the rolling hash covers, from 1 to 64.
     """
     if not 1 <= hash_window <= 64:
         raise ValueError("hash_window must be from 1 to 64")
-    found = spare_name(docs, "_repeats")
-    repeats = _repeated_lines(docs, hash_window).withColumnRenamed("line_nos", found)
-    text, gone = F.col("text"), F.col(found)
+    suspects = _suspects(docs, hash_window)
+    screened = _maybe_among(suspects)
+    touched = stage_bucketed(docs.where(screened), "doc_id")
+    found, kept = spare_name(docs, "_repeats"), spare_name(docs, "_kept")
+    repeats = _repeated_lines(suspects, touched).select("doc_id", F.struct("line_nos", "in_chunks").alias(found))
+    rows = touched.join(repeats, "doc_id", "left").unionByName(docs.where(~screened), allowMissingColumns=True)
+    text = F.col("text")
+    gone = F.when(text.isNotNull(), F.col(found))
 
     def survivors(lines: Column) -> Column:
-        return F.transform(F.array_except(indexes(F.size(lines)), gone), lambda no: lines[no])
+        return F.transform(F.array_except(indexes(F.size(lines)), gone["line_nos"]), lambda no: lines[no])
 
-    # From here on the column holds the lines that stay, and is null for a text that loses none.
-    kept = F.when(gone.isNotNull() & text.isNotNull(), let(F.split(text, "\n"), survivors))
-    cleaned = docs.join(repeats, "doc_id", "left").withColumns({found: kept, "n_lines": _line_count(text)})
-    removed = F.col("n_lines") - F.array_size(found)
-    return cleaned.withColumns(
-        {"text": F.coalesce(F.array_join(found, "\n"), text), "n_removed_lines": F.coalesce(removed, F.lit(0))}
-    ).drop(found)
+    staying = F.when(gone.isNotNull(), let(F.split(text, "\n"), survivors))
+    return rows.withColumns({kept: staying, "n_lines": _line_count(text)}).withColumns(
+        {
+            "text": F.coalesce(F.array_join(kept, "\n"), text),
+            "n_removed_lines": F.coalesce(F.col("n_lines") - F.array_size(kept), F.lit(0)),
+            "n_chunk_lines": F.coalesce(gone["in_chunks"], F.lit(0)),
+        }
+    ).drop(found, kept)
 
 
 def line_chunks(text: Column, hash_window: int = 2) -> Column:
@@ -94,20 +106,32 @@ def _chunk_starts(lines: Column, hash_window: int) -> Column:
 
 
 def _spans(lines: Column, hash_window: int) -> Column:
-    """Where each chunk lies, and each pair of neighbouring lines with words. A chunk of two lines counts as a pair."""
+    """Where each chunk with words on two lines lies, and each pair of neighbouring lines with words.
+
+    `inside` is the start of the chunk that holds a whole pair, -1 for a pair across a cut, and null for a chunk.
+    """
 
     def span(*line_nos: Column) -> Column:
-        return F.struct(*(no.alias(name) for no, name in zip(line_nos, _SPAN)))
+        return F.struct(*(no.cast("int").alias(name) for no, name in zip(line_nos, (*_SPAN, "inside"))))
 
     def within(heads: Column) -> Column:
-        def chunks(cuts: Column) -> Column:
-            long = F.filter(indexes(F.size(cuts) - 1), lambda no: cuts[no + 1] - cuts[no] > 2)
-            return F.transform(long, lambda no: span(heads[cuts[no]], heads[cuts[no + 1]], heads[cuts[no + 1]]))
+        def blocks(first: Column, end: Column) -> Column:
+            def pair(no: Column) -> Column:
+                inside = F.when(no + 1 < end, heads[first]).otherwise(-1)
+                return span(heads[no], heads[no + 1] + 1, heads[no + 2], inside)
+
+            def is_upper(no: Column) -> Column:
+                return (no < F.size(heads) - 2) & ((no > 0) | _has_word(lines[0]))
+
+            pairs = F.transform(F.filter(F.sequence(first, end - 1), is_upper), pair)
+            chunk = span(heads[first], heads[end], heads[end], F.lit(None))
+            return let(pairs, lambda found: F.when(F.size(found) > 0, F.array_append(found, chunk)).otherwise(found))
+
+        def by_chunk(cuts: Column) -> Column:
+            return F.flatten(F.transform(indexes(F.size(cuts) - 1), lambda no: blocks(cuts[no], cuts[no + 1])))
 
-        uppers = F.filter(indexes(F.size(heads) - 2), lambda no: (no > 0) | _has_word(lines[0]))
-        pairs = F.transform(uppers, lambda no: span(heads[no], heads[no + 1] + 1, heads[no + 2]))
         starts = let(_spaced(lines), lambda spaced: _chunk_starts(spaced, hash_window))
-        return F.concat(let(F.array_append(starts, F.size(heads) - 1), chunks), pairs)
+        return let(F.array_append(starts, F.size(heads) - 1), by_chunk)
 
     return let(F.array_append(_heads(lines), F.size(lines)), within)
 
@@ -145,23 +169,54 @@ def _line_count(text: Column) -> Column:
 
 
 @staged_result
-def _repeated_lines(docs: DataFrame, hash_window: int) -> DataFrame:
-    """`doc_id` and the `line_nos` of the blocks that it repeats. Only blocks whose hash recurs are compared."""
+def _suspects(docs: DataFrame, hash_window: int) -> DataFrame:
+    """The chunks and pairs whose `hash` recurs among their kind."""
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     blocks = _blocks(texts, lambda lines: _spans(lines, hash_window))
-    hashed = stage(blocks.select("doc_id", *_SPAN, F.xxhash64("chunk").alias("hash")))
-    recurring = hashed.groupBy("hash").count().where("count > 1")
-    suspects = join_groups(hashed, recurring, ["hash"], "count")
-    suspects = suspects.groupBy("doc_id").agg(F.collect_set(F.struct(*_SPAN)).alias("spans"))
+    return _recurring(blocks.select("doc_id", *_SPAN, "inside", F.xxhash64("chunk", F.isnull("inside")).alias("hash")))
+
+
+def _recurring(hashed: DataFrame) -> DataFrame:
+    hashed = stage(hashed)
+    return join_groups(hashed, hashed.groupBy("hash").count().where("count > 1"), ["hash"], "count").drop("count")
 
-    bodies = _blocks(texts.join(suspects, "doc_id"), lambda _: F.col("spans"))
+
+def _maybe_among(suspects: DataFrame) -> Column:
+    """True for each `doc_id` of the suspects and for few others, by one bit for each in a table of bounded size."""
+    n_words = min(suspects.agg(F.approx_count_distinct("doc_id")).first()[0] // 2 + 1, _MOST_SCREEN_WORDS)
+    word = F.expr(f"int(pmod(shiftright(xxhash64(doc_id), 6), {n_words}))")
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    blank = suspects.sparkSession.range(n_words, numPartitions=1).selectExpr("int(id) as word", "0L as bits")
+    words = blank.union(suspects.select(word, bit)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    screen = stage(words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bits")))
+    return F.isnotnull("doc_id") & (F.get(screen.scalar(), word).bitwiseAND(bit) != 0)
+
+
+@staged_result
+def _repeated_lines(suspects: DataFrame, touched: DataFrame) -> DataFrame:
+    """`doc_id`, the `line_nos` of the blocks that it repeats, and how many of them lie `in_chunks`."""
+    texts = touched.select("doc_id", "text").where("text is not null")
+    chunks = _later_copies(suspects.where("inside is null"), texts)
+    # A pair inside a later copy of a chunk goes anyway, and is never the first copy of that pair.
+    settled = chunks.selectExpr("doc_id", "start as inside")
+    open_pairs = suspects.where("inside is not null").join(settled, ["doc_id", "inside"], "left_anti")
+    pairs = _later_copies(_recurring(open_pairs), texts)
+    later = chunks.withColumn("whole", F.lit(True)).unionByName(pairs, allowMissingColumns=True)
+    gone = later.select("doc_id", "whole", F.explode(F.sequence("start", F.col("stop") - 1)).alias("line_no"))
+    in_chunks = F.size(F.collect_set(F.when(F.col("whole"), F.col("line_no")))).cast("bigint")
+    return gone.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"), in_chunks.alias("in_chunks"))
+
+
+@staged_result
+def _later_copies(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the blocks whose bytes equal those of an earlier one."""
+    wanted = blocks.groupBy("doc_id").agg(F.collect_set(F.struct(*_SPAN)).alias("spans"))
+    bodies = _blocks(texts.join(wanted, "doc_id"), lambda _: F.col("spans"))
     bodies = stage(bodies.withColumn("digest", F.unhex(F.sha2("chunk", 256))))
     firsts = bodies.groupBy("chunk").agg(F.min(F.struct("doc_id", "end", "digest")).alias("first")).select("first")
     # The first copy stays, and so does one that overlaps it. The digest spares this join the texts.
     stays = F.expr("doc_id = first.doc_id and digest = first.digest and start < first.end")
-    later = bodies.join(firsts, stays, "left_anti")
-    gone = later.select("doc_id", F.explode(F.sequence("start", F.col("stop") - 1)).alias("line_no"))
-    return gone.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
+    return bodies.join(firsts, stays, "left_anti").select("doc_id", *_SPAN)
 
 
 def _blocks(texts: DataFrame, spans: Callable[[Column], Column]) -> DataFrame:

@@ -120,7 +120,68 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every block of lines that the corpus had before, and return what stays of each document."""
     cleaned = remove_repeated_chunks(_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "n_chunk_lines", "text")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and list each piece with a checksum of its ids there."""
+    sequences = pack_documents(_documents(spark, data_dir), default_tokenizer(), Packing(capacity=2048, end_id=1))
+
+    def with_checksum(piece: Column) -> Column:
+        ids = F.substring("tokens", piece["offset"] * ID_BYTES + 1, piece["length"] * ID_BYTES)
+        return piece.withField("ids_crc32", F.crc32(ids))
+
+    pieces = sequences.select("sequence_id", "size_class", F.inline(F.transform("pieces", with_checksum)))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the embeddings along eight components, a row for each, and report how white the result is.
+
+    They are taken as integers around 100,000, where a covariance that is not centred first loses its digits.
+    """
+    vectors = _integer_embeddings(spark, data_dir, offset=100_000)
+    model = fit_whitening(vectors, components=8)
+    projected = stage(whiten(vectors, model).select("vec_id", _deviation(model.moments), "whitened"))
+    return projected.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(projected)).alias("identity_error"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each embedding to four bytes, and report the squared error of each and of each label."""
+    vectors = _integer_embeddings(spark, data_dir)
+    books = train_codebooks(vectors, parts=4, entries=256, rounds=4)
+    # Inside a struct, null labels are equal.
+    coded = stage(encode_vectors(vectors, books).select("vec_id", "code", "error", F.struct("label").alias("kind")))
+    labels = coded.groupBy("kind").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("size"))
+    return join_groups(coded, labels, ["kind"], "size").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def _integer_embeddings(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
+    return read(spark, data_dir, "embeddings").withColumn("embedding", fixed_point(F.col("embedding"), 1024, offset))
+
+
+def _deviation(moments: Moments) -> Column:
+    """The exact squared distance from the mean, times the squared count; null where that outgrows 64 bits."""
+
+    def square(entry: Column, total: Column) -> Column:
+        return let(F.try_subtract(F.try_multiply(entry, F.lit(moments.count)), total), lambda d: F.try_multiply(d, d))
+
+    squares = F.zip_with("embedding", long_array(moments.sums), square)
+    return F.aggregate(squares, F.lit(0).cast("bigint"), lambda a, b: F.try_add(a, b)).alias("deviation")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

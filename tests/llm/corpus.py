@@ -24,7 +24,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators also use for their own working columns.
-CLASHING = ("_spans", "_repeats", "_computed", "row", "count", "hash", "bucket", "position", "digest", "a.b")
+CLASHING = ("_spans", "_repeats", "_kept", "_computed", "row", "count", "hash", "bucket", "position", "digest", "a.b")
 
 
 def words(text: str | None) -> list[str]:

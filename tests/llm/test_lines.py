@@ -1,6 +1,7 @@
 """Content-defined chunks of lines, and the removal of the blocks that repeat. All text is made up for the test."""
 
 import random
+import re
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -102,6 +103,35 @@ def test_short_shared_blocks_go_whole_wherever_they_stand(spark):
     assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_chunks_remove_the_inside_of_a_long_block_and_pairs_only_its_edges(spark, monkeypatch):
+    rng, compared, later_copies = random.Random(22), [], lines._later_copies
+
+    def counting(blocks, texts):
+        compared.append(blocks.count())
+        return later_copies(blocks, texts)
+
+    monkeypatch.setattr(lines, "_later_copies", counting)
+    block = some_lines(rng, 200)
+    texts = ["\n".join(some_lines(rng, 7) + block + some_lines(rng, 7)) for _ in range(2)]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    first, (removed, in_chunks) = rows_of(result, "n_removed_lines", "n_chunk_lines")
+    assert first == (0, 0) and removed == 200 and 185 < in_chunks < 200
+    chunks, pairs = compared
+    assert chunks > 100 and pairs <= chunks + 2 * (removed - in_chunks)
+
+
+def test_no_join_shuffles_text_and_untouched_documents_are_not_staged(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rng = random.Random(23)
+    texts = ["\n".join(some_lines(rng, 4)) for _ in range(500)]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts + texts[:20])))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and len(re.findall(r"Exchange hashpartitioning\(doc_id", plan)) == 1
+    staged = [file for file in result.inputFiles() if re.search(r"_\d{5}\.c000", file)]
+    assert 40 <= spark.read.parquet(*staged).count() < 100
+
+
 def test_within_a_text_the_first_copy_and_lone_repeated_lines_stay(spark):
     cleaned = {
         "a\nb\nc\na\nb\nd": "a\nb\nc\nd",
