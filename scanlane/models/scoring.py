@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.functions.rules import known_modality, usable_thickness
-from scanlane.operators.outcomes import Step
 from scanlane.operators.skew import lookup
+from scanlane.operators.steps import RecordStep, Step
 from scanlane.schemas import RECORD_FIELDS, THICKNESS_MODEL
 
 # Takes a frame with the record's fields and returns one number per row, NaN for no opinion.
@@ -41,11 +41,7 @@ def scoring_step(model: Model) -> Step:
             scores, error = np.nan, f"{type(failure).__name__}: {failure}"
         return pd.DataFrame({"score": scores, "step_error": error}, index=records.index)
 
-    def step(due: DataFrame) -> DataFrame:
-        result = F.pandas_udf(score, "score double, step_error string")(F.struct(*RECORD_FIELDS))
-        return due.withColumn("result", result).select(*due.columns, "result.*")
-
-    return step
+    return RecordStep(score, RECORD_FIELDS, "score double, step_error string")
 
 
 def stored_model_step(model: DataFrame) -> Step:
@@ -60,7 +56,7 @@ def stored_model_step(model: DataFrame) -> Step:
     def step(due: DataFrame) -> DataFrame:
         score = F.when(usable_thickness(), F.abs(F.col("slice_thickness") - centre) / spread)
         matched = lookup(due, usable, THICKNESS_MODEL.key, "left")
-        return matched.select(*due.columns, score.alias("score"), F.lit(None).cast("string").alias("step_error"))
+        return matched.select(*due.columns, score.alias("score"))
 
     return step
 

@@ -5,10 +5,12 @@ mark's duration of it. They read three columns: `eligible`, whether the row coul
 its time; and `until`, when that mark would expire.
 """
 
+from bisect import bisect_left
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,6 +36,34 @@ def mark_duplicates(batches: Batches, group: Sequence[str], copied: Sequence[str
         yield result
 
 
+def try_in_order(
+    frames: Iterator[pd.DataFrame], apply: Callable, reads: list[str], kept: list[str]
+) -> Iterator[pd.DataFrame]:
+    """Apply a step to those of each id's eligible rows that no earlier success covers, with their `kept` columns.
+
+    Each call gets the next row of every id that still has one. This scan is for `mapInPandas`.
+    """
+    marked_id, free_at = None, 0
+    for frame in filter(len, frames):
+        ids, at, until = frame["event_id"].to_numpy(), frame["at"].tolist(), frame["until"].tolist()
+        bounds = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(frame)]
+        if ids[0] == marked_id:
+            bounds[0] = bisect_left(at, free_at, 0, bounds[1])
+        records, untried, tried, results = frame[reads], list(zip(bounds, bounds[1:])), [], []
+        while untried := [(row, end) for row, end in untried if row < end]:
+            rows = [row for row, _ in untried]
+            results.append(apply(records.iloc[rows].reset_index(drop=True)))
+            tried += rows
+            for place, succeeded in enumerate(results[-1]["step_error"].isna()):
+                row, end = untried[place]
+                untried[place] = bisect_left(at, until[row], row, end) if succeeded else row + 1, end
+                if succeeded and end == len(frame):
+                    marked_id, free_at = ids[row], until[row]
+        if tried:
+            own = frame[kept].iloc[tried].reset_index(drop=True)
+            yield pd.concat([own, pd.concat(results, ignore_index=True)], axis=1)
+
+
 def keep_contenders(batches: Batches, group: Sequence[str]) -> Batches:
     """Within one band of an id, keep the first row of each `cell` and the rows that could win."""
     expiries: deque[int] = deque()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scanlane.operators.codec import decode_messages
 from scanlane.operators.dedup import dedup_ttl
 from scanlane.operators.ledger import delivery_key, marks_against
+from scanlane.operators.steps import Dedup, Step, run_step
 from scanlane.schemas import RECORD_FIELDS, TTL_SECONDS
 from scanlane.sources.scratch import stage
 
@@ -21,13 +22,6 @@ _JUDGED_BY = ("message_id", "attempt", "delivered_at", "id_kind", "event_id", "c
 
 _DEDUPLICATED_BY = ("message_id", "attempt", "position", "delivered_at", "published_at", "event_id", "eligible")
 
-# A user's processing step. It gets decoded deliveries and returns each of them with `step_error`,
-# which is null unless the step failed for that row, and with a `score` if it has one.
-Step = Callable[[DataFrame], DataFrame]
-
-# How often in one run the step may fail on an id before all of its other deliveries are tried at once.
-_ORDERLY_TRIES = 3
-
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Hand each message to the worker as attempt 1, at the moment it was published."""
@@ -92,78 +86,31 @@ def judge_deliveries(
     """One row per distinct delivery with its `event_id`, `id_generated`, `outcome` and `ack`.
 
     Payloads are parsed once, and only the input or record columns named in `keep` travel on.
-    See `judge_prepared` for `step`, and `marks_against` for how the marks of `ledger` count.
+    See `steps` for when `step` runs, and `marks_against` for how the marks of `ledger` count.
     """
     prepared = stage(prepare_deliveries(deliveries, [*keep, *(RECORD_FIELDS if step else ())]))
     dedup = partial(dedup_ttl, ttl_seconds=ttl_seconds, ledger=marks_against(prepared, ledger))
-    if keep or step:
-        return judge_prepared(prepared, dedup, step)
-    return route_outcomes(assign_event_id(dedup(prepared)))
-
-
-def judge_prepared(
-    prepared: DataFrame, dedup: Callable[[DataFrame], DataFrame], step: Step | None = None
-) -> DataFrame:
-    """Judge staged deliveries. `dedup` sees only ids and times, and its verdicts are staged in turn.
-
-    The result is thus cheap to read again, and each reader moves only the columns that it needs.
-    `step` runs on the deliveries that pass the duplicate check. One on which it fails is rejected as
-    `step_failed` and sets no mark, so the next delivery of that id gets its turn.
-    """
-    key = delivery_key(prepared)
-
-    def duplicates(rows: DataFrame) -> DataFrame:
-        keyed = rows.where("event_id is not null").select(*(c for c in _DEDUPLICATED_BY if c in rows.columns))
-        return stage(dedup(keyed).where("duplicate").select(*key, "event_id", "duplicate"))
-
-    rows, found = _once_each(prepared), duplicates(prepared)
-    if step:
-        results, found = _run_step(prepared, found, duplicates, step)
-        rows = _with_results(rows, results.join(found, key, "left_anti"))
-    return route_outcomes(assign_event_id(rows.join(found.drop("event_id"), key, "left")))
-
-
-def _once_each(deliveries: DataFrame) -> DataFrame:
-    key = delivery_key(deliveries)
-    return deliveries if "position" in key else deliveries.dropDuplicates(key)
-
-
-def _with_results(deliveries: DataFrame, results: DataFrame) -> DataFrame:
-    tried = deliveries.join(results.drop("event_id"), delivery_key(deliveries), "left")
-    return tried.withColumn("eligible", F.col("eligible") & F.col("step_error").isNull())
+    return judge_prepared(prepared, dedup, run_step(prepared, dedup, step, ttl_seconds) if step else None)
 
 
-def _run_step(
-    prepared: DataFrame, found: DataFrame, duplicates: Callable[[DataFrame], DataFrame], step: Step
-) -> tuple[DataFrame, DataFrame]:
-    """The step's results, and the duplicates as they are once its failures are known.
+def judge_prepared(prepared: DataFrame, dedup: Dedup, results: DataFrame | None = None) -> DataFrame:
+    """Judge staged deliveries, given the `results` of their processing step if there is one.
 
-    Only the ids whose winner failed are judged again. One that keeps failing would take a pass for
-    each of its deliveries, so the last pass tries them all; the outcomes are the same.
+    A delivery on which the step failed is rejected as `step_failed` and sets no mark. If the deliveries
+    carry more than judging needs, `dedup` sees only their ids and times, and its verdicts are staged in
+    turn. The result is thus cheap to read again, and each reader moves only the columns that it needs.
     """
-    key = delivery_key(prepared)
-
-    def run(due: DataFrame) -> DataFrame:
-        done = step(_once_each(due.where("eligible")))
-        return stage(done.select(*key, "event_id", *(c for c in done.columns if c not in due.columns)))
-
-    def failed_ids(tried: DataFrame) -> DataFrame:
-        return tried.where("step_error is not null and event_id is not null").select("event_id")
-
-    results = latest = run(prepared.join(found, key, "left_anti"))
-    troubled_ids = failed_ids(results)
-    if troubled_ids.isEmpty():
-        return results, found
-    troubled = stage(prepared.join(troubled_ids, "event_id", "left_semi"))
-    for failures in range(1, _ORDERLY_TRIES + 1):
-        due, revised = troubled.join(results, key, "left_anti"), None
-        if failures < _ORDERLY_TRIES:
-            revised = duplicates(_with_results(troubled, results))
-            latest = run(due.join(revised, key, "left_anti"))
-        else:
-            latest = run(due.join(failed_ids(latest), "event_id", "left_semi"))
-        results = results.unionByName(latest)
-        if failed_ids(latest).isEmpty():
-            break
-    revised = duplicates(_with_results(troubled, results)) if revised is None else revised
-    return results, found.join(troubled_ids, "event_id", "left_anti").unionByName(revised)
+    if results is None and set(prepared.columns) == set(_JUDGED_BY):
+        return route_outcomes(assign_event_id(dedup(prepared)))
+    key, passed = delivery_key(prepared), F.expr("eligible and step_error is null")
+    keyed = prepared.where("event_id is not null").select(*(c for c in _DEDUPLICATED_BY if c in prepared.columns))
+    rows = prepared if "position" in key else prepared.dropDuplicates(key)
+    if results is None:
+        judged = rows.join(stage(dedup(keyed).where("duplicate").select(*key, "duplicate")), key, "left")
+    else:
+        added = [name for name in results.columns if name not in (*key, "event_id")]
+        tried = dedup(keyed.join(results.drop("event_id"), key, "left").withColumn("eligible", passed))
+        verdicts = tried.unionByName(results.where("event_id is null"), allowMissingColumns=True)
+        verdicts = stage(verdicts.select(*key, "duplicate", *added))
+        judged = rows.join(verdicts, key, "left").withColumn("eligible", passed)
+    return route_outcomes(assign_event_id(judged))
