@@ -56,21 +56,34 @@ def new_marks(outcomes: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     )
 
 
-def marks_against(deliveries: DataFrame, marks: DataFrame | None) -> DataFrame | None:
+def marks_against(deliveries: DataFrame, marks: DataFrame | None, known_new: bool = False) -> DataFrame | None:
     """The periods in which marks block the ids of these deliveries, as plain marks.
 
     A mark that has a `holder` also reaches back as far as it lasts, so that a late delivery cannot
     succeed just before it. It does not count if its holder is among the deliveries: those are being
-    judged again. The ledger can be far larger than they are, so its other ids are left out first.
+    judged again, unless they are `known_new`. The ledger can be far larger than they are, so its other
+    ids are left out first; where it is bucketed, that does not move it.
     """
     if marks is None or "holder" not in marks.columns:
         return marks
     keyed = deliveries.where("event_id is not null")
     others = marks.join(keyed.select("event_id").distinct(), "event_id", "left_semi")
-    others = others.join(keyed.select("event_id", _holder(keyed)), ["event_id", "holder"], "left_anti")
+    if not known_new:
+        others = others.join(keyed.select("event_id", _holder(keyed)), ["event_id", "holder"], "left_anti")
+    return stage(_blocked_periods(others))
+
+
+def contested_ids(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The ids of our new marks that one of theirs, had it been known, might have kept from being set."""
+    spans = ours.groupBy("event_id").agg(F.min("processed_at").alias("first"), F.max("processed_at").alias("last"))
+    blocking = _blocked_periods(theirs).join(spans, "event_id").where("processed_at <= last and first < expires_at")
+    return blocking.select("event_id").distinct()
+
+
+def _blocked_periods(marks: DataFrame) -> DataFrame:
     lead = F.when(F.col("holder").isNull(), 0).otherwise(micros_between("processed_at", "expires_at") - 1)
     start = F.timestamp_micros(F.unix_micros("processed_at") - lead)
-    return stage(others.select("event_id", start.alias("processed_at"), "expires_at"))
+    return marks.select("event_id", start.alias("processed_at"), "expires_at")
 
 
 def _holder(deliveries: DataFrame) -> Column:

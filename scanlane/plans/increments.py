@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import instant, to_micros
+from scanlane.functions.times import EARLIEST_US, instant, to_micros
+from scanlane.operators.ledger import live_marks
 from scanlane.plans.worker import Sinks, Worker
 from scanlane.schemas import DELIVERIES, TTL_SECONDS
+from scanlane.session import concurrently
 from scanlane.sources.scratch import stage, staging_scope
 from scanlane.sources.tables import read_table
 from scanlane.sources.warehouse import Warehouse
@@ -26,12 +29,14 @@ def run_increment(
     ttl_seconds: int = TTL_SECONDS,
     store: bool = False,
     audit: bool = False,
+    audit_batches: bool = False,
+    name: str | None = None,
 ) -> Warehouse:
     """Judge all deliveries before a given time that no earlier increment has judged, however late.
 
-    Each increment appends to `outcomes` and commits a version of the ledger. It ends with a snapshot
-    of `consumed_files`, numbered by its end time. Of the files listed there, the next increment reads
-    only the rows from that time on; any other file it reads whole.
+    Each increment appends to `outcomes` and adds its marks to the ledger. It ends with two snapshots,
+    numbered by its end time: `live_marks`, the ledger as of its last delivery, and `consumed_files`. Of the
+    files listed there, the next increment reads only the rows from that time on; any other it reads whole.
 
     Args:
         deliveries: Parquet table of deliveries.
@@ -41,9 +46,11 @@ def run_increment(
         ttl_seconds: How long a processed id blocks further deliveries.
         store: Also write the processed records to `store`.
         audit: Also write the steps to `audit`.
+        audit_batches: Also write this run's counts and duration to `batch_audit`.
+        name: The worker's name in its tables and in the ledger. No two that run at once may share one.
     """
-    warehouse = Warehouse(spark, output)
-    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(store=store, audit=audit), ttl_seconds)
+    warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit, batch_audit=audit_batches)
+    worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, name=name, kind="scheduled")
     progress = warehouse.versioned("consumed_files")
     earlier_ends = progress.versions()
     end, at = max([to_micros(until), *earlier_ends]), F.col("delivered_at")
@@ -56,7 +63,11 @@ def run_increment(
         if landed := [file.path for file in files.join(progress.read(), files.columns, "left_anti").collect()]:
             rows = rows.unionByName(spark.read.schema(DELIVERIES.ddl).parquet(*landed).where(at < start))
     worker.consume(rows)
-    progress.write(files, end)
+    position = worker.position()
+    with worker.ledger.turn(worker.identity):
+        marks = live_marks(worker.ledger.read(), instant(EARLIEST_US if position is None else position))
+        snapshot = partial(warehouse.versioned("live_marks").write, marks, end)
+        concurrently(spark, snapshot, partial(progress.write, files, end))
     return warehouse
 
 

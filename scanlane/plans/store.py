@@ -87,12 +87,11 @@ def merge_deliveries(
     if not table.versions():
         original = latest_versions(read_table(spark, records, MERGED_STORE))
         table.write(conform(original.withColumn("merge_action", F.lit("kept")), MERGED_STORE))
-    span = time_span(rows, "delivered_at") or (0, 0)
-    judged = judge_deliveries(rows, ttl_seconds, worker.ledger.outlasting(span[0]), RECORD_FIELDS)
+    span = time_span(rows, "delivered_at")
+    judged = worker.commit(lambda marks, _: judge_deliveries(rows, ttl_seconds, marks, RECORD_FIELDS), span)
     incoming = stage(latest_versions(conform(processed_records(judged), MERGED_STORE)))
     every_version = spark.read.schema(MERGED_STORE.ddl).parquet(*table.paths())
     table.amend(conform(merge_changes(every_version, incoming), MERGED_STORE))
-    worker.commit(judged, span)
     return warehouse
 
 
@@ -179,6 +178,7 @@ def restore_ledger(
         ttl_seconds: How long a processed id blocks further deliveries.
     """
     warehouse = Warehouse(spark, output)
-    marks = stage(marks_from_store(read_table(spark, records, RECORDS), ttl_seconds))
-    warehouse.ledger().add(marks.withColumn("holder", F.lit("store")), time_span(marks, "expires_at") or (0, 0))
+    ledger, marks = warehouse.ledger(), marks_from_store(read_table(spark, records, RECORDS), ttl_seconds)
+    with ledger.turn():
+        ledger.add(marks.withColumn("holder", F.lit("store")))
     return warehouse

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +16,26 @@ from scanlane.models.scoring import Model, scoring_step, stored_model_step
 from scanlane.operators import retries
 from scanlane.operators.audit import audit_worker
 from scanlane.operators.codec import WORKER_FIELDS
-from scanlane.operators.ledger import new_marks
-from scanlane.operators.outcomes import Step, judge_deliveries
+from scanlane.operators.dedup import dedup_ttl
+from scanlane.operators.ledger import marks_against, new_marks
+from scanlane.operators.outcomes import judge_deliveries, judge_prepared, prepare_deliveries
 from scanlane.operators.records import processed_records
+from scanlane.operators.skew import HotKeys, lookup
+from scanlane.operators.steps import Dedup, Step, run_step
+from scanlane.plans.batch_audit import OUTCOME_COUNTS, Batch, BatchAudit
 from scanlane.schemas import DELIVERIES, MESSAGES, RECORD_FIELDS, THICKNESS_MODEL, TTL_SECONDS
 from scanlane.session import concurrently
-from scanlane.sources.ledger import Ledger
-from scanlane.sources.scratch import staging_scope, write_each
+from scanlane.sources.folders import Folder
+from scanlane.sources.ledger import Ledger, LostRace
+from scanlane.sources.progress import checked_name
+from scanlane.sources.scratch import stage, staging_scope, write_each
 from scanlane.sources.tables import read_table
 from scanlane.sources.warehouse import Warehouse
 
+# Judges a batch against the ledger's marks, if there are any. After a lost race it is called again,
+# and then also gets the ids whose marks have changed.
+Judge = Callable[[DataFrame | None, DataFrame | None], DataFrame]
+
 
 @dataclass(frozen=True)
 class Sinks:
@@ -32,6 +45,11 @@ class Sinks:
     marks: bool = True
     store: bool = False
     audit: bool = False
+    batch_audit: bool = False
+
+    def __post_init__(self) -> None:
+        if self.batch_audit and not self.outcomes:
+            raise ValueError("the audit of batches counts written outcomes, so those must be written")
 
     def columns(self, deliveries: DataFrame) -> list[str]:
         """What those tables need from the deliveries besides their outcomes."""
@@ -45,9 +63,13 @@ class Sinks:
 class Worker:
     """What the batch, scheduled and streaming workers have in common.
 
-    A record is stored before its id is marked, and marked before it is acknowledged in `outcomes`.
-    A delivery ignores its own mark, so after a failure at any point, judging the unanswered
+    A delivery is checked, goes through the step, is stored and marked, and only then is acknowledged in
+    `outcomes`. It ignores its own mark, so after a failure at any point, judging the unanswered
     deliveries again decides the same and fills in what is missing.
+
+    Workers with outputs of their own can use one ledger at the same time. Of two that mark an id, the
+    later one loses and judges again. On a shared ledger, marks therefore go before the store, so that
+    the loser has stored nothing.
     """
 
     warehouse: Warehouse
@@ -55,25 +77,106 @@ class Worker:
     sinks: Sinks = Sinks()
     ttl_seconds: int = TTL_SECONDS
     step: Step | None = None
+    name: str | None = None
+    kind: str = "batch"
+
+    @property
+    def label(self) -> str:
+        """What its own tables call this worker."""
+        return checked_name(self.name or self.kind)
+
+    @cached_property
+    def identity(self) -> str:
+        """What the ledger calls it. Without a name, its output tells it from others of its kind."""
+        output = Folder(self.warehouse.spark, self.warehouse.root).qualified
+        return self.name or f"{self.kind}-{crc32(output.encode()):08x}"
+
+    @cached_property
+    def _batch_audit(self) -> BatchAudit:
+        return BatchAudit(self.warehouse, self.label)
+
+    def batch(self, batch_id: int | None = None) -> AbstractContextManager[Batch]:
+        """Enclose all work on one batch, which then gets its row in `batch_audit` if that is kept."""
+        return self._batch_audit.batch(batch_id) if self.sinks.batch_audit else nullcontext(Batch(batch_id))
 
     @staging_scope()
-    def consume(self, deliveries: DataFrame, known_new: bool = False) -> None:
+    def consume(self, deliveries: DataFrame, batch_id: int | None = None, known_new: bool = False) -> None:
         """Judge recorded deliveries, however late, with `delivered_at` as the clock, and commit them."""
-        span = time_span(deliveries, "delivered_at") or (0, 0)
-        judged = judge_deliveries(
-            self._unanswered(deliveries),
-            self.ttl_seconds,
-            self.ledger.outlasting(span[0]),
-            self.sinks.columns(deliveries),
-            self.step,
-        )
-        self.commit(judged, span, known_new)
-
-    def commit(self, judged: DataFrame, span: tuple[int, int], known_new: bool = False, **release) -> None:
-        """Write the tables for deliveries that lie within `span`; `release` is passed to `Ledger.add`."""
-        warehouse, records = self.warehouse, processed_records(judged)
-        results = []
-        if self.step:
+        with self.batch(batch_id) as batch:
+            span = time_span(deliveries, "delivered_at")
+            prepared = stage(self.prepare(self._unanswered(deliveries)))
+            judge = self.judging(prepared, lambda marks: partial(dedup_ttl, ttl_seconds=self.ttl_seconds, ledger=marks))
+            self.commit(judge, span, batch, known_new)
+
+    def prepare(self, deliveries: DataFrame, *keep: str) -> DataFrame:
+        """Decode deliveries into the columns that the step and the tables need, and those in `keep`."""
+        fields = RECORD_FIELDS if self.step else ()
+        return prepare_deliveries(deliveries, [*self.sinks.columns(deliveries), *fields, *keep])
+
+    def judging(
+        self,
+        prepared: DataFrame,
+        dedup_against: Callable[[DataFrame | None], Dedup],
+        hot: HotKeys | None = None,
+        known_new: bool = False,
+    ) -> Judge:
+        """A judge of staged deliveries. After a lost race it keeps the step's results for all uncontested ids."""
+        results = None
+
+        def judge(marks: DataFrame | None, contested: DataFrame | None) -> DataFrame:
+            nonlocal results
+            dedup = dedup_against(marks_against(prepared, marks, known_new))
+            if self.step and contested is None:
+                results = run_step(prepared, dedup, self.step, self.ttl_seconds, hot)
+            elif self.step:
+                again = run_step(lookup(prepared, contested, ["event_id"]), dedup, self.step, self.ttl_seconds, hot)
+                results = results.join(contested, "event_id", "left_anti").unionByName(again)
+            return judge_prepared(prepared, dedup, results)
+
+        return judge
+
+    def commit(
+        self, judge: Judge, span: tuple[int, int] | None, batch: Batch | None = None, known_new: bool = False
+    ) -> DataFrame:
+        """Judge deliveries that lie within `span`, None if there are none, write the tables and return the verdicts."""
+        batch, first_us = batch or Batch(), span[0] if span else 0
+        if self.sinks.marks:
+            with self.ledger.turn(self.identity, span):
+                judged = self._store_and_mark(judge, first_us, known_new)
+                self._acknowledge(judged, batch, known_new)
+                self.ledger.merge_small(release=self.kind == "live")
+        else:
+            judged = judge(self.ledger.outlasting(first_us), None)
+            self._store(judged, known_new)
+            self._acknowledge(judged, batch, known_new)
+        return judged
+
+    def position(self) -> int | None:
+        """The time up to which this worker has judged deliveries, as the ledger has it."""
+        return self.ledger.positions().get(self.identity)
+
+    def _store_and_mark(self, judge: Judge, first_us: int, known_new: bool) -> DataFrame:
+        versions, contested = self.ledger.versions(), None
+        while True:
+            judged = judge(self.ledger.outlasting(first_us, versions), contested)
+            if alone := self._has_ledger_to_itself():
+                self._store(judged, known_new)
+            try:
+                self.ledger.add(new_marks(judged, self.ttl_seconds), versions, after_us=None if known_new else first_us)
+            except LostRace as race:
+                versions, contested, known_new = race.versions, race.ids, known_new and not alone
+                continue
+            if not alone:
+                self._store(judged, known_new)
+            return judged
+
+    def _has_ledger_to_itself(self) -> bool:
+        in_own_output = self.ledger.folder.path == self.warehouse.path("ledger")
+        return in_own_output and self.ledger.workers.folder.children() == [self.identity]
+
+    def _store(self, judged: DataFrame, known_new: bool) -> None:
+        warehouse, records, results = self.warehouse, processed_records(judged), []
+        if "score" in judged.columns:
             results.append((warehouse.scores, records))
         if self.sinks.store:
             results.append((warehouse.store, records))
@@ -82,11 +185,12 @@ class Worker:
         concurrently(
             warehouse.spark, *(partial(table.append, rows, known_new=known_new) for table, rows in results)
         )
-        if self.sinks.marks:
-            first, last = (moment + self.ttl_seconds * SECOND_US for moment in span)
-            self.ledger.add(new_marks(judged, self.ttl_seconds), (first, last), known_new=known_new, **release)
+
+    def _acknowledge(self, judged: DataFrame, batch: Batch, known_new: bool) -> None:
         if self.sinks.outcomes:
-            warehouse.outcomes.append(judged, known_new=known_new)
+            origin = {"worker": F.lit(self.label), "batch_id": F.lit(batch.batch_id), "batch_no": F.lit(batch.batch_no)}
+            outcomes = judged.withColumns(origin)
+            batch.counts = self.warehouse.outcomes.append(outcomes, known_new=known_new, metrics=OUTCOME_COUNTS)
 
     def _unanswered(self, deliveries: DataFrame) -> DataFrame:
         """Leave out those that have an outcome, unless the step failed on them: it may have been repaired."""
@@ -107,6 +211,8 @@ def run_worker(
     outcomes: bool = True,
     store: bool = False,
     audit: bool = False,
+    audit_batches: bool = False,
+    name: str | None = None,
 ) -> Warehouse:
     """Judge a table of deliveries, write their `outcomes` and add their marks to the ledger.
 
@@ -119,9 +225,11 @@ def run_worker(
         outcomes: Write every delivery with its payload and outcome to `outcomes`.
         store: Write the processed records to `store`.
         audit: Write the steps to `audit`.
+        audit_batches: Write this run's counts and duration to `batch_audit`.
+        name: The worker's name in its tables and in the ledger. No two that run at once may share one.
     """
-    warehouse = Warehouse(spark, output)
-    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(outcomes, save_marks, store, audit), ttl_seconds)
+    warehouse, sinks = Warehouse(spark, output), Sinks(outcomes, save_marks, store, audit, audit_batches)
+    worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, name=name)
     worker.consume(read_table(spark, deliveries, DELIVERIES))
     return warehouse
 
@@ -207,16 +315,15 @@ def drain_topic(
     warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
     worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds)
     messages = read_table(spark, topic, MESSAGES)
-    first, last = time_span(messages, "published_at") or (0, 0)
-    sure, retried = retries.judge_attempts(
-        messages, max_attempts, delay_seconds, ttl_seconds, worker.ledger.outlasting(first), sinks.columns(messages)
-    )
-    span = first, last + max_attempts * delay_seconds * SECOND_US
-    concurrently(
-        spark,
-        partial(warehouse.dead_letters.append, retries.unacknowledged(retried)),
-        partial(worker.commit, sure.unionByName(retried), span),
-    )
+    span, keep, retried = time_span(messages, "published_at"), sinks.columns(messages), None
+
+    def judge(marks: DataFrame | None, _contested: DataFrame | None) -> DataFrame:
+        nonlocal retried
+        sure, retried = retries.judge_attempts(messages, max_attempts, delay_seconds, ttl_seconds, marks, keep)
+        return sure.unionByName(retried)
+
+    worker.commit(judge, span and (span[0], span[1] + (max_attempts - 1) * delay_seconds * SECOND_US))
+    warehouse.dead_letters.append(retries.unacknowledged(retried))
     return warehouse
 
 

@@ -18,6 +18,9 @@ MODALITIES = ("CT", "MRI", "US")
 # How long a processed event id blocks further deliveries of that id.
 TTL_SECONDS = 86_400
 
+# What can become of a delivery.
+OUTCOME_NAMES = ("processed", "duplicate", "missing_field", "bad_id", "undecodable", "step_failed")
+
 ERRORS = "array<struct<field:string,code:string>>"
 
 
@@ -58,6 +61,7 @@ MESSAGES = Layout(
     time="published_at",
 )
 
+# Every answer that a request has had. `published` supersedes `error`; see `receipts.current_receipts`.
 RECEIPTS = Layout(
     {
         "request_id": "bigint",
@@ -66,7 +70,7 @@ RECEIPTS = Layout(
         "message_id": "string",
         "message": "string",
     },
-    key=("request_id",),
+    key=("request_id", "status"),
     time="received_at",
 )
 
@@ -81,9 +85,14 @@ DELIVERIES = Layout(
     key=("message_id", "attempt"),
 )
 
-# `position` tells apart repeated rows of a live topic, and `batch_id` is the live worker's
-# micro-batch; both are null elsewhere. A delivery has a second outcome only if the processing
-# step failed on it and a later run answered it otherwise.
+WAITING_RETRIES = Layout(
+    {**MESSAGES.columns, "position": "string", "attempt": "int", "first_failed_at": "timestamp", "due_at": "timestamp"},
+    key=("position", "attempt"),
+)
+
+# `position` tells apart repeated rows of a live topic, `batch_id` is a streaming worker's micro-batch,
+# and `batch_no` leads to the worker's row in `batch_audit`; each is null elsewhere. A delivery has a
+# second outcome only if the processing step failed on it and a later run answered it otherwise.
 OUTCOMES = Layout(
     {
         **DELIVERIES.columns,
@@ -95,12 +104,26 @@ OUTCOMES = Layout(
         "outcome": "string",
         "ack": "boolean",
         "step_error": "string",
+        "worker": "string",
+        "batch_no": "int",
     },
     key=("message_id", "attempt", "position", "outcome"),
     time="delivered_at",
     day="delivered_day",
 )
 
+BATCH_AUDIT = Layout(
+    {
+        "worker": "string",
+        "batch_no": "int",
+        "run_no": "int",
+        **dict.fromkeys(("deliveries", *OUTCOME_NAMES), "bigint"),
+        "started_at": "timestamp",
+        "duration_ms": "bigint",
+    },
+    key=("worker", "batch_no"),
+)
+
 SCORES = Layout(
     {
         "message_id": "string",
@@ -179,7 +202,8 @@ STORE_QUARANTINE = Layout(
     {**RECORDS.columns, "errors": ERRORS}, key=RECORDS.key, time="processed_at"
 )
 
-# A step belongs to a request, a delivery or a log line; the other origin columns are null.
+# A step belongs to a request, a delivery or a log line; the other origin columns are null. A request
+# can fail to be published more than once, so there `position` names the batch.
 AUDIT = Layout(
     {
         "ts": "timestamp",

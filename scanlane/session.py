@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -74,3 +75,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def observed(df: DataFrame, metrics: Sequence[str], action: Callable[[DataFrame], object]) -> dict:
+    """Run an action that reads `df` once, and return named SQL aggregates of its rows, gathered in that same pass."""
+    observation = Observation()
+    action(df.observe(observation, *map(F.expr, metrics)))
+    return observation.get

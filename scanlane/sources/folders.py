@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+# The notes and folders that this process has put in place. `discard` touches no others.
+_made: set[str] = set()
+
 
 class Folder:
     """A path on a Hadoop-compatible file system."""
@@ -15,7 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -31,6 +35,10 @@ class Folder:
         """The absolute path with its scheme, as Spark's catalog needs it."""
         return self._fs.makeQualified(self._handle).toString()
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self._fs.makeQualified(self._handle).getParent().toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
@@ -55,15 +63,52 @@ class Folder:
         if target.exists() or not self._fs.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def claim(self, draft: Folder) -> bool:
+        """Make a filled draft this folder, unless it exists. Of writers that try at once, exactly one succeeds."""
+        if self.exists():
+            return False
+        if not (parent := self.parent).exists():
+            _made.add(parent.create().qualified)
+        if not self._fs.rename(draft._handle, self._handle):
+            if self.exists():
+                return False
+            raise OSError(f"cannot move {draft.path} to {self.path}")
+        # A rename onto a folder that has just appeared puts the draft inside it.
+        if (stray := self / draft._handle.getName()).exists():
+            stray.move_to(draft)
+            return False
+        _made.add(self.qualified)
+        return True
+
+    def discard(self) -> None:
+        """Remove this if it was made in this run. What earlier runs left is for the user to remove."""
+        if (made := self.qualified) in _made:
+            OwnFolder(self.spark, made).remove()
+
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file, or None if there is none."""
+        note = self / name
+        try:
+            stream = self._fs.open(note._handle)
+        except Py4JJavaError:
+            if note.exists():
+                raise
+            return None
+        with closing(stream):
+            return stream.readAllBytes().decode()
+
     def write_note(self, name: str, text: str) -> None:
         """Add a small text file that appears complete or not at all. One of that name is left as it is."""
-        if not (self / name).exists():
-            with (self / name).drafted() as draft:
-                stream = self._fs.create(draft._handle)
-                try:
-                    stream.write(bytearray(text.encode()))
-                finally:
-                    stream.close()
+        note = self / name
+        if note.exists():
+            return
+        try:
+            with note.drafted() as draft, closing(self._fs.create(draft._handle)) as stream:
+                stream.write(bytearray(text.encode()))
+        except OSError:
+            # Another writer may have added it meanwhile.
+            if not note.exists():
+                raise
 
     def new_child(self, prefix: str) -> OwnFolder:
         """Reserve a subfolder with a name that nothing else uses."""
@@ -75,14 +120,14 @@ class Folder:
 
         This needs an atomic folder rename, as streaming checkpoints do.
         """
-        parent = Folder(self.spark, self._fs.makeQualified(self._handle).getParent().toString())
-        draft = parent.new_child("_draft")
+        draft = self.parent.new_child("_draft")
         try:
             yield draft
             draft.move_to(self)
         except Exception:
             draft.remove()
             raise
+        _made.add(self.qualified)
 
     def publish(self, name: str, df: DataFrame, *partition_by: str) -> OwnFolder:
         """Write `df` as a new subfolder that appears complete or not at all."""
@@ -100,6 +145,7 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._fs.delete(self._handle, True)
+        _made.discard(self.qualified)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._handle)

@@ -1,43 +1,74 @@
-"""The id store that all workers share: marks in append-only versions, partitioned by expiry.
+"""The id store that all workers share: marks in numbered, immutable folders of Parquet files.
 
-Each run or micro-batch commits one version, whole or not at all, and nothing is ever rewritten. A
-version's name says when its last mark expires, so a reader skips those that cannot concern it
-without listing their files.
+- **Commits are optimistic.** Only one writer can give a folder the next number. A worker that finds others
+  have committed since it looked compares their marks with its own, and loses only the ids that they block.
+- **Small commits are merged** into larger ones, eight of a size at a time, so a lookup opens a few dozen
+  folders however many batches there were. Each commit notes which folders then make up the ledger.
+- **A large merge is bucketed by id**, so a lookup shuffles its own ids and leaves the marks where they lie.
+- **Marks are released only by leaving them out of a merge**, and only once every registered worker has
+  passed their expiry. No worker's clock hides a mark from another.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import EARLIEST_US, instant, time_span, utc_day
+from scanlane.functions.times import EARLIEST_US, instant, utc_day
+from scanlane.operators.ledger import contested_ids
 from scanlane.schemas import LEDGER, MARKS
-from scanlane.sources.folders import Folder, OwnFolder
+from scanlane.session import observed
+from scanlane.sources.buckets import MOST_BUCKETS, read_bucketed, write_bucketed
+from scanlane.sources.folders import Folder
+from scanlane.sources.progress import Roster
+from scanlane.sources.scratch import stage
 from scanlane.sources.tables import by_day, conform, empty_table
 from scanlane.sources.versions import VersionedTable
 
+# About how many marks a bucket holds. A merge of no more than that is not bucketed.
+BUCKET_SETTING = "spark.scanlane.marksPerBucket"
+_DEFAULT_MARKS_PER_BUCKET = 2_000_000
+
+_TIER_BITS = 3
+_VERSION_NAME = re.compile(r"version=(\d+)")
+
 
 class Version(NamedTuple):
-    """One commit. From it on, the marks that expire by `release_us` are gone for every reader."""
+    """One commit: how many marks it has, when they expire, and into how many buckets they are dealt."""
 
     number: int
-    last_expiry_us: int
-    release_us: int
+    marks: int = 0
+    first_expiry_us: int = EARLIEST_US
+    last_expiry_us: int = EARLIEST_US
+    buckets: int = 1
+
+
+def full_tier(versions: Sequence[Version]) -> list[Version]:
+    """Eight or more versions whose sizes differ by less than a factor of eight, or none if there are not that many."""
+    tiers = defaultdict(list)
+    for version in versions:
+        tiers[(version.marks.bit_length() - 1) // _TIER_BITS].append(version)
+    return next((tier for tier in tiers.values() if len(tier) >= 2**_TIER_BITS), [])
 
-    @property
-    def name(self) -> str:
-        return "version=" + "_".join(map(str, self))
 
+class LostRace(Exception):
+    """Other workers marked some of the same `ids` first. `versions` is the ledger with their marks."""
 
-_VERSION_NAME = re.compile(r"version=(\d+)_(-?\d+)_(-?\d+)")
+    def __init__(self, versions: list[Version], ids: DataFrame):
+        super().__init__("other workers marked some of these ids first")
+        self.versions, self.ids = versions, ids
 
 
 class Ledger:
-    """A folder of versions, which workers extend in turn.
+    """A folder of versions, which any number of workers can read and extend at once, each within a `turn`.
 
     `given` are marks set elsewhere. They count like stored ones and go into the first version.
     """
@@ -46,10 +77,10 @@ class Ledger:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.given = None if given is None else conform(given, MARKS)
-        self._written: dict[Version, OwnFolder] = {}
+        self.workers = Roster(self.folder / "_workers")
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str | None, default: str) -> Ledger:
+    def open(cls, spark: SparkSession, location: str | None, default: str | None = None) -> Ledger:
         """The ledger at `location`, or without one, that at `default`, which need not exist yet.
 
         If `location` is a plain or versioned table of marks instead, it is only read, and the ledger
@@ -60,6 +91,8 @@ class Ledger:
             return cls(spark, default)
         if any(map(_VERSION_NAME.fullmatch, Folder(spark, location).children())):
             return cls(spark, location)
+        if default is None:
+            raise ValueError(f"{location} is not a ledger")
         try:
             paths = VersionedTable(spark, location).paths() or [location]
             return cls(spark, default, spark.read.parquet(*paths).select(*LEDGER.columns))
@@ -67,61 +100,166 @@ class Ledger:
             raise ValueError(f"{location} holds no readable marks") from failure
 
     def versions(self) -> list[Version]:
-        """The commits that are still stored, oldest first."""
-        matches = [_VERSION_NAME.fullmatch(name) for name in self.folder.children()]
-        if not all(matches):
-            raise ValueError(f"{self.folder.path} holds something other than ledger versions")
-        return sorted(Version(*map(int, match.groups())) for match in matches)
+        """The versions that make up the ledger now, oldest first."""
+        while numbers := self._numbers():
+            if text := self._version(numbers[-1]).read_note(f"_contents-{numbers[-1]}"):
+                return [Version(*fields) for fields in json.loads(text)]
+            if numbers == self._numbers():
+                raise ValueError(f"version {numbers[-1]} of {self.folder.path} is damaged")
+        return []
 
     def read(self) -> DataFrame:
         """All marks that have not been released."""
         marks = self.outlasting(EARLIEST_US)
         return empty_table(self.spark, MARKS) if marks is None else marks
 
-    def outlasting(self, moment_us: int) -> DataFrame | None:
-        """The unreleased marks that expire after a moment, or None if there can be none."""
-        versions = self.versions()
-        moment_us = max([moment_us, *(version.release_us for version in versions)])
-        paths = [f"{self.folder.path}/{each.name}" for each in versions if each.last_expiry_us > moment_us]
-        marks = self.given
-        if paths:
-            reader = self.spark.read.schema(f"{MARKS.ddl}, {MARKS.day} date")
-            stored = reader.option("basePath", self.folder.path).parquet(*paths)
-            stored = stored.where(F.col(MARKS.day) >= utc_day(instant(moment_us))).select(*MARKS.columns)
-            marks = stored if marks is None else stored.unionByName(marks)
-        return None if marks is None else marks.where(F.col("expires_at") > instant(moment_us))
+    def outlasting(self, moment_us: int, versions: Sequence[Version] | None = None) -> DataFrame | None:
+        """The marks, now or as of some versions, that expire after a moment; None if there can be none."""
+        marks = self._scan(self.versions() if versions is None else versions, moment_us)
+        if self.given is None:
+            return marks
+        given = self.given.where(F.col("expires_at") > instant(moment_us))
+        return given if marks is None else marks.unionByName(given)
+
+    def positions(self) -> dict[str, int]:
+        """For each registered worker, the time up to which it has judged deliveries."""
+        return {name: note["position_us"] for name, note in self.workers.members().items() if "position_us" in note}
+
+    def horizon(self) -> int:
+        """The earliest position: marks that expire by then matter to nobody. Without workers, all marks are kept."""
+        return min(self.positions().values(), default=EARLIEST_US)
+
+    def register(self, worker: str, position_us: int) -> None:
+        """Record a worker's position. Until it moves on or signs off, the marks that outlast it are kept."""
+        self.workers[worker].write({"position_us": position_us})
+
+    @contextmanager
+    def turn(self, worker: str = "upkeep", span: tuple[int, int] | None = None) -> Iterator[None]:
+        """Keep other jobs from removing any folder that the block may read.
+
+        A worker stands at the start of the `span` that it judges, and at its end once the block has succeeded.
+        Without a span it stays where it was.
+        """
+        moments = span or [(self.workers[worker].read() or {}).get("position_us")] * 2
+        start, end = ({} if moment is None else {"position_us": moment} for moment in moments)
+        self.workers[worker].write({**start, "reading": [version.number for version in self.versions()]})
+        try:
+            yield
+        except Exception:
+            self.workers[worker].write(start)
+            raise
+        self.workers[worker].write(end)
+        for folder in self.superseded():
+            folder.discard()
 
     def add(
-        self, marks: DataFrame, expiries: tuple[int, int], release_us: int = EARLIEST_US, known_new: bool = False
+        self, marks: DataFrame, basis: Sequence[Version] | None = None, *, after_us: int | None = EARLIEST_US
     ) -> None:
-        """Commit those of the marks that are not stored yet. They expire within `expiries`.
+        """Commit those of the marks that are not stored yet. Without any, only a new ledger gets a version.
 
-        Versions that this object wrote are removed once all of their marks are released.
+        Stored copies are looked for among the marks that expire after `after_us`; None says that there are none.
+        Raises `LostRace`, and commits nothing, if a mark is blocked by one that the versions `basis` lacked.
         """
-        first, last = expiries
-        versions, marks = self.versions(), conform(marks, MARKS)
-        if versions and not known_new and (stored := self.outlasting(first - 1)) is not None:
-            marks = marks.join(stored, list(MARKS.key), "left_anti")
+        versions, marks = self.versions() if basis is None else basis, conform(marks, MARKS)
+        if after_us is not None and (stored := self._scan(versions, after_us)) is not None:
+            marks = stage(marks)
+            marks = marks.join(stored.join(marks, "event_id", "left_semi"), list(MARKS.key), "left_anti")
         if not versions and self.given is not None:
             marks = marks.unionByName(self.given.distinct())
-            last = max([last, *(time_span(self.given, "expires_at") or ())])
-        number = versions[-1].number + 1 if versions else 0
-        version = Version(number, last, max([release_us, *(each.release_us for each in versions)]))
-        target = OwnFolder(self.spark, f"{self.folder.path}/{version.name}")
-        with target.drafted() as draft:
-            by_day(marks, MARKS).write.parquet(draft.path, partitionBy=MARKS.day)
-        for spent in [each for each in self._written if each.last_expiry_us <= version.release_us]:
-            self._written.pop(spent).remove()
-        self._written[version] = target
-
-    def release(self, moment_us: int) -> None:
-        """Release the marks that expire by a moment. Nothing is committed unless that frees a whole version."""
-        versions = self.versions()
-        if any(versions[-1].release_us < each.last_expiry_us <= moment_us for each in versions):
-            self.add(empty_table(self.spark, MARKS), (moment_us, moment_us), moment_us, known_new=True)
-
-    def superseded(self, before_us: int = EARLIEST_US) -> list[str]:
-        """The folders whose marks are all released, or expire by `before_us`. The last is never one."""
-        versions = self.versions()
-        limit = max([before_us, *(version.release_us for version in versions)])
-        return [f"{self.folder.path}/{each.name}" for each in versions[:-1] if each.last_expiry_us <= limit]
+        self._commit(marks, basis=basis)
+
+    def merge_small(self, release: bool = False) -> None:
+        """Merge the versions of each tier that has eight. With `release`, also drop those that have wholly expired."""
+        while True:
+            versions = self.versions()
+            horizon = self.horizon() if release else EARLIEST_US
+            expired = [version for version in versions if version.marks and version.last_expiry_us <= horizon]
+            if not (due := expired or full_tier(versions)):
+                return
+            self._merge(due, horizon)
+
+    def compact(self) -> int:
+        """Merge all versions into one without the marks that every worker has passed, and return that horizon."""
+        while True:
+            # In this order, a worker that registers in between cannot have marks in these versions.
+            versions, horizon = self.versions(), self.horizon()
+            stale = any(version.marks and version.first_expiry_us <= horizon for version in versions)
+            if (len(versions) < 2 and not stale) or self._merge(versions, horizon):
+                return horizon
+
+    def superseded(self) -> list[Folder]:
+        """The folders that have been merged or released, and that no job in the middle of a turn can still need."""
+        # Listed first, so that a version committed in between is not taken for a superseded one.
+        spent = set(self._numbers()) - {version.number for version in self.versions()}
+        for note in self.workers.members().values() if spent else ():
+            if (reading := note.get("reading")) is not None:
+                spent = {number for number in spent - set(reading) if number < max(reading, default=0)}
+        return [self._version(number) for number in sorted(spent)]
+
+    def _numbers(self) -> list[int]:
+        matches = [_VERSION_NAME.fullmatch(name) for name in self.folder.children()]
+        if not all(matches):
+            raise ValueError(f"{self.folder.path} holds something other than ledger versions")
+        return sorted(int(match[1]) for match in matches)
+
+    def _version(self, number: int) -> Folder:
+        return self.folder / f"version={number}"
+
+    def _scan(self, versions: Collection[Version], moment_us: int = EARLIEST_US) -> DataFrame | None:
+        wanted, marks = [version for version in versions if version.last_expiry_us > moment_us], None
+        if plain := [f"{self.folder.path}/version={each.number}" for each in wanted if each.buckets == 1]:
+            reader = self.spark.read.schema(f"{MARKS.ddl}, {MARKS.day} date").option("basePath", self.folder.path)
+            marks = reader.parquet(*plain).where(F.col(MARKS.day) >= utc_day(instant(moment_us))).select(*MARKS.columns)
+        for version in wanted:
+            if version.buckets > 1:
+                bucketed = read_bucketed(self._version(version.number), MARKS.ddl, "event_id", version.buckets)
+                marks = bucketed if marks is None else marks.unionByName(bucketed)
+        return None if marks is None else marks.where(F.col("expires_at") > instant(moment_us))
+
+    def _merge(self, versions: Sequence[Version], horizon_us: int) -> bool:
+        per_bucket = int(self.spark.conf.get(BUCKET_SETTING, str(_DEFAULT_MARKS_PER_BUCKET)))
+        total = sum(version.marks for version in versions if version.last_expiry_us > horizon_us)
+        buckets = min(-(-total // per_bucket), MOST_BUCKETS)
+        return self._commit(self._scan(versions, horizon_us), buckets, replaces=set(versions))
+
+    def _commit(
+        self,
+        marks: DataFrame | None,
+        buckets: int = 1,
+        *,
+        replaces: Collection[Version] = (),
+        basis: Sequence[Version] | None = None,
+    ) -> bool:
+        """Make the marks the next version. False if another job has replaced one of the same versions first."""
+        draft = self.folder.new_child("_draft")
+        try:
+            version = Version(0) if marks is None else _write(marks, draft, buckets)
+            while True:
+                current = self.versions()
+                if not set(replaces) <= set(current) or (current and not version.marks and not replaces):
+                    return not replaces
+                if basis is not None:
+                    self._check(draft, current, basis)
+                number, basis = current[-1].number + 1 if current else 0, None if basis is None else current
+                kept = [each for each in current if each.marks and each not in replaces]
+                draft.write_note(f"_contents-{number}", json.dumps([*kept, version._replace(number=number)]))
+                if self._version(number).claim(draft):
+                    return True
+        finally:
+            draft.remove()
+
+    def _check(self, draft: Folder, current: list[Version], basis: Sequence[Version]) -> None:
+        if (theirs := self._scan(set(current) - set(basis))) is not None:
+            ours = self.spark.read.schema(MARKS.ddl).parquet(*(f"{draft.path}/{day}" for day in draft.children()))
+            if not (ids := stage(contested_ids(ours, theirs))).isEmpty():
+                raise LostRace(current, ids)
+
+
+def _write(marks: DataFrame, folder: Folder, buckets: int) -> Version:
+    """Fill a folder, and describe it from what the write itself observed."""
+    metrics = ("count(*) as n", "unix_micros(min(expires_at)) as first", "unix_micros(max(expires_at)) as last")
+    if buckets > 1:
+        seen = observed(marks, metrics, lambda rows: write_bucketed(rows, folder, "event_id", buckets))
+    else:
+        seen = observed(by_day(marks, MARKS), metrics, lambda df: df.write.parquet(folder.path, partitionBy=MARKS.day))
+    return Version(0, seen["n"], seen["first"], seen["last"], buckets) if seen["n"] else Version(0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scanlane.functions.joins import join_with_nulls
 from scanlane.functions.times import SECOND_US, from_micros, instant, utc_day
 from scanlane.schemas import Layout
+from scanlane.session import observed
 from scanlane.sources.folders import Folder
 
 
@@ -107,10 +108,10 @@ class Table:
         days = rows.groupBy(utc_day(time)).agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time)))
         return self._within([(first - reach, last + reach) for day, first, last in days.collect() if day])
 
-    def append(self, rows: DataFrame, *, known_new: bool = False) -> None:
+    def append(self, rows: DataFrame, *, known_new: bool = False, metrics: Sequence[str] = ()) -> dict:
         """Add the rows whose key is not stored yet, so that a rerun completes an interrupted one.
 
-        `known_new` skips the look at what is stored.
+        `known_new` skips the look at what is stored. Returns the `metrics`, SQL aggregates of the added rows.
         """
         layout = self.layout
         rows = conform(rows, layout)
@@ -118,7 +119,10 @@ class Table:
             stored = self.around(rows) if layout.time else self.read()
             if stored is not None:
                 rows = join_with_nulls(rows, stored.select(*layout.key), layout.key, "left_anti")
-        self._write(rows)
+        if metrics:
+            return observed(self._regrouped(rows), metrics, self._write)
+        self._write(self._regrouped(rows))
+        return {}
 
     def _within(self, spans: Sequence[tuple[int, int]]) -> DataFrame | None:
         layout, paths = self.layout, [self.path] if spans and self.exists() else []
@@ -132,9 +136,12 @@ class Table:
         firsts, lasts = zip(*spans)
         return stored.where(F.col(layout.time).between(instant(min(firsts)), instant(max(lasts))))
 
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        return by_day(rows, self.layout) if self.layout.day else rows
+
     def _write(self, rows: DataFrame) -> None:
         day = self.layout.day
-        writer = by_day(rows, self.layout).write.partitionBy(day) if day else rows.write
+        writer = rows.write.partitionBy(day) if day else rows.write
         # Under its own attempt number, this write cannot commit what a killed one left pending.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.path if day else f"{self.path}/{arrival_partition()}")

@@ -1,22 +1,23 @@
-"""The topic as a log of commits, so that a consumer finds what is new without listing what is old."""
+"""The topic as a log of numbered commits, so that a consumer finds what is new without listing what is old."""
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
-from uuid import uuid4
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlane.schemas import MESSAGES
+from scanlane.sources.commit_source import place_of
 from scanlane.sources.folders import Folder
-from scanlane.sources.tables import Table, arrival_partition, empty_table
+from scanlane.sources.progress import Progress, Roster
+from scanlane.sources.tables import Table, empty_table
 
 
 class Topic(Table):
-    """Messages in folders `arrived=<day>/commit=<id>`, each of which appears whole or not at all.
+    """Messages in folders `block=<n>/commit=<offset>`, each of which appears whole or not at all.
 
-    The folder `<topic>.commits` beside it has one small note for each commit, with its place.
+    Offsets count from 1 without gaps. The folder `<topic>.commits` beside it has one small note for each
+    commit, with its place, and the offset of each subscription.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -26,28 +27,88 @@ class Topic(Table):
     def manifest(self) -> Folder:
         return Folder(self.spark, f"{self.path}.commits")
 
-    def commits(self) -> dict[str, str]:
-        """The place within the topic of each commit, by its name."""
+    @property
+    def subscriptions(self) -> Roster:
+        return Roster(self.manifest / "_subscriptions")
+
+    @property
+    def _trimming(self) -> Progress:
+        return Progress(self.manifest / "_trimmed")
+
+    def trimmed_through(self) -> int:
+        """The last offset that has been given up, or 0."""
+        return (self._trimming.read() or {"offset": 0})["offset"]
+
+    def last_offset(self) -> int:
+        """The offset of the newest commit, or 0. Only the last block is listed."""
         root = Folder(self.spark, self.path)
-        days = (day for day in root.children() if day.startswith("arrived="))
-        return {name: f"{day}/{name}" for day in days for name in (root / day).children()}
+        blocks = sorted(_numbers(root, "block"), reverse=True)
+        stored = next(filter(None, (_numbers(root / f"block={block}", "commit") for block in blocks)), [])
+        return max([*stored, self.trimmed_through()])
+
+    def commits(self) -> dict[str, str]:
+        """The place within the topic of each commit that has not been trimmed, by its name."""
+        offsets = range(self.trimmed_through() + 1, self.last_offset() + 1)
+        return {f"commit={offset}": place_of(offset) for offset in offsets}
 
-    def read_commits(self, places: Sequence[str]) -> DataFrame:
+    def read_commits(self, places: Iterable[str]) -> DataFrame:
         """The messages of some commits."""
-        if not places:
+        if not (paths := [f"{self.path}/{place}" for place in places]):
             return empty_table(self.spark, MESSAGES)
-        return self.spark.read.schema(MESSAGES.ddl).parquet(*(f"{self.path}/{place}" for place in places))
+        return self.spark.read.schema(MESSAGES.ddl).parquet(*paths)
 
-    def append(self, rows: DataFrame, *, known_new: bool = False) -> None:
-        if not known_new:
-            # An interrupted run may have left a commit without its note.
-            noted = set(self.manifest.children())
-            for name, place in self.commits().items():
-                if name not in noted:
-                    self.manifest.write_note(name, place)
-        super().append(rows, known_new=known_new)
+    def offsets(self) -> dict[str, int]:
+        """The last commit that each subscription has consumed."""
+        return {name: note["offset"] for name, note in self.subscriptions.members().items()}
+
+    def subscribe(self, name: str) -> int:
+        """A subscription's offset. A new one starts before the oldest commit, and from now on holds them all."""
+        if note := self.subscriptions[name].read():
+            return note["offset"]
+        self.advance(name, offset := self.trimmed_through())
+        return offset
+
+    def advance(self, name: str, offset: int) -> None:
+        """Record that a subscription will never read the commits up to an offset again."""
+        self.subscriptions[name].write({"offset": offset})
+
+    def trim(self) -> None:
+        """Give up the commits that all subscriptions have consumed, and remove those that this run published."""
+        before, through = self.trimmed_through(), min(self.offsets().values(), default=0)
+        if through > before:
+            self._trimming.write({"offset": through}, through)
+            for offset in range(before + 1, through + 1):
+                (self.manifest / f"commit={offset}").discard()
+                self._commit(offset).discard()
+
+    def superseded(self) -> list[Folder]:
+        """The trimmed commits that earlier runs published, and their notes."""
+        root, through = Folder(self.spark, self.path), self.trimmed_through()
+        holders = [*(root / f"block={block}" for block in _numbers(root, "block")), self.manifest]
+        trimmed = [holder / f"commit={n}" for holder in holders for n in _numbers(holder, "commit") if n <= through]
+        return trimmed + self._trimming.superseded() + self.subscriptions.superseded()
+
+    def _commit(self, offset: int) -> Folder:
+        return Folder(self.spark, f"{self.path}/{place_of(offset)}")
 
     def _write(self, rows: DataFrame) -> None:
-        day, name = arrival_partition(), f"commit={time.time_ns()}-{uuid4().hex[:8]}"
-        Folder(self.spark, f"{self.path}/{day}").publish(name, rows)
-        self.manifest.write_note(name, f"{day}/{name}")
+        draft = Folder(self.spark, self.path).new_child("_draft")
+        try:
+            rows.write.parquet(draft.path)
+            while True:
+                offset = self.last_offset()
+                # An interrupted run may have left its commit without a note.
+                self._announce(offset)
+                if self._commit(offset + 1).claim(draft):
+                    break
+        finally:
+            draft.remove()
+        self._announce(offset + 1)
+
+    def _announce(self, offset: int) -> None:
+        if self._commit(offset).exists():
+            self.manifest.write_note(f"commit={offset}", place_of(offset))
+
+
+def _numbers(folder: Folder, kind: str) -> list[int]:
+    return sorted(int(name.removeprefix(f"{kind}=")) for name in folder.children() if name.startswith(f"{kind}="))

@@ -29,6 +29,7 @@ class Warehouse:
         self.store = self.table("store", schemas.STORE)
         self.store_quarantine = self.table("store_quarantine", schemas.STORE_QUARANTINE)
         self.audit = self.table("audit", schemas.AUDIT)
+        self.batch_audit = self.table("batch_audit", schemas.BATCH_AUDIT)
         self.unparsed_lines = self.table("unparsed_lines", schemas.LOG_LINES)
 
     def path(self, name: str) -> str:

@@ -6,6 +6,7 @@ import pytest
 
 from scanlane.operators.skew import HOT_KEY_SETTING
 from scanlane.session import build_session
+from scanlane.sources import folders
 from scanlane.sources.tables import Table
 from tests import awkward_data
 
@@ -70,12 +71,18 @@ def fail_once(monkeypatch):
     """Make the next append to the named table fail, as if the job were killed there."""
     append, doomed = Table.append, set()
 
-    def flaky_append(table: Table, *args, **options) -> None:
+    def flaky_append(table: Table, *args, **options) -> dict:
         name = os.path.basename(table.path)
         if name in doomed:
             doomed.remove(name)
             raise OSError("disk full")
-        append(table, *args, **options)
+        return append(table, *args, **options)
 
     monkeypatch.setattr(Table, "append", flaky_append)
     return doomed.add
+
+
+@pytest.fixture
+def new_run(monkeypatch):
+    """From its call on, everything written so far counts as the work of an earlier process."""
+    return lambda: monkeypatch.setattr(folders, "_made", set())

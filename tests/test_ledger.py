@@ -134,11 +134,15 @@ def test_the_worker_starts_from_a_restored_ledger_or_a_snapshot_of_it(spark, tmp
     assert rows_of(restored.versioned("live_marks").read(), "event_id") == [("b",)]
 
 
-def test_what_earlier_runs_left_is_listed_for_retention_and_not_removed(spark, tmp_path, output):
+def test_what_earlier_runs_left_is_listed_for_retention_and_not_removed(spark, tmp_path, output, new_run):
     deliveries = write_table(tmp_path / "deliveries.parquet", DELIVERIES, [delivery("A", 0), delivery("A", 60)])
     for hours in (50, 100):
         warehouse = run_increment(spark, deliveries, output, at(hours=hours))
+    assert rows_of(warehouse.versioned("live_marks").history(), "processed_at") == [(at(),), (at(hours=60),)]
     assert upkeep.list_superseded(spark, output) == []
-    listed = upkeep.list_superseded(spark, output, keep_snapshots=1, marks_before=at(hours=500))
-    assert [Path(path).parent.name for path in listed] == ["consumed_files", "ledger"]
-    assert listed[1].endswith(warehouse.ledger().versions()[0].name) and all(map(Path.exists, map(Path, listed)))
+    new_run()
+    upkeep.compact_ledger(spark, warehouse.path("ledger"))
+    listed = upkeep.list_superseded(spark, output, keep_snapshots=1)
+    assert [Path(path).parent.name for path in listed] == ["consumed_files", "live_marks", "ledger", "ledger"]
+    assert all(map(Path.exists, map(Path, listed)))
+    assert rows_of(warehouse.ledger().read(), "processed_at") == [(at(hours=60),)]
