@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import plus_seconds
+from scanlane.functions.times import SECOND_US, plus_seconds
 from scanlane.operators.dedup import dedup_ttl
 from scanlane.operators.ledger import marks_against
 from scanlane.operators.outcomes import first_deliveries, judge_prepared, prepare_deliveries
@@ -19,6 +20,24 @@ MAX_ATTEMPTS = 5
 RETRY_DELAY_SECONDS = 600
 
 
+@dataclass(frozen=True)
+class Backoff:
+    """Waits that begin at `first_seconds` and grow by `factor` with each failed attempt, up to `longest_seconds`."""
+
+    first_seconds: float = 10.0
+    factor: float = 2.0
+    longest_seconds: float = 3600.0
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.first_seconds <= self.longest_seconds and self.factor >= 1):
+            raise ValueError("waits must not be negative or shrink, and the first must not exceed the longest")
+
+    def wait_us(self, attempt: Column) -> Column:
+        """The microseconds from a failed attempt to the next."""
+        grown = self.first_seconds * F.pow(F.lit(self.factor), attempt - 1) if self.first_seconds else F.lit(0)
+        return F.round(F.least(grown, F.lit(self.longest_seconds)).cast("double") * SECOND_US).cast("bigint")
+
+
 def unacknowledged(outcomes: DataFrame) -> DataFrame:
     """One row per message that was only ever rejected, in the dead-letter layout.
 

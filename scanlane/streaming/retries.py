@@ -1,58 +1,175 @@
-"""The live worker's rejected deliveries, as a table that its next micro-batch reads."""
+"""The live worker's rejected deliveries, in a table that is partitioned by the time at which they are due.
+
+The deliveries that one batch rejects and that wait equally long form a cohort, in the folder
+`due_hour=<hour>/cohort=<due time>_<batch>`. A cohort is written once and read once, by the first later batch
+whose clock reaches its time. So the only state besides the files is the number and clock of the last batch.
+"""
 
 from __future__ import annotations
 
+import time
+from collections import deque
+from collections.abc import Iterator
+from threading import Thread
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from scanlane.functions.times import EARLIEST_US, HOUR_US
+from scanlane.operators.retries import Backoff
+from scanlane.schemas import WAITING_RETRIES
+from scanlane.session import observed
 from scanlane.sources.folders import Folder
-from scanlane.sources.scratch import stage
-from scanlane.sources.tables import stream_notes
+from scanlane.sources.progress import Progress
+from scanlane.sources.tables import conform, empty_table, stream_notes
 from scanlane.sources.warehouse import Warehouse
 
+_ALARM_SECONDS = 0.2
+# A repeated batch reads its calls again, so the last few are kept.
+_KEPT_CALLS = 8
+
 
 class RetryQueue:
-    """Keeps `waiting_retries`, one snapshot for each micro-batch, and fills `dead_letters`."""
+    """Keeps `waiting_retries`, and with `max_attempts` also fills `dead_letters`."""
 
-    def __init__(self, warehouse: Warehouse, max_attempts: int):
-        if max_attempts < 1:
+    def __init__(self, warehouse: Warehouse, backoff: Backoff = Backoff(), max_attempts: int | None = None):
+        if max_attempts is not None and max_attempts < 1:
             raise ValueError("max_attempts must be at least 1")
-        self.warehouse = warehouse
-        self.max_attempts = max_attempts
-        self.waiting = warehouse.versioned("waiting_retries")
-        self._calls = Folder(warehouse.spark, warehouse.checkpoint("retry_calls"))
+        self.warehouse, self.backoff, self.max_attempts = warehouse, backoff, max_attempts
+        self.folder = Folder(warehouse.spark, warehouse.path("waiting_retries"))
+        self._progress = Progress(self.folder / "_progress")
+        self._calls, self._called = Folder(warehouse.spark, warehouse.checkpoint("retry_calls")), deque()
+        self._next_due_us = self._earliest()
+
+    def read(self) -> DataFrame:
+        """The next delivery of each message that is waiting, with its payload and `due_at`."""
+        return self._rows([cohort for _, cohort in self._waiting()])
+
+    def due(self, batch_id: int, now_us: int) -> DataFrame:
+        """The deliveries that a batch has to offer again. No file of any other is listed or read."""
+        if self._settled()["batch_id"] > batch_id:
+            raise RuntimeError(f"{self.folder.path} is ahead of the job's checkpoint")
+        # The batch before is in the checkpoint now, so what it read will not be read again.
+        for spent in self._spent(batch_id):
+            spent.discard()
+        return self._rows([cohort for _, cohort in self._waiting(batch_id, self._clock(batch_id, now_us))])
+
+    def settle(self, rejected: DataFrame | None, batch_id: int, now_us: int) -> None:
+        """Queue or give up on a batch's rejected deliveries, each with its `outcome`. Repeating it adds nothing."""
+        clock_us = self._clock(batch_id, now_us)
+        if rejected is not None:
+            rejected = rejected.withColumn("first_failed_at", F.coalesce("first_failed_at", "delivered_at"))
+            exhausted = "false" if self.max_attempts is None else f"attempt >= {self.max_attempts}"
+
+            def queue(rows: DataFrame) -> None:
+                self._queue(rows.where(f"not ({exhausted})"), batch_id, clock_us)
+
+            if observed(rejected.hint("rebalance", "attempt"), [f"count_if({exhausted}) as n"], queue)["n"]:
+                self._give_up(rejected.where(exhausted))
+        self._progress.write({"batch_id": batch_id, "clock_us": clock_us}, batch_id)
+        self._next_due_us = self._earliest()
+        if self._next_due_us is not None and self._next_due_us <= clock_us:
+            self._call(f"batch-{batch_id}")
 
     def calls(self) -> DataFrame:
-        """A stream with a row for each batch that left retries, which brings on the next even on an idle topic."""
+        """A stream with a row whenever retries are due, which brings on a batch even on an idle topic."""
         return stream_notes(self._calls, "call")
 
-    def with_waiting(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        """A batch's new deliveries together with the retries that the batch before it left."""
-        arrivals = arrivals.withColumn("first_failed_at", F.lit(None).cast("timestamp"))
-        paths = self.waiting.paths(before=batch_id)
-        if not paths:
-            return arrivals
-        return arrivals.unionByName(self.warehouse.spark.read.schema(arrivals.schema).parquet(*paths))
-
-    def settle(self, offered: DataFrame, batch_id: int, now_us: int) -> None:
-        """Queue or give up on the deliveries that a batch's written outcomes reject."""
-        written = self.warehouse.outcomes.read_between(now_us, now_us).where("not ack")
-        reasons = written.selectExpr("position", "attempt", "outcome as reason")
-        rejected = offered.join(reasons, ["position", "attempt"])
-        rejected = stage(rejected.withColumn("first_failed_at", F.coalesce("first_failed_at", "delivered_at")))
-        exhausted = F.col("attempt") >= self.max_attempts
-        given_up, queued = rejected.agg(F.count_if(exhausted), F.count_if(~exhausted)).first()
-        if given_up:
-            letters = rejected.where(exhausted).dropDuplicates(["message_id"]).selectExpr(
-                "*",
-                "attempt as last_attempt",
-                "attempt as failures",
-                "delivered_at as last_failed_at",
-                "bigint(attempt) * octet_length(data) as wasted_bytes",
-            )
-            self.warehouse.dead_letters.append(letters)
-        again = rejected.where(~exhausted).withColumn("attempt", F.col("attempt") + 1)
-        self.waiting.write(again.drop("delivered_at"), batch_id)
-        self.waiting.retire()
-        if queued:
-            self._calls.write_note(f"batch-{batch_id}", str(queued))
+    def call_if_due(self) -> None:
+        """Call for a batch if the wall clock, to the millisecond of a batch's time, has reached a retry."""
+        if (due_us := self._next_due_us) is not None and due_us <= time.time_ns() // 10**6 * 1000:
+            self._call(f"due-{due_us}")
+
+    def keep_calling(self, query: StreamingQuery) -> None:
+        """Watch the wall clock for as long as the query runs."""
+
+        def watch() -> None:
+            while query.isActive:
+                self.call_if_due()
+                time.sleep(_ALARM_SECONDS)
+
+        Thread(target=watch, daemon=True).start()
+
+    def superseded(self) -> list[Folder]:
+        """What earlier runs wrote and not even a repeat of the last batch would read."""
+        return [*self._spent(self._settled()["batch_id"]), *self._progress.superseded()]
+
+    def _call(self, name: str) -> None:
+        if name not in self._called:
+            self._calls.write_note(name, name)
+            self._called.append(name)
+        if len(self._called) > _KEPT_CALLS:
+            (self._calls / self._called.popleft()).discard()
+
+    def _settled(self, before: int | None = None) -> dict:
+        return self._progress.read(before) or {"batch_id": -1, "clock_us": EARLIEST_US}
+
+    def _clock(self, batch_id: int, now_us: int) -> int:
+        """A clock that is set back must not make a cohort look due that has been offered already."""
+        return max(now_us, self._settled(batch_id)["clock_us"])
+
+    def _earliest(self) -> int | None:
+        return next((due_us for due_us, _ in self._waiting()), None)
+
+    def _waiting(self, before: int | None = None, until_us: int | None = None) -> Iterator[tuple[int, Folder]]:
+        """The time and folder of each cohort that waits, now or before a batch, earliest first."""
+        last = self._settled(before)
+        for due_us, batch_id, cohort in self._cohorts(last["clock_us"], until_us):
+            if batch_id <= last["batch_id"] and not _was_offered(due_us, batch_id, last):
+                yield due_us, self.folder / cohort
+
+    def _spent(self, before: int) -> Iterator[Folder]:
+        """The cohorts that the batches before one have offered, and then the past hours that hold no other."""
+        last = self._settled(before)
+        for due_us, batch_id, cohort in self._cohorts(EARLIEST_US, last["clock_us"]):
+            if _was_offered(due_us, batch_id, last):
+                yield self.folder / cohort
+        past = (self.folder / f"due_hour={hour}" for hour in self._hours() if hour < last["clock_us"] // HOUR_US)
+        yield from (hour for hour in past if not hour.children())
+
+    def _hours(self) -> list[int]:
+        return sorted(int(name.removeprefix("due_hour=")) for name in self.folder.children())
+
+    def _cohorts(self, first_us: int, last_us: int | None) -> Iterator[tuple[int, int, str]]:
+        for hour in self._hours():
+            if first_us // HOUR_US <= hour and (last_us is None or hour <= last_us // HOUR_US):
+                names = (name.removeprefix("cohort=") for name in (self.folder / f"due_hour={hour}").children())
+                for due_us, batch_id in sorted(tuple(map(int, name.split("_"))) for name in names):
+                    if last_us is None or due_us <= last_us:
+                        yield due_us, batch_id, _place(due_us, batch_id)
+
+    def _rows(self, cohorts: list[Folder]) -> DataFrame:
+        if not cohorts:
+            return empty_table(self.warehouse.spark, WAITING_RETRIES)
+        return self.warehouse.spark.read.schema(WAITING_RETRIES.ddl).parquet(*(cohort.path for cohort in cohorts))
+
+    def _queue(self, rejected: DataFrame, batch_id: int, clock_us: int) -> None:
+        due_at = F.timestamp_micros(clock_us + self.backoff.wait_us(F.col("attempt")))
+        again = conform(rejected.withColumns({"due_at": due_at, "attempt": F.col("attempt") + 1}), WAITING_RETRIES)
+        draft = self.folder.new_child("_draft")
+        try:
+            again.withColumn("due_us", F.unix_micros("due_at")).write.parquet(draft.path, partitionBy="due_us")
+            for name in draft.children():
+                (self.folder / _place(int(name.removeprefix("due_us=")), batch_id)).claim(draft / name)
+        finally:
+            draft.remove()
+
+    def _give_up(self, rejected: DataFrame) -> None:
+        letters = rejected.dropDuplicates(["message_id"]).selectExpr(
+            "*",
+            "outcome as reason",
+            "attempt as last_attempt",
+            "attempt as failures",
+            "delivered_at as last_failed_at",
+            "bigint(attempt) * octet_length(data) as wasted_bytes",
+        )
+        self.warehouse.dead_letters.append(letters)
+
+
+def _place(due_us: int, batch_id: int) -> str:
+    return f"due_hour={due_us // HOUR_US}/cohort={due_us}_{batch_id}"
+
+
+def _was_offered(due_us: int, batch_id: int, last: dict) -> bool:
+    return batch_id < last["batch_id"] and due_us <= last["clock_us"]

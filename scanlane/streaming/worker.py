@@ -18,11 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from scanlane.functions.times import instant, to_micros
 from scanlane.models.scoring import Model, scoring_step
 from scanlane.operators.dedup import dedup_at
-from scanlane.operators.ledger import marks_against
-from scanlane.operators.outcomes import Step, judge_prepared, prepare_deliveries
+from scanlane.operators.retries import Backoff
 from scanlane.operators.skew import frequent_keys
+from scanlane.operators.steps import Step
 from scanlane.plans.worker import Sinks, Worker
-from scanlane.schemas import DELIVERIES, MESSAGES, RECORD_FIELDS, TTL_SECONDS
+from scanlane.schemas import DELIVERIES, MESSAGES, TTL_SECONDS
+from scanlane.sources.commit_source import offset_of
 from scanlane.sources.scratch import stage
 from scanlane.sources.tables import stream_notes, stream_table
 from scanlane.sources.topic import Topic
@@ -37,12 +38,18 @@ def start_live_worker(
     output: str,
     *,
     ledger: str | None = None,
+    name: str | None = None,
     ttl_seconds: int = TTL_SECONDS,
     model: Model | None = None,
     step: Step | None = None,
+    retry: bool = True,
     max_attempts: int | None = None,
+    first_wait_seconds: float | None = None,
+    wait_factor: float = Backoff.factor,
+    longest_wait_seconds: float = Backoff.longest_seconds,
     store: bool = False,
     audit: bool = False,
+    audit_batches: bool = False,
     follow_commits: bool = False,
     release_when_idle: bool = False,
     drain: bool = False,
@@ -52,35 +59,49 @@ def start_live_worker(
 ) -> StreamingQuery:
     """Consume a topic on the wall clock. Every row is a delivery, and each attempt gets a row in `outcomes`.
 
-    A micro-batch is judged in the order of publishing, and releases the marks that have expired by its
-    time. Keep `follow_commits`, `release_when_idle` and whether there is an attempt limit the same across restarts.
+    A rejected row comes back after growing waits, also on an idle topic, until it is acknowledged. A micro-batch
+    is judged in the order of publishing, and releases the marks that have expired for all workers of the ledger.
+    Keep `retry`, `follow_commits` and `release_when_idle` the same across restarts.
 
     Args:
         topic: Folder of Parquet files with messages.
         output: Root folder of the tables to write.
         ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
+        name: The worker's name in its tables, the ledger and the topic. No two that run at once may share one.
         ttl_seconds: How long a processed id blocks further deliveries.
         model: Scores each record into `scores` before it is marked; on the command line, `module:function`.
         step: Any other processing step, in place of a model.
-        max_attempts: Offer a rejected row again in the next batch, up to this attempt; then it is a dead letter.
+        retry: Offer rejected rows again. Turn it off if something upstream redelivers them.
+        max_attempts: Make a row a dead letter once this attempt has failed. By default there is no limit.
+        first_wait_seconds: The wait after the first attempt. By default 10, or none if there is an attempt limit.
+        wait_factor: How many times longer each further wait is.
+        longest_wait_seconds: Where the waits stop growing.
         store: Also write the processed records to `store`.
         audit: Also write the steps to `audit`.
-        follow_commits: Follow the manifest of a topic that intake writes, instead of listing its files.
+        audit_batches: Also write each batch's counts and duration to `batch_audit`.
+        follow_commits: Subscribe to the commits of a topic that intake writes, instead of listing its files.
         release_when_idle: Release expired marks even while no message comes. Such a job cannot drain.
-        drain: Stop once everything that has landed is done and no retry waits.
+        drain: Stop once everything that has landed or is due is done. Later retries wait for the next start.
         max_files: The most files, or commits if those are followed, to take into one micro-batch.
-        interval: The time from one micro-batch to the next, and so between attempts, such as "1 minute".
+        interval: The time from one micro-batch to the next, such as "1 minute".
         clock: Gives the time of each batch number, in place of the wall clock.
     """
     if model and step:
         raise ValueError("give a model or a step, not both")
     if release_when_idle and drain:
         raise ValueError("a job that releases marks while idle cannot drain")
-    warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
-    worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, scoring_step(model) if model else step)
-    queue = None if max_attempts is None else RetryQueue(warehouse, max_attempts)
+    if max_attempts is not None and not retry:
+        raise ValueError("an attempt limit needs retries")
+    if first_wait_seconds is None:
+        first_wait_seconds = Backoff.first_seconds if max_attempts is None else 0
+    warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit, batch_audit=audit_batches)
+    step = scoring_step(model) if model else step
+    worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, step, name, kind="live")
+    backoff = Backoff(first_wait_seconds, wait_factor, longest_wait_seconds)
+    queue, source = RetryQueue(warehouse, backoff, max_attempts) if retry else None, Topic(spark, topic)
     if follow_commits:
-        stream = stream_notes(Topic(spark, topic).manifest, "commit", max_files)
+        subscribed_at = source.subscribe(worker.identity)
+        stream = stream_notes(source.manifest, "commit", max_files)
     else:
         stream = _as_deliveries(stream_table(spark, topic, MESSAGES, max_files))
     if queue:
@@ -91,34 +112,56 @@ def start_live_worker(
     def arrivals(batch: DataFrame) -> DataFrame:
         if not follow_commits:
             return batch.where("position is not null").drop("call", "now_us")
-        places = [row.commit for row in batch.where("commit is not null").collect()]
-        return _as_deliveries(Topic(spark, topic).read_commits(places), placed=bool(places))
+        notes = batch.where("commit is not null").collect()
+        if places := [note.commit for note in notes if offset_of(note.commit) > subscribed_at]:
+            # This batch may still be repeated, so only the commits before it count as consumed.
+            source.advance(worker.identity, min(map(offset_of, places)) - 1)
+        return _as_deliveries(source.read_commits(places), placed=bool(places))
 
-    def judge(batch: DataFrame, batch_id: int, known_new: bool) -> None:
+    def on_batch(batch: DataFrame, batch_id: int, known_new: bool) -> None:
         if not (first := batch.select("now_us").first()):
             return
         now = to_micros(clock(batch_id)) if clock else first.now_us
         if release_when_idle:
             batch = batch.where("tick is null").drop("tick")
             if batch.isEmpty():
-                worker.ledger.release(now)
+                with worker.ledger.turn(worker.identity, (now, now)):
+                    worker.ledger.merge_small(release=True)
                 return
-        offered = queue.with_waiting(arrivals(batch), batch_id) if queue else arrivals(batch)
-        offered = offered.withColumn("delivered_at", instant(now))
-        # A step may decide otherwise the second time, so what a repeated batch has answered stands.
-        fresh = offered
-        if not known_new and not (answered := warehouse.outcomes.read_between(now, now)).isEmpty():
-            fresh = offered.join(answered, ["position", "attempt"], "left_anti")
-        judged = _judge_at(worker, fresh, now).withColumn("batch_id", F.lit(batch_id))
-        worker.commit(judged, (now, now), known_new, release_us=now)
-        if queue:
-            queue.settle(offered, batch_id, now)
+        _consume_at(worker, queue, arrivals(batch), batch_id, now, known_new)
 
+    on_wall_clock, feeds_itself = queue and not clock, queue and not first_wait_seconds
+    if on_wall_clock:
+        queue.call_if_due()
     # Spark records a batch's time in the checkpoint, so a repeated batch gets the same one.
     timed = stream.withColumn("now_us", F.unix_micros(F.current_timestamp()))
-    writer = each_batch(timed, judge, queue.waiting if queue else None)
-    query = start(writer, warehouse, "worker", drain and not queue, interval)
-    return stop_when_idle(query) if drain and queue else query
+    query = start(each_batch(timed, on_batch), warehouse, "worker", drain and not feeds_itself, interval)
+    if on_wall_clock and not drain and not feeds_itself:
+        queue.keep_calling(query)
+    return stop_when_idle(query) if drain and feeds_itself else query
+
+
+def _consume_at(
+    worker: Worker, queue: RetryQueue | None, arrivals: DataFrame, batch_id: int, now: int, known_new: bool
+) -> None:
+    """Judge a micro-batch and the retries that are due, all at one instant, and queue what is rejected."""
+    outcomes, key = worker.warehouse.outcomes, ["position", "attempt"]
+    with worker.batch(batch_id) as batch:
+        offered = arrivals.unionByName(queue.due(batch_id, now), allowMissingColumns=True) if queue else arrivals
+        offered = offered.withColumn("delivered_at", instant(now))
+        # A step may decide otherwise the second time, so what a repeated batch has answered stands.
+        repeated = not known_new and not (answered := outcomes.read_between(now, now)).isEmpty()
+        fresh = offered.join(answered, key, "left_anti") if repeated else offered
+        prepared = stage(worker.prepare(fresh, "published_at", *(["first_failed_at"] if queue else [])))
+        hot = frequent_keys(prepared.where("event_id is not null"), ["event_id"])
+        judge = worker.judging(prepared, lambda marks: partial(dedup_at, hot=hot, held=marks), hot, known_new)
+        judged = worker.commit(judge, (now, now), batch, known_new)
+        if not queue:
+            return
+        if repeated:
+            judged = offered.join(outcomes.read_between(now, now).select(*key, "outcome", "ack"), key)
+        n_rejected = batch.counts["deliveries"] - batch.counts["processed"] - batch.counts["duplicate"]
+        queue.settle(judged.where("not ack") if n_rejected or repeated else None, batch_id, now)
 
 
 def _ticks(spark: SparkSession) -> DataFrame:
@@ -132,23 +175,17 @@ def _as_deliveries(messages: DataFrame, placed: bool = True) -> DataFrame:
     return messages.withColumns({"attempt": F.lit(1), "position": position if placed else F.lit("")})
 
 
-def _judge_at(worker: Worker, offered: DataFrame, now: int) -> DataFrame:
-    keep = [*worker.sinks.columns(offered), "published_at", *(RECORD_FIELDS if worker.step else ())]
-    prepared = stage(prepare_deliveries(offered, keep))
-    marks = marks_against(prepared, worker.ledger.outlasting(now))
-    hot = frequent_keys(prepared.where("event_id is not null"), ["event_id"])
-    return judge_prepared(prepared, partial(dedup_at, hot=hot, held=marks), worker.step)
-
-
 def start_replay_worker(
     spark: SparkSession,
     deliveries: str,
     output: str,
     *,
     ledger: str | None = None,
+    name: str | None = None,
     ttl_seconds: int = TTL_SECONDS,
     store: bool = False,
     audit: bool = False,
+    audit_batches: bool = False,
     drain: bool = False,
     max_files: int | None = None,
 ) -> StreamingQuery:
@@ -161,17 +198,15 @@ def start_replay_worker(
         deliveries: Landing folder of Parquet files with deliveries.
         output: Root folder of the tables to write.
         ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
+        name: The worker's name in its tables and in the ledger. No two that run at once may share one.
         ttl_seconds: How long a processed id blocks further deliveries.
         store: Also write the processed records to `store`.
         audit: Also write the steps to `audit`.
+        audit_batches: Also write each batch's counts and duration to `batch_audit`.
         drain: Stop once everything that has landed is done.
         max_files: The most files to take into one micro-batch.
     """
-    warehouse = Warehouse(spark, output)
-    worker = Worker(warehouse, warehouse.ledger(ledger), Sinks(store=store, audit=audit), ttl_seconds)
-
-    def judge(batch: DataFrame, _batch_id: int, known_new: bool) -> None:
-        worker.consume(batch, known_new)
-
+    warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit, batch_audit=audit_batches)
+    worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, name=name, kind="replay")
     stream = stream_table(spark, deliveries, DELIVERIES, max_files)
-    return start(each_batch(stream, judge), warehouse, "replay_worker", drain)
+    return start(each_batch(stream, worker.consume), warehouse, "replay_worker", drain)

@@ -95,6 +95,25 @@ def live_attempts(batches: list[list[tuple]], max_attempts: int, passes: Callabl
     return sorted(judged)
 
 
+def attempts_with_waits(batches: Iterable[Iterable[tuple]], passes: Callable) -> list[tuple]:
+    """(message_id, attempts, last outcome, next due time) if waits double from an hour and marks last a day."""
+    marked_until, waiting, last = {}, [], {}
+    for batch in batches:
+        now = max(batch)[0]
+        offered = [(*message, 1) for message in batch] + [retry for due_at, retry in waiting if due_at <= now]
+        waiting = [(due_at, retry) for due_at, retry in waiting if due_at > now]
+        for published_at, message_id, data, attempt in sorted(offered):
+            marked, due_at = marked_until.get(sender_id(data), now) > now, None
+            outcome = _outcome(data, marked, lambda record: passes(record, attempt))
+            if outcome == "processed":
+                marked_until[sender_id(data)] = now + timedelta(days=1)
+            elif outcome != "duplicate":
+                due_at = now + timedelta(hours=2 ** (attempt - 1))
+                waiting.append((due_at, (published_at, message_id, data, attempt + 1)))
+            last[message_id] = message_id, attempt, outcome, due_at
+    return sorted(last.values())
+
+
 def _outcome(data: bytes, marked: bool, passes: Callable[[dict], bool] = bool) -> str:
     record, event_id = json_object(data), sender_id(data)
     if record is None:

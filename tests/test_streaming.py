@@ -164,7 +164,8 @@ def test_live_retries_end_as_they_do_one_message_at_a_time(spark, data_dir):
 
 def test_following_commits_neither_lists_nor_reads_the_old_ones(spark, feed, warehouse):
     def work():
-        query = start_live_worker(spark, warehouse.topic.path, warehouse.root, follow_commits=True, drain=True)
+        options = {"follow_commits": True, "retry": False, "drain": True}
+        query = start_live_worker(spark, warehouse.topic.path, warehouse.root, **options)
         query.awaitTermination()
         return [source.description for source in query.lastProgress.sources]
 
