@@ -29,3 +29,9 @@ def with_status(requests: DataFrame) -> DataFrame:
             "message": F.when(failed, PUBLISH_FAILED),
         }
     )
+
+
+def current_receipts(receipts: DataFrame) -> DataFrame:
+    """The receipt that stands for each request: an `error` counts only until the request is published."""
+    published, errors = (receipts.where(F.col("status") == status) for status in ("published", "error"))
+    return published.unionByName(errors.join(published.select("request_id"), "request_id", "left_anti"))

@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.operators.audit import audit_intake
-from scanlane.operators.codec import DEFAULT_SOURCE, encode_messages, message_id_for
-from scanlane.operators.receipts import with_status
+from scanlane.operators.codec import DEFAULT_SOURCE, encode_messages
 from scanlane.operators.validation import (
     split_valid,
     validate_requests,
     validate_with_repaired_modality,
 )
+from scanlane.plans.publishing import Publisher, receipts_of_published, unpublished, without_valid_bodies
 from scanlane.schemas import QUARANTINE, REQUESTS
 from scanlane.session import concurrently
 from scanlane.sources.scratch import stage, staging_scope, write_each
@@ -34,6 +33,8 @@ def run_intake(
 ) -> Warehouse:
     """Validate a table of requests into `topic`, `receipts` and `quarantine`.
 
+    If the topic fails, the valid requests get `error` receipts. A rerun publishes only what is still missing.
+
     Args:
         requests: Parquet table of raw requests.
         output: Root folder of the tables to write.
@@ -44,47 +45,10 @@ def run_intake(
     """
     warehouse = Warehouse(spark, output)
     checked = validate_requests(read_table(spark, requests, REQUESTS), strict_dates)
-    admit(checked, warehouse, source=source, keep_event_id=keep_event_id, audit=audit)
+    Publisher(warehouse, source, keep_event_id, audit).admit(checked)
     return warehouse
 
 
-@staging_scope()
-def admit(
-    checked: DataFrame,
-    warehouse: Warehouse,
-    *,
-    source: str,
-    keep_event_id: bool,
-    audit: bool,
-    known_new: bool = False,
-) -> None:
-    """Write a batch of validated requests, parsing each body once for all of the tables."""
-    slim = _without_valid_bodies(checked)
-    rows = stage(slim if keep_event_id else slim.drop("caller_id"))
-    accepted, rejected = split_valid(rows)
-    messages = encode_messages(accepted, source, keep_event_id)
-    warehouse.topic.append(messages, known_new=known_new)
-    # Only now that the topic has committed may anything say that a record was published.
-    receipts = _receipts_of_published(accepted, source)
-    writes = [(warehouse.quarantine, rejected), (warehouse.receipts, receipts)]
-    if audit:
-        writes.append((warehouse.audit.written_by("intake"), audit_intake(receipts)))
-    concurrently(
-        warehouse.spark, *(partial(table.append, df, known_new=known_new) for table, df in writes)
-    )
-
-
-def _without_valid_bodies(checked: DataFrame) -> DataFrame:
-    """Only the quarantine needs bodies, so the others are not staged."""
-    return checked.withColumn("body", F.when(~F.col("valid"), F.col("body")))
-
-
-def _receipts_of_published(accepted: DataFrame, source: str) -> DataFrame:
-    """Message ids follow from request ids, so these receipts need no join with the topic."""
-    message = {"message_id": message_id_for(source), "published_at": F.col("received_at")}
-    return with_status(accepted.withColumns(message))
-
-
 def republish_missing(
     spark: SparkSession,
     requests: str,
@@ -94,7 +58,7 @@ def republish_missing(
     strict_dates: bool = False,
     keep_event_id: bool = False,
 ) -> Warehouse:
-    """Publish the valid requests that no message of the existing `topic` names.
+    """Publish the valid requests that no message of the existing `topic` names, and give them their receipts.
 
     Only the bodies of those requests are parsed.
 
@@ -107,9 +71,9 @@ def republish_missing(
     """
     warehouse = Warehouse(spark, output)
     named = warehouse.topic.read().select("request_id").distinct()
-    unpublished = read_table(spark, requests, REQUESTS).join(named, "request_id", "left_anti")
-    accepted, _ = split_valid(validate_requests(unpublished, strict_dates))
-    warehouse.topic.append(encode_messages(accepted, source, keep_event_id), known_new=True)
+    missing = unpublished(read_table(spark, requests, REQUESTS), warehouse).join(named, "request_id", "left_anti")
+    checked = validate_requests(missing, strict_dates).where("valid")
+    Publisher(warehouse, source, keep_event_id).admit(checked, known_new=True)
     return warehouse
 
 
@@ -140,7 +104,7 @@ def repair_quarantine(
     warehouse.topic.append(encode_messages(accepted, source, keep_event_id))
     concurrently(
         spark,
-        partial(warehouse.receipts.append, _receipts_of_published(accepted, source)),
+        partial(warehouse.receipts.append, receipts_of_published(accepted, source)),
         partial(warehouse.repairs.append, accepted),
         partial(warehouse.versioned("open_quarantine").write, conform(rejected, QUARANTINE)),
     )
@@ -163,7 +127,7 @@ def preview_date_rule(spark: SparkSession, requests: str, output: str) -> Wareho
     dates = ["request_id", "study_date", "study_day", F.get(codes, 0).alias("code")]
     otherwise_valid = F.size(F.array_remove(codes, "bad_date")) == 0
     write_each(
-        _without_valid_bodies(checked).select(*QUARANTINE.columns, "study_date", "study_day"),
+        without_valid_bodies(checked).select(*QUARANTINE.columns, "study_date", "study_day"),
         lambda rows: warehouse.quarantine.append(rows.where(F.size(codes) > 0)),
         lambda rows: warehouse.save("study_dates", rows.where(otherwise_valid).select(*dates)),
     )

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanlane.operators.codec import DEFAULT_SOURCE
 from scanlane.operators.validation import validate_requests
-from scanlane.plans.intake import admit
+from scanlane.plans.publishing import Publish, Publisher
 from scanlane.schemas import REQUESTS
 from scanlane.sources.tables import stream_table
 from scanlane.sources.warehouse import Warehouse
@@ -25,9 +25,13 @@ def start_intake(
     audit: bool = False,
     drain: bool = False,
     max_files: int | None = None,
+    publish: Publish | None = None,
 ) -> StreamingQuery:
     """Validate requests as they land, writing `topic`, `receipts` and `quarantine` exactly once.
 
+    A batch that the topic fails to take gets `error` receipts, and the job goes on. To publish those requests
+    later, run the batch intake over the landing folder.
+
     Args:
         requests: Landing folder of Parquet files with raw requests.
         output: Root folder of the tables to write.
@@ -37,12 +41,13 @@ def start_intake(
         audit: Also write the steps to `audit`.
         drain: Stop once everything that has landed is done.
         max_files: The most files to take into one micro-batch.
+        publish: Commits a batch of messages in place of the topic's own `append`.
     """
     warehouse = Warehouse(spark, output)
-    options = {"source": source, "keep_event_id": keep_event_id, "audit": audit}
+    publisher = Publisher(warehouse, source, keep_event_id, audit, publish)
 
     def write(batch: DataFrame, _batch_id: int, known_new: bool) -> None:
-        admit(validate_requests(batch, strict_dates), warehouse, known_new=known_new, **options)
+        publisher.admit(validate_requests(batch, strict_dates), known_new)
 
     stream = stream_table(spark, requests, REQUESTS, max_files)
     return start(each_batch(stream, write), warehouse, "intake", drain)
