@@ -63,8 +63,17 @@ JOBS: dict[str, Callable] = {
     "publish-store": store.publish_store,
     "erase": erasure.erase_patients,
     "create-ledger": upkeep.create_ledger,
+    "compact-ledger": upkeep.compact_ledger,
+    "register-worker": upkeep.register_worker,
+    "sign-off-worker": upkeep.sign_off_worker,
+    "list-workers": upkeep.list_workers,
     "snapshot-ledger": upkeep.snapshot_ledger,
+    "advance-snapshot": upkeep.advance_snapshot,
     "restore-ledger": store.restore_ledger,
+    "subscribe": upkeep.subscribe,
+    "unsubscribe": upkeep.unsubscribe,
+    "list-subscriptions": upkeep.list_subscriptions,
+    "trim-topic": upkeep.trim_topic,
     "list-superseded": upkeep.list_superseded,
     "backfill-intake": backfill.backfill_intake,
     "backfill-logs": backfill.backfill_logs,
@@ -76,6 +85,7 @@ JOBS: dict[str, Callable] = {
     "stream-intake": start_intake,
     "stream-worker": start_live_worker,
     "stream-replay-worker": start_replay_worker,
+    "stream-subscription": subscriptions.start_subscription,
     "stream-consumer": subscriptions.start_consumer,
     "stream-intake-rates": monitors.start_intake_rates,
     "stream-redelivery-alerts": monitors.start_redelivery_alerts,

@@ -1,4 +1,4 @@
-"""Upkeep of the ledger and of versioned tables."""
+"""Upkeep of the ledger, the topic and versioned tables."""
 
 from __future__ import annotations
 
@@ -6,13 +6,18 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from scanlane.functions.times import EARLIEST_US, instant, to_micros
-from scanlane.operators.ledger import live_marks
-from scanlane.schemas import MARKS
+from scanlane.functions.times import EARLIEST_US, from_micros, instant, time_span, to_micros
+from scanlane.operators.ledger import live_marks, new_marks
+from scanlane.operators.outcomes import judge_deliveries
+from scanlane.plans.publishing import Publisher
+from scanlane.schemas import DELIVERIES, LEDGER, MARKS, TTL_SECONDS
 from scanlane.sources.folders import Folder
 from scanlane.sources.ledger import Ledger
-from scanlane.sources.tables import empty_table
+from scanlane.sources.scratch import staging_scope
+from scanlane.sources.tables import empty_table, read_table
+from scanlane.sources.topic import Topic
 from scanlane.sources.warehouse import Warehouse
+from scanlane.streaming.retries import RetryQueue
 
 
 def create_ledger(spark: SparkSession, output: str) -> Ledger:
@@ -23,10 +28,56 @@ def create_ledger(spark: SparkSession, output: str) -> Ledger:
     """
     ledger = Ledger(spark, output)
     if not ledger.versions():
-        ledger.add(empty_table(spark, MARKS), (EARLIEST_US, EARLIEST_US))
+        ledger.add(empty_table(spark, MARKS))
     return ledger
 
 
+def compact_ledger(spark: SparkSession, output: str) -> datetime | None:
+    """Merge a ledger into one version, without the marks that have expired for every registered worker.
+
+    Workers can go on meanwhile. Returns the earliest of their positions; without any, no mark is released.
+    The new version appears whole or not at all, so an interrupted pass changes nothing.
+
+    Args:
+        output: The ledger's folder.
+    """
+    ledger = Ledger.open(spark, output)
+    with ledger.turn():
+        horizon = ledger.compact()
+    return None if horizon == EARLIEST_US else from_micros(horizon)
+
+
+def register_worker(spark: SparkSession, output: str, name: str, position: datetime) -> None:
+    """Have a ledger keep the marks that a worker will need, before its first run. Workers then move on by themselves.
+
+    Args:
+        output: The ledger's folder.
+        name: The worker.
+        position: The time up to which it has judged deliveries; UTC unless it names a zone.
+    """
+    Ledger.open(spark, output).register(name, to_micros(position))
+
+
+def sign_off_worker(spark: SparkSession, output: str, name: str) -> None:
+    """Stop keeping marks for a worker that has finished or died. If it runs again, it registers anew.
+
+    Args:
+        output: The ledger's folder.
+        name: The worker, as `list-workers` shows it.
+    """
+    Ledger.open(spark, output).workers.sign_off(name)
+
+
+def list_workers(spark: SparkSession, output: str) -> list[str]:
+    """List a ledger's workers and their positions. The first is the one that holds back the release of marks.
+
+    Args:
+        output: The ledger's folder.
+    """
+    positions = Ledger.open(spark, output).positions()
+    return [f"{name} {from_micros(positions[name]).isoformat()}" for name in sorted(positions, key=positions.get)]
+
+
 def snapshot_ledger(
     spark: SparkSession, output: str, as_of: datetime, *, ledger: str | None = None
 ) -> Warehouse:
@@ -42,25 +93,85 @@ def snapshot_ledger(
     return warehouse
 
 
+@staging_scope()
+def advance_snapshot(
+    spark: SparkSession, deliveries: str, marks: str, output: str, *, ttl_seconds: int = TTL_SECONDS
+) -> Warehouse:
+    """Write the next snapshot of `live_marks`: given marks and those that deliveries set, as of the last delivery.
+
+    Args:
+        deliveries: Parquet table of deliveries.
+        marks: A plain or versioned table of marks, such as the last `live_marks`. It is only read.
+        output: Root folder of the table to write.
+        ttl_seconds: How long a processed id blocks further deliveries.
+    """
+    warehouse, rows = Warehouse(spark, output), read_table(spark, deliveries, DELIVERIES)
+    _, last = time_span(rows, "delivered_at") or (0, EARLIEST_US)
+    old = warehouse.ledger(marks).read().select(*LEDGER.columns)
+    new = new_marks(judge_deliveries(rows, ttl_seconds, old), ttl_seconds).select(*LEDGER.columns)
+    warehouse.save("live_marks", live_marks(old.unionByName(new), instant(last)))
+    return warehouse
+
+
+def subscribe(spark: SparkSession, output: str, name: str) -> None:
+    """Have the topic keep its commits for a subscription, before that first polls.
+
+    Args:
+        output: Root folder that holds the topic.
+        name: The subscription.
+    """
+    _topic(spark, output).subscribe(name)
+
+
+def unsubscribe(spark: SparkSession, output: str, name: str) -> None:
+    """Stop keeping commits for a subscription.
+
+    Args:
+        output: Root folder that holds the topic.
+        name: The subscription, as `list-subscriptions` shows it.
+    """
+    _topic(spark, output).subscriptions.sign_off(name)
+
+
+def list_subscriptions(spark: SparkSession, output: str) -> list[str]:
+    """List the topic's subscriptions with their offsets and how many commits each is behind.
+
+    Args:
+        output: Root folder that holds the topic.
+    """
+    topic = _topic(spark, output)
+    last = topic.last_offset()
+    return [f"{name} offset={offset} behind={last - offset}" for name, offset in topic.offsets().items()]
+
+
+def trim_topic(spark: SparkSession, output: str) -> None:
+    """Give up the commits that all subscriptions have consumed; `list-superseded` then names their folders.
+
+    Args:
+        output: Root folder that holds the topic.
+    """
+    _topic(spark, output).trim()
+
+
 def list_superseded(
-    spark: SparkSession,
-    output: str,
-    *,
-    ledger: str | None = None,
-    keep_snapshots: int = 3,
-    marks_before: datetime | None = None,
+    spark: SparkSession, output: str, *, ledger: str | None = None, keep_snapshots: int = 3
 ) -> list[str]:
-    """List the folders that no job reads any more, for your retention policy to delete.
+    """List what no job reads any more, for your retention policy to delete.
 
-    Jobs delete only what they made in the same run, so what earlier runs left is yours to remove.
+    Jobs delete only what they made in the same run, so what earlier runs left is yours to remove: old snapshots,
+    merged and released versions of the ledger, trimmed commits, retries that were offered, and answered intents.
 
     Args:
         output: Root folder of the tables.
         ledger: The ledger to look at. By default `ledger` in the output.
         keep_snapshots: How many snapshots of each versioned table stay, at least one.
-        marks_before: Also list ledger versions that expire by then. Older deliveries may then repeat an id.
     """
     warehouse = Warehouse(spark, output)
-    tables = map(warehouse.versioned, Folder(spark, warehouse.root).children())
+    tables, marks = map(warehouse.versioned, Folder(spark, warehouse.root).children()), warehouse.ledger(ledger)
     snapshots = [path for table in tables for path in table.superseded(keep_snapshots).values()]
-    return snapshots + warehouse.ledger(ledger).superseded(to_micros(marks_before) if marks_before else EARLIEST_US)
+    holders = marks, marks.workers, warehouse.topic, RetryQueue(warehouse), Publisher(warehouse)
+    return snapshots + [folder.path for holder in holders for folder in holder.superseded()]
+
+
+def _topic(spark: SparkSession, output: str) -> Topic:
+    return Warehouse(spark, output).topic

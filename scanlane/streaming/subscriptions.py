@@ -2,13 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlane.schemas import MESSAGES
+from scanlane.sources import commit_source
+from scanlane.sources.commit_source import CommitSource, place_of
+from scanlane.sources.folders import Folder
+from scanlane.sources.scratch import scratch_folder
 from scanlane.sources.tables import Table, stream_table
+from scanlane.sources.topic import Topic
 from scanlane.sources.warehouse import Warehouse
-from scanlane.streaming.runner import start
+from scanlane.streaming.runner import start, stop_when_idle
+
+# The source travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(commit_source)
+
+
+def start_subscription(
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    name: str,
+    *,
+    trim: bool = False,
+    drain: bool = False,
+    max_commits: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Copy the commits after a subscription's offset, unchanged and exactly once, to `consumers/<name>`.
+
+    That one offset is all the progress there is: each start streams on from it, and neither lists nor reads
+    what came before. A micro-batch appears as the folder `after=<offset>` before the offset moves, so after a
+    crash between the two, the next start finds the folder and moves on instead of copying it again.
+
+    Args:
+        topic: A topic that intake or another job of this library publishes to.
+        output: Root folder of the tables to write.
+        name: The subscription. Each name has its own table and its own offset.
+        trim: After each batch, give up the commits that all subscriptions have consumed.
+        drain: Poll once: stop after the commits that exist at the start.
+        max_commits: The most commits to take into one micro-batch.
+        interval: The time from one micro-batch to the next, such as "1 minute".
+    """
+    source, received = Topic(spark, topic), Folder(spark, inbox(Warehouse(spark, output), name).path)
+    offset = source.subscribe(name)
+    while (received / f"after={offset}").exists():
+        offset = int((received / f"after={offset}").read_note("_through"))
+        source.advance(name, offset)
+
+    def receive(batch: DataFrame, _batch_id: int) -> None:
+        [(after, through)] = batch.collect()
+        if through > after:
+            with (received / f"after={after}").drafted() as draft:
+                source.read_commits(map(place_of, range(after + 1, through + 1))).write.parquet(draft.path)
+                draft.write_note("_through", str(through))
+            source.advance(name, through)
+        if trim:
+            source.trim()
+
+    spark.dataSource.register(CommitSource)
+    limits = {"last": source.last_offset() if drain else None, "most": max_commits}
+    options = {key: value for key, value in limits.items() if value is not None}
+    commits = spark.readStream.format(CommitSource.name()).load(uri=Folder(spark, topic).uri, after=offset, **options)
+    # Spark's own checkpoint serves this run only.
+    transient = Warehouse(spark, scratch_folder(spark, "subscription").path)
+    query = start(commits.writeStream.foreachBatch(receive), transient, name, False, interval)
+    return stop_when_idle(query) if drain else query
 
 
 def start_consumer(
@@ -20,7 +81,9 @@ def start_consumer(
     drain: bool = False,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Copy every message, unchanged and exactly once, to `consumers/<name>`, at its own pace.
+    """Copy every message of a plain folder, unchanged and exactly once, to `consumers/<name>`, at its own pace.
+
+    This lists the folder and remembers each file. For a topic with commits, prefer a subscription.
 
     Args:
         topic: Folder of Parquet files with messages.
