@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanlane.queries import (
     devices,
+    drills,
     estimates,
     intake,
     logs,
@@ -25,7 +26,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
-    modules = (intake, topic, worker, streams, logs, store, devices, patients, estimates, models)
+    modules = (intake, topic, worker, streams, drills, logs, store, devices, patients, estimates, models)
     return {
         name: member
         for module in modules

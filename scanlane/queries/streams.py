@@ -8,10 +8,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import HOUR_US, period_no, utc_monday
+from scanlane.functions.times import HOUR_US, period_no
 from scanlane.operators.codec import decode_messages
 from scanlane.operators.outcomes import sender_event_id
 from scanlane.operators.retries import MAX_ATTEMPTS
+from scanlane.operators.steps import rule_step
 from scanlane.plans.increments import run_increment
 from scanlane.plans.upkeep import create_ledger
 from scanlane.plans.worker import run_worker
@@ -23,7 +24,7 @@ from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming import deadlines, monitors
 from scanlane.streaming.intake import start_intake
 from scanlane.streaming.replay import Replay, caught_up, play_rest, play_with_restart, stop_after_first_batch
-from scanlane.streaming.subscriptions import inbox, start_consumer
+from scanlane.streaming.subscriptions import inbox, start_subscription
 from scanlane.streaming.worker import start_live_worker, start_replay_worker
 
 
@@ -65,7 +66,7 @@ def consume_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_topic_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the worker on the wall clock, and count deliveries and successes per sender id."""
     feed, output = Replay.scattered(load(spark, data_dir, "messages")), trial_output(spark)
-    play_with_restart(partial(start_live_worker, spark, feed.path, output), feed)
+    play_with_restart(partial(start_live_worker, spark, feed.path, output, retry=False), feed)
     outcomes = Warehouse(spark, output).outcomes.read()
     return outcomes.groupBy(sender_event_id()).agg(
         F.count("*").alias("deliveries"), F.count_if(F.col("outcome") == "processed").alias("processed")
@@ -84,7 +85,7 @@ def expire_marks_live(spark: SparkSession, data_dir: str) -> DataFrame:
         return started_at + timedelta(hours=16 * batch_id)
 
     warehouse, sizes = Warehouse(spark, output), []
-    worker = partial(start_live_worker, spark, feed.path, output, clock=clock)
+    worker = partial(start_live_worker, spark, feed.path, output, retry=False, clock=clock)
     play_with_restart(worker, feed, after_batch=lambda: sizes.append(warehouse.ledger().read().count()))
     return batch_summary(warehouse.outcomes.read(), sizes)
 
@@ -95,12 +96,9 @@ def consume_live_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     The step passes CT and US at once and MRI from the second attempt, and fails on anything else. The
     worker is stopped after the first week, while that week's retries are waiting.
     """
-
-    def step(due: DataFrame) -> DataFrame:
-        passes = F.expr("modality in ('CT', 'US') or (modality = 'MRI' and attempt >= 2)")
-        return due.withColumn("step_error", F.when(passes, None).otherwise("modality not handled"))
-
-    weeks = Replay(load(spark, data_dir, "messages").distinct(), F.unix_date(utc_monday("published_at")))
+    unhandled = "modality not in ('CT', 'US') and not (modality == 'MRI' and attempt >= 2)"
+    step = rule_step(lambda due: due.eval(unhandled), "modality not handled")
+    weeks = Replay.by_week(load(spark, data_dir, "messages").distinct(), "published_at")
     warehouse = Warehouse(spark, trial_output(spark))
     options = {"step": step, "max_attempts": MAX_ATTEMPTS, "follow_commits": True, "max_files": 1}
     start_worker = partial(start_live_worker, spark, warehouse.topic.path, warehouse.root, **options)
@@ -132,15 +130,15 @@ def consume_shared_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_out_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let two consumers read the topic one after the other, and list what each of them received."""
-    feed, output = Replay.scattered(load(spark, data_dir, "messages")), trial_output(spark)
-    play_with_restart(partial(start_consumer, spark, feed.path, output, "store"), feed)
-    start_consumer(
-        spark, feed.path, output, "archive", drain=True, max_files=feed.files_per_batch
-    ).awaitTermination()
-    received = (
-        inbox(Warehouse(spark, output), name).read().withColumn("consumer", F.lit(name))
-        for name in ("store", "archive")
-    )
+    feed, warehouse = Replay.scattered(load(spark, data_dir, "messages")), Warehouse(spark, trial_output(spark))
+    poll = partial(start_subscription, spark, warehouse.topic.path, warehouse.root, drain=True, max_commits=1)
+    feed.publish(warehouse.topic)
+    poll("store").awaitTermination()
+    while feed.pending:
+        feed.publish(warehouse.topic)
+    for name in ("store", "archive"):
+        poll(name).awaitTermination()
+    received = (inbox(warehouse, name).read().withColumn("consumer", F.lit(name)) for name in ("store", "archive"))
     size = F.octet_length("data").cast("bigint").alias("data_bytes")
     return (
         reduce(DataFrame.unionByName, received)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import EARLIEST_US, from_micros, time_span
+from scanlane.functions.times import from_micros, time_span
 from scanlane.operators.codec import decode_sender_ids
 from scanlane.operators.ledger import flag_seen
 from scanlane.operators.outcomes import sender_event_id
 from scanlane.operators.retries import MAX_ATTEMPTS
 from scanlane.plans.increments import run_increment
-from scanlane.plans.upkeep import snapshot_ledger
+from scanlane.plans.upkeep import advance_snapshot
 from scanlane.plans.worker import drain_topic, run_worker, triage_rejections
 from scanlane.queries.dataset import load, locate, trial_output
 from scanlane.reports import worker as reports
@@ -67,9 +67,7 @@ def audit_worker_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next ledger snapshot: stored and new marks, one per id, without the expired ones."""
     deliveries, ledger = locate(data_dir, "deliveries"), locate(data_dir, "ledger")
-    warehouse = run_worker(spark, deliveries, trial_output(spark), ledger=ledger, outcomes=False)
-    _, last = time_span(load(spark, data_dir, "deliveries"), "delivered_at") or (0, EARLIEST_US)
-    return snapshot_ledger(spark, warehouse.root, from_micros(last)).versioned("live_marks").read()
+    return advance_snapshot(spark, deliveries, ledger, trial_output(spark)).versioned("live_marks").read()
 
 
 def flag_seen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

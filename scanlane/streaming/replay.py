@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scanlane.functions.times import floor_div, time_span
+from scanlane.functions.times import floor_div, time_span, utc_day, utc_monday
 from scanlane.sources.scratch import scratch_folder
-from scanlane.sources.tables import read_table
 from scanlane.sources.topic import Topic
 
 BATCHES = 3
@@ -29,7 +28,7 @@ class Replay:
             self._held.publish("batch=0", rows)
         self.pending = sorted(self._held.children(), key=lambda name: int(name.partition("=")[2]))
         self.files_per_batch = (self._held / self.pending[0]).file_count()
-        self.path = self._landing.path
+        self.path, self._schema = self._landing.path, rows.schema
 
     @classmethod
     def in_time_order(cls, rows: DataFrame, time: str, batches: int = BATCHES) -> Replay:
@@ -37,6 +36,16 @@ class Replay:
         first, last = time_span(rows, time) or (0, 0)
         return cls(rows, floor_div(F.unix_micros(time) - first, (last - first) // batches + 1))
 
+    @classmethod
+    def by_day(cls, rows: DataFrame, time: str) -> Replay:
+        """A batch for each UTC day of a time column that has rows."""
+        return cls(rows, F.unix_date(utc_day(time)))
+
+    @classmethod
+    def by_week(cls, rows: DataFrame, time: str) -> Replay:
+        """A batch for each UTC week, from Monday, of a time column that has rows."""
+        return cls(rows, F.unix_date(utc_monday(time)))
+
     @classmethod
     def scattered(cls, rows: DataFrame, batches: int = BATCHES) -> Replay:
         """Batches that each hold rows of all times, so that most rows arrive late."""
@@ -48,10 +57,13 @@ class Replay:
             name = self.pending.pop(0)
             (self._held / name).move_to(self._landing / name)
 
+    def take(self) -> DataFrame:
+        """The rows of the next batch, instead of landing it."""
+        return self._held.spark.read.schema(self._schema).parquet((self._held / self.pending.pop(0)).path)
+
     def publish(self, topic: Topic) -> None:
         """Publish the next batch as one commit of a topic, instead of landing it."""
-        batch = self._held / self.pending.pop(0)
-        topic.append(read_table(topic.spark, batch.path, topic.layout), known_new=True)
+        topic.append(self.take(), known_new=True)
 
 
 @contextmanager
