@@ -91,6 +91,11 @@ class Worker:
         output = Folder(self.warehouse.spark, self.warehouse.root).qualified
         return self.name or f"{self.kind}-{crc32(output.encode()):08x}"
 
+    @property
+    def _releases_marks(self) -> bool:
+        """Recorded deliveries can come at any lateness. Only the wall clock never goes back."""
+        return self.kind == "live"
+
     @cached_property
     def _batch_audit(self) -> BatchAudit:
         return BatchAudit(self.warehouse, self.label)
@@ -144,7 +149,7 @@ class Worker:
             with self.ledger.turn(self.identity, span):
                 judged = self._store_and_mark(judge, first_us, known_new)
                 self._acknowledge(judged, batch, known_new)
-                self.ledger.merge_small(release=self.kind == "live")
+                self.ledger.merge_small(release=self._releases_marks)
         else:
             judged = judge(self.ledger.outlasting(first_us), None)
             self._store(judged, known_new)
@@ -161,8 +166,9 @@ class Worker:
             judged = judge(self.ledger.outlasting(first_us, versions), contested)
             if alone := self._has_ledger_to_itself():
                 self._store(judged, known_new)
+            marks, after_us = new_marks(judged, self.ttl_seconds), None if known_new else first_us
             try:
-                self.ledger.add(new_marks(judged, self.ttl_seconds), versions, after_us=None if known_new else first_us)
+                self.ledger.add(marks, versions, after_us=after_us, release=self._releases_marks)
             except LostRace as race:
                 versions, contested, known_new = race.versions, race.ids, known_new and not alone
                 continue

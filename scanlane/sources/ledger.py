@@ -153,12 +153,18 @@ class Ledger:
             folder.discard()
 
     def add(
-        self, marks: DataFrame, basis: Sequence[Version] | None = None, *, after_us: int | None = EARLIEST_US
+        self,
+        marks: DataFrame,
+        basis: Sequence[Version] | None = None,
+        *,
+        after_us: int | None = EARLIEST_US,
+        release: bool = False,
     ) -> None:
         """Commit those of the marks that are not stored yet. Without any, only a new ledger gets a version.
 
         Stored copies are looked for among the marks that expire after `after_us`; None says that there are none.
         Raises `LostRace`, and commits nothing, if a mark is blocked by one that the versions `basis` lacked.
+        With `release`, the same commit drops the versions that have wholly expired for every worker.
         """
         versions, marks = self.versions() if basis is None else basis, conform(marks, MARKS)
         if after_us is not None and (stored := self._scan(versions, after_us)) is not None:
@@ -166,7 +172,7 @@ class Ledger:
             marks = marks.join(stored.join(marks, "event_id", "left_semi"), list(MARKS.key), "left_anti")
         if not versions and self.given is not None:
             marks = marks.unionByName(self.given.distinct())
-        self._commit(marks, basis=basis)
+        self._commit(marks, basis=basis, release=release)
 
     def merge_small(self, release: bool = False) -> None:
         """Merge the versions of each tier that has eight. With `release`, also drop those that have wholly expired."""
@@ -229,6 +235,7 @@ class Ledger:
         *,
         replaces: Collection[Version] = (),
         basis: Sequence[Version] | None = None,
+        release: bool = False,
     ) -> bool:
         """Make the marks the next version. False if another job has replaced one of the same versions first."""
         draft = self.folder.new_child("_draft")
@@ -240,8 +247,9 @@ class Ledger:
                     return not replaces
                 if basis is not None:
                     self._check(draft, current, basis)
-                number, basis = current[-1].number + 1 if current else 0, None if basis is None else current
-                kept = [each for each in current if each.marks and each not in replaces]
+                    basis = current
+                number, horizon = current[-1].number + 1 if current else 0, self.horizon() if release else EARLIEST_US
+                kept = [each for each in current if each.last_expiry_us > horizon and each not in replaces]
                 draft.write_note(f"_contents-{number}", json.dumps([*kept, version._replace(number=number)]))
                 if self._version(number).claim(draft):
                     return True

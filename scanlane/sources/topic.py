@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +72,19 @@ class Topic(Table):
         """Record that a subscription will never read the commits up to an offset again."""
         self.subscriptions[name].write({"offset": offset})
 
+    def take(self, name: str, offsets: Collection[int]) -> list[str]:
+        """The places of those of a batch's commits that a subscription has not consumed.
+
+        This is for a consumer that follows the notes, which may reach it out of order. Its earlier batches count
+        as consumed now, as far as they leave no gap. This one does not, since it may still be repeated.
+        """
+        offset = self.subscribe(name)
+        done = set(self.subscriptions[name].read().get("ahead", ())) - set(offsets)
+        while offset + 1 in done:
+            offset += 1
+        self.subscriptions[name].write({"offset": offset, "ahead": [n for n in (*done, *offsets) if n > offset]})
+        return [place_of(each) for each in offsets if each > offset]
+
     def trim(self) -> None:
         """Give up the commits that all subscriptions have consumed, and remove those that this run published."""
         before, through = self.trimmed_through(), min(self.offsets().values(), default=0)

@@ -100,7 +100,7 @@ def start_live_worker(
     backoff = Backoff(first_wait_seconds, wait_factor, longest_wait_seconds)
     queue, source = RetryQueue(warehouse, backoff, max_attempts) if retry else None, Topic(spark, topic)
     if follow_commits:
-        subscribed_at = source.subscribe(worker.identity)
+        source.subscribe(worker.identity)
         stream = stream_notes(source.manifest, "commit", max_files)
     else:
         stream = _as_deliveries(stream_table(spark, topic, MESSAGES, max_files))
@@ -113,9 +113,7 @@ def start_live_worker(
         if not follow_commits:
             return batch.where("position is not null").drop("call", "now_us")
         notes = batch.where("commit is not null").collect()
-        if places := [note.commit for note in notes if offset_of(note.commit) > subscribed_at]:
-            # This batch may still be repeated, so only the commits before it count as consumed.
-            source.advance(worker.identity, min(map(offset_of, places)) - 1)
+        places = source.take(worker.identity, [offset_of(note.commit) for note in notes])
         return _as_deliveries(source.read_commits(places), placed=bool(places))
 
     def on_batch(batch: DataFrame, batch_id: int, known_new: bool) -> None:

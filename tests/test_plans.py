@@ -70,10 +70,10 @@ def test_payloads_are_staged_once_and_never_reach_python(spark, awkward_dir, out
     assert sum("data" in df.columns for df in staged) == 1
 
 
-def test_the_flow_without_caller_ids_stages_once_and_deduplicates_nothing(spark, awkward_dir, output, plan, written):
+def test_the_flow_without_caller_ids_stages_and_deduplicates_nothing(spark, awkward_dir, output, plan, written):
     run_flow(spark, locate(awkward_dir, "requests"), output)
     staged, appended = written
-    assert len(staged) == 1 and len(appended) == 7
+    assert not staged and len(appended) == 7
     assert not any(re.search("hashpartitioning|Arrow", plan(df)) for df in staged + appended)
 
 

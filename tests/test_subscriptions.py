@@ -66,6 +66,14 @@ def test_only_what_every_subscription_has_consumed_goes_and_offsets_never_restar
     assert (names_in(topic), topic.last_offset(), topic.subscribe("newcomer")) == ("D", 4, 3)
 
 
+def test_notes_that_come_out_of_order_move_an_offset_only_as_far_as_there_is_no_gap(warehouse):
+    topic, offsets = warehouse.topic, []
+    for batch in ([2], [3], [1], [1], [4], []):
+        assert len(topic.take("worker", batch)) == len(batch)
+        offsets.append(topic.offsets()["worker"])
+    assert offsets == [0, 0, 0, 0, 3, 4] and topic.take("worker", [4]) == []
+
+
 def test_the_trimmed_commits_of_an_earlier_run_are_listed_and_not_removed(spark, warehouse, new_run):
     publish(warehouse.topic, "A", "B")
     warehouse.topic.advance("store", 1)
