@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, and works on
 all that the stage before it kept. All but the last return the columns that they were given. Rows
 that repeat a `doc_id` stay or go together, a row without one is never taken for a duplicate, and a
-table without rows passes through.
+table without rows passes through. Every stage holds a very long text whole, at up to twenty times its size.
 """
 
 from __future__ import annotations
@@ -28,7 +28,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines, drop the documents that this leaves without a word, and recount `n_chars`."""
+    """Cut repeated chunks of lines, drop the documents that this leaves without a word, and recount `n_chars`.
+
+    A text that was null or without a word to begin with stays as it is.
+    """
 
     def cut(rows: DataFrame) -> DataFrame:
         return remove_repeated_chunks(rows).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
@@ -38,19 +41,27 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 5-word shingles are at least 80% alike."""
+    """Keep the first document of each group whose 5-word shingles are at least 80% alike.
+
+    Null and empty texts are like no other, so all of them stay.
+    """
     return drop_near_duplicates(spread(docs), width=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share 10 words in a row with an item of the table `benchmark`."""
+    """Drop the documents that share 10 words in a row with an item of the table `benchmark`.
+
+    Null and empty texts share none, so they stay.
+    """
     return drop_contaminated(spread(docs), read(spark, sf_dir, "benchmark"), window=10)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and `decoded_sha256`, a checksum of what the ids decode to."""
-    encoded = encode_documents(spread(docs), default_tokenizer(), with_decoded=True)
-    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    """Add `token_ids`, `n_tokens` and `decoded_sha256`, a checksum of what the ids decode to.
+
+    A null or empty text has no ids and decodes to the empty text. Only columns of these three names are replaced.
+    """
+    return encode_documents(spread(docs), default_tokenizer(), with_checksum=True)
 
 
 STAGES = [

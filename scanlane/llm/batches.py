@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -58,6 +60,7 @@ def with_computed(
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in compute(map(pa.RecordBatch.from_struct_array, structs)):
             yield pa.RecordBatch.from_pydict(columns, schema).to_struct_array()
+        release_memory()
 
     arguments = F.struct(*(column.alias(name) for name, column in inputs.items()))
     result = spare_name(docs, "_computed")
@@ -72,6 +75,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         sizes = measure(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // limit)):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
@@ -127,6 +138,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of several ranges end to end, and for each number the range that it is from."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owners)) + (starts - offsets_of(sizes)[:-1])[owners], owners
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins, and where the last one ends."""
     changed = np.ones(len(keys[0]) + 1, bool)

@@ -3,6 +3,9 @@
 A task reduces its text to distinct words, encodes those that are new to it along one trie (see
 `bpe_trie`), and gathers the ids back into documents. The `tokenizers` library only normalises and
 splits the distinct words, so that its Unicode tables apply; the results equal its own.
+
+A task works on two megabytes of text at a time and keeps nothing when it ends. A longer text is held
+whole, which takes some twenty times its size.
 """
 
 from __future__ import annotations
@@ -10,29 +13,45 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from hashlib import sha256
 from itertools import chain
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scanlane.llm.batches import SLICE_BYTES, Batches, as_bytes, offsets_of, slices, split_words, with_computed
+from scanlane.llm.batches import Batches, as_bytes, offsets_of, ranges, scramble, slices, split_words, with_computed
 from scanlane.llm.bpe_trie import TrieEncoder
 
-# The largest tokenizer file that is broadcast.
+# The largest tokenizer file whose tables are sent to the tasks.
 _MOST_DEFINITION_BYTES = 64 * 2**20
-# How much a worker keeps of the words that it has met and their ids.
-_MEMORY_BYTES = 24 * 2**20
+_SLICE_BYTES = 2 * 2**20
+# How much a task keeps of the words that it has met and their ids.
+_MEMORY_BYTES = 16 * 2**20
 # The first code point after the Latin letters, none of which combines with the one before it.
 _LATIN_END = 0x250
+_STOPS = ".,;:!?"
 _IDS = pa.list_(pa.int32())
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class TokenizerTables:
+    """What tasks need of a tokenizer file: its merges, the token of each id, its special ids and its splitting."""
+
+    trie: TrieEncoder
+    vocabulary: pa.Array
+    specials: dict[str, int]
+    splitting: str
+
+
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, *, with_decoded: bool = False, with_checksum: bool = False
+) -> DataFrame:
     """Add the `token_ids` of each whole `text` and their number, `n_tokens`.
 
     A text that is null or only white space has no tokens. Special tokens that stand in a text are
@@ -42,21 +61,21 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, with_decoded: bool
         tokenizer_path: The JSON file of a byte-level BPE tokenizer that marks word ends and drops
             white space. It is read where the job is submitted.
         with_decoded: Also add what `decode_documents` would, in the same pass.
+        with_checksum: Also add `decoded_sha256`, the digest of that text, which then need not leave the task.
     """
-    definition = _share(docs.sparkSession, tokenizer_path)
+    tokenizer = load_tokenizer(tokenizer_path)
 
     def encode(batches: Batches) -> Iterator[dict]:
-        # A worker keeps a broadcast value between its tasks, and with it the encoder that it built.
-        if "encoder" not in definition.value:
-            definition.value["encoder"] = _TextEncoder(definition.value)
-        encoder = definition.value["encoder"]
-        for batch in slices(batches):
-            ids = encoder.encode(batch["text"])
-            decoded = {"decoded": _decode(ids, encoder.vocabulary)} if with_decoded else {}
-            yield {"token_ids": ids, "n_tokens": ids.value_lengths(), **decoded}
+        for _, ids in TextEncoder(tokenizer).encode_batches(batches):
+            columns = {"token_ids": ids, "n_tokens": ids.value_lengths()}
+            if with_decoded or with_checksum:
+                columns["decoded"] = _decode(ids, tokenizer.vocabulary)
+            if with_checksum:
+                columns["decoded_sha256"] = [sha256(text).hexdigest() for text in as_bytes(columns["decoded"])]
+            yield columns
 
-    fields = "token_ids array<int>, n_tokens bigint" + (", decoded string" if with_decoded else "")
-    return with_computed(docs, encode, fields, text=F.col("text"))
+    extras = ", decoded string" * with_decoded + ", decoded_sha256 string" * with_checksum
+    return with_computed(docs, encode, f"token_ids array<int>, n_tokens bigint{extras}", text=F.col("text"))
 
 
 def decode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -65,17 +84,17 @@ def decode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     That is how a tokenizer without a decoder section decodes. Ids that are null or unknown are
     skipped, and a null list gives an empty text.
     """
-    definition = _share(docs.sparkSession, tokenizer_path)
+    vocabulary = load_tokenizer(tokenizer_path).vocabulary
 
     def decode(batches: Batches) -> Iterator[dict]:
-        vocabulary = _vocabulary(definition.value)
-        for batch in slices(batches, "ids", SLICE_BYTES // 4):
+        for batch in slices(batches, "ids", _SLICE_BYTES // 4):
             yield {"decoded": _decode(batch["ids"], vocabulary)}
 
     return with_computed(docs, decode, "decoded string", ids=F.col("token_ids"))
 
 
-def _share(spark: SparkSession, path: str) -> Broadcast:
+def load_tokenizer(path: str) -> TokenizerTables:
+    """Read a tokenizer file into tables that are a fraction of its parsed size."""
     with open(path, "rb") as file:
         content = file.read(_MOST_DEFINITION_BYTES + 1)
     if len(content) > _MOST_DEFINITION_BYTES:
@@ -86,86 +105,133 @@ def _share(spark: SparkSession, path: str) -> Broadcast:
     extras += [token["normalized"] or token["single_word"] for token in definition["added_tokens"]]
     if model["type"] != "BPE" or not model.get("end_of_word_suffix") or definition["decoder"] or any(extras):
         raise ValueError(f"{path} is not a plain BPE tokenizer with word ends")
-    return spark.sparkContext.broadcast(definition)
-
-
-def _special_ids(definition: dict) -> dict[str, int]:
-    return {token["content"]: token["id"] for token in definition["added_tokens"]}
-
-
-def _vocabulary(definition: dict) -> pa.Array:
-    """The token of each id."""
-    ids = {**definition["model"]["vocab"], **_special_ids(definition)}
-    tokens = {number: token for token, number in ids.items()}
-    return pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.string())
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    tokens = {number: token for token, number in {**model["vocab"], **specials}.items()}
+    return TokenizerTables(
+        TrieEncoder(model["vocab"], merges, model["end_of_word_suffix"]),
+        pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.string()),
+        specials,
+        json.dumps({**definition, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}),
+    )
 
 
 def _decode(ids: pa.Array, vocabulary: pa.Array) -> pa.Array:
     numbers = ids.flatten().fill_null(-1).to_numpy()
     tokens = vocabulary.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(vocabulary))))
-    known_before = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-    bounds = known_before[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
+    bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    if tokens.null_count:
+        bounds = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
     return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.drop_null()), " ")
 
 
-class _TextEncoder:
-    """An encoder with a bounded memory of the words that it has met."""
+class TextEncoder:
+    """The encoder of one task, with a bounded memory of the words that it has met."""
 
-    def __init__(self, definition: dict):
-        model = definition["model"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._trie = TrieEncoder(model["vocab"], merges, model["end_of_word_suffix"])
-        self._pieces = _word_splitter(definition)
-        self._specials = {f" {token}": [number] for token, number in _special_ids(definition).items()}
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
-        self.vocabulary = _vocabulary(definition)
+    def __init__(self, tokenizer: TokenizerTables):
+        self._trie, self._splitter, self._memory = tokenizer.trie, _WordSplitter(tokenizer), _WordMemory()
+        self._specials = {f" {token}": [number] for token, number in tokenizer.specials.items()}
+
+    def encode_batches(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+        """Slices of the batches, each with the token ids of its `text`."""
+        return ((batch, self.encode(batch["text"])) for batch in slices(batches, limit=_SLICE_BYTES))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words, bounds = split_words(texts)
-        # The known words go first, so that they keep their numbers and the new ones come after them.
-        known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(as_bytes(coded.dictionary[known:]))])
-        if coded.dictionary.nbytes + ids.nbytes <= _MEMORY_BYTES:
-            self._known_words, self._known_ids = coded.dictionary, ids
-        return _regrouped(ids.take(coded.indices[known:]), bounds)
-
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
-        split = [self._pieces(word.decode(errors="replace")) for word in words]
+        words = words.dictionary_encode()
+        stems = self._splitter.stems(words.dictionary)
+        distinct = stems.values.dictionary_encode()
+        ids = self._memory.recall(distinct.dictionary, self._encode_words)
+        ids = _regrouped(ids.take(distinct.indices), stems.offsets)
+        return _regrouped(ids.take(words.indices), bounds)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        split = [self._splitter.pieces(word.decode(errors="replace")) for word in as_bytes(words)]
         pieces = list(chain.from_iterable(split))
         ids = self._trie.encode(set(pieces) - self._specials.keys()) | self._specials
         return _regrouped(pa.array([ids[piece] for piece in pieces], _IDS), offsets_of(list(map(len, split))))
 
 
-def _word_splitter(definition: dict) -> Callable[[str], list[str]]:
-    """A function from a word to its pieces: strings to merge within, and special tokens after a space."""
-    bare = {**definition, "added_tokens": [], "model": {**definition["model"], "vocab": {}, "merges": []}}
-    library = Tokenizer.from_str(json.dumps(bare))
-    normalise = library.normalizer.normalize_str if library.normalizer else str
-    longest_first = sorted(_special_ids(definition), key=len, reverse=True)
-    special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def ask_library(text: str) -> list[str]:
-        return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normalise(text))]
-
-    # Most words are Latin letters and perhaps a stop. For those, the library is asked once per character.
-    probes = {letter: ask_library(f"a{letter}a") for letter in filter(str.isalpha, map(chr, range(_LATIN_END)))}
-    spelling = {ord(letter): pieces[0][1:-1] for letter, pieces in probes.items() if len(pieces) == 1}
-    stops = "".join(rf"\{stop}|" for stop in ".,;:!?" if ask_library(f"a{stop}") == ["a", stop])
-    plain = re.compile(f"([{''.join(map(chr, spelling))}]+)({stops})").fullmatch
-
-    def split(word: str) -> list[str]:
-        if special.search(word):
-            parts = enumerate(special.split(word))
-            return [piece for at, part in parts for piece in ([f" {part}"] if at % 2 else ask_library(part))]
-        if match := plain(word):
-            letters, stop = match.groups()
-            return [letters.translate(spelling), *stop]
-        return ask_library(word)
-
-    return split
-
+class _WordMemory:
+    """Words and their ids in arrays. A sorted hash finds a word's place, and its bytes confirm it."""
+
+    def __init__(self) -> None:
+        # The first entry is no word. Its hash sorts last, so that every search ends on some entry.
+        self._words, self._ids = pa.array([""]), pa.array([[]], _IDS)
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words. Those not met before are encoded, and kept while there is room."""
+        hashes = _spelling_hashes(words)
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places = np.empty(len(words), np.int32)
+        places[order] = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)[order]
+        new = order[is_new]
+        places[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode(words.take(new))])
+        if self._words.nbytes + words.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
+            self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+            self._places = np.insert(self._places, slots[is_new], places[new])
+        return ids.take(places)
+
+
+def _spelling_hashes(words: pa.Array) -> np.ndarray:
+    """For each of the non-empty words, the sum of a hash of each byte and its place."""
+    sizes = pc.binary_length(words).to_numpy()
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_buffer()
+    places, _ = ranges(np.ones(len(sizes), np.int64), sizes)
+    mixed = scramble(scramble(places << 8 | np.frombuffer(joined, np.uint8)))
+    return np.add.reduceat(mixed, offsets_of(sizes)[:-1])
+
+
+class _WordSplitter:
+    """Normalises and splits words as the library does.
+
+    Most words are Latin letters and perhaps a stop. For those, the library is asked once per character.
+    """
 
-def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    def __init__(self, tokenizer: TokenizerTables):
+        library = Tokenizer.from_str(tokenizer.splitting)
+        self._normalise = library.normalizer.normalize_str if library.normalizer else str
+        self._split = library.pre_tokenizer.pre_tokenize_str
+        longest_first = sorted(tokenizer.specials, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+        # Without the first character of any special token, a plain word cannot hold one.
+        usable = set(map(chr, range(_LATIN_END))) - {token[:1] for token in tokenizer.specials}
+        probes = {letter: self._ask_library(f"a{letter}a") for letter in sorted(usable) if letter.isalpha()}
+        spelling = {letter: pieces[0][1:-1] for letter, pieces in probes.items() if len(pieces) == 1}
+        self._spelling, letters = str.maketrans(spelling), f"[{''.join(spelling)}]+"
+        self._stops = [stop for stop in _STOPS if stop in usable and self._ask_library(f"a{stop}") == ["a", stop]]
+        self._caseless = all(spelling.get(letter, 0) == spelling.get(letter.lower()) for letter in ascii_uppercase)
+        self._only_letters = re.compile(letters).fullmatch
+        self._plain = f"^{letters}({''.join(f'[{stop}]|' for stop in self._stops)})$"
+
+    def stems(self, words: pa.Array) -> pa.ListArray:
+        """For each word, one or two that encode to the same ids and recur more often: "Word," gives "word" and ","."""
+        plain = pc.match_substring_regex(words, self._plain)
+        letters = pc.ascii_rtrim(words, "".join(self._stops))
+        heads = pc.if_else(plain, pc.ascii_lower(letters) if self._caseless else letters, words)
+        has_stop = pc.less(pc.binary_length(heads), pc.binary_length(words))
+        stops = pc.utf8_slice_codeunits(words.filter(has_stop), -1)
+        has_stop = has_stop.to_numpy(zero_copy_only=False)
+        order = np.insert(np.arange(len(words)), np.flatnonzero(has_stop) + 1, len(words) + np.arange(len(stops)))
+        return pa.ListArray.from_arrays(offsets_of(has_stop + 1), pa.concat_arrays([heads, stops]).take(order))
+
+    def pieces(self, word: str) -> list[str]:
+        """A word's strings to merge within, and its special tokens, each of those after a space."""
+        if self._only_letters(word):
+            return [word.translate(self._spelling)]
+        parts = enumerate(self._special.split(word))
+        return [piece for at, part in parts for piece in ([f" {part}"] if at % 2 else self._ask_library(part))]
+
+    def _ask_library(self, text: str) -> list[str]:
+        return [piece for piece, _ in self._split(self._normalise(text))]
+
+
+def _regrouped(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
     """Join the lists between each two bounds into one."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

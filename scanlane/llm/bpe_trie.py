@@ -8,8 +8,8 @@ the states on the path above it.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Mapping, Sequence
-from functools import lru_cache
 from math import inf
 from os.path import commonprefix
 
@@ -17,7 +17,8 @@ import numpy as np
 
 # The state of the empty prefix.
 _START = -1
-_REMEMBERED_PAIRS = 2**18
+# A remembered pair of tokens takes about 70 bytes.
+_REMEMBERED_PAIRS = 170_000
 # So many leading symbols of all words are compared at once.
 _HEAD_SYMBOLS = 24
 
@@ -38,54 +39,72 @@ def build_trie(words: Iterable[str]) -> list[tuple[int, str]]:
 
 
 class TrieEncoder:
-    """Encodes words with a vocabulary and its merges, in which `suffix` marks a word's last token."""
+    """Encodes words with a vocabulary and its merges, in which `suffix` marks a word's last token.
+
+    It keeps only numbers, and the single symbols of the vocabulary. A pair of tokens is one number too.
+    """
 
     def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], suffix: str):
-        self._ids, self._suffix = ids, suffix
-        self._lengths = dict.fromkeys(ids.values(), 1)
-        # The rank and result of each merge, and for each result, that rank and its right half.
-        self._merges: dict[tuple[int, int], tuple[int, int]] = {}
-        self._origins: dict[int, tuple[int, int]] = {}
+        self._size = size = max(ids.values()) + 1
+        self._inner = {token: number for token, number in ids.items() if len(token) == 1}
+        self._final = {token[0]: number for token, number in ids.items() if token[1:] == suffix}
+        self._lengths, growth = [1] * size, _Growth(size)
         unmade = {left + right for left, right in merges}
         for rank, (left, right) in enumerate(merges):
             if left in unmade or right in unmade or left + right not in unmade:
                 raise ValueError(f"merge {rank} must make a new token from earlier ones")
             unmade.remove(left + right)
             token = ids[left + right]
-            self._merges[ids[left], ids[right]] = rank, token
-            self._origins[token] = rank, ids[right]
+            growth.merged[ids[left] * size + ids[right]] = token
+            growth.ranks[token], growth.right_halves[token] = rank, ids[right]
             self._lengths[token] = self._lengths[ids[left]] + self._lengths[ids[right]]
-        self._grown = lru_cache(_REMEMBERED_PAIRS)(self._grow)
+        self._grown = growth.__getitem__
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The token ids of each of the distinct, non-empty words."""
-        ids, lengths, grown, encoded = self._ids, self._lengths, self._grown, {}
+        inner, final = self._inner.__getitem__, self._final
+        lengths, size, grown = self._lengths, self._size, self._grown
         # The state of each node on the path from the root.
-        last = [_START]
+        last, encoded = [_START], {}
         for depth, word in build_trie(words):
             del last[depth + 1 :]
-            for symbol in (*word[depth:-1], word[-1] + self._suffix):
-                token = ids[symbol]
-                while (longer := grown(last[-lengths[token]], token)) is not None:
+            for token in (*map(inner, word[depth:-1]), final[word[-1]]):
+                longer = grown(last[-1] * size + token)
+                while longer is not None:
                     token = longer
+                    longer = grown(last[-lengths[token]] * size + token)
                 last.append(token)
             tokens, end = [], len(word)
             while end:
-                tokens.append(last[end])
-                end -= lengths[last[end]]
-            encoded[word] = tokens[::-1]
+                tokens.append(token := last[end])
+                end -= lengths[token]
+            tokens.reverse()
+            encoded[word] = tokens
         return encoded
 
-    def _grow(self, left: int, token: int) -> int | None:
-        """What a text's last token merges into if the text before it, alone, would end in `left`.
 
-        That text ended in each right half of `left` in turn. The token takes the first of those with
-        which it merges before that one is used up; of equal merges the one further left goes first.
+class _Growth(dict):
+    """For a pair of tokens: what a text's last token merges into if the text before it, alone, ends in the other."""
+
+    def __init__(self, size: int):
+        self.merged: dict[int, int] = {}
+        # For each token, the rank and the right half of the merge that makes it.
+        self.ranks, self.right_halves = array("i", [0]) * size, array("i", [_START]) * size
+
+    def __missing__(self, pair: int) -> int | None:
+        """The text before ended in each right half of its last token in turn.
+
+        The token takes the first of those with which it merges before that one is used up; of equal merges
+        the one further left goes first.
         """
-        longer, used_up = None, inf
+        size = len(self.ranks)
+        (left, token), longer, used_up = divmod(pair, size), None, inf
         while left != _START:
-            rank, merged = self._merges.get((left, token), (inf, None))
-            if rank < used_up:
+            merged = self.merged.get(left * size + token)
+            if merged is not None and self.ranks[merged] < used_up:
                 longer = merged
-            used_up, left = self._origins.get(left, (0, _START))
+            used_up, left = self.ranks[left], self.right_halves[left]
+        if len(self) >= _REMEMBERED_PAIRS:
+            self.clear()
+        self[pair] = longer
         return longer

@@ -99,9 +99,9 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and digest both results."""
-    encoded = encode_documents(_documents(spark, data_dir), default_tokenizer(), with_decoded=True)
+    encoded = encode_documents(_documents(spark, data_dir), default_tokenizer(), with_checksum=True)
     ids = _digest(F.col("token_ids").cast("array<string>"), " ").alias("ids_sha256")
-    return encoded.select("doc_id", "n_tokens", ids, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", "n_tokens", ids, "decoded_sha256")
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 import json
 import random
+from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from scanlane.llm import bpe
 from scanlane.llm.bpe import decode_documents, encode_documents
 from scanlane.llm.bpe_trie import TrieEncoder
-from scanlane.llm.queries import default_tokenizer
+from scanlane.llm.queries import default_tokenizer, token_digests
 from tests.llm.corpus import assert_clashing_columns_kept, documents, in_order, with_clashing_columns, with_odd_rows
 from tests.support import read_rows, rows_of
 
@@ -43,6 +47,26 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, setting, sample_d
     assert_clashing_columns_kept(result)
 
 
+def test_the_digests_are_those_of_the_ids_and_texts_of_the_library(spark, sample_dir, library):
+    def digests(text):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        spelled = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        return len(ids), *(sha256(each.encode()).hexdigest() for each in spelled)
+
+    expected = in_order((row["doc_id"], *digests(row["text"])) for row in read_rows(sample_dir, "documents"))
+    assert rows_of(token_digests(spark, sample_dir)) == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "value"), [("_MEMORY_BYTES", 20_000), ("_spelling_hashes", lambda words: np.zeros(len(words), np.uint64))]
+)
+def test_a_full_memory_or_clashing_hashes_change_no_id(monkeypatch, sample_dir, library, name, value):
+    monkeypatch.setattr(bpe, name, value)
+    encoder = bpe.TextEncoder(bpe.load_tokenizer(default_tokenizer()))
+    for text in [row["text"] or "" for row in read_rows(sample_dir, "documents")[:30]] * 2:
+        assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+
 def test_decoding_skips_ids_that_are_null_or_unknown(spark, library):
     lists = [[3306, 49407, 320], [], None, [None, 320, -1, 10**6, 64]]
     encoded = spark.createDataFrame(enumerate(lists), "n int, token_ids array<int>")

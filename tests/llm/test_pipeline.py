@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage, on documents that are made up for the test."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,17 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, data_dir)
     assert_clashing_columns_kept(result)
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_alone_has_a_result_for_null_and_empty_texts(spark, data_dir, name):
+    rows = [(None, None), (1, None), (1, None), (2, ""), (3, ""), (4, " \n\n "), (5, " \n\n ")]
+    docs = documents(spark, rows).withColumn("decoded", F.lit("mine"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).toArrow()
+    kept = [] if name == "quality_rules" else [(*row, "mine") for row in rows]
+    assert rows_of(result, "doc_id", "text", "decoded") == kept
+    if name == "tokenize":
+        assert set(rows_of(result, "token_ids", "n_tokens", "decoded_sha256")) == {((), 0, sha256().hexdigest())}
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, data_dir)
