@@ -2,26 +2,29 @@
 
 Texts are normalised to their words: A to Z go to lower case, and any other ASCII character that is
 not a letter or digit separates words. The automaton holds every window of every test question and
-answer, so a document is scanned once, where it lies, and nothing is shuffled.
+answer, over the numbers of their words (see `automaton`). A document is scanned once, where it lies,
+and nothing is shuffled or staged. A very long text is held whole, at some twenty times its size.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlane.llm.batches import Batches, as_bytes, slices, with_computed
+from scanlane.llm.automaton import NONE, STATE_BYTES, Automaton, build_automaton
+from scanlane.llm.batches import Batches, as_bytes, offsets_of, ranges, run_bounds, slices, split_words, with_computed
 from scanlane.llm.columns import preserving_columns
-from scanlane.sources.scratch import stage
 
-# An automaton takes about 50 bytes of memory for each byte of its patterns, in every Python worker.
-AUTOMATON_BYTES = 4 * 2**20
+# Enough for about 1.5 million words of test items in windows of ten.
+AUTOMATON_BYTES = 256 * 2**20
 
 _FINDINGS = (
     "n_words bigint, n_hit bigint, item_ids array<string>, "
@@ -52,16 +55,23 @@ def find_contamination(
         benchmark: Rows of `item_id` and the `fields`, such as a question and its answer. Each field
             is cut into windows by itself; one that is null or has no word gives none.
         window: The words in a window. A shorter field is one window.
-        automaton_bytes: Bounds what is broadcast. A benchmark whose windows take more is spread over
-            several automata, each with its own pass over the documents and the same result in all.
+        automaton_bytes: The most that the automaton may take, on the driver and in each Python worker.
+            A benchmark that needs more is refused, as is one whose bare text takes a sixteenth of that.
     """
     if window < 1:
         raise ValueError("window must be positive")
     passages = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    passages = passages.where("text is not null").withColumn("text", F.col("text").cast("binary"))
-    for number, automaton in enumerate(_automata(passages.toLocalIterator(), window, automaton_bytes)):
-        docs = _scan(stage(docs), automaton, ["item_ids", "hit_spans"]) if number else _scan(docs, automaton)
-    return docs.withColumn("contaminated", F.col("n_hit") > 0)
+    passages = passages.where("text is not null")
+    size = passages.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 0
+    if size * STATE_BYTES > automaton_bytes:
+        raise ValueError(f"with {size} bytes of test items, the automaton needs more than {automaton_bytes} bytes")
+    shared = docs.sparkSession.sparkContext.broadcast(_index(passages.toArrow(), window, automaton_bytes))
+
+    def search(batches: Batches) -> Iterator[dict]:
+        vocabulary, arrays, holders = shared.value
+        return (_search(batch["text"], vocabulary, Automaton(*arrays), holders) for batch in slices(batches))
+
+    return with_computed(docs, search, _FINDINGS, text=F.col("text")).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -71,68 +81,47 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     )
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_FORM).split()
-
-
-def _padded(words: Sequence[bytes]) -> bytes:
-    """Words with a space on both sides of each, so that only whole words can match."""
-    return b" %b " % b" ".join(words)
-
-
-def _automata(passages: Iterable[tuple], window: int, limit: int) -> Iterator[ahocorasick.Automaton]:
-    """One automaton or more, from each window to its number of words and the items that have it."""
-    automaton, size = ahocorasick.Automaton(), 0
-    for item_id, text in passages:
-        words = _words(bytes(text))
-        width = min(window, len(words))
-        for start in range(len(words) - width + 1 if words else 0):
-            if size >= limit:
-                yield automaton
-                automaton, size = ahocorasick.Automaton(), 0
-            pattern = _padded(words[start : start + width]).decode("latin-1")
-            if pattern not in automaton:
-                automaton.add_word(pattern, (width, set()))
-            automaton.get(pattern)[1].add(item_id)
-            size += len(pattern)
-    yield automaton
-
-
-def _scan(docs: DataFrame, automaton: ahocorasick.Automaton, carried: Sequence[str] = ()) -> DataFrame:
-    """One pass over the documents, which adds to the `carried` findings of earlier passes."""
-    automaton.make_automaton()
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-    def search(batches: Batches) -> Iterator[dict]:
-        for batch in slices(batches):
-            rows = zip(as_bytes(batch["text"]), *(batch[name].to_pylist() for name in carried))
-            findings = [_search(shared.value, *row) for row in rows]
-            yield dict(zip(("n_words", "n_hit", "item_ids", "hit_spans"), zip(*findings)))
-
-    return with_computed(docs, search, _FINDINGS, **{name: F.col(name) for name in ("text", *carried)})
-
-
-def _search(
-    automaton: ahocorasick.Automaton, text: bytes, item_ids: Sequence[str] = (), spans: Sequence[dict] = ()
-) -> tuple:
-    words = _words(text)
-    normal = _padded(words)
-    matches = list(automaton.iter(normal.decode("latin-1"))) if len(automaton) else []
-    if not matches and not spans:
-        return len(words), 0, [], []
-
-    hit = np.zeros(len(words), bool)
-    for span in spans:
-        hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
-    # A match ends on the space after its last word, and the n-th space follows the n-th word.
-    spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == ord(" "))
-    ends = np.searchsorted(spaces, [end for end, _ in matches])
-    for end, (_, (width, _)) in zip(ends.tolist(), matches):
-        hit[end - width : end] = True
-    # A stock phrase may be in most items, so those of a window are added once however often it occurs.
-    items = set(item_ids).union(*{id(holders): holders for _, (_, holders) in matches}.values())
-
+def _words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    normal = pa.array([text.translate(_NORMAL_FORM) for text in as_bytes(texts)], pa.binary())
+    return split_words(normal.view(pa.string()))
+
+
+def _index(passages: pa.Table, window: int, most_bytes: int) -> tuple[pa.Array, tuple, pa.ListArray]:
+    """The benchmark's distinct words, the arrays of its automaton, and the items that have each pattern."""
+    words, bounds = _words(passages["text"])
+    words, lengths = words.dictionary_encode(), np.diff(bounds)
+    widths = np.minimum(lengths, window)
+    starts, rows = ranges(bounds[:-1], np.where(lengths, lengths - widths + 1, 0))
+    automaton, patterns = build_automaton(words.indices.to_numpy(), starts, widths[rows], most_bytes)
+    item_ids = passages["item_id"].combine_chunks().dictionary_encode().take(rows[np.argsort(patterns)])
+    return words.dictionary, tuple(automaton), pa.ListArray.from_arrays(offsets_of(np.bincount(patterns)), item_ids)
+
+
+def _search(texts: pa.Array, vocabulary: pa.Array, automaton: Automaton, holders: pa.ListArray) -> dict:
+    words, bounds = _words(texts)
+    # An unknown word before each text keeps a match from running on from the text before.
+    numbers = np.insert(pc.index_in(words, vocabulary).fill_null(NONE).to_numpy(), bounds[:-1], NONE)
+    openings = bounds[:-1] + np.arange(len(texts))
+    places, patterns = automaton.search(numbers)
+    order = np.argsort(places)
+    places, patterns = places[order], patterns[order]
+    rows = np.searchsorted(openings, places) - 1
+
+    findings = [(0, [], [])] * len(texts)
+    for first, end in pairwise(run_bounds(rows)):
+        row, matched = rows[first], patterns[first:end]
+        stops = places[first:end] - openings[row]
+        spans = _spans(as_bytes(texts[row : row + 1])[0], stops - automaton.widths[matched], stops)
+        # A stock phrase may be in most items, so those of a window are added once however often it occurs.
+        items = holders.take(np.unique(matched)).flatten().dictionary_decode().unique().drop_null()
+        findings[row] = sum(span[-1] for span in spans), sorted(items.to_pylist()), spans
+    return {"n_words": np.diff(bounds), **dict(zip(("n_hit", "item_ids", "hit_spans"), zip(*findings)))}
+
+
+def _spans(text: bytes, starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """The runs of words that these ranges cover, each with its character offsets in the original text."""
+    size = stops.max() + 1
+    hit = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size)) > 0
     places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
-    runs = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2).tolist()
-    found = [(places[first][0], places[end - 1][1], first, end - first) for first, end in runs]
-    return len(words), int(hit.sum()), sorted(items - {None}), found
+    runs = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).tolist()
+    return [(places[first][0], places[end - 1][1], first, end - first) for first, end in runs]
