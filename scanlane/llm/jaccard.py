@@ -8,11 +8,14 @@ meets in one, and blocks into tiles that fit in memory:
 3. Two similar sets share one of their rarest shingles (the prefix filter of Chaudhuri, Ganti and
    Kaushik, ICDE 2006). Each such shingle sends a set to the block of that shingle's first holder,
    so near copies meet once or twice rather than once for each shingle.
-4. In each tile, a dual traversal of signature trees finds the pairs; see `signature_tree`.
+4. A partner adds its own unshared shingles to the union. A set leaves a block if even the fewest that any
+   member has would be too many, which settles pages that fill one template without comparing any two.
+5. In each tile, a dual traversal of signature trees finds the pairs; see `signature_tree`.
 
 Nothing is capped or sampled. A document's set holds its distinct runs of `width` words, with A to Z
 in lower case. A shorter text is one shingle. A text that is null or has no word has an empty set and,
-like a row without `doc_id`, is linked with nothing.
+like a row without `doc_id`, is linked with nothing. `doc_id` is read as a 64-bit integer. A very long text
+is held whole, at some twenty times its size.
 """
 
 from __future__ import annotations
@@ -148,16 +151,20 @@ def _block_members(sets: DataFrame, ratio: Fraction) -> DataFrame:
     # Counted from the commonest shingle, the prefix begins at the least overlap that can suffice.
     document = Window.partitionBy("doc_id")
     place = F.row_number().over(document.orderBy(F.desc("holders"), "block"))
-    ranked = ranked.withColumns({"place": place, "all_holders": F.sum("holders").over(document)})
+    totals = {"all_holders": F.sum("holders").over(document), "n_shared": F.count("*").over(document)}
+    prefixes = ranked.withColumns({"place": place, **totals}).where(_suffices(F.col("place"), ratio))
+    members = stage(prefixes.select("block", "doc_id", "n_shingles", *totals).distinct())
+    blocks = members.groupBy("block").agg(F.expr("count(*) as size"), F.expr("min(n_shingles - n_shared) as unshared"))
+    least_union = F.col("n_shingles") + F.col("unshared")
     return (
-        ranked.where(_suffices(F.col("place"), ratio))
+        join_groups(members, blocks, ["block"], "size")
+        .where(F.col("n_shared") * ratio.denominator >= least_union * ratio.numerator)
         .select(
             "block",
             "doc_id",
             F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
             F.expr("all_holders / n_shingles as typical"),
         )
-        .distinct()
     )
 
 

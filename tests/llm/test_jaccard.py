@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scanlane.llm import jaccard
 from scanlane.llm.jaccard import similar_pairs, similarity_components
 from scanlane.llm.signature_tree import build, leaves, linked_roots, similar_members
 from scanlane.operators.skew import HOT_KEY_SETTING
@@ -76,6 +77,22 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert rows_of(result, "doc_id", "n_shingles", "component_id") == [(1, 10, 1), (2, 9, 1), (3, 8, 3)]
 
 
+def test_pages_that_fill_one_template_are_not_shipped_to_each_other(spark, monkeypatch):
+    rng, shipped, load_tiles = random.Random(25), [], jaccard._load_tiles
+
+    def counting(seats, sets):
+        shipped.append(seats.count())
+        return load_tiles(seats, sets)
+
+    monkeypatch.setattr(jaccard, "_load_tiles", counting)
+    template = prose(rng, 460)
+    texts = [template + prose(rng, 40) for _ in range(600)] + [template + prose(rng, 20) for _ in range(2)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    result = similarity_components(docs, width=3, threshold=0.9, tile_shingles=20_000)
+    assert rows_of(result, "doc_id", "component_id") == [(n, min(n, 600)) for n in range(602)]
+    assert sum(shipped) < len(texts)
+
+
 def test_no_documents_give_no_components(spark):
     assert similarity_components(documents(spark, [])).isEmpty()
 
