@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from scanlane.operators.skew import frequent_keys, running
 from scanlane.sources.scratch import stage, staged_result
 
-PART_TURNS = 1000
-
 _HASH = ("hash_high", "hash_low")
 
 
@@ -49,38 +47,36 @@ def format_chats(
     template: Template = Template(),
     *,
     reply_roles: Sequence[str] = ("assistant",),
-    part_turns: int = PART_TURNS,
+    part_turns: int | None = None,
 ) -> DataFrame:
     """Render the conversations that are no prefix of a longer one; of equal ones, that with the least id.
 
-    Returns `conv_id`, `part`, `n_turns` and `text`. A conversation is one row, part 0, unless it has
-    more than `part_turns` turns: then it goes on in parts 1, 2 and so on, so that no row is unbounded.
+    Returns `conv_id`, `part`, `n_turns` and `text`. A conversation is one row, part 0, however long it is.
+    For conversations too long to hold in one row, ask for `part_turns`: they then go on in parts 1, 2 and so on.
 
     Two more columns serve the trainer. `reply_spans` says where to take the loss: the character offsets
     in `text`, the end excluded, of what each turn of the `reply_roles` says and of its closing marker.
     Roles and texts are inserted as they are, so `has_markers` warns if one of them could forge a turn.
     """
-    if part_turns < 1:
+    if part_turns is not None and part_turns < 1:
         raise ValueError("part_turns must be positive")
     turns = _turns(conversations)
-    prefixes = _prefixes(turns).withColumn("part", F.expr(f"int((position - 1) div {part_turns})"))
-    later_parts = stage(prefixes.where("part > 0").select("conv_id", "turn_key", "part"))
-    wanted = _maximal(prefixes).selectExpr(
-        "conv_id", f"explode(sequence(0, int((n_turns - 1) div {part_turns}))) as part"
-    )
-    parts = (
-        turns.join(later_parts, ["conv_id", "turn_key"], "left")
-        .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
-    )
+    prefixes = _prefixes(turns)
+    wanted, row = _maximal(prefixes), ["conv_id"]
+    if part_turns:
+        numbered = prefixes.selectExpr("conv_id", "turn_key", f"int((position - 1) div {part_turns}) as part")
+        turns = turns.join(stage(numbered.where("part > 0")), ["conv_id", "turn_key"], "left").fillna({"part": 0})
+        wanted = wanted.selectExpr("conv_id", f"explode(sequence(0, int((n_turns - 1) div {part_turns}))) as part")
+        row = ["conv_id", "part"]
+    parts = turns.groupBy(*row).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
     keyed = F.transform(
         "turns", lambda turn: F.struct(_turn_key(turn).alias("key"), template.render(turn).alias("text"))
     )
     marked = F.exists("turns", lambda turn: template.has_marker(turn["role"]) | template.has_marker(turn["text"]))
-    rendered = parts.join(wanted, ["conv_id", "part"], "left_semi").withColumn("ordered", F.sort_array(keyed))
+    rendered = parts.join(wanted, row, "left_semi").withColumn("ordered", F.sort_array(keyed))
     return rendered.select(
         "conv_id",
-        "part",
+        "part" if part_turns else F.lit(0).alias("part"),
         F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join(F.col("ordered.text"), "").alias("text"),
         _reply_spans(F.col("ordered"), template, reply_roles).alias("reply_spans"),

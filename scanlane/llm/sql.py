@@ -126,7 +126,7 @@ WITH turns AS (
     SELECT a.conv_id FROM wholes a JOIN wholes b ON a.said[1] = b.said[1]
     WHERE a.said = b.said[1 : len(a.said)] AND (len(a.said) < len(b.said) OR a.conv_id > b.conv_id)
 ), rendered AS (
-    SELECT *, ((place - 1) // 1000)::INTEGER AS part,
+    SELECT *, 0 AS part,
         '<|im_start|>' || role || chr(10) AS head, text || '<|im_end|>' || chr(10) AS body
     FROM turns ANTI JOIN superseded USING (conv_id)
 ), placed AS (

@@ -76,3 +76,9 @@ def test_a_forged_turn_is_flagged_and_takes_no_loss(spark):
 
 def test_no_turns_give_no_rows(spark):
     assert format_chats(turns_of(spark, [])).isEmpty()
+
+
+def test_a_conversation_of_five_thousand_turns_is_one_row(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(5_000)]
+    result = format_chats(turns_of(spark, rows + [(2, *row[1:]) for row in rows[:2_500]]))
+    assert rows_of(result, "conv_id", "part", "n_turns", "text") == rendered(rows, len(rows))
