@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import groupby
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,6 @@ INSULTS = (
 
 LABELLED_ROWS = 10_000
 
-_LONGEST_WORD = 40
 _SKETCH_SIZE = 32
 
 
@@ -58,8 +58,7 @@ def learn_insults(
     texts = stage(texts.where("text is not null").select("doc_id", "toxic", F.inline(F.array(summary))))
 
     grouped = texts.join(F.broadcast(_originals(texts)), "doc_id", "left")
-    uses = grouped.select(F.coalesce("original_id", "doc_id"), "toxic", F.explode("words").alias("word"))
-    uses = uses.where(F.length("word") <= _LONGEST_WORD).distinct()
+    uses = grouped.select(F.coalesce("original_id", "doc_id"), "toxic", F.explode("words").alias("word")).distinct()
     counts = uses.groupBy("word").agg(F.expr("count_if(toxic) as n_toxic"), F.expr("count_if(not toxic) as n_other"))
     telling = counts.where(F.col("n_toxic") >= F.greatest(F.lit(min_votes), min_odds * F.col("n_other")))
     return sorted(row.word for row in telling.collect())
@@ -99,6 +98,13 @@ def _any_of(terms: Iterable[str]) -> str:
     """A pattern in which terms share their beginnings, so that a long list matches about as fast as a short one."""
     branches = []
     for first, alike in groupby(sorted(set(terms)), lambda term: term[:1]):
-        cases = "".join(rf"\x{{{ord(case):x}}}" for case in sorted({first, first.upper()}) if len(case) == 1)
-        branches.append(f"[{cases}]{_any_of(term[1:] for term in alike)}" if first else "")
+        alike = list(alike)
+        shared = commonprefix(alike)
+        rest = _any_of(term[len(shared) :] for term in alike) if first else ""
+        branches.append("".join(map(_in_any_case, shared)) + rest)
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+def _in_any_case(letter: str) -> str:
+    cases = "".join(rf"\x{{{ord(case):x}}}" for case in sorted({letter, letter.upper()}) if len(case) == 1)
+    return f"[{cases}]"

@@ -84,8 +84,7 @@ WITH RECURSIVE texts AS (
     SELECT DISTINCT original_id, toxic, unnest(words) AS word
     FROM labelled JOIN (SELECT doc_id, min(other_id) AS original_id FROM reached GROUP BY doc_id) USING (doc_id)
 ), insults AS (
-    SELECT word FROM uses WHERE length(word) <= 40
-    GROUP BY word HAVING count_if(toxic) >= greatest(5, 9 * count_if(NOT toxic))
+    SELECT word FROM uses GROUP BY word HAVING count_if(toxic) >= greatest(5, 9 * count_if(NOT toxic))
     UNION SELECT unnest([
         'bastard', 'clown', 'cretin', 'disgusting', 'dumbass', 'idiot', 'imbecile', 'jerk', 'loser',
         'moron', 'pathetic', 'scum', 'scumbag', 'stupid', 'trash', 'worthless'])

@@ -61,5 +61,12 @@ def test_what_labels_teach_rejects_unlabelled_abuse_too(spark, tmp_path):
     assert rows_of(kept, "doc_id") == [(n,) for n in range(0, 16, 2)]
 
 
+def test_an_insult_of_any_length_is_learnt(spark):
+    rng, compound = random.Random(24), "grömpsnarv" * 8
+    docs = documents(spark, [(n, " ".join([*prose(rng, 60), compound])) for n in range(6)])
+    assert learn_insults(docs, labels_of(spark, [(n, 1) for n in range(6)])) == [compound]
+    assert rows_of(docs.select(insult_count(F.col("text"), [compound, "z" * 5_000]))) == [(1,)] * 6
+
+
 def test_no_labels_teach_nothing(spark):
     assert learn_insults(documents(spark, [(1, "text")]), labels_of(spark, [])) == []
