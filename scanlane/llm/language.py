@@ -98,7 +98,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judging each whole `text` and nothing else.
 
     The score grows with the margins by which the family and the language won. A text that is null or
-    has no letter, or any text if the model learnt nothing, is "und" with score 0.
+    has no letter, or any text if the model learnt nothing, is "und" with score 0. On a complete tie the
+    first language in alphabetical order wins. A very long text is held whole, at some thirty times its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.families, model.machines))
 

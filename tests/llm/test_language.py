@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scanlane.llm.language import identify_languages, train_language_model
+from scanlane.llm.language import LanguageModel, identify_languages, train_language_model
+from scanlane.llm.linear_svm import DIMENSIONS, features, fit, letter_runs
 from scanlane.llm.queries import predicted_languages, read
 from tests.llm.corpus import assert_clashing_columns_kept, documents, with_clashing_columns, with_odd_rows, words
 from tests.support import read_rows, rows_of
@@ -78,3 +79,47 @@ def test_any_number_of_labels_can_be_learnt(spark, examples, expected):
 
 def test_no_documents_give_no_rows(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
+
+
+def dense(vector):
+    present, values = vector
+    return np.bincount(present, values, DIMENSIONS)
+
+
+def test_a_machine_has_the_weights_that_plain_gradient_descent_finds():
+    rng = np.random.default_rng(7)
+    points, signs = rng.normal(size=(60, 12)), [1] * 20 + [-1] * 40
+    points[:20] += 0.7
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    costs = np.array([4 * 60 / signs.count(sign) for sign in signs])
+    signed, weights = (points.T * signs).T, np.zeros(12)
+    for _ in range(5_000):
+        weights -= 0.005 * (weights - (costs * np.maximum(1 - signed @ weights, 0)) @ signed)
+    examples = [(np.arange(12), point.astype(np.float32)) for point in points]
+    assert np.allclose(fit(examples, signs, cost=4, epochs=300)[:12], weights, atol=1e-3)
+
+
+def test_predictions_are_those_of_playing_every_machine_in_turn(spark, sample_dir, model):
+    def winner(family, rivals, vector):
+        def record(rival):
+            contests = [key for key in model.machines if key[0] == family and rival in key[1:]]
+            margins = [model.machines[key] @ vector * (1 if key[1] == rival else -1) for key in contests]
+            return sum(margin > 0 for margin in margins), min(margins, default=0)
+
+        return max(rivals, key=record)
+
+    def predicted(text):
+        vector = dense(features(letter_runs(text.encode())))
+        family = winner("", model.families, vector)
+        return winner(family, model.families[family], vector)
+
+    texts = [" ".join(["a", *words(row["text"])[:3]]) for row in read_rows(sample_dir, "documents")[:300]]
+    result = identify_languages(documents(spark, enumerate(texts)), model)
+    assert rows_of(result, "doc_id", "lang_pred") == list(enumerate(map(predicted, texts)))
+
+
+def test_a_complete_tie_goes_to_the_first_language(spark):
+    contests = [("", "Germanic", "Romance"), ("Germanic", "de", "en")]
+    undecided = dict.fromkeys(contests, np.zeros(DIMENSIONS, np.float32))
+    model = LanguageModel({"Germanic": ["de", "en"], "Romance": ["fr"]}, undecided)
+    assert rows_of(identify_languages(documents(spark, [(1, "word")]), model), "lang_pred", "score") == [("de", 0.25)]

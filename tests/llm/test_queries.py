@@ -1,13 +1,14 @@
 """The corpus queries against their SQL, their plans, and the loss of shuffle output."""
 
 import re
+import zlib
 
 import duckdb
 import pytest
 
 from scanlane.llm import queries, sql
 from scanlane.queries.dataset import locate
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows, rows_of
 from tests.test_lost_executors import losing_shuffles
 
 STATEMENTS = {
@@ -32,6 +33,12 @@ def test_query_matches_its_sql(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir), stated(query, sample_dir))
 
 
+def test_sharded_documents_carry_the_size_and_checksum_of_their_text(spark, sample_dir):
+    texts = {row["doc_id"]: (row["text"] or "").encode() for row in read_rows(sample_dir, "documents")}
+    result = rows_of(queries.document_shards(spark, sample_dir), "doc_id", "size", "text_crc32")
+    assert result == sorted((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items())
+
+
 @pytest.mark.parametrize("query", [queries.deduplicated_passages, queries.archived_pages])
 def test_query_survives_the_loss_of_its_shuffles(spark, sample_dir, query):
     with losing_shuffles(spark) as lost:
