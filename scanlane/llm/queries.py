@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 
 from scanlane.llm.bpe import encode_documents
 from scanlane.llm.chat import format_chats
-from scanlane.llm.columns import words
+from scanlane.llm.columns import let, long_array, words
 from scanlane.llm.decontamination import find_contamination
 from scanlane.llm.insults import INSULTS, learn_insults
 from scanlane.llm.jaccard import similarity_components
 from scanlane.llm.language import identify_languages, train_language_model
 from scanlane.llm.lines import remove_repeated_chunks
+from scanlane.llm.packing import ID_BYTES, Packing, pack_documents
 from scanlane.llm.quality import FORM_RULES, REPETITIVE, TOO_SHORT, Rule, abuse_rule, cascade, judge_quality
 from scanlane.llm.sharding import assign_shards
 from scanlane.llm.substrings import remove_repeated_passages
+from scanlane.llm.vector_codes import encode_vectors, train_codebooks
+from scanlane.llm.vectors import fixed_point
 from scanlane.llm.warc import read_archive, write_archive
+from scanlane.llm.whitening import Moments, fit_whitening, identity_error, whiten
+from scanlane.operators.skew import join_groups
 from scanlane.queries.dataset import locate, trial_output
 from scanlane.session import spread
 from scanlane.sources.folders import Folder
+from scanlane.sources.scratch import stage
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 

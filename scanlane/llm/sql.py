@@ -187,3 +187,49 @@ SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce
 FROM worded LEFT JOIN hits USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
+
+_NEAREST_ENTRIES = """
+nearest{round} AS MATERIALIZED (
+    SELECT row_no, part, points.v, min({{
+        'error': (list_inner_product(points.v, points.v) - 2 * list_inner_product(points.v, book.v)
+            + list_inner_product(book.v, book.v))::BIGINT,
+        'entry': entry}}) AS best
+    FROM points JOIN book{round} AS book USING (part) GROUP BY ALL
+)"""
+
+_MOVED_ENTRIES = """
+book{next} AS MATERIALIZED (
+    SELECT part, entry, coalesce(moved.v, book.v) AS v
+    FROM book{round} AS book LEFT JOIN (
+        SELECT part, entry, list(mean ORDER BY place) AS v
+        FROM (
+            SELECT part, entry, place, floor(sum(x) / count(*)) AS mean
+            FROM (SELECT part, best.entry AS entry, unnest(v) AS x, unnest(range(len(v))) AS place FROM nearest{round})
+            GROUP BY ALL
+        )
+        GROUP BY ALL
+    ) AS moved USING (part, entry)
+),"""
+
+_FOUR_ROUNDS = "".join(f"{_NEAREST_ENTRIES},{_MOVED_ENTRIES}".format(round=n, next=n + 1) for n in range(4))
+
+EMBEDDING_CODES = f"""
+WITH kept AS MATERIALIZED (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS whole,
+        row_number() OVER (ORDER BY vec_id NULLS LAST, embedding) - 1 AS row_no
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), points AS MATERIALIZED (
+    SELECT row_no, part, whole[part * len(whole) // 4 + 1 : (part + 1) * len(whole) // 4] AS v
+    FROM kept, range(4) AS parts(part)
+), book0 AS (
+    SELECT part, row_no AS entry, v FROM points WHERE row_no < 256
+),{_FOUR_ROUNDS}{_NEAREST_ENTRIES.format(round=4)}, coded AS (
+    SELECT row_no, string_agg(printf('%02x', best.entry), '' ORDER BY part) AS code, sum(best.error)::BIGINT AS error
+    FROM nearest4 GROUP BY row_no
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(array_to_string(v::BIGINT[], ','), ',' ORDER BY part, entry)) FROM book4)
+        AS codebooks_sha256
+FROM kept JOIN coded USING (row_no)
+"""

@@ -18,12 +18,13 @@ STATEMENTS = {
     queries.rendered_chats: sql.RENDERED_CHATS,
     queries.deduplicated_passages: sql.DEDUPLICATED_PASSAGES,
     queries.benchmark_hits: sql.BENCHMARK_HITS,
+    queries.embedding_codes: sql.EMBEDDING_CODES,
 }
 
 
 def stated(query, data_dir):
     connection = duckdb.connect()
-    for table in ("documents", "pages", "conversations", "benchmark", "labels"):
+    for table in ("documents", "pages", "conversations", "benchmark", "labels", "embeddings"):
         connection.read_parquet(locate(data_dir, table)).create_view(table)
     return connection.sql(STATEMENTS[query]).to_arrow_table()
 
