@@ -58,8 +58,13 @@ def largest_groups(groups: DataFrame, keys: Sequence[str], size: Column) -> HotK
     return HotKeys(tuple(row[0] for row in large.select(F.xxhash64(*keys)).collect()))
 
 
-def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The hot keys of any table, estimated from a sample that has about 100 rows of each."""
+def frequent_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> HotKeys:
+    """The hot keys of any table, estimated from a sample that has about 100 rows of each.
+
+    A table whose `n_rows` are known to be too few for any key to be hot is not read.
+    """
+    if n_rows is not None and n_rows < _hot_key_rows(rows):
+        return HotKeys()
     share = min(100 / _hot_key_rows(rows), 1.0)
     counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
     return largest_groups(counts, keys, F.col("count") / share)

@@ -169,7 +169,7 @@ def list_superseded(
     warehouse = Warehouse(spark, output)
     tables, marks = map(warehouse.versioned, Folder(spark, warehouse.root).children()), warehouse.ledger(ledger)
     snapshots = [path for table in tables for path in table.superseded(keep_snapshots).values()]
-    holders = marks, marks.workers, warehouse.topic, RetryQueue(warehouse), Publisher(warehouse)
+    holders = marks, marks.workers, warehouse.topic, *RetryQueue.all_in(warehouse), Publisher(warehouse)
     return snapshots + [folder.path for holder in holders for folder in holder.superseded()]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -28,8 +28,8 @@ from scanlane.session import concurrently
 from scanlane.sources.folders import Folder
 from scanlane.sources.ledger import Ledger, LostRace
 from scanlane.sources.progress import checked_name
-from scanlane.sources.scratch import stage, staging_scope, write_each
-from scanlane.sources.tables import read_table
+from scanlane.sources.scratch import stage_observed, staging_scope, write_each
+from scanlane.sources.tables import Table, read_table
 from scanlane.sources.warehouse import Warehouse
 
 # Judges a batch against the ledger's marks, if there are any. After a lost race it is called again,
@@ -67,9 +67,9 @@ class Worker:
     `outcomes`. It ignores its own mark, so after a failure at any point, judging the unanswered
     deliveries again decides the same and fills in what is missing.
 
-    Workers with outputs of their own can use one ledger at the same time. Of two that mark an id, the
-    later one loses and judges again. On a shared ledger, marks therefore go before the store, so that
-    the loser has stored nothing.
+    Any number of workers can use one ledger at the same time, and if each has a `name`, also one output.
+    Of two that mark an id, the later one loses and judges again. On a shared ledger, marks therefore go
+    before the store, so that the loser has stored nothing.
     """
 
     warehouse: Warehouse
@@ -108,8 +108,9 @@ class Worker:
     def consume(self, deliveries: DataFrame, batch_id: int | None = None, known_new: bool = False) -> None:
         """Judge recorded deliveries, however late, with `delivered_at` as the clock, and commit them."""
         with self.batch(batch_id) as batch:
-            span = time_span(deliveries, "delivered_at")
-            prepared = stage(self.prepare(self._unanswered(deliveries)))
+            times = "unix_micros(min(delivered_at)) as first", "unix_micros(max(delivered_at)) as last"
+            prepared, seen = stage_observed(self.prepare(self._unanswered(deliveries)), *times)
+            span = None if seen["first"] is None else (seen["first"], seen["last"])
             judge = self.judging(prepared, lambda marks: partial(dedup_ttl, ttl_seconds=self.ttl_seconds, ledger=marks))
             self.commit(judge, span, batch, known_new)
 
@@ -178,7 +179,7 @@ class Worker:
 
     def _has_ledger_to_itself(self) -> bool:
         in_own_output = self.ledger.folder.path == self.warehouse.path("ledger")
-        return in_own_output and self.ledger.workers.folder.children() == [self.identity]
+        return not self.name and in_own_output and self.ledger.workers.folder.children() == [self.identity]
 
     def _store(self, judged: DataFrame, known_new: bool) -> None:
         warehouse, records, results = self.warehouse, processed_records(judged), []
@@ -188,15 +189,15 @@ class Worker:
             results.append((warehouse.store, records))
         if self.sinks.audit:
             results.append((warehouse.audit.written_by("worker"), audit_worker(judged)))
-        concurrently(
-            warehouse.spark, *(partial(table.append, rows, known_new=known_new) for table, rows in results)
-        )
+        concurrently(warehouse.spark, *(partial(self._append, *result, known_new) for result in results))
 
     def _acknowledge(self, judged: DataFrame, batch: Batch, known_new: bool) -> None:
         if self.sinks.outcomes:
             origin = {"worker": F.lit(self.label), "batch_id": F.lit(batch.batch_id), "batch_no": F.lit(batch.batch_no)}
-            outcomes = judged.withColumns(origin)
-            batch.counts = self.warehouse.outcomes.append(outcomes, known_new=known_new, metrics=OUTCOME_COUNTS)
+            batch.counts = self._append(self.warehouse.outcomes, judged.withColumns(origin), known_new, OUTCOME_COUNTS)
+
+    def _append(self, table: Table, rows: DataFrame, known_new: bool, metrics: Sequence[str] = ()) -> dict:
+        return table.append(rows, known_new=known_new, beside_others=bool(self.name), metrics=metrics)
 
     def _unanswered(self, deliveries: DataFrame) -> DataFrame:
         """Leave out those that have an outcome, unless the step failed on them: it may have been repaired."""

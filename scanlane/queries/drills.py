@@ -88,23 +88,22 @@ def consume_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
     One gets the even minutes and one the odd. Both check the ledger before either stores a mark, so one has
     to lose the ids that they share. Marks outlast the whole table.
     """
-    deliveries, location = load(spark, data_dir, "deliveries"), trial_output(spark)
+    deliveries, warehouse = load(spark, data_dir, "deliveries"), Warehouse(spark, trial_output(spark))
     first, last = time_span(deliveries, "delivered_at") or (0, 0)
     ttl_seconds, start_line = (last - first) // SECOND_US + TTL_SECONDS, Barrier(2)
-    upkeep.create_ledger(spark, location)
+    location = upkeep.create_ledger(spark, trial_output(spark)).folder.path
 
-    def work(number: int) -> DataFrame:
-        warehouse, ledger = Warehouse(spark, trial_output(spark)), _RacingLedger(spark, location, start_line)
+    def work(number: int) -> None:
+        ledger = _RacingLedger(spark, location, start_line)
         share = deliveries.where(F.pmod(period_no("delivered_at", 60 * SECOND_US), 2) == number - 1)
         try:
             Worker(warehouse, ledger, ttl_seconds=ttl_seconds, name=f"worker-{number}").consume(share)
         except Exception:
             start_line.abort()
             raise
-        return warehouse.outcomes.read()
 
-    outcomes = reduce(DataFrame.unionByName, concurrently(spark, partial(work, 1), partial(work, 2)))
-    return outcomes.groupBy(sender_event_id()).agg(
+    concurrently(spark, partial(work, 1), partial(work, 2))
+    return warehouse.outcomes.read().groupBy(sender_event_id()).agg(
         F.count("*").alias("deliveries"),
         F.size(F.collect_set("worker")).alias("workers"),
         F.count_if(F.col("outcome") == "processed").alias("processed"),

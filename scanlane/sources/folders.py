@@ -80,6 +80,15 @@ class Folder:
         _made.add(self.qualified)
         return True
 
+    def absorb(self, draft: Folder) -> None:
+        """Move a draft's files here, each into its own partition, whoever else adds files meanwhile."""
+        self.create()
+        for name in draft.children():
+            if "=" not in name:
+                (draft / name).move_to(self / name)
+            elif not (self / name).claim(draft / name):
+                (self / name).absorb(draft / name)
+
     def discard(self) -> None:
         """Remove this if it was made in this run. What earlier runs left is for the user to remove."""
         if (made := self.qualified) in _made:

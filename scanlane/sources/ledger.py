@@ -190,7 +190,8 @@ class Ledger:
             # In this order, a worker that registers in between cannot have marks in these versions.
             versions, horizon = self.versions(), self.horizon()
             stale = any(version.marks and version.first_expiry_us <= horizon for version in versions)
-            if (len(versions) < 2 and not stale) or self._merge(versions, horizon):
+            done = not stale and [version.buckets for version in versions] == [self._buckets(versions, horizon)]
+            if done or self._merge(versions, horizon):
                 return horizon
 
     def superseded(self) -> list[Folder]:
@@ -222,11 +223,13 @@ class Ledger:
                 marks = bucketed if marks is None else marks.unionByName(bucketed)
         return None if marks is None else marks.where(F.col("expires_at") > instant(moment_us))
 
-    def _merge(self, versions: Sequence[Version], horizon_us: int) -> bool:
+    def _buckets(self, versions: Sequence[Version], horizon_us: int) -> int:
         per_bucket = int(self.spark.conf.get(BUCKET_SETTING, str(_DEFAULT_MARKS_PER_BUCKET)))
         total = sum(version.marks for version in versions if version.last_expiry_us > horizon_us)
-        buckets = min(-(-total // per_bucket), MOST_BUCKETS)
-        return self._commit(self._scan(versions, horizon_us), buckets, replaces=set(versions))
+        return min(max(-(-total // per_bucket), 1), MOST_BUCKETS)
+
+    def _merge(self, versions: Sequence[Version], horizon_us: int) -> bool:
+        return self._commit(self._scan(versions, horizon_us), self._buckets(versions, horizon_us), replaces=versions)
 
     def _commit(
         self,

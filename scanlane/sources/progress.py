@@ -17,6 +17,11 @@ def checked_name(name: str) -> str:
     return name
 
 
+def own_name(folder: str, worker: str | None) -> str:
+    """The name of a folder of which each named worker has its own."""
+    return f"{folder}-{checked_name(worker)}" if worker else folder
+
+
 class Progress:
     """A JSON value with one writer. Each change is a new numbered note, so a crash leaves the old one or the new."""
 

@@ -10,7 +10,7 @@ from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlane.session import apply_defaults, concurrently
+from scanlane.session import apply_defaults, concurrently, observed
 from scanlane.sources.buckets import MOST_BUCKETS, read_bucketed, write_bucketed
 from scanlane.sources.folders import Folder, OwnFolder
 
@@ -55,6 +55,13 @@ def stage(df: DataFrame) -> DataFrame:
     return _write(df, _stage_folder(df.sparkSession))
 
 
+def stage_observed(df: DataFrame, *metrics: str) -> tuple[DataFrame, dict]:
+    """Like `stage`, but also return named SQL aggregates of the rows, which cost no pass of their own."""
+    staged = []
+    values = observed(df, metrics, lambda rows: staged.append(stage(rows)))
+    return staged[0], values
+
+
 def stage_bucketed(df: DataFrame, key: str) -> DataFrame:
     """Like `stage`, for wide rows that several joins on `key` need. They are shuffled here and in none of those."""
     spark = df.sparkSession

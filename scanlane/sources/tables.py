@@ -69,7 +69,7 @@ def by_day(df: DataFrame, layout: Layout) -> DataFrame:
 
 
 class Table:
-    """An append-only Parquet table that has one writer at a time."""
+    """An append-only Parquet table."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -108,10 +108,13 @@ class Table:
         days = rows.groupBy(utc_day(time)).agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time)))
         return self._within([(first - reach, last + reach) for day, first, last in days.collect() if day])
 
-    def append(self, rows: DataFrame, *, known_new: bool = False, metrics: Sequence[str] = ()) -> dict:
+    def append(
+        self, rows: DataFrame, *, known_new: bool = False, beside_others: bool = False, metrics: Sequence[str] = ()
+    ) -> dict:
         """Add the rows whose key is not stored yet, so that a rerun completes an interrupted one.
 
-        `known_new` skips the look at what is stored. Returns the `metrics`, SQL aggregates of the added rows.
+        `known_new` skips the look at what is stored. Writers with different keys can append at the same time
+        if all of them say `beside_others`. Returns the `metrics`, SQL aggregates of the added rows.
         """
         layout = self.layout
         rows = conform(rows, layout)
@@ -119,9 +122,10 @@ class Table:
             stored = self.around(rows) if layout.time else self.read()
             if stored is not None:
                 rows = join_with_nulls(rows, stored.select(*layout.key), layout.key, "left_anti")
+        rows, write = by_day(rows, layout) if layout.day else rows, self._write_aside if beside_others else self._write
         if metrics:
-            return observed(self._regrouped(rows), metrics, self._write)
-        self._write(self._regrouped(rows))
+            return observed(rows, metrics, write)
+        write(rows)
         return {}
 
     def _within(self, spans: Sequence[tuple[int, int]]) -> DataFrame | None:
@@ -136,8 +140,15 @@ class Table:
         firsts, lasts = zip(*spans)
         return stored.where(F.col(layout.time).between(instant(min(firsts)), instant(max(lasts))))
 
-    def _regrouped(self, rows: DataFrame) -> DataFrame:
-        return by_day(rows, self.layout) if self.layout.day else rows
+    def _write_aside(self, rows: DataFrame) -> None:
+        """A write ends by clearing the pending files of every writer of its folder, so this one takes its own."""
+        folder = Folder(self.spark, self.path)
+        draft = folder.new_child("_draft")
+        try:
+            Table(self.spark, draft.path, self.layout)._write(rows)
+            folder.absorb(draft)
+        finally:
+            draft.remove()
 
     def _write(self, rows: DataFrame) -> None:
         day = self.layout.day

@@ -21,26 +21,39 @@ from scanlane.operators.retries import Backoff
 from scanlane.schemas import WAITING_RETRIES
 from scanlane.session import observed
 from scanlane.sources.folders import Folder
-from scanlane.sources.progress import Progress
+from scanlane.sources.progress import Progress, own_name
 from scanlane.sources.tables import conform, empty_table, stream_notes
 from scanlane.sources.warehouse import Warehouse
 
+_TABLE = "waiting_retries"
 _ALARM_SECONDS = 0.2
 # A repeated batch reads its calls again, so the last few are kept.
 _KEPT_CALLS = 8
 
 
 class RetryQueue:
-    """Keeps `waiting_retries`, and with `max_attempts` also fills `dead_letters`."""
-
-    def __init__(self, warehouse: Warehouse, backoff: Backoff = Backoff(), max_attempts: int | None = None):
+    """Keeps `waiting_retries`, or a named worker's own, and with `max_attempts` also fills `dead_letters`."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        backoff: Backoff = Backoff(),
+        max_attempts: int | None = None,
+        worker: str | None = None,
+    ):
         if max_attempts is not None and max_attempts < 1:
             raise ValueError("max_attempts must be at least 1")
-        self.warehouse, self.backoff, self.max_attempts = warehouse, backoff, max_attempts
-        self.folder = Folder(warehouse.spark, warehouse.path("waiting_retries"))
+        self.warehouse, self.backoff, self.max_attempts, self.worker = warehouse, backoff, max_attempts, worker
+        self.folder = Folder(warehouse.spark, warehouse.path(own_name(_TABLE, worker)))
         self._progress = Progress(self.folder / "_progress")
-        self._calls, self._called = Folder(warehouse.spark, warehouse.checkpoint("retry_calls")), deque()
-        self._next_due_us = self._earliest()
+        self._calls = Folder(warehouse.spark, warehouse.checkpoint(own_name("retry_calls", worker)))
+        self._called, self._next_due_us = deque(), self._earliest()
+
+    @classmethod
+    def all_in(cls, warehouse: Warehouse) -> list[RetryQueue]:
+        """The queues of all workers that write to an output."""
+        names = (name.partition("-") for name in Folder(warehouse.spark, warehouse.root).children())
+        return [cls(warehouse, worker=worker) for table, _, worker in names if table == _TABLE]
 
     def read(self) -> DataFrame:
         """The next delivery of each message that is waiting, with its payload and `due_at`."""
@@ -164,7 +177,7 @@ class RetryQueue:
             "delivered_at as last_failed_at",
             "bigint(attempt) * octet_length(data) as wasted_bytes",
         )
-        self.warehouse.dead_letters.append(letters)
+        self.warehouse.dead_letters.append(letters, beside_others=bool(self.worker))
 
 
 def _place(due_us: int, batch_id: int) -> str:

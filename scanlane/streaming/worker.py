@@ -24,7 +24,8 @@ from scanlane.operators.steps import Step
 from scanlane.plans.worker import Sinks, Worker
 from scanlane.schemas import DELIVERIES, MESSAGES, TTL_SECONDS
 from scanlane.sources.commit_source import offset_of
-from scanlane.sources.scratch import stage
+from scanlane.sources.progress import own_name
+from scanlane.sources.scratch import stage_observed
 from scanlane.sources.tables import stream_notes, stream_table
 from scanlane.sources.topic import Topic
 from scanlane.sources.warehouse import Warehouse
@@ -51,6 +52,7 @@ def start_live_worker(
     audit: bool = False,
     audit_batches: bool = False,
     follow_commits: bool = False,
+    trim: bool = False,
     release_when_idle: bool = False,
     drain: bool = False,
     max_files: int | None = None,
@@ -80,6 +82,7 @@ def start_live_worker(
         audit: Also write the steps to `audit`.
         audit_batches: Also write each batch's counts and duration to `batch_audit`.
         follow_commits: Subscribe to the commits of a topic that intake writes, instead of listing its files.
+        trim: When following commits, give up those that all subscriptions have consumed.
         release_when_idle: Release expired marks even while no message comes. Such a job cannot drain.
         drain: Stop once everything that has landed or is due is done. Later retries wait for the next start.
         max_files: The most files, or commits if those are followed, to take into one micro-batch.
@@ -98,7 +101,7 @@ def start_live_worker(
     step = scoring_step(model) if model else step
     worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, step, name, kind="live")
     backoff = Backoff(first_wait_seconds, wait_factor, longest_wait_seconds)
-    queue, source = RetryQueue(warehouse, backoff, max_attempts) if retry else None, Topic(spark, topic)
+    queue, source = RetryQueue(warehouse, backoff, max_attempts, name) if retry else None, Topic(spark, topic)
     if follow_commits:
         source.subscribe(worker.identity)
         stream = stream_notes(source.manifest, "commit", max_files)
@@ -114,6 +117,8 @@ def start_live_worker(
             return batch.where("position is not null").drop("call", "now_us")
         notes = batch.where("commit is not null").collect()
         places = source.take(worker.identity, [offset_of(note.commit) for note in notes])
+        if trim:
+            source.trim()
         return _as_deliveries(source.read_commits(places), placed=bool(places))
 
     def on_batch(batch: DataFrame, batch_id: int, known_new: bool) -> None:
@@ -133,7 +138,7 @@ def start_live_worker(
         queue.call_if_due()
     # Spark records a batch's time in the checkpoint, so a repeated batch gets the same one.
     timed = stream.withColumn("now_us", F.unix_micros(F.current_timestamp()))
-    query = start(each_batch(timed, on_batch), warehouse, "worker", drain and not feeds_itself, interval)
+    query = start(each_batch(timed, on_batch), warehouse, own_name("worker", name), drain and not feeds_itself, interval)
     if on_wall_clock and not drain and not feeds_itself:
         queue.keep_calling(query)
     return stop_when_idle(query) if drain and feeds_itself else query
@@ -150,8 +155,9 @@ def _consume_at(
         # A step may decide otherwise the second time, so what a repeated batch has answered stands.
         repeated = not known_new and not (answered := outcomes.read_between(now, now)).isEmpty()
         fresh = offered.join(answered, key, "left_anti") if repeated else offered
-        prepared = stage(worker.prepare(fresh, "published_at", *(["first_failed_at"] if queue else [])))
-        hot = frequent_keys(prepared.where("event_id is not null"), ["event_id"])
+        prepared = worker.prepare(fresh, "published_at", *(["first_failed_at"] if queue else []))
+        prepared, seen = stage_observed(prepared, "count(event_id) as keyed")
+        hot = frequent_keys(prepared.where("event_id is not null"), ["event_id"], seen["keyed"])
         judge = worker.judging(prepared, lambda marks: partial(dedup_at, hot=hot, held=marks), hot, known_new)
         judged = worker.commit(judge, (now, now), batch, known_new)
         if not queue:
@@ -207,4 +213,4 @@ def start_replay_worker(
     warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit, batch_audit=audit_batches)
     worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, name=name, kind="replay")
     stream = stream_table(spark, deliveries, DELIVERIES, max_files)
-    return start(each_batch(stream, worker.consume), warehouse, "replay_worker", drain)
+    return start(each_batch(stream, worker.consume), warehouse, own_name("replay_worker", name), drain)

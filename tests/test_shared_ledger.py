@@ -14,6 +14,7 @@ from scanlane.plans.worker import run_worker, score_deliveries
 from scanlane.schemas import DELIVERIES, LEDGER, MESSAGES
 from scanlane.sources.folders import Folder
 from scanlane.sources.ledger import BUCKET_SETTING, Ledger, Version, full_tier
+from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming.worker import start_live_worker
 from tests.support import at, frame, payload, rows_of, write_table
 from tests.test_ledger import delivery, outcomes_in
@@ -95,6 +96,25 @@ def test_the_loser_of_a_race_stores_nothing_for_it_and_steps_nothing_twice(
     assert ids_on_disk(ledger) == ["A", "A", "B", "C"]
 
 
+def test_live_workers_side_by_side_fill_one_store_with_each_id_once(spark, tmp_path, output, ledger):
+    queries = []
+    for name in "abc":
+        for batch in range(3):
+            ids = [f"{name}{batch}", *(f"shared{batch + step}" for step in range(3))]
+            rows = [(f"{name}{batch}{each}", None, at(), payload(event_id=each)) for each in ids]
+            write_table(tmp_path / name / f"{batch}.parquet", MESSAGES, rows)
+        options = {"ledger": ledger.folder.path, "name": name, "store": True, "max_files": 1, "drain": True}
+        queries.append(start_live_worker(spark, str(tmp_path / name), output, audit_batches=True, **options))
+    for query in queries:
+        query.awaitTermination()
+    warehouse = Warehouse(spark, output)
+    stored = [event_id for (event_id,) in rows_of(warehouse.store.read(), "event_id")]
+    assert stored == sorted(set(stored)) == ids_on_disk(ledger) and len(stored) == 9 + 5
+    written = warehouse.outcomes.read().groupBy("worker", "batch_no").count()
+    assert rows_of(written) == rows_of(warehouse.batch_audit.read(), "worker", "batch_no", "deliveries")
+    assert rows_of(written, "count") == [(4,)] * 9 and len(ledger.versions()) < 8
+
+
 def test_a_dead_worker_blocks_no_other_and_its_rerun_adds_nothing_twice(ledger, work, fail_once, before_next_commit):
     rows = delivery("A", 1), delivery("B", 1)
     before_next_commit(lambda: (work("early", delivery("C", 0)), fail_once("store")))
