@@ -177,7 +177,9 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _integer_embeddings(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
-    return read(spark, data_dir, "embeddings").withColumn("embedding", fixed_point(F.col("embedding"), 1024, offset))
+    """Staged, because every filter of every pass would otherwise convert the entries again."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return stage(embeddings.withColumn("embedding", fixed_point(F.col("embedding"), 1024, offset)))
 
 
 def _deviation(moments: Moments) -> Column:
