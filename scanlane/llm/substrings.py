@@ -72,6 +72,8 @@ def repeated_spans(
 ) -> DataFrame:
     """`doc_id` and the sorted, possibly overlapping `spans` of words that repeat earlier windows.
 
+    `doc_id` is read as a 64-bit integer. A very long text is held whole, at some twenty times its size.
+
     Args:
         window: The words in a window.
         minimiser_words: The words in a minimiser. Fewer mean less to shuffle but less even buckets.

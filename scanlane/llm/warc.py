@@ -58,7 +58,8 @@ def write_archive(
     The payload is the html in UTF-8, and empty if that is null. Of pages with equal payloads, the one
     with the least id is a response and the others revisit it. A row without `page_id` is always a
     response, and repeated rows give records that differ only in their record id. Other columns are
-    not stored. If the write fails, nothing appears at `path`.
+    not stored. A very long page is held whole, at a few times its size. If the write fails, nothing appears
+    at `path`.
 
     Args:
         path: A folder that does not exist yet, on a file system that Spark and PyArrow both reach.
@@ -107,7 +108,7 @@ def read_archive(spark: SparkSession, path: str, *, with_payload: bool = True) -
     """One row for each page record of the files in the manifest; see `RECORDS`.
 
     A revisit has no `payload`, but the size and digest of the one that it stands for. Files are
-    streamed, and reading fails if a record is damaged or a file lacks one.
+    streamed, and reading fails if a record is damaged, or a file lacks one or differs from its checksum.
     """
     declared = StructType([each for each in StructType.fromDDL(RECORDS) if with_payload or each.name != "payload"])
     uri, schema = Folder(spark, path).uri, to_arrow_schema(declared)
@@ -205,7 +206,20 @@ def _write_range(
 def _read_file(folder: FileSystem, entry: dict) -> Iterator[dict]:
     found = 0
     with folder.open_input_stream(entry["file"], compression=None, buffer_size=2**20) as file:
-        for found, page in enumerate(read_pages(file), 1):
+        for found, page in enumerate(read_pages(hashed := _HashedFile(file)), 1):
             yield {**page, "file": entry["file"]}
     if found != entry["n_records"]:
         raise ValueError(f"{entry['file']} has {found} records, but its manifest says {entry['n_records']}")
+    if hashed.checksum.hexdigest() != entry["sha256"]:
+        raise ValueError(f"{entry['file']} does not have the checksum in its manifest")
+
+
+class _HashedFile:
+    """Takes the checksum of what is read from a file."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self.checksum = file, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        self.checksum.update(content := self._file.read(size))
+        return content

@@ -96,6 +96,7 @@ def test_a_failed_write_leaves_nothing_and_a_finished_one_is_never_replaced(spar
     [
         (lambda content: content.replace(b"200 OK", b"201 OK"), "is damaged"),
         (lambda content: content[: content.rindex(b"WARC/1.1\r\nWARC-Type")], "its manifest says"),
+        (lambda content: content.replace(b"WARC-Date: ", b"WARC-Date: 1"), "checksum in its manifest"),
     ],
 )
 def test_reading_a_damaged_file_fails(spark, archive, output, damage, message):
