@@ -1,8 +1,12 @@
-"""The word list of the quality rule against abuse: how it is matched, and how labels extend it."""
+"""The score behind the quality rule against abuse: a sparse linear model over words, learnt from labels.
+
+Weights are whole points, up to 1,000 for a word that only toxic texts use, so a score does not depend on rounding.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 from os.path import commonprefix
 
@@ -13,41 +17,47 @@ from pyspark.sql import functions as F
 from scanlane.llm.columns import indexes, let
 from scanlane.sources.scratch import stage, staging_scope
 
-# Common English terms of abuse, in lower case.
-INSULTS = (
+# Common English terms of abuse, in lower case. They weigh 500 points even where no label teaches them.
+_INSULTS = (
     "bastard", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jerk", "loser",
     "moron", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
 )
+PRIOR_WEIGHTS = dict.fromkeys(_INSULTS, 500)
 
 LABELLED_ROWS = 10_000
 
 _SKETCH_SIZE = 32
 
 
-def insult_count(text: Column, insults: Iterable[str] = INSULTS) -> Column:
-    """The runs of letters that are one of the insults, in any case."""
-    terms = [insult.lower() for insult in insults if insult]
-    if not terms:
-        return F.lit(0)
-    # Matching the character before a word is far cheaper than looking behind at every position.
-    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(rf"\P{{L}}{_any_of(terms)}(?!\p{{L}})"))
+def abuse_score(text: Column, weights: Mapping[str, int] = PRIOR_WEIGHTS) -> Column:
+    """The summed weights of a text's runs of letters, in any case. A word without a weight counts nothing."""
+    weights = {word.lower(): weight for word, weight in weights.items() if word}
+    if not weights:
+        return F.lit(0).cast("bigint")
+    # Few words have a weight, so one pattern picks those out before any is looked up. Matching the character
+    # before a word is far cheaper than looking behind at every position.
+    found = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(rf"\P{{L}}({_any_of(weights)})(?!\p{{L}})"), 1)
+    table = F.from_json(F.lit(json.dumps(weights)), "map<string, bigint>")
+    points = F.transform(found, lambda word: F.coalesce(table[F.lower(word)], F.lit(0)))
+    return F.aggregate(points, F.lit(0).cast("bigint"), lambda total, more: total + more)
 
 
 @staging_scope()
-def learn_insults(
-    docs: DataFrame, labels: DataFrame, *, sample_rows: int = LABELLED_ROWS, min_votes: int = 5, min_odds: int = 9
-) -> list[str]:
-    """The words, of any language, that nearly only toxic documents use; sorted and in lower case.
+def learn_word_weights(
+    docs: DataFrame, labels: DataFrame, *, sample_rows: int = LABELLED_ROWS, min_votes: int = 5, min_odds: int = 3
+) -> dict[str, int]:
+    """The weight of each word, of any language and in lower case, that speaks for a document being toxic.
 
-    Each toxic text votes for all its words. Equal texts count as one, and so do near copies with the same
-    label, so the many copies of one toxic document cannot put its vocabulary on the list. Without toxic
-    texts the list is empty.
+    A word in t toxic and c other texts weighs 1000 * ((t - min_odds * c) / (t + c + 2)) ** 2, so one with
+    little or mixed evidence counts only together with others. Equal texts count as one, and so do near
+    copies with the same label, so the many copies of one toxic document cannot weigh up its vocabulary.
+    Without toxic texts, no word has a weight.
 
     Args:
         labels: Rows of `doc_id` and `toxic`. Nulls are ignored; of labels that disagree, toxic wins.
         sample_rows: The most labelled documents to learn from. They are drawn by a hash of their id.
-        min_votes: How many toxic texts must vote for a word.
-        min_odds: How many toxic texts must have it for each other text that does.
+        min_votes: How many toxic texts must have a word.
+        min_odds: How many toxic texts each other text with the word cancels.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     drawn = verdicts.orderBy(F.md5(F.col("doc_id").cast("string"))).limit(sample_rows)
@@ -60,8 +70,10 @@ def learn_insults(
     grouped = texts.join(F.broadcast(_originals(texts)), "doc_id", "left")
     uses = grouped.select(F.coalesce("original_id", "doc_id"), "toxic", F.explode("words").alias("word")).distinct()
     counts = uses.groupBy("word").agg(F.expr("count_if(toxic) as n_toxic"), F.expr("count_if(not toxic) as n_other"))
-    telling = counts.where(F.col("n_toxic") >= F.greatest(F.lit(min_votes), min_odds * F.col("n_other")))
-    return sorted(row.word for row in telling.collect())
+    lead, evidence = f"(n_toxic - {min_odds} * n_other)", "(n_toxic + n_other + 2)"
+    telling = counts.where(f"n_toxic >= {min_votes} and {lead} > 0")
+    weighed = telling.selectExpr("word", f"1000 * {lead} * {lead} div ({evidence} * {evidence}) as weight")
+    return dict(sorted(weighed.where("weight > 0").collect()))
 
 
 def _sketch(words: Column) -> Column:

@@ -9,7 +9,7 @@ The default thresholds loosely follow Rae et al., "Scaling Language Models" (202
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlane.llm.columns import let, preserving_columns
-from scanlane.llm.insults import INSULTS, insult_count
+from scanlane.llm.insults import PRIOR_WEIGHTS, abuse_score
 from scanlane.llm.text_measures import MEASURES
 from scanlane.sources.scratch import stage, staging_scope
 
@@ -58,12 +58,12 @@ def _per_word(measure: str, fails: Callable[[Column], Column]) -> Callable[[Meas
     return lambda of: let(F.try_divide(of[measure], of["n_words"]), fails)
 
 
-def abuse_rule(insults: Sequence[str] = INSULTS) -> Rule:
-    """Reject a text that has two of these words or more, and at least one in every thousand words."""
+def abuse_rule(weights: Mapping[str, int] = PRIOR_WEIGHTS, least_score: int = 900) -> Rule:
+    """Reject a text whose words score `least_score` points or more, and at least half a point on average."""
 
     def rejects(of: Measures) -> Column:
-        count = insult_count(of["text"], insults).cast("bigint")
-        return let(count, lambda n: (n >= 2) & (1000 * n >= of["n_words"]))
+        score = abuse_score(of["text"], weights)
+        return let(score, lambda points: (points >= least_score) & (2 * points >= of["n_words"]))
 
     return Rule("abusive", rejects)
 

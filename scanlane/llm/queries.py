@@ -11,7 +11,7 @@ from scanlane.llm.bpe import encode_documents
 from scanlane.llm.chat import format_chats
 from scanlane.llm.columns import let, long_array, words
 from scanlane.llm.decontamination import find_contamination
-from scanlane.llm.insults import INSULTS, learn_insults
+from scanlane.llm.insults import PRIOR_WEIGHTS, learn_word_weights
 from scanlane.llm.jaccard import similarity_components
 from scanlane.llm.language import identify_languages, train_language_model
 from scanlane.llm.lines import remove_repeated_chunks
@@ -43,11 +43,12 @@ def default_tokenizer() -> str:
 
 
 def corpus_rules(docs: DataFrame, data_dir: str) -> list[Rule]:
-    """The default quality rules. If the folder has a table `labels`, the insults that it teaches count too."""
+    """The default quality rules. If the folder has a table `labels`, the score of abuse is learnt from it."""
     spark = docs.sparkSession
     labelled = Folder(spark, locate(data_dir, "labels")).exists()
-    learnt = learn_insults(docs, read(spark, data_dir, "labels")) if labelled else []
-    return [*FORM_RULES, abuse_rule([*INSULTS, *learnt])]
+    learnt = learn_word_weights(docs, read(spark, data_dir, "labels")) if labelled else {}
+    priors = {word: weight for word, weight in PRIOR_WEIGHTS.items() if weight > learnt.get(word, 0)}
+    return [*FORM_RULES, abuse_rule(learnt | priors)]
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

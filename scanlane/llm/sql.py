@@ -83,15 +83,22 @@ WITH RECURSIVE texts AS (
 ), uses AS (
     SELECT DISTINCT original_id, toxic, unnest(words) AS word
     FROM labelled JOIN (SELECT doc_id, min(other_id) AS original_id FROM reached GROUP BY doc_id) USING (doc_id)
-), insults AS (
-    SELECT word FROM uses GROUP BY word HAVING count_if(toxic) >= greatest(5, 9 * count_if(NOT toxic))
-    UNION SELECT unnest([
-        'bastard', 'clown', 'cretin', 'disgusting', 'dumbass', 'idiot', 'imbecile', 'jerk', 'loser',
-        'moron', 'pathetic', 'scum', 'scumbag', 'stupid', 'trash', 'worthless'])
+), votes AS (
+    SELECT word, count_if(toxic) AS n_toxic, n_toxic - 3 * count_if(NOT toxic) AS lead, count(*) + 2 AS evidence
+    FROM uses GROUP BY word
+), weights AS (
+    SELECT word, max(weight) AS weight
+    FROM (
+        SELECT word, 1000 * lead * lead // (evidence * evidence) AS weight FROM votes WHERE n_toxic >= 5 AND lead > 0
+        UNION ALL SELECT unnest([
+            'bastard', 'clown', 'cretin', 'disgusting', 'dumbass', 'idiot', 'imbecile', 'jerk', 'loser',
+            'moron', 'pathetic', 'scum', 'scumbag', 'stupid', 'trash', 'worthless']), 500
+    )
+    GROUP BY word
 ), abuse AS (
-    SELECT doc_id, count(*) AS hits
+    SELECT doc_id, sum(weight) AS points
     FROM (SELECT doc_id, unnest(regexp_extract_all(lower(body), '\p{L}+')) AS word FROM texts)
-    JOIN insults USING (word) GROUP BY doc_id
+    JOIN weights USING (word) GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -101,14 +108,14 @@ WITH RECURSIVE texts AS (
         len(lines) AS n_lines,
         len(regexp_extract_all(body, '[^\p{L}\p{M}\x20\x09-\x0D]')) AS n_non_letters,
         len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
-        coalesce(hits, 0) AS n_insults
+        coalesce(points, 0) AS abuse_score
     FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN abuse USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
     NOT base_failed AND word_chars BETWEEN 2 * n_words AND 12 * n_words AND 10 * n_symbols <= n_words
         AND 2 * n_dup_lines <= n_lines AND 2 * greatest(n_non_letters, n_capitals) <= word_chars
-        AND (n_insults < 2 OR 1000 * n_insults < n_words) AS kept
+        AND (abuse_score < 900 OR 2 * abuse_score < n_words) AS kept
 FROM measured
 """
 

@@ -1,11 +1,11 @@
-"""Matching and learning the word list of the rule against abuse. Texts and insults are made up for the test."""
+"""Applying and learning the word weights of the rule against abuse. Texts and insults are made up for the test."""
 
 import random
 
 from pyspark.sql import functions as F
 
-from scanlane.llm.insults import insult_count, learn_insults
-from scanlane.llm.quality import drop_low_quality
+from scanlane.llm.insults import abuse_score, learn_word_weights
+from scanlane.llm.quality import abuse_rule, drop_low_quality
 from scanlane.llm.queries import corpus_rules
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
@@ -15,12 +15,29 @@ def labels_of(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, toxic int").coalesce(1)
 
 
-def test_only_whole_words_of_the_list_count_in_any_case(spark):
+def weighted_words(docs, labels):
+    return list(learn_word_weights(docs, labels))
+
+
+def test_only_whole_words_with_a_weight_count_in_any_case(spark):
     texts = ["Zöf ZÖFT, zöft-zöf", "zö zöfte ézöf zöfé", "maß MAß a.b axb", ""]
-    lists = ["zöf", "Zöft", "maß", "a.b", ""], []
-    counts = [insult_count(F.col("text"), terms).alias(f"n{at}") for at, terms in enumerate(lists)]
-    result = documents(spark, enumerate(texts)).select("doc_id", *counts)
-    assert rows_of(result) == [(0, 4, 0), (1, 0, 0), (2, 3, 0), (3, 0, 0)]
+    models = {"zöf": 1, "Zöft": 10, "maß": 100, "a.b": 1_000, "": 5}, {}
+    scores = [abuse_score(F.col("text"), weights).alias(f"n{at}") for at, weights in enumerate(models)]
+    result = documents(spark, enumerate(texts)).select("doc_id", *scores)
+    assert rows_of(result) == [(0, 22, 0), (1, 0, 0), (2, 1_200, 0), (3, 0, 0)]
+
+
+def test_weights_grow_with_the_evidence_and_weak_words_reject_only_together(spark):
+    rng = random.Random(27)
+    uses = {"grömp": range(48), "snarv": range(3), "plick": range(40, 49), "zöft": range(45, 60)}
+    texts = [prose(rng, 60) + [word for word, docs in uses.items() if n in docs] for n in range(60)]
+    labels = labels_of(spark, [(n, int(n < 48)) for n in range(60)])
+    weights = learn_word_weights(documents(spark, enumerate(map(" ".join, texts))), labels, min_votes=3)
+    assert [weights.get(word) for word in uses] == [921, 360, 206, None]
+    unseen = [["grömp"], ["snarv", "plick"], ["snarv", "plick", "snarv"], ["grömp", *prose(rng, 2_000)]]
+    docs = documents(spark, [(n, " ".join(extra + ["fine"] * 60)) for n, extra in enumerate(unseen)])
+    rule = abuse_rule({word: weights[word] for word in uses.keys() & weights.keys()})
+    assert rows_of(drop_low_quality(docs, [rule]), "doc_id") == [(1,), (3,)]
 
 
 def test_near_copies_of_one_toxic_text_do_not_list_its_vocabulary(spark):
@@ -31,7 +48,7 @@ def test_near_copies_of_one_toxic_text_do_not_list_its_vocabulary(spark):
     texts = [*map(" ".join, toxic + [prose(rng, 60) + ["the"] for _ in range(30)]), None, ""]
     labels = [(n, int(n < len(toxic))) for n in range(len(texts))] + [(None, 1), (0, 0), (1, 1), (100, None)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (0, texts[0]), (None, "stray")]))
-    assert learn_insults(docs, labels_of(spark, labels)) == sorted(insults)
+    assert weighted_words(docs, labels_of(spark, labels)) == sorted(insults)
 
 
 def test_a_rare_insult_is_learnt_beside_many_common_ones(spark):
@@ -39,7 +56,7 @@ def test_a_rare_insult_is_learnt_beside_many_common_ones(spark):
     common = ["grömp", "snarv", "plick", "zöft", "brulk", "quorf"]
     texts = [prose(rng, 60) + common + ["vrax"] * (n < 5) for n in range(12)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    assert learn_insults(docs, labels_of(spark, [(n, 1) for n in range(12)])) == sorted([*common, "vrax"])
+    assert weighted_words(docs, labels_of(spark, [(n, 1) for n in range(12)])) == sorted([*common, "vrax"])
 
 
 def test_near_copies_count_once_under_either_label_and_through_chains(spark):
@@ -50,7 +67,7 @@ def test_near_copies_count_once_under_either_label_and_through_chains(spark):
     toxic = [*chain[:-1], chain[-1] + ["vrax"], *(prose(rng, 60) + ["vrax"] for _ in range(8))]
     texts = toxic + [edited(rng, quoting, 2) + ["vrax"] for _ in range(10)]
     labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
-    assert learn_insults(documents(spark, enumerate(map(" ".join, texts))), labels) == ["vrax"]
+    assert weighted_words(documents(spark, enumerate(map(" ".join, texts))), labels) == ["vrax"]
 
 
 def test_what_labels_teach_rejects_unlabelled_abuse_too(spark, tmp_path):
@@ -64,9 +81,9 @@ def test_what_labels_teach_rejects_unlabelled_abuse_too(spark, tmp_path):
 def test_an_insult_of_any_length_is_learnt(spark):
     rng, compound = random.Random(24), "grömpsnarv" * 8
     docs = documents(spark, [(n, " ".join([*prose(rng, 60), compound])) for n in range(6)])
-    assert learn_insults(docs, labels_of(spark, [(n, 1) for n in range(6)])) == [compound]
-    assert rows_of(docs.select(insult_count(F.col("text"), [compound, "z" * 5_000]))) == [(1,)] * 6
+    assert weighted_words(docs, labels_of(spark, [(n, 1) for n in range(6)])) == [compound]
+    assert rows_of(docs.select(abuse_score(F.col("text"), {compound: 1, "z" * 5_000: 1}))) == [(1,)] * 6
 
 
 def test_no_labels_teach_nothing(spark):
-    assert learn_insults(documents(spark, [(1, "text")]), labels_of(spark, [])) == []
+    assert weighted_words(documents(spark, [(1, "text")]), labels_of(spark, [])) == []
