@@ -8,8 +8,9 @@ meets in one, and blocks into tiles that fit in memory:
 3. Two similar sets share one of their rarest shingles (the prefix filter of Chaudhuri, Ganti and
    Kaushik, ICDE 2006). Each such shingle sends a set to the block of that shingle's first holder,
    so near copies meet once or twice rather than once for each shingle.
-4. A partner adds its own unshared shingles to the union. A set leaves a block if even the fewest that any
-   member has would be too many, which settles pages that fill one template without comparing any two.
+4. Two sets that first meet in a block share none of their rarer shingles. A set is *aloof* there if it has
+   too many of those even for a partner like itself. No two aloof sets can link, so pages that only fill
+   one template never meet (the positional filter of Xiao, Wang, Lin and Yu, WWW 2008).
 5. In each tile, a dual traversal of signature trees finds the pairs; see `signature_tree`.
 
 Nothing is capped or sampled. A document's set holds its distinct runs of `width` words, with A to Z
@@ -144,26 +145,22 @@ def _membership(profiles: DataFrame, classes: DataFrame) -> DataFrame:
 
 @staged_result
 def _block_members(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """`block`, `doc_id`, the set's `weight` in a tile and how `typical` its shingles are."""
+    """`block`, `doc_id`, the set's `weight` in a tile, how `typical` its shingles are and whether it is `aloof`."""
     tokens = sets.selectExpr("doc_id", "bigint(size(shingles)) as n_shingles", "explode(shingles) as shingle")
     shared = tokens.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("block"))
     ranked = join_groups(tokens, shared.where("holders > 1"), ["shingle"], "holders")
     # Counted from the commonest shingle, the prefix begins at the least overlap that can suffice.
     document = Window.partitionBy("doc_id")
     place = F.row_number().over(document.orderBy(F.desc("holders"), "block"))
-    totals = {"all_holders": F.sum("holders").over(document), "n_shared": F.count("*").over(document)}
-    prefixes = ranked.withColumns({"place": place, **totals}).where(_suffices(F.col("place"), ratio))
-    members = stage(prefixes.select("block", "doc_id", "n_shingles", *totals).distinct())
-    blocks = members.groupBy("block").agg(F.expr("count(*) as size"), F.expr("min(n_shingles - n_shared) as unshared"))
-    least_union = F.col("n_shingles") + F.col("unshared")
+    ranked = ranked.withColumns({"place": place, "all_holders": F.sum("holders").over(document)})
+    overlap, size = F.max("place").cast("bigint"), F.max("n_shingles")
     return (
-        join_groups(members, blocks, ["block"], "size")
-        .where(F.col("n_shared") * ratio.denominator >= least_union * ratio.numerator)
-        .select(
-            "block",
-            "doc_id",
-            F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
-            F.expr("all_holders / n_shingles as typical"),
+        ranked.where(_suffices(F.col("place"), ratio))
+        .groupBy("block", "doc_id")
+        .agg(
+            F.greatest(size, F.lit(_LEAST_WEIGHT)).alias("weight"),
+            (F.max("all_holders") / size).alias("typical"),
+            (overlap * ratio.denominator < (2 * size - overlap) * ratio.numerator).alias("aloof"),
         )
     )
 
@@ -181,11 +178,11 @@ def _spanning_links(sets: DataFrame, ratio: Fraction, tile_shingles: int) -> Dat
         roots = ids[linked_roots(first, second, len(ids), ratio)]
         hub = tile["hub"][0].as_py()
         with_hub = np.ones(len(ids), bool) if hub is None else roots == roots[np.searchsorted(ids, hub)]
-        block, weight = pa.repeat(tile["block"][0], len(ids)), np.maximum(sizes, _LEAST_WEIGHT)
-        return pa.table({"block": block, "doc_id": ids, "weight": weight, "root": roots, "with_hub": with_hub})
+        seated = tile.select(["block", "doc_id", "aloof"]).sort_by("doc_id").to_pydict()
+        return pa.table({**seated, "weight": np.maximum(sizes, _LEAST_WEIGHT), "root": roots, "with_hub": with_hub})
 
     def search(seats: DataFrame) -> DataFrame:
-        found = "block bigint, doc_id bigint, weight bigint, root bigint, with_hub boolean"
+        found = "block bigint, doc_id bigint, aloof boolean, weight bigint, root bigint, with_hub boolean"
         return _load_tiles(seats, sets).applyInArrow(link, found)
 
     links = stage(search(_hub_tiles(_block_members(sets, ratio), tile_shingles / _HUB_TILE_RATIO)))
@@ -201,33 +198,33 @@ def _hub_tiles(members: DataFrame, capacity: float) -> DataFrame:
         F.count("*").alias("size"),
         F.ceil(F.sum("weight") / capacity).alias("tiles"),
         F.max(F.struct("typical", "doc_id"))["doc_id"].alias("hub"),
+        F.bool_and("aloof").alias("all_aloof"),
     )
     own_tiles = "if(doc_id = hub, sequence(0, tiles - 1), array(pmod(xxhash64(doc_id), tiles)))"
     return (
-        join_groups(members, blocks.where("size > 1"), ["block"], "size")
-        .selectExpr("block", "doc_id", "if(tiles > 1, hub, null) as hub", f"explode({own_tiles}) as tile")
+        join_groups(members, blocks.where("size > 1 and not all_aloof"), ["block"], "size")
+        .selectExpr("block", "doc_id", "aloof", "if(tiles > 1, hub, null) as hub", f"explode({own_tiles}) as tile")
         .withColumn("partner", F.col("tile"))
     )
 
 
 def _tile_pairs(members: DataFrame, capacity: float) -> DataFrame:
-    """Seat the members so that any two of a block meet, unless both are `with_hub`.
+    """Seat the members so that any two of a block meet, unless both are `with_hub` or both are `aloof`.
 
-    A block's loose members fill its first tiles. Those face every tile; the others face only those.
+    Those two flags are the bits of a member's kind. Each kind fills tiles of its own, which face the tiles
+    of the kinds that share no bit with it.
     """
-
-    def tiles(condition: str) -> Column:
-        return F.ceil(F.sum(F.expr(f"if({condition}, weight, 0)")) / capacity)
-
-    blocks = members.groupBy("block").agg(
-        F.count("*").alias("size"), tiles("not with_hub").alias("loose"), tiles("with_hub").alias("tied")
-    )
-    return join_groups(members, blocks.where("size > 1 and loose > 0"), ["block"], "size").selectExpr(
+    members = members.withColumn("kind", F.expr("int(with_hub) + 2 * int(aloof)"))
+    tiles = F.array(*(F.ceil(F.sum(F.expr(f"if(kind = {kind}, weight, 0)")) / capacity) for kind in range(4)))
+    blocks = members.groupBy("block").agg(F.count("*").alias("size"), tiles.alias("tiles"))
+    faced = "filter(sequence(0, 3), other -> (other & kind) = 0 and tiles[other] > 0)"
+    return join_groups(members, blocks.where("size > 1"), ["block"], "size").selectExpr(
         "block",
         "doc_id",
+        "aloof",
         "bigint(null) as hub",
-        "if(with_hub, loose + pmod(xxhash64(doc_id), tied), pmod(xxhash64(doc_id), loose)) as tile",
-        "explode(sequence(0, if(with_hub, loose, loose + tied) - 1)) as partner",
+        "kind + 4 * pmod(xxhash64(doc_id), tiles[kind]) as tile",
+        f"explode(flatten(transform({faced}, other -> sequence(other, 4 * tiles[other] - 1, 4)))) as partner",
     )
 
 
@@ -241,6 +238,7 @@ def _load_tiles(seats: DataFrame, sets: DataFrame) -> GroupedData:
         "tile > partner as on_right",
         "hub",
         "doc_id",
+        "aloof",
         "shingles",
     )
     return loaded.groupBy("block", "low", "high")

@@ -77,20 +77,24 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert rows_of(result, "doc_id", "n_shingles", "component_id") == [(1, 10, 1), (2, 9, 1), (3, 8, 3)]
 
 
-def test_pages_that_fill_one_template_are_not_shipped_to_each_other(spark, monkeypatch):
+def test_twice_the_pages_of_one_template_ship_twice_the_sets(spark, monkeypatch):
     rng, shipped, load_tiles = random.Random(25), [], jaccard._load_tiles
 
     def counting(seats, sets):
-        shipped.append(seats.count())
+        shipped[-1] += seats.count()
         return load_tiles(seats, sets)
 
     monkeypatch.setattr(jaccard, "_load_tiles", counting)
     template = prose(rng, 460)
-    texts = [template + prose(rng, 40) for _ in range(600)] + [template + prose(rng, 20) for _ in range(2)]
-    docs = documents(spark, enumerate(map(" ".join, texts)))
-    result = similarity_components(docs, width=3, threshold=0.9, tile_shingles=20_000)
-    assert rows_of(result, "doc_id", "component_id") == [(n, min(n, 600)) for n in range(602)]
-    assert sum(shipped) < len(texts)
+    for count in (300, 600):
+        shipped.append(0)
+        texts = [template + prose(rng, 40) for _ in range(count)] + [template + prose(rng, 20) for _ in range(2)]
+        texts += [text + prose(rng, 2) for text in texts[: count // 3]]
+        docs = documents(spark, enumerate(map(" ".join, texts)))
+        result = similarity_components(docs, width=3, threshold=0.9, tile_shingles=20_000)
+        expected = [*range(count + 1), count, *range(count // 3)]
+        assert rows_of(result, "doc_id", "component_id") == list(enumerate(expected))
+    assert shipped[1] < 2.1 * shipped[0]
 
 
 def test_no_documents_give_no_components(spark):
