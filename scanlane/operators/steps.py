@@ -69,7 +69,7 @@ def rule_step(fails: Callable[[pd.DataFrame], pd.Series], error: str) -> RecordS
 
 
 def run_step(prepared: DataFrame, dedup: Dedup, step: Step, ttl_seconds: int, hot: HotKeys | None = None) -> DataFrame:
-    """The key and `event_id` of each delivery that the step is due on, with the columns that it adds.
+    """The key, time and `event_id` of each delivery that the step is due on, with the columns that it adds.
 
     The results are staged, so reading them does not run the step again.
     """
@@ -95,7 +95,7 @@ def run_step(prepared: DataFrame, dedup: Dedup, step: Step, ttl_seconds: int, ho
                 results = _in_passes(results, waiting.where(is_hot), partial(_walk, step), _HOT_TRIES, hot)
         else:
             results = _in_passes(stage(results), waiting, partial(_apply, step), 1, hot)
-    return results.drop("at", "until", "published_at")
+    return results.withColumn("delivered_at", F.timestamp_micros("at")).drop("at", "until", "published_at")
 
 
 def _timed(rows: DataFrame, ttl_seconds: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanlane.operators.audit import audit_worker
 from scanlane.operators.codec import decode_messages
@@ -74,4 +75,4 @@ def _process_all(deliveries: DataFrame, worker: Worker) -> None:
     if worker.sinks.audit:
         warehouse.audit.written_by("worker").append(audit_worker(judged), known_new=True)
     if worker.sinks.outcomes:
-        warehouse.outcomes.append(judged, known_new=True)
+        warehouse.outcomes.append(judged.withColumn("worker", F.lit(worker.label)), known_new=True)

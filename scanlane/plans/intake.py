@@ -73,7 +73,7 @@ def republish_missing(
     named = warehouse.topic.read().select("request_id").distinct()
     missing = unpublished(read_table(spark, requests, REQUESTS), warehouse).join(named, "request_id", "left_anti")
     checked = validate_requests(missing, strict_dates).where("valid")
-    Publisher(warehouse, source, keep_event_id).admit(checked, known_new=True)
+    Publisher(warehouse, source, keep_event_id, quarantine=False).admit(checked, known_new=True)
     return warehouse
 
 

@@ -47,6 +47,7 @@ class Publisher:
     keep_event_id: bool = False
     audit: bool = False
     publish: Publish | None = None
+    quarantine: bool = True
 
     @staging_scope()
     def admit(self, checked: DataFrame, known_new: bool = False) -> None:
@@ -113,7 +114,9 @@ class Publisher:
 
     def _write(self, receipts: DataFrame, rejected: DataFrame, steps: DataFrame | None, known_new: bool) -> None:
         warehouse = self.warehouse
-        writes = [(warehouse.quarantine, rejected), (warehouse.receipts, receipts)]
+        writes = [(warehouse.receipts, receipts)]
+        if self.quarantine:
+            writes.append((warehouse.quarantine, rejected))
         if steps is not None:
             writes.append((warehouse.audit.written_by("intake"), steps))
         concurrently(warehouse.spark, *(partial(table.append, df, known_new=known_new) for table, df in writes))

@@ -38,6 +38,7 @@ BUCKET_SETTING = "spark.scanlane.marksPerBucket"
 _DEFAULT_MARKS_PER_BUCKET = 2_000_000
 
 _TIER_BITS = 3
+_STORED = f"{MARKS.ddl}, {MARKS.day} date"
 _VERSION_NAME = re.compile(r"version=(\d+)")
 
 
@@ -215,13 +216,14 @@ class Ledger:
     def _scan(self, versions: Collection[Version], moment_us: int = EARLIEST_US) -> DataFrame | None:
         wanted, marks = [version for version in versions if version.last_expiry_us > moment_us], None
         if plain := [f"{self.folder.path}/version={each.number}" for each in wanted if each.buckets == 1]:
-            reader = self.spark.read.schema(f"{MARKS.ddl}, {MARKS.day} date").option("basePath", self.folder.path)
-            marks = reader.parquet(*plain).where(F.col(MARKS.day) >= utc_day(instant(moment_us))).select(*MARKS.columns)
+            marks = self.spark.read.schema(_STORED).parquet(*plain).select(*MARKS.columns, MARKS.day)
         for version in wanted:
             if version.buckets > 1:
-                bucketed = read_bucketed(self._version(version.number), MARKS.ddl, "event_id", version.buckets)
+                bucketed = read_bucketed(self._version(version.number), _STORED, "event_id", version.buckets)
                 marks = bucketed if marks is None else marks.unionByName(bucketed)
-        return None if marks is None else marks.where(F.col("expires_at") > instant(moment_us))
+        # Files are grouped by the day, whose statistics let the scan skip them whichever way times are stored.
+        outlasts = (F.col(MARKS.day) >= utc_day(instant(moment_us))) & (F.col("expires_at") > instant(moment_us))
+        return None if marks is None else marks.where(outlasts).drop(MARKS.day)
 
     def _buckets(self, versions: Sequence[Version], horizon_us: int) -> int:
         per_bucket = int(self.spark.conf.get(BUCKET_SETTING, str(_DEFAULT_MARKS_PER_BUCKET)))
@@ -261,7 +263,7 @@ class Ledger:
 
     def _check(self, draft: Folder, current: list[Version], basis: Sequence[Version]) -> None:
         if (theirs := self._scan(set(current) - set(basis))) is not None:
-            ours = self.spark.read.schema(MARKS.ddl).parquet(*(f"{draft.path}/{day}" for day in draft.children()))
+            ours = self.spark.read.schema(MARKS.ddl).parquet(draft.path)
             if not (ids := stage(contested_ids(ours, theirs))).isEmpty():
                 raise LostRace(current, ids)
 
@@ -270,7 +272,8 @@ def _write(marks: DataFrame, folder: Folder, buckets: int) -> Version:
     """Fill a folder, and describe it from what the write itself observed."""
     metrics = ("count(*) as n", "unix_micros(min(expires_at)) as first", "unix_micros(max(expires_at)) as last")
     if buckets > 1:
-        seen = observed(marks, metrics, lambda rows: write_bucketed(rows, folder, "event_id", buckets))
+        dated = marks.withColumn(MARKS.day, utc_day(MARKS.time))
+        seen = observed(dated, metrics, lambda rows: write_bucketed(rows, folder, "event_id", buckets))
     else:
-        seen = observed(by_day(marks, MARKS), metrics, lambda df: df.write.parquet(folder.path, partitionBy=MARKS.day))
+        seen = observed(by_day(marks, MARKS), metrics, lambda rows: rows.write.parquet(folder.path))
     return Version(0, seen["n"], seen["first"], seen["last"], buckets) if seen["n"] else Version(0)

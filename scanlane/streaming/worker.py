@@ -159,7 +159,7 @@ def _consume_at(
         prepared, seen = stage_observed(prepared, "count(event_id) as keyed")
         hot = frequent_keys(prepared.where("event_id is not null"), ["event_id"], seen["keyed"])
         judge = worker.judging(prepared, lambda marks: partial(dedup_at, hot=hot, held=marks), hot, known_new)
-        judged = worker.commit(judge, (now, now), batch, known_new)
+        judged = worker.commit(judge, (now, now), batch, known_new, unanswered=True)
         if not queue:
             return
         if repeated:
