@@ -11,7 +11,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,6 +40,7 @@ def start_live_worker(
     *,
     ledger: str | None = None,
     name: str | None = None,
+    share: str = "1/1",
     ttl_seconds: int = TTL_SECONDS,
     model: Model | None = None,
     step: Step | None = None,
@@ -63,13 +64,14 @@ def start_live_worker(
 
     A rejected row comes back after growing waits, also on an idle topic, until it is acknowledged. A micro-batch
     is judged in the order of publishing, and releases the marks that have expired for all workers of the ledger.
-    Keep `retry`, `follow_commits` and `release_when_idle` the same across restarts.
+    Keep `share`, `retry`, `follow_commits` and `release_when_idle` the same across restarts.
 
     Args:
         topic: Folder of Parquet files with messages.
         output: Root folder of the tables to write.
         ledger: A ledger to share, or a table of marks to start from. By default `ledger` in the output.
         name: The worker's name in its tables, the ledger and the topic. No two that run at once may share one.
+        share: The part of the messages to take, by a hash of their id; "2/3" is the second of three workers.
         ttl_seconds: How long a processed id blocks further deliveries.
         model: Scores each record into `scores` before it is marked; on the command line, `module:function`.
         step: Any other processing step, in place of a model.
@@ -98,7 +100,7 @@ def start_live_worker(
     if first_wait_seconds is None:
         first_wait_seconds = Backoff.first_seconds if max_attempts is None else 0
     warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit, batch_audit=audit_batches)
-    step = scoring_step(model) if model else step
+    step, is_own = scoring_step(model) if model else step, _in_share(share)
     worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds, step, name, kind="live")
     backoff = Backoff(first_wait_seconds, wait_factor, longest_wait_seconds)
     queue, source = RetryQueue(warehouse, backoff, max_attempts, name) if retry else None, Topic(spark, topic)
@@ -131,7 +133,7 @@ def start_live_worker(
                 with worker.ledger.turn(worker.identity, (now, now)):
                     worker.ledger.merge_small(release=True)
                 return
-        _consume_at(worker, queue, arrivals(batch), batch_id, now, known_new)
+        _consume_at(worker, queue, arrivals(batch).where(is_own), batch_id, now, known_new)
 
     on_wall_clock, feeds_itself = queue and not clock, queue and not first_wait_seconds
     if on_wall_clock:
@@ -168,6 +170,13 @@ def _consume_at(
         queue.settle(judged.where("not ack") if n_rejected or repeated else None, batch_id, now)
 
 
+def _in_share(share: str) -> Column:
+    number, _, total = share.partition("/")
+    if not (number.isdecimal() and total.isdecimal() and 1 <= int(number) <= int(total)):
+        raise ValueError(f'a share is written like "2/3", not {share!r}')
+    return F.pmod(F.xxhash64("message_id"), int(total)) == int(number) - 1
+
+
 def _ticks(spark: SparkSession) -> DataFrame:
     """A row every second, because Spark runs no micro-batch without input."""
     return spark.readStream.format("rate").option("numPartitions", 1).load().selectExpr("value as tick")

@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from threading import Barrier
 
@@ -96,23 +97,21 @@ def test_the_loser_of_a_race_stores_nothing_for_it_and_steps_nothing_twice(
     assert ids_on_disk(ledger) == ["A", "A", "B", "C"]
 
 
-def test_live_workers_side_by_side_fill_one_store_with_each_id_once(spark, tmp_path, output, ledger):
-    queries = []
-    for name in "abc":
-        for batch in range(3):
-            ids = [f"{name}{batch}", *(f"shared{batch + step}" for step in range(3))]
-            rows = [(f"{name}{batch}{each}", None, at(), payload(event_id=each)) for each in ids]
-            write_table(tmp_path / name / f"{batch}.parquet", MESSAGES, rows)
-        options = {"ledger": ledger.folder.path, "name": name, "store": True, "max_files": 1, "drain": True}
-        queries.append(start_live_worker(spark, str(tmp_path / name), output, audit_batches=True, **options))
-    for query in queries:
-        query.awaitTermination()
+def test_live_workers_that_split_one_topic_fill_one_store_with_each_id_once(spark, output, ledger):
     warehouse = Warehouse(spark, output)
+    for batch in range(3):
+        rows = [(f"M{batch}.{n}", None, at(), payload(event_id=f"E{5 * batch + n % 10}")) for n in range(30)]
+        warehouse.topic.append(frame(spark, MESSAGES, rows), known_new=True)
+    options = {"ledger": ledger.folder.path, "store": True, "audit_batches": True, "follow_commits": True}
+    start = partial(start_live_worker, spark, warehouse.topic.path, output, max_files=1, drain=True, **options)
+    for query in [start(name=f"w{number}", share=f"{number}/3") for number in (1, 2, 3)]:
+        query.awaitTermination()
     stored = [event_id for (event_id,) in rows_of(warehouse.store.read(), "event_id")]
-    assert stored == sorted(set(stored)) == ids_on_disk(ledger) and len(stored) == 9 + 5
-    written = warehouse.outcomes.read().groupBy("worker", "batch_no").count()
-    assert rows_of(written) == rows_of(warehouse.batch_audit.read(), "worker", "batch_no", "deliveries")
-    assert rows_of(written, "count") == [(4,)] * 9 and len(ledger.versions()) < 8
+    assert stored == sorted(f"E{number}" for number in range(20)) == ids_on_disk(ledger)
+    assert rows_of(warehouse.outcomes.read(), "message_id") == rows_of(warehouse.topic.read(), "message_id")
+    written = rows_of(warehouse.outcomes.read().groupBy("worker", "batch_no").count())
+    assert written == rows_of(warehouse.batch_audit.read(), "worker", "batch_no", "deliveries") and len(written) == 9
+    assert warehouse.topic.offsets() == {"w1": 2, "w2": 2, "w3": 2}
 
 
 def test_a_dead_worker_blocks_no_other_and_its_rerun_adds_nothing_twice(ledger, work, fail_once, before_next_commit):
