@@ -73,6 +73,20 @@ def marks_against(deliveries: DataFrame, marks: DataFrame | None, known_new: boo
     return stage(_blocked_periods(others))
 
 
+def with_past_successes(results: DataFrame, marks: DataFrame) -> DataFrame:
+    """Clear the `step_error` of the deliveries that hold a mark: an interrupted run has processed them.
+
+    Were such a delivery rejected now, its own mark would make its next attempt a duplicate, and its record be lost.
+    """
+    tried = results.select("*", _holder(results))
+    failed = tried.where("step_error is not null and event_id is not null")
+    if failed.isEmpty():
+        return results
+    held = marks.join(failed, ["event_id", "holder"], "left_semi").selectExpr("holder", "true as held").distinct()
+    error = F.when(F.isnull("held"), F.col("step_error"))
+    return tried.join(stage(held), "holder", "left").withColumn("step_error", error).select(*results.columns)
+
+
 def contested_ids(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """The ids of our new marks that one of theirs, had it been known, might have kept from being set."""
     spans = ours.groupBy("event_id").agg(F.min("processed_at").alias("first"), F.max("processed_at").alias("last"))

@@ -17,7 +17,7 @@ from scanlane.operators import retries
 from scanlane.operators.audit import audit_worker
 from scanlane.operators.codec import WORKER_FIELDS
 from scanlane.operators.dedup import dedup_ttl
-from scanlane.operators.ledger import marks_against, new_marks
+from scanlane.operators.ledger import marks_against, new_marks, with_past_successes
 from scanlane.operators.outcomes import judge_deliveries, judge_prepared, prepare_deliveries
 from scanlane.operators.records import processed_records
 from scanlane.operators.skew import HotKeys, lookup
@@ -137,6 +137,8 @@ class Worker:
             elif self.step:
                 again = run_step(lookup(prepared, contested, ["event_id"]), dedup, self.step, self.ttl_seconds, hot)
                 results = results.join(contested, "event_id", "left_anti").unionByName(again)
+            if self.step and marks is not None and not known_new:
+                results = with_past_successes(results, marks)
             return judge_prepared(prepared, dedup, results)
 
         return judge

@@ -140,7 +140,8 @@ def start_live_worker(
         queue.call_if_due()
     # Spark records a batch's time in the checkpoint, so a repeated batch gets the same one.
     timed = stream.withColumn("now_us", F.unix_micros(F.current_timestamp()))
-    query = start(each_batch(timed, on_batch), warehouse, own_name("worker", name), drain and not feeds_itself, interval)
+    writer = each_batch(timed, on_batch)
+    query = start(writer, warehouse, own_name("worker", name), drain and not feeds_itself, interval)
     if on_wall_clock and not drain and not feeds_itself:
         queue.keep_calling(query)
     return stop_when_idle(query) if drain and feeds_itself else query

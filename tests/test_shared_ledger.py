@@ -127,6 +127,19 @@ def test_a_dead_worker_blocks_no_other_and_its_rerun_adds_nothing_twice(ledger,
     assert rerun.store.read().count() == 2 and ids_on_disk(ledger) == ["A", "B", "C"]
 
 
+def test_a_delivery_that_was_marked_before_a_crash_stays_processed_if_its_step_now_fails(
+    spark, tmp_path, output, ledger, fail_once
+):
+    deliveries, log = write_table(tmp_path / "0.parquet", DELIVERIES, [delivery("A", 0)]), tmp_path / "calls"
+    fail_once("scores")
+    with pytest.raises(OSError, match="disk full"):
+        score_deliveries(spark, deliveries, output, logging_model(log), ledger=ledger.folder.path)
+    write_table(tmp_path / "0.parquet", DELIVERIES, [delivery("A", 0), delivery("B", 0)])
+    rerun = score_deliveries(spark, deliveries, output, logging_model(log, fails="D1"), ledger=ledger.folder.path)
+    assert outcomes_in(rerun) == [("A0", 1, "processed"), ("B0", 1, "step_failed")]
+    assert rows_of(rerun.scores.read(), "event_id") == [("A",)]
+
+
 def test_a_live_worker_keeps_the_marks_of_a_lagging_one_until_that_signs_off(spark, tmp_path, ledger, work):
     def live(event_id):
         write_table(tmp_path / "topic" / event_id, MESSAGES, [("M", None, at(), payload(event_id=event_id))])
