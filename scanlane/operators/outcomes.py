@@ -98,33 +98,39 @@ def judge_prepared(prepared: DataFrame, dedup: Dedup, results: DataFrame | None
 
     A delivery on which the step failed is rejected as `step_failed` and sets no mark. If the deliveries
     carry more than judging needs, `dedup` sees only their ids and times, and its verdicts are staged in
-    turn. The result is thus cheap to read again, each reader moves only the columns that it needs, and
-    it can be written by day as it is.
+    turn. The result is thus cheap to read again, and each reader moves only the columns that it needs.
     """
     if results is None and set(prepared.columns) == set(_JUDGED_BY):
         return route_outcomes(assign_event_id(dedup(prepared)))
     key, passed = delivery_key(prepared), F.expr("eligible and step_error is null")
     keyed = prepared.where("event_id is not null").select(*(c for c in _DEDUPLICATED_BY if c in prepared.columns))
     if results is None:
-        verdicts = stage(dedup(keyed).where("duplicate").select("delivered_at", *key, "duplicate"))
-        return route_outcomes(assign_event_id(_in_time_order(prepared, verdicts)))
-    turn = ["delivered_at", *key]
-    added = [name for name in results.columns if name not in (*turn, "event_id")]
-    tried = dedup(keyed.join(results.drop("event_id"), turn, "left").withColumn("eligible", passed))
-    verdicts = tried.unionByName(results.where("event_id is null"), allowMissingColumns=True)
-    judged = _in_time_order(prepared, stage(verdicts.select(*turn, "duplicate", *added)))
-    return route_outcomes(assign_event_id(judged.withColumn("eligible", passed)))
+        judged = _with_verdicts(prepared, dedup(keyed).where("duplicate").select(*key, "duplicate"))
+    else:
+        added = [name for name in results.columns if name not in (*key, "event_id")]
+        tried = dedup(keyed.join(results.drop("event_id"), key, "left").withColumn("eligible", passed))
+        verdicts = tried.unionByName(results.where("event_id is null"), allowMissingColumns=True)
+        judged = _with_verdicts(prepared, verdicts.select(*key, "duplicate", *added)).withColumn("eligible", passed)
+    return route_outcomes(assign_event_id(judged))
 
 
-def _in_time_order(deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each delivery once, with its verdict if it has one, in partitions that cover consecutive times.
+def _with_verdicts(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each delivery once, with its verdict if it has one.
 
-    One shuffle of the payloads thus drops copies, attaches the verdicts and groups the days for writing.
-    A live batch has no copies and only one time, so it needs just the join.
+    Copies are found from the keys alone, and the staged verdicts say which of them stays. Payloads thus meet
+    one join and no aggregate, and are not shuffled here unless the verdicts are too many to broadcast.
     """
-    turn = ["delivered_at", *delivery_key(deliveries)]
-    if "position" in turn:
-        return deliveries.join(verdicts, turn, "left")
-    both = deliveries.unionByName(verdicts, allowMissingColumns=True)
-    merged = (F.first(name, ignorenulls=True).alias(name) for name in both.columns if name not in turn)
-    return both.repartitionByRange(*turn).groupBy(*turn).agg(*merged)
+    key = delivery_key(staged)
+    if "position" in key:
+        return staged.join(stage(verdicts), key, "left")
+    rows = staged.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    merged = (F.first(name, ignorenulls=True).alias(name) for name in verdicts.columns if name not in key)
+    notes = (
+        rows.select(*key, "place")
+        .unionByName(verdicts, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.count("*").alias("entries"), F.expr("if(count(place) > 1, min(place), null) as kept"), *merged)
+        .where("entries > 1")
+    )
+    noted = rows.join(stage(notes.drop("entries")), key, "left")
+    return noted.where("kept is null or kept = place").drop("place", "kept")

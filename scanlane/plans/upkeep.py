@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from scanlane.functions.times import EARLIEST_US, from_micros, instant, time_span, to_micros
+from scanlane.functions.times import EARLIEST_US, from_micros, instant, to_micros
+from scanlane.operators.dedup import dedup_ttl
 from scanlane.operators.ledger import live_marks, new_marks
-from scanlane.operators.outcomes import judge_deliveries
+from scanlane.operators.outcomes import judge_prepared, prepare_deliveries
 from scanlane.plans.publishing import Publisher
 from scanlane.schemas import DELIVERIES, LEDGER, MARKS, TTL_SECONDS
 from scanlane.sources.folders import Folder
 from scanlane.sources.ledger import Ledger
-from scanlane.sources.scratch import staging_scope
+from scanlane.sources.scratch import stage_observed, staging_scope
 from scanlane.sources.tables import empty_table, read_table
 from scanlane.sources.topic import Topic
 from scanlane.sources.warehouse import Warehouse
@@ -106,10 +108,12 @@ def advance_snapshot(
         ttl_seconds: How long a processed id blocks further deliveries.
     """
     warehouse, rows = Warehouse(spark, output), read_table(spark, deliveries, DELIVERIES)
-    _, last = time_span(rows, "delivered_at") or (0, EARLIEST_US)
+    prepared, seen = stage_observed(prepare_deliveries(rows), "unix_micros(max(delivered_at)) as last")
     old = warehouse.ledger(marks).read().select(*LEDGER.columns)
-    new = new_marks(judge_deliveries(rows, ttl_seconds, old), ttl_seconds).select(*LEDGER.columns)
-    warehouse.save("live_marks", live_marks(old.unionByName(new), instant(last)))
+    contenders = prepared.where("eligible and event_id is not null")
+    judged = judge_prepared(contenders, partial(dedup_ttl, ttl_seconds=ttl_seconds, ledger=old))
+    both = old.unionByName(new_marks(judged, ttl_seconds).select(*LEDGER.columns))
+    warehouse.save("live_marks", live_marks(both, instant(EARLIEST_US if seen["last"] is None else seen["last"])))
     return warehouse
 
 

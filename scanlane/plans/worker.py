@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -112,7 +112,7 @@ class Worker:
             prepared, seen = stage_observed(self.prepare(self._unanswered(deliveries)), *times)
             span = None if seen["first"] is None else (seen["first"], seen["last"])
             judge = self.judging(prepared, lambda marks: partial(dedup_ttl, ttl_seconds=self.ttl_seconds, ledger=marks))
-            self.commit(judge, span, batch, known_new, unanswered=not self.step, in_time_order=True)
+            self.commit(judge, span, batch, known_new, unanswered=not self.step)
 
     def prepare(self, deliveries: DataFrame, *keep: str) -> DataFrame:
         """Decode deliveries into the columns that the step and the tables need, and those in `keep`."""
@@ -151,22 +151,20 @@ class Worker:
         known_new: bool = False,
         *,
         unanswered: bool = False,
-        in_time_order: bool = False,
     ) -> DataFrame:
         """Judge deliveries that lie within `span`, None if there are none, write the tables and return the verdicts.
 
         `known_new` says that no table has anything of them yet, and `unanswered` that at least `outcomes` has not.
         """
         batch, first_us = batch or Batch(), span[0] if span else 0
-        how = {"in_time_order": in_time_order, "beside_others": bool(self.name)}
         with self.ledger.turn(self.identity, span) if self.sinks.marks else nullcontext():
             if self.sinks.marks:
-                judged = self._store_and_mark(judge, first_us, known_new, how)
+                judged = self._store_and_mark(judge, first_us, known_new)
             else:
                 judged = judge(self.ledger.outlasting(first_us), None)
-                self._store(judged, known_new, how)
+                self._store(judged, known_new)
             if self.sinks.outcomes:
-                self._acknowledge(judged, batch, known_new or unanswered, how)
+                self._acknowledge(judged, batch, known_new or unanswered)
             if self.sinks.marks:
                 self.ledger.merge_small(release=self._releases_marks)
         return judged
@@ -175,12 +173,12 @@ class Worker:
         """The time up to which this worker has judged deliveries, as the ledger has it."""
         return self.ledger.positions().get(self.identity)
 
-    def _store_and_mark(self, judge: Judge, first_us: int, known_new: bool, how: dict) -> DataFrame:
+    def _store_and_mark(self, judge: Judge, first_us: int, known_new: bool) -> DataFrame:
         versions, contested = self.ledger.versions(), None
         while True:
             judged = judge(self.ledger.outlasting(first_us, versions), contested)
             if alone := self._has_ledger_to_itself():
-                self._store(judged, known_new, how)
+                self._store(judged, known_new)
             marks, after_us = new_marks(judged, self.ttl_seconds), None if known_new else first_us
             try:
                 self.ledger.add(marks, versions, after_us=after_us, release=self._releases_marks)
@@ -188,14 +186,14 @@ class Worker:
                 versions, contested, known_new = race.versions, race.ids, known_new and not alone
                 continue
             if not alone:
-                self._store(judged, known_new, how)
+                self._store(judged, known_new)
             return judged
 
     def _has_ledger_to_itself(self) -> bool:
         in_own_output = self.ledger.folder.path == self.warehouse.path("ledger")
         return not self.name and in_own_output and self.ledger.workers.folder.children() == [self.identity]
 
-    def _store(self, judged: DataFrame, known_new: bool, how: dict) -> None:
+    def _store(self, judged: DataFrame, known_new: bool) -> None:
         warehouse, records, writes = self.warehouse, processed_records(judged), []
         if "score" in judged.columns:
             writes.append((warehouse.scores, records))
@@ -203,12 +201,14 @@ class Worker:
             writes.append((warehouse.store, records))
         if self.sinks.audit:
             writes.append((warehouse.audit.written_by("worker"), audit_worker(judged)))
-        concurrently(warehouse.spark, *(partial(table.append, df, known_new=known_new, **how) for table, df in writes))
+        concurrently(warehouse.spark, *(partial(self._append, *write, known_new) for write in writes))
 
-    def _acknowledge(self, judged: DataFrame, batch: Batch, known_new: bool, how: dict) -> None:
+    def _acknowledge(self, judged: DataFrame, batch: Batch, known_new: bool) -> None:
         origin = {"worker": F.lit(self.label), "batch_id": F.lit(batch.batch_id), "batch_no": F.lit(batch.batch_no)}
-        outcomes = judged.withColumns(origin)
-        batch.counts = self.warehouse.outcomes.append(outcomes, known_new=known_new, metrics=OUTCOME_COUNTS, **how)
+        batch.counts = self._append(self.warehouse.outcomes, judged.withColumns(origin), known_new, *OUTCOME_COUNTS)
+
+    def _append(self, table: Table, rows: DataFrame, known_new: bool, *metrics: str) -> dict:
+        return table.append(rows, known_new=known_new, beside_others=bool(self.name), metrics=metrics)
 
     def _unanswered(self, deliveries: DataFrame) -> DataFrame:
         """Leave out those that have an outcome, unless the step failed on them: it may have been repaired."""

@@ -109,19 +109,12 @@ class Table:
         return self._within([(first - reach, last + reach) for day, first, last in days.collect() if day])
 
     def append(
-        self,
-        rows: DataFrame,
-        *,
-        known_new: bool = False,
-        in_time_order: bool = False,
-        beside_others: bool = False,
-        metrics: Sequence[str] = (),
+        self, rows: DataFrame, *, known_new: bool = False, beside_others: bool = False, metrics: Sequence[str] = ()
     ) -> dict:
         """Add the rows whose key is not stored yet, so that a rerun completes an interrupted one.
 
-        `known_new` skips the look at what is stored, and `in_time_order` the shuffle by day. Writers with
-        different keys can append at the same time if all of them say `beside_others`. Returns the `metrics`,
-        SQL aggregates of the added rows.
+        `known_new` skips the look at what is stored. Writers with different keys can append at the same time
+        if all of them say `beside_others`. Returns the `metrics`, SQL aggregates of the added rows.
         """
         layout = self.layout
         rows = conform(rows, layout)
@@ -129,9 +122,7 @@ class Table:
             stored = self.around(rows) if layout.time else self.read()
             if stored is not None:
                 rows = join_with_nulls(rows, stored.select(*layout.key), layout.key, "left_anti")
-                in_time_order = False
-        if layout.day:
-            rows = rows.withColumn(layout.day, utc_day(layout.time)) if in_time_order else by_day(rows, layout)
+        rows = by_day(rows, layout) if layout.day else rows
         write = self._write_aside if beside_others else self._write
         if metrics:
             return observed(rows, metrics, write)

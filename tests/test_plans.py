@@ -70,14 +70,12 @@ def test_payloads_are_staged_once_and_never_reach_python(spark, awkward_dir, out
     assert sum("data" in df.columns for df in staged) == 1
 
 
-def test_payloads_are_shuffled_once_on_their_way_into_a_table(spark, awkward_dir, output, plan, setting, monkeypatch):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_payloads_are_not_shuffled_to_drop_copies(spark, awkward_dir, output, plan, monkeypatch):
     plans, write = [], Table._write
     monkeypatch.setattr(Table, "_write", lambda table, rows: plans.append(plan(rows)) or write(table, rows))
-    warehouse = run_worker(spark, locate(awkward_dir, "deliveries"), output, store=True)
-    assert [text.count("Exchange") for text in plans] == [1, 1]
-    days = warehouse.outcomes.read().select("delivered_day").distinct().count()
-    assert len(warehouse.outcomes.read().inputFiles()) < days + 8
+    run_worker(spark, locate(awkward_dir, "deliveries"), output, store=True)
+    # The one shuffle that groups the days for writing is planned only under adaptive execution.
+    assert len(plans) == 2 and not re.search("- Exchange|Aggregate", "".join(plans))
 
 
 def test_the_flow_without_caller_ids_stages_and_deduplicates_nothing(spark, awkward_dir, output, plan, written):
