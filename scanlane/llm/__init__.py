@@ -1,4 +1,4 @@
-"""Operators that turn raw text into training data for language models.
+"""Operators that turn raw text and embeddings into training data for language models.
 
 They share these conventions:
 
