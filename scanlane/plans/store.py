@@ -45,7 +45,9 @@ def reload_day(
     warehouse, delivered_day = Warehouse(spark, output), utc_day("delivered_at")
     if deliveries:
         rows = read_table(spark, deliveries, DELIVERIES).where(delivered_day <= day)
-        judged = judge_deliveries(rows, ttl_seconds, warehouse.ledger(ledger).read(), ["data", *RECORD_FIELDS])
+        span, ids = time_span(rows, "delivered_at"), warehouse.ledger(ledger)
+        with ids.pinned() as versions:
+            judged = judge_deliveries(rows, ttl_seconds, ids.blocking(span, versions, rows), ["data", *RECORD_FIELDS])
         records = processed_records(judged.where(delivered_day == day))
     elif warehouse.outcomes.exists():
         outcomes = warehouse.outcomes.read().where(F.col("delivered_day") == day)

@@ -91,7 +91,8 @@ def snapshot_ledger(
         ledger: The ledger to read. By default `ledger` in the output.
     """
     warehouse = Warehouse(spark, output)
-    warehouse.save("live_marks", live_marks(warehouse.ledger(ledger).read(), instant(to_micros(as_of))))
+    with (ids := warehouse.ledger(ledger)).pinned() as versions:
+        warehouse.save("live_marks", live_marks(ids.read(versions), instant(to_micros(as_of))))
     return warehouse
 
 
@@ -109,11 +110,12 @@ def advance_snapshot(
     """
     warehouse, rows = Warehouse(spark, output), read_table(spark, deliveries, DELIVERIES)
     prepared, seen = stage_observed(prepare_deliveries(rows), "unix_micros(max(delivered_at)) as last")
-    old = warehouse.ledger(marks).read().select(*LEDGER.columns)
     contenders = prepared.where("eligible and event_id is not null")
-    judged = judge_prepared(contenders, partial(dedup_ttl, ttl_seconds=ttl_seconds, ledger=old))
-    both = old.unionByName(new_marks(judged, ttl_seconds).select(*LEDGER.columns))
-    warehouse.save("live_marks", live_marks(both, instant(EARLIEST_US if seen["last"] is None else seen["last"])))
+    with (ids := warehouse.ledger(marks)).pinned() as versions:
+        old = ids.read(versions).select(*LEDGER.columns)
+        judged = judge_prepared(contenders, partial(dedup_ttl, ttl_seconds=ttl_seconds, ledger=old))
+        both = old.unionByName(new_marks(judged, ttl_seconds).select(*LEDGER.columns))
+        warehouse.save("live_marks", live_marks(both, instant(EARLIEST_US if seen["last"] is None else seen["last"])))
     return warehouse
 
 

@@ -112,7 +112,7 @@ class Worker:
             prepared, seen = stage_observed(self.prepare(self._unanswered(deliveries)), *times)
             span = None if seen["first"] is None else (seen["first"], seen["last"])
             judge = self.judging(prepared, lambda marks: partial(dedup_ttl, ttl_seconds=self.ttl_seconds, ledger=marks))
-            self.commit(judge, span, batch, known_new, unanswered=not self.step)
+            self.commit(judge, span, batch, known_new, unanswered=not self.step, deliveries=prepared)
 
     def prepare(self, deliveries: DataFrame, *keep: str) -> DataFrame:
         """Decode deliveries into the columns that the step and the tables need, and those in `keep`."""
@@ -151,17 +151,19 @@ class Worker:
         known_new: bool = False,
         *,
         unanswered: bool = False,
+        deliveries: DataFrame | None = None,
     ) -> DataFrame:
         """Judge deliveries that lie within `span`, None if there are none, write the tables and return the verdicts.
 
         `known_new` says that no table has anything of them yet, and `unanswered` that at least `outcomes` has not.
+        The times of the `deliveries` narrow the search for released marks; see `Ledger.blocking`.
         """
-        batch, first_us = batch or Batch(), span[0] if span else 0
-        with self.ledger.turn(self.identity, span) if self.sinks.marks else nullcontext():
+        batch = batch or Batch()
+        with self.ledger.turn(self.identity, span) if self.sinks.marks else self.ledger.pinned() as pinned:
             if self.sinks.marks:
-                judged = self._store_and_mark(judge, first_us, known_new)
+                judged = self._store_and_mark(judge, span, known_new, deliveries)
             else:
-                judged = judge(self.ledger.outlasting(first_us), None)
+                judged = judge(self.ledger.blocking(span, pinned, deliveries), None)
                 self._store(judged, known_new)
             if self.sinks.outcomes:
                 self._acknowledge(judged, batch, known_new or unanswered)
@@ -173,10 +175,13 @@ class Worker:
         """The time up to which this worker has judged deliveries, as the ledger has it."""
         return self.ledger.positions().get(self.identity)
 
-    def _store_and_mark(self, judge: Judge, first_us: int, known_new: bool) -> DataFrame:
-        versions, contested = self.ledger.versions(), None
+    def _store_and_mark(
+        self, judge: Judge, span: tuple[int, int] | None, known_new: bool, deliveries: DataFrame | None
+    ) -> DataFrame:
+        self._enter_history()
+        versions, contested, first_us = self.ledger.versions(), None, span[0] if span else 0
         while True:
-            judged = judge(self.ledger.outlasting(first_us, versions), contested)
+            judged = judge(self.ledger.blocking(span, versions, deliveries), contested)
             if alone := self._has_ledger_to_itself():
                 self._store(judged, known_new)
             marks, after_us = new_marks(judged, self.ttl_seconds), None if known_new else first_us
@@ -189,6 +194,12 @@ class Worker:
                 self._store(judged, known_new)
             return judged
 
+    def _enter_history(self) -> None:
+        if self.sinks.outcomes:
+            self.ledger.histories.enter(self.warehouse.outcomes, self.label, self.ttl_seconds)
+        elif self.sinks.store:
+            self.ledger.histories.enter(self.warehouse.store, None, self.ttl_seconds)
+
     def _has_ledger_to_itself(self) -> bool:
         in_own_output = self.ledger.folder.path == self.warehouse.path("ledger")
         return not self.name and in_own_output and self.ledger.workers.folder.children() == [self.identity]
@@ -368,8 +379,9 @@ def triage_rejections(
     """
     warehouse = Warehouse(spark, output)
     rows = read_table(spark, deliveries, DELIVERIES)
-    first, last = time_span(rows, "delivered_at") or (0, 0)
-    judged = judge_deliveries(rows, ttl_seconds, warehouse.ledger(ledger).outlasting(first), ["unfit_data"])
+    (first, last), ids = time_span(rows, "delivered_at") or (0, 0), warehouse.ledger(ledger)
+    with ids.pinned() as versions:
+        judged = judge_deliveries(rows, ttl_seconds, ids.blocking((first, last), versions, rows), ["unfit_data"])
     exhausted = F.lit(False) if max_attempts is None else F.col("last_attempt") >= max_attempts
     queue = partial(retries.pending_retries, as_of=instant(last))
     write_each(

@@ -10,7 +10,7 @@ from threading import Barrier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import SECOND_US, from_micros, period_no, time_span, utc_day
+from scanlane.functions.times import HOUR_US, SECOND_US, from_micros, period_no, time_span, utc_day
 from scanlane.operators.outcomes import sender_event_id
 from scanlane.operators.receipts import current_receipts
 from scanlane.operators.steps import rule_step
@@ -133,6 +133,21 @@ def release_shared_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_backfill.unionByName(compacted(2))
 
 
+def consume_after_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a worker join with weeks of old deliveries after the ledger has released the marks that block them.
+
+    `punctual` takes the even UTC hours, and the ledger is compacted to its last day. Then `latecomer` takes the
+    odd hours. Each distinct delivery gets the outcome that it would have had if no mark had been released.
+    """
+    deliveries, warehouse = load(spark, data_dir, "deliveries"), Warehouse(spark, trial_output(spark))
+    ledger = upkeep.create_ledger(spark, trial_output(spark))
+    is_late = F.pmod(period_no("delivered_at", HOUR_US), 2) == 1
+    Worker(warehouse, ledger, name="punctual").consume(deliveries.where(~is_late))
+    upkeep.compact_ledger(spark, ledger.folder.path)
+    Worker(warehouse, ledger, name="latecomer").consume(deliveries.where(is_late))
+    return warehouse.outcomes.read().select("message_id", "attempt", "worker", sender_event_id(), "outcome", "ack")
+
+
 def subscribe_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a day per commit while two subscriptions poll and trim the topic, and account for each poll.
 

@@ -7,6 +7,8 @@
 - **A large merge is bucketed by id**, so a lookup shuffles its own ids and leaves the marks where they lie.
 - **Marks are released only by leaving them out of a merge**, and only once every registered worker has
   passed their expiry. No worker's clock hides a mark from another.
+- **A release changes no outcome.** Each commit notes how far marks have been released. Deliveries from before
+  that time are also checked against the workers' own tables; see `histories`.
 """
 
 from __future__ import annotations
@@ -15,9 +17,13 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import reduce
+from time import time
 from typing import NamedTuple
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +34,7 @@ from scanlane.schemas import LEDGER, MARKS
 from scanlane.session import observed
 from scanlane.sources.buckets import MOST_BUCKETS, read_bucketed, write_bucketed
 from scanlane.sources.folders import Folder
+from scanlane.sources.histories import Histories
 from scanlane.sources.progress import Roster
 from scanlane.sources.scratch import stage
 from scanlane.sources.tables import by_day, conform, empty_table
@@ -37,19 +44,30 @@ from scanlane.sources.versions import VersionedTable
 BUCKET_SETTING = "spark.scanlane.marksPerBucket"
 _DEFAULT_MARKS_PER_BUCKET = 2_000_000
 
+# After this long, a job that pinned some versions is taken to have been killed.
+_PIN_SECONDS = 7 * 86_400
 _TIER_BITS = 3
 _STORED = f"{MARKS.ddl}, {MARKS.day} date"
 _VERSION_NAME = re.compile(r"version=(\d+)")
 
 
 class Version(NamedTuple):
-    """One commit: how many marks it has, when they expire, and into how many buckets they are dealt."""
+    """One commit: how many marks it has, when they expire, and into how many buckets they are dealt.
+
+    No mark that this commit or an earlier one has released expires after `released_us`.
+    """
 
     number: int
     marks: int = 0
     first_expiry_us: int = EARLIEST_US
     last_expiry_us: int = EARLIEST_US
     buckets: int = 1
+    released_us: int = EARLIEST_US
+
+
+def released_through(versions: Sequence[Version]) -> int:
+    """The time from which on these versions hold every mark that can block a delivery."""
+    return versions[-1].released_us if versions else EARLIEST_US
 
 
 def full_tier(versions: Sequence[Version]) -> list[Version]:
@@ -79,6 +97,8 @@ class Ledger:
         self.folder = Folder(spark, path)
         self.given = None if given is None else conform(given, MARKS)
         self.workers = Roster(self.folder / "_workers")
+        self.histories = Histories(self.folder / "_histories")
+        self._pins = self.folder / "_pins"
 
     @classmethod
     def open(cls, spark: SparkSession, location: str | None, default: str | None = None) -> Ledger:
@@ -109,9 +129,9 @@ class Ledger:
                 raise ValueError(f"version {numbers[-1]} of {self.folder.path} is damaged")
         return []
 
-    def read(self) -> DataFrame:
-        """All marks that have not been released."""
-        marks = self.outlasting(EARLIEST_US)
+    def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
+        """All marks that have not been released, now or as of some versions."""
+        marks = self.outlasting(EARLIEST_US, versions)
         return empty_table(self.spark, MARKS) if marks is None else marks
 
     def outlasting(self, moment_us: int, versions: Sequence[Version] | None = None) -> DataFrame | None:
@@ -122,6 +142,22 @@ class Ledger:
         given = self.given.where(F.col("expires_at") > instant(moment_us))
         return given if marks is None else marks.unionByName(given)
 
+    def blocking(
+        self, span: tuple[int, int] | None, versions: Sequence[Version], deliveries: DataFrame | None = None
+    ) -> DataFrame | None:
+        """The marks that can block a delivery within `span`, also those already released; None if there can be none.
+
+        Released marks are looked for only if the span begins before the release, and then only around the
+        times of the `deliveries`, if those are given.
+        """
+        if span is None:
+            return None
+        kept, released_us = self.outlasting(span[0], versions), released_through(versions)
+        found = [] if kept is None else [kept]
+        if span[0] < released_us:
+            found += self.histories.released_marks(span, released_us, deliveries)
+        return reduce(DataFrame.unionByName, found) if found else None
+
     def positions(self) -> dict[str, int]:
         """For each registered worker, the time up to which it has judged deliveries."""
         return {name: note["position_us"] for name, note in self.workers.members().items() if "position_us" in note}
@@ -150,8 +186,27 @@ class Ledger:
             self.workers[worker].write(start)
             raise
         self.workers[worker].write(end)
-        for folder in self.superseded():
-            folder.discard()
+        self._discard_superseded()
+
+    @contextmanager
+    def pinned(self) -> Iterator[list[Version]]:
+        """The current versions, whose folders stay during the block even if they are merged. For jobs that only read.
+
+        A reader is no worker, and holds back no release. One that may not write here reads unprotected.
+        """
+        while versions := self.versions():
+            name, pin = uuid4().hex, {"numbers": [each.number for each in versions], "until": time() + _PIN_SECONDS}
+            with suppress(OSError, Py4JJavaError):
+                self._pins.write_note(name, json.dumps(pin))
+            try:
+                # Whoever finds these versions superseded from now on finds the pin too.
+                if set(versions) <= set(self.versions()):
+                    yield versions
+                    return
+            finally:
+                (self._pins / name).discard()
+                self._discard_superseded()
+        yield []
 
     def add(
         self,
@@ -196,14 +251,21 @@ class Ledger:
                 return horizon
 
     def superseded(self) -> list[Folder]:
-        """The folders that have been merged or released, and that no job in the middle of a turn can still need."""
+        """The folders that have been merged or released, and that no running job can still need."""
         # Listed first, so that a version committed in between is not taken for a superseded one.
         spent = set(self._numbers()) - {version.number for version in self.versions()}
         for note in self.workers.members().values() if spent else ():
             if (reading := note.get("reading")) is not None:
                 spent = {number for number in spent - set(reading) if number < max(reading, default=0)}
+        for text in map(self._pins.read_note, self._pins.children() if spent else ()):
+            if text and (pin := json.loads(text))["until"] > time():
+                spent -= set(pin["numbers"])
         return [self._version(number) for number in sorted(spent)]
 
+    def _discard_superseded(self) -> None:
+        for folder in self.superseded():
+            folder.discard()
+
     def _numbers(self) -> list[int]:
         matches = [_VERSION_NAME.fullmatch(name) for name in self.folder.children()]
         if not all(matches):
@@ -231,7 +293,8 @@ class Ledger:
         return min(max(-(-total // per_bucket), 1), MOST_BUCKETS)
 
     def _merge(self, versions: Sequence[Version], horizon_us: int) -> bool:
-        return self._commit(self._scan(versions, horizon_us), self._buckets(versions, horizon_us), replaces=versions)
+        marks, buckets = self._scan(versions, horizon_us), self._buckets(versions, horizon_us)
+        return self._commit(marks, buckets, replaces=versions, released_us=_last_released(versions, horizon_us))
 
     def _commit(
         self,
@@ -239,6 +302,7 @@ class Ledger:
         buckets: int = 1,
         *,
         replaces: Collection[Version] = (),
+        released_us: int = EARLIEST_US,
         basis: Sequence[Version] | None = None,
         release: bool = False,
     ) -> bool:
@@ -255,7 +319,9 @@ class Ledger:
                     basis = current
                 number, horizon = current[-1].number + 1 if current else 0, self.horizon() if release else EARLIEST_US
                 kept = [each for each in current if each.last_expiry_us > horizon and each not in replaces]
-                draft.write_note(f"_contents-{number}", json.dumps([*kept, version._replace(number=number)]))
+                dropped = _last_released(set(current) - {*kept, *replaces}, horizon)
+                own = version._replace(number=number, released_us=max(released_through(current), released_us, dropped))
+                draft.write_note(f"_contents-{number}", json.dumps([*kept, own]))
                 if self._version(number).claim(draft):
                     return True
         finally:
@@ -268,6 +334,12 @@ class Ledger:
                 raise LostRace(current, ids)
 
 
+def _last_released(versions: Collection[Version], horizon_us: int) -> int:
+    """A time by which all marks of these versions expire that do so by the horizon."""
+    touched = (each for each in versions if each.first_expiry_us <= horizon_us)
+    return max((min(each.last_expiry_us, horizon_us) for each in touched), default=EARLIEST_US)
+
+
 def _write(marks: DataFrame, folder: Folder, buckets: int) -> Version:
     """Fill a folder, and describe it from what the write itself observed."""
     metrics = ("count(*) as n", "unix_micros(min(expires_at)) as first", "unix_micros(max(expires_at)) as last")

@@ -68,6 +68,12 @@ def by_day(df: DataFrame, layout: Layout) -> DataFrame:
     return df.withColumn(layout.day, utc_day(layout.time)).hint("rebalance", layout.day)
 
 
+def daily_spans(rows: DataFrame, time: str) -> list[tuple[int, int]]:
+    """The first and last `time` of the rows on each UTC day that has any."""
+    days = rows.groupBy(utc_day(time)).agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time)))
+    return [(first, last) for day, first, last in days.collect() if day]
+
+
 class Table:
     """An append-only Parquet table."""
 
@@ -94,7 +100,7 @@ class Table:
 
     def read_between(self, first_us: int, last_us: int) -> DataFrame:
         """The rows of a time range, both ends included. The files of other days are not even listed."""
-        stored = self._within([(first_us, last_us)])
+        stored = self.within([(first_us, last_us)])
         return empty_table(self.spark, self.layout) if stored is None else stored
 
     def around(self, rows: DataFrame, time: str | None = None, seconds: int = 0) -> DataFrame | None:
@@ -104,9 +110,8 @@ class Table:
         """
         if not self.exists():
             return None
-        time, reach = time or self.layout.time, seconds * SECOND_US
-        days = rows.groupBy(utc_day(time)).agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time)))
-        return self._within([(first - reach, last + reach) for day, first, last in days.collect() if day])
+        spans, reach = daily_spans(rows, time or self.layout.time), seconds * SECOND_US
+        return self.within([(first - reach, last + reach) for first, last in spans])
 
     def append(
         self, rows: DataFrame, *, known_new: bool = False, beside_others: bool = False, metrics: Sequence[str] = ()
@@ -129,7 +134,8 @@ class Table:
         write(rows)
         return {}
 
-    def _within(self, spans: Sequence[tuple[int, int]]) -> DataFrame | None:
+    def within(self, spans: Sequence[tuple[int, int]]) -> DataFrame | None:
+        """At least the rows of some time ranges, from the files of those days only; None if there are none."""
         layout, paths = self.layout, [self.path] if spans and self.exists() else []
         if layout.day:
             ranges = [[f"{layout.day}={from_micros(us).date()}" for us in span] for span in spans]
