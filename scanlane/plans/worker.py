@@ -6,6 +6,7 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,15 @@ from scanlane.sources.warehouse import Warehouse
 # and then also gets the ids whose marks have changed.
 Judge = Callable[[DataFrame | None, DataFrame | None], DataFrame]
 
+KEYED_COUNT = "count(event_id) as keyed"
+
+
+class Staged(NamedTuple):
+    """A batch's staged deliveries, and how many of them have a sender's id and so can set a mark."""
+
+    deliveries: DataFrame | None = None
+    keyed: int = 0
+
 
 @dataclass(frozen=True)
 class Sinks:
@@ -109,10 +119,10 @@ class Worker:
         """Judge recorded deliveries, however late, with `delivered_at` as the clock, and commit them."""
         with self.batch(batch_id) as batch:
             times = "unix_micros(min(delivered_at)) as first", "unix_micros(max(delivered_at)) as last"
-            prepared, seen = stage_observed(self.prepare(self._unanswered(deliveries)), *times)
+            prepared, seen = stage_observed(self.prepare(self._unanswered(deliveries)), *times, KEYED_COUNT)
             span = None if seen["first"] is None else (seen["first"], seen["last"])
             judge = self.judging(prepared, lambda marks: partial(dedup_ttl, ttl_seconds=self.ttl_seconds, ledger=marks))
-            self.commit(judge, span, batch, known_new, unanswered=not self.step, deliveries=prepared)
+            self.commit(judge, span, batch, known_new, unanswered=not self.step, staged=Staged(prepared, seen["keyed"]))
 
     def prepare(self, deliveries: DataFrame, *keep: str) -> DataFrame:
         """Decode deliveries into the columns that the step and the tables need, and those in `keep`."""
@@ -151,19 +161,19 @@ class Worker:
         known_new: bool = False,
         *,
         unanswered: bool = False,
-        deliveries: DataFrame | None = None,
+        staged: Staged = Staged(),
     ) -> DataFrame:
         """Judge deliveries that lie within `span`, None if there are none, write the tables and return the verdicts.
 
         `known_new` says that no table has anything of them yet, and `unanswered` that at least `outcomes` has not.
-        The times of the `deliveries` narrow the search for released marks; see `Ledger.blocking`.
+        `staged` changes no verdict: it narrows the search for released marks, and sizes the buckets of the new ones.
         """
         batch = batch or Batch()
         with self.ledger.turn(self.identity, span) if self.sinks.marks else self.ledger.pinned() as pinned:
             if self.sinks.marks:
-                judged = self._store_and_mark(judge, span, known_new, deliveries)
+                judged = self._store_and_mark(judge, span, known_new, staged)
             else:
-                judged = judge(self.ledger.blocking(span, pinned, deliveries), None)
+                judged = judge(self.ledger.blocking(span, pinned, staged.deliveries), None)
                 self._store(judged, known_new)
             if self.sinks.outcomes:
                 self._acknowledge(judged, batch, known_new or unanswered)
@@ -175,18 +185,16 @@ class Worker:
         """The time up to which this worker has judged deliveries, as the ledger has it."""
         return self.ledger.positions().get(self.identity)
 
-    def _store_and_mark(
-        self, judge: Judge, span: tuple[int, int] | None, known_new: bool, deliveries: DataFrame | None
-    ) -> DataFrame:
+    def _store_and_mark(self, judge: Judge, span: tuple[int, int] | None, known_new: bool, staged: Staged) -> DataFrame:
         self._enter_history()
         versions, contested, first_us = self.ledger.versions(), None, span[0] if span else 0
         while True:
-            judged = judge(self.ledger.blocking(span, versions, deliveries), contested)
+            judged = judge(self.ledger.blocking(span, versions, staged.deliveries), contested)
             if alone := self._has_ledger_to_itself():
                 self._store(judged, known_new)
             marks, after_us = new_marks(judged, self.ttl_seconds), None if known_new else first_us
             try:
-                self.ledger.add(marks, versions, after_us=after_us, release=self._releases_marks)
+                self.ledger.add(marks, versions, after_us=after_us, release=self._releases_marks, expected=staged.keyed)
             except LostRace as race:
                 versions, contested, known_new = race.versions, race.ids, known_new and not alone
                 continue

@@ -6,29 +6,44 @@ the moment in which a write runs or a scan is set up, so the catalog keeps nothi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanlane.session import observed
 from scanlane.sources.folders import Folder
 
 # Spark's own default limit.
 MOST_BUCKETS = 100_000
 
 
-def write_bucketed(df: DataFrame, folder: Folder, key: str, buckets: int) -> None:
-    """Fill a new folder with one file for each bucket, sorted by the key."""
-    with _table_name(df.sparkSession) as name:
-        writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
-        writer.option("path", folder.qualified).saveAsTable(name)
+def write_bucketed(
+    df: DataFrame, folder: Folder, key: str, buckets: int, first_by: Sequence[str] = (), metrics: Sequence[str] = ()
+) -> dict:
+    """Fill a new folder with one file for each bucket, sorted by the columns `first_by` and then by the key.
 
+    Returns the `metrics`, SQL aggregates of the rows.
+    """
 
-def read_bucketed(folder: Folder, ddl: str, key: str, buckets: int) -> DataFrame:
-    """Scan what `write_bucketed` wrote with the same key and number of buckets."""
+    def write(rows: DataFrame) -> None:
+        with _table_name(df.sparkSession) as name:
+            writer = rows.write.format("parquet").bucketBy(buckets, key).sortBy(*first_by, key)
+            writer.option("path", folder.qualified).saveAsTable(name)
+
+    # Observed after the shuffle: if that turns out empty, Spark drops all that came before it from the plan.
+    dealt = df.repartition(buckets, key)
+    if metrics:
+        return observed(dealt, metrics, write)
+    write(dealt)
+    return {}
+
+
+def read_bucketed(folder: Folder, ddl: str, key: str, buckets: int, first_by: Sequence[str] = ()) -> DataFrame:
+    """Scan what `write_bucketed` wrote with the same key, number of buckets and order."""
     spark, location = folder.spark, folder.qualified.replace("\\", "\\\\").replace("'", "\\'")
-    layout = f"clustered by ({key}) sorted by ({key}) into {buckets} buckets"
+    layout = f"clustered by ({key}) sorted by ({', '.join([*first_by, key])}) into {buckets} buckets"
     with _table_name(spark) as name:
         spark.sql(f"create table {name} ({ddl}) using parquet {layout} location '{location}'")
         return spark.table(name)

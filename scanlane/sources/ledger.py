@@ -4,7 +4,7 @@
   have committed since it looked compares their marks with its own, and loses only the ids that they block.
 - **Small commits are merged** into larger ones, eight of a size at a time, so a lookup opens a few dozen
   folders however many batches there were. Each commit notes which folders then make up the ledger.
-- **A large merge is bucketed by id**, so a lookup shuffles its own ids and leaves the marks where they lie.
+- **A large commit or merge is bucketed by id**, so a lookup shuffles its own ids and leaves the marks where they lie.
 - **Marks are released only by leaving them out of a merge**, and only once every registered worker has
   passed their expiry. No worker's clock hides a mark from another.
 - **A release changes no outcome.** Each commit notes how far marks have been released. Deliveries from before
@@ -40,7 +40,7 @@ from scanlane.sources.scratch import stage
 from scanlane.sources.tables import by_day, conform, empty_table
 from scanlane.sources.versions import VersionedTable
 
-# About how many marks a bucket holds. A merge of no more than that is not bucketed.
+# About how many marks a bucket holds. A version of no more than that is not bucketed.
 BUCKET_SETTING = "spark.scanlane.marksPerBucket"
 _DEFAULT_MARKS_PER_BUCKET = 2_000_000
 
@@ -215,12 +215,14 @@ class Ledger:
         *,
         after_us: int | None = EARLIEST_US,
         release: bool = False,
+        expected: int = 0,
     ) -> None:
         """Commit those of the marks that are not stored yet. Without any, only a new ledger gets a version.
 
         Stored copies are looked for among the marks that expire after `after_us`; None says that there are none.
         Raises `LostRace`, and commits nothing, if a mark is blocked by one that the versions `basis` lacked.
         With `release`, the same commit drops the versions that have wholly expired for every worker.
+        If many marks are `expected`, they are bucketed at once, and not only when they are merged.
         """
         versions, marks = self.versions() if basis is None else basis, conform(marks, MARKS)
         if after_us is not None and (stored := self._scan(versions, after_us)) is not None:
@@ -228,7 +230,7 @@ class Ledger:
             marks = marks.join(stored.join(marks, "event_id", "left_semi"), list(MARKS.key), "left_anti")
         if not versions and self.given is not None:
             marks = marks.unionByName(self.given.distinct())
-        self._commit(marks, basis=basis, release=release)
+        self._commit(marks, self._buckets_for(expected), basis=basis, release=release)
 
     def merge_small(self, release: bool = False) -> None:
         """Merge the versions of each tier that has eight. With `release`, also drop those that have wholly expired."""
@@ -281,16 +283,19 @@ class Ledger:
             marks = self.spark.read.schema(_STORED).parquet(*plain).select(*MARKS.columns, MARKS.day)
         for version in wanted:
             if version.buckets > 1:
-                bucketed = read_bucketed(self._version(version.number), _STORED, "event_id", version.buckets)
+                folder = self._version(version.number)
+                bucketed = read_bucketed(folder, _STORED, "event_id", version.buckets, [MARKS.day])
                 marks = bucketed if marks is None else marks.unionByName(bucketed)
-        # Files are grouped by the day, whose statistics let the scan skip them whichever way times are stored.
+        # Marks are grouped by the day, whose statistics let the scan skip them whichever way times are stored.
         outlasts = (F.col(MARKS.day) >= utc_day(instant(moment_us))) & (F.col("expires_at") > instant(moment_us))
         return None if marks is None else marks.where(outlasts).drop(MARKS.day)
 
     def _buckets(self, versions: Sequence[Version], horizon_us: int) -> int:
+        return self._buckets_for(sum(version.marks for version in versions if version.last_expiry_us > horizon_us))
+
+    def _buckets_for(self, marks: int) -> int:
         per_bucket = int(self.spark.conf.get(BUCKET_SETTING, str(_DEFAULT_MARKS_PER_BUCKET)))
-        total = sum(version.marks for version in versions if version.last_expiry_us > horizon_us)
-        return min(max(-(-total // per_bucket), 1), MOST_BUCKETS)
+        return min(max(-(-marks // per_bucket), 1), MOST_BUCKETS)
 
     def _merge(self, versions: Sequence[Version], horizon_us: int) -> bool:
         marks, buckets = self._scan(versions, horizon_us), self._buckets(versions, horizon_us)
@@ -345,7 +350,7 @@ def _write(marks: DataFrame, folder: Folder, buckets: int) -> Version:
     metrics = ("count(*) as n", "unix_micros(min(expires_at)) as first", "unix_micros(max(expires_at)) as last")
     if buckets > 1:
         dated = marks.withColumn(MARKS.day, utc_day(MARKS.time))
-        seen = observed(dated, metrics, lambda rows: write_bucketed(rows, folder, "event_id", buckets))
+        seen = write_bucketed(dated, folder, "event_id", buckets, [MARKS.day], metrics)
     else:
         seen = observed(by_day(marks, MARKS), metrics, lambda rows: rows.write.parquet(folder.path))
     return Version(0, seen["n"], seen["first"], seen["last"], buckets) if seen["n"] else Version(0)

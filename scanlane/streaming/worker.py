@@ -21,7 +21,7 @@ from scanlane.operators.dedup import dedup_at
 from scanlane.operators.retries import Backoff
 from scanlane.operators.skew import frequent_keys
 from scanlane.operators.steps import Step
-from scanlane.plans.worker import Sinks, Worker
+from scanlane.plans.worker import KEYED_COUNT, Sinks, Staged, Worker
 from scanlane.schemas import DELIVERIES, MESSAGES, TTL_SECONDS
 from scanlane.sources.commit_source import offset_of
 from scanlane.sources.progress import own_name
@@ -159,10 +159,11 @@ def _consume_at(
         repeated = not known_new and not (answered := outcomes.read_between(now, now)).isEmpty()
         fresh = offered.join(answered, key, "left_anti") if repeated else offered
         prepared = worker.prepare(fresh, "published_at", *(["first_failed_at"] if queue else []))
-        prepared, seen = stage_observed(prepared, "count(event_id) as keyed")
+        prepared, seen = stage_observed(prepared, KEYED_COUNT)
         hot = frequent_keys(prepared.where("event_id is not null"), ["event_id"], seen["keyed"])
         judge = worker.judging(prepared, lambda marks: partial(dedup_at, hot=hot, held=marks), hot, known_new)
-        judged = worker.commit(judge, (now, now), batch, known_new, unanswered=True)
+        staged = Staged(prepared, seen["keyed"])
+        judged = worker.commit(judge, (now, now), batch, known_new, unanswered=True, staged=staged)
         if not queue:
             return
         if repeated:

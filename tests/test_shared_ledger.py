@@ -217,3 +217,15 @@ def test_a_lookup_does_not_shuffle_a_bucketed_ledger(spark, ledger, work, settin
     above_scan = capsys.readouterr().out.partition("Bucketed: true")
     assert above_scan[1] and "Exchange" not in re.split("SortMergeJoin.*LeftSemi", above_scan[0])[-1]
     assert not spark.catalog.listTables()
+
+
+def test_a_large_batch_buckets_its_own_marks_also_after_a_lost_race_or_without_any(
+    ledger, work, setting, before_next_commit
+):
+    setting(BUCKET_SETTING, 10)
+    rows = [delivery(f"E{number:02}", 1) for number in range(40)]
+    before_next_commit(lambda: work("rival", delivery("E00", 0)))
+    assert work("large", *rows).store.read().count() == 39
+    assert [(version.marks, version.buckets) for version in ledger.versions()] == [(1, 1), (39, 4)]
+    assert work("again", *(delivery(f"E{number:02}", 2) for number in range(40))).store.read().isEmpty()
+    assert ids_on_disk(ledger) == [f"E{number:02}" for number in range(40)] and len(ledger.versions()) == 2
