@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,16 @@ def as_matrix(vectors: pa.Array, length: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), length)
 
 
+def sound_matrices(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """The sound ones of any vectors, as the rows of one matrix for each length."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    for length in np.unique(lengths[lengths > 0]):
+        entries = vectors.filter(pa.array(lengths == length)).flatten()
+        finite = pc.is_finite(entries).fill_null(False).to_numpy(zero_copy_only=False)
+        if (sound := finite.reshape(-1, length).all(axis=1)).any():
+            yield entries.fill_null(0).to_numpy().reshape(-1, length)[sound]
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as vectors."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegralType
 
 from scanlane.llm.batches import Batches, with_computed
 from scanlane.llm.eigen import leading_eigenpairs
-from scanlane.llm.vectors import as_lists, as_matrix, usable_rows, usual_length
+from scanlane.llm.vectors import as_lists, as_matrix, sound_matrices, usable_rows
 
 # This bounds the matrix in a task and on the driver, and what is broadcast, to 128 MB.
 MOST_DIMENSIONS = 4096
@@ -93,39 +93,72 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
 
 
 def centred_moments(rows: DataFrame, column: str) -> Moments:
-    """The moments of all usable vectors."""
-    length = usual_length(rows, column)
-    if length > MOST_DIMENSIONS:
-        raise ValueError(f"vectors of {length} entries are longer than the {MOST_DIMENSIONS} that can be whitened")
-    if not length:
+    """The moments of all usable vectors, in two passes."""
+    vectors = rows.select(F.col(column).alias("vector"))
+    count, sums = _count_and_sums(vectors)
+    if not count:
         return Moments(0, [], np.zeros((0, 0)))
-    vectors = usable_rows(rows, column, length).select(F.col(column).alias("vector"))
-    exact = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
-    entries = vectors.select(F.posexplode("vector").alias("place", "entry"))
-    total = F.sum(F.col("entry").cast("decimal(38, 0)" if exact else "double"))
-    _, totals, counts = zip(*sorted(entries.groupBy("place").agg(total, F.count("*")).collect()))
-    count, sums = counts[0], list(map(int if exact else float, totals))
     products = _centred_products(vectors, np.array([total / count for total in sums])) / count
     # The last row holds what rounding left of the mean, which the centring therefore missed.
     residue = products[-1, :-1]
     return Moments(count, sums, products[:-1, :-1] - np.outer(residue, residue))
 
 
+def _count_and_sums(vectors: DataFrame) -> tuple[int, list]:
+    """The number and the sums of the usable vectors. Each length is added up apart, and the most common one taken."""
+    exact = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
+    entry, total = ("bigint", "decimal(38, 0)") if exact else ("double", "double")
+
+    def add_up(batches: Batches) -> Batches:
+        found = {}
+        for matrix in (matrix for batch in batches for matrix in sound_matrices(batch["vector"])):
+            length = matrix.shape[1]
+            count, sums = found.get(length, (0, 0))
+            # Vectors that are too long are only counted.
+            found[length] = count + len(matrix), sums + _sums(matrix if length <= MOST_DIMENSIONS else matrix[:, :1])
+        for length, (count, sums) in found.items():
+            totals = pa.array([sums.tolist()], pa.list_(pa.decimal128(38) if exact else pa.float64()))
+            yield pa.record_batch({"length": [length], "n": [count], "sums": totals})
+
+    numbers = vectors.select(F.col("vector").cast(f"array<{entry}>"))
+    places = (
+        numbers.mapInArrow(add_up, f"length bigint, n bigint, sums array<{total}>")
+        .select("length", "n", F.posexplode("sums").alias("place", "total"))
+        .groupBy("length", "place")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .orderBy(F.desc("n"), F.desc("length"), "place")
+        .take(MOST_DIMENSIONS)
+    )
+    count, length = (places[0].n, places[0].length) if places else (0, 0)
+    if length > MOST_DIMENSIONS:
+        raise ValueError(f"vectors of {length} entries are longer than the {MOST_DIMENSIONS} that can be whitened")
+    return count, [int(place.total) if exact else place.total for place in places[:length]]
+
+
+def _sums(matrix: np.ndarray) -> np.ndarray:
+    """The sum of each column. Integers are added by halves and joined as Python's own, so they cannot overflow."""
+    if matrix.dtype.kind == "f":
+        return matrix.sum(axis=0)
+    high, low = (half.sum(axis=0).astype(object) for half in (matrix >> 32, matrix & (2**32 - 1)))
+    return high * 2**32 + low
+
+
 def _centred_products(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
-    """The sum of the outer products of the centred vectors, each extended by a final 1."""
+    """The sum of the outer products of the centred usable vectors, each extended by a final 1."""
     size = len(mean) + 1
 
     def multiply(batches: Batches) -> Batches:
         products = np.zeros((size, size))
-        for batch in batches:
-            centred = np.ones((len(batch), size))
-            centred[:, :-1] = as_matrix(batch["vector"], size - 1) - mean
+        for matrix in (matrix for batch in batches for matrix in sound_matrices(batch["vector"])):
+            centred = np.ones((len(matrix), size))
+            centred[:, :-1] = matrix - mean
             products += centred.T @ centred
         if products[-1, -1]:
             cells = np.flatnonzero(np.tri(size, dtype=bool))
             yield pa.record_batch({"cell": cells.astype(np.int32), "product": products.ravel()[cells]})
 
-    shares = vectors.select(F.col("vector").cast("array<double>")).mapInArrow(multiply, "cell int, product double")
+    numbers = vectors.where(F.size("vector") == len(mean)).select(F.col("vector").cast("array<double>"))
+    shares = numbers.mapInArrow(multiply, "cell int, product double")
     totals = shares.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     lower = np.zeros((size, size))
     lower.ravel()[totals["cell"].to_numpy()] = totals["product"].to_numpy()

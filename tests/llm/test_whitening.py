@@ -1,11 +1,12 @@
 """Whitening and its eigensolver against NumPy's dense decomposition."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scanlane.llm.eigen import leading_eigenpairs, sturm_counts, tridiagonalise
 from scanlane.llm.queries import whitened_embeddings
-from scanlane.llm.whitening import fit_whitening, identity_error, whiten
+from scanlane.llm.whitening import MOST_DIMENSIONS, centred_moments, fit_whitening, identity_error, whiten
 from tests.llm.corpus import assert_clashing_columns_kept, with_clashing_columns
 from tests.llm.embeddings import embeddings, embeddings_folder, unusable_rows
 from tests.support import rows_of
@@ -73,6 +74,16 @@ def test_only_directions_with_variance_are_components_even_if_they_tie(spark, ve
     assert whitened.shape == (len(vectors), rank) and np.allclose(whitened.T @ whitened / len(vectors), np.eye(rank))
 
 
+def test_two_passes_give_exact_sums_of_the_longer_of_equally_common_lengths(spark):
+    vectors = [[2**62 + 1, -(2**62) - 3]] * 9 + [[1]] * 9 + [[1, None, 3]] * 10 + [[0] * (MOST_DIMENSIONS + 1)]
+    table, read = embeddings(spark, enumerate(vectors), pa.int64()), spark.sparkContext.accumulator(0)
+    counted = table.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), table.schema)
+    moments = centred_moments(counted, "embedding")
+    assert (moments.count, moments.sums) == (9, [9 * entry for entry in vectors[0]]) and read.value == 2 * len(vectors)
+    with pytest.raises(ValueError, match="longer than"):
+        centred_moments(table.where("size(embedding) > 2"), "embedding")
+
+
 def test_the_report_equals_a_dense_computation(spark, tmp_path):
     points = (np.random.default_rng(2).normal(size=(120, 12)) * np.linspace(0.1, 1, 12)).astype(np.float32)
     result = whitened_embeddings(spark, embeddings_folder(tmp_path, [*enumerate(points), *unusable_rows(12)]))
