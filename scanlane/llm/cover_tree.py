@@ -6,6 +6,10 @@ child keeps the parent's. If the second nearest centre is over two radii further
 than the nearest, the triangle inequality gives the whole subtree to the nearest. See Lang and Schubert,
 "Accelerating k-Means Clustering with Cover Trees" (2023).
 
+In hundreds of dimensions, nearly all points can be further apart than the next scale, and covering them would
+compare every pair. So only so many points found a child of one node. Those still uncovered then become leaves
+of their own, which are compared exactly if the node is ambiguous, and each level is built in linear time.
+
 The tree is a few flat arrays. Points lie in depth-first order, so a subtree is a range that begins with
 its routing point, and the sum of its points is the difference of two cumulative sums.
 """
@@ -20,6 +24,8 @@ from scanlane.llm.batches import offsets_of, ranges, run_bounds
 
 # The ratio of one scale to the next. In many dimensions, the classic 2 gives a node very many children.
 SCALE_RATIO = 1.3
+# The most children of one node that gather other points.
+MOST_FOUNDERS = 128
 # A bound has to hold by this share of the distances, so that rounding never decides a tie.
 _MARGIN = 1e-9
 
@@ -65,7 +71,7 @@ class CoverTree(NamedTuple):
 
 
 def build_tree(points: np.ndarray) -> tuple[CoverTree, np.ndarray]:
-    """The tree of one point or more, and which of them stands at each of its places. Equal points share a leaf."""
+    """The tree of one point or more, and which of them stands at each of its places. A leaf holds equal points."""
     order, coordinates = np.arange(len(points)), points.astype(float)
     # Each point's distance from the routing point of the deepest node that holds it so far.
     reach = _lengths(coordinates - coordinates[0])
@@ -77,13 +83,16 @@ def build_tree(points: np.ndarray) -> tuple[CoverTree, np.ndarray]:
         scales, routing = _scale_below(radii)[nodes], starts[nodes]
         loose = np.flatnonzero(reach[places] > scales)
         # In all nodes of the level at once, the first point that is still uncovered founds a child.
-        while len(loose):
+        for _ in range(MOST_FOUNDERS):
+            if not len(loose):
+                break
             bounds = run_bounds(nodes[loose])
             founders = np.repeat(places[loose[bounds[:-1]]], np.diff(bounds))
             distances = _lengths(coordinates[places[loose]] - coordinates[founders])
             covered = distances <= scales[loose]
             routing[loose[covered]], reach[places[loose[covered]]] = founders[covered], distances[covered]
             loose = loose[~covered]
+        routing[loose], reach[places[loose]] = places[loose], 0
         by_child = np.argsort(routing, kind="stable")
         for values in (order, coordinates, reach):
             values[places] = values[places[by_child]]

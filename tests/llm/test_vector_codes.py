@@ -55,6 +55,18 @@ def test_children_nest_in_their_parent_cover_it_and_keep_apart():
             assert apart.min() > max(tree.radii[children].max(), 0.999 * radius / SCALE_RATIO)
 
 
+def test_points_that_are_all_far_apart_take_linear_work_and_are_assigned_exactly(monkeypatch):
+    measured, lengths = [], cover_tree._lengths
+    monkeypatch.setattr(cover_tree, "_lengths", lambda vectors: measured.append(len(vectors)) or lengths(vectors))
+    corners = 100 * np.eye(600, dtype=np.int64)
+    points = np.concatenate([corners, corners[::7]])
+    centres = np.random.default_rng(5).integers(0, 3, (9, 600))
+    (tree, order), expected = build_tree(points), nearest(points, centres)
+    assert sum(measured) <= (cover_tree.MOST_FOUNDERS + 1) * len(points)
+    assert sorted(order) == list(range(len(points))) and tree.labels(centres).tolist() == expected[order].tolist()
+    assert tree.totals(centres)[1].tolist() == [points[expected == label].sum(axis=0).tolist() for label in range(9)]
+
+
 def test_only_ambiguous_nodes_are_compared(monkeypatch):
     rng, compared, exact = np.random.default_rng(4), [], cover_tree._nearest
     monkeypatch.setattr(cover_tree, "_nearest", lambda some, centres: compared.extend(some) or exact(some, centres))
