@@ -67,6 +67,9 @@ JOBS: dict[str, Callable] = {
     "register-worker": upkeep.register_worker,
     "sign-off-worker": upkeep.sign_off_worker,
     "list-workers": upkeep.list_workers,
+    "list-histories": upkeep.list_histories,
+    "move-history": upkeep.move_history,
+    "forget-lost-history": upkeep.forget_lost_history,
     "snapshot-ledger": upkeep.snapshot_ledger,
     "advance-snapshot": upkeep.advance_snapshot,
     "restore-ledger": store.restore_ledger,

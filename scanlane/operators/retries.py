@@ -14,7 +14,6 @@ from scanlane.operators.dedup import dedup_ttl
 from scanlane.operators.ledger import marks_against
 from scanlane.operators.outcomes import first_deliveries, judge_prepared, prepare_deliveries
 from scanlane.schemas import TTL_SECONDS
-from scanlane.sources.scratch import stage
 
 MAX_ATTEMPTS = 5
 RETRY_DELAY_SECONDS = 600
@@ -64,30 +63,29 @@ def pending_retries(failing: DataFrame, as_of: Column) -> DataFrame:
     return failing.select("message_id", next_attempt, as_of.alias("delivered_at"), "data")
 
 
-def judge_attempts(
-    messages: DataFrame,
-    max_attempts: int = MAX_ATTEMPTS,
-    delay_seconds: int = RETRY_DELAY_SECONDS,
-    ttl_seconds: int = TTL_SECONDS,
-    ledger: DataFrame | None = None,
-    keep: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """The outcome of every attempt that is made if rejected messages come again after a delay.
-
-    Returns those of the eligible messages, which are acknowledged at once, and those of the others.
-    No loop is needed: the others can never set a mark, so their attempts affect nothing else. All
-    that could be made are judged in one pass, and those after an acknowledgement are then dropped.
-    """
+def possible_attempts(
+    messages: DataFrame, max_attempts: int, delay_seconds: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The decoded deliveries that could be made: one of an eligible message, and `max_attempts` of any other."""
     if max_attempts < 1 or delay_seconds < 0:
         raise ValueError("max_attempts must be at least 1 and delay_seconds at least 0")
     attempts = F.sequence(F.lit(1), F.when(F.col("eligible"), 1).otherwise(max_attempts))
     waited = (F.col("attempt") - 1).cast("bigint") * delay_seconds
-    offered = stage(
+    return (
         prepare_deliveries(first_deliveries(messages), keep)
         .withColumn("attempt", F.explode(attempts))
         .withColumn("delivered_at", plus_seconds("delivered_at", waited))
         .withColumn("may_fail", ~F.col("eligible"))
     )
+
+
+def judge_attempts(offered: DataFrame, ttl_seconds: int, ledger: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The outcome of each of the staged `possible_attempts` that is made if rejected messages come again.
+
+    Returns those of the eligible messages, which are acknowledged at once, and those of the others.
+    No loop is needed: the others can never set a mark, so their attempts affect nothing else. All
+    that could be made are judged in one pass, and those after an acknowledgement are then dropped.
+    """
     dedup = partial(dedup_ttl, ttl_seconds=ttl_seconds, ledger=marks_against(offered, ledger))
     possible = judge_prepared(offered, dedup)
     in_order = Window.partitionBy("message_id").orderBy("attempt")

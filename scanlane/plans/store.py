@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanlane.functions.hashing import hmac_sha256
 from scanlane.functions.rules import has_value
-from scanlane.functions.times import time_span, utc_day
+from scanlane.functions.times import EARLIEST_US, SECOND_US, time_span, utc_day
 from scanlane.operators.codec import decode_messages, encode_records
 from scanlane.operators.ledger import marks_from_store
 from scanlane.operators.outcomes import judge_deliveries
@@ -17,7 +17,8 @@ from scanlane.operators.records import drop_copies, latest_versions, merge_chang
 from scanlane.operators.validation import validate_records
 from scanlane.plans.worker import Sinks, Worker
 from scanlane.schemas import DELIVERIES, MERGED_STORE, RECORD_FIELDS, RECORDS, TTL_SECONDS
-from scanlane.sources.scratch import stage, staging_scope
+from scanlane.sources.histories import History
+from scanlane.sources.scratch import stage, stage_observed, staging_scope
 from scanlane.sources.tables import by_day, conform, read_table
 from scanlane.sources.versions import KeyedTable
 from scanlane.sources.warehouse import Warehouse
@@ -89,8 +90,7 @@ def merge_deliveries(
     if not table.versions():
         original = latest_versions(read_table(spark, records, MERGED_STORE))
         table.write(conform(original.withColumn("merge_action", F.lit("kept")), MERGED_STORE))
-    span = time_span(rows, "delivered_at")
-    judged = worker.commit(lambda marks, _: judge_deliveries(rows, ttl_seconds, marks, RECORD_FIELDS), span)
+    judged = worker.settle(worker.prepare(rows, *RECORD_FIELDS))
     incoming = stage(latest_versions(conform(processed_records(judged), MERGED_STORE)))
     every_version = spark.read.schema(MERGED_STORE.ddl).parquet(*table.paths())
     table.amend(conform(merge_changes(every_version, incoming), MERGED_STORE))
@@ -174,6 +174,8 @@ def restore_ledger(
 ) -> Warehouse:
     """Rebuild a lost `ledger` from the store, as of the store's newest record.
 
+    Marks that had expired by then count as released, so late deliveries are checked against the store itself.
+
     Args:
         records: Parquet store.
         output: Root folder of the tables to write.
@@ -181,6 +183,11 @@ def restore_ledger(
     """
     warehouse = Warehouse(spark, output)
     ledger, marks = warehouse.ledger(), marks_from_store(read_table(spark, records, RECORDS), ttl_seconds)
+    marks, seen = stage_observed(marks, "count(*) as n", "unix_micros(max(processed_at)) as newest")
+    newest_us = seen["newest"] if seen["n"] else EARLIEST_US
     with ledger.turn():
-        ledger.add(marks.withColumn("holder", F.lit("store")))
+        if seen["n"]:
+            last_expiry_us = newest_us + ttl_seconds * SECOND_US
+            ledger.histories.enter(History("store", records, ttl_seconds, last_expiry_us=last_expiry_us))
+        ledger.add(marks.withColumn("holder", F.lit("store")), expected=seen["n"], released_us=newest_us)
     return warehouse

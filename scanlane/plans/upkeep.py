@@ -80,6 +80,41 @@ def list_workers(spark: SparkSession, output: str) -> list[str]:
     return [f"{name} {from_micros(positions[name]).isoformat()}" for name in sorted(positions, key=positions.get)]
 
 
+def list_histories(spark: SparkSession, output: str) -> list[str]:
+    """List the tables against which a ledger checks late deliveries, and how many of their parts are gone.
+
+    Args:
+        output: The ledger's folder.
+    """
+    histories = Ledger.open(spark, output).histories
+    return sorted(
+        f"{each.path} kind={each.kind} worker={each.worker or '-'} lost={len(histories.lost(each))}"
+        for each in histories.all()
+    )
+
+
+def move_history(spark: SparkSession, output: str, old: str, new: str) -> None:
+    """Tell a ledger that you have moved a table against which it checks late deliveries. No file is touched.
+
+    Args:
+        output: The ledger's folder.
+        old: Where the table was, as `list-histories` shows it, or any folder above that.
+        new: Where that is now.
+    """
+    Ledger.open(spark, output).histories.move(old, new)
+
+
+def forget_lost_history(spark: SparkSession, output: str) -> list[str]:
+    """Let a ledger do without the days and tables that you have deleted, and list them.
+
+    A late delivery whose id succeeded only there is then processed again.
+
+    Args:
+        output: The ledger's folder.
+    """
+    return Ledger.open(spark, output).histories.forget_lost()
+
+
 def snapshot_ledger(
     spark: SparkSession, output: str, as_of: datetime, *, ledger: str | None = None
 ) -> Warehouse:
@@ -175,7 +210,8 @@ def list_superseded(
     warehouse = Warehouse(spark, output)
     tables, marks = map(warehouse.versioned, Folder(spark, warehouse.root).children()), warehouse.ledger(ledger)
     snapshots = [path for table in tables for path in table.superseded(keep_snapshots).values()]
-    holders = marks, marks.workers, warehouse.topic, *RetryQueue.all_in(warehouse), Publisher(warehouse)
+    queues = RetryQueue.all_in(warehouse)
+    holders = marks, marks.workers, marks.histories, warehouse.topic, *queues, Publisher(warehouse)
     return snapshots + [folder.path for holder in holders for folder in holder.superseded()]
 
 

@@ -12,7 +12,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlane.functions.times import SECOND_US, instant, time_span
+from scanlane.functions.times import instant, time_span
 from scanlane.models.scoring import Model, scoring_step, stored_model_step
 from scanlane.operators import retries
 from scanlane.operators.audit import audit_worker
@@ -27,9 +27,10 @@ from scanlane.plans.batch_audit import OUTCOME_COUNTS, Batch, BatchAudit
 from scanlane.schemas import DELIVERIES, MESSAGES, RECORD_FIELDS, THICKNESS_MODEL, TTL_SECONDS
 from scanlane.session import concurrently
 from scanlane.sources.folders import Folder
+from scanlane.sources.histories import History
 from scanlane.sources.ledger import Ledger, LostRace
 from scanlane.sources.progress import checked_name
-from scanlane.sources.scratch import stage_observed, staging_scope, write_each
+from scanlane.sources.scratch import stage, stage_observed, staging_scope, write_each
 from scanlane.sources.tables import Table, read_table
 from scanlane.sources.warehouse import Warehouse
 
@@ -47,6 +48,13 @@ class Staged(NamedTuple):
     keyed: int = 0
 
 
+def stage_recorded(prepared: DataFrame) -> tuple[Staged, tuple[int, int] | None]:
+    """Stage decoded deliveries, and take from that write their first and last time, or None if there are none."""
+    times = "unix_micros(min(delivered_at)) as first", "unix_micros(max(delivered_at)) as last"
+    deliveries, seen = stage_observed(prepared, *times, KEYED_COUNT)
+    return Staged(deliveries, seen["keyed"]), None if seen["first"] is None else (seen["first"], seen["last"])
+
+
 @dataclass(frozen=True)
 class Sinks:
     """Which of the worker's tables a job writes."""
@@ -106,6 +114,12 @@ class Worker:
         """Recorded deliveries can come at any lateness. Only the wall clock never goes back."""
         return self.kind == "live"
 
+    @property
+    def _history(self) -> History:
+        """The table from which this worker's marks can be told once they are released."""
+        kind = "outcomes" if self.sinks.outcomes else "store" if self.sinks.store else "past_marks"
+        return History(kind, self.warehouse.path(kind), self.ttl_seconds, self.label if self.sinks.outcomes else None)
+
     @cached_property
     def _batch_audit(self) -> BatchAudit:
         return BatchAudit(self.warehouse, self.label)
@@ -118,11 +132,15 @@ class Worker:
     def consume(self, deliveries: DataFrame, batch_id: int | None = None, known_new: bool = False) -> None:
         """Judge recorded deliveries, however late, with `delivered_at` as the clock, and commit them."""
         with self.batch(batch_id) as batch:
-            times = "unix_micros(min(delivered_at)) as first", "unix_micros(max(delivered_at)) as last"
-            prepared, seen = stage_observed(self.prepare(self._unanswered(deliveries)), *times, KEYED_COUNT)
-            span = None if seen["first"] is None else (seen["first"], seen["last"])
-            judge = self.judging(prepared, lambda marks: partial(dedup_ttl, ttl_seconds=self.ttl_seconds, ledger=marks))
-            self.commit(judge, span, batch, known_new, unanswered=not self.step, staged=Staged(prepared, seen["keyed"]))
+            self.settle(self.prepare(self._unanswered(deliveries)), batch, known_new, unanswered=not self.step)
+
+    def settle(
+        self, prepared: DataFrame, batch: Batch | None = None, known_new: bool = False, *, unanswered: bool = False
+    ) -> DataFrame:
+        """Stage, judge and `commit` decoded deliveries with `delivered_at` as the clock, and return the verdicts."""
+        (staged, span), dedup = stage_recorded(prepared), partial(dedup_ttl, ttl_seconds=self.ttl_seconds)
+        judge = self.judging(staged.deliveries, lambda marks: partial(dedup, ledger=marks))
+        return self.commit(judge, span, batch, known_new, unanswered=unanswered, staged=staged)
 
     def prepare(self, deliveries: DataFrame, *keep: str) -> DataFrame:
         """Decode deliveries into the columns that the step and the tables need, and those in `keep`."""
@@ -178,6 +196,7 @@ class Worker:
             if self.sinks.outcomes:
                 self._acknowledge(judged, batch, known_new or unanswered)
             if self.sinks.marks:
+                self.ledger.histories.enter(self._history)
                 self.ledger.merge_small(release=self._releases_marks)
         return judged
 
@@ -186,28 +205,26 @@ class Worker:
         return self.ledger.positions().get(self.identity)
 
     def _store_and_mark(self, judge: Judge, span: tuple[int, int] | None, known_new: bool, staged: Staged) -> DataFrame:
-        self._enter_history()
+        self.ledger.histories.enter(self._history)
         versions, contested, first_us = self.ledger.versions(), None, span[0] if span else 0
         while True:
             judged = judge(self.ledger.blocking(span, versions, staged.deliveries), contested)
             if alone := self._has_ledger_to_itself():
                 self._store(judged, known_new)
             marks, after_us = new_marks(judged, self.ttl_seconds), None if known_new else first_us
+            if keeps_marks := self._history.kind == "past_marks":
+                marks = stage(marks)
             try:
                 self.ledger.add(marks, versions, after_us=after_us, release=self._releases_marks, expected=staged.keyed)
             except LostRace as race:
                 versions, contested, known_new = race.versions, race.ids, known_new and not alone
                 continue
+            if keeps_marks:
+                self._append(self.warehouse.past_marks, marks, known_new)
             if not alone:
                 self._store(judged, known_new)
             return judged
 
-    def _enter_history(self) -> None:
-        if self.sinks.outcomes:
-            self.ledger.histories.enter(self.warehouse.outcomes, self.label, self.ttl_seconds)
-        elif self.sinks.store:
-            self.ledger.histories.enter(self.warehouse.store, None, self.ttl_seconds)
-
     def _has_ledger_to_itself(self) -> bool:
         in_own_output = self.ledger.folder.path == self.warehouse.path("ledger")
         return not self.name and in_own_output and self.ledger.workers.folder.children() == [self.identity]
@@ -352,14 +369,15 @@ def drain_topic(
     warehouse, sinks = Warehouse(spark, output), Sinks(store=store, audit=audit)
     worker = Worker(warehouse, warehouse.ledger(ledger), sinks, ttl_seconds)
     messages = read_table(spark, topic, MESSAGES)
-    span, keep, retried = time_span(messages, "published_at"), sinks.columns(messages), None
+    attempts = retries.possible_attempts(messages, max_attempts, delay_seconds, sinks.columns(messages))
+    (staged, span), retried = stage_recorded(attempts), None
 
     def judge(marks: DataFrame | None, _contested: DataFrame | None) -> DataFrame:
         nonlocal retried
-        sure, retried = retries.judge_attempts(messages, max_attempts, delay_seconds, ttl_seconds, marks, keep)
+        sure, retried = retries.judge_attempts(staged.deliveries, ttl_seconds, marks)
         return sure.unionByName(retried)
 
-    worker.commit(judge, span and (span[0], span[1] + (max_attempts - 1) * delay_seconds * SECOND_US))
+    worker.commit(judge, span, staged=staged)
     warehouse.dead_letters.append(retries.unacknowledged(retried))
     return warehouse
 

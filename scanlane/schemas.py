@@ -165,6 +165,9 @@ LEDGER = Layout(
 # The marks as the ledger stores them. `holder` names the delivery that set one, if a worker here did.
 MARKS = Layout({**LEDGER.columns, "holder": "string"}, key=LEDGER.key, time="expires_at", day="expires_day")
 
+# The marks of a worker that writes neither outcomes nor a store, from which they could be told again.
+PAST_MARKS = Layout(MARKS.columns, key=LEDGER.key, time="processed_at", day="processed_day")
+
 RECORDS = Layout(
     {"event_id": "string", "processed_at": "timestamp", **RECORD},
     key=("event_id", "processed_at"),

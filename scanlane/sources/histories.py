@@ -1,15 +1,19 @@
-"""The tables in which a ledger's workers list their successes, from which released marks can be told again.
+"""The tables from which a ledger's released marks can be told again.
 
 The ledger keeps only the marks that its workers are expected to need. A delivery can still come later than
-anyone expected, and a new worker can start far behind the others. Every mark follows from a row that its
-worker wrote anyway, in a table that is partitioned by day. So nothing has to be archived for such cases,
-and a late delivery costs a scan of a few narrow columns of the days around it.
+anyone expected, and a new worker can start far behind the others. But every mark follows from a row elsewhere:
+in a table that its worker fills by day, or in the one from which the ledger was started or restored. So a late
+delivery costs a scan of a few narrow columns of the days around it.
+
+The ledger also notes which days those tables have had. If a late delivery needs one that has since been moved
+or deleted, the job fails, because it could otherwise process an id twice without anyone knowing.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -18,40 +22,110 @@ from pyspark.sql import functions as F
 
 from scanlane.functions.times import SECOND_US, instant
 from scanlane.operators.ledger import new_marks
-from scanlane.schemas import OUTCOMES, STORE
+from scanlane.schemas import LEDGER, MARKS, OUTCOMES, PAST_MARKS, STORE
 from scanlane.sources.folders import Folder
-from scanlane.sources.tables import Table, daily_spans
+from scanlane.sources.progress import Roster
+from scanlane.sources.tables import Table, conform, daily_spans, days_within, read_table
 
+_LAYOUTS = {"outcomes": OUTCOMES, "store": STORE, "past_marks": PAST_MARKS, "given_marks": LEDGER}
+_OPEN_ENDED = 2**63 - 1
 
-class History(NamedTuple):
-    """The rows of one `worker` in a table of outcomes, or without a worker, all rows of a store."""
 
+class History(NamedTuple):
+    """A table that accounts for some of a ledger's marks.
+
+    Attributes:
+        kind: What its rows are: `outcomes`, `store`, `past_marks` or `given_marks`.
+        ttl_seconds: How long its marks last. Where that has changed between runs, the shortest counts,
+            so no record is skipped that was due to be stored.
+        worker: In a table of outcomes, whose rows count.
+        last_expiry_us: For an input that the ledger was started or restored from, when its last mark expires.
+        days: The partitions that it has been seen to have.
+    """
+
+    kind: str
     path: str
-    worker: str | None
+    ttl_seconds: int = 0
+    worker: str | None = None
+    last_expiry_us: int = _OPEN_ENDED
+    days: Sequence[str] = ()
 
+    @property
+    def is_one_piece(self) -> bool:
+        """Whether it is an input without partitions. A worker's table without any is merely not written yet."""
+        return not self.days and self.last_expiry_us != _OPEN_ENDED
 
-class Histories:
-    """A note for each history, with the lifetime of its marks. It stays when its worker signs off."""
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
+class LostHistory(Exception):
+    """Late deliveries cannot be judged, because the `paths` that tell the marks of their time are gone."""
 
-    def enter(self, table: Table, worker: str | None, ttl_seconds: int) -> None:
-        """Say where a worker's successes will be found, before it sets a mark. Saying it again changes nothing."""
-        text = json.dumps([ttl_seconds, Folder(table.spark, table.path).qualified, worker])
-        self.folder.write_note(sha256(text.encode()).hexdigest()[:32], text)
+    def __init__(self, paths: list[str]):
+        super().__init__(
+            f"late deliveries have to be checked against {', '.join(paths)}, which cannot be found; run move-history "
+            "if that was moved, or forget-lost-history to go on at the risk of processing its ids again"
+        )
+        self.paths = paths
 
-    def lifetimes(self) -> dict[History, int]:
-        """How many seconds the marks of each history last.
 
-        Where that has changed between runs, the shortest counts, so no record is skipped that was due to be stored.
-        """
-        shortest = {}
-        for name in self.folder.children():
-            ttl_seconds, path, worker = json.loads(self.folder.read_note(name))
-            history = History(path, worker)
-            shortest[history] = min(ttl_seconds, shortest.get(history, ttl_seconds))
-        return shortest
+class Histories:
+    """A ledger's notes on its histories. They stay when a worker signs off."""
+
+    def __init__(self, folder: Folder):
+        self.spark, self._notes = folder.spark, Roster(folder)
+
+    def all(self) -> list[History]:
+        return [self._from_note(note) for note in self._notes.members().values()]
+
+    def enter(self, history: History) -> None:
+        """Note a history with the days that it has by now: before a mark is set, and after its row is written."""
+        folder = Folder(self.spark, history.path)
+        history = history._replace(path=folder.qualified)
+        progress, day = self._notes[self._name(history)], _LAYOUTS[history.kind].day
+        known = self._from_note(note) if (note := progress.read()) else history
+        present = [name for name in folder.children() if name.startswith(f"{day}=")] if day else []
+        history = history._replace(
+            ttl_seconds=min(history.ttl_seconds, known.ttl_seconds),
+            last_expiry_us=max(history.last_expiry_us, known.last_expiry_us),
+            days=sorted({*history.days, *known.days, *present}),
+        )
+        if self._as_note(history) != note:
+            progress.write(self._as_note(history))
+
+    def lost(self, history: History, spans: Sequence[tuple[int, int]] | None = None) -> list[str]:
+        """The paths that a history has had and no longer has; with `spans`, only those that concern these times."""
+        folder = Folder(self.spark, history.path)
+        if history.is_one_piece:
+            return [] if folder.exists() else [history.path]
+        days = history.days if spans is None else days_within(_LAYOUTS[history.kind], spans, history.days)
+        return [f"{history.path}/{day}" for day in sorted(set(days) - set(folder.children()))]
+
+    def move(self, old: str, new: str) -> None:
+        """Look under `new` for the histories at or under `old`. No file is moved."""
+        old, new = (Folder(self.spark, path).qualified for path in (old, new))
+        before = [history for history in self.all() if f"{history.path}/".startswith(f"{old}/")]
+        after = [history._replace(path=new + history.path.removeprefix(old)) for history in before]
+        if not before:
+            raise ValueError(f"the ledger has no history under {old}")
+        for history in after:
+            if self.lost(history) and not Folder(self.spark, history.path).exists():
+                raise ValueError(f"{history.path} does not exist")
+        for source, target in zip(before, after):
+            self.enter(target)
+            if source != target:
+                self._notes.sign_off(self._name(source))
+
+    def forget_lost(self) -> list[str]:
+        """Do without the days and tables that are gone, and return their paths."""
+        forgotten = []
+        for history in self.all():
+            if lost := self.lost(history):
+                left = history._replace(days=[day for day in history.days if f"{history.path}/{day}" not in lost])
+                self._notes[self._name(history)].write(None if left.is_one_piece else self._as_note(left))
+                forgotten += lost
+        return sorted(set(forgotten))
+
+    def superseded(self) -> list[Folder]:
+        return self._notes.superseded()
 
     def released_marks(
         self, span: tuple[int, int], released_us: int, deliveries: DataFrame | None = None
@@ -59,21 +133,57 @@ class Histories:
         """From each history, the marks that expired by `released_us` and can block a delivery within `span`.
 
         Given the `deliveries`, only the days around the late ones are read, and not all days between them.
+        Raises `LostHistory` if one of those days is gone.
         """
         first, last = span
         late = [(first, min(last, released_us))]
         if deliveries is not None:
             late = daily_spans(deliveries.where(F.col("delivered_at") < instant(released_us)), "delivered_at")
         wanted = F.col("expires_at").between(instant(first + 1), instant(released_us))
-        for history, ttl_seconds in self.lifetimes().items():
-            reach = ttl_seconds * SECOND_US
-            if (rows := self._outcomes(history, [(start - reach, end + reach) for start, end in late])) is not None:
-                yield new_marks(rows, ttl_seconds).where(wanted)
-
-    def _outcomes(self, history: History, spans: list[tuple[int, int]]) -> DataFrame | None:
-        rows = Table(self.folder.spark, history.path, OUTCOMES if history.worker else STORE).within(spans)
-        if rows is None:
-            return None
-        if history.worker:
-            return rows.where(F.col("worker") == history.worker)
-        return rows.selectExpr("*", "processed_at as delivered_at", "'processed' as outcome")
+        for history in self.all():
+            reach = history.ttl_seconds * SECOND_US
+            spans = [(start - reach, end + reach) for start, end in late if start < history.last_expiry_us]
+            if spans and (lost := self.lost(history, spans)):
+                raise LostHistory(lost)
+            if spans and (marks := self._marks(history, spans)) is not None:
+                yield marks.where(wanted)
+
+    def _marks(self, history: History, spans: list[tuple[int, int]]) -> DataFrame | None:
+        starts, ends = zip(*spans)
+        layout, first, last = _LAYOUTS[history.kind], instant(min(starts)), instant(max(ends))
+        if layout is LEDGER:
+            given = self.spark.read.parquet(history.path).select(*LEDGER.columns)
+            return conform(given, MARKS).where(F.col("processed_at") <= last)
+        if history.is_one_piece:
+            rows = read_table(self.spark, history.path, layout).where(F.col(layout.time).between(first, last))
+        else:
+            rows = Table(self.spark, history.path, layout).within(spans)
+        if rows is None or layout is PAST_MARKS:
+            return rows
+        outcomes = _as_outcomes(rows) if layout is STORE else rows.where(F.col("worker") == history.worker)
+        return new_marks(outcomes, history.ttl_seconds)
+
+    @cached_property
+    def _output(self) -> str:
+        """The folder that holds the ledger. Its tables are noted by name alone, so that it can be moved as a whole."""
+        return self._notes.folder.parent.parent.qualified
+
+    def _as_note(self, history: History) -> dict:
+        parent, _, name = history.path.rpartition("/")
+        return history._replace(path=name if parent == self._output else history.path)._asdict()
+
+    def _from_note(self, note: dict) -> History:
+        history = History(**note)
+        return history if "/" in history.path else history._replace(path=f"{self._output}/{history.path}")
+
+    def _name(self, history: History) -> str:
+        identity = json.dumps([history.kind, self._as_note(history)["path"], history.worker])
+        return sha256(identity.encode()).hexdigest()[:32]
+
+
+def _as_outcomes(records: DataFrame) -> DataFrame:
+    """A store that other software filled does not say which ids were generated, so all of its ids count."""
+    generated = F.coalesce("id_generated", F.lit(False))
+    return records.withColumns(
+        {"delivered_at": F.col("processed_at"), "outcome": F.lit("processed"), "id_generated": generated}
+    )

@@ -8,7 +8,7 @@
 - **Marks are released only by leaving them out of a merge**, and only once every registered worker has
   passed their expiry. No worker's clock hides a mark from another.
 - **A release changes no outcome.** Each commit notes how far marks have been released. Deliveries from before
-  that time are also checked against the workers' own tables; see `histories`.
+  that time are also checked against the tables that those marks came from; see `histories`.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from scanlane.schemas import LEDGER, MARKS
 from scanlane.session import observed
 from scanlane.sources.buckets import MOST_BUCKETS, read_bucketed, write_bucketed
 from scanlane.sources.folders import Folder
-from scanlane.sources.histories import Histories
+from scanlane.sources.histories import Histories, History
 from scanlane.sources.progress import Roster
 from scanlane.sources.scratch import stage
 from scanlane.sources.tables import by_day, conform, empty_table
@@ -89,13 +89,14 @@ class LostRace(Exception):
 class Ledger:
     """A folder of versions, which any number of workers can read and extend at once, each within a `turn`.
 
-    `given` are marks set elsewhere. They count like stored ones and go into the first version.
+    `given` are the paths of a table of marks set elsewhere. They count like stored ones and go into the first version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, given: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, given: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.given = None if given is None else conform(given, MARKS)
+        self.given = conform(spark.read.parquet(*given).select(*LEDGER.columns), MARKS) if given else None
+        self._given_paths = given
         self.workers = Roster(self.folder / "_workers")
         self.histories = Histories(self.folder / "_histories")
         self._pins = self.folder / "_pins"
@@ -115,8 +116,7 @@ class Ledger:
         if default is None:
             raise ValueError(f"{location} is not a ledger")
         try:
-            paths = VersionedTable(spark, location).paths() or [location]
-            return cls(spark, default, spark.read.parquet(*paths).select(*LEDGER.columns))
+            return cls(spark, default, VersionedTable(spark, location).paths() or [location])
         except AnalysisException as failure:
             raise ValueError(f"{location} holds no readable marks") from failure
 
@@ -148,7 +148,7 @@ class Ledger:
         """The marks that can block a delivery within `span`, also those already released; None if there can be none.
 
         Released marks are looked for only if the span begins before the release, and then only around the
-        times of the `deliveries`, if those are given.
+        times of the `deliveries`, if those are given. Raises `LostHistory` if they can no longer be told.
         """
         if span is None:
             return None
@@ -216,6 +216,7 @@ class Ledger:
         after_us: int | None = EARLIEST_US,
         release: bool = False,
         expected: int = 0,
+        released_us: int = EARLIEST_US,
     ) -> None:
         """Commit those of the marks that are not stored yet. Without any, only a new ledger gets a version.
 
@@ -223,14 +224,15 @@ class Ledger:
         Raises `LostRace`, and commits nothing, if a mark is blocked by one that the versions `basis` lacked.
         With `release`, the same commit drops the versions that have wholly expired for every worker.
         If many marks are `expected`, they are bucketed at once, and not only when they are merged.
+        `released_us` says that marks which expire by then have been left out, and are found in a history.
         """
         versions, marks = self.versions() if basis is None else basis, conform(marks, MARKS)
         if after_us is not None and (stored := self._scan(versions, after_us)) is not None:
             marks = stage(marks)
             marks = marks.join(stored.join(marks, "event_id", "left_semi"), list(MARKS.key), "left_anti")
         if not versions and self.given is not None:
-            marks = marks.unionByName(self.given.distinct())
-        self._commit(marks, self._buckets_for(expected), basis=basis, release=release)
+            marks, expected = marks.unionByName(self.given.distinct()), expected + self._enter_given()
+        self._commit(marks, self._buckets_for(expected), released_us=released_us, basis=basis, release=release)
 
     def merge_small(self, release: bool = False) -> None:
         """Merge the versions of each tier that has eight. With `release`, also drop those that have wholly expired."""
@@ -264,6 +266,13 @@ class Ledger:
                 spent -= set(pin["numbers"])
         return [self._version(number) for number in sorted(spent)]
 
+    def _enter_given(self) -> int:
+        """Make the table of given marks a history, and count them."""
+        count, last_expiry_us = self.given.agg(F.count("expires_at"), F.unix_micros(F.max("expires_at"))).first()
+        for path in self._given_paths if count else ():
+            self.histories.enter(History("given_marks", path, last_expiry_us=last_expiry_us))
+        return count
+
     def _discard_superseded(self) -> None:
         for folder in self.superseded():
             folder.discard()

@@ -74,6 +74,12 @@ def daily_spans(rows: DataFrame, time: str) -> list[tuple[int, int]]:
     return [(first, last) for day, first, last in days.collect() if day]
 
 
+def days_within(layout: Layout, spans: Sequence[tuple[int, int]], days: Sequence[str]) -> list[str]:
+    """Those of the partition folders `days` that can hold rows of some time ranges."""
+    ranges = [[f"{layout.day}={from_micros(us).date()}" for us in span] for span in spans]
+    return [day for day in days if any(first <= day <= last for first, last in ranges)]
+
+
 class Table:
     """An append-only Parquet table."""
 
@@ -138,9 +144,8 @@ class Table:
         """At least the rows of some time ranges, from the files of those days only; None if there are none."""
         layout, paths = self.layout, [self.path] if spans and self.exists() else []
         if layout.day:
-            ranges = [[f"{layout.day}={from_micros(us).date()}" for us in span] for span in spans]
-            days = Folder(self.spark, self.path).children()
-            paths = [f"{self.path}/{day}" for day in days if any(first <= day <= last for first, last in ranges)]
+            days = days_within(layout, spans, Folder(self.spark, self.path).children())
+            paths = [f"{self.path}/{day}" for day in days]
         if not paths:
             return None
         stored = self.spark.read.schema(layout.ddl).option("recursiveFileLookup", True).parquet(*paths)

@@ -23,6 +23,7 @@ class Warehouse:
         self.receipts = self.table("receipts", schemas.RECEIPTS)
         self.repairs = self.table("repairs", schemas.REPAIRS)
         self.outcomes = self.table("outcomes", schemas.OUTCOMES)
+        self.past_marks = self.table("past_marks", schemas.PAST_MARKS)
         self.scores = self.table("scores", schemas.SCORES)
         self.retries = self.table("retries", schemas.DELIVERIES)
         self.dead_letters = self.table("dead_letters", schemas.DEAD_LETTERS)
