@@ -21,12 +21,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scanlane.llm.batches import Batches, offsets_of, release_memory
+from scanlane.llm.batches import Batches, offsets_of, ranges, release_memory, slices, unpack, with_computed
 from scanlane.llm.bpe import TextEncoder, load_tokenizer
 from scanlane.sources.scratch import stage
 
@@ -38,6 +39,11 @@ _ID = np.dtype("<u4")
 _OUTPUT_BYTES = 4 * 2**20
 
 
+def _check_ids(ids: np.ndarray) -> None:
+    if len(unfit := ids[ids != ids.astype(_ID)]):
+        raise ValueError(f"token id {unfit[0]} is not an unsigned 32-bit integer")
+
+
 @dataclass(frozen=True)
 class Packing:
     """How sequences are filled.
@@ -60,6 +66,7 @@ class Packing:
     def __post_init__(self) -> None:
         if self.capacity < 1 or self.classes < 1 or self.slack < 0:
             raise ValueError("capacity and classes must be positive, and slack not negative")
+        _check_ids(np.array([self.end_id, self.pad_id]))
 
     def class_of(self, length: int) -> int:
         return min(self.capacity // length, self.classes)
@@ -114,12 +121,45 @@ def pack_token_ids(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
     `doc_id`, `start` in that document, `length`, the document's `doc_tokens`, and its `offset` in the sequence.
 
     Every input row is packed, also a repeated one and one without `doc_id`. A null list is empty, and null
-    ids are skipped. A very long document fills whole sequences, and is held in memory once. Other columns
-    are ignored. The result is staged, so a lost executor cannot make two readers see different packings.
+    ids are skipped; one that does not fit in 32 bits fails the job. A very long document fills whole sequences,
+    and is held in memory once. Other columns are ignored. The result is staged, so a lost executor cannot make
+    two readers see different packings.
     """
+
+    def checked(batches: Batches) -> Iterator[list[pa.Array]]:
+        for batch in batches:
+            _check_ids(*unpack(batch, "ids"))
+            yield batch.columns
+
     ids = F.array_compact(F.coalesce(F.col("token_ids").cast("array<bigint>"), F.array()))
     rows = docs.select("doc_id", ids).toDF("doc_id", "ids")
-    return _packed(rows, lambda batches: (batch.columns for batch in batches), packing)
+    return _packed(rows, checked, packing)
+
+
+def with_model_inputs(sequences: DataFrame) -> DataFrame:
+    """Add to packed sequences the arrays that a model takes, each with an entry for every token and all padding.
+
+    `input_ids` are the tokens. `segment_ids` number the pieces from 1, so that attention can stay within a
+    document, and `position_ids` start from 0 in each piece. Padding has 0 in both, also where `pad_id` is a
+    real token. This takes four times the room of `tokens`, so add it when reading rather than before storing.
+    """
+
+    def expand(batches: Batches) -> Iterator[dict]:
+        for batch in slices(batches, "tokens"):
+            ids = np.frombuffer(b"".join(batch["tokens"].to_pylist()), _ID).astype(np.int64)
+            bounds = offsets_of(pc.binary_length(batch["tokens"]).to_numpy() // ID_BYTES)
+            offsets, lengths = unpack(batch, "offsets", "lengths")
+            numbers, rows = ranges(np.ones(len(batch), int), batch["lengths"].value_lengths().to_numpy())
+            positions, owners = ranges(np.zeros(len(lengths), int), lengths)
+            places = (bounds[rows] + offsets)[owners] + positions
+            segment_ids, position_ids = np.zeros((2, len(ids)), np.int32)
+            segment_ids[places], position_ids[places] = numbers[owners], positions
+            arrays = {"input_ids": ids, "segment_ids": segment_ids, "position_ids": position_ids}
+            yield {name: pa.ListArray.from_arrays(bounds, values) for name, values in arrays.items()}
+
+    fields = "input_ids array<bigint>, segment_ids array<int>, position_ids array<int>"
+    inputs = {"tokens": F.col("tokens"), "offsets": F.col("pieces.offset"), "lengths": F.col("pieces.length")}
+    return with_computed(sequences, expand, fields, **inputs)
 
 
 def harmonic_bins(pieces: Iterable[Piece], packing: Packing) -> Iterator[tuple[int, list[Piece]]]:

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from scanlane.llm.packing import MIXED, Packing, Piece, harmonic_bins, pack_documents, pack_token_ids
+from scanlane.llm.packing import MIXED, Packing, Piece, harmonic_bins, pack_documents, pack_token_ids, with_model_inputs
 from scanlane.llm.queries import default_tokenizer, packed_pieces
-from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_rows
+from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns, with_odd_rows
 from tests.support import read_rows, rows_of
 
 
@@ -93,3 +94,27 @@ def test_with_enough_slack_only_overlong_documents_are_cut():
     packing = Packing(slack=1)
     assert all(list(packing.cut(size)) == [size] for size in range(1, 2049))
     assert list(packing.cut(5_000)) == [2048, 2048, 904]
+
+
+@pytest.mark.parametrize("unfit", [-1, 2**32])
+def test_an_id_that_would_turn_into_another_is_refused(spark, unfit):
+    with pytest.raises(ValueError, match=f"token id {unfit} "):
+        Packing(end_id=unfit)
+    with pytest.raises(PythonException, match=f"token id {unfit} "):
+        pack_token_ids(spark.sql(f"select 1 as doc_id, array(5, {unfit}) as token_ids"))
+
+
+@pytest.mark.parametrize("sizes", [[], [3], [0, 0, 1, 5, 5, 7, 9, 12, 12, 40, 2]])
+def test_model_inputs_keep_pieces_apart_and_tell_padding_from_an_equal_token(spark, sizes):
+    rows = [(number, list(range(size))) for number, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, token_ids array<bigint>").coalesce(1)
+    sequences = with_clashing_columns(pack_token_ids(docs, Packing(capacity=15, classes=4, slack=1)))
+    result = with_model_inputs(sequences.selectExpr("*", "'mine' as input_ids")).toArrow()
+    assert result.num_rows == sequences.count()
+    for tokens, pieces, *arrays in rows_of(result, "tokens", "pieces", "input_ids", "segment_ids", "position_ids"):
+        ids = np.frombuffer(tokens, "<u4").tolist()
+        places = [(number, step) for number, (_, _, length, *_) in enumerate(pieces, 1) for step in range(length)]
+        places += [(0, 0)] * (len(ids) - len(places))
+        assert list(zip(*arrays, strict=True)) == [(token, *place) for token, place in zip(ids, places)]
+    if sizes:
+        assert_clashing_columns_kept(result)
