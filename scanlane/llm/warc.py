@@ -6,6 +6,7 @@ options give the same files, byte for byte, on any cluster and after any retry.
 
 An archive is committed in three steps: a task gives a file its name only once it is complete, a
 manifest lists the files of the attempts that succeeded, and one rename then makes the folder appear.
+Unfinished files lie in a subfolder that goes before that rename, so a killed attempt leaves nothing behind.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from scanlane.llm.batches import SLICE_BYTES, Batches, slices
 from scanlane.llm.columns import bisect_right
 from scanlane.llm.warc_records import Original, RecordFormat, read_pages
 from scanlane.operators.skew import join_groups
-from scanlane.sources.folders import Folder
+from scanlane.sources.folders import Folder, OwnFolder
 from scanlane.sources.scratch import stage, staging_scope
 
 MANIFEST = "file string, n_records bigint, n_bytes bigint, sha256 string, first_id bigint, last_id bigint"
@@ -40,6 +41,8 @@ RECORDS = (
 _DRAWS_PER_RANGE = 16
 _MOST_RANGES = 2**15
 
+_UNFINISHED = "_unfinished"
+
 
 @staging_scope()
 def write_archive(
@@ -88,6 +91,7 @@ def write_archive(
     )
     with target.drafted() as draft:
         uri, records, schema = draft.create().uri, RecordFormat(date, level), _arrow_schema(MANIFEST)
+        (unfinished := OwnFolder(spark, f"{draft.path}/{_UNFINISHED}")).create()
 
         def write(batches: Batches) -> Batches:
             rows = (row for batch in slices(batches, "payload") for row in batch.to_pylist())
@@ -96,6 +100,7 @@ def write_archive(
                 yield pa.RecordBatch.from_pylist(list(files), schema)
 
         ordered.mapInArrow(write, MANIFEST).hint("rebalance").write.json((draft / "manifest").path)
+        unfinished.remove()
     return read_manifest(spark, path)
 
 
@@ -181,7 +186,7 @@ def _write_range(
     sequence, following = 0, next(members, None)
     while following:
         name = f"pages-{number:05}-{sequence:05}.warc.gz"
-        temporary = f"_{name}.{uuid4().hex}.open"
+        temporary = f"{_UNFINISHED}/{name}.{uuid4().hex}.open"
         info = records.info(name)
         checksum = hashlib.sha256(info)
         entry = {"file": name, "n_records": 0, "n_bytes": len(info), "first_id": following[0]}

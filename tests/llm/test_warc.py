@@ -9,9 +9,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameWriter
 
 from scanlane.llm import warc
 from scanlane.llm.warc import read_archive, read_manifest, write_archive
+from scanlane.llm.warc_records import RecordFormat
 from scanlane.operators.skew import HOT_KEY_SETTING
 from tests.llm.corpus import in_order, prose, with_clashing_columns
 from tests.support import rows_of
@@ -110,3 +112,22 @@ def test_reading_a_damaged_file_fails(spark, archive, output, damage, message):
 def test_no_pages_give_an_empty_archive(spark, output):
     assert write_archive(pages_of(spark, []), output).isEmpty()
     assert read_archive(spark, output).isEmpty()
+
+
+def test_the_unfinished_file_of_a_killed_attempt_is_not_committed(spark, rows, archive, tmp_path, output, monkeypatch):
+    write_json = DataFrameWriter.json
+
+    def members_until_killed():
+        yield 1, b"half a file"
+        raise InterruptedError
+
+    def after_a_killed_attempt(writer, path):
+        draft, records = Path(path.removeprefix("file:")).parent, RecordFormat("1970-01-01T00:00:00Z", 3)
+        with pytest.raises(InterruptedError):
+            list(warc._write_range(warc._open(draft.as_uri()), 0, members_until_killed(), records, 8_000))
+        assert list(draft.rglob("*.open"))
+        write_json(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "json", after_a_killed_attempt)
+    write_archive(pages_of(spark, rows), output, **OPTIONS)
+    assert files_of(output) == files_of(archive) and not list(tmp_path.rglob("*.open"))
