@@ -16,16 +16,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import groupby
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlane.llm.batches import Batches, with_computed
 from scanlane.llm.cover_tree import CoverTree, build_tree
-from scanlane.llm.vectors import as_lists, as_matrix, usable_rows, usual_length
+from scanlane.llm.vectors import as_lists, as_matrix, usable_rows, usual_length, write_model
 from scanlane.sources.scratch import stage, staging_scope
 
 BLOCK_ROWS = 8192
@@ -110,6 +111,24 @@ def decode_vectors(rows: DataFrame, books: Codebooks) -> DataFrame:
     return with_computed(rows, decode, "decoded array<bigint>", code=F.col("code"))
 
 
+def save_codebooks(spark: SparkSession, books: Codebooks, path: str) -> None:
+    """Write a new table of (part, entry, centre), with which later jobs encode more vectors or decode stored codes."""
+    schema = pa.schema({"part": pa.int32(), "entry": pa.int32(), "centre": pa.list_(pa.int64())})
+    rows = [
+        {"part": part, "entry": entry, "centre": centre}
+        for part, entries in enumerate(books.parts)
+        for entry, centre in enumerate(entries.tolist())
+    ]
+    write_model(spark, pa.Table.from_pylist(rows, schema), path)
+
+
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that `save_codebooks` wrote."""
+    stored = spark.read.parquet(path).select("part", "entry", "centre").collect()
+    by_part = groupby(sorted(stored), lambda row: row.part)
+    return Codebooks(tuple(np.array([row.centre for row in rows]) for _, rows in by_part))
+
+
 def _usable(rows: DataFrame, column: str, length: int) -> DataFrame:
     return usable_rows(rows, column, length, limit=isqrt(2**61 // max(length, 1)))
 

@@ -1,4 +1,4 @@
-"""What the operators on embeddings share: choosing the usable rows, and moving vectors to and from NumPy."""
+"""What the operators on embeddings share: usable rows, moving vectors to and from NumPy, and stored models."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from math import inf
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanlane.sources.folders import Folder
+
 # Beyond this, a double no longer holds every integer.
 _EXACT_INTEGERS = 2**53
 
@@ -59,3 +61,14 @@ def sound_matrices(vectors: pa.Array) -> Iterator[np.ndarray]:
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as vectors."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def write_model(spark: SparkSession, parameters: pa.Table, path: str) -> None:
+    """Store a fitted model as a new Parquet folder that appears whole or not at all.
+
+    One that exists is never replaced: what was computed with it would lose its meaning.
+    """
+    if (target := Folder(spark, path)).exists():
+        raise FileExistsError(f"{path} exists already")
+    with target.drafted() as draft:
+        spark.createDataFrame(parameters).write.parquet(draft.path)

@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from scanlane.llm.batches import Batches, with_computed
 from scanlane.llm.eigen import leading_eigenpairs
-from scanlane.llm.vectors import as_lists, as_matrix, sound_matrices, usable_rows
+from scanlane.llm.vectors import as_lists, as_matrix, sound_matrices, usable_rows, write_model
 
 # This bounds the matrix in a task and on the driver, and what is broadcast, to 128 MB.
 MOST_DIMENSIONS = 4096
@@ -86,6 +86,35 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
     return with_computed(usable_rows(rows, column, length), project, "whitened array<double>", vector=vector)
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a new table with a row for each dimension, so that later jobs whiten their vectors into the same space."""
+    moments, length = model.moments, len(model.moments.sums)
+    exact = all(isinstance(total, int) for total in moments.sums)
+    parameters = {
+        "dimension": np.arange(length),
+        "count": np.full(length, moments.count),
+        "total": pa.array(moments.sums, pa.decimal128(38) if exact else pa.float64()),
+        "covariance": as_lists(moments.covariance),
+        "loadings": as_lists(model.components.T),
+        "variances": as_lists(np.tile(model.variances, (length, 1))),
+    }
+    write_model(spark, pa.table(parameters), path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that `save_whitening` wrote, to the last bit."""
+    stored = spark.read.parquet(path).toArrow().sort_by("dimension")
+    if not stored.num_rows:
+        return Whitening(Moments(0, [], np.zeros((0, 0))), np.zeros(0), np.zeros((0, 0)))
+    covariance, loadings, variances = (
+        as_matrix(stored[name].combine_chunks(), len(stored[name][0]))
+        for name in ("covariance", "loadings", "variances")
+    )
+    number = int if pa.types.is_decimal(stored["total"].type) else float
+    moments = Moments(stored["count"][0].as_py(), list(map(number, stored["total"].to_pylist())), covariance)
+    return Whitening(moments, variances[0], np.ascontiguousarray(loadings.T))
+
+
 def identity_error(rows: DataFrame, column: str = "whitened") -> float:
     """How far from white vectors are: the largest deviation of their covariance from the identity; 0 without rows."""
     covariance = centred_moments(rows, column).covariance

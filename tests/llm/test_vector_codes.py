@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from scanlane.llm import cover_tree, sql
 from scanlane.llm.cover_tree import SCALE_RATIO, build_tree
 from scanlane.llm.queries import embedding_codes
-from scanlane.llm.vector_codes import decode_vectors, encode_vectors, train_codebooks
+from scanlane.llm.vector_codes import decode_vectors, encode_vectors, load_codebooks, save_codebooks, train_codebooks
 from tests.llm.corpus import assert_clashing_columns_kept, in_order, with_clashing_columns
 from tests.llm.embeddings import embeddings, embeddings_folder, unusable_rows
 from tests.support import assert_same_rows, rows_of
@@ -109,3 +109,14 @@ def test_the_report_equals_its_sql_with_null_labels_and_few_or_no_rows(spark, tm
     expected = connection.sql(sql.EMBEDDING_CODES).to_arrow_table()
     assert expected.num_rows == count
     assert_same_rows(embedding_codes(spark, folder), expected)
+
+
+@pytest.mark.parametrize("count", [0, 60])
+def test_stored_codebooks_give_the_same_codes_and_are_never_replaced(spark, output, count):
+    table = embeddings(spark, enumerate(np.random.default_rng(7).integers(-99, 99, (count, 7))), pa.int64())
+    save_codebooks(spark, books := train_codebooks(table, parts=3, entries=12, rounds=1), output)
+    loaded = load_codebooks(spark, output)
+    assert [entries.tolist() for entries in loaded.parts] == [entries.tolist() for entries in books.parts]
+    assert rows_of(encode_vectors(table, loaded)) == rows_of(encode_vectors(table, books))
+    with pytest.raises(FileExistsError):
+        save_codebooks(spark, books, output)

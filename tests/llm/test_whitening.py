@@ -6,7 +6,15 @@ import pytest
 
 from scanlane.llm.eigen import leading_eigenpairs, sturm_counts, tridiagonalise
 from scanlane.llm.queries import whitened_embeddings
-from scanlane.llm.whitening import MOST_DIMENSIONS, centred_moments, fit_whitening, identity_error, whiten
+from scanlane.llm.whitening import (
+    MOST_DIMENSIONS,
+    centred_moments,
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    save_whitening,
+    whiten,
+)
 from tests.llm.corpus import assert_clashing_columns_kept, with_clashing_columns
 from tests.llm.embeddings import embeddings, embeddings_folder, unusable_rows
 from tests.support import rows_of
@@ -100,3 +108,22 @@ def test_the_report_equals_a_dense_computation(spark, tmp_path):
 
 def test_no_embeddings_give_no_rows(spark, tmp_path):
     assert whitened_embeddings(spark, embeddings_folder(tmp_path, [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("vectors", "kind"),
+    [
+        (np.random.default_rng(8).normal(size=(40, 5)), pa.float64()),
+        (np.random.default_rng(9).integers(2**61, 2**62, (40, 5)), pa.int64()),
+        ([[1.0, 2.0]] * 3, pa.float64()),
+        ([], pa.float64()),
+    ],
+)
+def test_a_stored_model_is_the_fitted_one_to_the_last_bit(spark, output, vectors, kind):
+    table = embeddings(spark, enumerate(vectors), kind)
+    save_whitening(spark, model := fit_whitening(table, 3), output)
+    loaded = load_whitening(spark, output)
+    assert (loaded.moments.count, loaded.moments.sums) == (model.moments.count, model.moments.sums)
+    assert np.array_equal(loaded.moments.covariance, model.moments.covariance)
+    assert np.array_equal(loaded.components, model.components) and np.array_equal(loaded.variances, model.variances)
+    assert rows_of(whiten(table, loaded)) == rows_of(whiten(table, model))
