@@ -67,7 +67,7 @@ def train_codebooks(
         raise ValueError(f"parts must be positive, rounds not negative, and entries from 1 to {_MOST_ENTRIES}")
     length = usual_length(rows, column)
     vectors = _usable(rows, column, length).select("vec_id", F.col(column).cast("array<bigint>").alias("vector"))
-    seeds = vectors.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(entries).collect()
+    seeds = _with_least_ids(vectors, entries).orderBy(F.asc_nulls_last("vec_id"), "vector").limit(entries).collect()
     if not seeds:
         return Codebooks(())
     books = Codebooks(tuple(np.array_split(np.array([seed.vector for seed in seeds]), min(parts, length), axis=1)))
@@ -133,6 +133,17 @@ def _usable(rows: DataFrame, column: str, length: int) -> DataFrame:
     return usable_rows(rows, column, length, limit=isqrt(2**61 // max(length, 1)))
 
 
+def _with_least_ids(vectors: DataFrame, count: int) -> DataFrame:
+    """The rows up to the `count`th id, with its ties; all rows if fewer have an id.
+
+    Each task of a top-k sends its own k rows to the driver, which adds up to a fixed share of the table.
+    Here only ids compete, and on executors, so that nearly all tasks are left without a vector to send.
+    """
+    least = vectors.select("vec_id").dropna().orderBy("vec_id").limit(count)
+    found, last = least.agg(F.count("*"), F.max("vec_id")).first()
+    return vectors.where(F.col("vec_id") <= last) if found == count else vectors
+
+
 def _blocks(batches: Batches, length: int, parts: int) -> Iterator[list[np.ndarray]]:
     """A task's vectors, a block at a time, as one matrix for each part."""
     for batch in batches:

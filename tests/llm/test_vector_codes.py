@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scanlane.llm import cover_tree, sql
+from scanlane.llm import cover_tree, sql, vector_codes
 from scanlane.llm.cover_tree import SCALE_RATIO, build_tree
 from scanlane.llm.queries import embedding_codes
 from scanlane.llm.vector_codes import decode_vectors, encode_vectors, load_codebooks, save_codebooks, train_codebooks
@@ -111,6 +111,11 @@ def test_the_report_equals_its_sql_with_null_labels_and_few_or_no_rows(spark, tm
     assert_same_rows(embedding_codes(spark, folder), expected)
 
 
+def test_only_the_least_ids_and_their_ties_contend_to_be_seeds_however_many_tasks_there_are(spark):
+    rows = spark.range(0, 2_000, numPartitions=20).selectExpr("if(id < 1999, id div 3, null) as vec_id")
+    assert [vector_codes._with_least_ids(rows, count).count() for count in (16, 1_999, 2_000)] == [18, 1_999, 2_000]
+
+
 @pytest.mark.parametrize("count", [0, 60])
 def test_stored_codebooks_give_the_same_codes_and_are_never_replaced(spark, output, count):
     table = embeddings(spark, enumerate(np.random.default_rng(7).integers(-99, 99, (count, 7))), pa.int64())
