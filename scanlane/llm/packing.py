@@ -14,8 +14,10 @@ Plain harmonic packing pads up to half of a sequence. Two kinds of cut bring tha
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from scanlane.llm.batches import Batches, offsets_of, ranges, release_memory, slices, unpack, with_computed
 from scanlane.llm.bpe import TextEncoder, load_tokenizer
@@ -105,10 +108,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
     A text that is null or empty is just the end token.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
+    tokenizer = replace(load_tokenizer(tokenizer_path), trie=_CompiledMerges(tokenizer_path))
 
     def encode(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array]]:
-        return ((batch["doc_id"], ids) for batch, ids in TextEncoder(tokenizer).encode_batches(batches))
+        with _without_cycle_collection():
+            yield from ((batch["doc_id"], ids) for batch, ids in TextEncoder(tokenizer).encode_batches(batches))
 
     return _packed(docs.select("doc_id", "text").toDF("doc_id", "text"), encode, packing)
 
@@ -180,6 +184,29 @@ def harmonic_bins(pieces: Iterable[Piece], packing: Packing) -> Iterator[tuple[i
         yield MIXED, poured
 
 
+class _CompiledMerges:
+    """Stands in for the encoder's trie. The `tokenizers` library finds the same ids for a new word in less time."""
+
+    def __init__(self, tokenizer_path: str):
+        self._model = Tokenizer.from_file(tokenizer_path).model
+
+    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
+        tokenize = self._model.tokenize
+        return {word: [token.id for token in tokenize(word)] for word in words}
+
+
+@contextmanager
+def _without_cycle_collection() -> Iterator[None]:
+    """Encoding makes millions of short lists, which Python would keep searching for cycles that they never form."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
 def _pour(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
     """Fill sequences to the brim, cutting the piece that overflows."""
     filled, room = [], capacity
