@@ -200,11 +200,19 @@ def dedup_at(deliveries: DataFrame, hot: HotKeys, held: DataFrame | None = None)
     """Add `duplicate` to deliveries with ids that all arrive at one instant, such as a live micro-batch.
 
     Nothing expires within an instant, so a delivery is a duplicate if its id is `held` by a live mark
-    or an eligible delivery goes before it, in the order of publishing.
+    or an eligible delivery goes before it, in the order of publishing. Those of a hot id stay where they are,
+    and only its first eligible turn, one row for each hot id, is sent to them.
     """
     if held is not None:
         marks = held.selectExpr("event_id", "true as eligible")
         deliveries = deliveries.unionByName(marks, allowMissingColumns=True)
-    order = ["published_at", "message_id", "position"]
-    swept = running(deliveries, ["event_id"], order, inclusive=False, hot=hot, duplicate=(F.max, F.col("eligible")))
+    order, is_hot = ["published_at", "message_id", "position"], hot.contain("event_id")
+    taken = (F.max, F.col("eligible"))
+    swept = running(deliveries.where(~is_hot), ["event_id"], order, inclusive=False, hot=HotKeys(), duplicate=taken)
+    if hot:
+        # A mark's turn is all nulls, which goes before that of any delivery.
+        crowded, turn = deliveries.where(is_hot), F.struct(*order)
+        firsts = crowded.where("eligible").groupBy("event_id").agg(F.min(turn).alias("first_turn"))
+        crowded = crowded.join(F.broadcast(firsts), "event_id", "left")
+        swept = swept.unionByName(crowded.withColumn("duplicate", turn > F.col("first_turn")).drop("first_turn"))
     return swept.where("position is not null").fillna({"duplicate": False})

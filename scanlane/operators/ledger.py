@@ -10,6 +10,9 @@ from scanlane.operators.skew import HotKeys, running
 from scanlane.schemas import TTL_SECONDS
 from scanlane.sources.scratch import stage
 
+# The ids of a larger batch are shuffled to meet the marks. A broadcast would take all of them through the driver.
+_MOST_BROADCAST_IDS = 10_000
+
 
 def flag_seen(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add `seen`, whether a mark for `event_id` is live at `delivered_at`, and its `expires_at`.
@@ -56,20 +59,26 @@ def new_marks(outcomes: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     )
 
 
-def marks_against(deliveries: DataFrame, marks: DataFrame | None, known_new: bool = False) -> DataFrame | None:
+def marks_against(
+    deliveries: DataFrame, marks: DataFrame | None, known_new: bool = False, n_keyed: int = 0
+) -> DataFrame | None:
     """The periods in which marks block the ids of these deliveries, as plain marks.
 
     A mark that has a `holder` also reaches back as far as it lasts, so that a late delivery cannot
     succeed just before it. It does not count if its holder is among the deliveries: those are being
     judged again, unless they are `known_new`. The ledger can be far larger than they are, so its other
-    ids are left out first; where it is bucketed, that does not move it.
+    ids are left out first; where it is bucketed, that does not move it. `n_keyed` is the number of
+    deliveries with an id, if that is known.
     """
     if marks is None or "holder" not in marks.columns:
         return marks
     keyed = deliveries.where("event_id is not null")
-    others = marks.join(keyed.select("event_id").distinct(), "event_id", "left_semi")
+    ids, holders = keyed.select("event_id").distinct(), keyed.select("event_id", _holder(keyed))
+    if n_keyed > _MOST_BROADCAST_IDS:
+        ids, holders = ids.hint("merge"), holders.hint("merge")
+    others = marks.join(ids, "event_id", "left_semi")
     if not known_new:
-        others = others.join(keyed.select("event_id", _holder(keyed)), ["event_id", "holder"], "left_anti")
+        others = others.join(holders, ["event_id", "holder"], "left_anti")
     return stage(_blocked_periods(others))
 
 

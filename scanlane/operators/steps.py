@@ -56,7 +56,9 @@ class RecordStep:
 
     def __call__(self, due: DataFrame) -> DataFrame:
         result = F.pandas_udf(self.apply, self.adds)(F.struct(*self.reads))
-        return due.withColumn("result", result).select(*due.columns, "result.*")
+        added = [name for name in StructType.fromDDL(self.adds).names if name not in due.columns]
+        done = due.withColumn("result", result)
+        return done.select(*due.columns, *(F.col("result")[name].alias(name) for name in added))
 
 
 def rule_step(fails: Callable[[pd.DataFrame], pd.Series], error: str) -> RecordStep:
@@ -71,18 +73,23 @@ def rule_step(fails: Callable[[pd.DataFrame], pd.Series], error: str) -> RecordS
 def run_step(prepared: DataFrame, dedup: Dedup, step: Step, ttl_seconds: int, hot: HotKeys | None = None) -> DataFrame:
     """The key and `event_id` of each delivery that the step is due on, with the columns that it adds.
 
-    The results are staged, so reading them does not run the step again.
+    The results are staged, so reading them does not run the step again. Nothing else decides on a live delivery
+    without an id, so a `RecordStep` returns it whole, and it need not be joined with its result.
     """
     key = delivery_key(prepared)
-    eligible = prepared.where("eligible")
+    eligible, whole = prepared.where("eligible"), isinstance(step, RecordStep) and "position" in key
     if isinstance(step, RecordStep):
         times = [name for name in ("delivered_at", "published_at") if name in prepared.columns]
         eligible = eligible.select(*dict.fromkeys([*key, *times, "event_id", "eligible", *step.reads]))
     keyed, unkeyed = eligible.where("event_id is not null"), eligible.where("event_id is null")
-    results = _apply(step, _timed(unkeyed if "position" in key else unkeyed.dropDuplicates(key), ttl_seconds))
+    if whole:
+        results = step(_timed(prepared.where("eligible and event_id is null"), ttl_seconds))
+    else:
+        results = _apply(step, _timed(unkeyed if "position" in key else unkeyed.dropDuplicates(key), ttl_seconds))
     if "step_error" not in results.columns:
         winners = _timed(stage(dedup(keyed).where("not duplicate").drop("duplicate")), ttl_seconds)
-        results = stage(results.unionByName(_apply(step, winners))).withColumn("step_error", F.lit(None).cast("string"))
+        results = stage(results.unionByName(_apply(step, winners), allowMissingColumns=True))
+        results = results.withColumn("step_error", F.lit(None).cast("string"))
     else:
         # While none of them can set a mark, only the ledger makes a delivery a duplicate.
         unmarked = dedup(keyed.withColumn("eligible", F.lit(False))).where("not duplicate").drop("duplicate")
@@ -90,12 +97,12 @@ def run_step(prepared: DataFrame, dedup: Dedup, step: Step, ttl_seconds: int, ho
         hot = frequent_keys(keyed, ["event_id"]) if hot is None else hot
         if isinstance(step, RecordStep):
             is_hot = hot.contain("event_id")
-            results = stage(results.unionByName(_walk(step, waiting.where(~is_hot))))
+            results = stage(results.unionByName(_walk(step, waiting.where(~is_hot)), allowMissingColumns=True))
             if hot:
                 results = _in_passes(results, waiting.where(is_hot), partial(_walk, step), _HOT_TRIES, hot)
         else:
             results = _in_passes(stage(results), waiting, partial(_apply, step), 1, hot)
-    return results.drop("at", "until", "published_at")
+    return results.drop("at", "until", *([] if whole else ["published_at"]))
 
 
 def _timed(rows: DataFrame, ttl_seconds: int) -> DataFrame:
@@ -133,7 +140,7 @@ def _in_passes(results: DataFrame, waiting: DataFrame, attempt: Step, tries: int
         reached = tried.groupBy("event_id").agg(F.max(turn).alias("last_turn"), F.max(free_at).alias("free_at"))
         left = salted_join(waiting, reached, ["event_id"], hot)
         left = left.where((turn > F.col("last_turn")) & (F.col("at") >= F.col("free_at"))).select(*waiting.columns)
-        results = results.unionByName(tried)
+        results = results.unionByName(tried, allowMissingColumns=True)
         # Most ids are done early, so both tables are rewritten only after 1, 2, 4, 8 and so on passes.
         if number.bit_count() == 1:
             left = waiting = stage(left)

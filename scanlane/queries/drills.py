@@ -78,7 +78,7 @@ def consume_until_acknowledged(spark: SparkSession, data_dir: str) -> DataFrame:
             days.publish(warehouse.topic)
         start_worker(follow_commits=True, max_files=1, drain=True).awaitTermination()
     last = [F.max("attempt").alias("attempts"), F.max_by("outcome", "attempt").alias("outcome")]
-    waiting = RetryQueue(warehouse).read().select("message_id", "due_at")
+    waiting = RetryQueue(warehouse).read().select("message_id", "due_at").hint("merge")
     return warehouse.outcomes.read().groupBy("message_id").agg(*last).join(waiting, "message_id", "left")
 
 

@@ -161,8 +161,8 @@ def _consume_at(
         prepared = worker.prepare(fresh, "published_at", *(["first_failed_at"] if queue else []))
         prepared, seen = stage_observed(prepared, KEYED_COUNT)
         hot = frequent_keys(prepared.where("event_id is not null"), ["event_id"], seen["keyed"])
-        judge = worker.judging(prepared, lambda marks: partial(dedup_at, hot=hot, held=marks), hot, known_new)
         staged = Staged(prepared, seen["keyed"])
+        judge = worker.judging(staged, lambda marks: partial(dedup_at, hot=hot, held=marks), hot, known_new)
         judged = worker.commit(judge, (now, now), batch, known_new, unanswered=True, staged=staged)
         if not queue:
             return
