@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,21 @@ def flag_seen(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     return flagged.unionByName(unkeyed, allowMissingColumns=True)
 
 
-def with_live_mark(keyed: DataFrame, ledger: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def with_live_mark(
+    keyed: DataFrame,
+    ledger: DataFrame,
+    hot: HotKeys | None = None,
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """`flag_seen` for deliveries that all have an id.
 
     Joining would pair every delivery of an id with each of its marks. Instead both go on one
     timeline: a delivery is covered if the latest expiry of the marks set so far is still ahead.
+    `deal` may shuffle that timeline by id, to choose the number of tasks.
     """
     marks = ledger.selectExpr("event_id", "processed_at as delivered_at", "expires_at")
     swept = running(
-        keyed.unionByName(marks, allowMissingColumns=True),
+        deal(keyed.unionByName(marks, allowMissingColumns=True)),
         ["event_id"],
         ["delivered_at", F.asc_nulls_first("message_id"), "attempt"],
         hot=hot,
