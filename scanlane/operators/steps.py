@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import pandas as pd
@@ -133,15 +133,20 @@ def _in_passes(results: DataFrame, waiting: DataFrame, attempt: Step, tries: int
     rank = F.row_number().over(Window.partitionBy("event_id").orderBy(*_order(waiting)))
     free_at = F.when(F.isnull("step_error"), F.col("until")).otherwise(F.col("at"))
     left = waiting = stage(waiting)
+    passes = []
     for number in count(1):
+        # Where the rest has just been staged, a look at it is cheaper than a pass that finds nothing.
+        if left is waiting and left.isEmpty():
+            break
         tried = stage(attempt(left.withColumn("rank", rank).where(F.col("rank") <= tries).drop("rank")))
-        if tried.isEmpty():
-            return results
+        if left is not waiting and tried.isEmpty():
+            break
         reached = tried.groupBy("event_id").agg(F.max(turn).alias("last_turn"), F.max(free_at).alias("free_at"))
         left = salted_join(waiting, reached, ["event_id"], hot)
         left = left.where((turn > F.col("last_turn")) & (F.col("at") >= F.col("free_at"))).select(*waiting.columns)
-        results = results.unionByName(tried, allowMissingColumns=True)
+        passes.append(tried)
         # Most ids are done early, so both tables are rewritten only after 1, 2, 4, 8 and so on passes.
         if number.bit_count() == 1:
             left = waiting = stage(left)
-            results = stage(results)
+            passes = [stage(reduce(DataFrame.unionByName, passes))] if number > 1 else passes
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), passes, results)

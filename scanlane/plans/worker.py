@@ -244,7 +244,8 @@ class Worker:
         batch.counts = self._append(self.warehouse.outcomes, judged.withColumns(origin), known_new, *OUTCOME_COUNTS)
 
     def _append(self, table: Table, rows: DataFrame, known_new: bool, *metrics: str) -> dict:
-        return table.append(rows, known_new=known_new, beside_others=bool(self.name), metrics=metrics)
+        one_day = self.kind == "live"
+        return table.append(rows, known_new=known_new, beside_others=bool(self.name), one_day=one_day, metrics=metrics)
 
     def _unanswered(self, deliveries: DataFrame) -> DataFrame:
         """Leave out those that have an outcome, unless the step failed on them: it may have been repaired."""

@@ -120,12 +120,19 @@ class Table:
         return self.within([(first - reach, last + reach) for first, last in spans])
 
     def append(
-        self, rows: DataFrame, *, known_new: bool = False, beside_others: bool = False, metrics: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        *,
+        known_new: bool = False,
+        beside_others: bool = False,
+        one_day: bool = False,
+        metrics: Sequence[str] = (),
     ) -> dict:
         """Add the rows whose key is not stored yet, so that a rerun completes an interrupted one.
 
         `known_new` skips the look at what is stored. Writers with different keys can append at the same time
-        if all of them say `beside_others`. Returns the `metrics`, SQL aggregates of the added rows.
+        if all of them say `beside_others`. Rows that are all of `one_day` are written without regrouping them.
+        Returns the `metrics`, SQL aggregates of the added rows.
         """
         layout = self.layout
         rows = conform(rows, layout)
@@ -133,7 +140,8 @@ class Table:
             stored = self.around(rows) if layout.time else self.read()
             if stored is not None:
                 rows = join_with_nulls(rows, stored.select(*layout.key), layout.key, "left_anti")
-        rows = by_day(rows, layout) if layout.day else rows
+        if layout.day:
+            rows = rows.withColumn(layout.day, utc_day(layout.time)) if one_day else by_day(rows, layout)
         write = self._write_aside if beside_others else self._write
         if metrics:
             return observed(rows, metrics, write)

@@ -78,7 +78,8 @@ class RetryQueue:
             def queue(rows: DataFrame) -> None:
                 self._queue(rows.where(f"not ({exhausted})"), batch_id, clock_us)
 
-            if observed(rejected.hint("rebalance", "attempt"), [f"count_if({exhausted}) as n"], queue)["n"]:
+            # A file is parsed by one task when it is due, so a large cohort must not end up in a single one.
+            if observed(rejected.hint("rebalance", "position"), [f"count_if({exhausted}) as n"], queue)["n"]:
                 self._give_up(rejected.where(exhausted))
         self._progress.write({"batch_id": batch_id, "clock_us": clock_us}, batch_id)
         self._next_due_us = self._earliest()

@@ -32,6 +32,9 @@ from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming.retries import RetryQueue
 from scanlane.streaming.runner import each_batch, start, stop_when_idle
 
+# A micro-batch is written by at most one task, and so in one file, for each so many of its deliveries.
+_ROWS_PER_FILE = 100_000
+
 
 def start_live_worker(
     spark: SparkSession,
@@ -159,11 +162,15 @@ def _consume_at(
         repeated = not known_new and not (answered := outcomes.read_between(now, now)).isEmpty()
         fresh = offered.join(answered, key, "left_anti") if repeated else offered
         prepared = worker.prepare(fresh, "published_at", *(["first_failed_at"] if queue else []))
-        prepared, seen = stage_observed(prepared, KEYED_COUNT)
+        prepared, seen = stage_observed(prepared, KEYED_COUNT, "count(*) as offered")
         hot = frequent_keys(prepared.where("event_id is not null"), ["event_id"], seen["keyed"])
         staged = Staged(prepared, seen["keyed"])
         judge = worker.judging(staged, lambda marks: partial(dedup_at, hot=hot, held=marks), hot, known_new)
-        judged = worker.commit(judge, (now, now), batch, known_new, unanswered=True, staged=staged)
+
+        def in_files(marks: DataFrame | None, contested: DataFrame | None) -> DataFrame:
+            return judge(marks, contested).coalesce(seen["offered"] // _ROWS_PER_FILE + 1)
+
+        judged = worker.commit(in_files, (now, now), batch, known_new, unanswered=True, staged=staged)
         if not queue:
             return
         if repeated:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -64,3 +65,19 @@ def test_hot_ordinary_and_missing_ids_are_judged_alike(spark, tmp_path, output,
     first_day = 2 * tries + tries + 9 * ["duplicate"] + tries + 3 * ["duplicate"]
     outcomes = [outcome for _, outcome in rows_of(Warehouse(spark, output).outcomes.read(), "message_id", "outcome")]
     assert outcomes == first_day + 2 * tries + 18 * ["duplicate"]
+
+
+def test_a_hot_id_rewrites_no_payloads_and_no_single_task_gathers_a_batch(spark, tmp_path, output, setting, writes):
+    setting(HOT_KEY_SETTING, 100)
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rng = random.Random(0)
+    rows = [(f"M{n}", None, at(), payload(event_id=rng.choice(["hot", None, n]))) for n in range(900)]
+    write_table(tmp_path / "topic" / "0.parquet", MESSAGES, rows)
+    options = {"step": rule_step(lambda due: due["attempt"] == 1, "not yet"), "clock": lambda _: at()}
+    start_live_worker(spark, str(tmp_path / "topic"), output, drain=True, **options).awaitTermination()
+    assert rows_of(Warehouse(spark, output).outcomes.read(), "outcome") == [("step_failed",)] * 900
+    [outcomes] = [plan for path, plan in writes if path.endswith("outcomes")]
+    assert "Exchange" not in outcomes and len(list(Path(output).glob("outcomes/*/*.parquet"))) == 1
+    assert len(list(Path(output).glob("waiting_retries/due_hour=*/*/*.parquet"))) > 1
+    # Payloads are read to decode them, for the step on those without an id, and to judge the others.
+    assert sum("/stage-" in path and "data#" in plan for path, plan in writes) == 3
