@@ -8,6 +8,7 @@ its time; and `until`, when that mark would expire.
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -37,11 +38,12 @@ def mark_duplicates(batches: Batches, group: Sequence[str], copied: Sequence[str
 
 
 def try_in_order(
-    frames: Iterator[pd.DataFrame], apply: Callable, reads: list[str], kept: list[str]
+    frames: Iterator[pd.DataFrame], apply: Callable, reads: list[str], adds: list[str]
 ) -> Iterator[pd.DataFrame]:
-    """Apply a step to those of each id's eligible rows that no earlier success covers, with their `kept` columns.
+    """Apply a step to those of each id's eligible rows that no earlier success covers.
 
-    Each call gets the next row of every id that still has one. This scan is for `mapInPandas`.
+    Yields for every row whether it is `covered`, and what the step `adds` if it was tried. Each call gets the
+    next row of every id that still has one. This scan is for a pandas UDF.
     """
     marked_id, free_at = None, 0
     for frame in filter(len, frames):
@@ -49,19 +51,37 @@ def try_in_order(
         bounds = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(frame)]
         if ids[0] == marked_id:
             bounds[0] = bisect_left(at, free_at, 0, bounds[1])
-        records, untried, tried, results = frame[reads], list(zip(bounds, bounds[1:])), [], []
+        records, eligible = frame[reads], frame["eligible"].tolist()
+        untried, covered, results = list(zip(bounds, bounds[1:])), [True] * len(frame), []
         while untried := [(row, end) for row, end in untried if row < end]:
-            rows = [row for row, _ in untried]
-            results.append(apply(records.iloc[rows].reset_index(drop=True)))
-            tried += rows
-            for place, succeeded in enumerate(results[-1]["step_error"].isna()):
-                row, end = untried[place]
-                untried[place] = bisect_left(at, until[row], row, end) if succeeded else row + 1, end
-                if succeeded and end == len(frame):
+            succeeded = set()
+            if due := [row for row, _ in untried if eligible[row]]:
+                results.append(_try(records, due, apply))
+                succeeded = set(compress(due, results[-1]["step_error"].isna()))
+            for place, (row, end) in enumerate(untried):
+                covered[row] = False
+                untried[place] = bisect_left(at, until[row], row, end) if row in succeeded else row + 1, end
+                if row in succeeded and end == len(frame):
                     marked_id, free_at = ids[row], until[row]
-        if tried:
-            own = frame[kept].iloc[tried].reset_index(drop=True)
-            yield pd.concat([own, pd.concat(results, ignore_index=True)], axis=1)
+        yield _padded(results, len(frame), adds).assign(covered=covered)
+
+
+def try_eligible(frame: pd.DataFrame, apply: Callable, reads: list[str], adds: list[str]) -> pd.DataFrame:
+    """What a step `adds` to each eligible row, and nulls for the others."""
+    due = np.flatnonzero(frame["eligible"]).tolist()
+    return _padded([_try(frame[reads], due, apply)] if due else [], len(frame), adds)
+
+
+def _try(records: pd.DataFrame, rows: list[int], apply: Callable) -> pd.DataFrame:
+    return apply(records.iloc[rows].reset_index(drop=True)).set_axis(rows)
+
+
+def _padded(results: list[pd.DataFrame], n_rows: int, adds: list[str]) -> pd.DataFrame:
+    """Each result at its row, and nulls elsewhere. Integers do not turn into floats, nor None into NaN."""
+    found = pd.concat(results)[adds] if results else pd.DataFrame(columns=adds)
+    padded = found.astype(dict.fromkeys(found.select_dtypes("integer"), object)).reindex(range(n_rows))
+    objects = padded.select_dtypes(object)
+    return padded.assign(**objects.where(objects.notna(), None))
 
 
 def keep_contenders(batches: Batches, group: Sequence[str]) -> Batches:

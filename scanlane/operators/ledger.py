@@ -59,6 +59,9 @@ def delivery_key(deliveries: DataFrame) -> list[str]:
 
 def new_marks(outcomes: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """The marks that processed deliveries set. Generated ids never recur, so they get none."""
+    if "given_id" in outcomes.columns:
+        # Live deliveries without an id are staged in files of their own, which this lets the scan skip.
+        outcomes = outcomes.where("given_id is not null")
     return outcomes.where("outcome = 'processed' and not id_generated").select(
         "event_id",
         F.col("delivered_at").alias("processed_at"),
@@ -94,6 +97,7 @@ def with_past_successes(results: DataFrame, marks: DataFrame) -> DataFrame:
     """Clear the `step_error` of the deliveries that hold a mark: an interrupted run has processed them.
 
     Were such a delivery rejected now, its own mark would make its next attempt a duplicate, and its record be lost.
+    Verdicts that came with the results rest on those errors, and so are dropped.
     """
     tried = results.select("*", _holder(results))
     failed = tried.where("step_error is not null and event_id is not null")
@@ -101,7 +105,8 @@ def with_past_successes(results: DataFrame, marks: DataFrame) -> DataFrame:
         return results
     held = marks.join(failed, ["event_id", "holder"], "left_semi").selectExpr("holder", "true as held").distinct()
     error = F.when(F.isnull("held"), F.col("step_error"))
-    return tried.join(stage(held), "holder", "left").withColumn("step_error", error).select(*results.columns)
+    cleared = tried.join(stage(held), "holder", "left").withColumn("step_error", error)
+    return cleared.select(*results.columns).drop("duplicate")
 
 
 def contested_ids(ours: DataFrame, theirs: DataFrame) -> DataFrame:

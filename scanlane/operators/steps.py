@@ -13,19 +13,20 @@ mark covers. Different ids go side by side. There are three kinds of step:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import count
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanlane.functions.times import SECOND_US
 from scanlane.operators import expiry_scans
+from scanlane.operators.dedup import LIVE_TURN, behind_first
 from scanlane.operators.ledger import delivery_key
 from scanlane.operators.skew import HotKeys, frequent_keys, salted_join
 from scanlane.schemas import RECORD_FIELDS
@@ -54,11 +55,13 @@ class RecordStep:
     reads: Sequence[str] = RECORD_FIELDS
     adds: str = "step_error string"
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns in `adds`."""
+        return StructType.fromDDL(self.adds)
+
     def __call__(self, due: DataFrame) -> DataFrame:
-        result = F.pandas_udf(self.apply, self.adds)(F.struct(*self.reads))
-        added = [name for name in StructType.fromDDL(self.adds).names if name not in due.columns]
-        done = due.withColumn("result", result)
-        return done.select(*due.columns, *(F.col("result")[name].alias(name) for name in added))
+        return _with_result(due, F.pandas_udf(self.apply, self.schema)(F.struct(*self.reads)), self.schema.names)
 
 
 def rule_step(fails: Callable[[pd.DataFrame], pd.Series], error: str) -> RecordStep:
@@ -73,36 +76,85 @@ def rule_step(fails: Callable[[pd.DataFrame], pd.Series], error: str) -> RecordS
 def run_step(prepared: DataFrame, dedup: Dedup, step: Step, ttl_seconds: int, hot: HotKeys | None = None) -> DataFrame:
     """The key and `event_id` of each delivery that the step is due on, with the columns that it adds.
 
-    The results are staged, so reading them does not run the step again. Nothing else decides on a live delivery
-    without an id, so a `RecordStep` returns it whole, and it need not be joined with its result.
+    The results are staged, so reading them does not run the step again. A live micro-batch comes with its `hot`
+    ids and with `dedup_at`. There, a `RecordStep` returns every delivery whole and with `duplicate`, so that
+    none has to be read, joined with its result and checked a second time.
     """
-    key = delivery_key(prepared)
-    eligible, whole = prepared.where("eligible"), isinstance(step, RecordStep) and "position" in key
+    key, eligible = delivery_key(prepared), prepared.where("eligible")
+    if isinstance(step, RecordStep) and "position" in key and hot is not None:
+        return _run_live(prepared, dedup, _fallible(step), ttl_seconds, hot)
     if isinstance(step, RecordStep):
-        times = [name for name in ("delivered_at", "published_at") if name in prepared.columns]
-        eligible = eligible.select(*dict.fromkeys([*key, *times, "event_id", "eligible", *step.reads]))
+        eligible = _narrowed(eligible, step)
     keyed, unkeyed = eligible.where("event_id is not null"), eligible.where("event_id is null")
-    if whole:
-        results = step(_timed(prepared.where("eligible and event_id is null"), ttl_seconds))
-    else:
-        results = _apply(step, _timed(unkeyed if "position" in key else unkeyed.dropDuplicates(key), ttl_seconds))
+    results = _apply(step, _timed(unkeyed if "position" in key else unkeyed.dropDuplicates(key), ttl_seconds))
     if "step_error" not in results.columns:
         winners = _timed(stage(dedup(keyed).where("not duplicate").drop("duplicate")), ttl_seconds)
         results = stage(results.unionByName(_apply(step, winners), allowMissingColumns=True))
         results = results.withColumn("step_error", F.lit(None).cast("string"))
     else:
-        # While none of them can set a mark, only the ledger makes a delivery a duplicate.
-        unmarked = dedup(keyed.withColumn("eligible", F.lit(False))).where("not duplicate").drop("duplicate")
-        waiting = _timed(unmarked.withColumn("eligible", F.lit(True)), ttl_seconds)
+        waiting = _timed(_against_ledger(keyed, dedup).where("not duplicate").drop("duplicate"), ttl_seconds)
         hot = frequent_keys(keyed, ["event_id"]) if hot is None else hot
         if isinstance(step, RecordStep):
             is_hot = hot.contain("event_id")
-            results = stage(results.unionByName(_walk(step, waiting.where(~is_hot)), allowMissingColumns=True))
-            if hot:
-                results = _in_passes(results, waiting.where(is_hot), partial(_walk, step), _HOT_TRIES, hot)
+            results = stage(results.unionByName(_tried(step, waiting.where(~is_hot)), allowMissingColumns=True))
+            passes = _in_passes(waiting.where(is_hot), partial(_tried, step), _HOT_TRIES, hot) if hot else []
         else:
-            results = _in_passes(stage(results), waiting, partial(_apply, step), 1, hot)
-    return results.drop("at", "until", *([] if whole else ["published_at"]))
+            results, passes = stage(results), _in_passes(waiting, partial(_apply, step), 1, hot)
+        results = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), passes, results)
+    return results.drop("at", "until", "published_at")
+
+
+def _run_live(prepared: DataFrame, dedup: Dedup, step: RecordStep, ttl_seconds: int, hot: HotKeys) -> DataFrame:
+    """Nothing expires within a micro-batch, so the duplicates are those that the ledger or a success covers."""
+    keyed, is_hot = prepared.where("event_id is not null"), hot.contain("event_id")
+    union, due = partial(DataFrame.unionByName, allowMissingColumns=True), F.expr("eligible and not duplicate")
+
+    def decided(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("duplicate", F.expr("duplicate or covered is true")).drop("covered", "at", "until")
+
+    ordinary = _timed(_against_ledger(keyed.where(~is_hot), partial(dedup, hot=HotKeys())), ttl_seconds)
+    unkeyed = _skipping_unfit(step)(prepared.where("event_id is null"))
+    results = stage(union(decided(_walk(step, ordinary, LIVE_TURN, due)), unkeyed))
+    if not hot:
+        return results
+    crowded = _against_ledger(keyed.where(is_hot), partial(dedup, all_hot=True))
+    waiting = _timed(_narrowed(crowded.where(due), step), ttl_seconds)
+    if passes := _in_passes(waiting, partial(_tried, step), _HOT_TRIES, hot):
+        tried, key = reduce(DataFrame.unionByName, passes), ["position", "attempt"]
+        added = [name for name in step.schema.names if name not in prepared.columns]
+        crowded = crowded.join(tried.select(*key, *added).hint("merge"), key, "left")
+        crowded = decided(behind_first(crowded, tried.where("step_error is null"), "covered"))
+    return union(results, stage(crowded))
+
+
+def _fallible(step: RecordStep) -> RecordStep:
+    """The same step, with a `step_error` even if it cannot fail."""
+    if "step_error" in step.schema.names:
+        return step
+    apply, adds = step.apply, f"{step.schema.toDDL()}, step_error string"
+    return RecordStep(lambda records: apply(records).assign(step_error=None), step.reads, adds)
+
+
+def _skipping_unfit(step: RecordStep) -> RecordStep:
+    """The same step for any deliveries. It is shown only the eligible ones."""
+    apply = partial(expiry_scans.try_eligible, apply=step.apply, reads=list(step.reads), adds=step.schema.names)
+    return RecordStep(lambda rows: apply(rows), list(dict.fromkeys([*step.reads, "eligible"])), step.adds)
+
+
+def _against_ledger(keyed: DataFrame, dedup: Dedup) -> DataFrame:
+    """While none of them can set a mark, only the ledger makes a delivery a `duplicate`."""
+    checked = dedup(keyed.withColumnRenamed("eligible", "fit").withColumn("eligible", F.lit(False)))
+    return checked.drop("eligible").withColumnRenamed("fit", "eligible")
+
+
+def _narrowed(rows: DataFrame, step: RecordStep) -> DataFrame:
+    times = [name for name in ("delivered_at", "published_at") if name in rows.columns]
+    return rows.select(*dict.fromkeys([*delivery_key(rows), *times, "event_id", "eligible", *step.reads]))
+
+
+def _with_result(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
+    added = (F.col("result")[name].alias(name) for name in names if name not in rows.columns)
+    return rows.withColumn("result", result).select(*rows.columns, *added)
 
 
 def _timed(rows: DataFrame, ttl_seconds: int) -> DataFrame:
@@ -119,16 +171,33 @@ def _apply(step: Step, due: DataFrame) -> DataFrame:
     return done.select("event_id", *_order(due), "until", *(name for name in done.columns if name not in due.columns))
 
 
-def _walk(step: RecordStep, waiting: DataFrame) -> DataFrame:
-    """Try the deliveries of each id in order, within one task."""
+def _walk(step: RecordStep, rows: DataFrame, order: Sequence[str], due: Column) -> DataFrame:
+    """Try those deliveries of each id that are `due`, in order and within one task, and flag the `covered` ones.
+
+    Only the columns that the scan and the step read reach Python.
+    """
+    scan = partial(expiry_scans.try_in_order, apply=step.apply, reads=list(step.reads), adds=step.schema.names)
+
+    def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return scan(frames)
+
+    schema = StructType([*step.schema]).add("covered", "boolean")
+    shown = [name for name in dict.fromkeys(["event_id", "at", "until", *step.reads]) if name != "eligible"]
+    # A row's result depends on the rows before it.
+    result = F.pandas_udf(walk, schema).asNondeterministic()(F.struct(due.alias("eligible"), *shown))
+    return _with_result(rows.repartition("event_id").sortWithinPartitions("event_id", *order), result, schema.names)
+
+
+def _tried(step: RecordStep, waiting: DataFrame) -> DataFrame:
+    """The results of the waiting deliveries that no success covers."""
     kept = ["event_id", *_order(waiting), "until"]
-    rows = waiting.select(*dict.fromkeys([*kept, *step.reads])).repartition("event_id").sortWithinPartitions(*kept)
-    scan = partial(expiry_scans.try_in_order, apply=step.apply, reads=list(step.reads), kept=kept)
-    return rows.mapInPandas(scan, StructType([*rows.select(*kept).schema, *StructType.fromDDL(step.adds)]))
+    rows = waiting.select(*dict.fromkeys([*kept, *step.reads]))
+    walked = _walk(step, rows, _order(rows), F.lit(True)).where("not covered")
+    return walked.select(*dict.fromkeys([*kept, *step.schema.names]))
 
 
-def _in_passes(results: DataFrame, waiting: DataFrame, attempt: Step, tries: int, hot: HotKeys) -> DataFrame:
-    """Add to `results` those of giving `attempt` the next `tries` deliveries of each id, until none is left."""
+def _in_passes(waiting: DataFrame, attempt: Step, tries: int, hot: HotKeys) -> list[DataFrame]:
+    """The staged results of giving `attempt` the next `tries` deliveries of each id, until none is left."""
     turn = F.struct(*_order(waiting))
     rank = F.row_number().over(Window.partitionBy("event_id").orderBy(*_order(waiting)))
     free_at = F.when(F.isnull("step_error"), F.col("until")).otherwise(F.col("at"))
@@ -149,4 +218,4 @@ def _in_passes(results: DataFrame, waiting: DataFrame, attempt: Step, tries: int
         if number.bit_count() == 1:
             left = waiting = stage(left)
             passes = [stage(reduce(DataFrame.unionByName, passes))] if number > 1 else passes
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), passes, results)
+    return passes

@@ -4,17 +4,19 @@ import random
 import re
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from scanlane.operators.skew import HOT_KEY_SETTING
-from scanlane.operators.steps import rule_step
+from scanlane.operators.steps import RecordStep, rule_step
 from scanlane.queries.drills import consume_until_acknowledged
-from scanlane.schemas import MESSAGES
+from scanlane.schemas import LEDGER, MESSAGES
+from scanlane.sources.ledger import Ledger
 from scanlane.sources.warehouse import Warehouse
 from scanlane.streaming.worker import start_live_worker
 from tests import brute_force
-from tests.support import ABSENT, at, payload, rows_of, write_table
+from tests.support import ABSENT, at, frame, payload, rows_of, write_table
 
 
 @pytest.fixture
@@ -81,3 +83,83 @@ def test_a_hot_id_rewrites_no_payloads_and_no_single_task_gathers_a_batch(spark,
     assert len(list(Path(output).glob("waiting_retries/due_hour=*/*/*.parquet"))) > 1
     # Payloads are read to decode them, for the step on those without an id, and to judge the others.
     assert sum("/stage-" in path and "data#" in plan for path, plan in writes) == 3
+
+
+def drain(spark, tmp_path, rows, **options):
+    """Run the live worker over one more file of messages, and return its tables."""
+    topic, output = tmp_path / "topic", str(tmp_path / "output")
+    write_table(topic / f"{len(list(topic.glob('*.parquet')))}.parquet", MESSAGES, rows)
+    start_live_worker(spark, str(topic), output, drain=True, clock=lambda _: at(), **options).awaitTermination()
+    return Warehouse(spark, output)
+
+
+def test_a_record_step_judges_a_batch_in_one_pass_with_one_shuffle(spark, tmp_path, writes):
+    rows = [(f"M{n}", None, at(), payload(event_id=n % 3, modality=("MRI", "CT")[n > 2])) for n in range(9)]
+    warehouse = drain(spark, tmp_path, rows, step=rule_step(lambda due: due["modality"] == "MRI", "no reader"))
+    outcomes = [outcome for _, outcome in rows_of(warehouse.outcomes.read(), "message_id", "outcome")]
+    assert outcomes == 3 * ["step_failed"] + 4 * ["processed"] + 2 * ["duplicate"]
+    _decoding, judging = (plan for path, plan in writes if "/stage-" in path)
+    assert (judging.count("FileScan"), judging.count("Exchange"), judging.count("Join")) == (2, 1, 0)
+
+
+@pytest.mark.parametrize("hot_rows", [3, 10_000])
+def test_odd_and_repeated_rows_reach_the_step_only_when_they_are_due(spark, tmp_path, setting, hot_rows):
+    setting(HOT_KEY_SETTING, hot_rows)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    log = tmp_path / "shown"
+
+    def apply(records):
+        with open(log, "a") as file:
+            file.write(" ".join(records["patient_id"]) + "\n")
+        return pd.DataFrame({"step_error": ["no reader" if name == "MRI" else None for name in records["modality"]]})
+
+    # The corrupt payloads are made up for the test.
+    cases = [
+        ("a1", None, {"event_id": "A", "modality": ABSENT}, "missing_field"),
+        ("a2", None, {"event_id": "A", "modality": "MRI"}, "step_failed"),
+        ("a3", at(), {"event_id": "A", "modality": None}, "processed"),
+        ("a3", at(), {"event_id": "A", "modality": None}, "duplicate"),
+        ("a4", at(), {"event_id": "A", "modality": ABSENT}, "duplicate"),
+        ("a0", at(hours=1), {"event_id": "A"}, "duplicate"),
+        ("b1", at(), {"event_id": "B", "modality": ABSENT}, "missing_field"),
+        ("h1", None, {"event_id": "held"}, "duplicate"),
+        ("h2", at(), {"event_id": "held", "modality": ABSENT}, "duplicate"),
+        ("h3", at(), {"event_id": "held", "modality": "MRI"}, "duplicate"),
+        ("n1", None, {"event_id": ""}, "processed"),
+        ("n2", at(), {"modality": "MRI"}, "step_failed"),
+        ("n3", at(), {"modality": ABSENT}, "missing_field"),
+        ("n4", at(), {"event_id": True}, "bad_id"),
+        *((f"u{n}", at(), data, "undecodable") for n, data in enumerate([None, b"", b"\xff"])),
+    ]
+    rows = [
+        (name, 2**62 + 1, time, payload(patient_id=name, **data) if isinstance(data, dict) else data)
+        for name, time, data, _ in cases
+    ]
+    marks = write_table(tmp_path / "marks.parquet", LEDGER, [("held", at(hours=-1), at(hours=23))])
+    outcomes = drain(spark, tmp_path, rows, step=RecordStep(apply), ledger=marks).outcomes.read()
+    assert rows_of(outcomes, "message_id", "outcome") == sorted((name, outcome) for name, *_, outcome in cases)
+    assert sorted(log.read_text().split()) == ["a2", "a3", "n1", "n2"]
+    assert rows_of(outcomes.select("request_id").distinct()) == [(2**62 + 1,)]
+    assert rows_of(outcomes.where("step_error is not null"), "message_id") == [("a2",), ("n2",)]
+
+
+def test_a_record_step_that_cannot_fail_scores_each_id_once(spark, tmp_path):
+    step = RecordStep(lambda due: pd.DataFrame({"score": due["slice_thickness"]}), adds="score double")
+    rows = [(f"M{n}", None, at(), payload(event_id=n % 2, slice_thickness=n)) for n in range(4)]
+    assert rows_of(drain(spark, tmp_path, rows, step=step).scores.read(), "score") == [(0,), (1,), (2,)]
+
+
+def test_after_a_lost_race_the_rivals_marks_count_for_rejected_deliveries_too(spark, tmp_path, monkeypatch):
+    add, theirs = Ledger.add, [[(event_id, at(), at(hours=24)) for event_id in "AB"]]
+
+    def overtaken(ledger, *arguments, **options):
+        if theirs:
+            add(ledger, frame(spark, LEDGER, theirs.pop()))
+        add(ledger, *arguments, **options)
+
+    monkeypatch.setattr(Ledger, "add", overtaken)
+    records = {"A": "CT", "B": "MRI", "C": "CT", None: "MRI"}
+    rows = [(f"M{name}", None, at(), payload(event_id=name, modality=modality)) for name, modality in records.items()]
+    warehouse = drain(spark, tmp_path, rows, step=rule_step(lambda due: due["modality"] == "MRI", "no reader"))
+    outcomes = [outcome for _, outcome in rows_of(warehouse.outcomes.read(), "message_id", "outcome")]
+    assert outcomes == ["duplicate", "duplicate", "processed", "step_failed"]
