@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanlane.functions.times import latest, micros_between, plus_seconds
 from scanlane.operators.skew import HotKeys, running
 from scanlane.schemas import TTL_SECONDS
-from scanlane.sources.scratch import stage
+from scanlane.sources.scratch import stage, stage_observed
 
 # The ids of a larger batch are shuffled to meet the marks. A broadcast would take all of them through the driver.
 _MOST_BROADCAST_IDS = 10_000
@@ -97,15 +97,18 @@ def with_past_successes(results: DataFrame, marks: DataFrame) -> DataFrame:
     """Clear the `step_error` of the deliveries that hold a mark: an interrupted run has processed them.
 
     Were such a delivery rejected now, its own mark would make its next attempt a duplicate, and its record be lost.
-    Verdicts that came with the results rest on those errors, and so are dropped.
+    Verdicts that came with the results rest on those errors, and so are dropped if any is cleared.
     """
     tried = results.select("*", _holder(results))
     failed = tried.where("step_error is not null and event_id is not null")
     if failed.isEmpty():
         return results
     held = marks.join(failed, ["event_id", "holder"], "left_semi").selectExpr("holder", "true as held").distinct()
+    held, seen = stage_observed(held, "count(*) as n")
+    if not seen["n"]:
+        return results
     error = F.when(F.isnull("held"), F.col("step_error"))
-    cleared = tried.join(stage(held), "holder", "left").withColumn("step_error", error)
+    cleared = tried.join(held, "holder", "left").withColumn("step_error", error)
     return cleared.select(*results.columns).drop("duplicate")
 
 

@@ -30,7 +30,7 @@ from scanlane.operators.dedup import LIVE_TURN, behind_first
 from scanlane.operators.ledger import delivery_key
 from scanlane.operators.skew import HotKeys, frequent_keys, salted_join
 from scanlane.schemas import RECORD_FIELDS
-from scanlane.sources.scratch import stage
+from scanlane.sources.scratch import stage, stage_observed
 
 # The scan travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(expiry_scans)
@@ -107,24 +107,26 @@ def run_step(prepared: DataFrame, dedup: Dedup, step: Step, ttl_seconds: int, ho
 def _run_live(prepared: DataFrame, dedup: Dedup, step: RecordStep, ttl_seconds: int, hot: HotKeys) -> DataFrame:
     """Nothing expires within a micro-batch, so the duplicates are those that the ledger or a success covers."""
     keyed, is_hot = prepared.where("event_id is not null"), hot.contain("event_id")
-    union, due = partial(DataFrame.unionByName, allowMissingColumns=True), F.expr("eligible and not duplicate")
+    union, due = partial(DataFrame.unionByName, allowMissingColumns=True), "eligible and not duplicate"
 
     def decided(rows: DataFrame) -> DataFrame:
         return rows.withColumn("duplicate", F.expr("duplicate or covered is true")).drop("covered", "at", "until")
 
     ordinary = _timed(_against_ledger(keyed.where(~is_hot), partial(dedup, hot=HotKeys())), ttl_seconds)
     unkeyed = _skipping_unfit(step)(prepared.where("event_id is null"))
-    results = stage(union(decided(_walk(step, ordinary, LIVE_TURN, due)), unkeyed))
+    results = union(decided(_walk(step, ordinary, LIVE_TURN, F.expr(due))), unkeyed)
     if not hot:
-        return results
+        return stage(results)
     crowded = _against_ledger(keyed.where(is_hot), partial(dedup, all_hot=True))
-    waiting = _timed(_narrowed(crowded.where(due), step), ttl_seconds)
-    if passes := _in_passes(waiting, partial(_tried, step), _HOT_TRIES, hot):
-        tried, key = reduce(DataFrame.unionByName, passes), ["position", "attempt"]
-        added = [name for name in step.schema.names if name not in prepared.columns]
-        crowded = crowded.join(tried.select(*key, *added).hint("merge"), key, "left")
-        crowded = decided(behind_first(crowded, tried.where("step_error is null"), "covered"))
-    return union(results, stage(crowded))
+    crowded, seen = stage_observed(crowded, f"count_if({due}) as due")
+    # From its first success until that mark expires, the ledger alone settles a hot id.
+    if not seen["due"]:
+        return union(stage(results), crowded)
+    waiting, key = _timed(_narrowed(crowded.where(due), step), ttl_seconds), ["position", "attempt"]
+    tried = reduce(DataFrame.unionByName, _in_passes(waiting, partial(_tried, step), _HOT_TRIES, hot))
+    added = [name for name in step.schema.names if name not in prepared.columns]
+    crowded = crowded.join(tried.select(*key, *added).hint("merge"), key, "left")
+    return stage(union(results, decided(behind_first(crowded, tried.where("step_error is null"), "covered"))))
 
 
 def _fallible(step: RecordStep) -> RecordStep:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from scanlane.operators.skew import HOT_KEY_SETTING
@@ -163,3 +164,29 @@ def test_after_a_lost_race_the_rivals_marks_count_for_rejected_deliveries_too(sp
     warehouse = drain(spark, tmp_path, rows, step=rule_step(lambda due: due["modality"] == "MRI", "no reader"))
     outcomes = [outcome for _, outcome in rows_of(warehouse.outcomes.read(), "message_id", "outcome")]
     assert outcomes == ["duplicate", "duplicate", "processed", "step_failed"]
+
+
+def test_a_restart_with_a_marked_hot_id_judges_no_delivery_twice(spark, tmp_path, setting, writes):
+    setting(HOT_KEY_SETTING, 5)
+    step = rule_step(lambda due: due["modality"] == "MRI", "no reader")
+    drain(spark, tmp_path, [("first", None, at(), payload(event_id="hot"))], step=step)
+    writes.clear()
+    ids = [*["hot"] * 6, "rare", None]
+    rows = [(f"M{n}", None, at(), payload(event_id=event_id, modality="MRI")) for n, event_id in enumerate(ids)]
+    outcomes = drain(spark, tmp_path, rows, step=step).outcomes.read().where("batch_id = 1")
+    assert rows_of(outcomes, "outcome") == 6 * [("duplicate",)] + 2 * [("step_failed",)]
+    assert sum("Window" in plan for _, plan in writes) == 1
+    assert sum("first_turn" in plan for _, plan in writes) == 1
+    assert not any("Join" in plan for path, plan in writes if path.endswith("outcomes"))
+
+
+@pytest.mark.parametrize("hot_rows", [2, 10_000])
+def test_a_success_before_a_crash_stands_although_the_step_now_fails(spark, tmp_path, setting, fail_once, hot_rows):
+    setting(HOT_KEY_SETTING, hot_rows)
+    rows = [(f"M{n}", None, at(), payload(event_id="A")) for n in range(3)]
+    fail_once("outcomes")
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        drain(spark, tmp_path, rows, step=rule_step(lambda due: due["attempt"] < 1, "down"))
+    warehouse = drain(spark, tmp_path, [], step=rule_step(lambda due: due["attempt"] >= 1, "down"))
+    outcomes = rows_of(warehouse.outcomes.read(), "message_id", "outcome")
+    assert outcomes == [("M0", "processed"), ("M1", "duplicate"), ("M2", "duplicate")]
