@@ -12,7 +12,7 @@ from scanlane import schemas
 from scanlane.functions.json_fields import as_string, parse_fields, token, utf8_text
 from scanlane.operators.skew import frequent_keys, salted_join
 from scanlane.schemas import Layout
-from scanlane.session import concurrently
+from scanlane.session import concurrently, observed
 from scanlane.sources.folders import Folder
 from scanlane.sources.scratch import stage, staging_scope
 from scanlane.sources.warehouse import Warehouse
@@ -80,22 +80,25 @@ def erasure_report(warehouse: Warehouse) -> DataFrame:
 
 @staging_scope()
 def _erase(source: Folder, target: Folder, name: str, listed: DataFrame) -> list[Column]:
-    """Copy one table, read the copy back to list what is unreadable, and return the counts as constants."""
+    """Copy one table, read the copy back to list what is unreadable, and return the counts as constants.
+
+    The two writes count the rows that pass them. Only the distinct patients need a pass of their own.
+    """
     spark, (layout, read_patients), file = source.spark, _tables()[name], f"{name}.parquet"
     rows = spark.read.parquet((source / file).path)
-    named = stage(read_patients(rows))
+    # A record's patient is a column already, so there is no parse that staging would save.
+    named = read_patients(rows) if layout is schemas.RECORDS else stage(read_patients(rows))
     flagged = salted_join(named, listed, ["_patient"], frequent_keys(named, ["_patient"]), "left")
-    flagged.where("_listed is null").select(*rows.columns).write.parquet((target / file).path)
-    erased, patients = flagged.where("_listed").agg(F.count("*"), F.count_distinct("_patient")).first()
-
-    copy, review = spark.read.parquet((target / file).path), (target / "review" / name).path
-    read_patients(copy).where("_unreadable").select(*layout.key).write.parquet(review)
-    counts = {
-        "rows_before": named.count(),
-        "erased": erased,
-        "erased_patients": patients,
-        "rows_after": copy.count(),
-        "unreadable": spark.read.parquet(review).count(),
-    }
+
+    def write_copy(every_row: DataFrame) -> None:
+        every_row.where("_listed is null").select(*rows.columns).write.parquet((target / file).path)
+
+    def write_review(every_row: DataFrame) -> None:
+        every_row.where("_unreadable").select(*layout.key).write.parquet((target / "review" / name).path)
+
+    counts = observed(flagged, ["count(*) as rows_before", "count(_listed) as erased"], write_copy)
+    [counts["erased_patients"]] = flagged.where("_listed").agg(F.count_distinct("_patient")).first()
+    copy = read_patients(spark.read.schema(rows.schema).parquet((target / file).path))
+    counts |= observed(copy, ["count(*) as rows_after", "count_if(_unreadable) as unreadable"], write_review)
     numbers = (F.lit(count).cast("bigint").alias(column) for column, count in counts.items())
     return [F.lit(name).alias("table_name"), *numbers]
