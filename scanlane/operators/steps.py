@@ -121,7 +121,8 @@ def _run_live(prepared: DataFrame, dedup: Dedup, step: RecordStep, ttl_seconds:
     crowded, seen = stage_observed(crowded, f"count_if({due}) as due")
     # From its first success until that mark expires, the ledger alone settles a hot id.
     if not seen["due"]:
-        return union(stage(results), crowded)
+        # As one table, the batch is dealt to its writers by size. Two would be dealt by their numbers of splits.
+        return stage(union(results, crowded))
     waiting, key = _timed(_narrowed(crowded.where(due), step), ttl_seconds), ["position", "attempt"]
     tried = reduce(DataFrame.unionByName, _in_passes(waiting, partial(_tried, step), _HOT_TRIES, hot))
     added = [name for name in step.schema.names if name not in prepared.columns]
